@@ -1,0 +1,39 @@
+"""What the crawled site looks like from outside: its listings and its addresses."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from matchlake.schemas import SCHEMAS
+
+# Address patterns below the base address. The site ignores a match's last segment but needs one.
+MATCH_PATH = "/matches/%s/aaaa"
+DEMO_PATH = "/download/demo/%s"
+
+
+@dataclass(frozen=True)
+class ListingKind:
+    """One of the site's paginated lists, and the stored table that its entries go to."""
+
+    name: str
+    table: str
+    key: str
+    page_size: int
+    path: str
+
+    @property
+    def fields(self) -> list[str]:
+        """The fields of an entry: the stored table's columns, less the stored order."""
+        return [name for name in SCHEMAS[self.table].fieldNames() if name != "row_no"]
+
+
+RESULTS = ListingKind("results", table="match_results", key="matchid", page_size=100, path="/results?")
+TOURNAMENTS = ListingKind("tournaments", table="tournaments", key="id", page_size=50, path="/events/archive?")
+LISTING_KINDS = (RESULTS, TOURNAMENTS)
+
+
+def by_kind(value: Callable[[ListingKind], Column | str | int], kinds: tuple[ListingKind, ...] = LISTING_KINDS) -> Column:
+    """``value`` of the listing kind that a row's ``kind`` column names; null for any other kind."""
+    return F.coalesce(*(F.when(F.col("kind") == kind.name, value(kind)) for kind in kinds))
