@@ -1,0 +1,67 @@
+"""Fixtures shared by all tests."""
+
+import os
+from collections.abc import Iterator
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from matchlake.session import build_session
+from matchlake.sources.store import Store
+
+pytest.register_assert_rewrite("tests.support")
+
+MADE_UP = "made-up"
+EMPTY = "empty"
+
+
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption(
+        "--tables",
+        action="append",
+        help=f"compare the queries on these tables: {MADE_UP} (the default), {EMPTY}, or a folder in TEST_DATA_DIR",
+    )
+
+
+def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
+    if "data_dir" in metafunc.fixturenames:
+        metafunc.parametrize("data_dir", metafunc.config.getoption("tables") or [MADE_UP], indirect=True)
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """A session in a zone far from UTC, which no result may depend on."""
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "8g",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[4]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def samples() -> Path:
+    """The folder that holds the sample tables in several sizes."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The folder of tables on which queries are compared with their plain versions."""
+    from tests.support.made_up import dirty_tables, write_tables
+
+    if request.param in (MADE_UP, EMPTY):
+        return write_tables(tmp_path_factory.mktemp("tables"), **(dirty_tables() if request.param == MADE_UP else {}))
+    return str(request.getfixturevalue("samples") / request.param)
+
+
+@pytest.fixture
+def store(spark: SparkSession, tmp_path: Path) -> Store:
+    """An empty store."""
+    return Store(spark, str(tmp_path / "store"))

@@ -41,9 +41,11 @@ def similar_players(matches: DataFrame, k: int = 5) -> DataFrame:
 
 def player_styles(matches: DataFrame, styles: int = 4, seed: int = 0) -> DataFrame:
     """Each player's means and their ``cluster`` from 0, by k-means on the profiles."""
-    profiles = player_profiles(matches).withColumn("point", array_to_vector("point"))
-    if profiles.isEmpty():
+    profiles = player_profiles(matches)
+    if profiles.where(F.exists("point", lambda score: score != 0)).isEmpty():
+        # Spark's k-means fails unless at least two points differ.
         return profiles.drop("point").withColumn("cluster", F.lit(0))
+    profiles = profiles.withColumn("point", array_to_vector("point"))
     kmeans = KMeans(featuresCol="point", predictionCol="cluster", k=styles, seed=seed, maxIter=100, tol=0.005)
     return kmeans.fit(profiles).transform(profiles).drop("point")
 

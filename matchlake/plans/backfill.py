@@ -12,28 +12,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.extraction.matches import match_rows, parse_match_pages, series_lines
+from matchlake.extraction.matches import chosen_pages, match_rows, parse_match_pages, series_lines
 from matchlake.operators.joins import skew_join, with_keys, without_keys
-from matchlake.operators.rows import keep_first, keep_last
+from matchlake.operators.rows import keep_last
 from matchlake.plans.crawl import missing_matches
 from matchlake.plans.quarantine import set_aside_pages
-from matchlake.site import RESULTS
+from matchlake.site import DETAILS, RESULTS
 from matchlake.sources.scratch import materialize, materialize_measured, observed
 from matchlake.sources.store import Store
 from matchlake.sources.tables import spread
 
-DETAILS = "match_details"
-
 log = logging.getLogger(__name__)
 
 
-class Appended(NamedTuple):
-    """What was added to the match table."""
-
-    rows: int
-    matches: int
-
-
 class Progress(NamedTuple):
     """How far a backfill has come: matches dealt with, those of them that had a good page, and all it set out to do."""
 
@@ -42,34 +33,26 @@ class Progress(NamedTuple):
     missing: int
 
 
-def chosen_pages(parsed: DataFrame) -> DataFrame:
-    """The page that each match is stored from: its last good fetch in the earliest batch that has one."""
-    return keep_first(parsed.where(F.isnull("reason")).drop("holders"), ["mid"], ["batch", F.bitwise_not("fetch_id")])
-
-
-def append_matches(store: Store, parsed: DataFrame) -> Appended:
-    """Append the rows of the chosen page of each match. All of a match's rows are committed together."""
-    rows, counted = observed(match_rows(chosen_pages(parsed), "pos"), matches=F.count_if(F.col("pos") == 0))
-    return Appended(store.append(DETAILS, rows.drop("pos")), counted.get["matches"])
-
-
 def _find_missing(store: Store) -> tuple[DataFrame, int]:
     missing, found = materialize_measured(missing_matches(store.read(RESULTS.table), store.read(DETAILS)), n=F.count("*"))
     log.info("%d listed matches have no details", found["n"])
     return missing, found["n"]
 
 
-def _parse_and_append(store: Store, pages: DataFrame) -> Appended:
+def append_matches(store: Store, pages: DataFrame) -> int:
+    """Append each match's chosen page and set the failed pages aside, in one commit. Returns the matches appended."""
     parsed = materialize(parse_match_pages(pages))
+    rows, counted = observed(match_rows(chosen_pages(parsed), "pos"), matches=F.count_if(F.col("pos") == 0))
     with store.transaction():
         set_aside_pages(store, parsed)
-        return append_matches(store, parsed)
+        store.append(DETAILS, rows.drop("pos"))
+    return counted.get["matches"]
 
 
 def refresh_matches(store: Store, pages: DataFrame) -> Progress:
     """Append every missing match that has a good page, in one commit. No other match's page is parsed."""
     missing, n_missing = _find_missing(store)
-    stored = _parse_and_append(store, with_keys(pages, missing, "mid")).matches if n_missing else 0
+    stored = append_matches(store, with_keys(pages, missing, "mid")) if n_missing else 0
     return Progress(n_missing, stored, n_missing)
 
 
@@ -85,7 +68,7 @@ def backfill_matches(store: Store, pages: DataFrame, portion_matches: int = 5_00
     wanted = materialize(skew_join(pages, missing, "mid"), sliced_by="portion")
     done = stored = 0
     for portion, size in sorted(missing.groupBy("portion").count().collect()):
-        stored += _parse_and_append(store, spread(wanted.where(F.col("portion") == portion))).matches
+        stored += append_matches(store, spread(wanted.where(F.col("portion") == portion)))
         done += size
         log.info("%d of %d missing matches done, %d stored", done, n_missing, stored)
         yield Progress(done, stored, n_missing)

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.extraction.listings import ARRIVAL_ORDER, page_entries, parse_listing_pages, whole_entries
-from matchlake.extraction.matches import match_rows, parse_match_pages
-from matchlake.functions.dates import utc_month
+from matchlake.extraction.matches import chosen_pages, match_rows, parse_match_pages
+from matchlake.extraction.pages import DOWNLOAD
 from matchlake.operators.joins import with_keys
 from matchlake.operators.rows import keep_last
 from matchlake.operators.sequences import numbered
-from matchlake.plans.backfill import DETAILS, chosen_pages
 from matchlake.plans.quarantine import check_listings, set_aside_pages
-from matchlake.plans.refresh import STORED_TABLES, drop_blocked, mark_applied, stored_keys
+from matchlake.plans.refresh import batches_of, mark_applied
+from matchlake.plans.updates import drop_blocked
 from matchlake.schemas import DETAIL_COLUMNS
-from matchlake.site import LISTING_KINDS, RESULTS
+from matchlake.site import DETAILS, LISTING_KINDS, RESULTS, STORED_TABLES
 from matchlake.sources.archive import read_archive
 from matchlake.sources.records import read_records
 from matchlake.sources.scratch import materialize, observed
@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 def bootstrap(store: Store, listing_pages: DataFrame, match_pages: DataFrame, blocked: DataFrame) -> None:
     """Build the three tables from all batches together, in one commit. Later refreshes go on after the last batch."""
     listed, detailed = materialize(parse_listing_pages(listing_pages)), materialize(parse_match_pages(match_pages))
-    (newest,) = listed.select("batch").union(detailed.select("batch")).select(F.max("batch")).first()
+    newest = max(batches_of(listed, detailed), default=None)
     with store.transaction():
         set_aside_pages(store, listed, detailed)
         states = check_listings(store, listed)
@@ -44,23 +44,18 @@ def bootstrap(store: Store, listing_pages: DataFrame, match_pages: DataFrame, bl
             mark_applied(store, table, newest)
 
 
-def monthly_inventory(store: Store) -> DataFrame:
-    """Per stored table and month: its rows, its distinct keys and its newest time."""
-    return (
-        stored_keys(store)
-        .groupBy("table_name", utc_month(F.col("time")).alias("month"))
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("id").alias("n_ids"), F.max("time").alias("newest"))
-    )
-
-
 def backfill_from_archive(store: Store, archive: str) -> DataFrame:
     """Store every entry of the archive's good pages as ``archived_results``, and return that table.
 
     Totals are not compared and nothing is deduplicated. Other files are listed in ``rejected_files``.
     """
-    unplaced = F.when(F.isnull("listing_id") | F.isnull("page_offset"), "unknown_path")
+    reason = (
+        F.when(F.isnull("listing_id") | F.isnull("page_offset"), "unknown_path")
+        .when(F.col("reason") == DOWNLOAD, "unreadable")
+        .otherwise(F.col("reason"))
+    )
     parsed = materialize(parse_listing_pages(read_archive(store.spark, archive), (RESULTS,)))
-    parsed = parsed.withColumn("reason", F.coalesce(unplaced, "reason"))
+    parsed = parsed.withColumn("reason", reason)
     good = F.isnull("reason")
     with store.transaction():
         store.replace(ARCHIVED_RESULTS, page_entries(parsed.where(good), RESULTS, "listing_id", "page_offset"))

@@ -6,52 +6,26 @@ rows in ``run_log`` and a note of the batch, so a restart goes on after the last
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.extraction.listings import ARRIVAL_ORDER, parse_listing_pages, whole_entries
+from matchlake.extraction.listings import parse_listing_pages, whole_entries
 from matchlake.extraction.matches import parse_match_pages
-from matchlake.operators.joins import with_keys, without_keys
-from matchlake.operators.rows import keep_last, union_all
-from matchlake.operators.sequences import in_sequence
-from matchlake.plans.backfill import DETAILS, append_matches
-from matchlake.plans.crawl import missing_matches
+from matchlake.operators.rows import union_all
 from matchlake.plans.quarantine import check_listings, set_aside_pages
-from matchlake.site import LISTING_KINDS, RESULTS, TOURNAMENTS, ListingKind
+from matchlake.plans.updates import DetailsUpdate, ListUpdate
+from matchlake.site import LISTING_KINDS, RESULTS, STORED_TABLES, ListingKind
 from matchlake.sources.scratch import materialize, small_table
 from matchlake.sources.store import Store
-from matchlake.sources.tables import read_pages
+from matchlake.sources.tables import blocked_ids, read_pages
 
 RUN_LOG = "run_log"
-STORED_TABLES = (RESULTS.table, TOURNAMENTS.table, DETAILS)
 _RUN_LOG_SCHEMA = "batch long, table_name string, new_rows long, n_rows long, n_ids long"
 
 log = logging.getLogger(__name__)
 
 
-def drop_blocked(rows: DataFrame, kind: ListingKind, blocked: DataFrame) -> DataFrame:
-    """The rows whose key the list of blocked ids does not name for their kind."""
-    ids = blocked.where(F.col("kind") == kind.name).select(F.col("id").alias(kind.key))
-    return rows.join(ids, kind.key, "anti").select(rows.columns)
-
-
-def compacted(rows: DataFrame, kind: ListingKind, blocked: DataFrame) -> DataFrame:
-    """The last row of each key that is not blocked. Stored order decides, never the timestamp."""
-    return drop_blocked(keep_last(rows, [kind.key], ["row_no"]), kind, blocked)
-
-
-def new_rows(update: DataFrame, stored: DataFrame, kind: ListingKind) -> DataFrame:
-    """The update's rows whose key is not stored, repeats and blocked keys included."""
-    return without_keys(update, stored, kind.key)
-
-
-def upsert(stored: DataFrame, update: DataFrame, kind: ListingKind, blocked: DataFrame) -> DataFrame:
-    """The table after an update whose ``row_no`` goes on from the stored one."""
-    return compacted(stored.unionByName(update.select(stored.columns)), kind, blocked)
-
-
 def last_batch(store: Store, table: str) -> int | None:
     """The last batch that has been applied to a table."""
     return store.note(f"{table}.last_batch")
@@ -62,87 +36,52 @@ def mark_applied(store: Store, table: str, batch: int | None) -> None:
     store.set_note(f"{table}.last_batch", batch)
 
 
-def unapplied(pages: DataFrame, store: Store, tables: Sequence[str] = STORED_TABLES) -> DataFrame:
-    """The pages of batches that have yet to be applied to any of the tables."""
+def unapplied(rows: DataFrame, store: Store, tables: Sequence[str] = STORED_TABLES) -> DataFrame:
+    """The rows of the batches that at least one of the tables still lacks."""
     applied = [last_batch(store, table) for table in tables]
-    return pages if None in applied else pages.where(F.col("batch") > min(applied))
-
-
-@dataclass
-class _TableUpdate:
-    """A stored table during a run. It is counted once at the start; each batch keeps the figures current."""
-
-    store: Store
-    table: str
-    n_rows: int
-    n_ids: int
-
-    def apply(self, batch: int) -> int:
-        """Apply a batch and return its number of new rows."""
-        raise NotImplementedError
+    return rows if None in applied else rows.where(F.col("batch") > min(applied))
 
 
-class _ListUpdate(_TableUpdate):
-    """Results or tournaments: the entries of whole listings replace stored rows, if any of them is new."""
+def batches_of(*pages: DataFrame) -> list[int]:
+    """The crawl runs that the pages come from, in order."""
+    return sorted(union_all(some.select("batch") for some in pages).select(F.collect_set("batch")).first()[0])
 
-    def __init__(self, store: Store, kind: ListingKind, entries: DataFrame, blocked: DataFrame):
-        n_rows, n_ids, last_row = store.read(kind.table).select(F.count("*"), F.count_distinct(kind.key), F.max("row_no")).first()
-        super().__init__(store, kind.table, n_rows, n_ids)
-        self.kind, self.blocked = kind, blocked
-        self.entries = in_sequence(entries, ARRIVAL_ORDER, "arrival").withColumn("row_no", F.col("arrival") + (last_row or 0) + 1)
 
-    def apply(self, batch: int) -> int:
-        stored, update = self.store.read(self.table), self.entries.where(F.col("batch") == batch)
-        if new := new_rows(update, stored, self.kind).count():
-            self.n_rows = self.n_ids = self.store.replace(self.table, upsert(stored, update, self.kind, self.blocked))
-        return new
-
-
-class _DetailsUpdate(_TableUpdate):
-    """Match details: matches that are listed by now and not yet stored are appended from the batch's own pages."""
-
-    def __init__(self, store: Store, parsed: DataFrame):
-        super().__init__(store, DETAILS, *store.read(DETAILS).select(F.count("*"), F.count_distinct("mid")).first())
-        self.parsed = parsed
-
-    def apply(self, batch: int) -> int:
-        missing = missing_matches(self.store.read(RESULTS.table), self.store.read(DETAILS))
-        added = append_matches(self.store, with_keys(self.parsed.where(F.col("batch") == batch), missing, "mid"))
-        self.n_rows += added.rows
-        self.n_ids += added.matches
-        return added.rows
-
-
-def _apply_batch(store: Store, updates: Sequence[_TableUpdate], batch: int) -> None:
+def _apply_batch(store: Store, updates: Sequence[ListUpdate | DetailsUpdate], batch: int) -> None:
     with store.transaction():
         entries = []
         for update in updates:
             applied = last_batch(store, update.table)
-            if applied is None or applied < batch:
-                new = update.apply(batch)
-                log.info("batch %d brings %d new rows for %s", batch, new, update.table)
-                entries.append((batch, update.table, new, update.n_rows, update.n_ids))
-                mark_applied(store, update.table, batch)
+            if applied is not None and applied >= batch:
+                continue
+            if new_rows := update.new_rows.get(batch, 0):
+                update.write(batch)
+            mark_applied(store, update.table, batch)
+            entries.append((batch, update.table, new_rows, update.n_rows, update.n_ids))
+            log.info("batch %d brings %d new rows for %s", batch, new_rows, update.table)
         store.append(RUN_LOG, small_table(store.spark, entries, _RUN_LOG_SCHEMA))
 
 
-def apply_pages(store: Store, blocked: DataFrame, listing_pages: DataFrame, match_pages: DataFrame | None = None) -> None:
-    """Apply parsed and materialised pages, batch by batch, to the tables of the kinds that they were parsed for."""
+def apply_pages(
+    store: Store,
+    blocked: DataFrame,
+    listing_pages: DataFrame,
+    match_pages: DataFrame | None,
+    kinds: tuple[ListingKind, ...] = LISTING_KINDS,
+) -> None:
+    """Apply parsed and materialised pages, batch by batch: to the lists of the given kinds, then to the details."""
     pages = [listing_pages] if match_pages is None else [listing_pages, match_pages]
-    batches = sorted(union_all(parsed.select("batch") for parsed in pages).select(F.collect_set("batch")).first()[0])
-    if not batches:
+    if not (batches := batches_of(*pages)):
         return
     set_aside_pages(store, *pages)
     states = check_listings(store, listing_pages)
-    updates: list[_TableUpdate] = [
-        _ListUpdate(store, kind, whole_entries(listing_pages, states, kind), blocked)
-        for kind in LISTING_KINDS
-        if kind.name in listing_pages.columns
-    ]
-    if match_pages is not None:
-        updates.append(_DetailsUpdate(store, match_pages))
+    lists = {
+        kind: ListUpdate(store, kind, whole_entries(unapplied(listing_pages, store, [kind.table]), states, kind), blocked)
+        for kind in kinds
+    }
+    details = [] if match_pages is None else [DetailsUpdate(store, match_pages, lists[RESULTS])]
     for batch in batches:
-        _apply_batch(store, updates, batch)
+        _apply_batch(store, [*lists.values(), *details], batch)
 
 
 def run_log(store: Store) -> DataFrame:
@@ -153,32 +92,19 @@ def run_log(store: Store) -> DataFrame:
 def refresh_list(store: Store, kind: ListingKind, pages: DataFrame, blocked: DataFrame) -> None:
     """Bring the stored results or tournaments up to date from fetched listing pages.
 
-    A batch without a new key changes nothing, even if it corrects stored rows, and writes nothing but its log row.
+    A batch without a new key leaves the table unwritten, even if it corrects stored rows.
     """
-    apply_pages(store, blocked, materialize(parse_listing_pages(unapplied(pages, store, [kind.table]), (kind,))))
+    parsed = materialize(parse_listing_pages(unapplied(pages, store, [kind.table]), (kind,)))
+    apply_pages(store, blocked, parsed, match_pages=None, kinds=(kind,))
 
 
 def refresh_all(spark: SparkSession, listing_pages: str, match_pages: str, store_folder: str) -> DataFrame:
-    """Bring all three tables of a store up to date from two folders of pages, and return the run log.
-
-    The store must hold the three tables and ``blocked_ids``.
-    """
+    """Bring all three tables of a store up to date from two folders of pages, and return the run log."""
     store = Store(spark, store_folder)
     apply_pages(
         store,
-        store.read("blocked_ids"),
+        blocked_ids(store),
         materialize(parse_listing_pages(unapplied(read_pages(spark, listing_pages, "listing_pages"), store))),
         materialize(parse_match_pages(unapplied(read_pages(spark, match_pages, "match_pages"), store))),
     )
     return run_log(store)
-
-
-def stored_keys(store: Store) -> DataFrame:
-    """``table_name, id, time`` for every row of the three tables, to take stock of a store."""
-    columns = {**{kind.table: (kind.key, "timestamp") for kind in LISTING_KINDS}, DETAILS: ("mid", "time")}
-    return union_all(store.read(table).select(F.lit(table), *used).toDF("table_name", "id", "time") for table, used in columns.items())
-
-
-def key_inventory(store: Store) -> DataFrame:
-    """Per stored table and key: its number of rows and its newest time."""
-    return stored_keys(store).groupBy("table_name", "id").agg(F.count("*").alias("n_rows"), F.max("time").alias("newest"))

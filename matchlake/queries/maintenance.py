@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from matchlake.analysis import audits
 from matchlake.functions.dates import utc_month
 from matchlake.plans import backfill, bootstrap, history, publish, refresh
-from matchlake.plans.backfill import DETAILS
 from matchlake.plans.crawl import missing_matches
+from matchlake.plans.inventory import monthly_inventory
+from matchlake.plans.updates import compacted
 from matchlake.queries.inputs import output_folder, output_store, table, tables, working_copy
 from matchlake.queries.terms import LINES, SIDES, STEPS, count_if, decoded, integer, last_rows, month
-from matchlake.site import RESULTS, TOURNAMENTS, ListingKind
+from matchlake.site import DETAILS, RESULTS, STORED_TABLES, TOURNAMENTS, ListingKind
 from matchlake.sources.store import Store
 from matchlake.sources.tables import write_table
 
@@ -54,7 +55,7 @@ def resume_match_backfill(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def refresh_all_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the periodic update of all three tables, and return its log."""
-    store = working_copy(spark, data_dir, out_dir, *refresh.STORED_TABLES, "blocked_ids")
+    store = working_copy(spark, data_dir, out_dir, *STORED_TABLES, "blocked_ids")
     return refresh.refresh_all(spark, f"{data_dir}/listing_pages.parquet", f"{data_dir}/match_pages.parquet", store.root)
 
 
@@ -62,7 +63,7 @@ def bootstrap_tables(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Build the three tables from the fetched pages alone, and count what they hold by month."""
     store = output_store(spark, out_dir)
     bootstrap.bootstrap(store, *tables(spark, data_dir, "listing_pages", "match_pages", "blocked_ids"))
-    return bootstrap.monthly_inventory(store)
+    return monthly_inventory(store)
 
 
 def fill_missing_scoreboards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,7 +80,7 @@ COMPACT_RESULTS_SQL = f"""
 def compact_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The results, rewritten with one row per match and without blocked matches."""
     results, blocked = tables(spark, data_dir, RESULTS.table, "blocked_ids")
-    return write_table(refresh.compacted(results, RESULTS, blocked), output_folder(spark, out_dir), RESULTS.table)
+    return write_table(compacted(results, RESULTS, blocked), output_folder(spark, out_dir), RESULTS.table)
 
 
 def preview_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

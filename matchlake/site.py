@@ -33,6 +33,10 @@ RESULTS = ListingKind("results", table="match_results", key="matchid", page_size
 TOURNAMENTS = ListingKind("tournaments", table="tournaments", key="id", page_size=50, path="/events/archive?")
 LISTING_KINDS = (RESULTS, TOURNAMENTS)
 
+# The stored table that match pages go to.
+DETAILS = "match_details"
+STORED_TABLES = (RESULTS.table, TOURNAMENTS.table, DETAILS)
+
 
 def by_kind(value: Callable[[ListingKind], Column | str | int], kinds: tuple[ListingKind, ...] = LISTING_KINDS) -> Column:
     """``value`` of the listing kind that a row's ``kind`` column names; null for any other kind."""

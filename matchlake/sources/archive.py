@@ -3,10 +3,14 @@
 A file's path tells which page it is, by holding ``page=<listing id>_<offset>`` as a folder or file name.
 """
 
+import gzip
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.text import long_integer, without_last
+from matchlake.functions.text import long_integer
 from matchlake.operators.rows import keep_last
 from matchlake.site import RESULTS
 
@@ -23,15 +27,25 @@ def write_archive(pages: DataFrame, folder: str) -> None:
     newest.drop("fetch_id").write.partitionBy("page").text(folder, compression="gzip")
 
 
+def _unzip(content: bytes) -> str | None:
+    """A file's page, less the line feed that Spark's text writer adds. Spark's reader would fail on a damaged file."""
+    try:
+        return gzip.decompress(content).decode(errors="replace").removesuffix("\n")
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        return None
+
+
+def _unzip_all(contents: pa.Array) -> pa.Array:
+    return pa.array(map(_unzip, contents.to_pylist()), pa.string())
+
+
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file: ``path, kind, listing_id, page_offset, html``. Numbers that a path lacks are null."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    path, content = F.col("_metadata.file_path"), F.col("value")
-    return files.select(
-        path.alias("path"),
+    """One row per file: ``path, kind, listing_id, page_offset, html``. What cannot be read is null."""
+    path = F.col("path")
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
+        path,
         F.lit(RESULTS.name).alias("kind"),
         long_integer(F.regexp_extract(path, _PAGE_IN_PATH, 1)).alias("listing_id"),
         long_integer(F.regexp_extract(path, _PAGE_IN_PATH, 2)).try_cast("int").alias("page_offset"),
-        # Spark's text writer ends every file with a line feed that is no part of the page.
-        F.when(content.endswith("\n"), without_last(content, 1)).otherwise(content).alias("html"),
+        F.arrow_udf(_unzip_all, "string")("content").alias("html"),
     )

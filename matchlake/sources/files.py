@@ -34,6 +34,9 @@ class Files:
         finally:
             stream.close()
 
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that must not exist yet."""
         if self.exists(target):

@@ -39,13 +39,13 @@ def materialize(rows: DataFrame, sliced_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
     """The rows, and aggregates over them that come for free with the next action on them."""
     observation = Observation()
     return rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
 
 
-def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, with aggregates over the rows taken in the same pass."""
     rows, observation = observed(rows, **metrics)
     return materialize(rows), observation.get

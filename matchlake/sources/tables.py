@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.schemas import SCHEMAS
+from matchlake.sources.scratch import small_table
 from matchlake.sources.store import Store
 
 
@@ -11,6 +12,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return Store(spark, folder).read(name)
 
 
+def blocked_ids(store: Store) -> DataFrame:
+    """The store's hand-kept ``blocked_ids.parquet``; a store without one blocks nothing."""
+    if store.has("blocked_ids"):
+        return store.read("blocked_ids")
+    return small_table(store.spark, [], SCHEMAS["blocked_ids"].toDDL())
+
+
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Store the rows as a whole table and return them as read back. A failed write leaves the old table readable."""
     store = Store(rows.sparkSession, folder)
@@ -30,8 +38,8 @@ def read_pages(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_delivery: int | None = None) -> DataFrame:
-    """The rows of a table as a stream, from the Parquet files that appear anywhere below a folder."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+    """The rows of a table as a stream, from the Parquet files that appear in a folder."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_delivery:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)
     return reader.parquet(folder)

@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlake.extraction.listings import ARRIVAL_ORDER, page_entries, parse_listing_pages
-from matchlake.extraction.matches import match_rows, parse_match_pages
+from matchlake.extraction.matches import chosen_pages, match_rows, parse_match_pages
 from matchlake.extraction.pages import MATCH
 from matchlake.operators.joins import with_keys, without_keys
 from matchlake.operators.rows import union_all
-from matchlake.plans.backfill import chosen_pages
 from matchlake.plans.crawl import missing_matches
 from matchlake.plans.quarantine import set_aside_pages
-from matchlake.plans.refresh import apply_pages, compacted, drop_blocked, unapplied
+from matchlake.plans.refresh import apply_pages, unapplied
+from matchlake.plans.updates import compacted, drop_blocked
 from matchlake.site import RESULTS
 from matchlake.sources.scratch import materialize
 from matchlake.sources.store import Store
+from matchlake.sources.tables import blocked_ids
 from matchlake.streaming.sinks import LiveTable, start_query
 
 WAITING_PAGES = "waiting_pages"
@@ -32,7 +33,7 @@ def apply_waiting_pages(store: Store, through_batch: int | None = None) -> None:
     waiting = store.read(WAITING_PAGES)
     ready = unapplied(waiting if through_batch is None else waiting.where(F.col("batch") <= through_batch), store)
     is_match = F.col("kind") == MATCH
-    apply_pages(store, store.read("blocked_ids"), ready.where(~is_match).drop("mid"), ready.where(is_match))
+    apply_pages(store, blocked_ids(store), ready.where(~is_match).drop("mid"), ready.where(is_match))
     store.replace(WAITING_PAGES, unapplied(waiting, store))
 
 
