@@ -1,13 +1,14 @@
 """Checks on the stored tables: what does not add up inside the match table, and where the tables disagree."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.analysis.views import line_cells, line_fields
+from matchlake.analysis.views import line_cells, line_fields, scoreboard_lines
+from matchlake.functions.dates import utc_month
 from matchlake.functions.scores import OVERTIME, score_of, scored_as
 from matchlake.functions.text import integer, piece
 from matchlake.operators.joins import skew_join
-from matchlake.operators.rows import keep_last, stacked, total
+from matchlake.operators.rows import keep_last, stacked, total, union_all
 from matchlake.schemas import SERIES
 
 SQUAD_SIZE = 5
@@ -50,7 +51,7 @@ def audit_match_details(matches: DataFrame) -> DataFrame:
         line_cells(fields).alias("lines"),
         *(count.alias(issue) for issue, count in in_row.items()),
     )
-    lines = rows.select("*", F.posexplode_outer("lines").alias("index", "line")).select("*", line_fields(fields))
+    lines = rows.select("*", F.posexplode_outer("lines").alias("index", "line")).select("*", *line_fields(fields))
     margin = F.col("k").cast("long") - F.col("d")
     once_per_row = F.coalesce("index", F.lit(0)) == 0
     series_kills, map_kills = (F.sum(F.when(F.col("is_series") == grain, F.col("k"))) for grain in (True, False))
@@ -98,3 +99,22 @@ def reconcile(results: DataFrame, matches: DataFrame, tournaments: DataFrame) ->
     in_details = skew_join(details, listed, "mid", "left").select("mid", F.explode(found).alias("issue")).distinct()
     lacking = results.select(F.col("matchid").alias("mid")).distinct().join(matches.select("mid").distinct(), "mid", "anti")
     return in_details.unionByName(lacking.withColumn("issue", F.lit("no_details")))
+
+
+def scoreboard_coverage(matches: DataFrame) -> DataFrame:
+    """Per month and scoreboard ``cell``: how many usable values there are, and their ``share`` of the month's lines.
+
+    Each page names its own cells, so this is where a cell that the site adds, drops or reformats shows.
+    """
+    figures = ["k", "d", "plus_minus", "adr", "kast", "rating"]
+    lines = scoreboard_lines(matches, [*figures, "other"], utc_month(F.col("time")).alias("month"))
+    months = lines.groupBy("month").agg(F.count("*").alias("lines"), *(F.count(name).alias(name) for name in figures))
+    others = lines.select("month", F.inline("other").alias("cell", "value")).dropna()
+    counts = [months.unpivot(["month", "lines"], figures, "cell", "n"), others.groupBy("month", "cell").agg(F.count("*").alias("n"))]
+    all_lines = F.max("lines").over(Window.partitionBy("month"))
+    return (
+        union_all(counts)
+        .groupBy("month", "cell")
+        .agg(F.sum("n").alias("n"), F.max("lines").alias("lines"))
+        .select("month", "cell", "n", (F.col("n") / all_lines).alias("share"))
+    )

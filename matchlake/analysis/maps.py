@@ -11,7 +11,8 @@ from matchlake.analysis.views import LOST, PICKED, REMOVED, WON, credited_steps,
 from matchlake.functions.dates import utc_date, utc_month
 from matchlake.functions.scores import decode_scores
 from matchlake.operators.joins import skew_join
-from matchlake.operators.rows import place, total
+from matchlake.operators.rows import place, stacked, total
+from matchlake.sources.scratch import materialize
 
 
 def outcome_counts(matches: DataFrame) -> DataFrame:
@@ -20,13 +21,9 @@ def outcome_counts(matches: DataFrame) -> DataFrame:
 
 
 def map_records(matches: DataFrame) -> DataFrame:
-    """How often each team has ``played``, ``won`` and ``lost`` on each map. Works on a stream too."""
-    played, won = F.count("*"), F.count_if(F.col("result") == WON)
-    return (
-        sides(matches, "map")
-        .groupBy("id", "map")
-        .agg(played.alias("played"), won.alias("won"), F.count_if(F.col("result") == LOST).alias("lost"), (won / played).alias("win_rate"))
-    )
+    """How often each team has ``played``, ``won`` and ``lost`` on each map."""
+    outcomes = [F.count_if(F.col("result") == result).alias(result) for result in (WON, LOST)]
+    return sides(matches, "map").groupBy("id", "map").agg(F.count("*").alias("played"), *outcomes)
 
 
 def outcome_rates(matches: DataFrame) -> DataFrame:
@@ -62,23 +59,52 @@ def ranked_vetoes(matches: DataFrame) -> DataFrame:
 
 def pick_outcomes(matches: DataFrame) -> DataFrame:
     """Each team's win rate per map, by who picked it: its ``own`` pick, the ``opponent``'s, or ``none``."""
-    picks = credited_steps(matches).where(F.col("action") == PICKED).select("mid", "map", "id").distinct()
+    picks = materialize(credited_steps(matches).where(F.col("action") == PICKED).select("mid", "map", "id").distinct())
     own = picks.withColumn("own", F.lit("own"))
     anyones = picks.select("mid", "map").distinct().withColumn("other", F.lit("opponent"))
-    played = skew_join(skew_join(sides(map_rows(matches), "mid", "map"), own, ["mid", "map", "id"], "left"), anyones, ["mid", "map"], "left")
+    played = skew_join(sides(map_rows(matches), "mid", "map"), own, ["mid", "map", "id"], "left")
+    played = skew_join(played, anyones, ["mid", "map"], "left")
     won = F.count_if(F.col("result") == WON)
     return played.groupBy("id", "map", F.coalesce("own", "other", F.lit("none")).alias("picked_by")).agg(
         F.count("*").alias("played"), won.alias("won"), (won / F.count("*")).alias("rate")
     )
 
 
+def _decoded_maps(matches: DataFrame) -> DataFrame:
+    """The map rows, with ``t1`` and ``t2`` as structs."""
+    return map_rows(matches).withColumns({packed: F.struct(*decode_scores(F.col(packed))) for packed in ("t1", "t2")})
+
+
+def team_role_strengths(matches: DataFrame) -> DataFrame:
+    """Per team and map: the share of points it takes as ``ct`` and as ``t``, and how it does in overtime.
+
+    What a team does not score in one role, its opponent scores in the other.
+    """
+    views = [{"id": F.col(f"id{own}"), "own": F.col(f"t{own}"), "other": F.col(f"t{other}")} for own, other in ((1, 2), (2, 1))]
+
+    def share(role: str, facing: str) -> Column:
+        scored = F.col(f"own.{role}").cast("long")
+        contested = scored + F.col(f"other.{facing}")
+        return F.try_divide(F.sum(F.when(F.isnotnull(contested), scored)), F.sum(contested)).alias(f"{role}_share")
+
+    overtime = F.isnotnull(F.coalesce("own.ot", "other.ot"))
+    return (
+        _decoded_maps(matches)
+        .select("map", stacked(*views))
+        .groupBy("id", "map")
+        .agg(
+            F.count("*").alias("played"),
+            share("ct", facing="t"),
+            share("t", facing="ct"),
+            F.count_if(overtime).alias("overtimes"),
+            F.count_if(overtime & (F.col("own.result") == WON)).alias("overtime_wins"),
+        )
+    )
+
+
 def map_side_balance(matches: DataFrame) -> DataFrame:
     """Per map and quarter: how much it favours the ``ct`` role, and how often it goes to overtime."""
-    decoded = map_rows(matches).select(
-        "map",
-        F.trunc(utc_date(F.col("time")), "quarter").alias("quarter"),
-        *(F.struct(*decode_scores(F.col(packed))).alias(packed) for packed in ("t1", "t2")),
-    )
+    decoded = _decoded_maps(matches).withColumn("quarter", F.trunc(utc_date(F.col("time")), "quarter"))
     one, two = F.col("t1"), F.col("t2")
 
     def both_scored(role: str) -> Column:

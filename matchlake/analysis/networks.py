@@ -25,5 +25,5 @@ def teammate_distance(matches: DataFrame, team: str | int) -> DataFrame:
 
 def similar_rosters(matches: DataFrame, threshold: float = 0.5) -> DataFrame:
     """All pairs of teams that have shared at least this part of the players who ever appeared for either."""
-    rosters = scoreboard_lines(matches, ["tid", "pid"]).dropna().toDF("set", "item")
+    rosters = scoreboard_lines(matches, [], required=["tid", "pid"]).toDF("set", "item")
     return similar_sets(rosters, threshold).toDF("team_a", "team_b", "shared", "similarity")

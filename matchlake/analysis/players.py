@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.analysis.filters import map_rows, with_online_flag
+from matchlake.analysis.filters import map_rows, series_rows, with_online_flag
 from matchlake.analysis.teams import squad_members
 from matchlake.analysis.views import METRICS, scoreboard_lines
 from matchlake.functions.dates import utc_date
@@ -11,6 +11,17 @@ from matchlake.operators.describe import describe
 from matchlake.operators.sequences import look_back, number_runs
 
 
+def player_directory(matches: DataFrame) -> DataFrame:
+    """Per player: the last ``name``, ``nick`` and team on a series scoreboard, and when they were first and last seen."""
+    lines = scoreboard_lines(series_rows(matches), ["name", "nick", "tid"], "time", required=["pid"])
+    time = F.timestamp_seconds("time")
+    spells = lines.groupBy("pid", "name", "nick", "tid").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    latest = [
+        F.max(F.when(F.isnotnull(field), F.struct("last", field)))[field].alias(field) for field in ("name", "nick", "tid")
+    ]
+    return spells.groupBy("pid").agg(*latest, F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+
+
 def player_summary(matches: DataFrame) -> DataFrame:
     """Statistics of each metric per ``tid, map, nick``. Teammates who share a nick count as one player."""
     return describe(scoreboard_lines(matches, ["tid", "nick", *METRICS], "map"), ["tid", "map", "nick"], METRICS)
@@ -25,7 +36,7 @@ def team_map_summary(matches: DataFrame) -> DataFrame:
 
 def rated_lines(matches: DataFrame, *keep: str) -> DataFrame:
     """``pid`` and ``rating`` of every line on a map's scoreboard that has both."""
-    return scoreboard_lines(map_rows(matches), ["pid", "rating"], *keep).dropna(subset=["pid", "rating"])
+    return scoreboard_lines(map_rows(matches), [], *keep, required=["pid", "rating"])
 
 
 def player_form(matches: DataFrame, days: int = 90) -> DataFrame:
@@ -63,7 +74,8 @@ def player_stints(matches: DataFrame) -> DataFrame:
 
 def player_online_split(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
     """Each player's maps, mean rating and mean damage, online and offline."""
-    lines = scoreboard_lines(with_online_flag(map_rows(matches), tournaments), ["pid", "rating", "adr"], "online")
+    flagged = with_online_flag(map_rows(matches), tournaments)
+    lines = scoreboard_lines(flagged, ["rating", "adr"], "online", required=["pid"])
     settings = {"online": F.col("online"), "offline": ~F.col("online")}
     maps = [F.count_if(applies).alias(f"{setting}_maps") for setting, applies in settings.items()]
     means = [
@@ -71,4 +83,4 @@ def player_online_split(matches: DataFrame, tournaments: DataFrame) -> DataFrame
         for metric in ("rating", "adr")
         for setting, applies in settings.items()
     ]
-    return lines.dropna(subset="pid").groupBy("pid").agg(*maps, *means)
+    return lines.groupBy("pid").agg(*maps, *means)

@@ -62,7 +62,7 @@ def busiest_players(matches: DataFrame, share: float = 0.002) -> DataFrame:
     leaves room on both sides of a cut at three quarters of the share.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    counted = scoreboard_lines(map_rows(matches), ["pid"]).dropna().agg(
+    counted = scoreboard_lines(map_rows(matches), [], required=["pid"]).agg(
         F.call_function("approx_top_k", F.col("pid"), F.lit(reported), F.lit(tracked)).alias("top"), F.count("*").alias("total")
     )
     return counted.select(F.inline("top").alias("pid", "maps"), "total").where(F.col("maps") >= 0.75 * share * F.col("total"))

@@ -9,6 +9,7 @@ from matchlake.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, floor_d
 from matchlake.operators.joins import skew_join
 from matchlake.operators.rows import stacked
 from matchlake.operators.sequences import look_back, number_runs, running_totals
+from matchlake.sources.scratch import materialize
 
 
 def team_appearances(results: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ def with_team_names(rows: DataFrame, directory: DataFrame, id_column: str = "id"
 
 def team_name_history(results: DataFrame) -> DataFrame:
     """Every name each team has played under: how often and when, whether last, and how many teams have used it."""
-    used = team_appearances(results).groupBy("id", "name").agg(F.count_distinct("matchid").alias("n_matches"), *_seen())
+    per_name = team_appearances(results).groupBy("id", "name")
+    used = materialize(per_name.agg(F.count_distinct("matchid").alias("n_matches"), *_seen()))
     latest = used.groupBy("id").agg(F.min_by("name", F.struct(-F.unix_seconds("last_seen"), "name")).alias("latest"))
     bearers = used.groupBy("name").agg(F.count("*").alias("n_teams"))
     return skew_join(skew_join(used, latest, "id"), bearers, "name").select(
@@ -156,7 +158,7 @@ def team_sessions(appearances: DataFrame, gap_hours: int = 72) -> DataFrame:
 
 def squad_members(matches: DataFrame, *keep: str | Column) -> DataFrame:
     """``pid`` and ``tid`` of every line on a series scoreboard that names both."""
-    return scoreboard_lines(series_rows(matches), ["pid", "tid"], *keep).dropna(subset=["pid", "tid"])
+    return scoreboard_lines(series_rows(matches), [], *keep, required=["pid", "tid"])
 
 
 def lineup_records(matches: DataFrame) -> DataFrame:

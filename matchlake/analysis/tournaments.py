@@ -8,6 +8,7 @@ from matchlake.analysis.views import scoreboard_lines, team_meetings
 from matchlake.functions.dates import utc_date
 from matchlake.operators.joins import skew_join
 from matchlake.operators.rows import keep_last, place, total, union_all
+from matchlake.sources.scratch import small_table
 
 
 def _current(tournaments: DataFrame, *columns: str) -> DataFrame:
@@ -41,7 +42,7 @@ def tournament_top_players(matches: DataFrame, top: int = 5, least_maps: int = 3
     Means are compared as decimals, so that the order of summation cannot break a tie. Spark keeps only each
     task's ``top`` players of a tournament before it shuffles them for the ranking.
     """
-    lines = scoreboard_lines(map_rows(matches), ["pid", "rating", "k", "d"], "eventid").dropna(subset=["pid", "rating"])
+    lines = scoreboard_lines(map_rows(matches), ["k", "d"], "eventid", required=["pid", "rating"])
     exact = F.col("rating").try_cast("decimal(38, 18)")
     players = lines.groupBy("eventid", "pid").agg(
         F.count("*").alias("maps"),
@@ -70,10 +71,8 @@ def prize_totals(tournaments: DataFrame, results: DataFrame) -> DataFrame:
     )
     cash = F.when(F.col("prize") >= 0, F.col("prize"))
     figures = {"n_tournaments": F.count("*"), "n_cash": F.count(cash), "prize_total": total(cash), "n_matches": total("matches")}
-    finest = events.groupBy(levels).agg(*(figure.alias(name) for name, figure in figures.items()))
-    sums = [total(name).alias(name) for name in figures]
     level = len(levels) - F.bit_count(F.grouping_id())
-    subtotals = finest.groupingSets([levels[:3], levels[:2], levels[:1]], *levels).agg(level.alias("level"), *sums)
-    # A rollup would give no grand total for an empty table.
-    overall = finest.agg(F.lit(0).alias("level"), *sums)
-    return union_all([subtotals, overall]).select("level", *levels, *figures)
+    totals = events.rollup(levels).agg(level.alias("level"), *(figure.alias(name) for name, figure in figures.items()))
+    # A rollup gives no grand total for an empty table.
+    grand_total = small_table(tournaments.sparkSession, [(0,)], "level int")
+    return union_all([totals, grand_total]).groupBy("level", *levels).agg(*(total(name).alias(name) for name in figures))

@@ -55,20 +55,26 @@ def line_cells(fields: Sequence[str]) -> Column:
     return F.arrays_zip(*dict.fromkeys(f"stats.{_LINE_FIELDS[field][0]}" for field in fields))
 
 
-def line_fields(fields: Sequence[str]) -> Column:
-    """For ``select``: the typed fields of an exploded element of ``line_cells`` that is named ``line``."""
+def line_fields(fields: Sequence[str]) -> list[Column]:
+    """The typed fields of an exploded element of ``line_cells`` that is named ``line``."""
     typed = []
     for field in fields:
         cell, read = _LINE_FIELDS[field]
         stored = F.col(f"line.{cell}")
         typed.append((read(stored) if read else stored).alias(field))
-    return evaluated_once(*typed)
+    return typed
 
 
-def scoreboard_lines(matches: DataFrame, fields: Sequence[str], *keep: str | Column) -> DataFrame:
-    """One row per scoreboard line: its row's ``keep`` columns and its typed fields, null where unreadable."""
-    lines = matches.select(*keep, F.explode(line_cells(fields)).alias("line"))
-    return lines.select("*", line_fields(fields)).drop("line")
+def scoreboard_lines(matches: DataFrame, fields: Sequence[str], *keep: str | Column, required: Sequence[str] = ()) -> DataFrame:
+    """One row per scoreboard line: its row's ``keep`` columns and its typed fields, null where unreadable.
+
+    The ``required`` fields come first, and lines that lack any of them are left out.
+    """
+    fields = [*required, *fields]
+    lines, typed = matches.select(*keep, F.explode(line_cells(fields)).alias("line")), line_fields(fields)
+    if any(_LINE_FIELDS[field][1] for field in required):
+        typed = [evaluated_once(*typed)]
+    return lines.select("*", *typed).drop("line").dropna(subset=list(required))
 
 
 def player_stats(matches: DataFrame, *keep: str) -> DataFrame:

@@ -13,6 +13,7 @@ from matchlake.plans.inventory import monthly_inventory
 from matchlake.plans.refresh import refresh_all, run_log
 from matchlake.queries.catalog import QUERIES
 from matchlake.session import build_session
+from matchlake.sources.scratch import temporary_steps
 from matchlake.sources.store import Store
 from matchlake.sources.tables import blocked_ids, read_pages, stream_table
 from matchlake.streaming.ingest import start_refresh
@@ -74,8 +75,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("matchlake").setLevel(logging.INFO)
-    result = JOBS[job](build_session(), **options)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(show, truncate=40)
+    spark = build_session()
+    with temporary_steps(spark):
+        result = JOBS[job](spark, **options)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(show, truncate=40)

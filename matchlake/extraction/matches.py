@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchlake.extraction.pages import MALFORMED, NOT_MATCH_PAGE, any_null, read_layout, with_verdict
 from matchlake.functions.dates import seconds_of_millis
-from matchlake.functions.html import Tag, attribute, by_class, classes, each, first, holds, parent, record, text
+from matchlake.functions.html import Tag, attribute, by_class, each, first, first_class, holds, parent, record, text
 from matchlake.functions.scores import OVERTIME
 from matchlake.functions.text import long_integer, segment, without_last
 from matchlake.operators.rows import keep_first
@@ -21,7 +21,7 @@ _BLOCK_SUFFIX = "-content"
 _REQUIRED_HEADER_FIELDS = ("id1", "name1", "id2", "name2", "t1", "t2", "time", "eventid")
 
 _LINK = attribute("href")
-_LABELLED = record(classes=classes(), text=text(strip=False))
+_LABELLED = record(label=first_class(), text=text(strip=False))
 _TEAM = record(
     link=first(Tag("a"), _LINK),
     name=first(Tag("a"), first(Tag("img"), attribute("alt"))),
@@ -43,11 +43,11 @@ _ROW = record(player=first(Tag("a", inside=Tag("td", "players")), _LINK), cells=
 _TABLE = record(
     parent_id=parent(attribute("id")),
     team=first(Tag("a", "team", inside=_HEADER_ROW), _LINK),
-    header=first(_HEADER_ROW, each(Tag("td"), classes())),
+    header=first(_HEADER_ROW, each(Tag("td"), first_class())),
     rows=each(Tag("tr", after=Tag("tr")), _ROW),
 )
 _CONTENT = record(
-    page_classes=first(Tag("div"), classes()),
+    lead=first(Tag("div"), record(label=first_class())),
     box=first(Tag("div", "teamsBox"), _TEAMS_BOX),
     demo=first(Tag("a", "flexbox"), _LINK),
     notes=each(Tag("div", "veto-box"), text()),
@@ -67,7 +67,7 @@ def _series(content: Column) -> Column:
         fields += [segment(team["link"], -2).alias(f"id{side}"), team["name"].alias(f"name{side}")]
     for side, team in teams.items():
         outcome = team["outcome"]
-        fields.append(F.concat(F.get(outcome["classes"], 0), F.lit(":"), outcome["text"]).alias(f"t{side}"))
+        fields.append(F.concat(outcome["label"], F.lit(":"), outcome["text"]).alias(f"t{side}"))
     detailed = content["detailed_stats"]
     return F.struct(
         *fields,
@@ -84,7 +84,7 @@ def _holder(raw: Column) -> Column:
     """A map box with its scores packed. Apart from punctuation, its spans alternate between the two teams."""
     scores = F.filter(raw["spans"], lambda span: span["text"].rlike(r"\A[^():;]+\z"))
     tokens = F.transform(
-        scores, lambda span: F.concat(F.coalesce(F.get(span["classes"], 0), F.lit(OVERTIME)), F.lit(":"), span["text"])
+        scores, lambda span: F.concat(F.coalesce(span["label"], F.lit(OVERTIME)), F.lit(":"), span["text"])
     )
     return F.struct(
         raw["map"].alias("map"),
@@ -112,33 +112,41 @@ def _played_maps(holders: Column, content: Column) -> Column:
     return F.filter(F.transform(holders, with_tab), played)
 
 
+def _table(raw: Column) -> Column:
+    """A team's rows, beside what they all share: their ids, and the names under which their cells are found."""
+    header = raw["header"]
+    named = [F.when(F.array_contains(header, name), name).alias(field) for field, name in NAMED_CELLS.items()]
+    return F.struct(
+        without_last(raw["parent_id"], len(_BLOCK_SUFFIX)).alias("sid"),
+        segment(raw["team"], -2).alias("tid"),
+        header.alias("header"),
+        F.struct(*named).alias("named"),
+        F.filter(header, lambda name: ~name.isin(*NAMED_CELLS.values())).alias("unnamed"),
+        raw["rows"].alias("rows"),
+    )
+
+
 def _lines(table: Column) -> Column:
     """A team's scoreboard lines, or null if its table lacks anything. Cells go by class, not by position."""
-    sid = without_last(table["parent_id"], len(_BLOCK_SUFFIX))
-    tid, header = table["tid"], table["header"]
+    sid, tid, header, rows = table["sid"], table["tid"], table["header"], table["rows"]
 
     def line(row: Column) -> Column:
         cells = row["cells"]
+        other = F.transform(table["unnamed"], lambda name: F.struct(name.alias("name"), cells[name].alias("value")))
         return F.struct(
             sid.alias("sid"),
             tid.alias("tid"),
             segment(row["player"], -2).alias("pid"),
-            *(F.when(F.array_contains(header, name), cells[name]).alias(field) for field, name in NAMED_CELLS.items()),
-            F.transform(table["unnamed"], lambda name: F.struct(name.alias("name"), cells[name].alias("value"))).alias("other"),
+            *(cells[table["named"][field]].alias(field) for field in NAMED_CELLS),
+            other.alias("other"),
         )
 
     def complete(row: Column) -> Column:
-        return row["player"].contains("/") & F.forall(header, lambda name: F.isnotnull(row["cells"][name]))
-
-    usable = ~any_null(sid, tid) & F.forall(header, F.isnotnull) & F.forall(table["rows"], complete)
-    return F.when(usable, F.transform(table["rows"], line))
-
+        has_cells = F.forall(header, lambda name: F.isnotnull(row["cells"][name]))
+        return F.isnotnull(segment(row["player"], -2)) & has_cells
 
-def _with_header(table: Column) -> Column:
-    """Add to a table what all its lines share: the team, and the names of the cells."""
-    header = F.transform(table["header"], lambda cell_classes: F.get(cell_classes, 0))
-    unnamed = F.filter(header, lambda name: ~name.isin(*NAMED_CELLS.values()))
-    return table.withField("tid", segment(table["team"], -2)).withField("header", header).withField("unnamed", unnamed)
+    usable = ~any_null(sid, tid) & F.forall(header, F.isnotnull) & F.forall(rows, complete)
+    return F.when(usable, F.transform(rows, line))
 
 
 def _scoreboards(played: Column, content: Column) -> Column:
@@ -149,14 +157,14 @@ def _scoreboards(played: Column, content: Column) -> Column:
     def entry(block_id: Column) -> Column:
         tables = F.get(blocks, (F.array_position(blocks["id"], block_id) - 1).cast("int"))["tables"]
         both_teams = F.array(F.get(tables, 0), F.get(tables, 1))
-        return F.struct(block_id, F.flatten(F.transform(F.transform(both_teams, _with_header), _lines)))
+        return F.struct(block_id, F.flatten(F.transform(F.transform(both_teams, _table), _lines)))
 
     return F.when(F.isnotnull(content["detailed_stats"]), F.map_from_entries(F.transform(used, entry)))
 
 
 def _fault(content: Column) -> Column:
     """Why a delivered page gives no data. A page without scoreboards needs only its header."""
-    foreign = F.isnotnull(content["page_classes"]) & ~F.get(content["page_classes"], 0).eqNullSafe("match-page")
+    foreign = F.isnotnull(content["lead"]) & ~content["lead"]["label"].eqNullSafe("match-page")
     gap_in_header = any_null(*(F.col(f"series.{name}") for name in _REQUIRED_HEADER_FIELDS))
     gap_in_stats = F.isnotnull("scoreboards") & (
         F.exists("holders.map", F.isnull)

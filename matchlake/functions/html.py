@@ -204,9 +204,14 @@ def attribute(name: str) -> Field:
     return Field(StringType(), read)
 
 
-def classes() -> Field:
-    """The element's classes in the order written."""
-    return Field(ArrayType(StringType()), lambda pages, elements: pages.classes.take(pages.spelling[elements]))
+def first_class() -> Field:
+    """The class that the element names first, or null."""
+
+    def read(pages: _Pages, elements: np.ndarray) -> pa.Array:
+        firsts = pc.list_slice(pages.classes, 0, 1, return_fixed_size_list=True).values
+        return firsts.take(pages.spelling[elements])
+
+    return Field(StringType(), read)
 
 
 def parent(field: Field) -> Field:

@@ -17,7 +17,9 @@ _DIGITS = r"[+-]?[0-9]+"
 def _cast_if_spelled(text: Column, spelling: str, data_type: str) -> Column:
     """Cast only text of the given spelling: a bare cast would accept ``NaN``, ``1e3`` and ``1d`` too."""
     padded = rf"\A\p{{IsWhite_Space}}*{spelling}\p{{IsWhite_Space}}*\z"
-    return F.when(text.rlike(padded), F.btrim(text, F.lit(WHITE_SPACE)).try_cast(data_type))
+    # The cast skips ASCII white space itself. Stripping the rest is slow, so it is done only where that fails.
+    stripped = F.btrim(text, F.lit(WHITE_SPACE))
+    return F.when(text.rlike(padded), F.coalesce(text.try_cast(data_type), stripped.try_cast(data_type)))
 
 
 def number(text: Column) -> Column:
@@ -36,8 +38,15 @@ def long_integer(text: Column) -> Column:
 
 
 def piece(text: Column, separator: str, index: int) -> Column:
-    """A piece of the text split at a pattern, counted from 0, or from the end if negative."""
-    return F.try_element_at(F.split(text, separator), F.lit(index + 1 if index >= 0 else index))
+    """A piece of the text split at a character, counted from 0, or from the end if negative; null if it has none.
+
+    This avoids ``split``, which is several times slower and which the scoreboards would need for most cells.
+    """
+    direction, skipped = (1, index) if index >= 0 else (-1, -index - 1)
+    through_piece = F.substring_index(text, separator, direction * (skipped + 1))
+    if not skipped:
+        return through_piece
+    return F.when(text.like(f"%{separator}" * skipped + "%"), F.substring_index(through_piece, separator, -direction))
 
 
 def segment(address: Column, index: int) -> Column:

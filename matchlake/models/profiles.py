@@ -19,8 +19,7 @@ _NOISE = 1e-13
 def player_profiles(matches: DataFrame, least_maps: int = 5) -> DataFrame:
     """Per player with enough complete lines: ``maps``, the four means, and their standard scores as ``point``."""
     players = (
-        scoreboard_lines(map_rows(matches), ["pid", *FIGURES])
-        .dropna()
+        scoreboard_lines(map_rows(matches), [], required=["pid", *FIGURES])
         .groupBy("pid")
         .agg(F.count("*").alias("maps"), *(F.avg(figure).alias(mean) for figure, mean in zip(FIGURES, MEANS)))
         .where(F.col("maps") >= least_maps)

@@ -19,7 +19,7 @@ def _lines_with_rates(matches: DataFrame, *fields: str) -> DataFrame:
     """The lines with kills and deaths on maps of known length, with the two as rates over the map's ``rounds``."""
     rounds = score_of(F.col("t1")).cast("long") + score_of(F.col("t2"))
     played = map_rows(matches).withColumn("rounds", rounds).where(F.col("rounds") > 0)
-    lines = scoreboard_lines(played, ["k", "d", *fields], "mid", "map", "time", "rounds").dropna(subset=["k", "d"])
+    lines = scoreboard_lines(played, fields, "mid", "map", "time", "rounds", required=["k", "d"])
     return lines.withColumns({rate: F.try_divide(count, "rounds") for rate, count in zip(_RATES, ("k", "d"))})
 
 

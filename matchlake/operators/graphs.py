@@ -4,8 +4,11 @@ Nodes and links stay distributed throughout. Each iteration's state is written t
 only a figure or two per iteration comes back to decide whether to go on.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,25 +20,39 @@ LINKS_PER_RELAY = 100_000
 _STEPS_PER_WRITE = 12
 
 
+def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node in a batch of links, the node of least hash that those links alone connect it to."""
+    for links in filter(len, batches):
+        nodes = pa.concat_arrays([links["a"], links["b"]]).dictionary_encode()
+        hashes = np.empty(len(nodes.dictionary), np.int64)
+        hashes[nodes.indices] = np.concatenate([links["hash_a"], links["hash_b"]])
+        by_hash = np.argsort(hashes)
+        a, b = np.split(np.argsort(by_hash)[nodes.indices], 2)
+        leader = np.arange(len(hashes))
+        while (leader[a] != leader[b]).any():
+            np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+            while (leader != leader[leader]).any():
+                leader = leader[leader]
+        into = by_hash[leader]
+        yield pa.record_batch({"node": nodes.dictionary.take(by_hash), "into": nodes.dictionary.take(into), "hash": hashes[into]})
+
+
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node, component, size`` for both ends of the undirected links ``a, b``; a component goes by its least node.
+    """``node, component, size`` for the text ids at both ends of the links ``a, b``; a component goes by its least node.
 
-    Every node repeatedly merges into whichever of itself and its neighbours has the least hash. That shrinks
-    any graph, even a chain, by a constant factor per iteration (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020).
+    Every node repeatedly merges into the node of least hash that any task can connect it to with the links at hand.
+    Even if no task sees two links that touch, this shrinks any graph by a constant factor per iteration (Bögeholz,
+    Brand and Todor, "In-database connected component analysis", 2020).
     """
-    a, b = F.col("a"), F.col("b")
-    links = materialize(links.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
-    merges = []
+    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    links, merges = materialize(links.select(ends).distinct()), []
     for seed in count():
-        lesser = F.when(F.xxhash64(F.lit(seed), a) < F.xxhash64(F.lit(seed), b), a).otherwise(b)
-        offers = links.select(lesser.alias("into"), F.explode(F.array(a, b)).alias("node"))
-        merge = materialize(offers.groupBy("node").agg(F.min_by("into", F.xxhash64(F.lit(seed), "into")).alias("into")))
-        merges.append(merge)
+        hashed = links.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+        offers = hashed.mapInArrow(_local_leaders, "node string, into string, hash long")
+        merges.append(materialize(offers.groupBy("node").agg(F.min_by("into", "hash").alias("into"))))
         for end in ("a", "b"):
-            links = skew_join(links, merge.toDF(end, "into"), end).withColumn(end, F.col("into")).drop("into")
-        remaining = links.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
-        links, left = materialize_measured(remaining, links=F.count("*"))
+            links = skew_join(links, merges[-1].toDF(end, "into"), end).withColumn(end, F.col("into")).drop("into")
+        links, left = materialize_measured(links.where("a != b").select(ends).distinct(), links=F.count("*"))
         if not left["links"]:
             break
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from matchlake.analysis.filters import series_rows
 from matchlake.extraction.listings import LISTING_KEY, broken_listings, listing_states, page_counters, parse_listing_pages
+from matchlake.extraction.matches import parse_match_pages
 from matchlake.functions.dates import utc_date
+from matchlake.operators.joins import with_keys
 from matchlake.operators.rows import union_all
 from matchlake.site import DEMO_PATH, MATCH_PATH, RESULTS, TOURNAMENTS, by_kind
 from matchlake.sources.scratch import materialize
@@ -81,3 +83,24 @@ def demo_requests(matches: DataFrame, base_url: str) -> DataFrame:
 def listings_to_refetch(pages: DataFrame) -> DataFrame:
     """The fetched listings that are not whole, each with its reason."""
     return broken_listings(listing_states(materialize(page_counters(pages))))
+
+
+def stuck_matches(results: DataFrame, matches: DataFrame, pages: DataFrame) -> DataFrame:
+    """The missing matches all of whose fetches have failed: how often, in which batches, and why the last time.
+
+    Every run asks for them again, so those that keep failing are the candidates for the list of blocked ids.
+    """
+    fetches = with_keys(pages.select("mid", "batch", "fetch_id", "html"), missing_matches(results, matches), "mid")
+    return (
+        parse_match_pages(fetches)
+        .groupBy("mid")
+        .agg(
+            F.every(F.isnotnull("reason")).alias("stuck"),
+            F.count("*").alias("n_fetches"),
+            F.min("batch").alias("first_batch"),
+            F.max("batch").alias("last_batch"),
+            F.max_by("reason", F.struct("batch", "fetch_id")).alias("last_reason"),
+        )
+        .where("stuck")
+        .drop("stuck")
+    )

@@ -49,3 +49,8 @@ def demo_requests(spark: SparkSession, data_dir: str, base_url: str = BASE_URL)
 def listings_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetched listings that cannot be trusted, and why."""
     return crawl.listings_to_refetch(table(spark, data_dir, "listing_pages"))
+
+
+def stuck_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing matches whose pages have failed every time, as candidates for blocking."""
+    return crawl.stuck_matches(*tables(spark, data_dir, "match_results", "match_details", "match_pages"))

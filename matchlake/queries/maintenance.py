@@ -156,3 +156,21 @@ def audit_match_details(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write a table of everything in the match table that does not add up."""
     findings = audits.audit_match_details(table(spark, data_dir, DETAILS))
     return write_table(findings, output_folder(spark, out_dir), "audit_findings")
+
+
+SCOREBOARD_COVERAGE_SQL = f"""
+    WITH dated AS (SELECT *, {month("time")} AS month FROM {LINES}),
+    cells AS (
+        SELECT month, unnest(['k', 'd', 'plus_minus', 'adr', 'kast', 'rating']) AS cell,
+            unnest([k, d, plus_minus, adr, kast, rating]) IS NOT NULL AS usable
+        FROM dated
+        UNION ALL SELECT month, pair.name, true FROM (SELECT month, unnest(other) AS pair FROM dated)
+        WHERE pair.name IS NOT NULL AND pair.value IS NOT NULL)
+    SELECT month, cell, {count_if("usable")} AS n, n / lines AS share
+    FROM cells JOIN (SELECT month, count(*) AS lines FROM dated GROUP BY month) USING (month)
+    GROUP BY month, cell, lines"""
+
+
+def scoreboard_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, which scoreboard cells the site delivers and how often they can be read."""
+    return audits.scoreboard_coverage(table(spark, data_dir, DETAILS))

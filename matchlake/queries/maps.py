@@ -84,3 +84,19 @@ MAP_POOL_TRENDS_SQL = f"""
 def map_pool_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how often each map is played, picked and removed."""
     return maps.map_pool_trends(table(spark, data_dir, "match_details"))
+
+
+TEAM_ROLE_STRENGTHS_SQL = f"""
+    WITH played AS (SELECT *, {decoded("t1")} AS one, {decoded("t2")} AS two FROM match_details WHERE map <> 'all')
+    SELECT id, map, count(*) AS played,
+        sum(a.ct) FILTER (WHERE b.t IS NOT NULL) / nullif(sum(a.ct::BIGINT + b.t), 0) AS ct_share,
+        sum(a.t) FILTER (WHERE b.ct IS NOT NULL) / nullif(sum(a.t::BIGINT + b.ct), 0) AS t_share,
+        count(coalesce(a.ot, b.ot)) AS overtimes,
+        count(coalesce(a.ot, b.ot)) FILTER (WHERE a.result = 'won') AS overtime_wins
+    FROM (SELECT id1 AS id, map, one AS a, two AS b FROM played UNION ALL SELECT id2, map, two, one FROM played)
+    GROUP BY id, map"""
+
+
+def team_role_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strong each team is as ct, as t and in overtime on each map."""
+    return maps.team_role_strengths(table(spark, data_dir, "match_details"))

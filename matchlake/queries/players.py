@@ -7,6 +7,18 @@ from matchlake.queries.inputs import TEAM, output_folder, table
 from matchlake.queries.terms import IS_ONLINE, LINES, STATISTICS, count_if, instant, per_metric
 from matchlake.sources.tables import write_table
 
+PLAYER_DIRECTORY_SQL = f"""
+    SELECT pid, any_value(name ORDER BY time DESC, name DESC) AS name,
+        any_value(nick ORDER BY time DESC, nick DESC) AS nick, any_value(tid ORDER BY time DESC, tid DESC) AS tid,
+        {instant("min(time)")} AS first_seen, {instant("max(time)")} AS last_seen
+    FROM {LINES} WHERE map = 'all' AND pid IS NOT NULL GROUP BY pid"""
+
+
+def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current name, nick and team behind each player id."""
+    return players.player_directory(table(spark, data_dir, "match_details"))
+
+
 PLAYER_SUMMARY_SQL = f"""
     SELECT tid, map, nick, metric, {STATISTICS}
     FROM {per_metric(LINES)} WHERE tid IS NOT NULL AND nick IS NOT NULL GROUP BY ALL"""

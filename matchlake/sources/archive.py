@@ -4,33 +4,60 @@ A file's path tells which page it is, by holding ``page=<listing id>_<offset>``
 """
 
 import gzip
+import uuid
 import zlib
+from collections.abc import Iterator
+from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.text import long_integer
-from matchlake.operators.rows import keep_last
+from matchlake.operators.rows import keep_last, total
 from matchlake.site import RESULTS
+from matchlake.sources.files import Files
 
+_FILE_NAME = "page=%s_%s.html.gz"
 _PAGE_IN_PATH = r".*/page=(-?[0-9]+)_(-?[0-9]+)"
 
 
-def write_archive(pages: DataFrame, folder: str) -> None:
-    """Save the last successful download of every results page to a new folder."""
-    downloaded = pages.where((F.col("kind") == RESULTS.name) & F.isnotnull("html"))
-    named = downloaded.select(F.concat_ws("_", "listing_id", "page_offset").alias("page"), "fetch_id", "html")
-    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The cost lies in the number of files, which Spark does not weigh when it merges small partitions.
-    newest = keep_last(named, ["page"], ["fetch_id"]).repartition(tasks, F.xxhash64("page"))
-    newest.drop("fetch_id").write.partitionBy("page").text(folder, compression="gzip")
+def _save_pages(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each page under a hidden name and then rename it, so that a lost or repeated task does no harm."""
+    files, root = FileSystem.from_uri(folder)
+    for batch in batches:
+        for name, html in zip(batch["name"].to_pylist(), batch["html"].to_pylist()):
+            draft = f"{root}/.{uuid.uuid4().hex}"
+            with files.open_output_stream(draft, compression="gzip") as stream:
+                stream.write(html)
+            files.move(draft, f"{root}/{name}")
+        yield pa.record_batch({"saved": [batch.num_rows]})
+
+
+def write_archive(pages: DataFrame, folder: str) -> int:
+    """Save the last successful download of every results page to a new folder, and return the number of files.
+
+    The tasks write the files themselves. Spark's writer would need a folder per page and commit them one by one.
+    """
+    files = Files(pages.sparkSession, folder)
+    if files.exists(folder):
+        raise FileExistsError(folder)
+    files.make_folder(folder)
+    # Arrow knows the object store that Hadoop calls s3a as s3.
+    address = quote(files.absolute(folder), safe=":/@").replace("s3a://", "s3://")
+    downloaded = pages.where((F.col("kind") == RESULTS.name) & F.isnotnull("html")).select(
+        F.format_string(_FILE_NAME, "listing_id", "page_offset").alias("name"), "fetch_id", F.col("html").cast("binary")
+    )
+    saved = keep_last(downloaded, ["name"], ["fetch_id"]).mapInArrow(partial(_save_pages, address), "saved long")
+    return saved.select(total("saved")).first()[0]
 
 
 def _unzip(content: bytes) -> str | None:
-    """A file's page, less the line feed that Spark's text writer adds. Spark's reader would fail on a damaged file."""
+    """A file's page, or None if the file is damaged. Spark's text reader would fail the job instead."""
     try:
-        return gzip.decompress(content).decode(errors="replace").removesuffix("\n")
+        return gzip.decompress(content).decode(errors="replace")
     except (EOFError, gzip.BadGzipFile, zlib.error):
         return None
 

@@ -37,6 +37,9 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def remove(self, folder: str) -> None:
+        self._system.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that must not exist yet."""
         if self.exists(target):

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -10,6 +12,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from matchlake.sources.files import Files
+
+_steps_to_remove: ContextVar[list[str]] = ContextVar("steps_to_remove")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
@@ -36,9 +42,26 @@ def materialize(rows: DataFrame, sliced_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     folder = fresh_folder(spark, "step")
     rows.write.parquet(folder, partitionBy=sliced_by)
+    _steps_to_remove.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, the folders that ``materialize`` made inside it.
+
+    Outside such a block they stay, because a DataFrame that the caller holds may still read them.
+    """
+    made: list[str] = []
+    outer = _steps_to_remove.set(made)
+    try:
+        yield
+    finally:
+        _steps_to_remove.reset(outer)
+        for folder in made:
+            Files(spark, folder).remove(folder)
+
+
 def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
     """The rows, and aggregates over them that come for free with the next action on them."""
     observation = Observation()

@@ -13,7 +13,7 @@ from matchlake.operators.rows import union_all
 from matchlake.site import RESULTS
 from matchlake.sources.scratch import materialize
 from matchlake.sources.store import Store
-from matchlake.streaming.sinks import LiveTable, start_query
+from matchlake.streaming.sinks import LiveTable, follow_aggregate, start_query
 
 CRAWL_HEALTH = LiveTable("crawl_health", keys=["kind", "window_start"])
 LISTING_PROGRESS = LiveTable("listing_progress", keys=LISTING_KEY)
@@ -44,7 +44,7 @@ def start_crawl_health(
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .select("kind", F.col("window.start").alias("window_start"), *figures)
     )
-    return CRAWL_HEALTH.follow(health, store, every)
+    return follow_aggregate(health, store, CRAWL_HEALTH, every)
 
 
 def start_listing_progress(listing_pages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -67,12 +67,13 @@ def start_listing_progress(listing_pages: DataFrame, store: Store, every: str |
 
 
 def start_fetch_delays(
-    listing_pages: DataFrame, match_pages: DataFrame, store: Store, within_hours: int = 12, every: str | None = None
+    listing_pages: DataFrame, match_pages: DataFrame, store: Store, within_hours: int = 12, shards: int = 4, every: str | None = None
 ) -> StreamingQuery:
     """Append to ``fetch_delays`` each results page paired with the downloads of its matches that follow soon after.
 
     The two streams are joined on the match and on a slot of time as long as the longest delay. A download can only
     follow a sighting in its own slot or the one before, so fetches that lie further apart are never compared.
+    The downloads of a match that is fetched again and again are spread over ``shards`` keys.
     """
     longest = within_hours * SECONDS_PER_HOUR * 1_000_000
     micros = F.unix_micros("fetched_at")
@@ -84,11 +85,12 @@ def start_fetch_delays(
         F.explode(F.array_distinct("results.matchid")).alias("mid"),
     )
     downloads = match_pages.where(F.isnotnull("html")).select(
-        F.col("fetch_id").alias("match_fetch_id"), micros.alias("downloaded_at"), F.explode(F.array(slot - 1, slot)).alias("slot"), "mid"
+        F.col("fetch_id").alias("match_fetch_id"), micros.alias("downloaded_at"), F.explode(F.array(slot - 1, slot)).alias("slot"), F.pmod(F.hash("fetch_id"), F.lit(shards)).alias("shard"), "mid"
     )
     delay = F.col("downloaded_at") - F.col("listed_at")
     pairs = (
-        sightings.join(downloads, ["mid", "slot"])
+        sightings.withColumn("shard", F.explode(F.lit(list(range(shards)))))
+        .join(downloads, ["mid", "slot", "shard"])
         .where(delay.between(0, longest))
         .select("listing_fetch_id", "match_fetch_id", "mid", floor_div(delay, 1000).alias("delay_ms"))
     )

@@ -11,17 +11,31 @@ from matchlake.analysis.teams import team_appearances, team_sessions
 from matchlake.operators.joins import with_keys
 from matchlake.sources.scratch import materialize
 from matchlake.sources.store import Store
-from matchlake.streaming.sinks import LiveTable, start_query
+from matchlake.streaming.sinks import LiveTable, LiveTotals, follow_aggregate, start_query
 
-OFFLINE_RECORDS = LiveTable("offline_records", keys=["id", "map"])
 PLAYER_WINDOWS = LiveTable("player_windows", keys=["pid", "window_start"])
+_OFFLINE_RECORDS = LiveTotals("offline_records", keys=["id", "map"])
 _SESSIONS = LiveTable("team_sessions", keys=["id"])
 _APPEARANCES = "team_appearances"
 
 
 def start_offline_records(matches: DataFrame, tournaments: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep ``OFFLINE_RECORDS`` at every team's record and win rate per map outside online tournaments."""
-    return OFFLINE_RECORDS.follow(map_records(exclude_online(matches, tournaments)), store, every)
+    """Keep every team's record per map outside online tournaments current, to be read with ``read_offline_records``.
+
+    Each delivery is counted as a batch and added to the stored totals. In front of a streaming aggregate, the join
+    with the tournaments would run without adaptive execution and give all of a large tournament to one task.
+    """
+
+    def apply(delivery: DataFrame) -> None:
+        _OFFLINE_RECORDS.merge(store, map_records(exclude_online(delivery, tournaments)))
+
+    outcomes = matches.select("eventid", "map", "id1", "t1", "id2", "t2")
+    return start_query(outcomes, store, _OFFLINE_RECORDS.name, apply, every)
+
+
+def read_offline_records(store: Store) -> DataFrame:
+    """``id, map, played, won, lost, win_rate`` as of the last delivery."""
+    return _OFFLINE_RECORDS.read(store).withColumn("win_rate", F.col("won") / F.col("played"))
 
 
 def start_player_windows(
@@ -38,7 +52,7 @@ def start_player_windows(
         .agg(F.count("*").alias("maps"), F.avg("rating").alias("mean_rating"))
         .select("pid", F.col("window.start").alias("window_start"), "maps", "mean_rating")
     )
-    return PLAYER_WINDOWS.follow(windows, store, every)
+    return follow_aggregate(windows, store, PLAYER_WINDOWS, every)
 
 
 def start_team_sessions(results: DataFrame, store: Store, gap_hours: int = 72, every: str | None = None) -> StreamingQuery:

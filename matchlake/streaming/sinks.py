@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlake.operators.rows import keep_last
+from matchlake.sources.scratch import temporary_steps
 from matchlake.sources.store import Store
 
 
@@ -23,7 +24,7 @@ def start_query(
     def apply_once(delivery: DataFrame, number: int) -> None:
         applied = store.note(progress)
         if applied is None or number > applied:
-            with store.transaction():
+            with temporary_steps(store.spark), store.transaction():
                 apply(delivery)
                 store.set_note(progress, number)
         elif number == applied:
@@ -59,9 +60,19 @@ class LiveTable:
     def read(self, store: Store) -> DataFrame:
         return self._current(store).drop(*self.order, "store_version")
 
-    def follow(self, aggregate: DataFrame, store: Store, every: str | None) -> StreamingQuery:
-        """Keep the table equal to a streaming aggregate."""
-        return start_query(aggregate, store, self.name, lambda changed: self.merge(store, changed), every, mode="update")
-
     def _current(self, store: Store) -> DataFrame:
         return keep_last(store.read(self.name), self.keys, [*self.order, "store_version"])
+
+
+class LiveTotals(LiveTable):
+    """A live table of counts, to which the rows of each delivery are added."""
+
+    def _current(self, store: Store) -> DataFrame:
+        rows = store.read(self.name)
+        sums = [F.sum(name).alias(name) for name in rows.drop(*self.keys, "store_version").columns]
+        return rows.groupBy(*self.keys).agg(*sums, F.max("store_version").alias("store_version"))
+
+
+def follow_aggregate(aggregate: DataFrame, store: Store, table: LiveTable, every: str | None) -> StreamingQuery:
+    """Keep a live table equal to a streaming aggregate."""
+    return start_query(aggregate, store, table.name, lambda changed: table.merge(store, changed), every, mode="update")

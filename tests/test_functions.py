@@ -12,16 +12,15 @@ from matchlake.sources.scratch import small_table
 
 
 @pytest.fixture(params=[True, False], ids=["ansi", "lenient"])
-def check(request, spark):
+def check(request, spark, configure):
     """Assert what expressions give for each input, in either SQL mode."""
 
     def assert_cases(expressions, cases, input_type="string"):
         inputs = small_table(spark, [(value,) for value in cases], f"value {input_type}")
         assert {row[0]: row[1:] for row in inputs.select("value", *expressions(F.col("value"))).collect()} == cases
 
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield assert_cases
-    spark.conf.unset("spark.sql.ansi.enabled")
+    configure({"spark.sql.ansi.enabled": request.param})
+    return assert_cases
 
 
 def test_numbers(check):

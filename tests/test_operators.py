@@ -36,11 +36,9 @@ def event_table(spark, events):
 
 
 @pytest.fixture
-def several_partitions(spark):
+def several_partitions(configure):
     """Keep Spark from merging small shuffle partitions into one."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
 
 
 def test_keeping_one_row_keeps_it_whole(spark):
@@ -112,7 +110,9 @@ def test_describe_gives_the_same_for_small_and_large_groups(spark, large_group_r
     assert_same_rows(describe(small_table(spark, rows, "key string, x double"), ["key"], ["x"], large_group_rows), expected)
 
 
-def test_connected_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("links_at_hand", [1, 20, 1000])
+def test_connected_components_of_a_long_chain_a_star_and_a_loop(spark, configure, links_at_hand):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": links_at_hand})
     chain = [(str(node + 1), str(node)) for node in range(9_900, 10_100)]
     star = [("hub", f"ray{node}") for node in range(50)]
     links = small_table(spark, [*chain, *star, *star, ("loner", "loner")], "a string, b string")

@@ -77,6 +77,22 @@ def test_listings_to_refetch(spark, data_dir, crawl):
     assert_same_rows(crawl_queries.listings_to_refetch(spark, data_dir), broken(crawl))
 
 
+def test_stuck_matches(spark, data_dir, crawl):
+    missing, in_order = crawl.missing(), sorted(crawl.match_pages, key=itemgetter("batch", "fetch_id"))
+    expected = [
+        {
+            "mid": mid,
+            "n_fetches": len(fetches),
+            "first_batch": fetches[0]["batch"],
+            "last_batch": fetches[-1]["batch"],
+            "last_reason": fetches[-1]["reason"],
+        }
+        for mid, fetches in grouped(in_order, "mid").items()
+        if mid in missing and all(page["reason"] for page in fetches)
+    ]
+    assert_same_rows(crawl_queries.stuck_matches(spark, data_dir), expected)
+
+
 def test_listing_requests(spark, data_dir, crawl):
     paths = {"results": "/results?", "tournaments": "/events/archive?"}
     listing_of = itemgetter("kind", "batch", "listing_id")

@@ -1,10 +1,9 @@
 """The plans are the ones that hold up on large tables: pruned scans, no Python in analysis, hot keys split."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.joins import skew_join
@@ -26,18 +25,6 @@ def query_plan(spark, samples, plan_of):
     return lambda name: plan_of(QUERIES[name](spark, str(samples / "sf0.001")))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def test_scouting_filters_reach_the_scan(query_plan):
     plan = query_plan("scouting_win_rates")
     assert "GreaterThan(time,1483228800)" in plan
@@ -71,16 +58,16 @@ def test_extraction_visits_python_once_and_shuffles_by_no_key(query_plan, name):
 @pytest.mark.parametrize(
     "name", ["offline_matches", "matchup_map_reports", "common_opponents", "team_form", "tournament_standings", "similar_rosters"]
 )
-def test_analysis_needs_no_python_no_forced_broadcast_and_no_single_task(spark, query_plan, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert not re.search("Python|InArrow|Broadcast|Cartesian|SinglePartition", query_plan(name))
+def test_analysis_needs_no_python_no_forced_broadcast_and_no_single_task(configure, query_plan, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert not re.search("Python|InArrow|Broadcast|Cartesian|SinglePartition", query_plan(name))
 
 
 def test_top_players_are_cut_down_before_the_shuffle(query_plan):
     assert re.search(r"row_number\(\), 5, Partial", query_plan("tournament_top_players"))
 
 
-def test_a_hot_key_is_split_even_between_two_aggregates(spark, plan_of):
+def test_a_hot_key_is_split_even_between_two_aggregates(spark, configure, plan_of):
     tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -94,6 +81,6 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, plan_of):
         assert len(totals.collect()) == 101
         return "skew=true" in plan_of(totals)
 
-    with settings(spark, tiny_limits):
-        assert splits_hot_key(skew_join)
-        assert not splits_hot_key(lambda left, right, on: left.join(right, on))
+    configure(tiny_limits)
+    assert splits_hot_key(skew_join)
+    assert not splits_hot_key(lambda left, right, on: left.join(right, on))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from matchlake.sources.scratch import materialize, shared_folder
+from matchlake.sources.scratch import materialize, shared_folder, temporary_steps
 from matchlake.sources.store import Store
 from tests.support.compare import files_below, values_of
 from tests.support.made_up import frame, result, write_tables
@@ -80,6 +80,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert written.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_temporary_steps_remove_only_what_was_made_inside(spark):
+    shared = shared_folder(spark)
+    kept = materialize(spark.range(3))
+    before = files_below(shared)
+    with temporary_steps(spark):
+        assert materialize(kept).count() == 3
+    assert files_below(shared) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

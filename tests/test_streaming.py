@@ -56,13 +56,16 @@ def instant(seconds: int) -> datetime:
     return datetime.fromtimestamp(seconds, UTC).replace(tzinfo=None)
 
 
-def test_a_delivery_that_spark_repeats_is_counted_once(deliver, offline_records):
-    store = deliver(offline_records, match_details=[detail(), detail(eventid="11")])
-    # As if the job had died after the store's commit and before Spark's own.
+def crash_before_sparks_commit(store: Store) -> None:
+    """Leave a first delivery as if the job had died between the store's commit and Spark's own."""
     for record in Path(store.root).glob("_streams/*/commits/*"):
         record.unlink()
+
+
+def test_a_delivery_that_spark_repeats_is_counted_once(deliver, offline_records):
+    crash_before_sparks_commit(deliver(offline_records, match_details=[detail(), detail(eventid="11")]))
     store = deliver(offline_records, match_details=[detail(t1="tie:1", t2="tie:1")])
-    assert values_of(play.OFFLINE_RECORDS.read(store)) == [("1", "all", 2, 1, 0, 0.5), ("2", "all", 2, 0, 1, 0.0)]
+    assert values_of(play.read_offline_records(store)) == [("1", "all", 2, 1, 0, 0.5), ("2", "all", 2, 0, 1, 0.0)]
 
 
 def test_a_delivery_that_fails_halfway_is_applied_in_full_later(deliver, offline_records, monkeypatch):
@@ -73,7 +76,7 @@ def test_a_delivery_that_fails_halfway_is_applied_in_full_later(deliver, offline
         patch.setattr(Store, "set_note", fail)
         deliver(offline_records, match_details=[detail()])
     store = deliver(offline_records, match_details=[])
-    assert values_of(play.OFFLINE_RECORDS.read(store), "id", "played") == [("1", 1), ("2", 1)]
+    assert values_of(play.read_offline_records(store), "id", "played") == [("1", 1), ("2", 1)]
 
 
 def test_a_live_table_merges_its_folders_without_changing_its_rows(spark, store):
@@ -127,7 +130,7 @@ def test_a_match_is_appended_once_from_its_first_good_page(spark, deliver):
 
 def test_player_windows_count_a_repeated_line_once(deliver):
     played = detail(map="Belfry", stats=[line(rating="1.0")])
-    deliver(play.start_player_windows, match_details=[played])
+    crash_before_sparks_commit(deliver(play.start_player_windows, match_details=[played]))
     store = deliver(play.start_player_windows, match_details=[played, played | {"stats": [line(rating="2.0")]}])
     starts = [datetime(2016, 12, day) for day in (15, 22, 29, 8)]
     assert values_of(play.PLAYER_WINDOWS.read(store)) == [("11", start, 2, 1.5) for start in starts]
