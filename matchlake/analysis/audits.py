@@ -8,7 +8,7 @@ from matchlake.functions.dates import utc_month
 from matchlake.functions.scores import OVERTIME, score_of, scored_as
 from matchlake.functions.text import integer, piece
 from matchlake.operators.joins import skew_join
-from matchlake.operators.rows import keep_last, stacked, total, union_all
+from matchlake.operators.rows import stacked, total, union_all
 from matchlake.schemas import SERIES
 
 SQUAD_SIZE = 5
@@ -20,14 +20,17 @@ def _one_if(condition: Column) -> Column:
 
 def _row_issues() -> dict[str, Column]:
     """How often each issue occurs in one row of the match table."""
-    has_lines = F.array_size("stats.tid") > 0
+    lines = F.array_size("stats.tid")
+    has_lines = lines > 0
 
     def odd_squad(team: str) -> Column:
-        return has_lines & (F.array_size("stats.tid") - F.array_size(F.array_remove("stats.tid", F.col(team))) != SQUAD_SIZE)
+        of_others = F.array_size(F.array_remove("stats.tid", F.col(team)))
+        return has_lines & (lines - of_others != SQUAD_SIZE)
 
     def odd_sum(packed: Column) -> Column:
-        parts = scored_as(packed, "ct").cast("long") + scored_as(packed, "t") + F.coalesce(scored_as(packed, OVERTIME), F.lit(0))
-        return (F.col("map") != SERIES) & (score_of(packed) != parts)
+        regular = scored_as(packed, "ct").cast("long") + scored_as(packed, "t")
+        overtime = F.coalesce(scored_as(packed, OVERTIME), F.lit(0))
+        return (F.col("map") != SERIES) & (score_of(packed) != regular + overtime)
 
     return {
         "repeated_series": _one_if(F.col("map") == SERIES),
@@ -78,26 +81,25 @@ def reconcile(results: DataFrame, matches: DataFrame, tournaments: DataFrame) ->
     The issues are ``no_details``, ``no_result``, ``unknown_tournament``, and a difference in ``teams``,
     ``time``, ``tournament`` or ``score`` between the result and any series row.
     """
-    listed_score = F.array(*(integer(piece(F.col("score"), "-", side)) for side in (0, 1)))
-    listed = keep_last(results.drop("name1", "name2", "eventname", "extra"), ["matchid"], ["row_no"]).select(
-        F.col("matchid").alias("mid"),
-        F.struct(F.array("id1", "id2").alias("teams"), "timestamp", "eventid", listed_score.alias("score")).alias("listed"),
-    )
+    teams = F.array("id1", "id2").alias("teams")
+    score = F.array(*(integer(piece(F.col("score"), "-", side)) for side in (0, 1))).alias("score")
+    facts = F.struct(teams, "timestamp", "eventid", score)
+    listed = results.groupBy(F.col("matchid").alias("mid")).agg(F.max_by(facts, "row_no").alias("listed"))
     known = tournaments.select(F.col("id").alias("eventid"), F.lit(True).alias("known")).distinct()
-    details = skew_join(matches.select("mid", "map", "id1", "id2", "t1", "t2", "time", "eventid"), known, "eventid", "left")
+    details = skew_join(matches, known, "eventid", "left")
 
     comparable = (F.col("map") == SERIES) & F.isnotnull("listed")
     issues = {
         "no_result": F.isnull("listed"),
         "unknown_tournament": F.isnull("known"),
-        "teams": comparable & (F.col("listed.teams") != F.array("id1", "id2")),
+        "teams": comparable & (F.col("listed.teams") != teams),
         "time": comparable & (F.col("listed.timestamp") != F.col("time")),
         "tournament": comparable & (F.col("listed.eventid") != F.col("eventid")),
         "score": comparable & (F.col("listed.score") != F.array(score_of(F.col("t1")), score_of(F.col("t2")))),
     }
     found = F.array_compact(F.array(*(F.when(applies, issue) for issue, applies in issues.items())))
     in_details = skew_join(details, listed, "mid", "left").select("mid", F.explode(found).alias("issue")).distinct()
-    lacking = results.select(F.col("matchid").alias("mid")).distinct().join(matches.select("mid").distinct(), "mid", "anti")
+    lacking = listed.select("mid").join(matches.select("mid").distinct(), "mid", "anti")
     return in_details.unionByName(lacking.withColumn("issue", F.lit("no_details")))
 
 
@@ -110,7 +112,10 @@ def scoreboard_coverage(matches: DataFrame) -> DataFrame:
     lines = scoreboard_lines(matches, [*figures, "other"], utc_month(F.col("time")).alias("month"))
     months = lines.groupBy("month").agg(F.count("*").alias("lines"), *(F.count(name).alias(name) for name in figures))
     others = lines.select("month", F.inline("other").alias("cell", "value")).dropna()
-    counts = [months.unpivot(["month", "lines"], figures, "cell", "n"), others.groupBy("month", "cell").agg(F.count("*").alias("n"))]
+    counts = [
+        months.unpivot(["month", "lines"], figures, "cell", "n"),
+        others.groupBy("month", "cell").agg(F.count("*").alias("n")),
+    ]
     all_lines = F.max("lines").over(Window.partitionBy("month"))
     return (
         union_all(counts)

@@ -48,11 +48,17 @@ def _links(appearances: DataFrame, matches: DataFrame, threshold: float, least_s
     names = appearances.select(_plain_id("id"), F.regexp_replace(F.lower("name"), r"(?U)\W", "")).distinct()
     namesakes = with_keys(skew_join(alike, names.toDF("a", "name"), "a"), names.toDF("b", "name"), ["b", "name"])
     met = appearances.select(_plain_id("id").alias("a"), _plain_id("opponent").alias("b"))
-    found = {"logo_id": logo_ids, "same_name": namesakes.select("a", "b").distinct(), "rebrand": without_keys(alike, met, ["a", "b"])}
+    found = {
+        "logo_id": logo_ids,
+        "same_name": namesakes.select("a", "b").distinct(),
+        "rebrand": without_keys(alike, met, ["a", "b"]),
+    }
     return union_all(pairs.withColumn("evidence", F.lit(evidence)) for evidence, pairs in found.items())
 
 
-def resolve_team_identities(results: DataFrame, matches: DataFrame, threshold: float = 0.5, least_shared: int = 3) -> DataFrame:
+def resolve_team_identities(
+    results: DataFrame, matches: DataFrame, threshold: float = 0.5, least_shared: int = 3
+) -> DataFrame:
     """One row per team ``id``: its club, the ``evidence`` that links it to other ids, and the club's joint history.
 
     A club goes by the id that has played most, and by its most recent name. Rosters count as largely the same

@@ -43,7 +43,11 @@ def rank_won_maps(rates: DataFrame) -> DataFrame:
 
 def veto_stats(matches: DataFrame) -> DataFrame:
     """How often and how early each team name takes each action on each map; only readable positions count."""
-    return veto_steps(matches).groupBy("team", "map", "action").agg(F.count("pos").alias("pos_count"), F.avg("pos").alias("pos_mean"))
+    return (
+        veto_steps(matches)
+        .groupBy("team", "map", "action")
+        .agg(F.count("pos").alias("pos_count"), F.avg("pos").alias("pos_mean"))
+    )
 
 
 def ranked_vetoes(matches: DataFrame) -> DataFrame:
@@ -80,7 +84,10 @@ def team_role_strengths(matches: DataFrame) -> DataFrame:
 
     What a team does not score in one role, its opponent scores in the other.
     """
-    views = [{"id": F.col(f"id{own}"), "own": F.col(f"t{own}"), "other": F.col(f"t{other}")} for own, other in ((1, 2), (2, 1))]
+    views = [
+        {"id": F.col(f"id{own}"), "own": F.col(f"t{own}"), "other": F.col(f"t{other}")}
+        for own, other in ((1, 2), (2, 1))
+    ]
 
     def share(role: str, facing: str) -> Column:
         scored = F.col(f"own.{role}").cast("long")
@@ -112,14 +119,16 @@ def map_side_balance(matches: DataFrame) -> DataFrame:
 
     complete = F.isnotnull(both_scored("ct") + both_scored("t"))
     as_ct, as_t = (total(F.when(complete, both_scored(role))) for role in ("ct", "t"))
+    ct_starts = [F.count_if(side["start"] == "ct") for side in (one, two)]
+    ct_start_wins = [F.count_if((side["start"] == "ct") & (side["result"] == WON)) for side in (one, two)]
     return decoded.groupBy("map", "quarter").agg(
         F.count("*").alias("played"),
         F.count(F.coalesce(one["ot"], two["ot"])).alias("overtimes"),
         as_ct.alias("ct_rounds"),
         as_t.alias("t_rounds"),
         F.try_divide(as_ct, as_ct + as_t).alias("ct_share"),
-        sum(F.count_if(side["start"] == "ct") for side in (one, two)).alias("ct_starts"),
-        sum(F.count_if((side["start"] == "ct") & (side["result"] == WON)) for side in (one, two)).alias("ct_start_wins"),
+        sum(ct_starts).alias("ct_starts"),
+        sum(ct_start_wins).alias("ct_start_wins"),
     )
 
 

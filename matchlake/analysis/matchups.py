@@ -46,7 +46,11 @@ def matchup_map_reports(matchups: DataFrame, matches: DataFrame, tournaments: Da
     figures = []
     for side in ("a", "b"):
         played, won = (total(F.when(F.col("id") == F.col(f"team_{side}"), F.col(name))) for name in ("played", "won"))
-        figures += [played.alias(f"{side}_played"), won.alias(f"{side}_won"), F.try_divide(won, played).alias(f"{side}_rate")]
+        figures += [
+            played.alias(f"{side}_played"),
+            won.alias(f"{side}_won"),
+            F.try_divide(won, played).alias(f"{side}_rate"),
+        ]
     return skew_join(requests, answers, ["id", "after_date"]).groupBy("request_id", "map").agg(*figures)
 
 
@@ -74,7 +78,9 @@ def _oriented(matchups: DataFrame, rivalries: DataFrame) -> DataFrame:
     degrees = rivalries.groupBy("id").count()
     for side in ("a", "b"):
         matchups = skew_join(matchups, degrees.toDF(f"team_{side}", f"degree_{side}"), f"team_{side}", "left")
-    teams = [F.struct(F.col(f"degree_{side}").alias("degree"), F.col(f"team_{side}").alias("id")) for side in ("a", "b")]
+    teams = [
+        F.struct(F.col(f"degree_{side}").alias("degree"), F.col(f"team_{side}").alias("id")) for side in ("a", "b")
+    ]
     return matchups.withColumns({"light": F.least(*teams)["id"], "heavy": F.greatest(*teams)["id"]})
 
 

@@ -12,12 +12,13 @@ from matchlake.operators.sequences import look_back, number_runs
 
 
 def player_directory(matches: DataFrame) -> DataFrame:
-    """Per player: the last ``name``, ``nick`` and team on a series scoreboard, and when they were first and last seen."""
+    """Per player: the last ``name``, ``nick`` and team on a series scoreboard; first and last time seen."""
     lines = scoreboard_lines(series_rows(matches), ["name", "nick", "tid"], "time", required=["pid"])
     time = F.timestamp_seconds("time")
     spells = lines.groupBy("pid", "name", "nick", "tid").agg(F.min(time).alias("first"), F.max(time).alias("last"))
     latest = [
-        F.max(F.when(F.isnotnull(field), F.struct("last", field)))[field].alias(field) for field in ("name", "nick", "tid")
+        F.max(F.when(F.isnotnull(field), F.struct("last", field)))[field].alias(field)
+        for field in ("name", "nick", "tid")
     ]
     return spells.groupBy("pid").agg(*latest, F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
 

@@ -28,8 +28,9 @@ def _victories(matches: DataFrame, *per: Column) -> DataFrame:
 
 def _for_both_teams(**figures: tuple[Column | int, Column | int]) -> Column:
     """For ``select``: a row for the winner and one for the loser, with their ``id`` and their value of each figure."""
-    teams = enumerate(("winner", "loser"))
-    return stacked(*({"id": F.col(team), **{name: F.lit(pair[side]) for name, pair in figures.items()}} for side, team in teams))
+    of_winner = {name: F.lit(value) for name, (value, _) in figures.items()}
+    of_loser = {name: F.lit(value) for name, (_, value) in figures.items()}
+    return stacked({"id": F.col("winner"), **of_winner}, {"id": F.col("loser"), **of_loser})
 
 
 def _records(victories: DataFrame) -> DataFrame:
@@ -64,7 +65,9 @@ def _mixing_weights(products: list[float | None]) -> np.ndarray:
     return weights / weights.sum()
 
 
-def bradley_terry(victories: DataFrame, prior_wins: float = 5, tolerance: float = 0.008, max_iterations: int = 2_000) -> DataFrame:
+def bradley_terry(
+    victories: DataFrame, prior_wins: float = 5, tolerance: float = 0.008, max_iterations: int = 2_000
+) -> DataFrame:
     """``id, strength`` from ``winner, loser, n``, such that strength s beats u with probability s / (s + u).
 
     Each team is also given ``prior_wins`` wins and as many losses against an opponent of strength 1, which makes
@@ -100,7 +103,9 @@ def bradley_terry(victories: DataFrame, prior_wins: float = 5, tolerance: float
         mixed = F.expr(" + ".join(f"goals[{age}] * {weight:.17e}" for age, weight in enumerate(weights)))
         kept = min(len(weights), _REMEMBERED_STEPS - 1)
         state = state.select(
-            "id", (newest + _clipped(mixed - newest)).alias("rating"), *(F.slice(name, 1, kept).alias(name) for name in history)
+            "id",
+            (newest + _clipped(mixed - newest)).alias("rating"),
+            *(F.slice(name, 1, kept).alias(name) for name in history),
         )
     raise RuntimeError(f"the strengths did not settle within {max_iterations} iterations")
 
@@ -143,5 +148,6 @@ def monthly_team_ratings(matches: DataFrame, k_factor: float = 32, full_weight_m
     for month in sorted(calendar["months"]):
         ratings = states[-1].select("id", "rating")
         games = _with_ratings(victories.where(F.col("month") == month), ratings).select(outcomes)
-        states.append(materialize(union_all([games, ratings]).groupBy("id").agg(*after_month)).withColumn("month", F.lit(month)))
+        state = materialize(union_all([games, ratings]).groupBy("id").agg(*after_month))
+        states.append(state.withColumn("month", F.lit(month)))
     return union_all(states).dropna(subset="played")

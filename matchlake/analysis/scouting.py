@@ -33,7 +33,9 @@ def win_rates(matches: DataFrame, tournaments: DataFrame, teams: TeamIds, after:
     return only_teams(outcome_rates(_shortlist(matches, tournaments, teams, after)), "id", teams)
 
 
-def map_report(matches: DataFrame, tournaments: DataFrame, results: DataFrame, teams: TeamIds, after: date) -> DataFrame:
+def map_report(
+    matches: DataFrame, tournaments: DataFrame, results: DataFrame, teams: TeamIds, after: date
+) -> DataFrame:
     """Each team's maps ranked in three sections.
 
     In ``removed`` and ``picked``, ``n`` counts the vetoes and ``value`` is their mean position. In ``won``,
@@ -44,7 +46,8 @@ def map_report(matches: DataFrame, tournaments: DataFrame, results: DataFrame, t
     columns = ["section", "map", "rank", "n", "value"]
     vetoes = only_teams(ranked_vetoes(shortlist), "id", teams).select("id", "action", "map", "rank", "n", "mean_pos")
     wins = _won_maps(shortlist, teams).select("id", "result", "map", "won_rank", "n", "rate")
-    return with_team_names(vetoes.union(wins).toDF("id", *columns), _directory(results, teams)).select("id", "name", *columns)
+    sections = vetoes.union(wins).toDF("id", *columns)
+    return with_team_names(sections, _directory(results, teams)).select("id", "name", *columns)
 
 
 def compare_players(

@@ -101,7 +101,11 @@ class TournamentSearch:
 
 
 def _run_searches(
-    rows: DataFrame, key: str, matches: DataFrame, match_key: str, searches: Mapping[str, ResultSearch | TournamentSearch]
+    rows: DataFrame,
+    key: str,
+    matches: DataFrame,
+    match_key: str,
+    searches: Mapping[str, ResultSearch | TournamentSearch],
 ) -> DataFrame:
     """Each row once per search that it meets. The details are first reduced to one flag per condition and key."""
     flags, names = {}, []
@@ -117,7 +121,8 @@ def _run_searches(
             .agg(*(F.bool_or(condition).alias(flag) for flag, condition in flags.items()))
         )
         flagged = skew_join(rows, met, key, "left")
-    return flagged.select(F.explode(F.array_compact(F.array(*names).cast("array<string>"))).alias("search"), *rows.columns)
+    searches_met = F.array_compact(F.array(*names).cast("array<string>"))
+    return flagged.select(F.explode(searches_met).alias("search"), *rows.columns)
 
 
 def select_results(
@@ -129,6 +134,8 @@ def select_results(
     return _run_searches(results, "matchid", matches, "mid", searches).drop("online")
 
 
-def select_tournaments(tournaments: DataFrame, matches: DataFrame, searches: Mapping[str, TournamentSearch]) -> DataFrame:
+def select_tournaments(
+    tournaments: DataFrame, matches: DataFrame, searches: Mapping[str, TournamentSearch]
+) -> DataFrame:
     """The stored tournament rows that meet each ``search``."""
     return _run_searches(tournaments, "id", matches, "eventid", searches)

@@ -18,10 +18,11 @@ _REGISTER_BITS = 14
 
 def map_benchmarks(matches: DataFrame, rank_error: float = 0.0004) -> DataFrame:
     """Quartiles and top percentile of each metric per map: actual values, at most ``rank_error * n`` places off."""
+    fractions, accuracy = list(_BENCHMARKS.values()), math.ceil(1 / rank_error)
     summaries = [
         F.struct(
             F.count(metric).alias("n"),
-            F.percentile_approx(F.col(metric).cast("double"), list(_BENCHMARKS.values()), math.ceil(1 / rank_error)).alias("at"),
+            F.percentile_approx(F.col(metric).cast("double"), fractions, accuracy).alias("at"),
         ).alias(metric)
         for metric in METRICS
     ]
@@ -52,7 +53,11 @@ def active_players(activity: DataFrame) -> DataFrame:
     """Distinct players and teams per month, per year and over ``all``, from the monthly summaries alone."""
     periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("players", "teams")]
-    return activity.withColumn("period", F.explode(periods)).groupBy("period").agg(F.sum("n_lines").alias("n_lines"), *estimates)
+    return (
+        activity.withColumn("period", F.explode(periods))
+        .groupBy("period")
+        .agg(F.sum("n_lines").alias("n_lines"), *estimates)
+    )
 
 
 def busiest_players(matches: DataFrame, share: float = 0.002) -> DataFrame:
@@ -62,7 +67,10 @@ def busiest_players(matches: DataFrame, share: float = 0.002) -> DataFrame:
     leaves room on both sides of a cut at three quarters of the share.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    counted = scoreboard_lines(map_rows(matches), [], required=["pid"]).agg(
-        F.call_function("approx_top_k", F.col("pid"), F.lit(reported), F.lit(tracked)).alias("top"), F.count("*").alias("total")
+    top = F.call_function("approx_top_k", F.col("pid"), F.lit(reported), F.lit(tracked))
+    return (
+        scoreboard_lines(map_rows(matches), [], required=["pid"])
+        .agg(top.alias("top"), F.count("*").alias("total"))
+        .select(F.inline("top").alias("pid", "maps"), "total")
+        .where(F.col("maps") >= 0.75 * share * F.col("total"))
     )
-    return counted.select(F.inline("top").alias("pid", "maps"), "total").where(F.col("maps") >= 0.75 * share * F.col("total"))

@@ -48,7 +48,9 @@ def search_teams(directory: DataFrame, pattern: str) -> DataFrame:
     return directory.where(F.col("name").rlike(f"(?idU){pattern}"))
 
 
-def with_team_names(rows: DataFrame, directory: DataFrame, id_column: str = "id", name_column: str = "name") -> DataFrame:
+def with_team_names(
+    rows: DataFrame, directory: DataFrame, id_column: str = "id", name_column: str = "name"
+) -> DataFrame:
     """Add the name of the team in a column; null for an unknown team."""
     names = directory.select(F.col("id").alias(id_column), F.col("name").alias(name_column))
     return skew_join(rows, names, id_column, "left").select(*rows.columns, name_column)
@@ -107,7 +109,14 @@ def team_form(matches: DataFrame, last: int = 10, days: int = 90) -> DataFrame:
     )
     recent = {f"last{last}_played": (F.count("*"), last), f"last{last}_won": (F.count_if("won"), last)}
     return look_back(in_period, ["id"], "position", {**recent, "previous": (F.max(time), 1)}).select(
-        "id", "mid", "time", "won", *recent, f"days{days}_played", f"days{days}_won", (time - F.col("previous")).alias("rest_seconds")
+        "id",
+        "mid",
+        "time",
+        "won",
+        *recent,
+        f"days{days}_played",
+        f"days{days}_won",
+        (time - F.col("previous")).alias("rest_seconds"),
     )
 
 
@@ -145,8 +154,8 @@ def team_sessions(appearances: DataFrame, gap_hours: int = 72) -> DataFrame:
     slotted = appearances.withColumn("slot", floor_div(F.col("timestamp"), gap))
     slots = slotted.groupBy("id", "slot").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
     in_order = Window.partitionBy("id").orderBy("slot")
-    after_break = F.col("first") - F.lag("last").over(in_order) > gap
-    sessions = slots.withColumn("after_break", after_break).select("id", "slot", F.count_if("after_break").over(in_order).alias("session"))
+    breaks = slots.withColumn("after_break", F.col("first") - F.lag("last").over(in_order) > gap)
+    sessions = breaks.select("id", "slot", F.count_if("after_break").over(in_order).alias("session"))
     return (
         skew_join(slotted, sessions, ["id", "slot"])
         .groupBy("id", "session")
@@ -163,7 +172,11 @@ def squad_members(matches: DataFrame, *keep: str | Column) -> DataFrame:
 
 def lineup_records(matches: DataFrame) -> DataFrame:
     """The record of every set of players that a team has fielded; ``lineup`` is their sorted ids."""
-    lineups = squad_members(matches, "mid").groupBy("mid", F.col("tid").alias("id")).agg(F.collect_set("pid").alias("pids"))
+    lineups = (
+        squad_members(matches, "mid")
+        .groupBy("mid", F.col("tid").alias("id"))
+        .agg(F.collect_set("pid").alias("pids"))
+    )
     return (
         team_meetings(matches)
         .join(lineups, ["mid", "id"])

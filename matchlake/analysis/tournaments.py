@@ -32,7 +32,14 @@ def tournament_standings(matches: DataFrame, tournaments: DataFrame) -> DataFram
     ranks = teams.groupBy(record).count().withColumn("rank", (ahead + 1).cast("int"))
     named_ranks = ranks.join(_current(tournaments, "name", "type"), "eventid", "left")
     return skew_join(teams, named_ranks, record).select(
-        "eventid", "id", F.col("name").alias("event_name"), F.col("type").alias("event_type"), "played", "won", "lost", "rank"
+        "eventid",
+        "id",
+        F.col("name").alias("event_name"),
+        F.col("type").alias("event_type"),
+        "played",
+        "won",
+        "lost",
+        "rank",
     )
 
 
@@ -55,7 +62,15 @@ def tournament_top_players(matches: DataFrame, top: int = 5, least_maps: int = 3
     return (
         players.where(F.col("maps") >= least_maps)
         .withColumn("mean_rating", mean)
-        .select("eventid", place(["eventid"], F.desc("mean_rating"), "pid").alias("rank"), "pid", "maps", "mean_rating", "kills", "deaths")
+        .select(
+            "eventid",
+            place(["eventid"], F.desc("mean_rating"), "pid").alias("rank"),
+            "pid",
+            "maps",
+            "mean_rating",
+            "kills",
+            "deaths",
+        )
         .where(F.col("rank") <= top)
     )
 
@@ -70,9 +85,18 @@ def prize_totals(tournaments: DataFrame, results: DataFrame) -> DataFrame:
         .withColumn("year", F.year(utc_date(F.col("timestamp"))))
     )
     cash = F.when(F.col("prize") >= 0, F.col("prize"))
-    figures = {"n_tournaments": F.count("*"), "n_cash": F.count(cash), "prize_total": total(cash), "n_matches": total("matches")}
+    figures = {
+        "n_tournaments": F.count("*"),
+        "n_cash": F.count(cash),
+        "prize_total": total(cash),
+        "n_matches": total("matches"),
+    }
     level = len(levels) - F.bit_count(F.grouping_id())
     totals = events.rollup(levels).agg(level.alias("level"), *(figure.alias(name) for name, figure in figures.items()))
     # A rollup gives no grand total for an empty table.
     grand_total = small_table(tournaments.sparkSession, [(0,)], "level int")
-    return union_all([totals, grand_total]).groupBy("level", *levels).agg(*(total(name).alias(name) for name in figures))
+    return (
+        union_all([totals, grand_total])
+        .groupBy("level", *levels)
+        .agg(*(total(name).alias(name) for name in figures))
+    )

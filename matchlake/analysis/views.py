@@ -65,7 +65,9 @@ def line_fields(fields: Sequence[str]) -> list[Column]:
     return typed
 
 
-def scoreboard_lines(matches: DataFrame, fields: Sequence[str], *keep: str | Column, required: Sequence[str] = ()) -> DataFrame:
+def scoreboard_lines(
+    matches: DataFrame, fields: Sequence[str], *keep: str | Column, required: Sequence[str] = ()
+) -> DataFrame:
     """One row per scoreboard line: its row's ``keep`` columns and its typed fields, null where unreadable.
 
     The ``required`` fields come first, and lines that lack any of them are left out.
@@ -90,7 +92,9 @@ def veto_steps(matches: DataFrame, *keep: str) -> DataFrame:
     lines = series_rows(matches).select("mid", *keep, F.explode(F.split("veto", "\n")).alias("line"))
     steps = lines.select("mid", *keep, evaluated_once(F.split("line", " ").alias("words"))).where(F.size("words") == 4)
     pos, team, action, map_name = (F.get("words", index) for index in range(4))
-    return steps.select("mid", integer(pos).alias("pos"), team.alias("team"), action.alias("action"), map_name.alias("map"), *keep)
+    return steps.select(
+        "mid", integer(pos).alias("pos"), team.alias("team"), action.alias("action"), map_name.alias("map"), *keep
+    )
 
 
 def credited_steps(matches: DataFrame, *keep: str) -> DataFrame:

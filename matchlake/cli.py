@@ -47,7 +47,12 @@ def _follow(
     return run_log(store)
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {"bootstrap": _bootstrap, "refresh": refresh_all, "follow": _follow, **QUERIES}
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    "bootstrap": _bootstrap,
+    "refresh": refresh_all,
+    "follow": _follow,
+    **QUERIES,
+}
 
 
 def _parser() -> argparse.ArgumentParser:

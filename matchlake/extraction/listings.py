@@ -17,7 +17,8 @@ from matchlake.operators.joins import skew_join
 from matchlake.site import LISTING_KINDS, RESULTS, TOURNAMENTS, ListingKind, by_kind
 
 LISTING_KEY = ["kind", "batch", "listing_id"]
-ARRIVAL_ORDER = ["batch", "listing_id", "page_offset", "fetch_id", "pos"]
+PAGE_ORDER = ["batch", "listing_id", "page_offset", "fetch_id"]
+ARRIVAL_ORDER = [*PAGE_ORDER, "pos"]
 WHOLE = "whole"
 WAITING = "waiting"
 
@@ -80,7 +81,10 @@ def _tournament(raw: Column) -> Column:
     return _entry(fields, required=list(fields.values()))
 
 
-_ENTRY_LAYOUTS = {RESULTS: each(Tag("div", "result-con"), _RESULT), TOURNAMENTS: each(Tag("a", "small-event"), _TOURNAMENT)}
+_ENTRY_LAYOUTS = {
+    RESULTS: each(Tag("div", "result-con"), _RESULT),
+    TOURNAMENTS: each(Tag("a", "small-event"), _TOURNAMENT),
+}
 _ENTRY_READERS = {RESULTS: _result, TOURNAMENTS: _tournament}
 
 
@@ -191,5 +195,6 @@ def broken_listings(states: DataFrame) -> DataFrame:
 
 def whole_entries(parsed: DataFrame, states: DataFrame, kind: ListingKind) -> DataFrame:
     """The entries of the whole listings of a kind, with the columns that give their arrival order."""
-    whole = skew_join(parsed.where(F.col("kind") == kind.name), states.where(F.col("state") == WHOLE), LISTING_KEY, "semi")
-    return page_entries(whole, kind, *ARRIVAL_ORDER[:-1])
+    whole = states.where(F.col("state") == WHOLE)
+    pages = skew_join(parsed.where(F.col("kind") == kind.name), whole, LISTING_KEY, "semi")
+    return page_entries(pages, kind, *PAGE_ORDER)

@@ -53,7 +53,9 @@ _CONTENT = record(
     notes=each(Tag("div", "veto-box"), text()),
     detailed_stats=first(Tag("div", "matchstats"), holds(Tag(classes="stats-detailed-stats"))),
     holders=each(Tag("div", "mapholder"), _HOLDER),
-    tabs=each(Tag("div", "dynamic-map-name-full", inside=Tag(classes="matchstats")), record(map=text(), id=attribute("id"))),
+    tabs=each(
+        Tag("div", "dynamic-map-name-full", inside=Tag(classes="matchstats")), record(map=text(), id=attribute("id"))
+    ),
     blocks=each(Tag(id_suffix=_BLOCK_SUFFIX), record(id=attribute("id"), tables=each(Tag("table"), _TABLE))),
 )
 

@@ -164,7 +164,8 @@ class _Pages:
             hits = hits[reach[np.searchsorted(outer, hits)] > hits]
         if tag.after:
             before = self.find(tag.after)
-            following = np.append(self.elements, len(self.ends))[np.searchsorted(self.elements, self.ends[before], "right")]
+            next_element = np.searchsorted(self.elements, self.ends[before], "right")
+            following = np.append(self.elements, len(self.ends))[next_element]
             hits = hits[np.isin(hits, following[following < self.ends[_enclosing(self.ends, before)]])]
         return hits
 

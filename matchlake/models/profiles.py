@@ -24,7 +24,9 @@ def player_profiles(matches: DataFrame, least_maps: int = 5) -> DataFrame:
         .agg(F.count("*").alias("maps"), *(F.avg(figure).alias(mean) for figure, mean in zip(FIGURES, MEANS)))
         .where(F.col("maps") >= least_maps)
     )
-    players, overall = materialize_measured(players, centre=F.array(*map(F.avg, MEANS)), spread=F.array(*map(F.stddev_pop, MEANS)))
+    players, overall = materialize_measured(
+        players, centre=F.array(*map(F.avg, MEANS)), spread=F.array(*map(F.stddev_pop, MEANS))
+    )
     scores = [
         (F.col(mean) - centre) / spread if spread and spread > _NOISE * abs(centre) else F.lit(0.0)
         for mean, centre, spread in zip(MEANS, overall["centre"], overall["spread"])
@@ -51,4 +53,6 @@ def player_styles(matches: DataFrame, styles: int = 4, seed: int = 0) -> DataFra
 
 def style_profiles(styled_players: DataFrame) -> DataFrame:
     """What each style looks like: its number of players and the mean of their means."""
-    return styled_players.groupBy("cluster").agg(F.count("*").alias("players"), *(F.avg(mean).alias(mean) for mean in MEANS))
+    return styled_players.groupBy("cluster").agg(
+        F.count("*").alias("players"), *(F.avg(mean).alias(mean) for mean in MEANS)
+    )

@@ -44,7 +44,7 @@ def estimate_adr(matches: DataFrame, cutoff: date) -> DataFrame:
 
 
 def adr_error(estimates: DataFrame, cutoff: date) -> DataFrame:
-    """One row: the estimates' ``rmse`` on the ``n`` observed values from the cutoff on, and those values' own spread."""
+    """One row: the estimates' ``rmse`` on the ``n`` observed values from the cutoff on, and their spread."""
     later = estimates.where(F.col("time") >= midnight(cutoff))
     return later.agg(
         F.count("adr").alias("n"),

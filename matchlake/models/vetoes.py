@@ -18,7 +18,9 @@ def _first_removals(matches: DataFrame) -> DataFrame:
     return keep_first(removals.drop("action"), ["mid", "id"], ["pos", "map", "time"])
 
 
-def forecast_first_removals(matches: DataFrame, cutoff: date, half_life_days: float = 365, retired_days: float = 21) -> DataFrame:
+def forecast_first_removals(
+    matches: DataFrame, cutoff: date, half_life_days: float = 365, retired_days: float = 21
+) -> DataFrame:
     """``mid, id, predicted_map, actual_map`` for the matches from the cutoff on, learnt from those before it.
 
     A team is expected to remove what it has most often removed first, with recent vetoes weighing more. Maps that

@@ -77,9 +77,11 @@ def train_winner_model(matches: DataFrame, cutoff: date, folder: str) -> None:
     _team_forms(outcomes).write.parquet(f"{folder}/forms")
     examples = _with_features(outcomes, spark.read.schema(_FORM_SCHEMA).parquet(f"{folder}/forms"))
     # One win for either side between equal teams keeps the fit defined when there is little or no history.
-    coin_toss = small_table(spark, [([0.0] * len(_FIGURES), label) for label in (0.0, 1.0)], "features array<double>, label double")
-    training = materialize(examples.select(coin_toss.columns).union(coin_toss)).withColumn("features", array_to_vector("features"))
-    LogisticRegression(regParam=0.001, tol=1e-4).fit(training).save(f"{folder}/regression")
+    equal = [0.0] * len(_FIGURES)
+    coin_toss = small_table(spark, [(equal, 0.0), (equal, 1.0)], "features array<double>, label double")
+    training = materialize(examples.select(coin_toss.columns).union(coin_toss))
+    regression = LogisticRegression(regParam=0.001, tol=1e-4)
+    regression.fit(training.withColumn("features", array_to_vector("features"))).save(f"{folder}/regression")
 
 
 def forecast_winners(matches: DataFrame, cutoff: date, folder: str) -> DataFrame:
@@ -91,7 +93,13 @@ def forecast_winners(matches: DataFrame, cutoff: date, folder: str) -> DataFrame
     return (
         LogisticRegressionModel.load(f"{folder}/regression")
         .transform(features)
-        .select("mid", "id1", "id2", vector_to_array("probability")[1].alias("p_side1"), (F.col("winner") == F.col("id1")).alias("side1_won"))
+        .select(
+            "mid",
+            "id1",
+            "id2",
+            vector_to_array("probability")[1].alias("p_side1"),
+            (F.col("winner") == F.col("id1")).alias("side1_won"),
+        )
     )
 
 

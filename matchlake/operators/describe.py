@@ -46,8 +46,10 @@ def _describe_large(rows: DataFrame, keys: list[str], metrics: Sequence[str]) ->
     """Large groups count each distinct value, and find the quantiles in the running total of the counts."""
     group = [*keys, "metric"]
     value, times = F.col("value"), F.col("times")
-    counts = materialize(rows.unpivot(keys, list(metrics), "metric", "value").groupBy(*group, value).agg(F.count(value).alias("times")))
-    means = counts.groupBy(group).agg(F.sum(times).alias("n"), F.try_divide(F.sum(value * times), F.sum(times)).alias("mean"))
+    values = rows.unpivot(keys, list(metrics), "metric", "value")
+    counts = materialize(values.groupBy(*group, value).agg(F.count(value).alias("times")))
+    mean = F.try_divide(F.sum(value * times), F.sum(times))
+    means = counts.groupBy(group).agg(F.sum(times).alias("n"), mean.alias("mean"))
     squares = F.sum(F.pow(value - F.col("mean"), 2) * times)
     return (
         skew_join(running_totals(counts, group, ["value"], {"through": times}), means, group)

@@ -34,11 +34,13 @@ def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             while (leader != leader[leader]).any():
                 leader = leader[leader]
         into = by_hash[leader]
-        yield pa.record_batch({"node": nodes.dictionary.take(by_hash), "into": nodes.dictionary.take(into), "hash": hashes[into]})
+        yield pa.record_batch(
+            {"node": nodes.dictionary.take(by_hash), "into": nodes.dictionary.take(into), "hash": hashes[into]}
+        )
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node, component, size`` for the text ids at both ends of the links ``a, b``; a component goes by its least node.
+    """``node, component, size`` for the text ids in the links ``a, b``; a component goes by its least node.
 
     Every node repeatedly merges into the node of least hash that any task can connect it to with the links at hand.
     Even if no task sees two links that touch, this shrinks any graph by a constant factor per iteration (Bögeholz,
@@ -111,7 +113,10 @@ def _rank_flows(links: DataFrame, damping: float, links_per_relay: int) -> DataF
         (damping * F.col("weight") / F.col("all_weight")).alias("share"),
     )
     to_relays = outgoing.where(F.col("relays") > 1).select(
-        source, source.alias("target"), F.explode(F.sequence(F.lit(1), "relays")).alias("to_relay"), F.lit(1.0).alias("share")
+        source,
+        source.alias("target"),
+        F.explode(F.sequence(F.lit(1), "relays")).alias("to_relay"),
+        F.lit(1.0).alias("share"),
     )
     nodes = links.select(F.explode(F.array(source, target)).alias("source")).distinct()
     restarts = nodes.select(source, source.alias("target"), F.lit(1.0).alias("base"))

@@ -5,11 +5,10 @@ own cell, which bounds how far away its neighbours can be, and then only the oth
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matchlake.operators.rows import place
@@ -62,9 +61,17 @@ def _search_cell(k: int, seekers: pa.Table, residents: pa.Table) -> pa.Table:
 
 
 def _search(seekers: DataFrame, residents: DataFrame, k: int) -> DataFrame:
-    sides = [side.select("cell", "id", "point").toDF("cell", "id", "point").groupBy("cell") for side in (seekers, residents)]
-    search = partial(_search_cell, k + 1)
-    found = sides[0].cogroup(sides[1]).applyInArrow(lambda left, right: search(left, right), "id string, other string, distance double")
+    """``id, other, distance`` for at least the ``k`` nearest others in each seeker's cell."""
+
+    def by_cell(points: DataFrame) -> GroupedData:
+        # Both sides may come from one table, and Spark tells their columns apart only once they are renamed.
+        return points.select("cell", "id", "point").toDF("cell", "id", "point").groupBy("cell")
+
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        return _search_cell(k + 1, left, right)
+
+    cells = by_cell(seekers).cogroup(by_cell(residents))
+    found = cells.applyInArrow(search, "id string, other string, distance double")
     return found.where(F.col("id") != F.col("other"))
 
 

@@ -24,7 +24,8 @@ def _candidate_pairs(members: DataFrame, threshold: float) -> DataFrame:
     shareable = skew_join(skew_join(members, frequencies, "item"), sizes, "set")
     # ``rest`` counts an item and those commoner than it: all that a pair can share if it shares none rarer.
     ordered = numbered(shareable, ["set"], [F.desc("frequency"), F.desc("item")], "rest")
-    prefixes = materialize(ordered.where(F.col("rest") >= _at_least(threshold * F.col("size"))).select("item", "set", "size", "rest"))
+    in_prefix = F.col("rest") >= _at_least(threshold * F.col("size"))
+    prefixes = materialize(ordered.where(in_prefix).select("item", "set", "size", "rest"))
 
     share_of_both = threshold / (1 + threshold)
     smaller = prefixes.where(F.col("rest") >= _at_least(share_of_both * 2 * F.col("size")))

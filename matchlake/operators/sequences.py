@@ -101,7 +101,9 @@ def look_back(
     home = F.expr(f"{position} div {chunk_rows}")
     lent = rows.withColumn("_chunk", F.explode(F.sequence(home, F.expr(f"({position} + {reach}) div {chunk_rows}"))))
     inside = Window.partitionBy(*keys, "_chunk").orderBy(position)
-    columns = {name: aggregate.over(inside.rowsBetween(-length, -1)) for name, (aggregate, length) in aggregates.items()}
+    columns = {
+        name: aggregate.over(inside.rowsBetween(-length, -1)) for name, (aggregate, length) in aggregates.items()
+    }
     return lent.withColumns(columns).where(F.col("_chunk") == home).drop("_chunk")
 
 

@@ -34,7 +34,9 @@ class Progress(NamedTuple):
 
 
 def _find_missing(store: Store) -> tuple[DataFrame, int]:
-    missing, found = materialize_measured(missing_matches(store.read(RESULTS.table), store.read(DETAILS)), n=F.count("*"))
+    missing, found = materialize_measured(
+        missing_matches(store.read(RESULTS.table), store.read(DETAILS)), n=F.count("*")
+    )
     log.info("%d listed matches have no details", found["n"])
     return missing, found["n"]
 

@@ -36,8 +36,10 @@ def bootstrap(store: Store, listing_pages: DataFrame, match_pages: DataFrame, bl
         set_aside_pages(store, listed, detailed)
         states = check_listings(store, listed)
         for kind in LISTING_KINDS:
-            latest = drop_blocked(keep_last(whole_entries(listed, states, kind), [kind.key], ARRIVAL_ORDER), kind, blocked)
-            store.replace(kind.table, numbered(latest, [], ARRIVAL_ORDER, "row_no").select("row_no", *kind.fields))
+            latest = keep_last(whole_entries(listed, states, kind), [kind.key], ARRIVAL_ORDER)
+            allowed = drop_blocked(latest, kind, blocked).withColumn("kind", F.lit(kind.name))
+            in_order = numbered(allowed, ["kind"], ARRIVAL_ORDER, "row_no")
+            store.replace(kind.table, in_order.select("row_no", *kind.fields))
         kept = store.read(RESULTS.table).select(F.col(RESULTS.key).alias("mid"))
         store.replace(DETAILS, match_rows(with_keys(chosen_pages(detailed), kept, "mid")))
         for table in STORED_TABLES:
@@ -59,7 +61,9 @@ def backfill_from_archive(store: Store, archive: str) -> DataFrame:
     good = F.isnull("reason")
     with store.transaction():
         store.replace(ARCHIVED_RESULTS, page_entries(parsed.where(good), RESULTS, "listing_id", "page_offset"))
-        rejected = store.replace(REJECTED_FILES, parsed.where(~good).select("path", "listing_id", "page_offset", "reason"))
+        rejected = store.replace(
+            REJECTED_FILES, parsed.where(~good).select("path", "listing_id", "page_offset", "reason")
+        )
     log.info("%d archived files were set aside", rejected)
     return store.read(ARCHIVED_RESULTS)
 

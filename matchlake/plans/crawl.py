@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.analysis.filters import series_rows
-from matchlake.extraction.listings import LISTING_KEY, broken_listings, listing_states, page_counters, parse_listing_pages
+from matchlake.extraction.listings import (
+    LISTING_KEY,
+    broken_listings,
+    listing_states,
+    page_counters,
+    parse_listing_pages,
+)
 from matchlake.extraction.matches import parse_match_pages
 from matchlake.functions.dates import utc_date
 from matchlake.operators.joins import with_keys
@@ -16,7 +22,7 @@ from matchlake.sources.scratch import materialize
 
 
 def _listing_url(base_url: str, offset: Column, *filters: Column) -> Column:
-    """The address of a page of the listing given by ``kind``, ``date_from`` and ``date_to``. Null parts are left out."""
+    """A page's address in the listing given by ``kind``, ``date_from`` and ``date_to``, without the null parts."""
     return F.concat_ws(
         "",
         F.lit(base_url),
@@ -39,27 +45,40 @@ def refresh_window(stored: DataFrame, today: date) -> DataFrame:
     site's day may be ahead of UTC. An empty table has no ``date_from``, which means everything.
     """
     newest = F.max("timestamp")
-    return stored.agg(newest.alias("newest"), utc_date(newest).alias("date_from"), F.lit(today + timedelta(days=1)).alias("date_to"))
+    return stored.agg(
+        newest.alias("newest"), utc_date(newest).alias("date_from"), F.lit(today + timedelta(days=1)).alias("date_to")
+    )
 
 
 def plan_next_crawl(results: DataFrame, tournaments: DataFrame, today: date, base_url: str) -> DataFrame:
     """Per kind of listing: the dates that the next update must fetch, and the ``url`` of its first page."""
     stored = {RESULTS: results, TOURNAMENTS: tournaments}
-    windows = union_all(refresh_window(table, today).select(F.lit(kind.name).alias("kind"), "*") for kind, table in stored.items())
+    windows = union_all(
+        refresh_window(table, today).select(F.lit(kind.name).alias("kind"), "*") for kind, table in stored.items()
+    )
     return windows.withColumn("url", _listing_url(base_url, F.lit(0)))
 
 
 def listing_requests(listings: DataFrame, pages: DataFrame, base_url: str) -> DataFrame:
     """The ``url`` of every page of each planned listing, going by the total on its last good first page."""
     first_pages = parse_listing_pages(pages.where(F.col("page_offset") == 0).select(*LISTING_KEY, "fetch_id", "html"))
-    totals = first_pages.where(F.isnull("reason")).groupBy(LISTING_KEY).agg(F.max_by("total", "fetch_id").alias("total"))
+    totals = (
+        first_pages.where(F.isnull("reason"))
+        .groupBy(LISTING_KEY)
+        .agg(F.max_by("total", "fetch_id").alias("total"))
+    )
     offsets = F.sequence(F.lit(0), F.greatest("total", F.lit(1)) - 1, by_kind(lambda kind: kind.page_size))
     filters = F.transform("params", lambda param: F.concat(F.lit("&"), param["name"], F.lit("="), param["value"]))
     offset = F.col("offset")
     return (
         listings.join(totals, LISTING_KEY, "left")
         .withColumn("offset", F.explode(offsets))
-        .select("listing_id", offset.cast("int").alias("page_offset"), "total", _listing_url(base_url, offset, filters).alias("url"))
+        .select(
+            "listing_id",
+            offset.cast("int").alias("page_offset"),
+            "total",
+            _listing_url(base_url, offset, filters).alias("url"),
+        )
     )
 
 
@@ -71,7 +90,11 @@ def missing_matches(results: DataFrame, matches: DataFrame) -> DataFrame:
 
 def match_requests(results: DataFrame, matches: DataFrame, base_url: str) -> DataFrame:
     """``matchid, url`` of the match pages still to be fetched."""
-    return missing_matches(results, matches).toDF("matchid").withColumn("url", _page_url(base_url, MATCH_PATH, "matchid"))
+    return (
+        missing_matches(results, matches)
+        .toDF("matchid")
+        .withColumn("url", _page_url(base_url, MATCH_PATH, "matchid"))
+    )
 
 
 def demo_requests(matches: DataFrame, base_url: str) -> DataFrame:

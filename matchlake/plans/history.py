@@ -22,7 +22,9 @@ def _trusted_entries(pages: DataFrame, kinds: tuple[ListingKind, ...]) -> list[D
 def _preview(kind: ListingKind, entries: DataFrame, stored: DataFrame, blocked: DataFrame) -> DataFrame:
     key, fields = F.col(kind.key).alias("id"), F.struct(*kind.fields)
     fetched = entries.groupBy(key).agg(
-        F.max_by(fields, F.struct(*ARRIVAL_ORDER)).alias("fetched"), F.count("*").alias("n_entries"), F.min("batch").alias("first_batch")
+        F.max_by(fields, F.struct(*ARRIVAL_ORDER)).alias("fetched"),
+        F.count("*").alias("n_entries"),
+        F.min("batch").alias("first_batch"),
     )
     current = stored.groupBy(key).agg(F.max_by(fields, "row_no").alias("stored"))
     barred = blocked.where(F.col("kind") == kind.name).select("id", F.lit(True).alias("blocked")).distinct()
@@ -50,14 +52,20 @@ def result_versions(results: DataFrame, pages: DataFrame) -> DataFrame:
     with a stored row.
     """
     (entries,) = _trusted_entries(pages, (RESULTS,))
-    sightings = number_runs(union_all([results, entries]), [RESULTS.key], [*ARRIVAL_ORDER, "row_no"], RESULTS.fields, "version")
+    # Stored rows have no place in the arrival order, and their nulls sort first.
+    order = [*ARRIVAL_ORDER, "row_no"]
+    sightings = number_runs(union_all([results, entries]), [RESULTS.key], order, RESULTS.fields, "version")
     versions = materialize(
         sightings.groupBy(*RESULTS.fields, F.col("version").cast("int").alias("version")).agg(
             F.when(F.count("row_no") == 0, F.min("batch")).alias("from_batch"), F.count("*").alias("n_seen")
         )
     )
     latest = versions.groupBy(RESULTS.key).agg(F.max("version").alias("latest"))
-    return skew_join(versions, latest, RESULTS.key).withColumn("is_current", F.col("version") == F.col("latest")).drop("latest")
+    return (
+        skew_join(versions, latest, RESULTS.key)
+        .withColumn("is_current", F.col("version") == F.col("latest"))
+        .drop("latest")
+    )
 
 
 def late_results(results: DataFrame, pages: DataFrame) -> DataFrame:
@@ -69,7 +77,8 @@ def late_results(results: DataFrame, pages: DataFrame) -> DataFrame:
     # One figure per crawl run, and one, without a batch, for the stored table.
     newest = union_all([results, entries]).groupBy("batch").agg(F.max("timestamp")).collect()
     known_before = [F.lit(time) if batch is None else F.when(F.col("batch") > batch, time) for batch, time in newest]
-    window_start, played_on = utc_date(F.array_max(F.array(*known_before).cast("array<long>"))), utc_date(F.col("timestamp"))
+    window_start = utc_date(F.array_max(F.array(*known_before).cast("array<long>")))
+    played_on = utc_date(F.col("timestamp"))
     return (
         keep_first(entries.select("matchid", "timestamp", *ARRIVAL_ORDER), ["matchid"], ARRIVAL_ORDER)
         .join(results.select("matchid").distinct(), "matchid", "anti")

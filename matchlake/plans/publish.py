@@ -22,14 +22,18 @@ FLAT_TABLES = {
 
 
 def publish_flat_tables(store: Store, matches: DataFrame, month: date | None = None) -> None:
-    """Write the flat tables with a folder per month, in one commit. Given a day of a month, rebuild that month alone."""
+    """Write the flat tables with a folder per month, in one commit. Given a day, rebuild its month alone."""
     months = None
     if month is not None:
         first = month.replace(day=1)
         following = (first + timedelta(days=31)).replace(day=1)
         matches, months = matches.where(F.col("time").between(midnight(first), midnight(following) - 1)), [first]
     # Arranging the compact match rows by month costs less than arranging the many rows that they flatten to.
-    by_month = matches.withColumn("month", utc_month(F.col("time"))).hint("rebalance", "month").sortWithinPartitions("month")
+    by_month = (
+        matches.withColumn("month", utc_month(F.col("time")))
+        .hint("rebalance", "month")
+        .sortWithinPartitions("month")
+    )
     with store.transaction():
         for name, (flatten, _) in FLAT_TABLES.items():
             store.replace_slices(name, flatten(by_month, "month"), "month", months)
@@ -46,8 +50,12 @@ def published_months(store: Store) -> DataFrame:
     )
 
 
-def publish_scouting_report(spark: SparkSession, store_folder: str, teams: TeamIds, after: date, report_folder: str) -> DataFrame:
+def publish_scouting_report(
+    spark: SparkSession, store_folder: str, teams: TeamIds, after: date, report_folder: str
+) -> DataFrame:
     """Write the teams' report from a store as the table ``scouting_report``, and return it."""
     store = Store(spark, store_folder)
-    report = map_report(store.read("match_details"), store.read("tournaments"), store.read("match_results"), teams, after)
+    report = map_report(
+        store.read("match_details"), store.read("tournaments"), store.read("match_results"), teams, after
+    )
     return write_table(report, report_folder, "scouting_report")

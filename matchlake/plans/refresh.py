@@ -75,10 +75,10 @@ def apply_pages(
         return
     set_aside_pages(store, *pages)
     states = check_listings(store, listing_pages)
-    lists = {
-        kind: ListUpdate(store, kind, whole_entries(unapplied(listing_pages, store, [kind.table]), states, kind), blocked)
-        for kind in kinds
-    }
+    lists = {}
+    for kind in kinds:
+        entries = whole_entries(unapplied(listing_pages, store, [kind.table]), states, kind)
+        lists[kind] = ListUpdate(store, kind, entries, blocked)
     details = [] if match_pages is None else [DetailsUpdate(store, match_pages, lists[RESULTS])]
     for batch in batches:
         _apply_batch(store, [*lists.values(), *details], batch)

@@ -107,7 +107,9 @@ class DetailsUpdate:
 
     def __init__(self, store: Store, parsed: DataFrame, results: ListUpdate):
         self._store = store
-        mids, stored = materialize_measured(store.read(DETAILS).groupBy("mid").count(), rows=F.sum("count"), ids=F.count("*"))
+        mids, stored = materialize_measured(
+            store.read(DETAILS).groupBy("mid").count(), rows=F.sum("count"), ids=F.count("*")
+        )
         chosen = without_keys(chosen_pages(results.listed_by_then(parsed, "mid")), mids, "mid")
         self._rows = materialize(match_rows(chosen, "batch", "pos"), sliced_by="batch")
         counts = self._rows.groupBy("batch").agg(F.count("*"), F.count_if(F.col("pos") == 0)).collect()

@@ -56,7 +56,9 @@ def resume_match_backfill(spark: SparkSession, data_dir: str, out_dir: str | Non
 def refresh_all_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the periodic update of all three tables, and return its log."""
     store = working_copy(spark, data_dir, out_dir, *STORED_TABLES, "blocked_ids")
-    return refresh.refresh_all(spark, f"{data_dir}/listing_pages.parquet", f"{data_dir}/match_pages.parquet", store.root)
+    return refresh.refresh_all(
+        spark, f"{data_dir}/listing_pages.parquet", f"{data_dir}/match_pages.parquet", store.root
+    )
 
 
 def bootstrap_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,7 +87,9 @@ def compact_results(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def preview_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fetched results and tournaments are new, corrected, unchanged or blocked."""
-    return history.preview_refresh(*tables(spark, data_dir, "listing_pages", "match_results", "tournaments", "blocked_ids"))
+    return history.preview_refresh(
+        *tables(spark, data_dir, "listing_pages", "match_results", "tournaments", "blocked_ids")
+    )
 
 
 def result_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,9 +7,11 @@ from matchlake.queries.inputs import table
 from matchlake.queries.terms import SIDES, STEPS, count_if, decoded, instant, month
 
 OUTCOME_RATES_SQL = f"""
-    SELECT *, CASE WHEN result = 'won' THEN row_number() OVER (PARTITION BY id, result ORDER BY rate DESC, map) END::INTEGER AS won_rank
+    SELECT *, CASE WHEN result = 'won' THEN
+        row_number() OVER (PARTITION BY id, result ORDER BY rate DESC, map) END::INTEGER AS won_rank
     FROM (
-        SELECT id, map, result, count(*) AS n, (sum(count(*)) OVER (PARTITION BY id, map))::BIGINT AS total, n / total AS rate
+        SELECT id, map, result, count(*) AS n, (sum(count(*)) OVER (PARTITION BY id, map))::BIGINT AS total,
+            n / total AS rate
         FROM {SIDES} GROUP BY id, map, result)
     WHERE result IS NOT NULL"""
 
@@ -39,10 +41,13 @@ def ranked_vetoes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PICK_OUTCOMES_SQL = f"""
-    SELECT id, map, CASE WHEN list_contains(pickers, id) THEN 'own' WHEN pickers IS NULL THEN 'none' ELSE 'opponent' END AS picked_by,
+    SELECT id, map,
+        CASE WHEN list_contains(pickers, id) THEN 'own' WHEN pickers IS NULL THEN 'none' ELSE 'opponent'
+        END AS picked_by,
         count(*) AS played, {count_if("result = 'won'")} AS won, won / played AS rate
     FROM {SIDES} LEFT JOIN (
-        SELECT mid, map, list(id) AS pickers FROM {STEPS} WHERE action = 'picked' AND id IS NOT NULL GROUP BY ALL) USING (mid, map)
+        SELECT mid, map, list(id) AS pickers FROM {STEPS}
+        WHERE action = 'picked' AND id IS NOT NULL GROUP BY ALL) USING (mid, map)
     WHERE map <> 'all' GROUP BY id, map, picked_by"""
 
 
@@ -58,7 +63,8 @@ MAP_SIDE_BALANCE_SQL = f"""
         coalesce(sum(a.t::BIGINT + b.t + 0 * a.ct * b.ct), 0)::BIGINT AS t_rounds,
         ct_rounds / nullif(ct_rounds + t_rounds, 0) AS ct_share,
         {count_if("a.start = 'ct'")} + {count_if("b.start = 'ct'")} AS ct_starts,
-        {count_if("a.start = 'ct' AND a.result = 'won'")} + {count_if("b.start = 'ct' AND b.result = 'won'")} AS ct_start_wins
+        {count_if("a.start = 'ct' AND a.result = 'won'")}
+            + {count_if("b.start = 'ct' AND b.result = 'won'")} AS ct_start_wins
     FROM (SELECT map, time, {decoded("t1")} AS a, {decoded("t2")} AS b FROM match_details WHERE map <> 'all')
     GROUP BY map, quarter"""
 
@@ -78,7 +84,8 @@ MAP_POOL_TRENDS_SQL = f"""
         GROUP BY ALL),
     shares AS (SELECT *, played / nullif(sum(played) OVER (PARTITION BY month), 0) AS share FROM counts)
     SELECT now.*, earlier.share AS prev_share
-    FROM shares now LEFT JOIN shares earlier ON earlier.map = now.map AND earlier.month + INTERVAL 1 MONTH = now.month"""
+    FROM shares now LEFT JOIN shares earlier
+        ON earlier.map = now.map AND earlier.month + INTERVAL 1 MONTH = now.month"""
 
 
 def map_pool_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ from matchlake.queries.inputs import PLAYER, RIVAL, SEASON_START, TEAM, table, t
 from matchlake.queries.terms import IS_ONLINE, LINES, SHORTLISTED, SIDES, STEPS, instant
 
 RESULT_SEARCHES = {
-    "lan_demo": ResultSearch(date_from=date(2017, 1, 1), date_to=date(2017, 11, 30), online=False, map="Saltworks", with_demo=True),
+    "lan_demo": ResultSearch(
+        date_from=date(2017, 1, 1), date_to=date(2017, 11, 30), online=False, map="Saltworks", with_demo=True
+    ),
     "ladder_team": ResultSearch(online=True, tournament="412", team=TEAM),
     "player": ResultSearch(player=PLAYER),
     "with_stats": ResultSearch(team=RIVAL, with_stats=True),
@@ -78,20 +80,24 @@ SELECT_RESULTS_SQL = f"""
     WHERE {instant("timestamp")}::DATE BETWEEN '2017-01-01' AND '2017-11-30' AND NOT {IS_ONLINE}
         AND matchid IN (SELECT mid FROM match_details WHERE map = 'Saltworks')
         AND matchid IN (SELECT mid FROM match_details WHERE demoid IS NOT NULL)
-    UNION ALL SELECT 'ladder_team', * FROM match_results WHERE {IS_ONLINE} AND eventid = '412' AND '{TEAM}' IN (id1, id2)
+    UNION ALL SELECT 'ladder_team', * FROM match_results
+    WHERE {IS_ONLINE} AND eventid = '412' AND '{TEAM}' IN (id1, id2)
     UNION ALL SELECT 'player', * FROM match_results WHERE matchid IN (SELECT mid FROM {LINES} WHERE pid = '{PLAYER}')
     UNION ALL SELECT 'with_stats', * FROM match_results
     WHERE '{RIVAL}' IN (id1, id2) AND matchid IN (SELECT mid FROM match_details WHERE len(stats) > 0)"""
 
 
-def select_results(spark: SparkSession, data_dir: str, searches: Mapping[str, ResultSearch] = RESULT_SEARCHES) -> DataFrame:
+def select_results(
+    spark: SparkSession, data_dir: str, searches: Mapping[str, ResultSearch] = RESULT_SEARCHES
+) -> DataFrame:
     """The stored results that meet each of several searches."""
     return search.select_results(*tables(spark, data_dir, "match_results", "match_details", "tournaments"), searches)
 
 
 SELECT_TOURNAMENTS_SQL = f"""
     SELECT 'big_lan' AS search, * FROM tournaments
-    WHERE year({instant("timestamp")}) = 2017 AND type IN ('Intl. LAN', 'Reg. LAN', 'Major') AND prize BETWEEN 10000 AND 500000
+    WHERE year({instant("timestamp")}) = 2017 AND type IN ('Intl. LAN', 'Reg. LAN', 'Major')
+        AND prize BETWEEN 10000 AND 500000
     UNION ALL SELECT 'team', * FROM tournaments
     WHERE prize <= 50000 AND prize <> -1 AND id IN (SELECT eventid FROM match_details WHERE '{TEAM}' IN (id1, id2))
     UNION ALL SELECT 'player', * FROM tournaments WHERE id IN (SELECT eventid FROM {LINES} WHERE pid = '{PLAYER}')"""

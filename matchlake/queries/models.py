@@ -13,7 +13,9 @@ from matchlake.sources.store import Store
 log = logging.getLogger(__name__)
 
 
-def _store_with_summary(store: Store, name: str, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _store_with_summary(
+    store: Store, name: str, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Store the rows and, as ``<name>_summary``, a few rows that sum them up. Returns the rows as read back."""
     with store.transaction():
         store.replace(name, rows)
@@ -22,25 +24,35 @@ def _store_with_summary(store: Store, name: str, rows: DataFrame, summarize: Cal
     return store.read(name)
 
 
-def predict_match_winner(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF, out_dir: str | None = None) -> DataFrame:
+def predict_match_winner(
+    spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF, out_dir: str | None = None
+) -> DataFrame:
     """Learn from the matches before the cutoff, save the model, and forecast the winners of the later ones."""
     store, matches = output_store(spark, out_dir), table(spark, data_dir, "match_details")
     model = store.new_folder("winner_model")
     winners.train_winner_model(matches, cutoff, model)
     store.set_note("winner_model", model)
-    return _store_with_summary(store, "winner_forecasts", winners.forecast_winners(matches, cutoff, model), winners.forecast_error)
+    return _store_with_summary(
+        store, "winner_forecasts", winners.forecast_winners(matches, cutoff, model), winners.forecast_error
+    )
 
 
-def predict_first_removal(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF, out_dir: str | None = None) -> DataFrame:
+def predict_first_removal(
+    spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF, out_dir: str | None = None
+) -> DataFrame:
     """Learn the teams' veto habits before the cutoff, and forecast the map each removes first in later matches."""
     forecasts = vetoes.forecast_first_removals(table(spark, data_dir, "match_details"), cutoff)
     return _store_with_summary(output_store(spark, out_dir), "removal_forecasts", forecasts, vetoes.removal_accuracy)
 
 
-def impute_missing_adr(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF, out_dir: str | None = None) -> DataFrame:
+def impute_missing_adr(
+    spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF, out_dir: str | None = None
+) -> DataFrame:
     """Estimate the damage of every scoreboard line, from the lines before the cutoff that state theirs."""
     estimates = scoreboards.estimate_adr(table(spark, data_dir, "match_details"), cutoff)
-    return _store_with_summary(output_store(spark, out_dir), "adr_estimates", estimates, lambda rows: scoreboards.adr_error(rows, cutoff))
+    return _store_with_summary(
+        output_store(spark, out_dir), "adr_estimates", estimates, lambda rows: scoreboards.adr_error(rows, cutoff)
+    )
 
 
 def fit_rating_formula(spark: SparkSession, data_dir: str) -> DataFrame:

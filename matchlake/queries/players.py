@@ -57,7 +57,8 @@ def player_form(spark: SparkSession, data_dir: str) -> DataFrame:
 PLAYER_STINTS_SQL = f"""
     WITH moves AS (
         SELECT *, tid IS DISTINCT FROM lag(tid) OVER (PARTITION BY pid ORDER BY time, mid, tid) AS moved
-        FROM (SELECT DISTINCT pid, tid, mid, time FROM {LINES} WHERE map = 'all' AND pid IS NOT NULL AND tid IS NOT NULL))
+        FROM (
+            SELECT DISTINCT pid, tid, mid, time FROM {LINES} WHERE map = 'all' AND pid IS NOT NULL AND tid IS NOT NULL))
     SELECT pid, stint, tid, min(time) AS first_time, max(time) AS last_time, count(*) AS appearances,
         lag(tid) OVER (PARTITION BY pid ORDER BY stint) AS prev_tid
     FROM (SELECT *, ({count_if("moved")} OVER (PARTITION BY pid ORDER BY time, mid, tid))::INTEGER AS stint FROM moves)

@@ -22,18 +22,22 @@ from matchlake.queries.terms import (
 )
 
 SCOUTING_WIN_RATES_SQL = f"""
-    SELECT id, map, result, count(*) AS n, (sum(count(*)) OVER (PARTITION BY id, map))::BIGINT AS total, n / total AS rate
+    SELECT id, map, result, count(*) AS n, (sum(count(*)) OVER (PARTITION BY id, map))::BIGINT AS total,
+        n / total AS rate
     FROM {SIDES} WHERE {SHORTLISTED} AND id IN {TEAMS}
     GROUP BY id, map, result QUALIFY result IS NOT NULL"""
 
 
-def scouting_win_rates(spark: SparkSession, data_dir: str, teams: Sequence[str] = TEAMS, after: date = SEASON_START) -> DataFrame:
+def scouting_win_rates(
+    spark: SparkSession, data_dir: str, teams: Sequence[str] = TEAMS, after: date = SEASON_START
+) -> DataFrame:
     """How often the teams won, lost or tied on each map, outside online tournaments, after a date."""
     return scouting.win_rates(*tables(spark, data_dir, "match_details", "tournaments"), teams, after)
 
 
 SCOUTING_REPORT_SQL = f"""
-    SELECT id, name, section, map, row_number() OVER (PARTITION BY id, section ORDER BY merit DESC, map)::INTEGER AS rank, n, value
+    SELECT id, name, section, map,
+        row_number() OVER (PARTITION BY id, section ORDER BY merit DESC, map)::INTEGER AS rank, n, value
     FROM (
         SELECT id, action AS section, map, count(pos) AS n, avg(pos) AS value, count(pos) AS merit
         FROM {STEPS} WHERE {SHORTLISTED} AND id IN {TEAMS} AND action IN ('removed', 'picked') GROUP BY ALL
@@ -42,7 +46,11 @@ SCOUTING_REPORT_SQL = f"""
 
 
 def scouting_report(
-    spark: SparkSession, data_dir: str, teams: Sequence[str] = TEAMS, after: date = SEASON_START, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    teams: Sequence[str] = TEAMS,
+    after: date = SEASON_START,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Write the maps that each team removes, picks and wins most, outside online tournaments, after a date."""
     return publish_scouting_report(spark, data_dir, teams, after, output_folder(spark, out_dir))
@@ -60,10 +68,16 @@ SCOUTING_PLAYERS_SQL = f"""
 
 
 def scouting_players(
-    spark: SparkSession, data_dir: str, teams: Sequence[str] = TEAMS, after: date = SEASON_START, anchor: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    teams: Sequence[str] = TEAMS,
+    after: date = SEASON_START,
+    anchor: str | None = None,
 ) -> DataFrame:
     """The teams' players side by side on the maps that the anchor team, by default the last, has won."""
-    return scouting.compare_players(*tables(spark, data_dir, "match_details", "tournaments", "match_results"), teams, after, anchor)
+    return scouting.compare_players(
+        *tables(spark, data_dir, "match_details", "tournaments", "match_results"), teams, after, anchor
+    )
 
 
 MATCHUP_MAP_REPORTS_SQL = f"""

@@ -37,7 +37,8 @@ def team_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HEAD_TO_HEAD_SQL = f"""
-    SELECT team_a, team_b, count(*) AS played, {count_if("winner = team_a")} AS a_won, {count_if("winner = team_b")} AS b_won,
+    SELECT team_a, team_b, count(*) AS played,
+        {count_if("winner = team_a")} AS a_won, {count_if("winner = team_b")} AS b_won,
         {count_if("winner IS NULL")} AS undecided, min(time) AS first_time, max(time) AS last_time,
         list(winner ORDER BY time, mid)[-1] AS last_winner
     FROM (SELECT *, least(id1, id2) AS team_a, greatest(id1, id2) AS team_b FROM {MEETINGS}) GROUP BY ALL"""
@@ -70,7 +71,8 @@ TEAM_STREAKS_SQL = f"""
         SELECT id, setbacks, count(*) AS played, {count_if("won")} AS wins,
             list(mid ORDER BY time, mid) FILTER (WHERE won) AS mids
         FROM counted GROUP BY id, setbacks)
-    SELECT id, sum(played)::BIGINT AS played, max(wins) AS longest, first(mids[1] ORDER BY wins DESC, setbacks) AS from_mid,
+    SELECT id, sum(played)::BIGINT AS played, max(wins) AS longest,
+        first(mids[1] ORDER BY wins DESC, setbacks) AS from_mid,
         first(mids[-1] ORDER BY wins DESC, setbacks) AS to_mid, arg_max(wins, setbacks) AS ongoing
     FROM streaks GROUP BY id"""
 
@@ -81,9 +83,11 @@ def team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LINEUP_RECORDS_SQL = f"""
-    SELECT id, lineup, n_players, count(*) AS played, {count_if("won")} AS won, min(time) AS first_time, max(time) AS last_time
+    SELECT id, lineup, n_players, count(*) AS played, {count_if("won")} AS won,
+        min(time) AS first_time, max(time) AS last_time
     FROM {TEAM_MEETINGS} JOIN (
-        SELECT mid, tid AS id, string_agg(DISTINCT pid, ',' ORDER BY pid) AS lineup, count(DISTINCT pid)::INTEGER AS n_players
+        SELECT mid, tid AS id, string_agg(DISTINCT pid, ',' ORDER BY pid) AS lineup,
+            count(DISTINCT pid)::INTEGER AS n_players
         FROM {LINES} WHERE map = 'all' AND pid IS NOT NULL GROUP BY ALL) USING (mid, id)
     GROUP BY ALL"""
 

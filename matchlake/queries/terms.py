@@ -73,7 +73,9 @@ LINES = f"""(
 STEPS = f"""(
     SELECT mid, time, eventid, {integer("words[1]")} AS pos, words[2] AS team, words[3] AS action, words[4] AS map,
         CASE words[2] WHEN name1 THEN id1 WHEN name2 THEN id2 END AS id
-    FROM (SELECT *, string_split(unnest(string_split(veto, chr(10))), ' ') AS words FROM match_details WHERE map = 'all')
+    FROM (
+        SELECT *, string_split(unnest(string_split(veto, chr(10))), ' ') AS words
+        FROM match_details WHERE map = 'all')
     WHERE len(words) = 4)"""
 
 MEETINGS = """(
@@ -87,7 +89,9 @@ MEETINGS = """(
 
 TEAM_MEETINGS = f"""(
     SELECT *, winner IS NOT DISTINCT FROM id AS won, winner IS NOT DISTINCT FROM opponent AS lost
-    FROM (SELECT mid, time, eventid, winner, unnest([id1, id2]) AS id, unnest([id2, id1]) AS opponent FROM {MEETINGS}))"""
+    FROM (
+        SELECT mid, time, eventid, winner, unnest([id1, id2]) AS id, unnest([id2, id1]) AS opponent
+        FROM {MEETINGS}))"""
 
 APPEARANCES = """(
     SELECT row_no, matchid, timestamp, unnest([1, 2]) AS side, unnest([id1, id2]) AS id, unnest([name1, name2]) AS name

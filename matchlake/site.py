@@ -38,6 +38,8 @@ DETAILS = "match_details"
 STORED_TABLES = (RESULTS.table, TOURNAMENTS.table, DETAILS)
 
 
-def by_kind(value: Callable[[ListingKind], Column | str | int], kinds: tuple[ListingKind, ...] = LISTING_KINDS) -> Column:
+def by_kind(
+    value: Callable[[ListingKind], Column | str | int], kinds: tuple[ListingKind, ...] = LISTING_KINDS
+) -> Column:
     """``value`` of the listing kind that a row's ``kind`` column names; null for any other kind."""
     return F.coalesce(*(F.when(F.col("kind") == kind.name, value(kind)) for kind in kinds))

@@ -26,7 +26,9 @@ def _line_to_keys(line: Column) -> Column:
     reserved = [*_KEY_OF_FIELD, *_KEY_OF_FIELD.values()]
     others = F.filter(line["other"], lambda cell: ~cell["name"].isin(reserved) & F.isnotnull(cell["value"]))
     latest_first = F.reverse(F.coalesce(others, F.array()))
-    distinct = F.filter(latest_first, lambda cell, index: F.array_position(latest_first["name"], cell["name"]) == index + 1)
+    distinct = F.filter(
+        latest_first, lambda cell, index: F.array_position(latest_first["name"], cell["name"]) == index + 1
+    )
     present = F.filter(fields, lambda cell: F.isnotnull(cell["value"]))
     return F.when(F.isnotnull(line), F.map_from_entries(F.concat(present, F.reverse(distinct))))
 

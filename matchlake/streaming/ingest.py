@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchlake.extraction.listings import ARRIVAL_ORDER, page_entries, parse_listing_pages
+from matchlake.extraction.listings import ARRIVAL_ORDER, PAGE_ORDER, page_entries, parse_listing_pages
 from matchlake.extraction.matches import chosen_pages, match_rows, parse_match_pages
 from matchlake.extraction.pages import MATCH
 from matchlake.operators.joins import with_keys, without_keys
@@ -37,13 +37,17 @@ def apply_waiting_pages(store: Store, through_batch: int | None = None) -> None:
     store.replace(WAITING_PAGES, unapplied(waiting, store))
 
 
-def start_refresh(listing_pages: DataFrame, match_pages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_refresh(
+    listing_pages: DataFrame, match_pages: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Refresh all three tables as the periodic update does, from streams that each bring whole batches in order.
 
     The streams need not keep pace. A batch's pages wait, already parsed, until both streams have reached it, since
     its match pages count only for matches that its listings have made known.
     """
-    parsed = union_all([parse_listing_pages(listing_pages), parse_match_pages(match_pages).withColumn("kind", F.lit(MATCH))])
+    parsed = union_all(
+        [parse_listing_pages(listing_pages), parse_match_pages(match_pages).withColumn("kind", F.lit(MATCH))]
+    )
 
     def apply(delivery: DataFrame) -> None:
         store.append(WAITING_PAGES, delivery)
@@ -69,7 +73,7 @@ def start_latest_results(
     def apply(delivery: DataFrame) -> None:
         parsed = materialize(delivery)
         set_aside_pages(store, parsed)
-        entries = page_entries(parsed, RESULTS, *ARRIVAL_ORDER[:-1])
+        entries = page_entries(parsed, RESULTS, *PAGE_ORDER)
         versions = entries.select(*RESULTS.fields, F.array(*ARRIVAL_ORDER).alias("arrival"))
         LATEST_RESULTS.merge(store, drop_blocked(versions, RESULTS, blocked))
 

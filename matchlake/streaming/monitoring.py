@@ -67,7 +67,12 @@ def start_listing_progress(listing_pages: DataFrame, store: Store, every: str |
 
 
 def start_fetch_delays(
-    listing_pages: DataFrame, match_pages: DataFrame, store: Store, within_hours: int = 12, shards: int = 4, every: str | None = None
+    listing_pages: DataFrame,
+    match_pages: DataFrame,
+    store: Store,
+    within_hours: int = 12,
+    shards: int = 4,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append to ``fetch_delays`` each results page paired with the downloads of its matches that follow soon after.
 
@@ -85,7 +90,11 @@ def start_fetch_delays(
         F.explode(F.array_distinct("results.matchid")).alias("mid"),
     )
     downloads = match_pages.where(F.isnotnull("html")).select(
-        F.col("fetch_id").alias("match_fetch_id"), micros.alias("downloaded_at"), F.explode(F.array(slot - 1, slot)).alias("slot"), F.pmod(F.hash("fetch_id"), F.lit(shards)).alias("shard"), "mid"
+        F.col("fetch_id").alias("match_fetch_id"),
+        micros.alias("downloaded_at"),
+        F.explode(F.array(slot - 1, slot)).alias("slot"),
+        F.pmod(F.hash("fetch_id"), F.lit(shards)).alias("shard"),
+        "mid",
     )
     delay = F.col("downloaded_at") - F.col("listed_at")
     pairs = (

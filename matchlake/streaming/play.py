@@ -19,7 +19,9 @@ _SESSIONS = LiveTable("team_sessions", keys=["id"])
 _APPEARANCES = "team_appearances"
 
 
-def start_offline_records(matches: DataFrame, tournaments: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_offline_records(
+    matches: DataFrame, tournaments: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep every team's record per map outside online tournaments current, to be read with ``read_offline_records``.
 
     Each delivery is counted as a batch and added to the stored totals. In front of a streaming aggregate, the join
@@ -55,7 +57,9 @@ def start_player_windows(
     return follow_aggregate(windows, store, PLAYER_WINDOWS, every)
 
 
-def start_team_sessions(results: DataFrame, store: Store, gap_hours: int = 72, every: str | None = None) -> StreamingQuery:
+def start_team_sessions(
+    results: DataFrame, store: Store, gap_hours: int = 72, every: str | None = None
+) -> StreamingQuery:
     """Keep each team's bursts of play current, to be read with ``read_team_sessions``.
 
     A late result can join two sessions, so the sessions of the teams in a delivery are worked out afresh from their
@@ -68,10 +72,11 @@ def start_team_sessions(results: DataFrame, store: Store, gap_hours: int = 72, e
         store.append(_APPEARANCES, delivery)
         sessions = team_sessions(with_keys(store.read(_APPEARANCES), delivery, "id"), gap_hours)
         # The gaps between sessions bound how many a team can have in a year.
-        per_team = sessions.groupBy("id").agg(F.collect_list(F.struct("first_match", "last_match", "n_matches")).alias("sessions"))
-        _SESSIONS.merge(store, per_team)
+        gathered = F.collect_list(F.struct("first_match", "last_match", "n_matches"))
+        _SESSIONS.merge(store, sessions.groupBy("id").agg(gathered.alias("sessions")))
 
-    return start_query(team_appearances(results).select("id", "matchid", "timestamp"), store, _SESSIONS.name, apply, every)
+    appearances = team_appearances(results).select("id", "matchid", "timestamp")
+    return start_query(appearances, store, _SESSIONS.name, apply, every)
 
 
 def read_team_sessions(store: Store) -> DataFrame:

@@ -13,7 +13,12 @@ from matchlake.sources.store import Store
 
 
 def start_query(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], object], every: str | None, mode: str = "append"
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    apply: Callable[[DataFrame], object],
+    every: str | None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``apply`` on each delivery, committing its changes to the store together with the delivery's number.
 

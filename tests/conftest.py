@@ -9,8 +9,7 @@ from pyspark.sql import SparkSession
 
 from matchlake.session import build_session
 from matchlake.sources.store import Store
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support.made_up import dirty_tables, write_tables
 
 MADE_UP = "made-up"
 EMPTY = "empty"
@@ -26,7 +25,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
     if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("tables") or [MADE_UP], indirect=True)
+        metafunc.parametrize("data_dir", metafunc.config.getoption("tables", None) or [MADE_UP], indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -68,8 +67,6 @@ def samples() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The folder of tables on which queries are compared with their plain versions."""
-    from tests.support.made_up import dirty_tables, write_tables
-
     if request.param in (MADE_UP, EMPTY):
         return write_tables(tmp_path_factory.mktemp("tables"), **(dirty_tables() if request.param == MADE_UP else {}))
     return str(request.getfixturevalue("samples") / request.param)

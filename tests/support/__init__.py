@@ -1 +1,5 @@
 """Made-up input for the tests, and plain single-machine versions of the jobs to compare with."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")

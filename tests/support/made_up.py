@@ -33,7 +33,15 @@ def detail(mid: str = "100", map: str = "all", **changes) -> dict:
 
 def result(matchid: str = "100", **changes) -> dict:
     event = {"eventid": "10", "eventname": "Spring Cup", "extra": "bo3"}
-    return {"row_no": 0, "matchid": matchid, "timestamp": NEW_YEAR + DAY, **_TEAMS, "score": "2 - 1", **event, **changes}
+    return {
+        "row_no": 0,
+        "matchid": matchid,
+        "timestamp": NEW_YEAR + DAY,
+        **_TEAMS,
+        "score": "2 - 1",
+        **event,
+        **changes,
+    }
 
 
 def tournament(id: str = "10", **changes) -> dict:
@@ -79,13 +87,23 @@ class _Dirt(Random):
         return self.choice(unusual) if self.random() < odds else usual
 
     def time(self) -> int:
-        return NEW_YEAR + DAY * self.choice([-45, 0, 3, 6, 7, 40, 90, 96, 273, 300, 333]) + self.choice([0, 0, 1, -1, 4000])
+        return (
+            NEW_YEAR
+            + DAY * self.choice([-45, 0, 3, 6, 7, 40, 90, 96, 273, 300, 333])
+            + self.choice([0, 0, 1, -1, 4000])
+        )
 
     def teams(self) -> dict:
-        return {f"{field}{side}": self.choice(pool) for side in (1, 2) for field, pool in (("id", self.TEAMS), ("name", self.NAMES))}
+        return {
+            f"{field}{side}": self.choice(pool)
+            for side in (1, 2)
+            for field, pool in (("id", self.TEAMS), ("name", self.NAMES))
+        }
 
     def figure(self, usual: str) -> str | None:
-        return self.rarely(usual, None, "", "-", "NaN", "1e2", "7d", f"\xa0{usual}\n", "+3.", ".5", "٣", "1.2.3", "2147483648")
+        return self.rarely(
+            usual, None, "", "-", "NaN", "1e2", "7d", f"\xa0{usual}\n", "+3.", ".5", "٣", "1.2.3", "2147483648"
+        )
 
     def line(self, team: str, slot: int, printable: bool) -> dict | None:
         kills, deaths = self.randrange(30), self.randrange(25)
@@ -108,7 +126,9 @@ class _Dirt(Random):
             "tid": self.rarely(team, None, "31", odds=0.05),
             "players": self.rarely(clean["players"], None, "solo", "a\nb\nc", "x\n"),
             "kd": self.rarely(clean["kd"], None, "-", "5", "-3-4", "7.0- 2-1"),
-            "other": self.rarely(clean["other"], None, [{"name": name, "value": value} for name, value in odd_pairs] + [None]),
+            "other": self.rarely(
+                clean["other"], None, [{"name": name, "value": value} for name, value in odd_pairs] + [None]
+            ),
             **{name: self.figure(clean[name]) for name in ("plus_minus", "rating")},
             **{name: self.rarely(clean[name], None, "-", "NaN", " 50") for name in ("adr", "kast")},
         }
@@ -117,8 +137,22 @@ class _Dirt(Random):
     def packed(self, outcome: str, is_map: bool) -> str:
         halves = [self.randrange(10), self.randrange(10)]
         first, second = self.sample(["ct", "t"], 2)
-        usual = f"{outcome}:{sum(halves)};{first}:{halves[0]};{second}:{halves[1]}" if is_map else f"{outcome}:{self.randrange(3)}"
-        odd = ["", outcome, ":3", "Won:1", f"{usual};ot:3;ot:4", f"{usual};ct", f"{usual};", f"{outcome}:-;half:2;t:1.:9", "t:4;act:1"]
+        usual = (
+            f"{outcome}:{sum(halves)};{first}:{halves[0]};{second}:{halves[1]}"
+            if is_map
+            else f"{outcome}:{self.randrange(3)}"
+        )
+        odd = [
+            "",
+            outcome,
+            ":3",
+            "Won:1",
+            f"{usual};ot:3;ot:4",
+            f"{usual};ct",
+            f"{usual};",
+            f"{outcome}:-;half:2;t:1.:9",
+            "t:4;act:1",
+        ]
         return self.rarely(usual, *odd, odds=0.2)
 
     def veto(self, teams: dict) -> str | None:
@@ -182,7 +216,9 @@ class _Dirt(Random):
         attribute = self.choice(list(re.finditer(r' [a-z-]+="[^"]*"', html)))
         lacking = html[: attribute.start()] + html[attribute.end() :]
         cut_off = html[: self.randrange(len(html))]
-        return self.rarely(html, None, "", ERROR_PAGE, FOREIGN_PAGE, cut_off, cut_off, lacking, lacking, lacking, odds=odds)
+        return self.rarely(
+            html, None, "", ERROR_PAGE, FOREIGN_PAGE, cut_off, cut_off, lacking, lacking, lacking, odds=odds
+        )
 
     def fetched(self, batch: int) -> dict:
         delay = timedelta(hours=self.choice([0, 0, 5, 12, 13]), microseconds=self.choice([0, 0, 1, 1999, 600_000_000]))
@@ -193,7 +229,10 @@ class _Dirt(Random):
         total = self.choice([0, 3, size, size + 1, 2 * size + 1])
         offsets = list(range(0, max(total, 1), size))
         offsets = self.rarely(offsets, offsets[1:], offsets[:-1], [*offsets, 0], [*offsets, 7, 10 * size], odds=0.3)
-        pages = [listing_page(self.choices(pool, k=self.randrange(6)), self.rarely(total, total + 1, odds=0.05)) for _ in offsets]
+        pages = [
+            listing_page(self.choices(pool, k=self.randrange(6)), self.rarely(total, total + 1, odds=0.05))
+            for _ in offsets
+        ]
         place = {"kind": kind, "listing_id": listing_id}
         return [
             listing_fetch(0, self.spoilt(html, 0.15), **place, page_offset=offset, **self.fetched(batch))
@@ -216,15 +255,31 @@ def dirty_tables(seed: int = 1) -> dict[str, list[dict]]:
 
     listing_pages, listings = [], []
     for batch in (1, 2, 4):
-        for kind, known, key, invent in (("results", results, "matchid", dirt.result), ("tournaments", tournaments, "id", dirt.tournament)):
+        for kind, known, key, invent in (
+            ("results", results, "matchid", dirt.result),
+            ("tournaments", tournaments, "id", dirt.tournament),
+        ):
             pool = known[1:7] + [invent(row[key]) for row in known[1:7]]
             pool = [row for row in pool if row[key] != known[0][key]]
             if batch != 2:
                 pool += [known[0], *(invent(str(dirt.randrange(215, 230))) for _ in range(12))]
             for listing_id in range(len(listings), len(listings) + 8):
-                params = [{"name": "team", "value": "a b"}, {"name": None, "value": "1"}, None, {"name": "map", "value": ""}]
+                params = [
+                    {"name": "team", "value": "a b"},
+                    {"name": None, "value": "1"},
+                    None,
+                    {"name": "map", "value": ""},
+                ]
                 dates = {name: dirt.choice([None, date(2017, 3, 1)]) for name in ("date_from", "date_to")}
-                listings.append({"listing_id": listing_id, "kind": kind, "batch": batch, **dates, "params": dirt.choice([None, [], params])})
+                listings.append(
+                    {
+                        "listing_id": listing_id,
+                        "kind": kind,
+                        "batch": batch,
+                        **dates,
+                        "params": dirt.choice([None, [], params]),
+                    }
+                )
                 listing_pages += dirt.listing(kind, batch, listing_id, pool)
     listings.append({"listing_id": 99, "kind": "news", "batch": 1})
     listing_pages.append(listing_fetch(0, None, kind="news", listing_id=99))
@@ -233,17 +288,36 @@ def dirty_tables(seed: int = 1) -> dict[str, list[dict]]:
     bare = [row["mid"] for row in details if not row["stats"]]
     for mid in dirt.choices([*map(str, range(185, 232)), *bare], k=140):
         series, *maps = dirt.match(mid, printable=True)
-        match_pages.append(match_fetch(0, dirt.spoilt(match_page(series, maps), 0.35), mid=mid, **dirt.fetched(dirt.choice([1, 2, 4, 5]))))
+        match_pages.append(
+            match_fetch(
+                0, dirt.spoilt(match_page(series, maps), 0.35), mid=mid, **dirt.fetched(dirt.choice([1, 2, 4, 5]))
+            )
+        )
 
-    blocked = [(results[0]["matchid"], "results")] * 2 + [("216", "results"), ("217", "tournaments"), (tournaments[0]["id"], "tournaments")]
-    start_dates = [date(2016, 1, 1), date(2017, 1, 1), date(2017, 1, 4), date(2017, 4, 1), date(2017, 10, 28), date(2019, 1, 1)]
-    requests = [(dirt.choice([*dirt.TEAMS, "nobody"]), dirt.choice(dirt.TEAMS), dirt.choice(start_dates)) for _ in range(60)]
+    blocked = [(results[0]["matchid"], "results")] * 2 + [
+        ("216", "results"),
+        ("217", "tournaments"),
+        (tournaments[0]["id"], "tournaments"),
+    ]
+    start_dates = [
+        date(2016, 1, 1),
+        date(2017, 1, 1),
+        date(2017, 1, 4),
+        date(2017, 4, 1),
+        date(2017, 10, 28),
+        date(2019, 1, 1),
+    ]
+    requests = [
+        (dirt.choice([*dirt.TEAMS, "nobody"]), dirt.choice(dirt.TEAMS), dirt.choice(start_dates)) for _ in range(60)
+    ]
     return {
         "match_details": details,
         "match_results": results,
         "tournaments": tournaments,
         "blocked_ids": [{"id": id, "kind": kind} for id, kind in blocked],
-        "matchups": [dict(zip(SCHEMAS["matchups"].fieldNames(), (index, *request))) for index, request in enumerate(requests)],
+        "matchups": [
+            dict(zip(SCHEMAS["matchups"].fieldNames(), (index, *request))) for index, request in enumerate(requests)
+        ],
         "listings": listings,
         "listing_pages": dirt.with_fetch_ids(listing_pages),
         "match_pages": dirt.with_fetch_ids(match_pages),

@@ -83,12 +83,16 @@ def match_page(series: dict, maps: list[dict] = ()) -> str:
     for side in (1, 2):
         label, _, score = series[f"t{side}"].partition(":")
         link = f'<a href="/team/{series[f"id{side}"]}/home"><img alt="{series[f"name{side}"]}"></a>'
-        teams.append(f'<div class="team{side}-gradient">{link}\n<!-- score --><div class="{label} big">{score}</div></div>')
+        teams.append(
+            f'<div class="team{side}-gradient">{link}\n<!-- score --><div class="{label} big">{score}</div></div>'
+        )
     body = f"""<div class="boxed teamsBox">{teams[0]}<div class="time" data-unix="{series["time"]}500"></div>
 <div class="event"><a href="/events/{series["eventid"]}/overview">Cup</a></div>{teams[1]}</div>"""
     if series["demoid"]:
         body += f'<a href="/download/demo/{series["demoid"]}" class="left flexbox">Demo</a>'
-    body += "".join(f'<div class="veto-box">\n{escape(note)} </div>' for note in (series["mapinfo"], series["veto"]) if note)
+    body += "".join(
+        f'<div class="veto-box">\n{escape(note)} </div>' for note in (series["mapinfo"], series["veto"]) if note
+    )
     body += "".join(map(_holder, maps))
     if series["stats"]:
         detailed = '<div class="stats-detailed-stats">More</div>' if series["advstats"] else ""

@@ -33,10 +33,16 @@ class Crawl:
 
     def __init__(self, data_dir: str):
         self.data_dir = data_dir
-        listed = sorted(stored(data_dir, "listing_pages"), key=itemgetter("batch", "listing_id", "page_offset", "fetch_id"))
+        listed = sorted(
+            stored(data_dir, "listing_pages"), key=itemgetter("batch", "listing_id", "page_offset", "fetch_id")
+        )
         self.listing_pages = [page | read_page(page["kind"], page["html"]) for page in listed if page["kind"] in TABLES]
-        self.match_pages = [page | read_page("match", page["html"]) | {"kind": "match"} for page in stored(data_dir, "match_pages")]
-        self.listings = {key: self._judge(pages) for key, pages in grouped(self.listing_pages, "kind", "batch", "listing_id").items()}
+        self.match_pages = [
+            page | read_page("match", page["html"]) | {"kind": "match"} for page in stored(data_dir, "match_pages")
+        ]
+        self.listings = {
+            key: self._judge(pages) for key, pages in grouped(self.listing_pages, "kind", "batch", "listing_id").items()
+        }
 
     @staticmethod
     def _judge(pages: list[dict]) -> dict:
@@ -60,7 +66,11 @@ class Crawl:
 
     def entries(self, kind: str) -> list[tuple[int, dict]]:
         """The entries of whole listings in arrival order, each with its batch."""
-        whole = [page for page in self.good(kind) if self.listings[kind, page["batch"], page["listing_id"]]["state"] == "whole"]
+        whole = [
+            page
+            for page in self.good(kind)
+            if self.listings[kind, page["batch"], page["listing_id"]]["state"] == "whole"
+        ]
         return [(page["batch"], entry) for page in whole for entry in page["entries"]]
 
     def table(self, name: str) -> list[dict]:
@@ -77,12 +87,16 @@ class Crawl:
         return [versions[-1] for key, versions in grouped(rows, KEYS[TABLES[kind]]).items() if key not in blocked]
 
     def missing(self) -> set[str]:
-        return {row["matchid"] for row in self.table("match_results")} - {row["mid"] for row in self.table("match_details")}
+        return {row["matchid"] for row in self.table("match_results")} - {
+            row["mid"] for row in self.table("match_details")
+        }
 
     def chosen_rows(self, mids: set[str], *keep: str, batch: int | None = None) -> list[dict]:
         """The rows of the chosen pages of some matches, optionally among one batch's pages."""
         usable = [page for page in self.good("match") if page["mid"] in mids and batch in (None, page["batch"])]
-        chosen = [min(pages, key=lambda page: (page["batch"], -page["fetch_id"])) for pages in grouped(usable, "mid").values()]
+        chosen = [
+            min(pages, key=lambda page: (page["batch"], -page["fetch_id"])) for pages in grouped(usable, "mid").values()
+        ]
         return [pick(page, "mid", *keep) | row for page in chosen for row in page["rows"]]
 
     def refreshed(self) -> tuple[dict[str, list[dict]], list[dict]]:
@@ -102,7 +116,13 @@ class Crawl:
             new["match_details"] = self.chosen_rows(keys("match_results") - keys("match_details"), batch=batch)
             tables["match_details"] += new["match_details"]
             log += [
-                {"batch": batch, "table_name": name, "new_rows": len(new[name]), "n_rows": len(rows), "n_ids": len(keys(name))}
+                {
+                    "batch": batch,
+                    "table_name": name,
+                    "new_rows": len(new[name]),
+                    "n_rows": len(rows),
+                    "n_ids": len(keys(name)),
+                }
                 for name, rows in tables.items()
             ]
         return tables, log

@@ -34,7 +34,9 @@ class Element:
         return [
             element
             for element in self.descendants
-            if element.fits(selector) and (not inside or element.is_inside(inside)) and after in (None, element.previous)
+            if element.fits(selector)
+            and (not inside or element.is_inside(inside))
+            and after in (None, element.previous)
         ]
 
     def one(self, selector: str, **where: str) -> "Element":
@@ -127,7 +129,10 @@ def _listing(page: Element, kind: str) -> dict:
 
 def _lines(table: Element) -> list[dict]:
     header = [cell.classes[0] for cell in table.one("tr.header-row").all("td")]
-    team = {"sid": table.parent.attributes["id"][:-8], "tid": table.one("a.team", inside="tr.header-row").segment("href", -2)}
+    team = {
+        "sid": table.parent.attributes["id"][:-8],
+        "tid": table.one("a.team", inside="tr.header-row").segment("href", -2),
+    }
 
     def line(row: Element) -> dict:
         cells = {name: row.one(f".{name}").text.strip() for name in header}
@@ -182,7 +187,10 @@ def _match(page: Element) -> dict:
         if any(holder["map"] is None for holder in holders):
             raise LookupError("a map has no name")
         by_id = {element.attributes.get("id"): element for element in reversed(content.descendants)}
-        tabs = {tab.text.strip(): tab.attributes["id"] for tab in content.all("div.dynamic-map-name-full", inside=".matchstats")}
+        tabs = {
+            tab.text.strip(): tab.attributes["id"]
+            for tab in content.all("div.dynamic-map-name-full", inside=".matchstats")
+        }
         parts += [
             {"map": holder["map"], "t1": holder["t1"], "t2": holder["t2"], "sid": tabs[holder["map"]]}
             for holder in holders

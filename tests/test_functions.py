@@ -37,7 +37,9 @@ def test_numbers(check):
         "2147483648": (2.0**31, None, 2**31),
         "9223372036854775808": (2.0**63, None, None),
     }
-    check(lambda text: [number(text), integer(text), long_integer(text)], cases | dict.fromkeys(unreadable, (None,) * 3))
+    check(
+        lambda text: [number(text), integer(text), long_integer(text)], cases | dict.fromkeys(unreadable, (None,) * 3)
+    )
 
 
 def test_addresses(check):
@@ -79,5 +81,12 @@ def test_dates_are_utc(check):
 
 
 def test_milliseconds_fall_in_the_second_before(check):
-    cases = {1999: (1,), 0: (0,), -1: (-1,), -1000: (-1,), 2**63 - 1: ((2**63 - 1) // 1000,), -(2**63): (-(2**63) // 1000,)}
+    cases = {
+        1999: (1,),
+        0: (0,),
+        -1: (-1,),
+        -1000: (-1,),
+        2**63 - 1: ((2**63 - 1) // 1000,),
+        -(2**63): (-(2**63) // 1000,),
+    }
     check(lambda millis: [seconds_of_millis(millis)], cases, "long")

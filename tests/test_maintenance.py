@@ -54,7 +54,10 @@ def test_which_batches_change_the_results(store_of, updates, new_rows, expected)
     blocked = [{"id": id, "kind": "results"} for id in "89"] + [{"id": "2", "kind": "tournaments"}]
     store = store_of(match_results=stored, listing_pages=batches(*updates), blocked_ids=blocked)
     refresh_list(store, RESULTS, store.read("listing_pages"), store.read("blocked_ids"))
-    assert " ".join(f"{row.matchid}:{row.extra}" for row in store.read("match_results").sort("row_no").collect()) == expected
+    assert (
+        " ".join(f"{row.matchid}:{row.extra}" for row in store.read("match_results").sort("row_no").collect())
+        == expected
+    )
     assert values_of(run_log(store), "batch", "new_rows") == list(enumerate(new_rows, 1))
     assert len(list(Path(store.root).glob("match_results/*"))) == sum(map(bool, new_rows))
 
@@ -84,7 +87,9 @@ def test_a_failed_batch_changes_nothing_and_a_restart_goes_on_with_it(store_of,
 
 def test_a_refresh_goes_on_where_the_bootstrap_ended(store_of):
     store = store_of(listing_pages=batches("1:a", "1:A 2:b"))
-    bootstrap(store, store.read("listing_pages").where("batch = 1"), store.read("match_pages"), store.read("blocked_ids"))
+    bootstrap(
+        store, store.read("listing_pages").where("batch = 1"), store.read("match_pages"), store.read("blocked_ids")
+    )
     refreshed = refresh_everything(store)
     assert values_of(refreshed.read("match_results"), "matchid", "extra") == [("1", "A"), ("2", "b")]
     assert set(values_of(run_log(refreshed), "batch")) == {(2,)}
@@ -123,7 +128,11 @@ def test_filling_scoreboards_again_changes_nothing(store_of):
     store = store_of(match_details=[detail(), detail(), detail("101")], match_pages=[match_fetch(1, GOOD_PAGE)])
     for _ in range(2):
         backfill.fill_missing_scoreboards(store, store.read("match_pages"))
-        assert values_of(store.read("match_details"), "mid", "map") == [("100", "Belfry"), ("100", "all"), ("101", "all")]
+        assert values_of(store.read("match_details"), "mid", "map") == [
+            ("100", "Belfry"),
+            ("100", "all"),
+            ("101", "all"),
+        ]
         assert store.version == 1
 
 
@@ -133,7 +142,10 @@ def test_rebuilding_a_month_leaves_the_others_untouched(spark, store):
     untouched, before = store.folders("team_results")[0], files_below(store.root)
     changed = [december | {"mid": "ignored"}, january | {"mid": "3"}, detail("ignored", time=NEW_YEAR + 31 * DAY)]
     publish_flat_tables(store, frame(spark, "match_details", changed), date(2017, 1, 31))
-    assert set(values_of(store.read("team_results"), "month", "mid")) == {(date(2016, 12, 1), "1"), (date(2017, 1, 1), "3")}
+    assert set(values_of(store.read("team_results"), "month", "mid")) == {
+        (date(2016, 12, 1), "1"),
+        (date(2017, 1, 1), "3"),
+    }
     assert untouched.endswith("month=2016-12-01") and untouched in store.folders("team_results")
     assert before.items() <= files_below(store.root).items()
 
@@ -141,10 +153,15 @@ def test_rebuilding_a_month_leaves_the_others_untouched(spark, store):
 def test_archived_pages_come_back_unchanged(spark, tmp_path):
     texts = ["", "ends in a line feed\n", "a\r\nb\n\nØrv 𝔵 影"]
     pages = [listing_fetch(index, text, page_offset=100) for index, text in enumerate(texts)]
-    superseded = [listing_fetch(-1, "older", listing_id=1, page_offset=100), listing_fetch(9, None, listing_id=1, page_offset=100)]
+    superseded = [
+        listing_fetch(-1, "older", listing_id=1, page_offset=100),
+        listing_fetch(9, None, listing_id=1, page_offset=100),
+    ]
     write_archive(frame(spark, "listing_pages", pages + superseded), str(tmp_path / "archive"))
     archived = read_archive(spark, str(tmp_path / "archive"))
-    assert values_of(archived, "listing_id", "page_offset", "html") == [(index, 100, text) for index, text in enumerate(texts)]
+    assert values_of(archived, "listing_id", "page_offset", "html") == [
+        (index, 100, text) for index, text in enumerate(texts)
+    ]
     assert len(list(tmp_path.rglob("*.gz"))) == len(texts)
 
 
@@ -159,7 +176,9 @@ def test_archived_files_that_are_no_good_pages_are_set_aside(store, tmp_path):
     }
     for name, content in files.items():
         (archive / name).write_bytes(content)
-    assert values_of(backfill_from_archive(store, str(archive)), "listing_id", "page_offset", "matchid") == [(7, 100, "100")]
+    assert values_of(backfill_from_archive(store, str(archive)), "listing_id", "page_offset", "matchid") == [
+        (7, 100, "100")
+    ]
     reasons = values_of(store.read("rejected_files"), "page_offset", "reason")
     assert reasons == [(200, "server_error"), (300, "unreadable"), (None, "unknown_path")]
 
@@ -170,9 +189,24 @@ def test_records_survive_a_dump_and_unusable_ones_are_set_aside(spark, store, tm
     write_records(frame(spark, "match_details", rows).coalesce(1), str(tmp_path / "records"))
     record = json.loads(next(tmp_path.glob("records/*.json")).read_text().splitlines()[0])
     assert "veto" not in record
-    assert record["stats"][0].keys() == {"sid", "tid", "pid", "players", "kd", "plus-minus", "kast", "rating", "fk", "hs"}
+    assert record["stats"][0].keys() == {
+        "sid",
+        "tid",
+        "pid",
+        "players",
+        "kd",
+        "plus-minus",
+        "kast",
+        "rating",
+        "fk",
+        "hs",
+    }
 
-    faulty = {'{"mid": "1", "map"': "unparsable", '{"mid": "1", "map": "all", "time": "noon"}': "unparsable", '{"mid": "1"}': "missing_key"}
+    faulty = {
+        '{"mid": "1", "map"': "unparsable",
+        '{"mid": "1", "map": "all", "time": "noon"}': "unparsable",
+        '{"mid": "1"}': "missing_key",
+    }
     (tmp_path / "records" / "faulty.json").write_text("\n".join(faulty))
     assert_same_rows(import_records(store, str(tmp_path / "records")), rows)
     assert dict(values_of(store.read("rejected_records"))) == faulty

@@ -42,7 +42,9 @@ def several_partitions(configure):
 
 
 def test_keeping_one_row_keeps_it_whole(spark):
-    rows = small_table(spark, [("a", 1, "x"), ("a", 2, None), ("a", None, "y"), ("b", 5, "z")], "key string, at int, value string")
+    rows = small_table(
+        spark, [("a", 1, "x"), ("a", 2, None), ("a", None, "y"), ("b", 5, "z")], "key string, at int, value string"
+    )
     assert values_of(keep_last(rows, ["key"], ["at"])) == [("a", 2, None), ("b", 5, "z")]
     assert values_of(keep_first(rows, ["key"], ["at"])) == [("a", None, "y"), ("b", 5, "z")]
 
@@ -62,7 +64,9 @@ class TestSequences:
         for event in events:
             totals[event["key"]] += event["value"] or 0
             expected.append(event | {"sum": totals[event["key"]]})
-        assert_same_rows(running_totals(event_table, ["key"], ["at"], {"sum": F.expr("nvl(value, 0)")}, chunk_rows), expected)
+        assert_same_rows(
+            running_totals(event_table, ["key"], ["at"], {"sum": F.expr("nvl(value, 0)")}, chunk_rows), expected
+        )
 
     def test_number_runs(self, events, event_table, chunk_rows):
         expected = [
@@ -75,18 +79,26 @@ class TestSequences:
 
     def test_look_back(self, events, event_table, chunk_rows):
         expected = [
-            event | {"position": index + 1, "known": sum(before["value"] is not None for before in of_key[:index][-10:])}
+            event
+            | {"position": index + 1, "known": sum(before["value"] is not None for before in of_key[:index][-10:])}
             for of_key in grouped(events, "key").values()
             for index, event in enumerate(of_key)
         ]
         in_order = numbered(event_table, ["key"], ["at"], "position", chunk_rows)
-        assert_same_rows(look_back(in_order, ["key"], "position", {"known": (F.count("value"), 10)}, chunk_rows), expected)
+        assert_same_rows(
+            look_back(in_order, ["key"], "position", {"known": (F.count("value"), 10)}, chunk_rows), expected
+        )
 
 
 def test_totals_since_include_the_day_asked_for(spark):
     events = small_table(spark, [("a", 1, 10), ("a", 3, 5), ("a", 3, 1), ("b", 9, 100)], "key string, day int, n int")
     questions = small_table(spark, [("a", 0), ("a", 3), ("a", 3), ("a", 4), ("c", 0)], "key string, day int")
-    assert values_of(totals_since(events, questions, ["key"], "day")) == [("a", 0, 16), ("a", 3, 6), ("a", 4, 0), ("c", 0, 0)]
+    assert values_of(totals_since(events, questions, ["key"], "day")) == [
+        ("a", 0, 16),
+        ("a", 3, 6),
+        ("a", 4, 0),
+        ("c", 0, 0),
+    ]
 
 
 @pytest.mark.parametrize("large_group_rows", [0, 20, 1000])
@@ -107,7 +119,9 @@ def test_describe_gives_the_same_for_small_and_large_groups(spark, large_group_r
             | {name: float(np.quantile(known, fraction)) if known else None for name, fraction in QUANTILES.items()}
         )
     rows = [(None, 1.0), *((key, value) for key, values in groups.items() for value in values)]
-    assert_same_rows(describe(small_table(spark, rows, "key string, x double"), ["key"], ["x"], large_group_rows), expected)
+    assert_same_rows(
+        describe(small_table(spark, rows, "key string, x double"), ["key"], ["x"], large_group_rows), expected
+    )
 
 
 @pytest.mark.parametrize("links_at_hand", [1, 20, 1000])
@@ -116,12 +130,20 @@ def test_connected_components_of_a_long_chain_a_star_and_a_loop(spark, configure
     chain = [(str(node + 1), str(node)) for node in range(9_900, 10_100)]
     star = [("hub", f"ray{node}") for node in range(50)]
     links = small_table(spark, [*chain, *star, *star, ("loner", "loner")], "a string, b string")
-    assert Counter(values_of(connected_components(links), "component", "size")) == {("10000", 201): 201, ("hub", 51): 51, ("loner", 1): 1}
+    assert Counter(values_of(connected_components(links), "component", "size")) == {
+        ("10000", 201): 201,
+        ("hub", 51): 51,
+        ("loner", 1): 1,
+    }
 
 
 def test_hop_distances_along_a_chain_of_groups(spark):
     groups = {"g1": "ab", "same": "ba", "g2": "bcd", "g3": "de", "g4": "ef", "apart": "xy"}
-    memberships = small_table(spark, [(group, member) for group, members in groups.items() for member in members], "group string, member string")
+    memberships = small_table(
+        spark,
+        [(group, member) for group, members in groups.items() for member in members],
+        "group string, member string",
+    )
     distances = hop_distances(memberships, small_table(spark, [("a",)], "member string"))
     assert dict(values_of(distances)) == {"a": 0, "b": 1, "c": 2, "d": 2, "e": 3, "f": 4, "x": None, "y": None}
 
@@ -137,7 +159,9 @@ def test_relays_leave_pagerank_unchanged(spark):
     exact = np.linalg.solve(np.eye(size) - 0.85 * moves.T, np.full(size, 0.15 / size))
     links = [(str(source), str(target), weights[source, target]) for source, target in zip(*weights.nonzero())]
     ranks = pagerank(small_table(spark, links, "source string, target string, weight double"), links_per_relay=4)
-    assert_same_rows(ranks, [{"node": str(node), "rank": rank} for node, rank in enumerate(exact.tolist())], tolerance=0.001)
+    assert_same_rows(
+        ranks, [{"node": str(node), "rank": rank} for node, rank in enumerate(exact.tolist())], tolerance=0.001
+    )
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 1.0])
@@ -149,7 +173,9 @@ def test_similar_sets_finds_every_pair(spark, threshold):
         for a, b in combinations(sets, 2)
         if (similarity := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= threshold
     ]
-    members = small_table(spark, [(name, item) for name, items in sets.items() for item in items] * 2, "set string, item int")
+    members = small_table(
+        spark, [(name, item) for name, items in sets.items() for item in items] * 2, "set string, item int"
+    )
     assert_same_rows(similar_sets(members, threshold), expected)
 
 
@@ -157,7 +183,9 @@ def test_similar_sets_finds_every_pair(spark, threshold):
 def test_nearest_neighbours_are_exact_with_copies_and_outliers(spark, cell_points):
     scattered = np.random.default_rng(4).normal(size=(200, 3))
     points = np.vstack([scattered, np.tile(scattered[0], (100, 1)), [[40, 0, 0], [0, -40, 5]]])
-    table = small_table(spark, [(str(index), point) for index, point in enumerate(points.tolist())], "id string, point array<double>")
+    table = small_table(
+        spark, [(str(index), point) for index, point in enumerate(points.tolist())], "id string, point array<double>"
+    )
     found = nearest_neighbours(table, 5, cell_points)
     distances = np.linalg.norm(points[:, None] - points, axis=2)
     expected = [
@@ -168,11 +196,15 @@ def test_nearest_neighbours_are_exact_with_copies_and_outliers(spark, cell_point
     assert_same_rows(found.drop("other"), expected)
     pairs = {(int(row["id"]), int(row["other"])): row["distance"] for row in rows_of(found)}
     assert len(pairs) == len(expected)
-    assert all(one != other and distance == pytest.approx(distances[one, other]) for (one, other), distance in pairs.items())
+    assert all(
+        one != other and distance == pytest.approx(distances[one, other]) for (one, other), distance in pairs.items()
+    )
 
 
 def test_least_squares_tells_whether_its_fit_is_unique(spark):
-    rows = spark.range(50).selectExpr("id / 7 AS x", "id % 5 AS z", "id / 7 * 3 + 1 AS copy", "0.1D AS flat", "2 + id / 7 - id % 5 * 4 AS y")
+    rows = spark.range(50).selectExpr(
+        "id / 7 AS x", "id % 5 AS z", "id / 7 * 3 + 1 AS copy", "0.1D AS flat", "2 + id / 7 - id % 5 * 4 AS y"
+    )
     fit = least_squares(rows, ["x", "z"], "y")
     assert (fit.unique, fit.n) == (True, 50)
     assert (fit.intercept, *fit.coefficients.values(), fit.rmse) == pytest.approx((2, 1, -4, 0), abs=1e-6)

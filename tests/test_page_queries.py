@@ -31,17 +31,23 @@ def broken(crawl: Crawl) -> list[dict]:
     ]
 
 
-@pytest.mark.parametrize(("query", "kind"), [(pages.extract_results, "results"), (pages.extract_tournaments, "tournaments")])
+@pytest.mark.parametrize(
+    ("query", "kind"), [(pages.extract_results, "results"), (pages.extract_tournaments, "tournaments")]
+)
 def test_extract_entries(spark, data_dir, crawl, query, kind):
     expected = [
-        {"fetch_id": page["fetch_id"], "pos": pos} | entry for page in crawl.good(kind) for pos, entry in enumerate(page["entries"])
+        {"fetch_id": page["fetch_id"], "pos": pos} | entry
+        for page in crawl.good(kind)
+        for pos, entry in enumerate(page["entries"])
     ]
     assert_same_rows(query(spark, data_dir), expected)
 
 
 def test_extract_pagination(spark, data_dir, crawl):
     columns = ["fetch_id", "kind", "batch", "listing_id", "page_offset", "numbers", "total"]
-    expected = [pick(page, *columns) | {"n_entries": len(page["entries"])} for kind in TABLES for page in crawl.good(kind)]
+    expected = [
+        pick(page, *columns) | {"n_entries": len(page["entries"])} for kind in TABLES for page in crawl.good(kind)
+    ]
     assert_same_rows(pages.extract_pagination(spark, data_dir), expected)
 
 
@@ -53,7 +59,9 @@ def test_extract_series(spark, data_dir, crawl):
 @pytest.mark.parametrize(("query", "part"), [(pages.extract_map_scores, "holders"), (pages.extract_matches, "rows")])
 def test_extract_parts_of_matches(spark, data_dir, crawl, query, part):
     expected = [
-        pick(page, "fetch_id", "mid") | {"pos": pos} | row for page in crawl.good("match") for pos, row in enumerate(page[part])
+        pick(page, "fetch_id", "mid") | {"pos": pos} | row
+        for page in crawl.good("match")
+        for pos, row in enumerate(page[part])
     ]
     assert_same_rows(query(spark, data_dir), expected)
 
@@ -111,7 +119,8 @@ def test_listing_requests(spark, data_dir, crawl):
 
 
 @pytest.mark.parametrize(
-    ("query", "table"), [(maintenance.refresh_results, "match_results"), (maintenance.refresh_tournaments, "tournaments")]
+    ("query", "table"),
+    [(maintenance.refresh_results, "match_results"), (maintenance.refresh_tournaments, "tournaments")],
 )
 def test_refresh_one_list(spark, data_dir, crawl, query, table):
     tables, _ = crawl.refreshed()
@@ -163,8 +172,12 @@ def test_bootstrap_tables(spark, data_dir, crawl, store):
     arrived = {kind: [entry for _, entry in crawl.entries(kind)] for kind in TABLES}
     tables = {name: crawl.latest(kind, arrived[kind]) for kind, name in TABLES.items()}
     tables["match_details"] = crawl.chosen_rows({row["matchid"] for row in tables["match_results"]})
-    timed = [(name, row[KEYS[name]], row.get("timestamp", row.get("time"))) for name, rows in tables.items() for row in rows]
-    dated = [{"table_name": name, "month": day_of(time).replace(day=1), "id": id, "time": time} for name, id, time in timed]
+    timed = [
+        (name, row[KEYS[name]], row.get("timestamp", row.get("time"))) for name, rows in tables.items() for row in rows
+    ]
+    dated = [
+        {"table_name": name, "month": day_of(time).replace(day=1), "id": id, "time": time} for name, id, time in timed
+    ]
     expected = [
         pick(rows[0], "table_name", "month")
         | {"n_rows": len(rows), "n_ids": len(grouped(rows, "id")), "newest": max(row["time"] for row in rows)}
@@ -196,7 +209,13 @@ def test_result_versions(spark, data_dir, crawl):
     for seen in grouped(sightings, "matchid").values():
         versions = [list(run) for _, run in groupby(seen, itemgetter("row"))]
         expected += [
-            run[0]["row"] | {"version": number, "from_batch": run[0]["batch"], "n_seen": len(run), "is_current": number == len(versions)}
+            run[0]["row"]
+            | {
+                "version": number,
+                "from_batch": run[0]["batch"],
+                "n_seen": len(run),
+                "is_current": number == len(versions),
+            }
             for number, run in enumerate(versions, 1)
         ]
     assert_same_rows(maintenance.result_versions(spark, data_dir), expected)

@@ -56,7 +56,15 @@ def test_extraction_visits_python_once_and_shuffles_by_no_key(query_plan, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["offline_matches", "matchup_map_reports", "common_opponents", "team_form", "tournament_standings", "similar_rosters"]
+    "name",
+    [
+        "offline_matches",
+        "matchup_map_reports",
+        "common_opponents",
+        "team_form",
+        "tournament_standings",
+        "similar_rosters",
+    ],
 )
 def test_analysis_needs_no_python_no_forced_broadcast_and_no_single_task(configure, query_plan, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -17,7 +17,9 @@ from tests.support.plain_crawl import grouped
 
 @pytest.fixture
 def games(data_dir) -> list[dict]:
-    sql = f"SELECT winner, if(winner = id1, id2, id1) AS loser, {month('time')} AS month FROM {MEETINGS} WHERE winner IS NOT NULL"
+    sql = f"""
+        SELECT winner, if(winner = id1, id2, id1) AS loser, {month("time")} AS month
+        FROM {MEETINGS} WHERE winner IS NOT NULL"""
     return run_sql(data_dir, sql)
 
 
@@ -76,12 +78,16 @@ def test_monthly_team_ratings(spark, data_dir, games):
         for team, results in outcomes.items():
             won, foreseen = map(sum, zip(*results))
             ratings[team] += 32 * (won - foreseen) * min(1, 10 / len(results))
-            expected.append({"id": team, "month": first_day, "played": len(results), "won": won, "rating": ratings[team]})
+            expected.append(
+                {"id": team, "month": first_day, "played": len(results), "won": won, "rating": ratings[team]}
+            )
     assert_same_rows(teams.monthly_team_ratings(spark, data_dir), expected)
 
 
 def test_teammate_distance(spark, data_dir):
-    members = run_sql(data_dir, f"SELECT mid, tid, pid FROM {LINES} WHERE map = 'all' AND pid IS NOT NULL AND tid IS NOT NULL")
+    members = run_sql(
+        data_dir, f"SELECT mid, tid, pid FROM {LINES} WHERE map = 'all' AND pid IS NOT NULL AND tid IS NOT NULL"
+    )
     squads = [{member["pid"] for member in squad} for squad in grouped(members, "mid", "tid").values()]
     distances, level, step = {}, {member["pid"] for member in members if member["tid"] == "5752"}, 0
     while level:

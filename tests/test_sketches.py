@@ -11,7 +11,9 @@ from tests.support.compare import rows_of, run_sql
 
 
 def test_map_quartiles_are_values_of_nearly_the_right_rank(spark, data_dir):
-    sql = f"SELECT map, metric, list(value ORDER BY value) AS sorted FROM {per_metric(LINES)} WHERE value IS NOT NULL GROUP BY ALL"
+    sql = f"""
+        SELECT map, metric, list(value ORDER BY value) AS sorted
+        FROM {per_metric(LINES)} WHERE value IS NOT NULL GROUP BY ALL"""
     exact = {(row["map"], row["metric"]): row["sorted"] for row in run_sql(data_dir, sql)}
     found = rows_of(players.approx_map_quartiles(spark, data_dir))
     assert sorted((row["map"], row["metric"]) for row in found) == sorted(exact)
@@ -29,7 +31,7 @@ def test_active_players_are_within_five_percent(spark, data_dir):
     sql = f"""
         SELECT period, count(*) AS n_lines, count(DISTINCT pid) AS players, count(DISTINCT tid) AS teams
         FROM (
-            SELECT pid, tid, unnest([strftime({instant("time")}, '%Y-%m'), strftime({instant("time")}, '%Y'), 'all']) AS period
+            SELECT pid, tid, strftime({instant("time")}, '%Y-%m') AS month, unnest([month, month[:4], 'all']) AS period
             FROM {LINES} WHERE map = 'all' AND pid IS NOT NULL AND tid IS NOT NULL)
         GROUP BY period ORDER BY period"""
     found = rows_of(players.approx_active_players(spark, data_dir).orderBy("period"))
@@ -47,7 +49,9 @@ def assert_busiest(found: list[dict], exact: dict[str, int]) -> None:
 
 
 def test_busiest_players(spark, data_dir):
-    exact = run_sql(data_dir, f"SELECT pid, count(*) AS maps FROM {LINES} WHERE map <> 'all' AND pid IS NOT NULL GROUP BY pid")
+    exact = run_sql(
+        data_dir, f"SELECT pid, count(*) AS maps FROM {LINES} WHERE map <> 'all' AND pid IS NOT NULL GROUP BY pid"
+    )
     assert_busiest(rows_of(players.approx_busiest_players(spark, data_dir)), {row["pid"]: row["maps"] for row in exact})
 
 

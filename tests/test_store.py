@@ -59,7 +59,10 @@ def test_a_copy_grows_without_changing_its_source(spark, store, tmp_path):
     source = Store(spark, write_tables(tmp_path / "dump", match_results=[result("1")]))
     before = files_below(source.root)
     store.start_from(source, "match_results").append("match_results", frame(spark, "match_results", [result("2")]))
-    assert values_of(reopened(store).start_from(source, "match_results").read("match_results"), "matchid") == [("1",), ("2",)]
+    assert values_of(reopened(store).start_from(source, "match_results").read("match_results"), "matchid") == [
+        ("1",),
+        ("2",),
+    ]
     assert files_below(source.root) == before
 
 

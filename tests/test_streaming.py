@@ -93,7 +93,9 @@ def test_refresh_waits_until_both_streams_have_reached_a_batch(deliver):
     store = deliver(ingest.start_refresh, listing_pages=listed, match_pages=[])
     assert store.read("match_results").isEmpty()
 
-    store = deliver(ingest.start_refresh, listing_pages=[], match_pages=[match_fetch(1, match_page(detail()), mid="1"), too_early])
+    store = deliver(
+        ingest.start_refresh, listing_pages=[], match_pages=[match_fetch(1, match_page(detail()), mid="1"), too_early]
+    )
     assert values_of(store.read("match_results"), "matchid") == [("1",)]
     ingest.apply_waiting_pages(store)
 
@@ -104,26 +106,40 @@ def test_refresh_waits_until_both_streams_have_reached_a_batch(deliver):
 
 
 def test_a_late_page_never_replaces_a_later_version(spark, deliver):
-    stored = frame(spark, "match_results", [result("1", row_no=7), result("2", row_no=9, extra="kept"), result("2", row_no=8)])
+    stored = frame(
+        spark, "match_results", [result("1", row_no=7), result("2", row_no=9, extra="kept"), result("2", row_no=8)]
+    )
     blocked = frame(spark, "blocked_ids", [{"id": "3", "kind": "results"}])
 
     def start(pages, store):
         return ingest.start_latest_results(pages, stored, blocked, store)
 
-    deliver(start, listing_pages=[listing_fetch(1, listing_page([result("1", extra="new", eventid=None)], 500), batch=2)])
-    store = deliver(start, listing_pages=[listing_fetch(2, listing_page([result("1"), result("3")])), listing_fetch(3, None)])
-    assert values_of(ingest.LATEST_RESULTS.read(store), "matchid", "extra", "eventid") == [("1", "new", None), ("2", "kept", "10")]
+    deliver(
+        start, listing_pages=[listing_fetch(1, listing_page([result("1", extra="new", eventid=None)], 500), batch=2)]
+    )
+    store = deliver(
+        start, listing_pages=[listing_fetch(2, listing_page([result("1"), result("3")])), listing_fetch(3, None)]
+    )
+    assert values_of(ingest.LATEST_RESULTS.read(store), "matchid", "extra", "eventid") == [
+        ("1", "new", None),
+        ("2", "kept", "10"),
+    ]
     assert values_of(store.read("rejected_pages"), "fetch_id", "reason") == [(3, "download")]
 
 
 def test_a_match_is_appended_once_from_its_first_good_page(spark, deliver):
-    results, matches = frame(spark, "match_results", [*map(result, "123")]), frame(spark, "match_details", [detail("3")])
+    results, matches = (
+        frame(spark, "match_results", [*map(result, "123")]),
+        frame(spark, "match_details", [detail("3")]),
+    )
 
     def start(pages, store):
         return ingest.start_append_matches(pages, results, matches, store)
 
     deliver(start, match_pages=[match_fetch(1, match_page(detail()), mid="1"), match_fetch(2, ERROR_PAGE, mid="2")])
-    store = deliver(start, match_pages=[match_fetch(10 + int(mid), match_page(detail()), mid=mid, batch=2) for mid in "1234"])
+    store = deliver(
+        start, match_pages=[match_fetch(10 + int(mid), match_page(detail()), mid=mid, batch=2) for mid in "1234"]
+    )
     assert values_of(store.read(ingest.APPENDED_MATCHES), "mid", "batch") == [("1", 1), ("2", 2)]
     assert values_of(store.read("rejected_pages"), "mid", "reason") == [("2", "server_error")]
 
@@ -140,7 +156,10 @@ def test_a_late_result_joins_two_sessions(deliver):
     def own_match(matchid: str, seconds: int) -> dict:
         return result(matchid, id2="1", timestamp=NEW_YEAR + seconds)
 
-    store = deliver(play.start_team_sessions, match_results=[own_match("a", 0), own_match("b", 6 * DAY), own_match("c", 9 * DAY + 1)])
+    store = deliver(
+        play.start_team_sessions,
+        match_results=[own_match("a", 0), own_match("b", 6 * DAY), own_match("c", 9 * DAY + 1)],
+    )
     assert play.read_team_sessions(store).count() == 3
     store = deliver(play.start_team_sessions, match_results=[own_match("a", 3 * DAY)])
     assert set(values_of(play.read_team_sessions(store))) == {
@@ -151,8 +170,14 @@ def test_a_late_result_joins_two_sessions(deliver):
 
 def test_crawl_health_takes_pages_that_are_hours_late(deliver):
     later = listing_fetch(1, "", fetched_at=CRAWL_START + timedelta(hours=9))
-    deliver(monitoring.start_crawl_health, listing_pages=[later], match_pages=[match_fetch(1, None), match_fetch(2, "ø")])
-    store = deliver(monitoring.start_crawl_health, listing_pages=[], match_pages=[match_fetch(3, ERROR_PAGE), match_fetch(4, FOREIGN_PAGE)])
+    deliver(
+        monitoring.start_crawl_health, listing_pages=[later], match_pages=[match_fetch(1, None), match_fetch(2, "ø")]
+    )
+    store = deliver(
+        monitoring.start_crawl_health,
+        listing_pages=[],
+        match_pages=[match_fetch(3, ERROR_PAGE), match_fetch(4, FOREIGN_PAGE)],
+    )
     assert values_of(monitoring.CRAWL_HEALTH.read(store).drop("window_start")) == [
         ("match", 4, 1, 1, 2, 2 + len(ERROR_PAGE + FOREIGN_PAGE)),
         ("results", 1, 0, 0, 1, 0),
@@ -173,5 +198,7 @@ def test_a_download_is_paired_with_a_sighting_that_arrives_after_it(deliver):
     delays = [timedelta(microseconds=-1), timedelta(0), timedelta(hours=12), timedelta(hours=12, microseconds=1)]
     downloads = [match_fetch(index, "", fetched_at=CRAWL_START + delay) for index, delay in enumerate(delays)]
     deliver(monitoring.start_fetch_delays, listing_pages=[], match_pages=[*downloads, match_fetch(9, None)])
-    store = deliver(monitoring.start_fetch_delays, listing_pages=[listing_fetch(7, listing_page([result()] * 2))], match_pages=[])
+    store = deliver(
+        monitoring.start_fetch_delays, listing_pages=[listing_fetch(7, listing_page([result()] * 2))], match_pages=[]
+    )
     assert values_of(store.read(monitoring.FETCH_DELAYS)) == [(7, 1, "100", 0), (7, 2, "100", 43_200_000)]
