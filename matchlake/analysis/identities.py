@@ -4,9 +4,10 @@ A rename keeps the id and needs no merging. Two ids are linked on any of this ev
 
 - ``logo_id``: one is the other with an image extension, as happens when an id is read off a logo's address.
 - ``same_name``: they have largely the same players and have used the same name.
-- ``rebrand``: they have largely the same players and have never played each other.
+- ``rebrand``: they have largely the same players, and one had played its last match before the other's first.
 
-A shared name alone proves nothing, since unrelated teams do share names.
+Neither a shared name nor shared players alone prove anything: unrelated teams share names, and clubs that swap their
+squads go on playing side by side.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from matchlake.analysis.filters import series_rows
 from matchlake.analysis.networks import similar_rosters
 from matchlake.operators.graphs import connected_components
-from matchlake.operators.joins import skew_join, with_keys, without_keys
+from matchlake.operators.joins import skew_join, with_keys
 from matchlake.operators.rows import stacked, union_all
 from matchlake.sources.scratch import materialize
 
@@ -27,31 +28,33 @@ def _plain_id(team: Column | str) -> Column:
 
 
 def _appearances(results: DataFrame, matches: DataFrame) -> DataFrame:
-    """``id, name, opponent, mid, time`` for both teams of every result and series row."""
+    """``id, name, mid, time`` for both teams of every result and series row."""
     teams = ["id1", "name1", "id2", "name2"]
     listed = results.select(F.col("matchid").alias("mid"), F.col("timestamp").alias("time"), *teams)
-    views = [
-        {"id": F.col(f"id{own}"), "name": F.col(f"name{own}"), "opponent": F.col(f"id{other}")}
-        for own, other in ((1, 2), (2, 1))
-    ]
+    views = [{"id": F.col(f"id{side}"), "name": F.col(f"name{side}")} for side in (1, 2)]
     return listed.unionByName(series_rows(matches).select(listed.columns)).select(stacked(*views), "mid", "time")
 
 
 def _links(appearances: DataFrame, matches: DataFrame, threshold: float, least_shared: int) -> DataFrame:
     """``a, b, evidence`` for each reason to believe that two ids are one club."""
-    logo_ids = appearances.select(_plain_id("id").alias("a"), F.col("id").alias("b")).where("a != b").distinct()
+    used = materialize(appearances.groupBy("id", "name").agg(F.min("time").alias("first"), F.max("time").alias("last")))
+    logo_ids = used.select(_plain_id("id").alias("a"), F.col("id").alias("b")).where("a != b").distinct()
     alike = materialize(
         similar_rosters(matches, threshold)
         .where(F.col("shared") >= least_shared)
         .select(_plain_id("team_a").alias("a"), _plain_id("team_b").alias("b"))
     )
-    names = appearances.select(_plain_id("id"), F.regexp_replace(F.lower("name"), r"(?U)\W", "")).distinct()
+    names = used.select(_plain_id("id"), F.regexp_replace(F.lower("name"), r"(?U)\W", "")).distinct()
     namesakes = with_keys(skew_join(alike, names.toDF("a", "name"), "a"), names.toDF("b", "name"), ["b", "name"])
-    met = appearances.select(_plain_id("id").alias("a"), _plain_id("opponent").alias("b"))
+    spans = used.groupBy(_plain_id("id")).agg(F.min("first"), F.max("last"))
+    dated = alike
+    for end in ("a", "b"):
+        dated = skew_join(dated, spans.toDF(end, f"first_{end}", f"last_{end}"), end)
+    successors = dated.where("last_a < first_b OR last_b < first_a")
     found = {
         "logo_id": logo_ids,
         "same_name": namesakes.select("a", "b").distinct(),
-        "rebrand": without_keys(alike, met, ["a", "b"]),
+        "rebrand": successors.select("a", "b"),
     }
     return union_all(pairs.withColumn("evidence", F.lit(evidence)) for evidence, pairs in found.items())
 

@@ -122,8 +122,9 @@ def test_clubs_are_merged_on_evidence_only(spark):
         match(2, "1", "Old Owls", range(5)),
         match(3, "2", "New Newts", range(1, 6)),
         match(4, "3", "Old Owls", range(10, 15)),
-        match(5, "4", "Main", range(20, 25), opponent="5"),
-        match(6, "5", "Main Academy", range(20, 25)),
+        match(5, "4", "Lender", range(20, 25)),
+        match(6, "5", "Borrower", range(20, 25)),
+        match(10, "4", "Lender", range(20, 25)),
         match(7, "6", "Red Fox", range(30, 35), opponent="7"),
         match(8, "7", "REDFOX", range(30, 35)),
     ]
@@ -134,8 +135,8 @@ def test_clubs_are_merged_on_evidence_only(spark):
         ("2", "1", "New Newts", 4, "logo_id,rebrand"),
         ("2.svg", "1", "New Newts", 4, "logo_id"),
         ("3", "3", "Old Owls", 1, None),
-        ("4", "4", "Main", 1, None),
-        ("5", "5", "Main Academy", 2, None),
+        ("4", "4", "Lender", 2, None),
+        ("5", "5", "Borrower", 1, None),
         ("6", "7", "REDFOX", 2, "same_name"),
         ("7", "7", "REDFOX", 2, "same_name"),
     ]
