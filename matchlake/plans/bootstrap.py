@@ -1,6 +1,7 @@
 """Filling a store that has no tables yet: from fetched pages, from an archive of pages, or from dumped records."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from matchlake.operators.rows import keep_last
 from matchlake.operators.sequences import numbered
 from matchlake.plans.quarantine import check_listings, set_aside_pages
 from matchlake.plans.refresh import batches_of, mark_applied
+from matchlake.plans.steps import concurrently
 from matchlake.plans.updates import drop_blocked
 from matchlake.schemas import DETAIL_COLUMNS
-from matchlake.site import DETAILS, LISTING_KINDS, RESULTS, STORED_TABLES
+from matchlake.site import DETAILS, LISTING_KINDS, RESULTS, STORED_TABLES, ListingKind
 from matchlake.sources.archive import read_archive
 from matchlake.sources.records import read_records
 from matchlake.sources.scratch import materialize, observed
@@ -28,18 +30,23 @@ REJECTED_RECORDS = "rejected_records"
 log = logging.getLogger(__name__)
 
 
+def _build_list(store: Store, kind: ListingKind, entries: DataFrame, blocked: DataFrame) -> None:
+    """Store the last entry of each key that is not blocked, numbered in arrival order."""
+    latest = drop_blocked(keep_last(entries, [kind.key], ARRIVAL_ORDER), kind, blocked)
+    in_order = numbered(latest.withColumn("kind", F.lit(kind.name)), ["kind"], ARRIVAL_ORDER, "row_no")
+    store.replace(kind.table, in_order.select("row_no", *kind.fields))
+
+
 def bootstrap(store: Store, listing_pages: DataFrame, match_pages: DataFrame, blocked: DataFrame) -> None:
     """Build the three tables from all batches together, in one commit. Later refreshes go on after the last batch."""
-    listed, detailed = materialize(parse_listing_pages(listing_pages)), materialize(parse_match_pages(match_pages))
+    parsed = [parse_listing_pages(listing_pages), parse_match_pages(match_pages)]
+    listed, detailed = concurrently(store.spark, [partial(materialize, pages) for pages in parsed])
     newest = max(batches_of(listed, detailed), default=None)
     with store.transaction():
         set_aside_pages(store, listed, detailed)
         states = check_listings(store, listed)
-        for kind in LISTING_KINDS:
-            latest = keep_last(whole_entries(listed, states, kind), [kind.key], ARRIVAL_ORDER)
-            allowed = drop_blocked(latest, kind, blocked).withColumn("kind", F.lit(kind.name))
-            in_order = numbered(allowed, ["kind"], ARRIVAL_ORDER, "row_no")
-            store.replace(kind.table, in_order.select("row_no", *kind.fields))
+        entries = {kind: whole_entries(listed, states, kind) for kind in LISTING_KINDS}
+        concurrently(store.spark, [partial(_build_list, store, kind, entries[kind], blocked) for kind in entries])
         kept = store.read(RESULTS.table).select(F.col(RESULTS.key).alias("mid"))
         store.replace(DETAILS, match_rows(with_keys(chosen_pages(detailed), kept, "mid")))
         for table in STORED_TABLES:

@@ -1,6 +1,7 @@
 """Tables written for analysts: the match table flattened by month, and the scouting report."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from matchlake.analysis.scouting import map_report
 from matchlake.analysis.views import player_stats, team_results, veto_steps
 from matchlake.functions.dates import midnight, utc_month
 from matchlake.operators.rows import union_all
+from matchlake.plans.steps import concurrently
 from matchlake.sources.store import Store
 from matchlake.sources.tables import write_table
 
@@ -34,9 +36,12 @@ def publish_flat_tables(store: Store, matches: DataFrame, month: date | None = N
         .hint("rebalance", "month")
         .sortWithinPartitions("month")
     )
+    writes = [
+        partial(store.replace_slices, name, flatten(by_month, "month"), "month", months)
+        for name, (flatten, _) in FLAT_TABLES.items()
+    ]
     with store.transaction():
-        for name, (flatten, _) in FLAT_TABLES.items():
-            store.replace_slices(name, flatten(by_month, "month"), "month", months)
+        concurrently(store.spark, writes)
 
 
 def published_months(store: Store) -> DataFrame:

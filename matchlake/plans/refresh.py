@@ -6,6 +6,7 @@ rows in ``run_log`` and a note of the batch, so a restart goes on after the last
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from matchlake.extraction.listings import parse_listing_pages, whole_entries
 from matchlake.extraction.matches import parse_match_pages
 from matchlake.operators.rows import union_all
 from matchlake.plans.quarantine import check_listings, set_aside_pages
+from matchlake.plans.steps import concurrently
 from matchlake.plans.updates import DetailsUpdate, ListUpdate
 from matchlake.site import LISTING_KINDS, RESULTS, STORED_TABLES, ListingKind
 from matchlake.sources.scratch import materialize, small_table
@@ -48,18 +50,15 @@ def batches_of(*pages: DataFrame) -> list[int]:
 
 
 def _apply_batch(store: Store, updates: Sequence[ListUpdate | DetailsUpdate], batch: int) -> None:
+    due = [update for update in updates if (applied := last_batch(store, update.table)) is None or applied < batch]
     with store.transaction():
-        entries = []
-        for update in updates:
-            applied = last_batch(store, update.table)
-            if applied is not None and applied >= batch:
-                continue
-            if new_rows := update.new_rows.get(batch, 0):
-                update.write(batch)
-            mark_applied(store, update.table, batch)
-            entries.append((batch, update.table, new_rows, update.n_rows, update.n_ids))
-            log.info("batch %d brings %d new rows for %s", batch, new_rows, update.table)
+        concurrently(store.spark, [partial(update.write, batch) for update in due if batch in update.new_rows])
+        entries = [(batch, update.table, update.new_rows.get(batch, 0), update.n_rows, update.n_ids) for update in due]
         store.append(RUN_LOG, small_table(store.spark, entries, _RUN_LOG_SCHEMA))
+        for update in due:
+            mark_applied(store, update.table, batch)
+    for entry in entries:
+        log.info("batch %d: %s has %d new rows, and now %d rows with %d keys", *entry)
 
 
 def apply_pages(
@@ -73,12 +72,15 @@ def apply_pages(
     pages = [listing_pages] if match_pages is None else [listing_pages, match_pages]
     if not (batches := batches_of(*pages)):
         return
-    set_aside_pages(store, *pages)
-    states = check_listings(store, listing_pages)
-    lists = {}
-    for kind in kinds:
+    with store.transaction():
+        checks = [partial(check_listings, store, listing_pages), partial(set_aside_pages, store, *pages)]
+        states, _ = concurrently(store.spark, checks)
+
+    def plan(kind: ListingKind) -> ListUpdate:
         entries = whole_entries(unapplied(listing_pages, store, [kind.table]), states, kind)
-        lists[kind] = ListUpdate(store, kind, entries, blocked)
+        return ListUpdate(store, kind, entries, blocked)
+
+    lists = dict(zip(kinds, concurrently(store.spark, [partial(plan, kind) for kind in kinds])))
     details = [] if match_pages is None else [DetailsUpdate(store, match_pages, lists[RESULTS])]
     for batch in batches:
         _apply_batch(store, [*lists.values(), *details], batch)
@@ -101,10 +103,9 @@ def refresh_list(store: Store, kind: ListingKind, pages: DataFrame, blocked: Dat
 def refresh_all(spark: SparkSession, listing_pages: str, match_pages: str, store_folder: str) -> DataFrame:
     """Bring all three tables of a store up to date from two folders of pages, and return the run log."""
     store = Store(spark, store_folder)
-    apply_pages(
-        store,
-        blocked_ids(store),
-        materialize(parse_listing_pages(unapplied(read_pages(spark, listing_pages, "listing_pages"), store))),
-        materialize(parse_match_pages(unapplied(read_pages(spark, match_pages, "match_pages"), store))),
-    )
+    parsed = [
+        parse_listing_pages(unapplied(read_pages(spark, listing_pages, "listing_pages"), store)),
+        parse_match_pages(unapplied(read_pages(spark, match_pages, "match_pages"), store)),
+    ]
+    apply_pages(store, blocked_ids(store), *concurrently(spark, [partial(materialize, pages) for pages in parsed]))
     return run_log(store)
