@@ -14,7 +14,7 @@ from matchlake.functions.dates import seconds_of_millis
 from matchlake.functions.html import Tag, attribute, each, first, record, text
 from matchlake.functions.text import long_integer, segment, without_last
 from matchlake.operators.joins import skew_join
-from matchlake.site import LISTING_KINDS, RESULTS, TOURNAMENTS, ListingKind, by_kind
+from matchlake.website import LISTING_KINDS, RESULTS, TOURNAMENTS, ListingKind, by_kind
 
 LISTING_KEY = ["kind", "batch", "listing_id"]
 PAGE_ORDER = ["batch", "listing_id", "page_offset", "fetch_id"]

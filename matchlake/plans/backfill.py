@@ -17,10 +17,10 @@ from matchlake.operators.joins import skew_join, with_keys, without_keys
 from matchlake.operators.rows import keep_last
 from matchlake.plans.crawl import missing_matches
 from matchlake.plans.quarantine import set_aside_pages
-from matchlake.site import DETAILS, RESULTS
 from matchlake.sources.scratch import materialize, materialize_measured, observed
 from matchlake.sources.store import Store
 from matchlake.sources.tables import spread
+from matchlake.website import DETAILS, RESULTS
 
 log = logging.getLogger(__name__)
 

@@ -17,11 +17,11 @@ from matchlake.plans.refresh import batches_of, mark_applied
 from matchlake.plans.steps import concurrently
 from matchlake.plans.updates import drop_blocked
 from matchlake.schemas import DETAIL_COLUMNS
-from matchlake.site import DETAILS, LISTING_KINDS, RESULTS, STORED_TABLES, ListingKind
 from matchlake.sources.archive import read_archive
 from matchlake.sources.records import read_records
 from matchlake.sources.scratch import materialize, observed
 from matchlake.sources.store import Store
+from matchlake.website import DETAILS, LISTING_KINDS, RESULTS, STORED_TABLES, ListingKind
 
 ARCHIVED_RESULTS = "archived_results"
 REJECTED_FILES = "rejected_files"

@@ -17,8 +17,8 @@ from matchlake.extraction.matches import parse_match_pages
 from matchlake.functions.dates import utc_date
 from matchlake.operators.joins import with_keys
 from matchlake.operators.rows import union_all
-from matchlake.site import DEMO_PATH, MATCH_PATH, RESULTS, TOURNAMENTS, by_kind
 from matchlake.sources.scratch import materialize
+from matchlake.website import DEMO_PATH, MATCH_PATH, RESULTS, TOURNAMENTS, by_kind
 
 
 def _listing_url(base_url: str, offset: Column, *filters: Column) -> Column:

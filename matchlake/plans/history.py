@@ -8,8 +8,8 @@ from matchlake.functions.dates import utc_date
 from matchlake.operators.joins import skew_join
 from matchlake.operators.rows import keep_first, union_all
 from matchlake.operators.sequences import number_runs
-from matchlake.site import LISTING_KINDS, RESULTS, TOURNAMENTS, ListingKind
 from matchlake.sources.scratch import materialize
+from matchlake.website import LISTING_KINDS, RESULTS, TOURNAMENTS, ListingKind
 
 
 def _trusted_entries(pages: DataFrame, kinds: tuple[ListingKind, ...]) -> list[DataFrame]:

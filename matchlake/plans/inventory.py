@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.dates import utc_month
 from matchlake.operators.rows import union_all
-from matchlake.site import DETAILS, LISTING_KINDS
 from matchlake.sources.store import Store
+from matchlake.website import DETAILS, LISTING_KINDS
 
 
 def _stored_keys(store: Store) -> DataFrame:

@@ -17,10 +17,10 @@ from matchlake.operators.rows import union_all
 from matchlake.plans.quarantine import check_listings, set_aside_pages
 from matchlake.plans.steps import concurrently
 from matchlake.plans.updates import DetailsUpdate, ListUpdate
-from matchlake.site import LISTING_KINDS, RESULTS, STORED_TABLES, ListingKind
 from matchlake.sources.scratch import materialize, small_table
 from matchlake.sources.store import Store
 from matchlake.sources.tables import blocked_ids, read_pages
+from matchlake.website import LISTING_KINDS, RESULTS, STORED_TABLES, ListingKind
 
 RUN_LOG = "run_log"
 _RUN_LOG_SCHEMA = "batch long, table_name string, new_rows long, n_rows long, n_ids long"

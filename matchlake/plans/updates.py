@@ -12,9 +12,9 @@ from matchlake.extraction.matches import chosen_pages, match_rows
 from matchlake.operators.joins import skew_join, without_keys
 from matchlake.operators.rows import keep_last, union_all
 from matchlake.operators.sequences import in_sequence
-from matchlake.site import DETAILS, ListingKind
 from matchlake.sources.scratch import materialize, materialize_measured
 from matchlake.sources.store import Store
+from matchlake.website import DETAILS, ListingKind
 
 
 def blocked_keys(blocked: DataFrame, kind: ListingKind) -> DataFrame:

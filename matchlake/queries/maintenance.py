@@ -13,9 +13,9 @@ from matchlake.plans.inventory import monthly_inventory
 from matchlake.plans.updates import compacted
 from matchlake.queries.inputs import output_folder, output_store, table, tables, working_copy
 from matchlake.queries.terms import LINES, SIDES, STEPS, count_if, decoded, integer, last_rows, month
-from matchlake.site import DETAILS, RESULTS, STORED_TABLES, TOURNAMENTS, ListingKind
 from matchlake.sources.store import Store
 from matchlake.sources.tables import write_table
+from matchlake.website import DETAILS, RESULTS, STORED_TABLES, TOURNAMENTS, ListingKind
 
 
 def _refresh_list(spark: SparkSession, data_dir: str, out_dir: str | None, kind: ListingKind) -> DataFrame:

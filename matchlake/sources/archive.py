@@ -8,6 +8,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from posixpath import dirname
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.text import long_integer
-from matchlake.operators.rows import keep_last, total
-from matchlake.site import RESULTS
+from matchlake.operators.rows import total
 from matchlake.sources.files import Files
+from matchlake.website import RESULTS
 
-_FILE_NAME = "page=%s_%s.html.gz"
+_FILE_NAME = "%s/page=%s_%s.html.gz"
+_LISTINGS_PER_FOLDER = 10_000
 _PAGE_IN_PATH = r".*/page=(-?[0-9]+)_(-?[0-9]+)"
 
 
@@ -28,7 +30,10 @@ def _save_pages(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     """Write each page under a hidden name and then rename it, so that a lost or repeated task does no harm."""
     files, root = FileSystem.from_uri(folder)
     for batch in batches:
-        for name, html in zip(batch["name"].to_pylist(), batch["html"].to_pylist()):
+        names = batch["name"].to_pylist()
+        for subfolder in set(map(dirname, names)):
+            files.create_dir(f"{root}/{subfolder}")
+        for name, html in zip(names, batch["html"].to_pylist()):
             draft = f"{root}/.{uuid.uuid4().hex}"
             with files.open_output_stream(draft, compression="gzip") as stream:
                 stream.write(html)
@@ -47,10 +52,11 @@ def write_archive(pages: DataFrame, folder: str) -> int:
     files.make_folder(folder)
     # Arrow knows the object store that Hadoop calls s3a as s3.
     address = quote(files.absolute(folder), safe=":/@").replace("s3a://", "s3://")
-    downloaded = pages.where((F.col("kind") == RESULTS.name) & F.isnotnull("html")).select(
-        F.format_string(_FILE_NAME, "listing_id", "page_offset").alias("name"), "fetch_id", F.col("html").cast("binary")
-    )
-    saved = keep_last(downloaded, ["name"], ["fetch_id"]).mapInArrow(partial(_save_pages, address), "saved long")
+    subfolder = F.floor(F.col("listing_id") / _LISTINGS_PER_FOLDER)
+    name = F.format_string(_FILE_NAME, subfolder, "listing_id", "page_offset")
+    downloaded = pages.where((F.col("kind") == RESULTS.name) & F.isnotnull("html"))
+    newest = downloaded.groupBy(name.alias("name")).agg(F.max_by("html", "fetch_id").cast("binary").alias("html"))
+    saved = newest.mapInArrow(partial(_save_pages, address), "saved long")
     return saved.select(total("saved")).first()[0]
 
 

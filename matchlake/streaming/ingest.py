@@ -13,11 +13,11 @@ from matchlake.plans.crawl import missing_matches
 from matchlake.plans.quarantine import set_aside_pages
 from matchlake.plans.refresh import apply_pages, unapplied
 from matchlake.plans.updates import compacted, drop_blocked
-from matchlake.site import RESULTS
 from matchlake.sources.scratch import materialize
 from matchlake.sources.store import Store
 from matchlake.sources.tables import blocked_ids
 from matchlake.streaming.sinks import LiveTable, start_query
+from matchlake.website import RESULTS
 
 WAITING_PAGES = "waiting_pages"
 WANTED_MATCHES = "wanted_matches"

@@ -10,10 +10,10 @@ from matchlake.extraction.pages import DOWNLOAD, MATCH, SERVER_ERROR
 from matchlake.functions.dates import SECONDS_PER_HOUR, floor_div
 from matchlake.operators.joins import with_keys
 from matchlake.operators.rows import union_all
-from matchlake.site import RESULTS
-from matchlake.sources.scratch import materialize
+from matchlake.sources.scratch import materialize_measured
 from matchlake.sources.store import Store
 from matchlake.streaming.sinks import LiveTable, follow_aggregate, start_query
+from matchlake.website import RESULTS
 
 CRAWL_HEALTH = LiveTable("crawl_health", keys=["kind", "window_start"])
 LISTING_PROGRESS = LiveTable("listing_progress", keys=LISTING_KEY)
@@ -55,12 +55,13 @@ def start_listing_progress(listing_pages: DataFrame, store: Store, every: str |
     """
 
     def apply(delivery: DataFrame) -> None:
-        delivery = materialize(delivery)
+        delivery, batches = materialize_measured(delivery, first=F.min("batch"))
+        recent = F.col("batch") >= batches["first"]
         store.append(_PAGE_COUNTERS, delivery)
-        states = listing_states(with_keys(store.read(_PAGE_COUNTERS), delivery, LISTING_KEY))
+        states = listing_states(with_keys(store.read(_PAGE_COUNTERS).where(recent), delivery, LISTING_KEY))
         progress = states.select(*LISTING_KEY, F.col("max_total").alias("total"), "n_expected", "n_received", "state")
         if store.has(LISTING_PROGRESS.name):
-            progress = progress.subtract(LISTING_PROGRESS.read(store))
+            progress = progress.subtract(LISTING_PROGRESS.read(store).where(recent))
         LISTING_PROGRESS.merge(store, progress)
 
     return start_query(page_counters(listing_pages), store, LISTING_PROGRESS.name, apply, every)

@@ -1,6 +1,8 @@
 """Figures on teams and players, kept current as results and match rows arrive."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,14 +10,16 @@ from matchlake.analysis.filters import exclude_online
 from matchlake.analysis.maps import map_records
 from matchlake.analysis.players import rated_lines
 from matchlake.analysis.teams import team_appearances, team_sessions
-from matchlake.operators.joins import with_keys
-from matchlake.sources.scratch import materialize
+from matchlake.functions.dates import SECONDS_PER_HOUR
+from matchlake.operators.joins import skew_join
+from matchlake.sources.scratch import materialize, materialize_measured, small_table
 from matchlake.sources.store import Store
 from matchlake.streaming.sinks import LiveTable, LiveTotals, follow_aggregate, start_query
 
 PLAYER_WINDOWS = LiveTable("player_windows", keys=["pid", "window_start"])
 _OFFLINE_RECORDS = LiveTotals("offline_records", keys=["id", "map"])
 _SESSIONS = LiveTable("team_sessions", keys=["id"])
+_SESSIONS_SCHEMA = "id string, sessions array<struct<first_match: timestamp, last_match: timestamp, n_matches: long>>"
 _APPEARANCES = "team_appearances"
 
 
@@ -57,26 +61,40 @@ def start_player_windows(
     return follow_aggregate(windows, store, PLAYER_WINDOWS, every)
 
 
+def _update_sessions(store: Store, delivery: DataFrame, gap_hours: int) -> None:
+    """Keep each team's sessions that ended well before its delivered appearances, and work out the rest afresh.
+
+    A team's sessions are one array. The gaps between them bound how many there can be in a year.
+    """
+    delivery = materialize(delivery.distinct())
+    store.append(_APPEARANCES, delivery)
+    stored = _SESSIONS.read(store) if store.has(_SESSIONS.name) else small_table(store.spark, [], _SESSIONS_SCHEMA)
+    teams = delivery.groupBy("id").agg(F.min("timestamp").alias("earliest")).join(stored, "id", "left")
+
+    def is_settled(session: Column) -> Column:
+        return F.col("earliest") - F.unix_seconds(session["last_match"]) > gap_hours * SECONDS_PER_HOUR
+
+    reopened = F.filter("sessions", lambda session: ~is_settled(session))
+    since = F.least("earliest", F.unix_seconds(F.array_min(reopened["first_match"])))
+    teams, overall = materialize_measured(teams.withColumn("since", since), since=F.min("since"))
+
+    recent = store.read(_APPEARANCES).where(F.col("timestamp") >= overall["since"])
+    affected = skew_join(recent, teams.select("id", "since"), "id").where(F.col("timestamp") >= F.col("since"))
+    settled = teams.select("id", F.inline(F.filter("sessions", is_settled)))
+    gathered = F.collect_list(F.struct("first_match", "last_match", "n_matches")).alias("sessions")
+    _SESSIONS.merge(store, team_sessions(affected, gap_hours).unionByName(settled).groupBy("id").agg(gathered))
+
+
 def start_team_sessions(
     results: DataFrame, store: Store, gap_hours: int = 72, every: str | None = None
 ) -> StreamingQuery:
     """Keep each team's bursts of play current, to be read with ``read_team_sessions``.
 
-    A late result can join two sessions, so the sessions of the teams in a delivery are worked out afresh from their
-    stored appearances. Spark's own session windows would need a watermark to drop such results, cannot count
-    distinct matches, and give a busy team to one task.
+    A late result can join two sessions, so the teams' appearances are stored. Spark's own session windows would
+    need a watermark to drop such results, cannot count distinct matches, and give a busy team to one task.
     """
-
-    def apply(delivery: DataFrame) -> None:
-        delivery = materialize(delivery.distinct())
-        store.append(_APPEARANCES, delivery)
-        sessions = team_sessions(with_keys(store.read(_APPEARANCES), delivery, "id"), gap_hours)
-        # The gaps between sessions bound how many a team can have in a year.
-        gathered = F.collect_list(F.struct("first_match", "last_match", "n_matches"))
-        _SESSIONS.merge(store, sessions.groupBy("id").agg(gathered.alias("sessions")))
-
     appearances = team_appearances(results).select("id", "matchid", "timestamp")
-    return start_query(appearances, store, _SESSIONS.name, apply, every)
+    return start_query(appearances, store, _SESSIONS.name, partial(_update_sessions, store, gap_hours=gap_hours), every)
 
 
 def read_team_sessions(store: Store) -> DataFrame:

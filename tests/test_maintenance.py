@@ -12,10 +12,10 @@ from matchlake.plans.bootstrap import backfill_from_archive, bootstrap, import_r
 from matchlake.plans.publish import publish_flat_tables
 from matchlake.plans.refresh import refresh_all, refresh_list, run_log
 from matchlake.plans.updates import DetailsUpdate
-from matchlake.site import RESULTS
 from matchlake.sources.archive import read_archive, write_archive
 from matchlake.sources.records import write_records
 from matchlake.sources.store import Store
+from matchlake.website import RESULTS
 from tests.support.compare import assert_same_rows, files_below, values_of
 from tests.support.made_up import DAY, NEW_YEAR, detail, frame, line, listing_fetch, match_fetch, result, write_tables
 from tests.support.markup import ERROR_PAGE, listing_page, match_page
