@@ -8,8 +8,17 @@ answers are joined to the requests.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.analysis.filters import exclude_online
-from matchlake.analysis.views import PICKED, REMOVED, WON, credited_steps, sides, team_meetings
+from matchlake.analysis.filters import exclude_online, map_rows
+from matchlake.analysis.views import (
+    METRICS,
+    PICKED,
+    REMOVED,
+    WON,
+    credited_steps,
+    scoreboard_lines,
+    sides,
+    team_meetings,
+)
 from matchlake.functions.dates import last_date_before
 from matchlake.operators.joins import skew_join, with_keys
 from matchlake.operators.rows import place, total
@@ -73,6 +82,22 @@ def matchup_veto_reports(matchups: DataFrame, matches: DataFrame, tournaments: D
     )
 
 
+def matchup_player_reports(matchups: DataFrame, matches: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """Per request, team, map and player: the ``maps`` played offline since the start date, and each metric's mean."""
+    requests = _requested_teams(matchups)
+    offline = map_rows(exclude_online(matches, tournaments))
+    sums = [F.sum(metric).alias(metric) for metric in METRICS]
+    counts = [F.count(metric).alias(f"n_{metric}") for metric in METRICS]
+    daily = (
+        _by_start_date(scoreboard_lines(offline, METRICS, "map", "time", required=["tid", "pid"]))
+        .groupBy(F.col("tid").alias("id"), "map", "pid", "after_date")
+        .agg(F.count("*").alias("maps"), *sums, *counts)
+    )
+    answers = _answers(daily, requests, ["map", "pid"]).where(F.col("maps") > 0)
+    means = [F.try_divide(metric, f"n_{metric}").alias(f"mean_{metric}") for metric in METRICS]
+    return skew_join(requests, answers, ["id", "after_date"]).select("request_id", "id", "map", "pid", "maps", *means)
+
+
 def _oriented(matchups: DataFrame, rivalries: DataFrame) -> DataFrame:
     """Add to each request its teams as ``light`` and ``heavy``, by their numbers of opponents."""
     degrees = rivalries.groupBy("id").count()

@@ -109,6 +109,19 @@ def matchup_veto_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return matchups.matchup_veto_reports(*tables(spark, data_dir, "matchups", "match_details", "tournaments"))
 
 
+MATCHUP_PLAYER_REPORTS_SQL = f"""
+    SELECT request_id, tid AS id, map, pid, count(*) AS maps, avg(adr) AS mean_adr, avg(k) AS mean_k, avg(d) AS mean_d,
+        avg(kast) AS mean_kast, avg(rating) AS mean_rating
+    FROM (SELECT *, unnest(list_distinct([team_a, team_b])) AS tid FROM matchups) JOIN {LINES} USING (tid)
+    WHERE time > epoch(after_date) AND NOT {IS_ONLINE} AND map <> 'all' AND pid IS NOT NULL
+    GROUP BY request_id, tid, map, pid"""
+
+
+def matchup_player_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players' mean figures per map for every requested pair of teams, each from its own start date."""
+    return matchups.matchup_player_reports(*tables(spark, data_dir, "matchups", "match_details", "tournaments"))
+
+
 COMMON_OPPONENTS_SQL = f"""
     WITH per_opponent AS (
         SELECT request_id, opponent,

@@ -17,3 +17,9 @@ DEFINED_IN_SQL = {
 @pytest.mark.parametrize("name", DEFINED_IN_SQL)
 def test_query_equals_its_sql(spark, data_dir, name):
     assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, DEFINED_IN_SQL[name]))
+
+
+def test_similar_rosters_on_tables_that_have_some(spark, samples):
+    expected = run_sql(str(samples / "sf0.01"), DEFINED_IN_SQL["similar_rosters"])
+    assert expected
+    assert_same_rows(QUERIES["similar_rosters"](spark, str(samples / "sf0.01")), expected)
