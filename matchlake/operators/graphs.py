@@ -20,6 +20,16 @@ LINKS_PER_RELAY = 100_000
 _STEPS_PER_WRITE = 12
 
 
+def merge_sets(leader: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within a task: each node's least connected node, once the links ``a, b`` are added to those behind ``leader``."""
+    leader = leader.copy()
+    while (leader[a] != leader[b]).any():
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+    return leader
+
+
 def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node in a batch of links, the node of least hash that those links alone connect it to."""
     for links in filter(len, batches):
@@ -28,12 +38,7 @@ def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         hashes[nodes.indices] = np.concatenate([links["hash_a"], links["hash_b"]])
         by_hash = np.argsort(hashes)
         a, b = np.split(np.argsort(by_hash)[nodes.indices], 2)
-        leader = np.arange(len(hashes))
-        while (leader[a] != leader[b]).any():
-            np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
-            while (leader != leader[leader]).any():
-                leader = leader[leader]
-        into = by_hash[leader]
+        into = by_hash[merge_sets(np.arange(len(hashes)), a, b)]
         yield pa.record_batch(
             {"node": nodes.dictionary.take(by_hash), "into": nodes.dictionary.take(into), "hash": hashes[into]}
         )

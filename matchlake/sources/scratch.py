@@ -1,8 +1,8 @@
 """Intermediate results, written to the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
+import os
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -14,18 +14,23 @@ from pyspark.sql.types import StructType
 
 from matchlake.sources.files import Files
 
+LOCAL_FOLDER_VARIABLE = "MATCHLAKE_LOCAL_SCRATCH"
+
 _steps_to_remove: ContextVar[list[str]] = ContextVar("steps_to_remove")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
+    """The folder named by ``spark.checkpoint.dir``. A local session may name it in the environment instead."""
     context = spark.sparkContext
-    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="matchlake-"))
-    return context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
+    if not folder:
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder that all executors can reach, "
+            f"or {LOCAL_FOLDER_VARIABLE} for a local session"
+        )
+    return folder.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -33,15 +38,16 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, sliced_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, sliced_by: str | None = None, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute the rows once and read them back, optionally with a folder per value of a column.
 
     Like ``checkpoint`` this cuts the lineage. Unlike it, later steps read only the columns they need, and
     Spark knows the true size when it decides whether a join side is small enough to broadcast.
+    ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "step")
-    rows.write.parquet(folder, partitionBy=sliced_by)
+    rows.write.options(**(options or {})).parquet(folder, partitionBy=sliced_by)
     _steps_to_remove.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
