@@ -5,6 +5,8 @@ two. Instead play is summed per day, each distinct question is answered once fro
 answers are joined to the requests.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from matchlake.analysis.views import (
     team_meetings,
 )
 from matchlake.functions.dates import last_date_before
-from matchlake.operators.joins import skew_join, with_keys
+from matchlake.operators.joins import skew_join, tiled_join, with_keys
 from matchlake.operators.rows import place, total
 from matchlake.operators.sequences import totals_since
 from matchlake.sources.scratch import materialize
@@ -36,10 +38,13 @@ def _by_start_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("after_date", last_date_before(F.col("time")))
 
 
-def _answers(daily: DataFrame, requests: DataFrame, topics: list[str]) -> DataFrame:
-    """A team's daily sums added up from each start date asked for it, per value of the ``topics`` it has."""
+def _answers(daily: DataFrame, requests: DataFrame, topics: list[str], join: Callable = skew_join) -> DataFrame:
+    """A team's daily sums added up from each start date asked for it, per value of the ``topics`` it has.
+
+    Every date meets every topic. The plain ``join`` will do where the map pool bounds a team's topics.
+    """
     daily = materialize(with_keys(daily, requests, "id"))
-    questions = requests.select("id", "after_date").distinct().join(daily.select("id", *topics).distinct(), "id")
+    questions = join(requests.select("id", "after_date").distinct(), daily.select("id", *topics).distinct(), ["id"])
     return totals_since(daily, questions, ["id", *topics], "after_date")
 
 
@@ -93,7 +98,7 @@ def matchup_player_reports(matchups: DataFrame, matches: DataFrame, tournaments:
         .groupBy(F.col("tid").alias("id"), "map", "pid", "after_date")
         .agg(F.count("*").alias("maps"), *sums, *counts)
     )
-    answers = _answers(daily, requests, ["map", "pid"]).where(F.col("maps") > 0)
+    answers = _answers(daily, requests, ["map", "pid"], tiled_join).where(F.col("maps") > 0)
     means = [F.try_divide(metric, f"n_{metric}").alias(f"mean_{metric}") for metric in METRICS]
     return skew_join(requests, answers, ["id", "after_date"]).select("request_id", "id", "map", "pid", "maps", *means)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.analysis.filters import map_rows, series_rows, with_online_flag
+from matchlake.analysis.filters import TeamIds, involving_teams, map_rows, only_teams, series_rows, with_online_flag
 from matchlake.analysis.teams import squad_members
 from matchlake.analysis.views import METRICS, scoreboard_lines
 from matchlake.functions.dates import utc_date
@@ -28,11 +28,12 @@ def player_summary(matches: DataFrame) -> DataFrame:
     return describe(scoreboard_lines(matches, ["tid", "nick", *METRICS], "map"), ["tid", "map", "nick"], METRICS)
 
 
-def team_map_summary(matches: DataFrame) -> DataFrame:
-    """Statistics of each metric per team ``id`` and ``map``, over the whole squad."""
-    lines = scoreboard_lines(map_rows(matches), ["tid", *METRICS], "map", "id1", "id2")
+def team_map_summary(matches: DataFrame, teams: TeamIds | None = None) -> DataFrame:
+    """Statistics of each metric per team ``id`` and ``map``, over the whole squad, for the given teams or all."""
+    played = map_rows(matches if teams is None else involving_teams(matches, teams))
+    lines = scoreboard_lines(played, ["tid", *METRICS], "map", "id1", "id2")
     per_side = lines.withColumn("id", F.explode(F.array("id1", "id2"))).where(F.col("tid") == F.col("id"))
-    return describe(per_side, ["id", "map"], METRICS)
+    return describe(per_side if teams is None else only_teams(per_side, "id", teams), ["id", "map"], METRICS)
 
 
 def rated_lines(matches: DataFrame, *keep: str) -> DataFrame:

@@ -1,79 +1,35 @@
 """Count, mean, deviation, range and exact quartiles per group, for groups of any size."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.joins import skew_join
-from matchlake.operators.rows import stacked
 from matchlake.operators.sequences import running_totals
-from matchlake.sources.scratch import materialize, materialize_measured
 
-LARGE_GROUP_ROWS = 100_000
 QUANTILES = {"min": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max": 1.0}
 
 
-def _quantiles(value_at: Callable[[Column], Column]) -> list[Column]:
-    """Linear interpolation between neighbours, given the value at each index from 0 of ``n`` sorted values."""
-    columns = []
-    for name, fraction in QUANTILES.items():
-        index = (F.col("n") - 1) * fraction
-        below, above = value_at(F.floor(index)), value_at(F.ceil(index))
-        columns.append((below + (above - below) * (index % 1)).alias(name))
-    return columns
+def _quantile(fraction: float) -> Column:
+    """Linear interpolation between neighbours among ``n`` values, given how many there are ``through`` each."""
+    index = (F.col("n") - 1) * fraction
+    below, above = (F.min(F.when(F.col("through") > end(index), F.col("value"))) for end in (F.floor, F.ceil))
+    return below + (above - below) * (index % 1)
 
 
-def _describe_small(rows: DataFrame, keys: list[str], metrics: Sequence[str]) -> DataFrame:
-    """Groups known to be small sort their values in place."""
-    gathered = rows.groupBy(keys).agg(
-        *(
-            F.struct(
-                F.avg(metric).alias("mean"),
-                F.stddev_samp(metric).alias("std"),
-                F.sort_array(F.collect_list(metric)).alias("values"),
-            ).alias(metric)
-            for metric in metrics
-        )
-    )
-    per_metric = gathered.select(*keys, stacked(*({"metric": F.lit(name), "of": F.col(name)} for name in metrics)))
-    quantiles = _quantiles(lambda index: F.get("of.values", index.cast("int")))
-    counted = per_metric.withColumn("n", F.array_size("of.values").cast("long"))
-    return counted.select(*keys, "metric", "n", "of.mean", "of.std", *quantiles)
-
-
-def _describe_large(rows: DataFrame, keys: list[str], metrics: Sequence[str]) -> DataFrame:
-    """Large groups count each distinct value, and find the quantiles in the running total of the counts."""
-    group = [*keys, "metric"]
-    value, times = F.col("value"), F.col("times")
-    values = rows.unpivot(keys, list(metrics), "metric", "value")
-    counts = materialize(values.groupBy(*group, value).agg(F.count(value).alias("times")))
-    mean = F.try_divide(F.sum(value * times), F.sum(times))
-    means = counts.groupBy(group).agg(F.sum(times).alias("n"), mean.alias("mean"))
-    squares = F.sum(F.pow(value - F.col("mean"), 2) * times)
-    return (
-        skew_join(running_totals(counts, group, ["value"], {"through": times}), means, group)
-        .groupBy(*group, "n", "mean")
-        .agg(
-            F.sqrt(F.try_divide(squares, F.col("n") - 1)).alias("std"),
-            *_quantiles(lambda index: F.min(F.when(F.col("through") > index, value))),
-        )
-    )
-
-
-def describe(
-    rows: DataFrame, keys: Sequence[str], metrics: Sequence[str], large_group_rows: int = LARGE_GROUP_ROWS
-) -> DataFrame:
+def describe(rows: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """One row per group and ``metric``: ``n, mean, std, min, q1, median, q3, max`` of its non-null values.
 
-    ``std`` is the sample deviation. Rows with a null key belong to no group. Groups are counted first, and
-    only those of at most ``large_group_rows`` rows are ever gathered in one place.
+    ``std`` is the sample deviation. Rows with a null key belong to no group. One scan counts each distinct value, and
+    all figures come from those counts, so no group is ever gathered in one place.
     """
-    keys = list(keys)
-    rows = rows.dropna(subset=keys).select(*keys, *(F.col(metric).cast("double") for metric in metrics))
-    sizes = rows.groupBy(keys).count()
-    large, found = materialize_measured(sizes.where(F.col("count") > large_group_rows), groups=F.count("*"))
-    if not found["groups"]:
-        return _describe_small(rows, keys, metrics)
-    small_groups = _describe_small(skew_join(rows, large, keys, "anti"), keys, metrics)
-    return small_groups.unionByName(_describe_large(skew_join(rows, large, keys, "semi"), keys, metrics))
+    group, value, times = [*keys, "metric"], F.col("value"), F.col("times")
+    rows = rows.dropna(subset=list(keys)).select(*keys, *(F.col(metric).cast("double") for metric in metrics))
+    counts = rows.unpivot(list(keys), list(metrics), "metric", "value").groupBy(*group, value)
+    counts = running_totals(counts.agg(F.count(value).alias("times")), group, ["value"], {"through": times})
+    mean = F.try_divide(F.sum(value * times), F.sum(times))
+    means = counts.groupBy(group).agg(F.sum(times).alias("n"), mean.alias("mean"))
+    std = F.sqrt(F.try_divide(F.sum(F.pow(value - F.col("mean"), 2) * times), F.col("n") - 1))
+    quantiles = [_quantile(fraction).alias(name) for name, fraction in QUANTILES.items()]
+    return skew_join(counts, means, group).groupBy(*group, "n", "mean").agg(std.alias("std"), *quantiles)

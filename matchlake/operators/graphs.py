@@ -16,7 +16,7 @@ from matchlake.operators.joins import skew_join
 from matchlake.operators.rows import union_all
 from matchlake.sources.scratch import materialize, materialize_measured
 
-LINKS_PER_RELAY = 100_000
+LINKS_PER_SALT = 100_000
 _STEPS_PER_WRITE = 12
 
 
@@ -101,36 +101,30 @@ def hop_distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     return memberships.select("member").distinct().join(union_all(levels), "member", "left")
 
 
-def _rank_flows(links: DataFrame, damping: float, links_per_relay: int) -> DataFrame:
-    """PageRank as a linear system: each flow gives its target ``base`` plus ``share`` of its source's rank.
+def _rank_flows(links: DataFrame, damping: float, links_per_salt: int) -> DataFrame:
+    """PageRank as a linear system: each flow gives its target ``base`` plus ``share`` of its ``node``'s rank.
 
-    A node with very many links passes its rank to relays, which each serve a part of them. That leaves the
-    fixed point as it is and bounds the rows per join key. Relay 0 is the node itself.
+    A node's links are dealt to as many salts as it takes to bound the rows per join key. Its flow to itself, the one
+    with a ``base``, tells the number of its ``salts``.
     """
-    source, target, relay = F.col("source"), F.col("target"), F.col("relay")
+    source, target = F.col("source"), F.col("target")
     outgoing = links.groupBy(source).agg(
-        F.sum("weight").alias("all_weight"), F.ceil(F.count("*") / links_per_relay).alias("relays")
+        F.sum("weight").alias("all_weight"), F.ceil(F.count("*") / links_per_salt).alias("salts")
     )
     direct = skew_join(links, outgoing, "source").select(
         source,
-        F.when(F.col("relays") > 1, F.pmod(F.xxhash64(target), "relays") + 1).alias("relay"),
+        F.pmod(F.xxhash64(target), "salts").alias("salt"),
         target,
         (damping * F.col("weight") / F.col("all_weight")).alias("share"),
     )
-    to_relays = outgoing.where(F.col("relays") > 1).select(
-        source,
-        source.alias("target"),
-        F.explode(F.sequence(F.lit(1), "relays")).alias("to_relay"),
-        F.lit(1.0).alias("share"),
-    )
-    nodes = links.select(F.explode(F.array(source, target)).alias("source")).distinct()
-    restarts = nodes.select(source, source.alias("target"), F.lit(1.0).alias("base"))
-    flows = union_all([direct, to_relays, restarts]).fillna(0, ["relay", "to_relay", "share", "base"])
-    return materialize(flows.select(source.alias("node"), relay, target, "to_relay", "share", "base"))
+    nodes = links.select(F.explode(F.array(source, target)).alias("source")).distinct().join(outgoing, "source", "left")
+    restarts = nodes.select(source, source.alias("target"), F.lit(1.0).alias("base"), "salts")
+    flows = union_all([direct, restarts]).fillna({"salt": 0, "share": 0, "base": 0, "salts": 1})
+    return materialize(flows.withColumnRenamed("source", "node"))
 
 
 def pagerank(
-    links: DataFrame, damping: float = 0.85, tolerance: float = 3e-4, links_per_relay: int = LINKS_PER_RELAY
+    links: DataFrame, damping: float = 0.85, tolerance: float = 3e-4, links_per_salt: int = LINKS_PER_SALT
 ) -> DataFrame:
     """``node, rank`` for the weighted links ``source, target, weight``; the ranks sum to 1.
 
@@ -138,19 +132,17 @@ def pagerank(
     left to one division at the end. Iteration stops when every node's remaining relative error, projected
     from its latest change, is below ``tolerance``.
     """
-    flows = _rank_flows(links, damping, links_per_relay)
-    ranks = flows.select("node", "relay").distinct().withColumn("rank", F.lit(1 / (1 - damping)))
+    flows = _rank_flows(links, damping, links_per_salt)
+    ranks = flows.where(F.col("base") > 0).select("node", "salts", F.lit(1 / (1 - damping)).alias("rank"))
     decay = damping**_STEPS_PER_WRITE
     while True:
-        before = ranks.toDF("node", "relay", "before")
+        before = ranks.select("node", F.col("rank").alias("before"))
         for _ in range(_STEPS_PER_WRITE):
-            passed_on = flows.join(ranks, ["node", "relay"]).groupBy("target", "to_relay")
-            ranks = passed_on.agg(F.expr("sum(base + share * rank)")).toDF("node", "relay", "rank")
+            copies = ranks.select("node", "rank", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
+            passed_on = flows.join(copies, ["node", "salt"]).groupBy("target")
+            ranks = passed_on.agg(F.max("salts"), F.expr("sum(base + share * rank)")).toDF("node", "salts", "rank")
         ranks, measured = materialize_measured(
-            ranks.join(before, ["node", "relay"]),
-            change=F.max(F.abs(F.col("before") / F.col("rank") - 1)),
-            total=F.sum(F.when(F.col("relay") == 0, F.col("rank"))),
+            ranks.join(before, "node"), change=F.max(F.abs(F.col("before") / F.col("rank") - 1)), total=F.sum("rank")
         )
-        ranks = ranks.drop("before")
         if (measured["change"] or 0) * decay / (1 - decay) <= tolerance:
-            return ranks.where(F.col("relay") == 0).select("node", (F.col("rank") / measured["total"]).alias("rank"))
+            return ranks.select("node", (F.col("rank") / measured["total"]).alias("rank"))

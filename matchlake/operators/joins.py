@@ -5,7 +5,9 @@ None of them forces a broadcast. Spark broadcasts a side whose measured size is
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+TILE_ROWS = 1000
 _MORE_PARTITIONS_THAN_ANY_STAGE = 1 << 24
 
 
@@ -24,6 +26,32 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | list[str], how: str =
     return _forget_partitioning(_forget_partitioning(rows).join(_forget_partitioning(other), on, how))
 
 
+def shuffle_widely(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that will multiply to all shuffle partitions. Spark would merge those, going by the bytes so far."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: list[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner join for keys that both sides repeat. Each side is read twice.
+
+    Spark splits a join by its input, which may be small while one key's output is huge. Here a key's pairs are cut
+    into tiles with about ``tile_rows`` rows of each side, and the tiles are spread over the tasks.
+    """
+    cuts = [side.groupBy(on).agg(F.ceil(F.count("*") / tile_rows)) for side in (left, right)]
+    grids = cuts[0].toDF(*on, "_rows").join(cuts[1].toDF(*on, "_columns"), on)
+
+    def dealt(side: DataFrame, own: str, across: str) -> DataFrame:
+        placed = skew_join(side, grids, on).select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), f"{own}s").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)).alias(across),
+        )
+        return shuffle_widely(placed, *on, "_row", "_column")
+
+    tiles = dealt(left, "_row", "_column").join(dealt(right, "_column", "_row"), [*on, "_row", "_column"])
+    return tiles.drop("_row", "_column")
+
+
 def with_keys(rows: DataFrame, other: DataFrame, on: str | list[str]) -> DataFrame:
     """The rows whose key occurs in ``other``. Either side may repeat a key any number of times."""
     return skew_join(rows, other.select(on).distinct(), on, "semi").select(rows.columns)

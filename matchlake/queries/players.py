@@ -1,5 +1,7 @@
 """Queries about players."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.analysis import networks, players, sketches
@@ -34,9 +36,9 @@ ANALYZE_TEAM_SQL = f"""
     FROM (SELECT *, unnest([id1, id2]) AS id FROM {per_metric(LINES)}) WHERE map <> 'all' AND tid = id GROUP BY ALL"""
 
 
-def analyze_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics of every squad's figures per map."""
-    return players.team_map_summary(table(spark, data_dir, "match_details"))
+def analyze_team(spark: SparkSession, data_dir: str, teams: Sequence[str] | None = None) -> DataFrame:
+    """Statistics of each squad's figures per map, for the given teams or all."""
+    return players.team_map_summary(table(spark, data_dir, "match_details"), teams)
 
 
 PLAYER_FORM_SQL = f"""

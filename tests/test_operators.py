@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.describe import QUANTILES, describe
 from matchlake.operators.graphs import connected_components, hop_distances, pagerank
-from matchlake.operators.joins import with_keys, without_keys
+from matchlake.operators.joins import tiled_join, with_keys, without_keys
 from matchlake.operators.neighbours import nearest_neighbours
 from matchlake.operators.overlap import similar_sets
 from matchlake.operators.regression import least_squares
@@ -101,8 +101,9 @@ def test_totals_since_include_the_day_asked_for(spark):
     ]
 
 
-@pytest.mark.parametrize("large_group_rows", [0, 20, 1000])
-def test_describe_gives_the_same_for_small_and_large_groups(spark, large_group_rows):
+@pytest.mark.parametrize("in_one_task", [True, False])
+def test_describe_gives_the_same_for_small_and_large_groups(spark, configure, in_one_task):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": in_one_task})
     random = Random(1)
     groups = {
         "few": [1.0, 2.0, 4.0, 10.0, None],
@@ -119,9 +120,7 @@ def test_describe_gives_the_same_for_small_and_large_groups(spark, large_group_r
             | {name: float(np.quantile(known, fraction)) if known else None for name, fraction in QUANTILES.items()}
         )
     rows = [(None, 1.0), *((key, value) for key, values in groups.items() for value in values)]
-    assert_same_rows(
-        describe(small_table(spark, rows, "key string, x double"), ["key"], ["x"], large_group_rows), expected
-    )
+    assert_same_rows(describe(small_table(spark, rows, "key string, x double"), ["key"], ["x"]), expected)
 
 
 @pytest.mark.parametrize("links_at_hand", [1, 20, 1000])
@@ -148,20 +147,39 @@ def test_hop_distances_along_a_chain_of_groups(spark):
     assert dict(values_of(distances)) == {"a": 0, "b": 1, "c": 2, "d": 2, "e": 3, "f": 4, "x": None, "y": None}
 
 
-def test_relays_leave_pagerank_unchanged(spark):
-    random, size = Random(2), 30
-    weights = np.zeros((size, size))
+def random_graph() -> np.ndarray:
+    random, weights = Random(2), np.zeros((30, 30))
     weights[0, 1:] = 1
     for _ in range(60):
-        weights[random.randrange(size - 3), random.randrange(size)] += 1
+        weights[random.randrange(27), random.randrange(30)] += 1
+    return weights
+
+
+def clique_fed_by_leaves() -> np.ndarray:
+    weights = np.zeros((33, 33))
+    weights[:3, :3], weights[3:, 0] = 1 - np.eye(3), 1
+    return weights
+
+
+@pytest.mark.parametrize(("graph", "links_per_salt"), [(random_graph, 4), (clique_fed_by_leaves, 1)])
+def test_pagerank_keeps_its_tolerance_when_links_are_salted(spark, graph, links_per_salt):
+    weights = graph()
+    size = len(weights)
     outgoing = weights.sum(1, keepdims=True)
     moves = np.where(outgoing > 0, weights / np.maximum(outgoing, 1), 1 / size)
     exact = np.linalg.solve(np.eye(size) - 0.85 * moves.T, np.full(size, 0.15 / size))
     links = [(str(source), str(target), weights[source, target]) for source, target in zip(*weights.nonzero())]
-    ranks = pagerank(small_table(spark, links, "source string, target string, weight double"), links_per_relay=4)
-    assert_same_rows(
-        ranks, [{"node": str(node), "rank": rank} for node, rank in enumerate(exact.tolist())], tolerance=0.001
-    )
+    links = small_table(spark, links, "source string, target string, weight double")
+    expected = [{"node": str(node), "rank": rank} for node, rank in enumerate(exact.tolist())]
+    assert_same_rows(pagerank(links, tolerance=3e-4, links_per_salt=links_per_salt), expected, tolerance=3e-4)
+
+
+def test_a_tiled_join_gives_every_pair_and_spreads_those_of_one_key(spark):
+    left = spark.range(60).selectExpr("nullif(least(id, 5), 0) AS key", "id div 2 AS a")
+    right = spark.range(2, 50).selectExpr("least(id, 5) AS key", "id AS b")
+    tiled = tiled_join(left, right, ["key"], tile_rows=8)
+    assert values_of(tiled) == values_of(left.join(right, "key"))
+    assert tiled.where("key = 5").select(F.spark_partition_id()).distinct().count() == 4
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 1.0])
