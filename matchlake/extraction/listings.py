@@ -37,8 +37,13 @@ _RESULT = record(
     event=first(Tag("img", inside=Tag("td", "event")), record(name=attribute("title"), logo=attribute("src"))),
     extra=first(Tag("td", "star-cell"), text()),
 )
-_SPAN = record(text=text(), flag=first(_IMAGE, attribute("title")), millis=attribute("data-unix"))
-_TOURNAMENT = record(link=attribute("href"), cells=each(Tag("td"), record(text=text(), spans=each(Tag("span"), _SPAN))))
+_CELL, _SPAN = Tag("td"), Tag("span")
+_VENUE = record(
+    flag=first(_SPAN, first(_IMAGE, attribute("title"))),
+    place=first(_SPAN, text(), skip=1),
+    millis=first(_SPAN, attribute("data-unix"), skip=4),
+)
+_TOURNAMENT = record(link=attribute("href"), cells=each(_CELL, text(), most=4), venue=first(_CELL, _VENUE, skip=4))
 
 
 def _entry(fields: dict[str, Column], required: list[Column]) -> Column:
@@ -65,8 +70,8 @@ def _result(raw: Column) -> Column:
 
 def _tournament(raw: Column) -> Column:
     """A typed tournament, or null if the entry lacks anything."""
-    name, teams, prize, event_type = (F.get(raw["cells"], index)["text"] for index in range(4))
-    spans = F.get(raw["cells"], 4)["spans"]
+    name, teams, prize, event_type = (F.get(raw["cells"], index) for index in range(4))
+    venue = raw["venue"]
     amount = F.translate(prize, "$,", "")
     fields = {
         "id": segment(raw["link"], -2),
@@ -74,9 +79,9 @@ def _tournament(raw: Column) -> Column:
         "teams": teams,
         "prize": F.when(amount == _NO_CASH, -1).otherwise(long_integer(amount)),
         "type": event_type,
-        "flag": F.get(spans, 0)["flag"],
-        "loc": without_last(F.get(spans, 1)["text"], len(" |")),
-        "timestamp": seconds_of_millis(long_integer(F.get(spans, 4)["millis"])),
+        "flag": venue["flag"],
+        "loc": without_last(venue["place"], len(" |")),
+        "timestamp": seconds_of_millis(long_integer(venue["millis"])),
     }
     return _entry(fields, required=list(fields.values()))
 
@@ -93,6 +98,11 @@ def _typed_entries(kind: ListingKind) -> Column:
     return F.when(F.col("kind") == kind.name, F.transform(f"page.{kind.name}", _ENTRY_READERS[kind]))
 
 
+def of_kinds(rows: DataFrame, kinds: tuple[ListingKind, ...] = LISTING_KINDS) -> DataFrame:
+    """The listings or listing pages of the given kinds."""
+    return rows.where(F.col("kind").isin([kind.name for kind in kinds]))
+
+
 def parse_listing_pages(pages: DataFrame, kinds: tuple[ListingKind, ...] = LISTING_KINDS) -> DataFrame:
     """One row per page of the given kinds, with ``html`` replaced by what the page says.
 
@@ -101,7 +111,7 @@ def parse_listing_pages(pages: DataFrame, kinds: tuple[ListingKind, ...] = LISTI
     One unreadable entry voids the whole page.
     """
     raw = read_layout(
-        pages.where(F.col("kind").isin([kind.name for kind in kinds])),
+        of_kinds(pages, kinds),
         counter=first(Tag("div", "pagination-top"), text()),
         **{kind.name: _ENTRY_LAYOUTS[kind] for kind in kinds},
     )
@@ -185,11 +195,15 @@ def listing_states(parsed: DataFrame) -> DataFrame:
     )
 
 
+def listing_fault() -> Column:
+    """The ``reason`` why a listing in a given ``state`` is not whole once its crawl run is over."""
+    return F.when(F.col("state") == WAITING, "missing_page").otherwise(F.col("state")).alias("reason")
+
+
 def broken_listings(states: DataFrame) -> DataFrame:
     """The listings of a finished crawl run that must be fetched again, each with its ``reason``."""
-    reason = F.when(F.col("state") == WAITING, "missing_page").otherwise(F.col("state"))
     return states.where(F.col("state") != WHOLE).select(
-        *LISTING_KEY, reason.alias("reason"), "n_pages", "n_bad", "min_total", "max_total"
+        *LISTING_KEY, listing_fault(), "n_pages", "n_bad", "min_total", "max_total"
     )
 
 

@@ -39,24 +39,28 @@ _HOLDER = record(
     results=first(Tag("div", "results"), text()),
 )
 _HEADER_ROW = Tag("tr", "header-row")
-_ROW = record(player=first(Tag("a", inside=Tag("td", "players")), _LINK), cells=by_class(text()))
+_ROW = record(
+    player=first(Tag("a", inside=Tag("td", "players")), _LINK),
+    cells=by_class(text(), named_by=Tag("td", inside=_HEADER_ROW)),
+)
 _TABLE = record(
     parent_id=parent(attribute("id")),
     team=first(Tag("a", "team", inside=_HEADER_ROW), _LINK),
     header=first(_HEADER_ROW, each(Tag("td"), first_class())),
     rows=each(Tag("tr", after=Tag("tr")), _ROW),
 )
+_BLOCK = record(id=attribute("id"), tables=each(Tag("table"), _TABLE, most=2))
 _CONTENT = record(
     lead=first(Tag("div"), record(label=first_class())),
     box=first(Tag("div", "teamsBox"), _TEAMS_BOX),
     demo=first(Tag("a", "flexbox"), _LINK),
-    notes=each(Tag("div", "veto-box"), text()),
+    notes=each(Tag("div", "veto-box"), text(), most=2),
     detailed_stats=first(Tag("div", "matchstats"), holds(Tag(classes="stats-detailed-stats"))),
     holders=each(Tag("div", "mapholder"), _HOLDER),
     tabs=each(
         Tag("div", "dynamic-map-name-full", inside=Tag(classes="matchstats")), record(map=text(), id=attribute("id"))
     ),
-    blocks=each(Tag(id_suffix=_BLOCK_SUFFIX), record(id=attribute("id"), tables=each(Tag("table"), _TABLE))),
+    blocks=each(Tag(id_suffix=_BLOCK_SUFFIX), _BLOCK),
 )
 
 
@@ -213,6 +217,11 @@ def series_lines() -> Column:
     return F.try_element_at("scoreboards", F.lit(SERIES + _BLOCK_SUFFIX))
 
 
+def n_match_rows() -> Column:
+    """How many rows ``match_rows`` makes of a good parsed page."""
+    return F.array_size("played") + 1
+
+
 def match_rows(parsed: DataFrame, *keep: str) -> DataFrame:
     """Each good page's series row and map rows: the ``keep`` columns, then those of ``match_details``.
 

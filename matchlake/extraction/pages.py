@@ -11,6 +11,8 @@ SERVER_ERROR = "server_error"
 NOT_MATCH_PAGE = "not_match_page"
 MALFORMED = "malformed"
 
+FETCH_KEY = ["kind", "fetch_id"]
+
 # The ``kind`` of match pages, where they share a table with listing pages.
 MATCH = "match"
 
@@ -34,14 +36,12 @@ def any_null(*values: Column) -> Column:
     return F.array_contains(F.array(*map(F.isnull, values)), True)
 
 
-def rejections(parsed: DataFrame, *keep: str) -> DataFrame:
+def with_kind(pages: DataFrame) -> DataFrame:
+    """Listing pages as they are, or match pages with their ``kind``."""
+    return pages if "kind" in pages.columns else pages.withColumn("kind", F.lit(MATCH))
+
+
+def rejections(parsed: DataFrame) -> DataFrame:
     """``kind, fetch_id, batch, mid, reason`` for each parsed listing page or match page that is not good."""
-    is_match_page = "mid" in parsed.columns
-    return parsed.where(F.isnotnull("reason")).select(
-        F.lit(MATCH).alias("kind") if is_match_page else "kind",
-        "fetch_id",
-        "batch",
-        "mid" if is_match_page else F.lit(None).cast("string").alias("mid"),
-        "reason",
-        *keep,
-    )
+    mid = F.col("mid") if "mid" in parsed.columns else F.lit(None).cast("string").alias("mid")
+    return with_kind(parsed).where(F.isnotnull("reason")).select(*FETCH_KEY, "batch", mid, "reason")

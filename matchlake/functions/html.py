@@ -10,6 +10,8 @@ Each field is read for a whole batch of pages at once, on arrays of element posi
 import html
 import re
 from collections.abc import Callable, Iterator
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +22,8 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringT
 
 from matchlake.functions.text import WHITE_SPACE
 
-_PAGES_AT_ONCE = 256
+_BYTES_AT_ONCE = 2 << 20
+# Each page is read as the content of a root element. Roots are known by their places, so a page may hold such tags.
 _PAGE_START, _PAGE_END = b"<whole-page>", b"</whole-page>"
 # HTML's elements that take no end tag.
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -145,10 +148,23 @@ class _Pages:
 
         effects = np.array(effects, np.int8)[self.spelling]
         numbered = self.names.dictionary_encode().indices.to_numpy()[self.spelling] + 1
+        numbered[self.roots] = numbered[self.roots - 1] = len(names) + 1
         self.ends = _find_ends(numbered, effects, np.repeat(self.roots, np.diff(self.roots, append=len(starts))))
         self.elements = np.flatnonzero((effects >= 0) & np.array(names, bool)[self.spelling])
         self.element_spelling = self.spelling[self.elements]
 
+    @cached_property
+    def text(self) -> tuple[bytes, np.ndarray]:
+        """All text with entities decoded, and how many of its bytes come before each tag."""
+        escaped = pc.match_substring(self.text_after, "&")
+        decoded = pa.array(map(_unescape, self.text_after.filter(escaped).to_pylist()), pa.string())
+        pieces = pc.replace_with_mask(self.text_after, escaped, decoded)
+        whole = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), "")[0].as_buffer().to_pybytes()
+        return whole, np.append(0, np.cumsum(pc.binary_length(pieces)))
+
+    def page_of(self, elements: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.roots, elements, "right") - 1
+
     def find(self, tag: Tag) -> np.ndarray:
         """All elements that fit, in document order."""
         fits = np.array(pc.equal(self.names, tag.name)) if tag.name else np.ones(len(self.names), bool)
@@ -181,16 +197,21 @@ class Field(NamedTuple):
     type: DataType
     read: Callable[[_Pages, np.ndarray], pa.Array]
 
+    def read_once(self, pages: _Pages, elements: np.ndarray) -> pa.Array:
+        """Read each distinct element once. Those left open enclose each other, and so share their descendants."""
+        if (np.diff(elements) > 0).all():
+            return self.read(pages, elements)
+        distinct, places = np.unique(elements, return_inverse=True)
+        return self.read(pages, distinct).take(places)
+
 
 def text(strip: bool = True) -> Field:
     """All text inside the element, with entities decoded."""
 
     def read(pages: _Pages, elements: np.ndarray) -> pa.Array:
-        offsets, tags = _ranges(elements, pages.ends[elements])
-        pieces = pages.text_after.take(tags)
-        escaped = pc.match_substring(pieces, "&")
-        decoded = pa.array(map(_unescape, pieces.filter(escaped).to_pylist()), pa.string())
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, pc.replace_with_mask(pieces, escaped, decoded)), "")
+        whole, before = pages.text
+        spans = zip(before[elements].tolist(), before[pages.ends[elements]].tolist())
+        joined = pa.array([whole[start:stop] for start, stop in spans], pa.string())
         return pc.utf8_trim(joined, WHITE_SPACE) if strip else joined
 
     return Field(StringType(), read)
@@ -230,40 +251,54 @@ def holds(tag: Tag) -> Field:
     return Field(BooleanType(), read)
 
 
-def first(tag: Tag, field: Field) -> Field:
-    """A field of the first descendant that fits, or null."""
+def first(tag: Tag, field: Field, skip: int = 0) -> Field:
+    """A field of the first descendant that fits, after skipping some that do, or null."""
 
     def read(pages: _Pages, elements: np.ndarray) -> pa.Array:
         hits, starts, stops = pages.within(elements, tag)
-        found = starts < stops
-        return field.read(pages, hits[starts[found]]).take(pa.array(np.cumsum(found) - 1, mask=~found))
+        found = starts + skip < stops
+        return field.read_once(pages, hits[starts[found] + skip]).take(pa.array(np.cumsum(found) - 1, mask=~found))
 
     return Field(field.type, read)
 
 
-def each(tag: Tag, field: Field) -> Field:
-    """A field of every descendant that fits, in document order."""
+def each(tag: Tag, field: Field, most: int | None = None) -> Field:
+    """A field of every descendant that fits, or of the first ``most``, in document order."""
 
     def read(pages: _Pages, elements: np.ndarray) -> pa.Array:
         hits, starts, stops = pages.within(elements, tag)
-        offsets, enclosed = _ranges(starts, stops)
-        return pa.ListArray.from_arrays(offsets, field.read(pages, hits[enclosed]))
+        offsets, enclosed = _ranges(starts, stops if most is None else np.minimum(stops, starts + most))
+        return pa.ListArray.from_arrays(offsets, field.read_once(pages, hits[enclosed]))
 
     return Field(ArrayType(field.type), read)
 
 
-def by_class(field: Field) -> Field:
-    """A map from each class among the descendants to a field of the first descendant that has it."""
+def by_class(field: Field, named_by: Tag = Tag()) -> Field:
+    """A map from classes to a field of the first descendant that has each.
+
+    Only those classes are looked for that an element of the same page has which fits ``named_by``.
+    """
 
     def read(pages: _Pages, elements: np.ndarray) -> pa.Array:
-        hits, starts, stops = pages.within(elements, Tag())
-        descendants = hits[_ranges(starts, stops)[1]]
-        listed = pages.classes.take(pages.spelling[descendants])
-        names, bearers = listed.flatten(), np.array(pc.list_parent_indices(listed))
-        owners = np.repeat(np.arange(len(elements)), stops - starts)[bearers]
-        _, firsts = np.unique(owners * len(names) + names.dictionary_encode().indices, return_index=True)
-        offsets = np.searchsorted(owners[firsts], np.arange(len(elements) + 1))
-        return pa.MapArray.from_arrays(offsets, names.take(firsts), field.read(pages, descendants[bearers[firsts]]))
+        classes = pages.classes.flatten().dictionary_encode()
+        numbered, size = pa.ListArray.from_arrays(pages.classes.offsets, classes.indices), len(pages.ends)
+
+        def classes_of(bearers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            listed = numbered.take(pages.spelling[bearers])
+            return np.array(listed.flatten(), int), bearers[np.array(pc.list_parent_indices(listed), int)]
+
+        names, namers = classes_of(pages.find(named_by))
+        on_page, names = np.divmod(np.unique(pages.page_of(namers) * len(classes) + names), len(classes) or 1)
+        page = pages.page_of(elements)
+        offsets, asked = _ranges(np.searchsorted(on_page, page), np.searchsorted(on_page, page, "right"))
+        names, owners = names[asked], np.repeat(elements, np.diff(offsets))
+
+        borne, bearers = classes_of(pages.elements)
+        by_name = np.append(np.sort(borne * size + bearers), len(classes) * size)
+        nearest = by_name[np.searchsorted(by_name, names * size + owners, "right")] - names * size
+        found = nearest <= pages.ends[owners]
+        keys, values = classes.dictionary.take(names[found]), field.read_once(pages, nearest[found])
+        return pa.MapArray.from_arrays(np.append(0, np.cumsum(found))[offsets], keys, values)
 
     return Field(MapType(StringType(), field.type), read)
 
@@ -287,8 +322,9 @@ def from_html(pages: DataFrame, layout: Field, source: str = "html", target: str
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _PAGES_AT_ONCE):
-                some = batch.slice(start, _PAGES_AT_ONCE)
+            lots = np.cumsum(pc.binary_length(batch[source]).fill_null(0)) // _BYTES_AT_ONCE
+            for start, stop in pairwise([*np.flatnonzero(np.diff(lots, prepend=-1)), len(lots)]):
+                some = batch[start:stop]
                 parsed = _Pages(some[source])
                 yield some.drop_columns(source).append_column(target, layout.read(parsed, parsed.roots))
 

@@ -4,11 +4,11 @@ Setting the same thing aside again adds nothing, so a job may do it before it co
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchlake.extraction.listings import LISTING_KEY, broken_listings, listing_states, parse_listing_pages
 from matchlake.extraction.matches import parse_match_pages
-from matchlake.extraction.pages import rejections
+from matchlake.extraction.pages import FETCH_KEY, rejections, with_kind
+from matchlake.operators.joins import without_keys
 from matchlake.operators.rows import union_all
 from matchlake.sources.scratch import materialize
 from matchlake.sources.store import Store
@@ -17,26 +17,31 @@ REJECTED_PAGES = "rejected_pages"
 REJECTED_LISTINGS = "rejected_listings"
 QUARANTINE = "quarantine"
 
-_PAGE_KEY = ["kind", "fetch_id"]
-
 
 def set_aside_pages(store: Store, *parsed: DataFrame) -> None:
     """Record in ``rejected_pages`` which of the parsed pages are not good."""
-    store.append_new(REJECTED_PAGES, union_all(map(rejections, parsed)).distinct(), _PAGE_KEY)
+    store.append_new(REJECTED_PAGES, union_all(map(rejections, parsed)).distinct(), FETCH_KEY)
 
 
 def check_listings(store: Store, parsed: DataFrame) -> DataFrame:
-    """The states of the pages' listings. Those that are not whole are recorded in ``rejected_listings``."""
+    """The states of the pages' listings. Those that are not whole are recorded in ``rejected_listings``.
+
+    A listing that more pages have made whole since is struck from that table.
+    """
     states = materialize(listing_states(parsed))
-    store.append_new(REJECTED_LISTINGS, broken_listings(states), LISTING_KEY)
+    broken = broken_listings(states)
+    if store.has(REJECTED_LISTINGS):
+        broken = without_keys(store.read(REJECTED_LISTINGS), states, LISTING_KEY).unionByName(broken)
+    store.replace(REJECTED_LISTINGS, broken)
     return states
 
 
 def quarantine_pages(store: Store, listing_pages: DataFrame, match_pages: DataFrame) -> int:
-    """Copy the pages that are not good to ``quarantine``, with their ``html``, and return how many were new to it."""
-    parsed = [
-        parse(pages.withColumn("original", F.col("html")))
-        for parse, pages in ((parse_listing_pages, listing_pages), (parse_match_pages, match_pages))
-    ]
-    rejected = union_all(rejections(pages, "original") for pages in parsed)
-    return store.append_new(QUARANTINE, rejected.withColumnRenamed("original", "html"), _PAGE_KEY)
+    """Copy the pages that are not good to ``quarantine``, with their ``html``, and return how many were new to it.
+
+    The html of the few rejected pages is looked up afterwards, rather than carried through the parser for all.
+    """
+    parsed = [parse_listing_pages(listing_pages), parse_match_pages(match_pages)]
+    rejected = materialize(union_all(map(rejections, parsed)).distinct())
+    fetched = union_all(with_kind(pages).select(*FETCH_KEY, "html") for pages in (listing_pages, match_pages))
+    return store.append_new(QUARANTINE, rejected.join(fetched, FETCH_KEY), FETCH_KEY)
