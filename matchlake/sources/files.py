@@ -27,6 +27,11 @@ class Files:
         found = self._system.globStatus(self._path(pattern))
         return found[-1].getPath().getName() if found else None
 
+    def parquet_sizes(self, path: str) -> list[int]:
+        """The bytes of a Parquet file, or of each one directly in a folder."""
+        found = self._system.listStatus(self._path(path))
+        return [status.getLen() for status in found if not status.getPath().getName().startswith(("_", "."))]
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -48,7 +53,7 @@ class Files:
             raise OSError(f"could not rename {source} to {target}")
 
     def create_text(self, path: str, text: str) -> None:
-        """Create a file that must not exist yet. Readers see all of it or nothing."""
+        """Create a file that must not exist yet. Where renaming is atomic, readers see all of it or nothing."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         stream = self._system.create(self._path(draft), False)
         try:

@@ -3,7 +3,8 @@
 Every write goes to a new folder, ``<root>/<table>/<random name>``. It counts once a small JSON file in
 ``<root>/_commits`` lists it, and the newest of those files describes the whole store, including notes on
 how far each job has come. So a failed run leaves the old tables readable, progress is saved in the same
-step as the data, and nothing is ever overwritten or removed. One writer at a time is assumed.
+step as the data, and nothing is ever overwritten. One writer at a time is assumed, and a file system
+on which renaming a file is atomic.
 
 A table that no commit lists is looked for at ``<root>/<table>.parquet``, which makes any folder of
 dumped tables a store.
@@ -11,23 +12,30 @@ dumped tables a store.
 
 import copy
 import json
+import math
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from functools import reduce
 from itertools import groupby
 from posixpath import basename, dirname
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake.operators.joins import without_keys
+from matchlake.operators.rows import keep_last
 from matchlake.schemas import SCHEMAS
 from matchlake.sources.files import Files
 from matchlake.sources.scratch import observed
 
+FILE_BYTES = 128 << 20
+
+# A table that has been added to this often is consolidated, which keeps commits small and scans short.
+MOST_ADDITIONS = 32
+
 
 class Store:
     """The tables in a folder as of the moment it was opened, and as changed through this object since."""
@@ -37,6 +45,7 @@ class Store:
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
         self._in_transaction = False
+        self._written: list[tuple[str, str]] = []
         self._state: dict[str, Any] = {"version": 0, "tables": {}, "notes": {}}
         if newest := self._files.last_name(f"{self.root}/_commits/*.json"):
             self._state = json.loads(self._files.read_text(f"{self.root}/_commits/{newest}"))
@@ -51,18 +60,35 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """The paths that make up a table now. Any other folder of the table is history and may be expired."""
-        return [part if ":/" in part else f"{self.root}/{part}" for part in self._parts(name)]
+        return list(map(self._path, self._parts(name)))
+
+    def n_files(self, name: str) -> int:
+        """The number of Parquet files that make up a table now."""
+        return sum(len(self._files.parquet_sizes(folder)) for folder in self.folders(name))
 
-    def read(self, name: str) -> DataFrame:
-        """A table, with its declared schema or the one it was written with. Later changes do not affect it."""
-        folders, table = self.folders(name), self._state["tables"].get(name)
+    def additions(self, name: str) -> int:
+        """How often rows have been added to a table since it was last replaced or consolidated."""
+        return self._entry(name).get("additions", 0)
+
+    def read(self, name: str, slices: Collection[Any] | None = None) -> DataFrame:
+        """A table, with its declared schema or the one it was written with. Later changes do not affect it.
+
+        Of a table with a folder per value of a column, only those of the values in ``slices`` are opened, if given.
+        """
+        folders, table = self.folders(name), self._entry(name)
         if not (table or folders):
             raise FileNotFoundError(f"there is no table {name!r} in {self.root}")
-        schema = SCHEMAS.get(name) or StructType.fromJson(table["schema"])
-        if not (table and table["sliced"] and folders):
-            return self.spark.read.schema(schema).parquet(*folders)
+        if slices is not None:
+            wanted = set(map(str, slices))
+            folders = [folder for folder in folders if folder.rpartition("=")[2] in wanted]
+        if key := table.get("superseded_by"):
+            n_base = len(folders) - table["additions"]
+            base, newer = (self._reader(name).parquet(*some) for some in (folders[:n_base], folders[n_base:]))
+            return without_keys(base, newer, key).unionByName(keep_last(newer, [key], ["row_no"]))
+        if not (table.get("sliced") and folders):
+            return self._reader(name).parquet(*folders)
         writes = [
-            self.spark.read.schema(schema).option("basePath", base).parquet(*slices)
+            self._reader(name).option("basePath", base).parquet(*slices)
             for base, slices in groupby(sorted(folders), dirname)
         ]
         return reduce(DataFrame.unionByName, writes)
@@ -108,13 +134,55 @@ class Store:
         rows, written = observed(rows, n=F.count("*"))
         part = self._write(name, rows)
         if written.get["n"] or not self.has(name):
-            self._list(name, rows.schema, [*self._parts(name), part])
+            self._add(name, rows.schema, part)
         return written.get["n"]
 
     def append_new(self, name: str, rows: DataFrame, keys: list[str]) -> int:
         """Add the rows whose keys are not stored yet, so that doing it twice does no harm."""
         return self.append(name, without_keys(rows, self.read(name), keys) if self.has(name) else rows)
 
+    def stage(self, name: str, rows: DataFrame, column: str, key: str | None = None) -> Callable[[Any], None]:
+        """Write rows in one job, and return a function that adds to the table those with a given value of a column.
+
+        The column is not stored. With a ``key``, added rows supersede those of their key: the table's own, and added
+        ones with a lower ``row_no``. That is settled when the table is read, so an update costs only what it holds.
+        """
+        write = self._write(name, rows, column)
+        written = set(self._files.names(f"{self.root}/{write}/{column}=*"))
+
+        def add(value: Any) -> None:
+            if (folder := f"{column}={value}") in written:
+                self._add(name, rows.drop(column).schema, f"{write}/{folder}", key)
+
+        return add
+
+    def consolidate(self, name: str, file_bytes: int = FILE_BYTES) -> None:
+        """Merge what has been added to a table into files of about ``file_bytes``, without changing its rows.
+
+        Folders whose files are half that size already stay as they are, unless added rows supersede theirs.
+        """
+        if not self.additions(name):
+            return
+        supersedes = self._entry(name)["superseded_by"]
+        sizes = {part: self._files.parquet_sizes(self._path(part)) for part in self._parts(name)}
+        loose = [part for part, each in sizes.items() if supersedes or 2 * sum(each) < file_bytes * len(each)]
+        rows = self.read(name) if supersedes else self._reader(name).parquet(*map(self._path, loose))
+        n_files = math.ceil(sum(sum(sizes[part]) for part in loose) / file_bytes)
+        merged = [self._write(name, rows.repartition(n_files))] if loose else []
+        self._list(name, rows.schema, [part for part in sizes if part not in loose] + merged)
+
+    def free_replaced(self) -> None:
+        """Remove the folders that were written through this object and that the last commit no longer lists.
+
+        Tables read before may need them. What earlier runs wrote is never removed here.
+        """
+        if self._in_transaction:
+            raise RuntimeError("folders are still in force until the transaction is committed")
+        for name, write in list(self._written):
+            if not any(write in (part, dirname(part)) for part in self._parts(name)):
+                self._files.remove(self._path(write))
+                self._written.remove((name, write))
+
     def replace_slices(self, name: str, rows: DataFrame, column: str, values: Collection[Any] | None = None) -> None:
         """Write a table with a folder per value of a column. Given ``values``, all other folders stay as they are."""
         write = self._write(name, rows, column)
@@ -132,9 +200,19 @@ class Store:
             for name in names:
                 if not self.has(name):
                     shared = [path if ":/" in path else other._files.absolute(path) for path in other.folders(name)]
-                    self._list(name, other.read(name).schema, shared)
+                    layout = {key: value for key, value in other._entry(name).items() if key not in ("schema", "parts")}
+                    self._list(name, other.read(name).schema, shared, **layout)
         return self
 
+    def _entry(self, name: str) -> dict[str, Any]:
+        return self._state["tables"].get(name, {})
+
+    def _path(self, part: str) -> str:
+        return part if ":/" in part else f"{self.root}/{part}"
+
+    def _reader(self, name: str) -> DataFrameReader:
+        return self.spark.read.schema(SCHEMAS.get(name) or StructType.fromJson(self._entry(name)["schema"]))
+
     def _parts(self, name: str) -> list[str]:
         if name in self._state["tables"]:
             return self._state["tables"][name]["parts"]
@@ -143,8 +221,15 @@ class Store:
     def _write(self, name: str, rows: DataFrame, sliced_by: str | None = None) -> str:
         folder = self.new_folder(name)
         rows.write.parquet(folder, partitionBy=sliced_by)
-        return folder.removeprefix(f"{self.root}/")
+        self._written.append((name, write := folder.removeprefix(f"{self.root}/")))
+        return write
+
+    def _add(self, name: str, schema: StructType, part: str, key: str | None = None) -> None:
+        with self.transaction():
+            if self.additions(name) >= MOST_ADDITIONS or self._entry(name).get("superseded_by") != key:
+                self.consolidate(name)
+            self._list(name, schema, [*self._parts(name), part], additions=self.additions(name) + 1, superseded_by=key)
 
-    def _list(self, name: str, schema: StructType, parts: list[str], sliced: bool = False) -> None:
+    def _list(self, name: str, schema: StructType, parts: list[str], **layout: Any) -> None:
         with self.transaction():
-            self._state["tables"][name] = {"schema": schema.jsonValue(), "parts": parts, "sliced": sliced}
+            self._state["tables"][name] = {"schema": schema.jsonValue(), "parts": parts, **layout}

@@ -37,9 +37,6 @@ def read_pages(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spread(spark.read.schema(SCHEMAS[name]).parquet(path))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_delivery: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The rows of a table as a stream, from the Parquet files that appear in a folder."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_delivery:
-        reader = reader.option("maxFilesPerTrigger", files_per_delivery)
-    return reader.parquet(folder)
+    return spark.readStream.schema(SCHEMAS[name]).parquet(folder)

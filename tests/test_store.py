@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from matchlake.sources.scratch import materialize, shared_folder, temporary_steps
+from matchlake.plans.consolidation import consolidate_table
+from matchlake.sources.scratch import LOCAL_FOLDER_VARIABLE, materialize, shared_folder, temporary_steps
 from matchlake.sources.store import Store
 from tests.support.compare import files_below, values_of
 from tests.support.made_up import frame, result, write_tables
@@ -92,7 +93,61 @@ def test_temporary_steps_remove_only_what_was_made_inside(spark):
     assert files_below(shared) == before
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_only_a_local_session_may_name_its_folder_in_the_environment(monkeypatch):
+    def session(master: str) -> SimpleNamespace:
+        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "/scratch")
+    assert shared_folder(session("local[2]")) == "/scratch"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session("yarn"))
+    monkeypatch.delenv(LOCAL_FOLDER_VARIABLE)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session("local[2]"))
+
+
+def test_staged_rows_supersede_by_key_once_they_are_added(spark, store, tmp_path):
+    store.replace("names", spark.createDataFrame([(0, "a"), (1, "b")], "row_no long, key string"))
+    updates = spark.createDataFrame([(2, "b", 1), (3, "c", 1), (4, "c", 2)], "row_no long, key string, batch long")
+    add = store.stage("names", updates, "batch", key="key")
+    assert values_of(store.read("names")) == [(0, "a"), (1, "b")]
+    for batch in 1, 2, 3:
+        add(batch)
+    copy = Store(spark, str(tmp_path / "copy")).start_from(reopened(store), "names")
+    store.consolidate("names")
+    assert values_of(copy.read("names")) == values_of(store.read("names")) == [(0, "a"), (2, "b"), (4, "c")]
+
+
+def test_consolidation_frees_only_its_own_folders_and_never_repeats_itself(spark, store):
+    reopened(store).append("numbers", spark.range(2, numPartitions=2))
+    store = reopened(store)
+    (older,) = store.folders("numbers")
+    store.append("numbers", spark.range(3, numPartitions=3))
+    assert consolidate_table(store, "numbers") == ("numbers", 5, 5, 1, 5)
+    assert set(map(str, Path(store.root).glob("numbers/*"))) == {older, *store.folders("numbers")}
+    before = files_below(store.root)
+    assert consolidate_table(reopened(store), "numbers") == ("numbers", 1, 5, 1, 5)
+    assert files_below(store.root) == before
+
+
+def test_a_failed_consolidation_leaves_the_table_as_it_was(spark, store):
+    store.append("numbers", spark.range(2))
+    reopened(store).set_note("another writer", 1)
+    with pytest.raises(FileExistsError):
+        consolidate_table(store, "numbers")
+    assert values_of(reopened(store).read("numbers")) == [(0,), (1,)]
+
+
+def test_large_files_are_not_merged_again(spark, store):
+    for size in 20_000, 1, 1:
+        store.append("numbers", spark.range(size, numPartitions=1))
+    large = store.folders("numbers")[0]
+    store.consolidate("numbers", file_bytes=50_000)
+    assert (store.folders("numbers")[0], store.n_files("numbers"), store.read("numbers").count()) == (large, 2, 20_002)
+
+
+def test_a_table_that_is_often_appended_to_is_consolidated_on_the_way(spark, store, monkeypatch):
+    monkeypatch.setattr("matchlake.sources.store.MOST_ADDITIONS", 3)
+    for _ in range(7):
+        store.append("numbers", spark.range(1))
+    assert (len(store.folders("numbers")), store.read("numbers").count()) == (2, 7)
