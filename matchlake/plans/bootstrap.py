@@ -13,15 +13,15 @@ from matchlake.operators.joins import with_keys
 from matchlake.operators.rows import keep_last
 from matchlake.operators.sequences import numbered
 from matchlake.plans.quarantine import check_listings, set_aside_pages
-from matchlake.plans.refresh import batches_of, mark_applied
+from matchlake.plans.refresh import SEEN_FETCHES, batches_of, fetches_of
 from matchlake.plans.steps import concurrently
-from matchlake.plans.updates import drop_blocked
+from matchlake.plans.updates import drop_blocked, mark_changed
 from matchlake.schemas import DETAIL_COLUMNS
 from matchlake.sources.archive import read_archive
 from matchlake.sources.records import read_records
 from matchlake.sources.scratch import materialize, observed
 from matchlake.sources.store import Store
-from matchlake.website import DETAILS, LISTING_KINDS, RESULTS, STORED_TABLES, ListingKind
+from matchlake.website import DETAILS, LISTING_KINDS, RESULTS, ListingKind
 
 ARCHIVED_RESULTS = "archived_results"
 REJECTED_FILES = "rejected_files"
@@ -49,8 +49,9 @@ def bootstrap(store: Store, listing_pages: DataFrame, match_pages: DataFrame, bl
         concurrently(store.spark, [partial(_build_list, store, kind, entries[kind], blocked) for kind in entries])
         kept = store.read(RESULTS.table).select(F.col(RESULTS.key).alias("mid"))
         store.replace(DETAILS, match_rows(with_keys(chosen_pages(detailed), kept, "mid")))
-        for table in STORED_TABLES:
-            mark_applied(store, table, newest)
+        store.replace(SEEN_FETCHES, fetches_of(listed, detailed))
+        for kind in LISTING_KINDS:
+            mark_changed(store, kind.table, newest)
 
 
 def backfill_from_archive(store: Store, archive: str) -> DataFrame:

@@ -1,64 +1,97 @@
 """The periodic update: applying crawl runs to the stored tables, one batch after the other.
 
 All waiting pages are parsed in one pass. Each batch is then one commit that holds the changed tables, the batch's
-rows in ``run_log`` and a note of the batch, so a restart goes on after the last finished batch.
+rows in ``run_log`` and its fetches in ``seen_fetches``, so a restart goes on after the last finished batch.
+
+A refresh may run while a crawl is still writing. When more pages of a batch turn up, the batch is applied again with
+them. Only if a later batch has changed the list by then could they undo a correction; they are set aside as ``late``.
 """
 
 import logging
 from collections.abc import Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.extraction.listings import parse_listing_pages, whole_entries
+from matchlake.extraction.listings import of_kinds, parse_listing_pages, whole_entries
 from matchlake.extraction.matches import parse_match_pages
+from matchlake.extraction.pages import FETCH_KEY, with_kind
 from matchlake.operators.rows import union_all
 from matchlake.plans.quarantine import check_listings, set_aside_pages
 from matchlake.plans.steps import concurrently
-from matchlake.plans.updates import DetailsUpdate, ListUpdate
-from matchlake.sources.scratch import materialize, small_table
+from matchlake.plans.updates import DetailsUpdate, ListUpdate, last_batch
+from matchlake.sources.scratch import materialize, materialize_measured, small_table
 from matchlake.sources.store import Store
 from matchlake.sources.tables import blocked_ids, read_pages
-from matchlake.website import LISTING_KINDS, RESULTS, STORED_TABLES, ListingKind
+from matchlake.website import LISTING_KINDS, RESULTS, ListingKind, by_kind
 
 RUN_LOG = "run_log"
-_RUN_LOG_SCHEMA = "batch long, table_name string, new_rows long, n_rows long, n_ids long"
+SEEN_FETCHES = "seen_fetches"
+LATE = "late"
+_RUN_LOG_SCHEMA = "batch long, table_name string, new_rows long, n_rows long, n_ids long, store_version long"
 
 log = logging.getLogger(__name__)
 
 
-def last_batch(store: Store, table: str) -> int | None:
-    """The last batch that has been applied to a table."""
-    return store.note(f"{table}.last_batch")
-
+def batches_of(*pages: DataFrame) -> list[int]:
+    """The crawl runs that the pages come from, in order."""
+    return sorted(union_all(some.select("batch") for some in pages).select(F.collect_set("batch")).first()[0])
 
-def mark_applied(store: Store, table: str, batch: int | None) -> None:
-    """Note that a table holds everything up to and including a batch."""
-    store.set_note(f"{table}.last_batch", batch)
 
+def fetches_of(*pages: DataFrame) -> DataFrame:
+    """``kind, fetch_id, batch`` of listing pages and match pages."""
+    return union_all(with_kind(some).select(*FETCH_KEY, "batch") for some in pages)
 
-def unapplied(rows: DataFrame, store: Store, tables: Sequence[str] = STORED_TABLES) -> DataFrame:
-    """The rows of the batches that at least one of the tables still lacks."""
-    applied = [last_batch(store, table) for table in tables]
-    return rows if None in applied else rows.where(F.col("batch") > min(applied))
 
+def _is_late(store: Store) -> Column:
+    """Whether a page is a listing page from before the last batch that has changed its list."""
+    newest = by_kind(lambda kind: F.lit(last_batch(store, kind.table)).cast("long"))
+    return (F.col("batch") < newest).eqNullSafe(True)
 
-def batches_of(*pages: DataFrame) -> list[int]:
-    """The crawl runs that the pages come from, in order."""
-    return sorted(union_all(some.select("batch") for some in pages).select(F.collect_set("batch")).first()[0])
 
+def due_pages(store: Store, *pages: DataFrame) -> list[DataFrame]:
+    """What a refresh must look at of some listing pages and, if given after them, match pages.
 
-def _apply_batch(store: Store, updates: Sequence[ListUpdate | DetailsUpdate], batch: int) -> None:
-    due = [update for update in updates if (applied := last_batch(store, update.table)) is None or applied < batch]
-    with store.transaction():
-        concurrently(store.spark, [partial(update.write, batch) for update in due if batch in update.new_rows])
-        entries = [(batch, update.table, update.new_rows.get(batch, 0), update.n_rows, update.n_ids) for update in due]
-        store.append(RUN_LOG, small_table(store.spark, entries, _RUN_LOG_SCHEMA))
-        for update in due:
-            mark_applied(store, update.table, batch)
-    for entry in entries:
-        log.info("batch %d: %s has %d new rows, and now %d rows with %d keys", *entry)
+    That is every batch with a page that no refresh has seen, whole, because more pages can complete a listing and so
+    list a match. Of a batch that is late it is the unseen pages alone.
+    """
+    if not store.has(SEEN_FETCHES):
+        return list(pages)
+    due, batches, late = [], [], _is_late(store)
+    for some in map(with_kind, pages):
+        unseen, found = materialize_measured(
+            fetches_of(some).join(store.read(SEEN_FETCHES), FETCH_KEY, "anti"),
+            batches=F.collect_set("batch"),
+            late=F.count_if(late),
+        )
+        batches += found["batches"]
+        touched = some.where(F.col("batch").isin(batches))
+        stragglers = touched.where(late & F.lit(found["late"] > 0)).join(unseen, FETCH_KEY, "semi")
+        due.append(touched.where(~late).unionByName(stragglers))
+    return due
+
+
+def _apply_batches(
+    store: Store, updates: Sequence[ListUpdate | DetailsUpdate], fetches: DataFrame, batches: list[int]
+) -> None:
+    entries = [
+        (batch, update.table, update.new_rows.get(batch, 0), *update.size_after(batch), store.version)
+        for batch in batches
+        for update in updates
+    ]
+    records = {RUN_LOG: small_table(store.spark, entries, _RUN_LOG_SCHEMA), SEEN_FETCHES: fetches.hint("rebalance")}
+    writes = [partial(store.stage, name, rows.withColumn("of", F.col("batch")), "of") for name, rows in records.items()]
+    add_log, add_fetches, *_ = concurrently(store.spark, [*writes, *(update.stage for update in updates)])
+    for batch, logged in groupby(entries, itemgetter(0)):
+        with store.transaction():
+            concurrently(store.spark, [partial(update.write, batch) for update in updates if batch in update.new_rows])
+            add_log(batch)
+            add_fetches(batch)
+        for entry in logged:
+            log.info("batch %d: %s has %d new rows, and now %d rows with %d keys", *entry[:-1])
 
 
 def apply_pages(
@@ -68,27 +101,34 @@ def apply_pages(
     match_pages: DataFrame | None,
     kinds: tuple[ListingKind, ...] = LISTING_KINDS,
 ) -> None:
-    """Apply parsed and materialised pages, batch by batch: to the lists of the given kinds, then to the details."""
-    pages = [listing_pages] if match_pages is None else [listing_pages, match_pages]
+    """Apply ``due_pages``, parsed and materialised: to the lists of the given kinds, then to the details."""
+    late = _is_late(store)
+    in_time = listing_pages.where(~late)
+    pages = [listing_pages.withColumn("reason", F.coalesce("reason", F.when(late, LATE)))]
+    pages += [] if match_pages is None else [match_pages]
     if not (batches := batches_of(*pages)):
         return
     with store.transaction():
-        checks = [partial(check_listings, store, listing_pages), partial(set_aside_pages, store, *pages)]
+        checks = [partial(check_listings, store, in_time), partial(set_aside_pages, store, *pages)]
         states, _ = concurrently(store.spark, checks)
 
     def plan(kind: ListingKind) -> ListUpdate:
-        entries = whole_entries(unapplied(listing_pages, store, [kind.table]), states, kind)
-        return ListUpdate(store, kind, entries, blocked)
+        return ListUpdate(store, kind, whole_entries(in_time, states, kind), blocked)
 
     lists = dict(zip(kinds, concurrently(store.spark, [partial(plan, kind) for kind in kinds])))
     details = [] if match_pages is None else [DetailsUpdate(store, match_pages, lists[RESULTS])]
-    for batch in batches:
-        _apply_batch(store, [*lists.values(), *details], batch)
+    _apply_batches(store, [*lists.values(), *details], fetches_of(*pages), batches)
 
 
 def run_log(store: Store) -> DataFrame:
-    """Per applied batch and table: its ``new_rows``, and the table's rows and distinct keys afterwards."""
-    return store.read(RUN_LOG) if store.has(RUN_LOG) else small_table(store.spark, [], _RUN_LOG_SCHEMA)
+    """Per applied batch and table: its ``new_rows``, and the table's rows and distinct keys afterwards.
+
+    For a batch that came in parts, the sizes are those after the last part with new rows, or else after the first.
+    """
+    parts = store.read(RUN_LOG) if store.has(RUN_LOG) else small_table(store.spark, [], _RUN_LOG_SCHEMA)
+    weight = F.when(F.col("new_rows") > 0, 1).otherwise(-1) * F.col("store_version")
+    sizes = [F.max_by(size, weight).alias(size) for size in ("n_rows", "n_ids")]
+    return parts.groupBy("batch", "table_name").agg(F.sum("new_rows").alias("new_rows"), *sizes)
 
 
 def refresh_list(store: Store, kind: ListingKind, pages: DataFrame, blocked: DataFrame) -> None:
@@ -96,16 +136,15 @@ def refresh_list(store: Store, kind: ListingKind, pages: DataFrame, blocked: Dat
 
     A batch without a new key leaves the table unwritten, even if it corrects stored rows.
     """
-    parsed = materialize(parse_listing_pages(unapplied(pages, store, [kind.table]), (kind,)))
-    apply_pages(store, blocked, parsed, match_pages=None, kinds=(kind,))
+    (due,) = due_pages(store, of_kinds(pages, (kind,)))
+    apply_pages(store, blocked, materialize(parse_listing_pages(due, (kind,))), match_pages=None, kinds=(kind,))
 
 
 def refresh_all(spark: SparkSession, listing_pages: str, match_pages: str, store_folder: str) -> DataFrame:
     """Bring all three tables of a store up to date from two folders of pages, and return the run log."""
     store = Store(spark, store_folder)
-    parsed = [
-        parse_listing_pages(unapplied(read_pages(spark, listing_pages, "listing_pages"), store)),
-        parse_match_pages(unapplied(read_pages(spark, match_pages, "match_pages"), store)),
-    ]
+    listed = of_kinds(read_pages(spark, listing_pages, "listing_pages"))
+    listed, detailed = due_pages(store, listed, read_pages(spark, match_pages, "match_pages"))
+    parsed = [parse_listing_pages(listed), parse_match_pages(detailed)]
     apply_pages(store, blocked_ids(store), *concurrently(spark, [partial(materialize, pages) for pages in parsed]))
     return run_log(store)

@@ -1,20 +1,38 @@
 """What a series of crawl batches does to each stored table.
 
 Whether a batch changes a table depends on the batches before it, but only through which keys they bring. So the
-effect of all waiting batches is worked out in one pass over the stored keys, and applying a batch is just a write.
+effect of all waiting batches is worked out in one pass over the stored keys, and their rows are written in one job.
+Applying a batch then only takes listing its files in a commit.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.extraction.listings import ARRIVAL_ORDER
-from matchlake.extraction.matches import chosen_pages, match_rows
+from matchlake.extraction.matches import chosen_pages, match_rows, n_match_rows
 from matchlake.operators.joins import skew_join, without_keys
 from matchlake.operators.rows import keep_last, union_all
 from matchlake.operators.sequences import in_sequence
+from matchlake.plans.steps import concurrently
 from matchlake.sources.scratch import materialize, materialize_measured
-from matchlake.sources.store import Store
-from matchlake.website import DETAILS, ListingKind
+from matchlake.sources.store import MOST_ADDITIONS, Store
+from matchlake.website import DETAILS, RESULTS, ListingKind
+
+# The batches in which refreshes have added and purged each result. Match pages that lag behind are judged by it.
+RESULT_LIFETIMES = "result_lifetimes"
+
+
+def last_batch(store: Store, table: str) -> int | None:
+    """The last batch that has changed the results or tournaments."""
+    return store.note(f"{table}.last_batch")
+
+
+def mark_changed(store: Store, table: str, batch: int | None) -> None:
+    """Note the last batch that has changed the results or tournaments."""
+    store.set_note(f"{table}.last_batch", batch)
 
 
 def blocked_keys(blocked: DataFrame, kind: ListingKind) -> DataFrame:
@@ -40,8 +58,8 @@ def upsert(stored: DataFrame, update: DataFrame, kind: ListingKind, blocked: Dat
 class ListUpdate:
     """The entries of whole listings, waiting to be applied to the stored results or tournaments.
 
-    ``new_rows`` counts, per batch, the entries whose key the table will lack when the batch's turn comes. Only a
-    batch that has some is to be written. ``n_rows`` and ``n_ids`` follow the table's size.
+    ``new_rows`` counts, for each batch that is to be written, the entries whose key the table will lack when its turn
+    comes. A batch is written if it has some, or if an earlier part of it has been.
     """
 
     def __init__(self, store: Store, kind: ListingKind, entries: DataFrame, blocked: DataFrame):
@@ -50,51 +68,98 @@ class ListUpdate:
         entries = in_sequence(entries, ARRIVAL_ORDER, "arrival")
         sightings = [
             store.read(kind.table).select(kind.key, "row_no"),
-            entries.select(kind.key, "batch"),
+            entries.select(kind.key, "batch", "arrival"),
             blocked_keys(blocked, kind).withColumn("blocked", F.lit(True)),
         ]
         keys = union_all(sightings).groupBy(kind.key).agg(
             F.count("row_no").alias("stored_rows"),
             F.max("row_no").alias("last_row"),
             F.min("batch").alias("first_batch"),
+            F.min("arrival").alias("first_arrival"),
             (F.count("blocked") > 0).alias("blocked"),
         )
         self._keys, stored = materialize_measured(
             keys.withColumn("stored", F.col("stored_rows") > 0),
             rows=F.sum("stored_rows"),
             ids=F.count_if("stored"),
+            allowed=F.count_if(F.col("stored") & ~F.col("blocked")),
             last_row=F.max("last_row"),
         )
         self._entries = entries.withColumn("row_no", F.col("arrival") + (stored["last_row"] or 0) + 1)
-        self.n_rows, self.n_ids = stored["rows"] or 0, stored["ids"]
-        self.new_rows = self._count_new_rows()
-
-    def _count_new_rows(self) -> dict[int, int]:
-        """A key that is not stored is new in the first batch that has it, or in every batch if it is blocked.
-
-        A blocked key that is stored goes with the first write, and counts as new from then on.
+        self._stored_size = stored["rows"] or 0, stored["ids"]
+        self.new_rows, self._sizes = self._count(stored["allowed"])
+        self._first_written = min(self.new_rows, default=None)
+        # Only the first write can be a rewrite: to drop repeated and blocked keys, or to merge earlier updates.
+        crowded = store.additions(kind.table) + len(self.new_rows) > MOST_ADDITIONS
+        self._rewritten_in = self._first_written if crowded or self._stored_size[0] > stored["allowed"] else None
+        self._staged: list[Callable[[int], None]] = []
+
+    def _count(self, size: int) -> tuple[dict[int, int], dict[int, int]]:
+        """Per batch to be written, its new rows and the table's size afterwards, given the stored keys that stay.
+
+        A key that is not stored is new in the first batch that has it, or in every batch if it is blocked. A blocked
+        key that is stored goes with the first write, and counts as new from then on.
         """
         stored, blocked = F.col("stored"), F.col("blocked")
-        unstored = ~stored & (blocked | (F.col("batch") == F.col("first_batch")))
         per_batch = skew_join(self._entries, self._keys, self._kind.key).groupBy("batch")
-        new_rows = {}
-        for batch, new, purged in sorted(per_batch.agg(F.count_if(unstored), F.count_if(stored & blocked)).collect()):
-            if count := (new + purged if new_rows else new):
-                new_rows[batch] = count
-        return new_rows
+        counts = per_batch.agg(
+            F.count_if(~stored & (blocked | (F.col("batch") == F.col("first_batch")))),
+            F.count_if(stored & blocked),
+            F.count_if(~stored & ~blocked & (F.col("arrival") == F.col("first_arrival"))),
+        )
+        new_rows, sizes = {}, {}
+        for batch, new, purged, added in sorted(counts.collect()):
+            count, size = new + purged if new_rows else new, size + added
+            if count or batch == last_batch(self._store, self.table):
+                new_rows[batch], sizes[batch] = count, size
+        return new_rows, sizes
+
+    def _lifetimes(self) -> DataFrame:
+        """Per key that is stored or will be: the batch that is to add it, and the one that is to purge it, or null."""
+        stored, blocked = F.col("stored"), F.col("blocked")
+        return self._keys.where(stored | ~blocked).select(
+            self._kind.key,
+            F.when(~stored, F.col("first_batch")).alias("added_in"),
+            F.when(blocked, F.lit(self._first_written)).cast("long").alias("purged_in"),
+        )
+
+    def size_after(self, batch: int) -> tuple[int, int]:
+        """The rows and distinct keys that the table will have after a batch."""
+        written = [size for other, size in self._sizes.items() if other <= batch]
+        return (written[-1], written[-1]) if written else self._stored_size
+
+    def stage(self) -> None:
+        """Write the rows of all batches, without putting any into force."""
+        if not self.new_rows:
+            return
+        kind, store = self._kind, self._store
+        added_on = self._entries.where(F.col("batch").isin(list(self.new_rows.keys() - {self._rewritten_in})))
+        added_on = drop_blocked(added_on, kind, self._blocked).select("batch", "row_no", *kind.fields)
+        writes = [partial(store.stage, self.table, added_on, "batch", kind.key)]
+        if kind == RESULTS:
+            changes = self._lifetimes().withColumn("batch", F.coalesce("added_in", "purged_in")).dropna(subset="batch")
+            writes.append(partial(store.stage, RESULT_LIFETIMES, changes, "batch"))
+        self._staged = concurrently(store.spark, writes)
 
     def listed_by_then(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose key the table will hold once their own ``batch`` has been applied."""
-        stored, batch = F.col("stored"), F.col("batch")
-        unwritten = batch < min(self.new_rows) if self.new_rows else F.lit(True)
-        held = F.when(F.col("blocked"), stored & unwritten).otherwise(stored | (F.col("first_batch") <= batch))
-        return skew_join(rows, self._keys.withColumnRenamed(self._kind.key, key), key).where(held).select(rows.columns)
+        """The rows whose key the results held, or will hold, right after their own ``batch``."""
+        lifetimes = self._lifetimes()
+        if self._store.has(RESULT_LIFETIMES):
+            lifetimes = lifetimes.unionByName(self._store.read(RESULT_LIFETIMES)).groupBy(self._kind.key)
+            lifetimes = lifetimes.agg(*(F.max(change).alias(change) for change in ("added_in", "purged_in")))
+        batch, added, purged = F.col("batch"), F.col("added_in"), F.col("purged_in")
+        absent = (batch < added) | ((batch >= purged) & (added.isNull() | (added <= purged)))
+        dated = skew_join(rows, lifetimes.withColumnRenamed(self._kind.key, key), key)
+        return dated.where(~absent.eqNullSafe(True)).select(rows.columns)
 
     def write(self, batch: int) -> None:
-        """Merge all of a batch's entries into the table, corrections included."""
-        update = self._entries.where(F.col("batch") == batch)
-        merged = upsert(self._store.read(self.table), update, self._kind, self._blocked)
-        self.n_rows = self.n_ids = self._store.replace(self.table, merged)
+        """Put all of a batch's entries into force, corrections included."""
+        if batch == self._rewritten_in:
+            update = self._entries.where(F.col("batch") == batch)
+            self._store.replace(self.table, upsert(self._store.read(self.table), update, self._kind, self._blocked))
+        for add in self._staged:
+            add(batch)
+        mark_changed(self._store, self.table, batch)
 
 
 class DetailsUpdate:
@@ -110,14 +175,24 @@ class DetailsUpdate:
         mids, stored = materialize_measured(
             store.read(DETAILS).groupBy("mid").count(), rows=F.sum("count"), ids=F.count("*")
         )
-        chosen = without_keys(chosen_pages(results.listed_by_then(parsed, "mid")), mids, "mid")
-        self._rows = materialize(match_rows(chosen, "batch", "pos"), sliced_by="batch")
-        counts = self._rows.groupBy("batch").agg(F.count("*"), F.count_if(F.col("pos") == 0)).collect()
+        self._stored_size = stored["rows"] or 0, stored["ids"]
+        self._chosen = materialize(without_keys(chosen_pages(results.listed_by_then(parsed, "mid")), mids, "mid"))
+        counts = self._chosen.groupBy("batch").agg(F.sum(n_match_rows()), F.count("*")).collect()
         self._new_ids = {batch: matches for batch, _, matches in counts}
-        self.n_rows, self.n_ids = stored["rows"] or 0, stored["ids"]
         self.new_rows = {batch: rows for batch, rows, _ in counts}
+        self._staged: list[Callable[[int], None]] = []
+
+    def size_after(self, batch: int) -> tuple[int, int]:
+        """The rows and distinct matches that the table will have after a batch."""
+        rows, ids = (sum(n for other, n in new.items() if other <= batch) for new in (self.new_rows, self._new_ids))
+        return self._stored_size[0] + rows, self._stored_size[1] + ids
+
+    def stage(self) -> None:
+        """Write the rows of all batches, without putting any into force."""
+        if self.new_rows:
+            self._staged = [self._store.stage(DETAILS, match_rows(self._chosen, "batch"), "batch")]
 
     def write(self, batch: int) -> None:
         """Append a batch's matches."""
-        self.n_rows += self._store.append(DETAILS, self._rows.where(F.col("batch") == batch).drop("batch", "pos"))
-        self.n_ids += self._new_ids[batch]
+        for add in self._staged:
+            add(batch)

@@ -1,17 +1,20 @@
 """Keeping the stored tables current from pages as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlake.extraction.listings import ARRIVAL_ORDER, PAGE_ORDER, page_entries, parse_listing_pages
 from matchlake.extraction.matches import chosen_pages, match_rows, parse_match_pages
-from matchlake.extraction.pages import MATCH
+from matchlake.extraction.pages import FETCH_KEY, MATCH, with_kind
 from matchlake.operators.joins import with_keys, without_keys
 from matchlake.operators.rows import union_all
 from matchlake.plans.crawl import missing_matches
 from matchlake.plans.quarantine import set_aside_pages
-from matchlake.plans.refresh import apply_pages, unapplied
+from matchlake.plans.refresh import apply_pages, due_pages
+from matchlake.plans.steps import concurrently
 from matchlake.plans.updates import compacted, drop_blocked
 from matchlake.sources.scratch import materialize
 from matchlake.sources.store import Store
@@ -25,35 +28,38 @@ APPENDED_MATCHES = "appended_matches"
 LATEST_RESULTS = LiveTable("latest_results", keys=[RESULTS.key], order=["arrival"])
 
 
-def apply_waiting_pages(store: Store, through_batch: int | None = None) -> None:
-    """Apply the pages that ``start_refresh`` holds back, all of them by default.
+def _apply_parsed(store: Store, pages: DataFrame) -> None:
+    is_match = F.col("kind") == MATCH
+    apply_pages(store, blocked_ids(store), *due_pages(store, pages.where(~is_match), pages.where(is_match)))
+
+
+def apply_waiting_pages(store: Store) -> None:
+    """Apply the match pages that ``start_refresh`` holds back because their batch has brought no listing page.
 
-    Call this, with the query stopped, once a crawl run that brought only one sort of page is known to be over.
+    Call this, with the query stopped, once such a crawl run is known to be over.
     """
-    waiting = store.read(WAITING_PAGES)
-    ready = unapplied(waiting if through_batch is None else waiting.where(F.col("batch") <= through_batch), store)
-    is_match = F.col("kind") == MATCH
-    apply_pages(store, blocked_ids(store), ready.where(~is_match).drop("mid"), ready.where(is_match))
-    store.replace(WAITING_PAGES, unapplied(waiting, store))
+    if store.has(WAITING_PAGES):
+        _apply_parsed(store, store.read(WAITING_PAGES))
 
 
 def start_refresh(
     listing_pages: DataFrame, match_pages: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Refresh all three tables as the periodic update does, from streams that each bring whole batches in order.
+    """Refresh all three tables as the periodic update does, from streams that each bring their batches in order.
 
-    The streams need not keep pace. A batch's pages wait, already parsed, until both streams have reached it, since
-    its match pages count only for matches that its listings have made known.
+    The streams need not keep pace, and a batch may come in parts. Listings are applied as they arrive. A match page
+    counts only if the results had its match as of the page's own batch, so it waits if the listings have not got that
+    far. The pages of the newest batch are kept too, already parsed, in case more of it follows.
     """
-    parsed = union_all(
-        [parse_listing_pages(listing_pages), parse_match_pages(match_pages).withColumn("kind", F.lit(MATCH))]
-    )
+    parsed = union_all([parse_listing_pages(listing_pages), with_kind(parse_match_pages(match_pages))])
 
     def apply(delivery: DataFrame) -> None:
-        store.append(WAITING_PAGES, delivery)
-        reached = store.read(WAITING_PAGES).groupBy(F.col("kind") == MATCH).agg(F.max("batch")).collect()
-        if len(reached) == 2:
-            apply_waiting_pages(store, min(batch for _, batch in reached))
+        store.append_new(WAITING_PAGES, delivery, FETCH_KEY)
+        waiting, batch = store.read(WAITING_PAGES), F.col("batch")
+        (reached,) = waiting.where(F.col("kind") != MATCH).select(F.max(batch)).first()
+        if reached is not None:
+            _apply_parsed(store, waiting.where(batch <= reached))
+            store.replace(WAITING_PAGES, waiting.where(batch >= reached))
 
     return start_query(parsed, store, "refresh", apply, every)
 
@@ -92,10 +98,13 @@ def start_append_matches(
 
     def apply(delivery: DataFrame) -> None:
         still_open = store.read(WANTED_MATCHES)
-        if store.has(APPENDED_MATCHES):
-            still_open = without_keys(still_open, store.read(APPENDED_MATCHES), "mid")
         parsed = materialize(parse_match_pages(with_keys(delivery, still_open, "mid")))
-        set_aside_pages(store, parsed)
-        store.append(APPENDED_MATCHES, match_rows(chosen_pages(parsed), "batch"))
+        served = parsed.where(F.isnull("reason"))
+        writes = [
+            partial(set_aside_pages, store, parsed),
+            partial(store.append, APPENDED_MATCHES, match_rows(chosen_pages(parsed), "batch")),
+            partial(store.replace, WANTED_MATCHES, without_keys(still_open, served, "mid")),
+        ]
+        concurrently(store.spark, writes)
 
     return start_query(match_pages, store, APPENDED_MATCHES, apply, every)

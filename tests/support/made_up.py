@@ -58,6 +58,21 @@ def match_fetch(fetch_id: int, html: str | None, **changes) -> dict:
     return {"fetch_id": fetch_id, "mid": "100", "batch": 1, "fetched_at": CRAWL_START, "html": html, **changes}
 
 
+def batch_in_two_parts() -> tuple[dict[str, list[dict]], ...]:
+    """Pages of three matches. The cut goes through a listing, and parts a match from the page that lists it."""
+
+    def listed(fetch_id: int, total: int, extras: dict[str, str], **place: int) -> dict:
+        entries = [result(matchid, extra=extra) for matchid, extra in extras.items()]
+        return listing_fetch(fetch_id, listing_page(entries, total), **place)
+
+    pages = [match_fetch(int(mid), match_page(detail()), mid=mid) for mid in "123"]
+    second_page = listed(3, 101, {"1": "A", "3": "c"}, listing_id=2, page_offset=100)
+    return (
+        {"listing_pages": [listed(1, 1, {"1": "a"}), listed(2, 101, {"2": "b"})], "match_pages": pages[:2]},
+        {"listing_pages": [second_page], "match_pages": pages[2:]},
+    )
+
+
 def as_arrow(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name]))
 

@@ -4,6 +4,7 @@ import gzip
 import json
 from datetime import date
 from pathlib import Path
+from posixpath import basename
 
 import pytest
 
@@ -17,7 +18,18 @@ from matchlake.sources.records import write_records
 from matchlake.sources.store import Store
 from matchlake.website import RESULTS
 from tests.support.compare import assert_same_rows, files_below, values_of
-from tests.support.made_up import DAY, NEW_YEAR, detail, frame, line, listing_fetch, match_fetch, result, write_tables
+from tests.support.made_up import (
+    DAY,
+    NEW_YEAR,
+    batch_in_two_parts,
+    detail,
+    frame,
+    line,
+    listing_fetch,
+    match_fetch,
+    result,
+    write_tables,
+)
 from tests.support.markup import ERROR_PAGE, listing_page, match_page
 
 GOOD_PAGE = match_page(detail(stats=[line()]), [detail(map="Belfry", sid="700", stats=[line()])])
@@ -59,7 +71,43 @@ def test_which_batches_change_the_results(store_of, updates, new_rows, expected)
         == expected
     )
     assert values_of(run_log(store), "batch", "new_rows") == list(enumerate(new_rows, 1))
-    assert len(list(Path(store.root).glob("match_results/*"))) == sum(map(bool, new_rows))
+    written = {file.parent.name for file in Path(store.root).glob("match_results/**/*.parquet")}
+    assert set(map(basename, store.folders("match_results"))) == (written or {"match_results.parquet"})
+    assert len(written - {f"batch={batch}" for batch, new in enumerate(new_rows, 1) if new}) == any(new_rows)
+
+
+def test_a_table_without_repeats_is_not_rewritten(store_of):
+    store = store_of(match_results=[result("1"), result("2", row_no=1)], listing_pages=batches("2:B 3:c", "3:C 4:d"))
+    store = refresh_everything(store)
+    assert list(map(basename, store.folders("match_results"))) == ["match_results.parquet", "batch=1", "batch=2"]
+    assert store.read("match_results").sort("matchid").toArrow()["extra"].to_pylist() == ["bo3", "B", "C", "d"]
+
+
+def test_a_batch_that_comes_in_two_parts_is_applied_in_full(store_of):
+    first, rest = batch_in_two_parts()
+    refresh_everything(store_of(**first))
+    store = refresh_everything(store_of(**{name: first[name] + rest[name] for name in first}))
+    assert dict(values_of(store.read("match_results"), "matchid", "extra")) == {"1": "A", "2": "b", "3": "c"}
+    assert values_of(store.read("match_details"), "mid") == [("1",), ("2",), ("3",)]
+    assert store.read("rejected_listings").isEmpty() and store.read("rejected_pages").isEmpty()
+    assert values_of(run_log(store).where("table_name = 'match_results'")) == [(1, "match_results", 3, 3, 3)]
+    assert refresh_everything(store).version == store.version
+
+
+def test_corrections_count_if_an_earlier_part_of_their_batch_had_a_new_key(store_of):
+    (first,), correction = batches("1:a"), listing_fetch(2, listing_page([result("1", extra="A")]))
+    refresh_everything(store_of(listing_pages=[first]))
+    store = refresh_everything(store_of(listing_pages=[first, correction]))
+    assert values_of(store.read("match_results"), "extra") == [("A",)]
+
+
+def test_a_listing_that_could_undo_a_later_batch_is_set_aside_as_late(store_of):
+    straggler, newer = batches("1:a 2:b", "1:A 3:c")
+    refresh_everything(store_of(listing_pages=[newer]))
+    store = refresh_everything(store_of(listing_pages=[straggler, newer]))
+    assert dict(values_of(store.read("match_results"), "matchid", "extra")) == {"1": "A", "3": "c"}
+    assert values_of(store.read("rejected_pages"), "fetch_id", "reason") == [(1, "late")]
+    assert refresh_everything(store).version == store.version
 
 
 def test_a_failed_batch_changes_nothing_and_a_restart_goes_on_with_it(store_of, monkeypatch):
