@@ -8,17 +8,18 @@ from matchlake.extraction.listings import LISTING_KEY, listing_states, page_coun
 from matchlake.extraction.matches import parse_match_pages
 from matchlake.extraction.pages import DOWNLOAD, MATCH, SERVER_ERROR
 from matchlake.functions.dates import SECONDS_PER_HOUR, floor_div
-from matchlake.operators.joins import with_keys
+from matchlake.operators.joins import tiled_join, with_keys
 from matchlake.operators.rows import union_all
 from matchlake.sources.scratch import materialize_measured
 from matchlake.sources.store import Store
-from matchlake.streaming.sinks import LiveTable, follow_aggregate, start_query
+from matchlake.streaming.sinks import History, LiveTable, follow_aggregate, start_query
 from matchlake.website import RESULTS
 
 CRAWL_HEALTH = LiveTable("crawl_health", keys=["kind", "window_start"])
 LISTING_PROGRESS = LiveTable("listing_progress", keys=LISTING_KEY)
 FETCH_DELAYS = "fetch_delays"
 _PAGE_COUNTERS = "page_counters"
+_MATCH_FETCHES = History("match_fetches")
 
 
 def start_crawl_health(
@@ -68,40 +69,42 @@ def start_listing_progress(listing_pages: DataFrame, store: Store, every: str |
 
 
 def start_fetch_delays(
-    listing_pages: DataFrame,
-    match_pages: DataFrame,
-    store: Store,
-    within_hours: int = 12,
-    shards: int = 4,
-    every: str | None = None,
+    listing_pages: DataFrame, match_pages: DataFrame, store: Store, within_hours: int = 12, every: str | None = None
 ) -> StreamingQuery:
     """Append to ``fetch_delays`` each results page paired with the downloads of its matches that follow soon after.
 
-    The two streams are joined on the match and on a slot of time as long as the longest delay. A download can only
-    follow a sighting in its own slot or the one before, so fetches that lie further apart are never compared.
-    The downloads of a match that is fetched again and again are spread over ``shards`` keys.
+    Sightings and downloads are stored by periods as long as the longest delay. A download can only follow a sighting
+    in its own period or the one before, so a delivery reads no others. The pairs of a match that is listed and fetched
+    again and again are spread over many tasks.
     """
     longest = within_hours * SECONDS_PER_HOUR * 1_000_000
-    micros = F.unix_micros("fetched_at")
-    slot = floor_div(micros, longest)
-    sightings = parse_listing_pages(listing_pages.select("fetch_id", "kind", "fetched_at", "html"), (RESULTS,)).select(
-        F.col("fetch_id").alias("listing_fetch_id"),
-        micros.alias("listed_at"),
-        slot.alias("slot"),
-        F.explode(F.array_distinct("results.matchid")).alias("mid"),
-    )
-    downloads = match_pages.where(F.isnotnull("html")).select(
-        F.col("fetch_id").alias("match_fetch_id"),
-        micros.alias("downloaded_at"),
-        F.explode(F.array(slot - 1, slot)).alias("slot"),
-        F.pmod(F.hash("fetch_id"), F.lit(shards)).alias("shard"),
-        "mid",
-    )
-    delay = F.col("downloaded_at") - F.col("listed_at")
-    pairs = (
-        sightings.withColumn("shard", F.explode(F.lit(list(range(shards)))))
-        .join(downloads, ["mid", "slot", "shard"])
-        .where(delay.between(0, longest))
-        .select("listing_fetch_id", "match_fetch_id", "mid", floor_div(delay, 1000).alias("delay_ms"))
+    listed = parse_listing_pages(listing_pages.select("fetch_id", "kind", "fetched_at", "html"), (RESULTS,))
+    sorts = {
+        False: listed.withColumn("mid", F.explode("results.matchid")),
+        True: match_pages.where(F.isnotnull("html")),
+    }
+    micros, period, is_download = F.unix_micros("fetched_at"), F.col("period"), F.col("is_download")
+    when = [micros.alias("at"), floor_div(micros, longest).alias("period")]
+    fetches = union_all(
+        pages.select("mid", "fetch_id", *when, F.lit(sort).alias("is_download")) for sort, pages in sorts.items()
     )
-    return start_query(pairs, store, FETCH_DELAYS, lambda delivery: store.append(FETCH_DELAYS, delivery), every)
+
+    def pairs(sightings: DataFrame, downloads: DataFrame) -> DataFrame:
+        sightings = sightings.where(~is_download).select("mid", period, "fetch_id", "at")
+        downloads = downloads.where(is_download).select("mid", F.explode(F.array(period - 1, period)), "fetch_id", "at")
+        near = tiled_join(
+            sightings.toDF("mid", "period", "listing_fetch_id", "listed_at"),
+            downloads.toDF("mid", "period", "match_fetch_id", "downloaded_at"),
+            ["mid", "period"],
+        )
+        delay = F.col("downloaded_at") - F.col("listed_at")
+        soon = near.where(delay.between(0, longest))
+        return soon.select("listing_fetch_id", "match_fetch_id", "mid", floor_div(delay, 1000).alias("delay_ms"))
+
+    def apply(delivery: DataFrame) -> None:
+        new, periods = _MATCH_FETCHES.add(store, delivery)
+        around = _MATCH_FETCHES.read(store, {touched + step for touched in periods for step in (-1, 0, 1)})
+        earlier = around.select(new.columns).subtract(new)
+        store.append(FETCH_DELAYS, pairs(new, around).union(pairs(earlier, new)))
+
+    return start_query(fetches, store, FETCH_DELAYS, apply, every)

@@ -10,17 +10,24 @@ from matchlake.analysis.filters import exclude_online
 from matchlake.analysis.maps import map_records
 from matchlake.analysis.players import rated_lines
 from matchlake.analysis.teams import team_appearances, team_sessions
-from matchlake.functions.dates import SECONDS_PER_HOUR
+from matchlake.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, floor_div
 from matchlake.operators.joins import skew_join
-from matchlake.sources.scratch import materialize, materialize_measured, small_table
+from matchlake.sources.scratch import materialize, small_table
 from matchlake.sources.store import Store
-from matchlake.streaming.sinks import LiveTable, LiveTotals, follow_aggregate, start_query
+from matchlake.streaming.sinks import History, LiveTable, LiveTotals, start_query
 
-PLAYER_WINDOWS = LiveTable("player_windows", keys=["pid", "window_start"])
+PERIOD_SECONDS = 28 * SECONDS_PER_DAY
+
+_RATED_LINES = History("rated_lines")
+_PLAYER_WINDOWS = LiveTotals("player_windows", keys=["pid", "window_start"])
 _OFFLINE_RECORDS = LiveTotals("offline_records", keys=["id", "map"])
 _SESSIONS = LiveTable("team_sessions", keys=["id"])
 _SESSIONS_SCHEMA = "id string, sessions array<struct<first_match: timestamp, last_match: timestamp, n_matches: long>>"
-_APPEARANCES = "team_appearances"
+_APPEARANCES = History("team_appearances")
+
+
+def _period(seconds: Column) -> Column:
+    return floor_div(seconds, PERIOD_SECONDS)
 
 
 def start_offline_records(
@@ -47,42 +54,56 @@ def read_offline_records(store: Store) -> DataFrame:
 def start_player_windows(
     matches: DataFrame, store: Store, length: str = "28 days", step: str = "7 days", every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``PLAYER_WINDOWS`` at each player's maps and mean rating in overlapping windows.
+    """Keep each player's maps and mean rating in overlapping windows current, to be read with ``read_player_windows``.
 
     A line that is delivered again, as happens when a match is stored twice, counts once.
     """
-    windows = (
-        rated_lines(matches, "mid", "map", "sid", "time")
-        .dropDuplicates()
-        .groupBy("pid", F.window(F.timestamp_seconds("time"), length, step))
-        .agg(F.count("*").alias("maps"), F.avg("rating").alias("mean_rating"))
-        .select("pid", F.col("window.start").alias("window_start"), "maps", "mean_rating")
-    )
-    return follow_aggregate(windows, store, PLAYER_WINDOWS, every)
 
+    def apply(delivery: DataFrame) -> None:
+        new, _ = _RATED_LINES.add(store, delivery)
+        windows = new.groupBy("pid", F.window(F.timestamp_seconds("time"), length, step))
+        totals = windows.agg(F.count("*").alias("maps"), F.sum("rating").alias("points"))
+        _PLAYER_WINDOWS.merge(store, totals.withColumn("window_start", F.col("window.start")).drop("window"))
 
-def _update_sessions(store: Store, delivery: DataFrame, gap_hours: int) -> None:
-    """Keep each team's sessions that ended well before its delivered appearances, and work out the rest afresh.
+    lines = rated_lines(matches, "mid", "map", "sid", "time").withColumn("period", _period(F.col("time")))
+    return start_query(lines, store, _PLAYER_WINDOWS.name, apply, every)
 
-    A team's sessions are one array. The gaps between them bound how many there can be in a year.
-    """
-    delivery = materialize(delivery.distinct())
-    store.append(_APPEARANCES, delivery)
-    stored = _SESSIONS.read(store) if store.has(_SESSIONS.name) else small_table(store.spark, [], _SESSIONS_SCHEMA)
-    teams = delivery.groupBy("id").agg(F.min("timestamp").alias("earliest")).join(stored, "id", "left")
 
-    def is_settled(session: Column) -> Column:
-        return F.col("earliest") - F.unix_seconds(session["last_match"]) > gap_hours * SECONDS_PER_HOUR
+def read_player_windows(store: Store) -> DataFrame:
+    """``pid, window_start, maps, mean_rating`` as of the last delivery."""
+    return _PLAYER_WINDOWS.read(store).withColumn("mean_rating", F.col("points") / F.col("maps")).drop("points")
+
 
-    reopened = F.filter("sessions", lambda session: ~is_settled(session))
-    since = F.least("earliest", F.unix_seconds(F.array_min(reopened["first_match"])))
-    teams, overall = materialize_measured(teams.withColumn("since", since), since=F.min("since"))
+def _update_sessions(store: Store, delivery: DataFrame, gap_hours: int) -> None:
+    """Work out afresh the sessions that a new appearance comes close to, and keep each team's others.
 
-    recent = store.read(_APPEARANCES).where(F.col("timestamp") >= overall["since"])
-    affected = skew_join(recent, teams.select("id", "since"), "id").where(F.col("timestamp") >= F.col("since"))
-    settled = teams.select("id", F.inline(F.filter("sessions", is_settled)))
+    A team's sessions are one array, and so are the slots of time in which it has new appearances. The gap bounds how
+    many of either there can be in a year.
+    """
+    gap, time = gap_hours * SECONDS_PER_HOUR, F.col("timestamp")
+    new, _ = _APPEARANCES.add(store, delivery)
+    stored = _SESSIONS.read(store) if store.has(_SESSIONS.name) else small_table(store.spark, [], _SESSIONS_SCHEMA)
+    reach = F.struct((F.min(time) - gap).alias("start"), (F.max(time) + gap).alias("end"))
+    slots = new.groupBy("id", floor_div(time, gap)).agg(reach.alias("reach"))
+    teams = slots.groupBy("id").agg(F.collect_list("reach").alias("reaches")).join(stored, "id", "left")
+
+    def ends(session: Column) -> list[Column]:
+        return [F.unix_seconds(session[end]) for end in ("first_match", "last_match")]
+
+    def is_reached(session: Column) -> Column:
+        first, last = ends(session)
+        return F.exists("reaches", lambda reach: (reach["start"] <= last) & (reach["end"] >= first))
+
+    teams = materialize(teams.select("id", "sessions", F.filter("sessions", is_reached).alias("reopened")))
+    first, last = ends(F.col("session"))
+    reopened = teams.select("id", F.explode("reopened").alias("session"))
+    reopened = reopened.withColumn("period", F.explode(F.sequence(_period(first), _period(last))))
+    history = _APPEARANCES.read(store, reopened.select(F.collect_set("period")).first()[0])
+    members = skew_join(history, reopened, ["id", "period"]).where(time.between(first, last)).drop("session")
+    settled = teams.select("id", F.inline(F.array_except("sessions", "reopened")))
+    sessions = team_sessions(members.unionByName(new), gap_hours).unionByName(settled)
     gathered = F.collect_list(F.struct("first_match", "last_match", "n_matches")).alias("sessions")
-    _SESSIONS.merge(store, team_sessions(affected, gap_hours).unionByName(settled).groupBy("id").agg(gathered))
+    _SESSIONS.merge(store, sessions.groupBy("id").agg(gathered))
 
 
 def start_team_sessions(
@@ -94,6 +115,7 @@ def start_team_sessions(
     need a watermark to drop such results, cannot count distinct matches, and give a busy team to one task.
     """
     appearances = team_appearances(results).select("id", "matchid", "timestamp")
+    appearances = appearances.withColumn("period", _period(F.col("timestamp")))
     return start_query(appearances, store, _SESSIONS.name, partial(_update_sessions, store, gap_hours=gap_hours), every)
 
 

@@ -1,6 +1,6 @@
 """Writing a stream's deliveries to a store exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlake.operators.rows import keep_last
-from matchlake.sources.scratch import temporary_steps
+from matchlake.sources.scratch import materialize, materialize_measured, temporary_steps
 from matchlake.sources.store import Store
 
 
@@ -78,6 +78,31 @@ class LiveTotals(LiveTable):
         return rows.groupBy(*self.keys).agg(*sums, F.max("store_version").alias("store_version"))
 
 
+@dataclass(frozen=True)
+class History:
+    """All that a stream has delivered, as a table with a folder per value of the integer column ``period``.
+
+    No row is ever too late, so none may be forgotten, and Spark's state store would grow without end. Of this table a
+    delivery reads and rewrites only the periods that it touches.
+    """
+
+    name: str
+
+    def add(self, store: Store, delivery: DataFrame) -> tuple[DataFrame, list[int]]:
+        """Store the distinct rows that have not come before. Returns those, and the periods of the delivery."""
+        new, touched = materialize_measured(delivery.distinct(), periods=F.collect_set("period"))
+        merged, periods = new, touched["periods"]
+        if store.has(self.name):
+            known = self.read(store, periods).select(new.columns)
+            new = materialize(new.subtract(known))
+            merged = known.union(new)
+        store.replace_slices(self.name, merged.hint("rebalance", "period"), "period", periods)
+        return new, periods
+
+    def read(self, store: Store, periods: Collection[int]) -> DataFrame:
+        return store.read(self.name, periods)
+
+
 def follow_aggregate(aggregate: DataFrame, store: Store, table: LiveTable, every: str | None) -> StreamingQuery:
     """Keep a live table equal to a streaming aggregate."""
     return start_query(aggregate, store, table.name, lambda changed: table.merge(store, changed), every, mode="update")

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from matchlake.plans.refresh import run_log
 from matchlake.sources.store import Store
 from matchlake.sources.tables import stream_table
 from matchlake.streaming import ingest, monitoring, play
@@ -18,6 +19,7 @@ from tests.support.made_up import (
     DAY,
     NEW_YEAR,
     as_arrow,
+    batch_in_two_parts,
     detail,
     frame,
     line,
@@ -87,22 +89,71 @@ def test_a_live_table_merges_its_folders_without_changing_its_rows(spark, store)
     assert len(store.folders("steps")) == 2
 
 
-def test_refresh_waits_until_both_streams_have_reached_a_batch(deliver):
+def test_listings_are_applied_at_once_and_match_pages_as_of_their_own_batch(deliver):
     listed = [listing_fetch(batch, listing_page([result(str(batch))]), batch=batch) for batch in (1, 2)]
+    listed.append(listing_fetch(3, listing_page([tournament()]), kind="tournaments", batch=2))
     too_early = match_fetch(2, match_page(detail()), mid="2")
     store = deliver(ingest.start_refresh, listing_pages=listed, match_pages=[])
-    assert store.read("match_results").isEmpty()
+    assert values_of(store.read("match_results"), "matchid") == [("1",), ("2",)]
+    assert values_of(store.read("tournaments"), "id") == [("10",)]
 
-    store = deliver(
+    deliver(
         ingest.start_refresh, listing_pages=[], match_pages=[match_fetch(1, match_page(detail()), mid="1"), too_early]
     )
-    assert values_of(store.read("match_results"), "matchid") == [("1",)]
-    ingest.apply_waiting_pages(store)
-
     store = deliver(ingest.start_refresh, listing_pages=listed, match_pages=[too_early])
     assert values_of(store.read("match_results"), "matchid") == [("1",), ("2",)]
     assert values_of(store.read("match_details"), "mid") == [("1",)]
-    assert store.read("run_log").count() == 6
+    assert store.read("rejected_pages").isEmpty()
+    assert run_log(store).count() == 6
+
+
+def test_match_pages_wait_only_while_they_are_ahead_of_the_listings(deliver):
+    ahead = [match_fetch(batch, match_page(detail()), mid=str(batch), batch=batch) for batch in (1, 2)]
+    assert deliver(ingest.start_refresh, listing_pages=[], match_pages=ahead).read("match_details").isEmpty()
+    listed = listing_fetch(1, listing_page([result("1"), result("2")]))
+    store = deliver(ingest.start_refresh, listing_pages=[listed], match_pages=[])
+    assert values_of(store.read("match_details"), "mid") == [("1",)]
+    ingest.apply_waiting_pages(store)
+    assert values_of(store.read("match_details"), "mid") == [("1",), ("2",)]
+
+
+def test_a_batch_that_is_delivered_in_two_parts_is_applied_in_full(deliver):
+    first, rest = batch_in_two_parts()
+    for part in first, rest, first:
+        store = deliver(ingest.start_refresh, **part)
+    assert dict(values_of(store.read("match_results"), "matchid", "extra")) == {"1": "A", "2": "b", "3": "c"}
+    assert values_of(store.read("match_details"), "mid") == [("1",), ("2",), ("3",)]
+    assert store.read("rejected_listings").isEmpty() and store.read("rejected_pages").isEmpty()
+
+
+def played_on(day: int) -> dict:
+    return {"match_details": [detail(str(day), "Belfry", time=NEW_YEAR + day * DAY, stats=[line()])]}
+
+
+def listed_on(day: int) -> dict:
+    return {"match_results": [result(str(day), timestamp=NEW_YEAR + day * DAY)]}
+
+
+def fetched_on(day: int) -> dict:
+    fetch = match_fetch(day, "", fetched_at=CRAWL_START + timedelta(hours=day))
+    return {"listing_pages": [], "match_pages": [fetch]}
+
+
+@pytest.mark.parametrize(
+    ("start", "history", "rows_of_day"),
+    [
+        (play.start_player_windows, "rated_lines", played_on),
+        (play.start_team_sessions, "team_appearances", listed_on),
+        (monitoring.start_fetch_delays, "match_fetches", fetched_on),
+    ],
+)
+def test_a_late_delivery_reads_only_the_periods_it_touches(deliver, start, history, rows_of_day):
+    (recent,) = deliver(start, **rows_of_day(400)).folders(history)
+    for file in Path(recent).glob("*.parquet"):
+        file.write_bytes(b"deliberately corrupted, so that reading it would fail")
+    deliver(start, **rows_of_day(0))
+    folders = deliver(start, **rows_of_day(1)).folders(history)
+    assert len(folders) == 2 and recent in folders
 
 
 def test_a_late_page_never_replaces_a_later_version(spark, deliver):
@@ -149,7 +200,7 @@ def test_player_windows_count_a_repeated_line_once(deliver):
     crash_before_sparks_commit(deliver(play.start_player_windows, match_details=[played]))
     store = deliver(play.start_player_windows, match_details=[played, played | {"stats": [line(rating="2.0")]}])
     starts = [datetime(2016, 12, day) for day in (15, 22, 29, 8)]
-    assert values_of(play.PLAYER_WINDOWS.read(store)) == [("11", start, 2, 1.5) for start in starts]
+    assert values_of(play.read_player_windows(store)) == [("11", start, 2, 1.5) for start in starts]
 
 
 def test_a_late_result_joins_two_sessions(deliver):
