@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 from matchlake.analysis.filters import series_rows
 from matchlake.extraction.listings import (
     LISTING_KEY,
+    WHOLE,
     broken_listings,
+    listing_fault,
     listing_states,
+    of_kinds,
     page_counters,
     parse_listing_pages,
 )
 from matchlake.extraction.matches import parse_match_pages
 from matchlake.functions.dates import utc_date
-from matchlake.operators.joins import with_keys
+from matchlake.operators.joins import shuffle_widely, skew_join, with_keys, without_keys
 from matchlake.operators.rows import union_all
 from matchlake.sources.scratch import materialize
 from matchlake.website import DEMO_PATH, MATCH_PATH, RESULTS, TOURNAMENTS, by_kind
 
+# Page offsets are 32-bit integers. A page that states a greater total is not believed.
+GREATEST_TOTAL = 2**31 - 1
+_PAGES_PER_BLOCK = 10_000
+
 
 def _listing_url(base_url: str, offset: Column, *filters: Column) -> Column:
     """A page's address in the listing given by ``kind``, ``date_from`` and ``date_to``, without the null parts."""
@@ -34,6 +41,24 @@ def _listing_url(base_url: str, offset: Column, *filters: Column) -> Column:
     )
 
 
+def _site_filters() -> Column:
+    return F.transform("params", lambda param: F.concat(F.lit("&"), param["name"], F.lit("="), param["value"]))
+
+
+def _all_pages(listings: DataFrame, base_url: str) -> DataFrame:
+    """Add ``page_offset, url`` for every page of listings with a ``total``; without a credible one, for the first.
+
+    A listing is expanded into blocks of pages, and those are dealt out before they are expanded in turn.
+    """
+    page_size, offset = by_kind(lambda kind: kind.page_size), F.col("page_offset")
+    last = F.when(F.col("total").between(1, GREATEST_TOTAL), F.col("total") - 1).otherwise(0)
+    blocks = F.sequence(F.lit(0), last, page_size * _PAGES_PER_BLOCK)
+    offsets = F.sequence("block", F.least(last, F.col("block") + page_size * _PAGES_PER_BLOCK - 1), page_size)
+    dealt = shuffle_widely(listings.withColumn("block", F.explode(blocks)), "listing_id", "block")
+    pages = dealt.withColumn("page_offset", F.explode(offsets.cast("array<int>"))).drop("block")
+    return pages.withColumn("url", _listing_url(base_url, offset, _site_filters()))
+
+
 def _page_url(base_url: str, path: str, id_column: str) -> Column:
     return F.concat(F.lit(base_url), F.format_string(path, id_column))
 
@@ -60,26 +85,44 @@ def plan_next_crawl(results: DataFrame, tournaments: DataFrame, today: date, bas
 
 
 def listing_requests(listings: DataFrame, pages: DataFrame, base_url: str) -> DataFrame:
-    """The ``url`` of every page of each planned listing, going by the total on its last good first page."""
+    """The ``url`` of every page of each planned listing, going by the total on its last good first page.
+
+    A listing whose ``total`` is above ``GREATEST_TOTAL`` gets only its first page, which will state the total anew.
+    """
     first_pages = parse_listing_pages(pages.where(F.col("page_offset") == 0).select(*LISTING_KEY, "fetch_id", "html"))
     totals = (
         first_pages.where(F.isnull("reason"))
         .groupBy(LISTING_KEY)
         .agg(F.max_by("total", "fetch_id").alias("total"))
     )
-    offsets = F.sequence(F.lit(0), F.greatest("total", F.lit(1)) - 1, by_kind(lambda kind: kind.page_size))
-    filters = F.transform("params", lambda param: F.concat(F.lit("&"), param["name"], F.lit("="), param["value"]))
-    offset = F.col("offset")
-    return (
-        listings.join(totals, LISTING_KEY, "left")
-        .withColumn("offset", F.explode(offsets))
-        .select(
-            "listing_id",
-            offset.cast("int").alias("page_offset"),
-            "total",
-            _listing_url(base_url, offset, filters).alias("url"),
-        )
-    )
+    planned = _all_pages(listings.join(totals, LISTING_KEY, "left"), base_url)
+    return planned.select("listing_id", "page_offset", "total", "url")
+
+
+def refetch_requests(listings: DataFrame, states: DataFrame, base_url: str) -> DataFrame:
+    """``listing_id, page_offset, kind, batch, reason, url`` for all pages of the planned listings that left a gap.
+
+    Those are the ones that ``listing_states`` does not know as whole, unless a later run has got the same address
+    whole. Pages that were good are asked for again too, since the entries will have moved between them.
+    """
+    judged = states.select(*LISTING_KEY, "state", F.col("max_total").alias("total"))
+    planned = of_kinds(listings).withColumn("address", _listing_url(base_url, F.lit(0), _site_filters()))
+    planned = planned.join(judged, LISTING_KEY, "left").fillna({"state": "unfetched"})
+    is_whole = F.col("state") == WHOLE
+    made_good = planned.where(is_whole).groupBy("address").agg(F.max("batch").alias("whole_in"))
+    due = skew_join(planned.where(~is_whole), made_good, "address", "left")
+    due = due.where(F.isnull("whole_in") | (F.col("whole_in") <= F.col("batch")))
+    return _all_pages(due, base_url).select("listing_id", "page_offset", "kind", "batch", listing_fault(), "url")
+
+
+def unreachable_listings(listings: DataFrame, states: DataFrame) -> DataFrame:
+    """The broken listings that ``refetch_requests`` cannot ask for in full: ``no_address`` or ``absurd_total``."""
+    broken = states.where(F.col("state") != WHOLE).select(*LISTING_KEY, "max_total")
+    obstacles = {
+        "no_address": without_keys(broken, listings, LISTING_KEY),
+        "absurd_total": broken.where(F.col("max_total") > GREATEST_TOTAL),
+    }
+    return union_all(rows.withColumn("obstacle", F.lit(name)) for name, rows in obstacles.items())
 
 
 def missing_matches(results: DataFrame, matches: DataFrame) -> DataFrame:

@@ -1,12 +1,17 @@
 """Queries that tell the crawler what to fetch."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlake.extraction.listings import listing_states, page_counters
 from matchlake.plans import crawl
-from matchlake.queries.inputs import BASE_URL, CRAWL_DAY, table, tables
+from matchlake.queries.inputs import BASE_URL, CRAWL_DAY, output_store, table, tables
 from matchlake.queries.terms import instant
+from matchlake.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 PLAN_NEXT_CRAWL_SQL = f"""
     SELECT kind, newest, {instant("newest")}::DATE AS date_from, DATE '{CRAWL_DAY}' + 1 AS date_to,
@@ -51,6 +56,18 @@ def listings_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.listings_to_refetch(table(spark, data_dir, "listing_pages"))
 
 
+def refetch_requests(
+    spark: SparkSession, data_dir: str, base_url: str = BASE_URL, out_dir: str | None = None
+) -> DataFrame:
+    """The addresses that close the gaps of broken or unfetched listings; others go to ``unreachable_listings``."""
+    listings, pages = tables(spark, data_dir, "listings", "listing_pages")
+    states = materialize(listing_states(materialize(page_counters(pages))))
+    store = output_store(spark, out_dir)
+    if unreachable := store.replace("unreachable_listings", crawl.unreachable_listings(listings, states)):
+        log.warning("%d listings cannot be requested in full; see unreachable_listings in %s", unreachable, store.root)
+    return crawl.refetch_requests(listings, states, base_url)
+
+
 def stuck_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing matches whose pages have failed every time, as candidates for blocking."""
     return crawl.stuck_matches(*tables(spark, data_dir, "match_results", "match_details", "match_pages"))

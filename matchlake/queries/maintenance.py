@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlake.analysis import audits
 from matchlake.functions.dates import utc_month
-from matchlake.plans import backfill, bootstrap, history, publish, refresh
+from matchlake.plans import accounting, backfill, bootstrap, history, publish, refresh
 from matchlake.plans.crawl import missing_matches
 from matchlake.plans.inventory import monthly_inventory
 from matchlake.plans.updates import compacted
@@ -92,6 +92,14 @@ def preview_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def account_for_fetches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write for every fetched page whether the periodic update applies it, and if not, why."""
+    account = accounting.account_for_fetches(
+        Store(spark, data_dir), *tables(spark, data_dir, "listing_pages", "match_pages", "blocked_ids")
+    )
+    return write_table(account, output_folder(spark, out_dir), "fetch_account")
+
+
 def result_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the history of every result, so that the site's corrections can be traced."""
     versions = history.result_versions(*tables(spark, data_dir, "match_results", "listing_pages"))

@@ -4,13 +4,18 @@ from itertools import groupby
 from operator import itemgetter
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchlake.queries import crawl as crawl_queries
 from matchlake.queries import maintenance, pages
 from matchlake.sources.store import Store
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, values_of
+from tests.support.made_up import listing_fetch, write_tables
+from tests.support.markup import listing_page
 from tests.support.plain_crawl import KEYS, PAGE_SIZES, TABLES, Crawl, day_of, grouped, pick
 
+listing_of = itemgetter("kind", "batch", "listing_id")
+
 
 @pytest.fixture
 def crawl(data_dir) -> Crawl:
@@ -101,23 +106,91 @@ def test_stuck_matches(spark, data_dir, crawl):
     assert_same_rows(crawl_queries.stuck_matches(spark, data_dir), expected)
 
 
+def requests_for(listing: dict, total: int | None) -> list[dict]:
+    path = {"results": "/results?", "tournaments": "/events/archive?"}[listing["kind"]]
+    pairs = [("startDate", listing["date_from"]), ("endDate", listing["date_to"])]
+    pairs += [(param["name"], param["value"]) for param in listing["params"] or [] if param]
+    filters = "".join(f"&{name}={value}" for name, value in pairs if None not in (name, value))
+    return [
+        {
+            "listing_id": listing["listing_id"],
+            "page_offset": offset,
+            "url": f"https://arena.example{path}{f'offset={offset}' if offset else ''}{filters}",
+        }
+        for offset in {0, *range(0, total or 0, PAGE_SIZES[listing["kind"]])}
+    ]
+
+
 def test_listing_requests(spark, data_dir, crawl):
-    paths = {"results": "/results?", "tournaments": "/events/archive?"}
-    listing_of = itemgetter("kind", "batch", "listing_id")
     first_pages = [page for kind in TABLES for page in crawl.good(kind) if page["page_offset"] == 0]
     totals = {listing_of(page): page["total"] for page in sorted(first_pages, key=itemgetter("fetch_id"))}
     expected = []
-    for listing in filter(lambda row: row["kind"] in paths, crawl.table("listings")):
+    for listing in filter(lambda row: row["kind"] in TABLES, crawl.table("listings")):
         total = totals.get(listing_of(listing))
-        pairs = [("startDate", listing["date_from"]), ("endDate", listing["date_to"])]
-        pairs += [(param["name"], param["value"]) for param in listing["params"] or [] if param]
-        filters = "".join(f"&{name}={value}" for name, value in pairs if None not in (name, value))
-        for offset in {0, *range(0, total or 0, PAGE_SIZES[listing["kind"]])}:
-            url = f"https://arena.example{paths[listing['kind']]}{f'offset={offset}' if offset else ''}{filters}"
-            expected.append({"listing_id": listing["listing_id"], "page_offset": offset, "total": total, "url": url})
+        expected += [request | {"total": total} for request in requests_for(listing, total)]
     assert_same_rows(crawl_queries.listing_requests(spark, data_dir), expected)
 
 
+def test_refetch_requests(spark, data_dir, crawl):
+    planned = [
+        row | requests_for(row, 0)[0] | crawl.listings.get(listing_of(row), {"state": "unfetched", "max_total": None})
+        for row in crawl.table("listings")
+        if row["kind"] in TABLES
+    ]
+    expected = [
+        request | pick(row, "kind", "batch") | {"reason": row["state"].replace("waiting", "missing_page")}
+        for alike in grouped(planned, "url").values()
+        for row in alike
+        if row["state"] != "whole" and not any(it["state"] == "whole" and it["batch"] > row["batch"] for it in alike)
+        for request in requests_for(row, row["max_total"])
+    ]
+    assert_same_rows(crawl_queries.refetch_requests(spark, data_dir), expected)
+
+
+def test_a_huge_listing_is_spread_over_tasks_and_an_absurd_one_stops_nothing(spark, tmp_path, store):
+    totals = {1: 200_000_001, 2: 999_999_999_999, 3: 150, 4: 150, 5: 0, 6: 150}
+    batches = {1: 2, 2: 2, 3: 2, 4: 1, 5: 2, 6: 2}
+    folder = write_tables(
+        tmp_path / "tables",
+        listings=[{"listing_id": id, "kind": "results", "batch": batches[id]} for id in range(1, 6)],
+        listing_pages=[listing_fetch(id, listing_page([], total), batch=batches[id]) for id, total in totals.items()],
+    )
+    requests = crawl_queries.listing_requests(spark, folder).withColumn("task", F.spark_partition_id())
+    spread = requests.groupBy("listing_id").agg(F.count("*"), F.max("page_offset"), F.count_distinct("task"))
+    assert values_of(spread)[:3] == [(1, 2_000_001, 200_000_000, 4), (2, 1, 0, 1), (3, 2, 100, 1)]
+
+    again = crawl_queries.refetch_requests(spark, folder, out_dir=store.root)
+    assert dict(values_of(again.groupBy("listing_id").count())) == {1: 2_000_001, 2: 1, 3: 2}
+    unreachable = Store(spark, store.root).read("unreachable_listings")
+    assert values_of(unreachable, "listing_id", "obstacle") == [(2, "absurd_total"), (6, "no_address")]
+
+
+def test_account_for_fetches(spark, data_dir, crawl):
+    known = {kind: {row[KEYS[name]] for row in crawl.table(name)} for kind, name in TABLES.items()}
+    stored, expected = {row["mid"] for row in crawl.table("match_details")}, []
+
+    def enter(page: dict, rows: str, **obstacles: bool) -> bool:
+        outcome = next((name for name, holds in {"bad_page": page["reason"], **obstacles}.items() if holds), "applied")
+        n_rows = len(page[rows]) if outcome == "applied" else 0
+        expected.append(pick(page, "kind", "fetch_id", "batch") | {"outcome": outcome, "n_rows": n_rows})
+        return outcome == "applied"
+
+    for batch, fetched in sorted(grouped(crawl.listing_pages + crawl.match_pages, "batch").items()):
+        by_kind, earlier = grouped(fetched, "kind"), set(stored)
+        for kind, name in TABLES.items():
+            named = {entry[KEYS[name]] for of, entry in crawl.entries(kind) if of == batch}
+            if fresh := not named <= known[kind]:
+                known[kind] = (known[kind] | named) - crawl.blocked(kind)
+            for page in by_kind.get(kind, []):
+                whole = crawl.listings[listing_of(page)]["state"] == "whole"
+                enter(page, "entries", broken_listing=not whole, nothing_new=not fresh)
+        for page in sorted(by_kind.get("match", []), key=itemgetter("fetch_id"), reverse=True):
+            mid, unlisted = page["mid"], page["mid"] not in known["results"]
+            if enter(page, "rows", already_stored=mid in earlier, not_listed=unlisted, superseded=mid in stored):
+                stored.add(mid)
+    assert_same_rows(maintenance.account_for_fetches(spark, data_dir), expected)
+
+
 @pytest.mark.parametrize(
     ("query", "table"),
     [(maintenance.refresh_results, "match_results"), (maintenance.refresh_tournaments, "tournaments")],
