@@ -3,12 +3,15 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import fields
 from datetime import date
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.plans.bootstrap import bootstrap
+from matchlake.plans.consolidation import consolidate_store
 from matchlake.plans.inventory import monthly_inventory
 from matchlake.plans.refresh import refresh_all, run_log
 from matchlake.queries.catalog import QUERIES
@@ -16,17 +19,19 @@ from matchlake.session import build_session
 from matchlake.sources.scratch import temporary_steps
 from matchlake.sources.store import Store
 from matchlake.sources.tables import blocked_ids, read_pages, stream_table
-from matchlake.streaming.ingest import start_refresh
+from matchlake.streaming.ingest import apply_waiting_pages, start_refresh
 
 # How a job's parameter is given on the command line, by its type. Others can only be set from Python.
 _ARGUMENT_FORMS = {
     str: {},
-    str | None: {},
+    bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[str]: {"nargs": "+"},
+    Collection[str]: {"nargs": "+"},
 }
+_ARGUMENT_FORMS |= {kind | None: form for kind, form in _ARGUMENT_FORMS.items()}
 
 
 def _bootstrap(spark: SparkSession, listing_pages: str, match_pages: str, store_folder: str) -> DataFrame:
@@ -38,12 +43,19 @@ def _bootstrap(spark: SparkSession, listing_pages: str, match_pages: str, store_
 
 
 def _follow(
-    spark: SparkSession, listing_pages: str, match_pages: str, store_folder: str, every: str | None = None
+    spark: SparkSession,
+    listing_pages: str,
+    match_pages: str,
+    store_folder: str,
+    every: str | None = None,
+    finish: bool = False,
 ) -> DataFrame:
-    """Keep a store current from the files that appear in two folders of pages: once, or at an interval."""
+    """Keep a store current from two folders of pages, once or at an interval; --finish ends any wait for listings."""
     store = Store(spark, store_folder)
     pages = stream_table(spark, listing_pages, "listing_pages"), stream_table(spark, match_pages, "match_pages")
     start_refresh(*pages, store, every).awaitTermination()
+    if finish:
+        apply_waiting_pages(store)
     return run_log(store)
 
 
@@ -51,10 +63,25 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "bootstrap": _bootstrap,
     "refresh": refresh_all,
     "follow": _follow,
+    "consolidate": consolidate_store,
     **QUERIES,
 }
 
 
+def _search_parameters(job: Callable[..., DataFrame]) -> dict[str, type]:
+    """A job's parameters that take named searches, each with the class of those."""
+    annotations = {name: parameter.annotation for name, parameter in inspect.signature(job).parameters.items()}
+    return {name: get_args(kind)[1] for name, kind in annotations.items() if get_origin(kind) is Mapping}
+
+
+def _gather_criteria(job: Callable[..., DataFrame], options: dict[str, Any]) -> None:
+    """Replace the criteria among the options by the one search they make. Without any, the job runs its own."""
+    for name, search in _search_parameters(job).items():
+        given = {field.name: options.pop(field.name) for field in fields(search) if field.name in options}
+        if given:
+            options[name] = {"search": search(**given)}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="matchlake", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
@@ -69,6 +96,11 @@ def _parser() -> argparse.ArgumentParser:
             else:
                 option = f"--{parameter.name.replace('_', '-')}"
                 command.add_argument(option, default=parameter.default, help="default: %(default)s", **form)
+        for search in _search_parameters(job).values():
+            criteria = command.add_argument_group("search criteria", inspect.getdoc(search))
+            for field in fields(search):
+                option = f"--{field.name.replace('_', '-')}"
+                criteria.add_argument(option, default=argparse.SUPPRESS, **_ARGUMENT_FORMS[field.type])
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print otherwise")
     return parser
@@ -78,6 +110,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save or print its result."""
     options = vars(_parser().parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
+    _gather_criteria(JOBS[job], options)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("matchlake").setLevel(logging.INFO)
     spark = build_session()

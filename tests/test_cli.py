@@ -2,7 +2,7 @@
 
 from matchlake.cli import main
 from tests.support.compare import values_of
-from tests.support.made_up import detail, listing_fetch, match_fetch, result, write_tables
+from tests.support.made_up import detail, frame, listing_fetch, match_fetch, result, write_tables
 from tests.support.markup import listing_page, match_page
 
 
@@ -22,3 +22,21 @@ def test_pages_become_a_store_and_a_report(spark, tmp_path, capsys):
 
     main(["scouting_win_rates", store, "--teams", "1", "--after", "2016-06-01", "--save", report])
     assert values_of(spark.read.parquet(report)) == [("1", "all", "lost", 1, 2, 0.5), ("1", "all", "won", 1, 2, 0.5)]
+
+
+def test_searches_take_their_criteria_as_options(spark, tmp_path):
+    results = [result("1"), result("2", id2="3"), result("3", id2="3", timestamp=0), result("4", id2="3")]
+    folder = write_tables(tmp_path / "tables", match_results=results, match_details=[detail("2", demoid="5")])
+    criteria = ["--team", "3", "--date-from", "2017-01-01", "--no-online", "--with-demo"]
+    main(["select_results", folder, *criteria, "--save", str(tmp_path / "found")])
+    assert values_of(spark.read.parquet(str(tmp_path / "found")), "search", "matchid") == [("search", "2")]
+
+
+def test_follow_can_finish_a_batch_without_listings_and_the_store_can_be_consolidated(spark, tmp_path):
+    store = write_tables(tmp_path / "store", match_results=[result()])
+    folders = [str(tmp_path / name) for name in ("listing_pages", "match_pages")]
+    frame(spark, "listing_pages", []).write.parquet(folders[0])
+    frame(spark, "match_pages", [match_fetch(1, match_page(detail()))]).write.parquet(folders[1])
+    main(["follow", *folders, store, "--finish"])
+    main(["consolidate", store, "--tables", "match_details", "--save", str(tmp_path / "report")])
+    assert values_of(spark.read.parquet(str(tmp_path / "report"))) == [("match_details", 2, 1, 1, 1)]
