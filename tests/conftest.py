@@ -62,7 +62,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables in several sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("set TEST_DATA_DIR to the folder of sample tables"))
 
 
 @pytest.fixture(scope="session")
