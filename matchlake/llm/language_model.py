@@ -243,7 +243,7 @@ class _MappedModel:
         )
 
     def _probabilities(self, ids: np.ndarray) -> np.ndarray:
-        """Each token's probability, from an even one over the vocabulary and the unknown word up through the lengths."""
+        """Each token's probability, built up from an even one over the vocabulary and the unknown word."""
         probability = np.full(len(ids), 1 / (self._summary.n_words + 1))
         context_total, freed = self._summary.root_total, self._summary.root_freed
         for length, table in enumerate(self._ngrams, 1):

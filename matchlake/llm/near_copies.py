@@ -19,7 +19,7 @@ from matchlake.llm import arrays, golay
 from matchlake.llm.arrays import as_numpy
 from matchlake.llm.columns import first_rows, id_order, whole_row, whole_text, write_step
 from matchlake.operators.graphs import connected_components, merge_sets
-from matchlake.operators.joins import skew_join
+from matchlake.operators.joins import shuffle_widely, skew_join
 
 SHINGLE_WORDS = 4
 HOMES_PER_TILE = 4096
@@ -86,7 +86,8 @@ def _tiled(fingerprints: DataFrame, homes_per_tile: int) -> DataFrame:
     roles = keyed.withColumn("home", F.explode(F.when(F.col("home"), F.lit([True, False])).otherwise(F.lit([False]))))
     home, line, lot = F.col("home"), F.col("line"), F.xxhash64("fingerprint")
     lines = F.sequence(F.lit(0), F.when(home, F.col("width")).otherwise(F.col("height")) - 1)
-    row, column = F.when(home, F.pmod(lot, "height")).otherwise(line), F.when(home, line).otherwise(F.pmod(lot, "width"))
+    row = F.when(home, F.pmod(lot, "height")).otherwise(line)
+    column = F.when(home, line).otherwise(F.pmod(lot, "width"))
     placed = roles.withColumn("line", F.explode(lines))
     return placed.select(F.xxhash64("key", row, column).alias("tile"), "fingerprint", home)
 
@@ -124,8 +125,7 @@ def link_fingerprints(fingerprints: DataFrame, most_bits: int, homes_per_tile: i
 def _leaders(fingerprinted: DataFrame, most_bits: int) -> DataFrame:
     """``fingerprint, leader``: for each distinct fingerprint, the least identity in its group."""
     firsts = fingerprinted.groupBy("fingerprint").agg(F.min("identity").alias("first"))
-    # Each fingerprint gives some ninety rows of keys, so the table is spread far wider than its size suggests.
-    firsts = write_step(firsts.repartition(int(firsts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "first"))
+    firsts = write_step(shuffle_widely(firsts, "first"))
     links = link_fingerprints(firsts, most_bits).select(*(F.col(end).cast("string") for end in ("a", "b")))
     components = connected_components(links).select(F.col("node").cast("long").alias("fingerprint"), "component")
     linked = write_step(firsts.join(components, "fingerprint"))

@@ -190,7 +190,7 @@ def _evidence(worded: DataFrame, key: str, field: str, classifier: Classifier) -
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
-    """``rule, verdict`` of the longest rule that fits; of equally long ones that with the longer host, then the first."""
+    """``rule, verdict`` of the longest rule that fits; ties go to the longer host, then to the first."""
     host = F.concat(F.lit("."), "host")
     fitting = [
         F.when(

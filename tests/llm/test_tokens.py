@@ -42,7 +42,7 @@ def test_encoding_equals_the_library_and_decoding_undoes_it(spark, byte_tokenize
 
 def test_any_ids_decode_as_in_the_library(spark, byte_tokenizer):
     dice, tokenizer = random.Random(2), Tokenizer.from_file(byte_tokenizer)
-    lists = [[50256, 60000, 15496], *([dice.choice([64, 127, 102, 162, 245, 172, 253]) for _ in "abc"] for _ in range(99))]
+    lists = [[50256, 60000, 15496], *(dice.choices([64, 127, 102, 162, 245, 172, 253], k=3) for _ in range(99))]
     encoded = spark.createDataFrame([(-1, None), *enumerate(map(as_bytes, lists))], "doc_id long, ids binary")
     expected = {-1: ""} | {i: tokenizer.decode(ids, skip_special_tokens=False) for i, ids in enumerate(lists)}
     assert dict(bpe.decode(encoded, byte_tokenizer).select("doc_id", "text").collect()) == expected
