@@ -82,10 +82,9 @@ def _gather_criteria(job: Callable[..., DataFrame], options: dict[str, Any]) ->
             options[name] = {"search": search(**given)}
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="matchlake", description=__doc__)
+def _add_jobs(parser: argparse.ArgumentParser, jobs: Mapping[str, Callable[..., DataFrame]]) -> None:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=inspect.getdoc(job), description=inspect.getdoc(job))
         for parameter in inspect.signature(job).parameters.values():
             form = _ARGUMENT_FORMS.get(parameter.annotation)
@@ -103,20 +102,26 @@ def _parser() -> argparse.ArgumentParser:
                 criteria.add_argument(option, default=argparse.SUPPRESS, **_ARGUMENT_FORMS[field.type])
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print otherwise")
-    return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save or print its result."""
-    options = vars(_parser().parse_args(arguments))
+def run_job(
+    parser: argparse.ArgumentParser, jobs: Mapping[str, Callable[..., DataFrame]], arguments: Sequence[str] | None
+) -> None:
+    """Run the one of the jobs that the arguments name, and save or print its result."""
+    _add_jobs(parser, jobs)
+    options = vars(parser.parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
-    _gather_criteria(JOBS[job], options)
+    _gather_criteria(jobs[job], options)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("matchlake").setLevel(logging.INFO)
     spark = build_session()
     with temporary_steps(spark):
-        result = JOBS[job](spark, **options)
+        result = jobs[job](spark, **options)
         if save:
             result.write.parquet(save)
         else:
             result.show(show, truncate=40)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    run_job(argparse.ArgumentParser(prog="matchlake", description=__doc__), JOBS, arguments)
