@@ -155,11 +155,12 @@ def label_by_words(pages: DataFrame, segmented: DataFrame, unwanted: Sequence[st
     return labelled.select("url", F.isnotnull("words").alias("blocked"))
 
 
-def train_classifier(examples: DataFrame, segmented: DataFrame, smoothing: float = 1.0) -> Classifier:
+def train_classifier(examples: DataFrame, segmented: DataFrame, smoothing: float = 0.1) -> Classifier:
     """Fit naive Bayes on all rows ``url, blocked`` whose label is not null, given their segmented hosts.
 
     A host counts once per label, as does each word of its paths, so a huge site weighs no more than a small one.
-    Unless both labels occur, nothing is learnt and nothing will be blocked.
+    ``smoothing`` is added to every count; a whole 1 would swamp the few words of the rare label and so favour the
+    other. Unless both labels occur, nothing is learnt and nothing will be blocked.
     """
     examples = examples.where(F.isnotnull("blocked")).select(*host_and_path(), "blocked")
     sites, n_sites = materialize_measured(

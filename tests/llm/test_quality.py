@@ -6,6 +6,8 @@ from matchlake.llm.quality import Policy, drop_low_quality, judge_quality
 from tests.llm.corpus import odd_documents, prose, table, words_of
 from tests.support.compare import values_of
 
+COLUMNS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+
 
 def plain_counts(text: str | None) -> tuple:
     words = words_of(text)
@@ -21,9 +23,8 @@ def plain_counts(text: str | None) -> tuple:
 def test_counts_and_fixed_rules(spark):
     texts = ["a a a a", "x\n \nx\n \nx \nx\r\n#<é>", prose(1, 49), prose(1, 50), "x y z " * 10 + prose(2, 30)]
     documents = [*enumerate(texts, 100), *odd_documents()]
-    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     judged = judge_quality(table(spark, documents))
-    assert values_of(judged, *columns) == sorted(((i, *plain_counts(text)) for i, text in documents), key=repr)
+    assert values_of(judged, *COLUMNS) == sorted(((i, *plain_counts(text)) for i, text in documents), key=repr)
     assert judged.where("kept AND base_failed OR kept IS NULL").isEmpty()
 
 

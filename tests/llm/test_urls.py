@@ -54,7 +54,7 @@ def test_scores_are_the_log_odds_of_naive_bayes(spark):
     pages = pages_of(spark, ["x://poker.pokerdaily/win/new", *(url for url, _ in examples)])
     labelled = spark.createDataFrame([*examples, ("x://b", None)], "url string, blocked boolean")
     segmented = segment(pages)
-    judged = urls.judge_urls(pages, segmented, urls.train_classifier(labelled, segmented))
+    judged = urls.judge_urls(pages, segmented, urls.train_classifier(labelled, segmented, smoothing=1))
     # Five distinct words, three of them blocked and four allowed. "poker" counts twice and "win" once.
     assert judged.where("page_id = 0").first().score == pytest.approx(math.log(1 / 2) + 3 * math.log(2 / 8 / (1 / 9)))
 
