@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from matchlake.analysis.filters import TeamIds, involving_teams, offline_matches, only_teams, team_ids
 from matchlake.analysis.maps import outcome_rates, rank_won_maps, ranked_vetoes
 from matchlake.analysis.teams import team_directory, with_team_names
-from matchlake.analysis.views import METRICS, WON, scoreboard_lines
+from matchlake.analysis.views import METRICS, WON, line_cells, scoreboard_lines
 from matchlake.operators.describe import QUANTILES, describe
+from matchlake.sources.scratch import materialize
 
 
 def _shortlist(matches: DataFrame, tournaments: DataFrame, teams: list[str], after: date) -> DataFrame:
@@ -61,8 +62,11 @@ def compare_players(
     """The teams' players side by side on the maps that the anchor team, by default the last, has won."""
     teams = team_ids(teams)
     anchors = teams[-1:] if anchor is None else team_ids(anchor)
-    won = _won_maps(_shortlist(matches, tournaments, anchors, after), anchors)
-    lines = scoreboard_lines(_shortlist(matches, tournaments, teams, after), ["tid", "nick", *METRICS], "map")
+    fields = ["tid", "nick", *METRICS]
+    shortlist = _shortlist(matches, tournaments, teams + anchors, after)
+    shortlist = materialize(shortlist.select("map", "id1", "t1", "id2", "t2", line_cells(fields).alias("stats")))
+    won = _won_maps(shortlist, anchors)
+    lines = scoreboard_lines(involving_teams(shortlist, teams), fields, "map")
     summary = describe(only_teams(lines, "tid", teams), ["tid", "map", "nick"], METRICS)
     on_won_maps = summary.join(won.select("map", F.col("won_rank").alias("map_rank")), "map")
     return with_team_names(on_won_maps, _directory(results, teams), "tid", "team_name").select(

@@ -53,7 +53,7 @@ def with_team_names(
 ) -> DataFrame:
     """Add the name of the team in a column; null for an unknown team."""
     names = directory.select(F.col("id").alias(id_column), F.col("name").alias(name_column))
-    return skew_join(rows, names, id_column, "left").select(*rows.columns, name_column)
+    return rows.join(names, id_column, "left").select(*rows.columns, name_column)
 
 
 def team_name_history(results: DataFrame) -> DataFrame:

@@ -1,35 +1,27 @@
-"""Count, mean, deviation, range and exact quartiles per group, for groups of any size."""
+"""Count, mean, deviation, range and exact quartiles per group."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.joins import skew_join
-from matchlake.operators.sequences import running_totals
-
 QUANTILES = {"min": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max": 1.0}
 
 
-def _quantile(fraction: float) -> Column:
-    """Linear interpolation between neighbours among ``n`` values, given how many there are ``through`` each."""
-    index = (F.col("n") - 1) * fraction
-    below, above = (F.min(F.when(F.col("through") > end(index), F.col("value"))) for end in (F.floor, F.ceil))
-    return below + (above - below) * (index % 1)
+def _statistics(metric: str) -> Column:
+    value = F.col(metric).cast("double")
+    quantiles = F.percentile(value, list(QUANTILES.values()))
+    figures = {"n": F.count(value), "mean": F.avg(value), "std": F.stddev_samp(value)}
+    figures |= {name: quantiles[index] for index, name in enumerate(QUANTILES)}
+    return F.struct(*(figure.alias(name) for name, figure in figures.items())).alias(metric)
 
 
 def describe(rows: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """One row per group and ``metric``: ``n, mean, std, min, q1, median, q3, max`` of its non-null values.
 
-    ``std`` is the sample deviation. Rows with a null key belong to no group. One scan counts each distinct value, and
-    all figures come from those counts, so no group is ever gathered in one place.
+    ``std`` is the sample deviation. Rows with a null key belong to no group. It takes one scan and one shuffle: each
+    task counts how often every value comes in a group, and only those counts are merged. A group of any size thus
+    costs no more than its distinct values, of which figures with a decimal or two have some thousands.
     """
-    group, value, times = [*keys, "metric"], F.col("value"), F.col("times")
-    rows = rows.dropna(subset=list(keys)).select(*keys, *(F.col(metric).cast("double") for metric in metrics))
-    counts = rows.unpivot(list(keys), list(metrics), "metric", "value").groupBy(*group, value)
-    counts = running_totals(counts.agg(F.count(value).alias("times")), group, ["value"], {"through": times})
-    mean = F.try_divide(F.sum(value * times), F.sum(times))
-    means = counts.groupBy(group).agg(F.sum(times).alias("n"), mean.alias("mean"))
-    std = F.sqrt(F.try_divide(F.sum(F.pow(value - F.col("mean"), 2) * times), F.col("n") - 1))
-    quantiles = [_quantile(fraction).alias(name) for name, fraction in QUANTILES.items()]
-    return skew_join(counts, means, group).groupBy(*group, "n", "mean").agg(std.alias("std"), *quantiles)
+    described = rows.dropna(subset=list(keys)).groupBy(*keys).agg(*map(_statistics, metrics))
+    return described.unpivot(list(keys), list(metrics), "metric", "figures").select(*keys, "metric", "figures.*")

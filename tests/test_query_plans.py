@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators import sequences
 from matchlake.operators.joins import skew_join
 from matchlake.queries.catalog import QUERIES
 from tests.support.made_up import dirty_tables, write_tables
@@ -25,7 +24,7 @@ def plan_of(capsys):
 @pytest.fixture
 def query_plan(spark, tmp_path, plan_of):
     folder = write_tables(tmp_path / "tables", **dirty_tables())
-    return lambda name: plan_of(QUERIES[name](spark, folder))
+    return lambda name, **parameters: plan_of(QUERIES[name](spark, folder, **parameters))
 
 
 def test_scouting_filters_reach_the_scan(query_plan):
@@ -74,12 +73,10 @@ def test_analysis_needs_no_python_no_forced_broadcast_and_no_single_task(configu
     assert not re.search("Python|InArrow|Broadcast|Cartesian|SinglePartition", query_plan(name))
 
 
-def test_a_team_is_analysed_in_one_scan_that_reads_only_its_matches(spark, tmp_path, plan_of, monkeypatch):
-    plans, write = [], sequences.materialize
-    monkeypatch.setattr(sequences, "materialize", lambda rows: plans.append(plan_of(rows)) or write(rows))
-    plans.append(plan_of(QUERIES["analyze_team"](spark, write_tables(tmp_path / "tables"), teams=["7"])))
-    (scan,) = re.findall(r"Location: .*match_details.*\n(.*)", "".join(plans))
-    assert "Or(EqualTo(id1,7),EqualTo(id2,7))" in scan
+def test_a_team_is_analysed_with_one_shuffle_and_one_scan_of_only_its_matches(query_plan):
+    plan = query_plan("analyze_team", teams=["7"])
+    assert re.findall(r"^\(\d+\) (Scan|Exchange)", plan, re.MULTILINE) == ["Scan", "Exchange"]
+    assert "Or(EqualTo(id1,7),EqualTo(id2,7))" in plan
 
 
 def test_top_players_are_cut_down_before_the_shuffle(query_plan):
