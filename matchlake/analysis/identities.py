@@ -23,7 +23,8 @@ from matchlake.sources.scratch import materialize
 _IMAGE_EXTENSION = r"(?i)\.(?:svg|png|gif|jpe?g|webp)\z"
 
 
-def _plain_id(team: Column | str) -> Column:
+def plain_id(team: Column | str) -> Column:
+    """A team id without the image extension that it has when it was read off a logo's address."""
     return F.regexp_replace(team, _IMAGE_EXTENSION, "")
 
 
@@ -38,15 +39,15 @@ def _appearances(results: DataFrame, matches: DataFrame) -> DataFrame:
 def _links(appearances: DataFrame, matches: DataFrame, threshold: float, least_shared: int) -> DataFrame:
     """``a, b, evidence`` for each reason to believe that two ids are one club."""
     used = materialize(appearances.groupBy("id", "name").agg(F.min("time").alias("first"), F.max("time").alias("last")))
-    logo_ids = used.select(_plain_id("id").alias("a"), F.col("id").alias("b")).where("a != b").distinct()
+    logo_ids = used.select(plain_id("id").alias("a"), F.col("id").alias("b")).where("a != b").distinct()
     alike = materialize(
         similar_rosters(matches, threshold)
         .where(F.col("shared") >= least_shared)
-        .select(_plain_id("team_a").alias("a"), _plain_id("team_b").alias("b"))
+        .select(plain_id("team_a").alias("a"), plain_id("team_b").alias("b"))
     )
-    names = used.select(_plain_id("id"), F.regexp_replace(F.lower("name"), r"(?U)\W", "")).distinct()
+    names = used.select(plain_id("id"), F.regexp_replace(F.lower("name"), r"(?U)\W", "")).distinct()
     namesakes = with_keys(skew_join(alike, names.toDF("a", "name"), "a"), names.toDF("b", "name"), ["b", "name"])
-    spans = used.groupBy(_plain_id("id")).agg(F.min("first"), F.max("last"))
+    spans = used.groupBy(plain_id("id")).agg(F.min("first"), F.max("last"))
     dated = alike
     for end in ("a", "b"):
         dated = skew_join(dated, spans.toDF(end, f"first_{end}", f"last_{end}"), end)
@@ -75,7 +76,7 @@ def resolve_team_identities(
     latest = F.max(F.struct("time", "name")).alias("latest")
     teams = in_clubs.groupBy("id", "component").agg(latest, F.count_distinct("mid").alias("n_matches"))
     clubs = teams.groupBy("component").agg(
-        F.min_by("id", F.struct(F.col("id") != _plain_id("id"), -F.col("n_matches"), "id")).alias("club_id"),
+        F.min_by("id", F.struct(F.col("id") != plain_id("id"), -F.col("n_matches"), "id")).alias("club_id"),
         F.max("latest")["name"].alias("club_name"),
         F.count("*").alias("club_ids"),
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.analysis import identities, networks, ratings, teams
+from matchlake.analysis import identities, networks, ratings, successions, teams
 from matchlake.queries.inputs import table, tables
 from matchlake.queries.terms import APPEARANCES, LINES, MEETINGS, SEEN, TEAM_MEETINGS, TEAM_NAMES, count_if
 
@@ -142,3 +142,8 @@ def similar_rosters(spark: SparkSession, data_dir: str, threshold: float = 0.5)
 def resolve_team_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The club behind each team id, across rebrands and stray logo ids, with its joint history."""
     return identities.resolve_team_identities(*tables(spark, data_dir, "match_results", "match_details"))
+
+
+def team_successions(spark: SparkSession, data_dir: str, least_shared: int = 3) -> DataFrame:
+    """The chains of team ids under which one squad has played, from the early line-ups on."""
+    return successions.team_successions(*tables(spark, data_dir, "early_lineups", "match_details"), least_shared)

@@ -77,6 +77,7 @@ SCHEMAS = {
         sid=TEXT,
         stats=ArrayType(SCOREBOARD_LINE),
     ),
+    "early_lineups": struct_of(row_no=LONG, mid=TEXT, time=LONG, tid=TEXT, name=TEXT, pids=ArrayType(TEXT)),
     "blocked_ids": struct_of(id=TEXT, kind=TEXT),
     "matchups": struct_of(request_id=LONG, team_a=TEXT, team_b=TEXT, after_date=DateType()),
     "listings": struct_of(

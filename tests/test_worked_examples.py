@@ -305,3 +305,32 @@ def test_reconcile_results_details(given):
 def test_analyze_one_team_counts_it_twice_when_it_is_on_both_sides(scouted):
     rows = [("1", "Docks", 1, 7.0, 7.0), ("1", "Mill", 5, 12.0, 10.0)]
     scouted("analyze_team", "id map n mean median", rows, "metric = 'k'", teams=["1"])
+
+
+def test_a_squad_is_followed_from_id_to_id_but_not_away_from_a_team_that_plays_on(given):
+    lineups = [
+        (1, "9", list("abcde")),
+        (2, "9.svg", ["a", "a", "b", None]),
+        (2, "9", None),
+        (2, "8", list("abcde")),
+        (3, "7", list("abcxy")),
+        (4, "plays on", list("fghij")),
+        (5, "takes its squad", list("fghij")),
+        (6, "plays on", []),
+        (7, "too few", list("de")),
+    ]
+    expect = given(
+        early_lineups=[{"time": time, "tid": tid, "pids": pids} for time, tid, pids in lineups * 2],
+        match_details=[detail(time=8, stats=[line(pid) for pid in "bcxyz"])],
+    )
+    rows = [
+        ("9", 1, 2, None, None, "9", 1),
+        ("8", 2, 2, "9", 5, "9", 2),
+        ("7", 3, 3, "8", 3, "9", 3),
+        ("1", 8, 8, "7", 4, "9", 4),
+        ("2", 8, 8, None, None, "2", 1),
+        ("plays on", 4, 6, None, None, "plays on", 1),
+        ("takes its squad", 5, 5, None, None, "takes its squad", 1),
+        ("too few", 7, 7, None, None, "too few", 1),
+    ]
+    expect("team_successions", "id first_time last_time predecessor shared club_id generation", rows)
