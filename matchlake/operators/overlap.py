@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.joins import skew_join
+from matchlake.operators.joins import skew_join, tiled_join
 from matchlake.operators.sequences import numbered
 from matchlake.sources.scratch import materialize
 
@@ -29,10 +29,10 @@ def _candidate_pairs(members: DataFrame, threshold: float) -> DataFrame:
 
     share_of_both = threshold / (1 + threshold)
     smaller = prefixes.where(F.col("rest") >= _at_least(share_of_both * 2 * F.col("size")))
-    pairs = skew_join(
+    pairs = tiled_join(
         smaller.toDF("item", "small", "small_size", "small_rest"),
         prefixes.toDF("item", "large", "large_size", "large_rest"),
-        "item",
+        ["item"],
     )
     in_order = (F.col("small_size") < F.col("large_size")) | (
         (F.col("small_size") == F.col("large_size")) & (F.col("small") < F.col("large"))
