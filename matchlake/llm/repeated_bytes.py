@@ -46,6 +46,7 @@ _ANCHOR_MASK = np.uint64((1 << 48) - 1)
 class _MergedTransforms:
     window: int
     box_bytes: int
+    part_bytes: int
 
     def prepare(self, texts: pa.Array, boxes: np.ndarray) -> pa.Array:
         """One transform per box. Each passage carries as many of its rows as it has added."""
@@ -180,7 +181,7 @@ def remove_repeated_bytes(
         raise ValueError("an anchor must have at least one byte, and fewer than the window")
     shards, n_bytes = write_shards(documents, shard_bytes)
     passages, passage_bytes = _shared_passages(shards, n_bytes, shard_bytes, _Anchors(window, anchor))
-    method = _MergedTransforms(window, box_bytes=shard_bytes // 8)
+    method = _MergedTransforms(window, box_bytes=shard_bytes // 8, part_bytes=shard_bytes // 2)
     repeated = repeated_windows(passages, already_cut, passage_bytes, method)
     schema = f"doc_id long, n_bytes long, n_removed long, spans {SPANS}, kept binary"
     return rewrite_shards(shards, repeated, window, _without_bytes, schema)

@@ -32,6 +32,7 @@ class _SuperKmers:
     window: int
     minimiser: int
     box_bytes: int
+    part_bytes: int
 
     @property
     def copies(self) -> float:
@@ -87,7 +88,7 @@ def remove_repeated_words(
     """
     if not 0 < minimiser < window:
         raise ValueError("the minimiser must have at least one word, and fewer than the window")
-    method = _SuperKmers(window, minimiser, box_bytes=2 * shard_bytes)
+    method = _SuperKmers(window, minimiser, box_bytes=2 * shard_bytes, part_bytes=2 * shard_bytes)
     shards, n_bytes = write_shards(documents, shard_bytes)
     repeated = repeated_windows(shards, method.cut, n_bytes * method.copies, method)
     schema = f"doc_id long, n_words long, n_removed long, spans {SPANS}, text string"

@@ -5,8 +5,8 @@
 2. A method cuts *pieces* from them: stretches of consecutive windows, with a key that equal windows share.
 3. Pieces travel to the box of their key, where the method tells which windows are equal. A shard sends the text of
    equal pieces once.
-4. A box that would be overfull is split. Its parts settle what they can, and the windows that remain the earliest in
-   their part meet again under a key of their own. No frequent phrase or group of copies lands in one task.
+4. The pieces of a key that would swamp its box are split. The parts settle what they can, and the windows that remain
+   the earliest in their part meet again under keys of their own. No frequent phrase or group of copies fills one task.
 5. The verdicts return to the shards.
 """
 
@@ -28,7 +28,8 @@ from matchlake.llm.parcels import PARCELS, Boxes, each_parcel, pack, unpack, wri
 SIZED_PARCELS = f"{PARCELS}, n_bytes long"
 SPANS = "array<struct<start: long, end: long>>"
 
-_MOST_SPLIT_BOXES = 500_000
+_SLOTS_PER_BOX = 16
+_MOST_SPLIT_SLOTS = 500_000
 _WINDOWS_PER_PARCEL = 50_000
 _BYTES_PER_ROW = 24
 _CACHE_BLOCK = 1 << 15
@@ -46,9 +47,13 @@ class Windows:
 
 
 class Method(Protocol):
-    """A way to compare the windows of the pieces in a box, which should hold about ``box_bytes`` of text."""
+    """A way to compare the windows of the pieces in a box, which should hold about ``box_bytes`` of text.
+
+    Keys with more than ``part_bytes`` of text are split into parts of that size.
+    """
 
     box_bytes: int
+    part_bytes: int
 
     def prepare(self, texts: pa.Array, boxes: np.ndarray) -> pa.Array:
         """What a sender ships for each of its distinct pieces, which come ordered by box."""
@@ -112,33 +117,38 @@ def already_cut(_: int, records: pa.RecordBatch) -> pa.RecordBatch:
 
 @dataclass(frozen=True)
 class _Splits:
-    """The overfull ``boxes`` in order, and the bounds of the further boxes that share the pieces of each."""
+    """Where pieces go. Keys are weighed in *slots*, several to a box, so that few others share a heavy key's fate.
+
+    The ``heavy`` slots are listed in order, with the ``bounds`` of the further boxes that share the pieces of each.
+    """
 
-    boxes: np.ndarray
+    heavy: np.ndarray
     bounds: np.ndarray
 
-    def redirect(self, boxes: np.ndarray, salts: np.ndarray) -> np.ndarray:
-        boxes, moved = boxes.copy(), np.isin(boxes, self.boxes)
-        split = np.searchsorted(self.boxes, boxes[moved])
+    def boxes_of(self, keys: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        slots = Boxes(int(self.bounds[0]) * _SLOTS_PER_BOX).of(keys)
+        boxes, moved = slots // _SLOTS_PER_BOX, np.isin(slots, self.heavy)
+        split = np.searchsorted(self.heavy, slots[moved])
         boxes[moved] = self.bounds[split] + salts[moved].view(np.int64) % np.diff(self.bounds)[split]
         return boxes
 
 
-def _plan_splits(sources: DataFrame, cut: Cutter, boxes: Boxes, box_bytes: int) -> _Splits:
-    """Weigh what each box would get. Only the heaviest are listed; a lighter one is still compared, but in one part."""
+def _plan_splits(sources: DataFrame, cut: Cutter, boxes: Boxes, part_bytes: int) -> _Splits:
+    """Weigh what each slot would get. Only the heaviest are listed; any other is still compared, but in one part."""
+    slots = Boxes(boxes.count * _SLOTS_PER_BOX)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sender, records in each_parcel(batches):
             found = cut(sender, records)
             text_ids, docs = as_numpy(found["text"].dictionary_encode().indices), as_numpy(found["doc"])
             sizes = _BYTES_PER_ROW + as_numpy(pc.binary_length(found["text"])) * (docs == earliest(text_ids, docs))
-            used, places = np.unique(boxes.of(as_numpy(found["key"])), return_inverse=True)
-            yield pa.record_batch({"box": used, "load": np.bincount(places, sizes).astype(np.int64)})
+            used, places = np.unique(slots.of(as_numpy(found["key"])), return_inverse=True)
+            yield pa.record_batch({"slot": used, "load": np.bincount(places, sizes).astype(np.int64)})
 
-    loads = sources.mapInArrow(weigh, "box long, load long")
-    parts = loads.groupBy("box").agg(F.ceil(F.sum("load") / box_bytes).alias("parts")).where(F.col("parts") > 2)
-    heaviest = parts.orderBy(F.desc("parts"), "box").limit(_MOST_SPLIT_BOXES).toArrow().sort_by("box")
-    return _Splits(as_numpy(heaviest["box"]), boxes.count + arrays.bounds_of(as_numpy(heaviest["parts"])))
+    loads = sources.mapInArrow(weigh, "slot long, load long")
+    parts = loads.groupBy("slot").agg(F.ceil(F.sum("load") / part_bytes).alias("parts")).where(F.col("parts") > 1)
+    heaviest = parts.orderBy(F.desc("parts"), "slot").limit(_MOST_SPLIT_SLOTS).toArrow().sort_by("slot")
+    return _Splits(as_numpy(heaviest["slot"]), boxes.count + arrays.bounds_of(as_numpy(heaviest["parts"])))
 
 
 def earliest(groups: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -149,7 +159,7 @@ def earliest(groups: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 
 def _judge(arrived: pa.RecordBatch, method: Method, is_part: bool) -> pa.Table:
-    """The runs of repeated windows in a box and, for a part of a split one, parcels of the windows still in doubt."""
+    """The runs of repeated windows in a box and, for a part of a split key, parcels of the windows still in doubt."""
     shards, starts, docs = (as_numpy(arrived[name]) for name in ("shard", "start", "doc"))
     is_original = as_numpy(arrived["content"].is_valid())
     original, windows = np.cumsum(is_original) - 1, method.compare(arrived["content"].drop_null())
@@ -181,7 +191,7 @@ def _judge(arrived: pa.RecordBatch, method: Method, is_part: bool) -> pa.Table:
 def _compare(sources: DataFrame, cut: Cutter, method: Method, boxes: Boxes, splits: _Splits) -> tuple[DataFrame, int]:
     """Send the pieces to their boxes and write what ``_judge`` says. Also gives the bytes left in doubt."""
     all_boxes = Boxes(int(splits.bounds[-1]))
-    shared_splits = sources.sparkSession.sparkContext.broadcast((splits.boxes, splits.bounds))
+    shared_splits = sources.sparkSession.sparkContext.broadcast((splits.heavy, splits.bounds))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sender, records in each_parcel(batches):
@@ -190,7 +200,7 @@ def _compare(sources: DataFrame, cut: Cutter, method: Method, boxes: Boxes, spli
                 continue
             text_ids = as_numpy(found["text"].dictionary_encode().indices)
             salts = arrays.hash_rows([text_ids, as_numpy(found["shard"])])
-            targets = _Splits(*shared_splits.value).redirect(boxes.of(as_numpy(found["key"])), salts)
+            targets = _Splits(*shared_splits.value).boxes_of(as_numpy(found["key"]), salts)
             order = np.lexsort([as_numpy(found["doc"]), text_ids, targets])
             is_original = arrays.changes(targets[order], text_ids[order])
             contents = method.prepare(found["text"].take(order[is_original]), targets[order[is_original]])

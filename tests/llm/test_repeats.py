@@ -59,13 +59,13 @@ def test_documents_with_nothing_to_compare(spark, check):
 
 
 @pytest.mark.parametrize("check", [check_words, check_bytes])
-def test_overfull_boxes_are_split_without_losing_a_repeat(spark, monkeypatch, check):
+def test_heavy_keys_are_split_without_losing_a_repeat(spark, monkeypatch, check):
     plans, plan_splits = [], repeats._plan_splits
     monkeypatch.setattr(repeats, "_plan_splits", lambda *given: plans.append(plan_splits(*given)) or plans[-1])
     words = words_of(prose(1, 20))
     variants = [" ".join([*words[: i % 20], f"edit{i % 173}", *words[i % 20 :]]) for i in range(300)]
     check(spark, list(enumerate(variants + variants[::-3])), shard_bytes=2_000)
-    assert len(plans[0].boxes) > 0
+    assert len(plans[0].heavy) > 0
 
 
 def test_a_window_counts_only_whole_and_within_one_document(spark):
