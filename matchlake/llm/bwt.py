@@ -61,9 +61,9 @@ class Merger:
 
     def _look_back(self, steps: int) -> tuple[np.ndarray, np.ndarray]:
         """For each row, the symbols before its suffix as one number, and the row of the suffix they start."""
-        symbols, rows = self._rows.astype(np.uint64), self._previous
+        symbols, rows = self._rows.astype(np.int64), self._previous
         for step in range(1, steps):
-            symbols, rows = symbols | self._rows[rows].astype(np.uint64) << 8 * step, self._previous[rows]
+            symbols, rows = symbols | self._rows.take(rows).astype(np.int64) << 8 * step, self._previous.take(rows)
         return symbols, rows
 
     def interleave(self, depth: int, stride: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -75,19 +75,25 @@ class Merger:
         prefix (Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap algorithm", 2017). A pass takes
         ``stride`` symbols, by default all that fit in a word, so lengths below ``depth`` are rounded down to that.
         """
-        size = len(self._rows)
-        stride = stride or (64 - size.bit_length()) // 8
-        order, block, common = np.arange(size), np.zeros(size, np.int32), np.zeros(size, np.int32)
+        size, bits = len(self._rows), len(self._rows).bit_length()
+        stride = stride or (63 - bits) // 8
+        order = places = np.arange(size)
+        block, common = np.zeros(size, np.int32), np.zeros(size, np.min_scalar_type(depth))
         for steps, passes in (stride, depth // stride), (depth % stride, 1):
             if not steps:
                 continue
             symbols, longer = self._look_back(steps)
+            symbols <<= bits
             for _ in range(passes):
-                before = symbols[order]
-                dealt = arrays.stable_order(before)
-                opens_block = arrays.changes(before[dealt], block[dealt])
-                order, block = longer[order][dealt], np.cumsum(opens_block, dtype=np.int32)
-                common += np.int32(steps) * ~opens_block
+                # Each row's present place rides in the low bits, which makes the sort stable and tells where it was.
+                dealt = symbols.take(order)
+                dealt |= places
+                dealt.sort()
+                before = dealt >> bits
+                dealt &= (1 << bits) - 1
+                opens_block = arrays.changes(before, block.take(dealt))
+                order, block = longer.take(order).take(dealt).astype(np.int64), np.cumsum(opens_block, dtype=np.int32)
+                common += common.dtype.type(steps) * ~opens_block
         return order, common
 
     def locate(self) -> tuple[np.ndarray, np.ndarray]:
