@@ -1,6 +1,7 @@
 """Column expressions and intermediate tables that the text operators share."""
 
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,13 @@ from matchlake.sources.scratch import materialize
 
 WHITE_SPACE = " \t\n\v\f\r"
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    # Once a step is written, nothing needs the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark's batches are sized for short rows. Of texts they would hold tens of megabytes, several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+}
 
 
 def whole_text(column: str = "text") -> Column:
@@ -47,11 +54,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def write_step(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Write the rows to the shared folder and free the shuffle files that led to them, which nothing needs again."""
+    """Write the rows to the shared folder under the ``STEP_SETTINGS``, and leave the session's own as they were."""
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with ExitStack() as restore:
+        for key, value in STEP_SETTINGS.items():
+            restore.callback(settings.set, key, settings.get(key))
+            settings.set(key, value)
         return materialize(rows, options=options)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
