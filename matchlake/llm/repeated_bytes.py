@@ -48,6 +48,12 @@ class _MergedTransforms:
     box_bytes: int
     part_bytes: int
 
+    def take_apart(self, texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
+        data, bounds = arrays.flat_bytes(texts)
+        counts = arrays.window_counts(bounds, self.window)
+        starts = arrays.ranges(bounds[:-1], counts)
+        return counts, arrays.excerpts(data, starts, starts + self.window)
+
     def prepare(self, texts: pa.Array, boxes: np.ndarray) -> pa.Array:
         """One transform per box. Each passage carries as many of its rows as it has added."""
         opens_part = arrays.changes(boxes)
@@ -68,10 +74,10 @@ class _MergedTransforms:
         is_window, groups = offsets < counts[passages], np.empty(counts.sum(), np.int64)
         groups[(arrays.bounds_of(counts)[passages] + offsets)[is_window]] = intervals[is_window]
 
-        def texts(windows: np.ndarray) -> list[bytes]:
+        def texts(firsts: np.ndarray, run_lengths: np.ndarray) -> list[bytes]:
             data, text_bounds = merger.invert(passages, offsets)
-            starts = arrays.ranges(text_bounds[:-1], counts)[windows]
-            return arrays.excerpts(data, starts, starts + self.window)
+            starts = arrays.ranges(text_bounds[:-1], counts)[firsts]
+            return arrays.excerpts(data, starts, starts + run_lengths + self.window - 1)
 
         return Windows(counts, groups, texts)
 

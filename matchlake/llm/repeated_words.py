@@ -42,9 +42,16 @@ class _SuperKmers:
     def cut(self, number: int, shard: pa.RecordBatch) -> pa.RecordBatch:
         words, bounds = arrays.split_words(shard["text"])
         starts, counts, keys = minimiser_runs(arrays.hash_strings(words), bounds, self.window, self.minimiser)
+        return pieces(number, starts, documents_at(shard, bounds, starts), keys, self._texts(words, starts, counts))
+
+    def _texts(self, words: pa.Array, starts: np.ndarray, counts: np.ndarray | int) -> list[bytes]:
         data, places = arrays.spaced(words)
-        texts = arrays.excerpts(data, places[starts], places[starts + counts + self.window - 1] - 1)
-        return pieces(number, starts, documents_at(shard, bounds, starts), keys, texts)
+        return arrays.excerpts(data, places[starts], places[starts + counts + self.window - 1] - 1)
+
+    def take_apart(self, texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
+        words, bounds = arrays.split_words(texts)
+        counts = arrays.window_counts(bounds, self.window)
+        return counts, self._texts(words, arrays.ranges(bounds[:-1], counts), 1)
 
     def prepare(self, texts: pa.Array, boxes: np.ndarray) -> pa.Array:
         return texts
@@ -56,12 +63,7 @@ class _SuperKmers:
         order, opens_group = arrays.sort_equal_rows([word_ids[i:][starts] for i in range(self.window)])
         groups = np.empty(len(starts), np.int64)
         groups[order] = np.cumsum(opens_group)
-
-        def texts(windows: np.ndarray) -> list[bytes]:
-            data, places = arrays.spaced(words)
-            return arrays.excerpts(data, places[starts[windows]], places[starts[windows] + self.window] - 1)
-
-        return Windows(counts, groups, texts)
+        return Windows(counts, groups, lambda firsts, lengths: self._texts(words, starts[firsts], lengths))
 
 
 def _without_words(shard: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray) -> dict:

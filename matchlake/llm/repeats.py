@@ -6,7 +6,8 @@
 3. Pieces travel to the box of their key, where the method tells which windows are equal. A shard sends the text of
    equal pieces once.
 4. The pieces of a key that would swamp its box are split. The parts settle what they can, and the windows that remain
-   the earliest in their part meet again under keys of their own. No frequent phrase or group of copies fills one task.
+   the earliest in their part are compared again. For copies that is far less each time. What will not shrink, like the
+   many contexts of a common phrase, meets window by window under keys of its own. So nothing frequent fills one task.
 5. The verdicts return to the shards.
 """
 
@@ -30,6 +31,7 @@ SPANS = "array<struct<start: long, end: long>>"
 
 _SLOTS_PER_BOX = 16
 _MOST_SPLIT_SLOTS = 500_000
+_LEAST_SHRINKAGE = 3
 _WINDOWS_PER_PARCEL = 50_000
 _BYTES_PER_ROW = 24
 _CACHE_BLOCK = 1 << 15
@@ -39,11 +41,14 @@ type Cutter = Callable[[int, pa.RecordBatch], pa.RecordBatch]
 
 @dataclass(frozen=True)
 class Windows:
-    """The windows of some pieces in order: how many each has, a number that equal ones share, and their texts."""
+    """The windows of some pieces in order: how many each has, and a number that equal ones share.
+
+    ``texts`` gives the text of runs of them, by their first windows and their lengths.
+    """
 
     counts: np.ndarray
     groups: np.ndarray
-    texts: Callable[[np.ndarray], list[bytes]]
+    texts: Callable[[np.ndarray, np.ndarray], list[bytes]]
 
 
 class Method(Protocol):
@@ -52,9 +57,13 @@ class Method(Protocol):
     Keys with more than ``part_bytes`` of text are split into parts of that size.
     """
 
+    window: int
     box_bytes: int
     part_bytes: int
 
+    def take_apart(self, texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
+        """How many windows each text has, and the texts of all those."""
+
     def prepare(self, texts: pa.Array, boxes: np.ndarray) -> pa.Array:
         """What a sender ships for each of its distinct pieces, which come ordered by box."""
 
@@ -158,8 +167,20 @@ def earliest(groups: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return least[groups]
 
 
-def _judge(arrived: pa.RecordBatch, method: Method, is_part: bool) -> pa.Table:
-    """The runs of repeated windows in a box and, for a part of a split key, parcels of the windows still in doubt."""
+def _doubts(runs: pa.RecordBatch, counts: np.ndarray, window: int) -> pa.Table:
+    """Parcels of pieces with these numbers of windows, with their bytes as they are and if taken apart."""
+    sizes = as_numpy(pc.binary_length(runs["text"]))
+    loose = counts * (sizes.astype(np.int64) * window // (counts + window - 1) + _BYTES_PER_ROW)
+    rows = [
+        {"parcel": pack(runs[some]), "n_bytes": runs[some].nbytes, "loose_bytes": loose[some].sum()}
+        for some in arrays.blocks(counts, _WINDOWS_PER_PARCEL)
+    ]
+    schema = pa.schema({"parcel": pa.binary(), "n_bytes": pa.int64(), "loose_bytes": pa.int64()})
+    return pa.Table.from_pylist(rows, schema)
+
+
+def _judge(arrived: pa.RecordBatch, method: Method, split: int) -> pa.Table:
+    """The runs of repeated windows in a box. A part of a ``split``, numbered from 1, adds the runs still in doubt."""
     shards, starts, docs = (as_numpy(arrived[name]) for name in ("shard", "start", "doc"))
     is_original = as_numpy(arrived["content"].is_valid())
     original, windows = np.cumsum(is_original) - 1, method.compare(arrived["content"].drop_null())
@@ -176,20 +197,14 @@ def _judge(arrived: pa.RecordBatch, method: Method, is_part: bool) -> pa.Table:
         "start": np.concatenate([starts[is_late], position[firsts]]),
         "n_windows": np.concatenate([windows.counts[original[is_late]], lengths]),
     }
-    doubts = {"parcel": [], "n_bytes": []}
-    in_doubt = np.flatnonzero(~repeated & is_part)
-    for begin in range(0, len(in_doubt), _WINDOWS_PER_PARCEL):
-        some = in_doubt[begin : begin + _WINDOWS_PER_PARCEL]
-        texts = windows.texts(window[some])
-        alone = pieces(shards[row[some]], position[some], docs[row[some]], arrays.hash_strings(pa.array(texts)), texts)
-        doubts["parcel"].append(pack(alone))
-        doubts["n_bytes"].append(alone.nbytes)
-    doubts = pa.table(doubts, pa.schema({"parcel": pa.binary(), "n_bytes": pa.int64()}))
-    return pa.concat_tables([pa.table(runs), doubts], promote_options="default")
-
-
-def _compare(sources: DataFrame, cut: Cutter, method: Method, boxes: Boxes, splits: _Splits) -> tuple[DataFrame, int]:
-    """Send the pieces to their boxes and write what ``_judge`` says. Also gives the bytes left in doubt."""
+    firsts, lengths = arrays.runs(~repeated & (split > 0), row, position // _WINDOWS_PER_PARCEL)
+    texts, row = windows.texts(window[firsts], lengths) if split else [], row[firsts]
+    in_doubt = pieces(shards[row], position[firsts], docs[row], np.full(len(row), split), texts)
+    return pa.concat_tables([pa.table(runs), _doubts(in_doubt, lengths, method.window)], promote_options="default")
+
+
+def _compare(sources: DataFrame, cut: Cutter, method: Method, splits: _Splits) -> tuple[DataFrame, dict[str, int]]:
+    """Send the pieces to their boxes and write what ``_judge`` says. Also gives the size of what is left in doubt."""
     all_boxes = Boxes(int(splits.bounds[-1]))
     shared_splits = sources.sparkSession.sparkContext.broadcast((splits.heavy, splits.bounds))
 
@@ -209,12 +224,29 @@ def _compare(sources: DataFrame, cut: Cutter, method: Method, boxes: Boxes, spli
             yield all_boxes.post(rows, targets[order])
 
     def judge(box: pa.Table) -> pa.Table:
-        return _judge(unpack(box), method, is_part=box["box"][0].as_py() >= boxes.count)
+        split = np.searchsorted(shared_splits.value[1], box["box"][0].as_py(), side="right")
+        return _judge(unpack(box), method, split)
 
-    schema = "box long, start long, n_windows long, parcel binary, n_bytes long"
+    schema = "box long, start long, n_windows long, parcel binary, n_bytes long, loose_bytes long"
     judged = all_boxes.deliver(sources.mapInArrow(send, PARCELS)).applyInArrow(judge, schema)
-    judged, totals = write_parcels(judged, n_bytes=F.sum("n_bytes"))
-    return judged, totals["n_bytes"]
+    return write_parcels(judged, n_bytes=F.sum("n_bytes"), loose_bytes=F.sum("loose_bytes"))
+
+
+def _compare_singly(sources: DataFrame, n_bytes: int, method: Method) -> DataFrame:
+    """Compare the windows of pieces one by one, each under a hash of its own text. That leaves no doubt."""
+
+    def cut(_: int, runs: pa.RecordBatch) -> pa.RecordBatch:
+        counts, texts = method.take_apart(runs["text"])
+        shards, docs = (np.repeat(as_numpy(runs[name]), counts) for name in ("shard", "doc"))
+        starts = arrays.ranges(as_numpy(runs["start"]), counts)
+        return pieces(shards, starts, docs, arrays.hash_strings(pa.array(texts)), texts)
+
+    no_splits = _Splits(np.zeros(0, np.int64), np.array([Boxes.holding(n_bytes, method.box_bytes).count]))
+    return _compare(sources, cut, method, no_splits)[0]
+
+
+def _verdicts(judged: DataFrame) -> DataFrame:
+    return judged.where(F.isnotnull("start")).select("box", "start", "n_windows")
 
 
 def repeated_windows(sources: DataFrame, cut: Cutter, n_bytes: float, method: Method) -> DataFrame:
@@ -222,13 +254,14 @@ def repeated_windows(sources: DataFrame, cut: Cutter, n_bytes: float, method: Me
 
     ``cut`` makes pieces from each parcel of ``sources``, with about ``n_bytes`` of text in all.
     """
-    boxes = Boxes.holding(n_bytes, method.box_bytes)
-    judged, in_doubt = _compare(sources, cut, method, boxes, _plan_splits(sources, cut, boxes, method.box_bytes))
-    if in_doubt:
-        boxes, doubts = Boxes.holding(in_doubt, method.box_bytes), judged.where(F.isnotnull("n_bytes"))
-        no_splits = _Splits(np.zeros(0, np.int64), np.array([boxes.count]))
-        judged = judged.unionByName(_compare(doubts.select("box", "parcel"), already_cut, method, boxes, no_splits)[0])
-    return judged.where(F.isnotnull("start")).select("box", "start", "n_windows")
+    splits = _plan_splits(sources, cut, Boxes.holding(n_bytes, method.box_bytes), method.part_bytes)
+    judged, in_doubt = _compare(sources, cut, method, splits)
+    if not in_doubt["n_bytes"]:
+        return _verdicts(judged)
+    doubts = judged.where(F.isnotnull("n_bytes")).select("box", "parcel")
+    if in_doubt["n_bytes"] < (splits.bounds[-1] - splits.bounds[0]) * method.part_bytes / _LEAST_SHRINKAGE:
+        return _verdicts(judged).union(repeated_windows(doubts, already_cut, in_doubt["n_bytes"], method))
+    return _verdicts(judged).union(_verdicts(_compare_singly(doubts, in_doubt["loose_bytes"], method)))
 
 
 def rewrite_shards(
