@@ -89,11 +89,15 @@ def hash_rows(columns: Sequence[np.ndarray], seed: int = 0) -> np.ndarray:
     return mix(mix(hashes))
 
 
-def hash_strings(strings: pa.Array) -> np.ndarray:
+def hash_each(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
-    distinct = strings.cast(pa.binary()).dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_numpy(distinct.dictionary)), np.uint64)
-    return hashes[as_numpy(distinct.indices)]
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_numpy(strings.cast(pa.binary()))), np.uint64)
+
+
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """``hash_each`` for strings that come often."""
+    distinct = strings.dictionary_encode()
+    return hash_each(distinct.dictionary)[as_numpy(distinct.indices)]
 
 
 def sort_equal_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

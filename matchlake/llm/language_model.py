@@ -54,14 +54,22 @@ class _Summary:
 
 
 def _tokens(texts: pa.Array, lead: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of each text's tokens after ``lead`` start marks, whether each is a token, and the texts' bounds."""
+    """Hashes of the distinct tokens, each text as places among those after ``lead`` start marks, and its bounds.
+
+    The start mark, which is no token, has place 0.
+    """
     words, word_bounds = arrays.split_words(pc.ascii_lower(texts))
-    start, end = arrays.hash_strings(pa.array([_START, _END]))
+    words, marks = words.dictionary_encode(), pa.array([_START, _END])
     bounds = arrays.bounds_of(np.diff(word_bounds) + lead + 1)
-    hashes = np.full(bounds[-1], start)
-    hashes[arrays.ranges(bounds[:-1] + lead, np.diff(word_bounds))] = arrays.hash_strings(words)
-    hashes[bounds[1:] - 1] = end
-    return hashes, hashes != start, bounds
+    places = np.zeros(bounds[-1], np.int64)
+    places[arrays.ranges(bounds[:-1] + lead, np.diff(word_bounds))] = as_numpy(words.indices) + len(marks)
+    places[bounds[1:] - 1] = 1
+    return arrays.hash_each(pa.concat_arrays([marks, words.dictionary])), places, bounds
+
+
+def _ids_and_counts(vocabulary: HashArrays, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    ids, counts = vocabulary.get(arrays.hash_rows([hashes])).T
+    return np.append(_START_ID, ids[1:]).astype(np.uint64), counts
 
 
 def _keys(records: pa.RecordBatch) -> list[np.ndarray]:
@@ -120,8 +128,8 @@ def _store_vocabulary(texts: DataFrame, folder: str, boxes: Boxes) -> dict[str,
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.text_chunks(batches):
-            hashes = _tokens(chunk["text"], 0)[0]
-            yield _records([hashes], count=np.ones(len(hashes), np.int8))
+            hashes, places, _ = _tokens(chunk["text"], 0)
+            yield _records([hashes[1:]], count=np.bincount(places)[1:])
 
     def id_and_count(box: int, records: pa.RecordBatch) -> list[np.ndarray]:
         counts = as_numpy(records["count"])
@@ -219,11 +227,11 @@ def train_language_model(
     def longest_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = HashArrays(vocabulary_path(), word_boxes, 2)
         for chunk in arrays.text_chunks(batches):
-            hashes, is_token, _ = _tokens(chunk["text"], order - 1)
-            ids = np.where(is_token, vocabulary.get(arrays.hash_rows([hashes]))[:, 0], _START_ID).astype(id_type)
+            hashes, places, _ = _tokens(chunk["text"], order - 1)
+            ids = _ids_and_counts(vocabulary, hashes)[0].astype(id_type)[places]
             if (ids == _UNKNOWN_ID).any():
                 raise RuntimeError(f"words are missing from {folder}; all executors must share that folder")
-            ends = np.flatnonzero(is_token)
+            ends = np.flatnonzero(places)
             yield _records((ids[ends - back] for back in reversed(range(order))), count=np.ones(len(ends), np.int8))
 
     root = _store_ngrams(texts, longest_ngrams, folders[1:], boxes[1:])
@@ -242,31 +250,35 @@ class _MappedModel:
             for length, count in enumerate(self._summary.boxes)
         )
 
-    def _probabilities(self, ids: np.ndarray) -> np.ndarray:
+    def _probabilities(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Each token's probability, built up from an even one over the vocabulary and the unknown word."""
-        probability = np.full(len(ids), 1 / (self._summary.n_words + 1))
+        text, probability = ids[places], np.full(len(places), 1 / (self._summary.n_words + 1))
         context_total, freed = self._summary.root_total, self._summary.root_freed
         for length, table in enumerate(self._ngrams, 1):
-            entries = table.get(arrays.hash_rows([np.roll(ids, back) for back in reversed(range(length))]))
+            if length == 1:
+                entries = table.get(arrays.hash_rows([ids])).take(places, axis=0)
+            else:
+                entries = table.get(arrays.hash_rows([np.roll(text, back) for back in reversed(range(length))]))
             np.divide(entries[:, 0] + freed * probability, context_total, out=probability, where=context_total > 0)
             context_total, freed = np.roll(entries[:, 1], 1), np.roll(entries[:, 2], 1)
         return probability
 
     def score(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, is_token, bounds = _tokens(chunk["text"], len(self._ngrams) - 1)
-        ids, counts = self._vocabulary.get(arrays.hash_rows([hashes])).T
-        probabilities = {
-            "base_score": (counts + 1) / (self._summary.n_tokens + self._summary.n_words + 1),
-            "score": self._probabilities(np.where(is_token, ids, _START_ID).astype(np.uint64)),
+        hashes, places, bounds = _tokens(chunk["text"], len(self._ngrams) - 1)
+        ids, counts = _ids_and_counts(self._vocabulary, hashes)
+        is_token, summary = places > 0, self._summary
+        scores = {
+            "base_score": np.log10((counts + 1) / (summary.n_tokens + summary.n_words + 1))[places],
+            "score": np.log10(self._probabilities(ids, places)),
         }
         return pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "n_tokens": arrays.sums(is_token, bounds),
-                "n_known": arrays.sums(counts > 0, bounds),
-                "train_tokens": np.full(len(chunk), self._summary.n_tokens),
+                "n_known": arrays.sums((counts > 0)[places], bounds),
+                "train_tokens": np.full(len(chunk), summary.n_tokens),
+                **{name: np.add.reduceat(each * is_token, bounds[:-1]) for name, each in scores.items()},
             }
-            | {name: np.add.reduceat(np.log10(each) * is_token, bounds[:-1]) for name, each in probabilities.items()}
         )
 
 
