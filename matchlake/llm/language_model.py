@@ -3,7 +3,7 @@
 Tokens are a text's words with A-Z in lower case, and one end token. Spark counts the longest n-grams, and derives each
 shorter length from the one above. Every count is a sum grouped by the hash of a whole n-gram and added up before it is
 shuffled, so no frequent word or context makes a hot key. The model is a folder of sorted hash arrays that workers map
-into memory; scoring needs no shuffle, and the driver holds only a few numbers per length.
+into memory; scoring needs no shuffle, and only a few numbers per length ever leave the executors.
 """
 
 import json
@@ -95,9 +95,13 @@ def _count(source: DataFrame, extract: Callable, boxes: Boxes) -> tuple[DataFram
     """
     figures = ("tokens", "types", *_COUNTS_OF_COUNTS)
 
+    def combine(records: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+        records = _add_up(records)
+        return records, boxes.of(arrays.hash_rows(_keys(records)))
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in map(_add_up, extract(batches)):
-            yield boxes.post(records, boxes.of(arrays.hash_rows(_keys(records))))
+        for records in extract(batches):
+            yield boxes.post(*combine(records))
 
     def receive(box: pa.Table) -> pa.Table:
         records = _add_up(unpack(box))
@@ -107,7 +111,7 @@ def _count(source: DataFrame, extract: Callable, boxes: Boxes) -> tuple[DataFram
         return pa.Table.from_pylist([row])
 
     schema = ", ".join([PARCELS, *(f"{name} long" for name in figures)])
-    summed = boxes.deliver(source.mapInArrow(send, PARCELS)).applyInArrow(receive, schema)
+    summed = boxes.deliver(source.mapInArrow(send, PARCELS), combine).applyInArrow(receive, schema)
     counted, totals = write_parcels(summed, fullest=F.max("types"), **{name: F.sum(name) for name in figures})
     return counted.select("box", "parcel"), totals
 

@@ -5,8 +5,8 @@ each small enough for one task's memory, and emits one compressed Arrow table, a
 parcels by box.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import Any
 
@@ -19,6 +19,7 @@ from matchlake.llm.columns import write_step
 from matchlake.sources.scratch import observed
 
 PARCELS = "box long, parcel binary"
+FAN_OUT = 1024
 
 # Parquet's defaults suit small cells. Parcels are large and already compressed.
 _LARGE_CELLS = {
@@ -28,6 +29,8 @@ _LARGE_CELLS = {
     "parquet.page.size.row.check.max": "16",
 }
 
+type Combiner = Callable[[pa.RecordBatch], tuple[pa.RecordBatch, np.ndarray]]
+
 
 def pack(records: pa.Table | pa.RecordBatch) -> bytes:
     """The records as a parcel."""
@@ -67,11 +70,13 @@ def _wrap(records: pa.RecordBatch, boxes: np.ndarray, sender: int, span: int) ->
     return pa.record_batch({"box": stops[order[starts]], "parcel": pa.array(parcels, pa.binary())})
 
 
-def _forward(parcels: DataFrame, span: int) -> DataFrame:
+def _forward(parcels: DataFrame, span: int, combine: Combiner | None) -> DataFrame:
     def rewrap(stop: pa.Table) -> pa.Table:
         records = unpack(stop)
-        boxes = as_numpy(records["final_box"])
-        return pa.table(_wrap(records.drop_columns("final_box"), boxes, stop["box"][0].as_py(), span))
+        records, boxes = records.drop_columns("final_box"), as_numpy(records["final_box"])
+        if combine:
+            records, boxes = combine(records)
+        return pa.table(_wrap(records, boxes, stop["box"][0].as_py(), span))
 
     return parcels.groupBy("box").applyInArrow(rewrap, PARCELS)
 
@@ -85,7 +90,7 @@ class Boxes:
     """
 
     count: int
-    fan_out: int = 1024
+    fan_out: int = field(default_factory=lambda: FAN_OUT)
 
     @staticmethod
     def holding(amount: float, per_box: int) -> "Boxes":
@@ -107,8 +112,12 @@ class Boxes:
         """Within a task: the parcels that start each record on the way to its box."""
         return _wrap(records, boxes, int(boxes.sum()), self._spans[0])
 
-    def deliver(self, parcels: DataFrame) -> GroupedData:
-        """Posted parcels, grouped by the box that their records are meant for."""
+    def deliver(self, parcels: DataFrame, combine: Combiner | None = None) -> GroupedData:
+        """Posted parcels, grouped by the box that their records are meant for.
+
+        At each stop on the way, ``combine`` may turn the records into fewer, and gives those with their boxes. A key
+        that every task has sent then arrives at most ``fan_out`` times.
+        """
         for span in self._spans[1:]:
-            parcels = _forward(parcels, span)
+            parcels = _forward(parcels, span, combine)
         return parcels.groupBy("box")

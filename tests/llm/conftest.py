@@ -1,4 +1,4 @@
-"""The vocabulary files that the tests of tokenizing need."""
+"""Fixtures for the tests of the text operators."""
 
 import os
 
@@ -21,3 +21,9 @@ def byte_tokenizer(tokenizers: str) -> str:
 @pytest.fixture
 def word_tokenizer(tokenizers: str) -> str:
     return tokenizer_file(WORD_TOKENIZER, tokenizers)
+
+
+@pytest.fixture
+def several_shuffles(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Have parcels pass through stops on their way, as they do in a huge corpus."""
+    monkeypatch.setattr("matchlake.llm.parcels.FAN_OUT", 3)

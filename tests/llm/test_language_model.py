@@ -67,7 +67,7 @@ def test_probabilities_sum_to_one_after_any_context():
 
 
 @pytest.mark.parametrize(("order", "box_bytes"), [(1, 1 << 20), (3, 10_000), (4, 1 << 20)])
-def test_scores_equal_the_plain_model(spark, tmp_path, order, box_bytes):
+def test_scores_equal_the_plain_model(spark, tmp_path, several_shuffles, order, box_bytes):
     documents = odd_documents() + [(99, "Words NEVER met")]
     training, folder = documents[2:-1], str(tmp_path / "model")
     train_language_model(table(spark, training), folder, order, box_bytes)

@@ -48,7 +48,7 @@ def check_bytes(spark, documents, window=50, **options):
 
 @pytest.mark.parametrize("check", [check_words, check_bytes])
 @pytest.mark.parametrize("options", [{}, {"shard_bytes": 20_000}])
-def test_odd_documents(spark, check, options):
+def test_odd_documents(spark, several_shuffles, check, options):
     check(spark, odd_documents(), **options)
 
 
@@ -58,14 +58,27 @@ def test_documents_with_nothing_to_compare(spark, check):
     check(spark, [(1, prose(1, 50)), (2, prose(2, 50))])
 
 
+def watch(monkeypatch, name: str) -> list:
+    """The results of a step of the job, as they come."""
+    results, step = [], getattr(repeats, name)
+    monkeypatch.setattr(repeats, name, lambda *given: results.append(step(*given)) or results[-1])
+    return results
+
+
 @pytest.mark.parametrize("check", [check_words, check_bytes])
 def test_heavy_keys_are_split_without_losing_a_repeat(spark, monkeypatch, check):
-    plans, plan_splits = [], repeats._plan_splits
-    monkeypatch.setattr(repeats, "_plan_splits", lambda *given: plans.append(plan_splits(*given)) or plans[-1])
+    plans, taken_apart = watch(monkeypatch, "_plan_splits"), watch(monkeypatch, "_compare_singly")
     words = words_of(prose(1, 20))
     variants = [" ".join([*words[: i % 20], f"edit{i % 173}", *words[i % 20 :]]) for i in range(300)]
     check(spark, list(enumerate(variants + variants[::-3])), shard_bytes=2_000)
-    assert len(plans[0].heavy) > 0
+    assert len(plans[0].heavy) > 0 and taken_apart
+
+
+def test_a_large_group_of_near_copies_shrinks_until_it_fits_one_box(spark, monkeypatch):
+    plans, taken_apart = watch(monkeypatch, "_plan_splits"), watch(monkeypatch, "_compare_singly")
+    text = prose(1, 400)
+    check_bytes(spark, [(-i, f"{text[: 40 * i]}edit{text[40 * i :]}") for i in range(60)], shard_bytes=60_000)
+    assert len(plans) > 1 and not taken_apart
 
 
 def test_a_window_counts_only_whole_and_within_one_document(spark):
