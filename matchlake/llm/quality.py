@@ -1,23 +1,26 @@
 """Rejecting documents that stand out from others of their language and source.
 
 What is normal differs: German words are longer than Spanish ones, and a forum on programming is full of symbols. So
-the limits on each signal are fences around the quartiles of a document's own group. The quartiles come from Spark's
-Greenwald-Khanna sketches, which every task builds for its rows and which merge, so no group is ever gathered.
+the limits on each signal are fences around the quartiles of a document's own group. The quartiles come from DDSketches
+(Masson, Rim and Lee, 2019): counts of values in buckets of equal relative width. Those merge by addition, across tasks
+and from sources to languages, so no group is ever gathered and the fences do not depend on how rows are partitioned.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm import arrays
 from matchlake.llm.arrays import as_numpy, sums
 from matchlake.llm.columns import whole_row, whole_text, write_step
 from matchlake.operators.joins import skew_join
+from matchlake.operators.rows import stacked
 
 
 @dataclass(frozen=True)
@@ -52,6 +55,7 @@ class Policy:
     Whatever its group, a text fails with fewer than ``least_words`` words or with more than ``most_repeated_percent``
     of them in repeated windows. The others set the fences, ``spreads`` interquartile ranges outside the quartiles. A
     group with fewer than ``least_group`` of them takes its language's fences, and failing that the corpus's.
+    Quartiles are off by at most ``relative_error``.
     """
 
     least_words: int = 50
@@ -59,7 +63,7 @@ class Policy:
     signals: Sequence[Signal] = SIGNALS
     spreads: float = 3.0
     least_group: int = 200
-    sketch_accuracy: int = 1000
+    relative_error: float = 0.005
 
     @property
     def base_failed(self) -> Column:
@@ -136,22 +140,35 @@ def _measured(documents: DataFrame, carried: Column) -> DataFrame:
     return counted.select("*", "counts.*").drop("counts")
 
 
+def _sketches(measured: DataFrame, policy: Policy) -> DataFrame:
+    """``groups, signal, bucket, n`` per language and source. A bucket goes by the value that stands for it."""
+    ratio = (1 + policy.relative_error) / (1 - policy.relative_error)
+    middle = 2 * F.pow(ratio, F.ceil(F.log("value") / math.log(ratio))) / (ratio + 1)
+    values = stacked(*({"signal": F.lit(signal.name), "value": signal.value} for signal in policy.signals))
+    members = measured.where(~policy.base_failed).select("groups", values).dropna(subset="value")
+    bucket = F.when(F.col("value") > 0, middle).otherwise(0.0).alias("bucket")
+    return write_step(members.groupBy("groups", "signal", bucket).agg(F.count("*").alias("n")))
+
+
 def _fences(measured: DataFrame, policy: Policy) -> DataFrame:
     """``group, fences`` for each language and source that has a text to judge, with ``low, high`` per signal."""
 
     def fence(signal: Signal) -> Column:
-        quartiles = F.percentile_approx(signal.value, [0.25, 0.75], policy.sketch_accuracy)
-        reach = F.greatest(policy.spreads * (quartiles[1] - quartiles[0]), F.lit(signal.margin))
-        low = quartiles[0] - reach if signal.two_sided else F.lit(0.0)
-        return F.struct(low.alias("low"), (quartiles[1] + reach).alias("high")).alias(signal.name)
-
-    members = measured.where(~policy.base_failed).select("*", F.posexplode("groups").alias("level", "group"))
-    sketched = write_step(
-        members.groupBy("group", F.when(F.col("level") == 0, F.col("groups")).alias("choices")).agg(
-            F.count("*").alias("size"), F.struct(*map(fence, policy.signals)).alias("fences")
-        )
+        reached = (F.col("through") >= share * F.col("size") for share in (0.25, 0.75))
+        lower, upper = (F.min(F.when((F.col("signal") == signal.name) & each, F.col("bucket"))) for each in reached)
+        reach = F.greatest(policy.spreads * (upper - lower), F.lit(signal.margin))
+        low = lower - reach if signal.two_sided else F.lit(0.0)
+        return F.struct(low.alias("low"), (upper + reach).alias("high")).alias(signal.name)
+
+    sketches, sketch = _sketches(measured, policy), Window.partitionBy("group", "signal")
+    merged = sketches.withColumn("group", F.explode("groups")).groupBy("group", "signal", "bucket")
+    ranked = merged.agg(F.sum("n").alias("n")).withColumns(
+        {"through": F.sum("n").over(sketch.orderBy("bucket")), "size": F.sum("n").over(sketch)}
     )
-    choices = sketched.select(F.col("group").alias("own"), F.posexplode("choices").alias("level", "group"))
+    fences = F.struct(*map(fence, policy.signals)).alias("fences")
+    sketched = ranked.groupBy("group").agg(F.max("size").alias("size"), fences)
+    choices = sketches.select("groups").distinct()
+    choices = choices.select(F.col("groups")[0].alias("own"), F.posexplode("groups").alias("level", "group"))
     trusted = sketched.where((F.col("size") >= policy.least_group) | (F.col("group") == "[]"))
     chosen = skew_join(choices, trusted, "group").groupBy("own").agg(F.min_by("fences", "level"))
     return write_step(chosen.toDF("group", "fences").hint("rebalance"))
