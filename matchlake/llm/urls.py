@@ -80,6 +80,11 @@ def _letter_runs(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
+def _id_of(text: Column | str) -> Column:
+    """A digest that stands in for a text which may be long and would be copied for each of its words."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def host_and_path() -> list[Column]:
     """``host`` and ``path`` of the column ``url``. Both are empty if it is null or has no ``://``."""
     host, path = (F.regexp_extract(whole_text("url"), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
@@ -122,17 +127,15 @@ def likeliest_words(name: str, counts: dict[str, int], n_words: int) -> list[str
 
 def segment_hosts(hosts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``host, words`` for each distinct ``host`` that has a letter. A run of letters meets only its own substrings."""
-    runs = hosts.select("host").distinct().select("host", F.posexplode(_letter_runs("host")).alias("place", "name"))
-    runs = write_step(runs)
-    tails = runs.select("name").distinct().select(
-        F.unhex(F.md5("name")).alias("name_id"),
-        F.explode(F.regexp_extract_all("name", F.lit(rf"(?=(.{{1,{_LONGEST_WORD}}}))."), 1)).alias("tail"),
-    )
+    hosts = write_step(hosts.select("host").distinct().withColumn("host_id", _id_of("host")))
+    runs = hosts.select("host_id", F.posexplode(_letter_runs("host")).alias("place", "name"))
+    names = runs.select("name", _id_of("name").alias("name_id")).distinct()
+    tails = F.regexp_extract_all("name", F.lit(rf"(?=(.{{1,{_LONGEST_WORD}}}))."), 1)
+    tails = names.select("name_id", F.explode(tails).alias("tail"))
     sized = tails.withColumn("size", F.explode(F.sequence(F.lit(1), F.length("tail"))))
     substrings = sized.select("name_id", F.left("tail", "size").alias("word"))
     found = skew_join(substrings, lexicon.counts, "word").groupBy("name_id")
     found = found.agg(F.collect_set(F.struct("word", "n")).alias("known"))
-    names = runs.select("name", F.unhex(F.md5("name")).alias("name_id")).distinct().join(found, "name_id", "left")
     n_words = lexicon.n_words
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,9 +146,10 @@ def segment_hosts(hosts: DataFrame, lexicon: Lexicon) -> DataFrame:
             ]
             yield pa.record_batch({"name": batch["name"], "words": pa.array(words, pa.list_(pa.string()))})
 
-    segmented = names.select("name", "known").mapInArrow(split, "name string, words array<string>")
+    segmented = names.join(found, "name_id", "left").mapInArrow(split, "name string, words array<string>")
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("place", "words")))["words"])
-    return write_step(skew_join(runs, segmented, "name").groupBy("host").agg(in_order.alias("words")))
+    worded = skew_join(runs, segmented, "name").groupBy("host_id").agg(in_order.alias("words"))
+    return write_step(hosts.join(worded, "host_id").select("host", "words"))
 
 
 def label_by_words(pages: DataFrame, segmented: DataFrame, unwanted: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
@@ -167,7 +171,8 @@ def train_classifier(examples: DataFrame, segmented: DataFrame, smoothing: float
         examples.select("host", "blocked").distinct(), bad=F.count_if("blocked"), good=F.count_if(~F.col("blocked"))
     )
     in_hosts = sites.join(segmented, "host").select(F.lit("host").alias("field"), F.explode("words"), "blocked")
-    in_paths = examples.select("host", F.explode(_letter_runs("path")), "blocked").distinct()
+    in_paths = examples.withColumn("host", _id_of("host"))
+    in_paths = in_paths.select("host", F.explode(_letter_runs("path")), "blocked").distinct()
     seen = in_hosts.union(in_paths.withColumn("host", F.lit("path"))).toDF("field", "word", "blocked")
     counts = seen.groupBy("field", "word").agg(
         F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")
@@ -204,9 +209,8 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 
 
 def _judged(addresses: DataFrame, segmented: DataFrame, classifier: Classifier, rules: Sequence[Rule]) -> DataFrame:
-    # Long names would be copied for each of their words, so digests stand in for them.
-    host_id, path_words = F.unhex(F.md5("host")), _letter_runs("path")
-    path_id = F.unhex(F.md5(F.array_join(path_words, "/")))
+    host_id, path_words = _id_of("host"), _letter_runs("path")
+    path_id = _id_of(F.array_join(path_words, "/"))
     paths = addresses.select(path_id.alias("path_id"), path_words.alias("words")).distinct()
     scored = addresses.withColumns({"host_id": host_id, "path_id": path_id})
     for field, worded in ("host", segmented.withColumn("host_id", host_id)), ("path", paths):

@@ -84,6 +84,7 @@ def test_the_longest_fitting_rule_decides(spark):
         "http://É.com:80/de/": ("É.com:80", "/de/", None, "allow"),
         "http://a.com/DE/": ("a.com", "/DE/", None, "allow"),
         f"http://{'river' * 2000}.com/fr/": (f"{'river' * 2000}.com", "/fr/", "com/fr/", "allow"),
+        f"x://{'a.' * 20_000}org{'/b' * 20_000}": (f"{'a.' * 20_000}org", "/b" * 20_000, "org/", "allow"),
         "example.org/es/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
