@@ -30,6 +30,7 @@ SIZED_PARCELS = f"{PARCELS}, n_bytes long"
 SPANS = "array<struct<start: long, end: long>>"
 
 _SLOTS_PER_BOX = 16
+_UNITS_PER_PART = 256
 _MOST_SPLIT_SLOTS = 500_000
 _LEAST_SHRINKAGE = 3
 _WINDOWS_PER_PARCEL = 50_000
@@ -143,7 +144,10 @@ class _Splits:
 
 
 def _plan_splits(sources: DataFrame, cut: Cutter, boxes: Boxes, part_bytes: int) -> _Splits:
-    """Weigh what each slot would get. Only the heaviest are listed; any other is still compared, but in one part."""
+    """Weigh what each slot would get. Only the heaviest are listed; any other is still compared, but in one part.
+
+    Loads are rounded at random to whole units. Their sums stay right on average, and most are not reported at all.
+    """
     slots = Boxes(boxes.count * _SLOTS_PER_BOX)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,10 +156,12 @@ def _plan_splits(sources: DataFrame, cut: Cutter, boxes: Boxes, part_bytes: int)
             text_ids, docs = as_numpy(found["text"].dictionary_encode().indices), as_numpy(found["doc"])
             sizes = _BYTES_PER_ROW + as_numpy(pc.binary_length(found["text"])) * (docs == earliest(text_ids, docs))
             used, places = np.unique(slots.of(as_numpy(found["key"])), return_inverse=True)
-            yield pa.record_batch({"slot": used, "load": np.bincount(places, sizes).astype(np.int64)})
+            chance = np.random.default_rng(found.nbytes).random(len(used))
+            units = (np.bincount(places, sizes) * _UNITS_PER_PART / part_bytes + chance).astype(np.int64)
+            yield pa.record_batch({"slot": used, "units": units}).filter(units > 0)
 
-    loads = sources.mapInArrow(weigh, "slot long, load long")
-    parts = loads.groupBy("slot").agg(F.ceil(F.sum("load") / part_bytes).alias("parts")).where(F.col("parts") > 1)
+    loads = sources.mapInArrow(weigh, "slot long, units long").groupBy("slot")
+    parts = loads.agg(F.ceil(F.sum("units") / _UNITS_PER_PART).alias("parts")).where(F.col("parts") > 1)
     heaviest = parts.orderBy(F.desc("parts"), "slot").limit(_MOST_SPLIT_SLOTS).toArrow().sort_by("slot")
     return _Splits(as_numpy(heaviest["slot"]), boxes.count + arrays.bounds_of(as_numpy(heaviest["parts"])))
 
