@@ -40,6 +40,14 @@ from matchlake.llm.repeats import (
 
 # Anchors that collide send a little more text to the merge and change no result, so 48 bits are enough.
 _ANCHOR_MASK = np.uint64((1 << 48) - 1)
+_BYTES_PER_SORT = 64 << 10
+
+
+def _transformed(texts: pa.Array, opens_part: np.ndarray) -> pa.Array:
+    """The transform of each part. A passage carries as many of its rows as it has added."""
+    made = Transforms.of(*arrays.flat_bytes(texts), np.cumsum(opens_part) - 1)
+    rows = arrays.binary_array(made.rows, arrays.bounds_of(made.lengths + 1))
+    return pa.StructArray.from_arrays([rows, opens_part, made.end_rows], ["rows", "opens_part", "end_row"])
 
 
 @dataclass(frozen=True)
@@ -54,12 +62,13 @@ class _MergedTransforms:
         starts = arrays.ranges(bounds[:-1], counts)
         return counts, arrays.excerpts(data, starts, starts + self.window)
 
-    def prepare(self, texts: pa.Array, boxes: np.ndarray) -> pa.Array:
-        """One transform per box. Each passage carries as many of its rows as it has added."""
-        opens_part = arrays.changes(boxes)
-        made = Transforms.of(*arrays.flat_bytes(texts), np.cumsum(opens_part) - 1)
-        rows = arrays.binary_array(made.rows, arrays.bounds_of(made.lengths + 1))
-        return pa.StructArray.from_arrays([rows, opens_part, made.end_rows], ["rows", "opens_part", "end_row"])
+    def prepare(self, texts: pa.Array, lanes: np.ndarray) -> pa.Array:
+        """One transform per lane. Suffixes are sorted for as many lanes at once as suits the CPU's cache."""
+        opens_part = arrays.changes(lanes)
+        bounds = np.append(np.flatnonzero(opens_part), len(texts))
+        lots = arrays.blocks(arrays.sums(as_numpy(pc.binary_length(texts)), bounds), _BYTES_PER_SORT)
+        lots = (slice(bounds[lot.start], bounds[lot.stop]) for lot in lots)
+        return pa.concat_arrays([_transformed(texts[lot], opens_part[lot]) for lot in lots])
 
     def compare(self, contents: pa.Array) -> Windows:
         rows, bounds = arrays.flat_bytes(contents.field("rows"))

@@ -53,7 +53,7 @@ class _SuperKmers:
         counts = arrays.window_counts(bounds, self.window)
         return counts, self._texts(words, arrays.ranges(bounds[:-1], counts), 1)
 
-    def prepare(self, texts: pa.Array, boxes: np.ndarray) -> pa.Array:
+    def prepare(self, texts: pa.Array, lanes: np.ndarray) -> pa.Array:
         return texts
 
     def compare(self, contents: pa.Array) -> Windows:

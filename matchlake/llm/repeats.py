@@ -4,7 +4,7 @@
    row, whatever the ids are.
 2. A method cuts *pieces* from them: stretches of consecutive windows, with a key that equal windows share.
 3. Pieces travel to the box of their key, where the method tells which windows are equal. A shard sends the text of
-   equal pieces once.
+   equal pieces once. The keys of a box are judged in a few *lanes*, in turn, to stay within the CPU's cache.
 4. The pieces of a key that would swamp its box are split. The parts settle what they can, and the windows that remain
    the earliest in their part are compared again. For copies that is far less each time. What will not shrink, like the
    many contexts of a common phrase, meets window by window under keys of its own. So nothing frequent fills one task.
@@ -29,6 +29,7 @@ from matchlake.llm.parcels import PARCELS, Boxes, each_parcel, pack, unpack, wri
 SIZED_PARCELS = f"{PARCELS}, n_bytes long"
 SPANS = "array<struct<start: long, end: long>>"
 
+_LANES_PER_BOX = 8
 _SLOTS_PER_BOX = 16
 _UNITS_PER_PART = 256
 _MOST_SPLIT_SLOTS = 500_000
@@ -65,11 +66,11 @@ class Method(Protocol):
     def take_apart(self, texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
         """How many windows each text has, and the texts of all those."""
 
-    def prepare(self, texts: pa.Array, boxes: np.ndarray) -> pa.Array:
-        """What a sender ships for each of its distinct pieces, which come ordered by box."""
+    def prepare(self, texts: pa.Array, lanes: np.ndarray) -> pa.Array:
+        """What a sender ships for each of its distinct pieces, which come ordered by the lanes of all boxes."""
 
     def compare(self, contents: pa.Array) -> Windows:
-        """The windows of what the senders have shipped to one box."""
+        """The windows of what the senders have shipped to one lane."""
 
 
 def write_shards(documents: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
@@ -186,7 +187,7 @@ def _doubts(runs: pa.RecordBatch, counts: np.ndarray, window: int) -> pa.Table:
 
 
 def _judge(arrived: pa.RecordBatch, method: Method, split: int) -> pa.Table:
-    """The runs of repeated windows in a box. A part of a ``split``, numbered from 1, adds the runs still in doubt."""
+    """The runs of repeated windows in a lane. A part of a ``split``, numbered from 1, adds the runs still in doubt."""
     shards, starts, docs = (as_numpy(arrived[name]) for name in ("shard", "start", "doc"))
     is_original = as_numpy(arrived["content"].is_valid())
     original, windows = np.cumsum(is_original) - 1, method.compare(arrived["content"].drop_null())
@@ -222,16 +223,20 @@ def _compare(sources: DataFrame, cut: Cutter, method: Method, splits: _Splits) -
             text_ids = as_numpy(found["text"].dictionary_encode().indices)
             salts = arrays.hash_rows([text_ids, as_numpy(found["shard"])])
             targets = _Splits(*shared_splits.value).boxes_of(as_numpy(found["key"]), salts)
-            order = np.lexsort([as_numpy(found["doc"]), text_ids, targets])
-            is_original = arrays.changes(targets[order], text_ids[order])
-            contents = method.prepare(found["text"].take(order[is_original]), targets[order[is_original]])
+            lane = (as_numpy(found["key"]) % _LANES_PER_BOX).astype(np.int8)
+            lanes = targets * _LANES_PER_BOX + lane
+            order = np.lexsort([as_numpy(found["doc"]), text_ids, lanes])
+            is_original = arrays.changes(lanes[order], text_ids[order])
+            contents = method.prepare(found["text"].take(order[is_original]), lanes[order[is_original]])
             contents = contents.take(pa.array(np.cumsum(is_original) - 1, mask=~is_original))
-            rows = found.select(["shard", "start", "doc"]).take(order).append_column("content", contents)
-            yield all_boxes.post(rows, targets[order])
+            rows = found.select(["shard", "start", "doc"]).append_column("lane", pa.array(lane)).take(order)
+            yield all_boxes.post(rows.append_column("content", contents), targets[order])
 
     def judge(box: pa.Table) -> pa.Table:
         split = np.searchsorted(shared_splits.value[1], box["box"][0].as_py(), side="right")
-        return _judge(unpack(box), method, split)
+        arrived = unpack(box)
+        lanes = (arrived.filter(pc.equal(arrived["lane"], lane)) for lane in arrived["lane"].unique())
+        return pa.concat_tables(_judge(lane, method, split) for lane in lanes).combine_chunks()
 
     schema = "box long, start long, n_windows long, parcel binary, n_bytes long, loose_bytes long"
     judged = all_boxes.deliver(sources.mapInArrow(send, PARCELS)).applyInArrow(judge, schema)
