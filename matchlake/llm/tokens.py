@@ -4,8 +4,8 @@ Ids travel as binary values of little-endian unsigned 32-bit integers, which Spa
 """
 
 import os
-from collections.abc import Callable, Iterator
-from itertools import islice
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched, islice
 from pathlib import Path
 from typing import Protocol
 
@@ -21,7 +21,8 @@ from matchlake.llm.columns import WHITE_SPACE, texts_of
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 500_000
-_BYTES_PER_CALL = 16 << 10
+_WORDS_PER_CALL = 256
+_SEPARATOR = " ^ "
 
 
 class WordEncoder(Protocol):
@@ -80,24 +81,39 @@ class _LibraryEncoder:
     """A tokenizer of the tokenizers library that drops white space."""
 
     def __init__(self, definition: str):
+        # Spark gives each task one core, so the library's own threads would only compete for it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        (self._separator_ids,) = self._encode_each([_SEPARATOR])
+
+    def _encode_each(self, texts: Sequence[str]) -> list[np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+
+    def _encode_together(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words and how many each has.
+
+        The library takes half the time for one text with a separator after each word, if no word can be taken for that.
+        """
+        (ids,) = self._encode_each([_SEPARATOR.join([*words, ""])])
+        ends = np.flatnonzero(ids == self._separator_ids) if len(self._separator_ids) == 1 else ()
+        if len(ends) == len(words):
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        apart = self._encode_each(words)
+        return np.concatenate(apart), np.fromiter(map(len, apart), np.int64)
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         return arrays.split_words(texts)
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [], []
-        for block in arrays.blocks(np.fromiter(map(len, words), np.int64), _BYTES_PER_CALL):
-            encoding = self._tokenizer.encode(words[block], is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=block.stop - block.start))
+        ids, counts = zip(*map(self._encode_together, batched(words, _WORDS_PER_CALL)), strict=True)
         return np.concatenate(ids), arrays.bounds_of(np.concatenate(counts))
 
     def drops_white_space(self) -> bool:
         probe = f" It's{WHITE_SPACE}2  words, or more.\n"
-        return self.encode(probe.split())[0].tolist() == self._tokenizer.encode(probe, add_special_tokens=False).ids
+        return np.array_equal(self.encode(probe.split())[0], *self._encode_each([probe]))
 
 
 def tokenize_words(documents: DataFrame, tokenizer_path: str) -> DataFrame:

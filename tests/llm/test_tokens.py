@@ -71,7 +71,7 @@ def test_a_proposal_passes_exactly_if_merging_gives_it(dice, words):
 
 
 def test_word_by_word_tokenizing_equals_the_library(spark, word_tokenizer):
-    documents = awkward_documents()
+    documents = [*awkward_documents(), (99, "2^3 looks like ^ the separator^")]
     expected = sorted(library_ids(word_tokenizer, documents), key=repr)
     assert values_of(tokenize_words(table(spark, documents), word_tokenizer)) == expected
 
