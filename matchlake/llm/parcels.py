@@ -29,7 +29,7 @@ _LARGE_CELLS = {
     "parquet.page.size.row.check.max": "16",
 }
 
-type Combiner = Callable[[pa.RecordBatch], tuple[pa.RecordBatch, np.ndarray]]
+Combiner = Callable[[pa.RecordBatch], tuple[pa.RecordBatch, np.ndarray]]
 
 
 def pack(records: pa.Table | pa.RecordBatch) -> bytes:

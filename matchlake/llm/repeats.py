@@ -38,7 +38,7 @@ _WINDOWS_PER_PARCEL = 50_000
 _BYTES_PER_ROW = 24
 _CACHE_BLOCK = 1 << 15
 
-type Cutter = Callable[[int, pa.RecordBatch], pa.RecordBatch]
+Cutter = Callable[[int, pa.RecordBatch], pa.RecordBatch]
 
 
 @dataclass(frozen=True)

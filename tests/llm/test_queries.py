@@ -2,9 +2,11 @@
 
 import re
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -52,9 +54,24 @@ def broken_folder(spark, tmp_path_factory) -> str:
     return write_folder(broken, tmp_path_factory.mktemp("broken"))
 
 
+@pytest.fixture
+def workers_without_the_package(monkeypatch) -> None:
+    """Fail on any function sent to a worker that could only be loaded with a copy of the package."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked_dumps(serializer: CloudPickleSerializer, command: tuple) -> bytes:
+        # Whatever is pickled by name is imported on the way, to make sure that it can be.
+        with mock.patch("builtins.__import__", wraps=__import__) as imports:
+            sent = dumps(serializer, command)
+        assert not [call.args[0] for call in imports.call_args_list if call.args[0].startswith("matchlake")]
+        return sent
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked_dumps)
+
+
 @pytest.mark.parametrize("query", [*PER_ROW, queries.packed_pieces, corpus_pipeline.run])
 def test_broken_rows_are_answered_and_empty_tables_keep_the_columns(
-    spark, tokenizers, broken_folder, empty_folder, query
+    spark, tokenizers, workers_without_the_package, broken_folder, empty_folder, query
 ):
     full, empty = (query(spark, folder).toArrow() for folder in (broken_folder, empty_folder))
     assert len(full) == len(odd_documents()) if query in PER_ROW else len(full) > 0
