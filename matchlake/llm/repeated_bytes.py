@@ -4,10 +4,10 @@ Each shard sorts its own suffixes, once, and ships the transform. Merging the tr
 windows into intervals of rows with a long common prefix, without sorting suffixes again.
 
 One merge over a whole corpus would shuffle all of it in every pass. So the merge is cut into independent boxes that a
-task refines in memory. Equal windows share their minimiser, or *anchor*, and with it the anchor's *home*: the least
-document that has it. A passage whose anchors have one home goes whole to that home's box, and so every two equal
-windows meet. A window whose anchor no other document has cannot be a repeat, and need not travel. Anchors only
-route text; what goes is decided by the merged transforms.
+task refines in memory. Equal windows share their minimiser, or *anchor*, and with it the anchor's *home*: the first
+section of the least document that has it. A passage whose anchors have one home goes whole to that home's box, and so
+every two equal windows meet. A window whose anchor no other document has cannot be a repeat, and need not travel.
+Anchors only route text; what goes is decided by the merged transforms.
 """
 
 from collections.abc import Iterator
@@ -40,7 +40,7 @@ from matchlake.llm.repeats import (
 
 # Anchors that collide send a little more text to the merge and change no result, so 48 bits are enough.
 _ANCHOR_MASK = np.uint64((1 << 48) - 1)
-_BYTES_PER_SORT = 64 << 10
+_BYTES_PER_SECTION = _BYTES_PER_SORT = 64 << 10
 
 
 def _transformed(texts: pa.Array, opens_part: np.ndarray) -> pa.Array:
@@ -103,21 +103,22 @@ class _Anchors:
     def _runs(self, shard: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         data, bounds = arrays.flat_bytes(shard["text"])
         starts, counts, anchors = minimiser_runs(data, bounds, self.window, self.span)
-        return starts, counts, anchors & _ANCHOR_MASK, documents_at(shard, bounds, starts)
+        sections = (starts - bounds[np.searchsorted(bounds, starts, side="right") - 1]) // _BYTES_PER_SECTION
+        return starts, counts, anchors & _ANCHOR_MASK, documents_at(shard, bounds, starts), sections
 
     def sightings(self, number: int, shard: pa.RecordBatch) -> pa.RecordBatch:
-        """Each anchor of a shard once, with the least document there that has it and whether another does."""
-        _, _, anchors, docs = self._runs(shard)
-        _, firsts, groups = np.unique(anchors, return_index=True, return_inverse=True)
-        homes, shared = _homes(groups, docs, np.zeros(len(docs), bool))
-        found = {"anchor": anchors, "home": homes, "shared": shared, "shard": np.full(len(docs), number)}
-        return pa.record_batch(found).take(np.sort(firsts))
+        """Each anchor of a shard once, with its home as far as the shard can tell."""
+        _, _, anchors, docs, sections = self._runs(shard)
+        seen = {"anchor": anchors, "doc": docs, "section": sections, "shared": np.zeros(len(docs), bool)}
+        pooled, groups = _pooled(pa.record_batch(seen | {"shard": np.full(len(docs), number)}))
+        return pooled.filter(arrays.changes(np.maximum.accumulate(groups)))
 
     def passages(self, number: int, shard: pa.RecordBatch, shared: pa.RecordBatch) -> pa.RecordBatch:
         """The longest stretches of a shard's windows whose anchors are among the shared ones and have one home."""
-        starts, counts, anchors, docs = self._runs(shard)
+        starts, counts, anchors, docs, _ = self._runs(shard)
         places = pc.index_in(anchors, shared["anchor"])
-        is_shared, homes = as_numpy(places.is_valid()), as_numpy(shared["home"].take(places).fill_null(0))
+        homes = arrays.hash_rows([as_numpy(shared[name]) for name in ("doc", "section")])
+        is_shared, homes = as_numpy(places.is_valid()), homes[as_numpy(places.fill_null(0))]
         # What lies between the runs grows at the end of each text, and only there.
         firsts, lengths = arrays.runs(is_shared, homes, starts - arrays.bounds_of(counts)[:-1])
         ends = (starts + counts)[firsts + lengths - 1] + self.window - 1
@@ -125,11 +126,17 @@ class _Anchors:
         return pieces(number, starts[firsts], docs[firsts], homes[firsts], texts)
 
 
-def _homes(groups: np.ndarray, docs: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each sighting of an anchor, the least document of all its sightings, and whether there is a second."""
-    homes, is_shared = earliest(groups, docs), np.zeros(len(groups), bool)
-    is_shared[groups[shared | (docs != homes)]] = True
-    return homes, is_shared[groups]
+def _pooled(seen: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The sightings, each with the first ``doc, section`` of all of its anchor's, and whether that is ``shared``.
+
+    Also numbers the anchors in the order in which they first come.
+    """
+    groups, docs = as_numpy(seen["anchor"].dictionary_encode().indices), as_numpy(seen["doc"])
+    first_docs, is_shared = earliest(groups, docs), np.zeros(len(groups), bool)
+    is_shared[groups[as_numpy(seen["shared"]) | (docs > first_docs)]] = True
+    sections = np.where(docs == first_docs, as_numpy(seen["section"]), np.int64(np.iinfo(np.int16).max))
+    home = {"doc": first_docs, "section": earliest(groups, sections).astype(np.int16), "shared": is_shared[groups]}
+    return pa.record_batch({"shard": seen["shard"], "anchor": seen["anchor"], **home}), groups
 
 
 def _shared_passages(shards: DataFrame, n_bytes: int, shard_bytes: int, anchors: _Anchors) -> tuple[DataFrame, int]:
@@ -143,10 +150,8 @@ def _shared_passages(shards: DataFrame, n_bytes: int, shard_bytes: int, anchors:
             yield by_anchor.post(seen, by_anchor.of(arrays.hash_rows([as_numpy(seen["anchor"])])))
 
     def answer(box: pa.Table) -> pa.Table:
-        seen = unpack(box)
-        groups = as_numpy(seen["anchor"].dictionary_encode().indices)
-        homes, shared = _homes(groups, as_numpy(seen["home"]), as_numpy(seen["shared"]))
-        answers = pa.record_batch({"shard": seen["shard"], "anchor": seen["anchor"], "home": homes}).filter(shared)
+        pooled, _ = _pooled(unpack(box))
+        answers = pooled.filter(pooled["shared"]).drop_columns("shared")
         return pa.table(by_shard.post(answers, by_shard.of(arrays.hash_rows([as_numpy(answers["shard"])]))))
 
     def sort_out(box: pa.Table) -> pa.Table:

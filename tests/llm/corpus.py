@@ -59,6 +59,7 @@ def odd_documents() -> list[Document]:
         (63, "one"),
         (64, "It's  Ünï\u00a0cödé \u2003 ΟΔΟΣ 日本語 🙂🙂\x00 e\u0301 \x1c\x85 12½ <|endoftext|>x <|startoftext|>\n\n "),
         (70, prose(70, 30_000) + " " + passage),
+        (69, prose(70, 30_000)[60_000:140_000]),
         (71, "a" * 20_000),
         (72, "la " * 5_000),
         (2**40, "la " * 40),
