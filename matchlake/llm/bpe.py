@@ -14,13 +14,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from matchlake.llm import arrays
-from matchlake.llm.columns import WHITE_SPACE
-from matchlake.llm.tokens import ID_TYPE, encode_by_word
+from matchlake.llm.columns import WHITE_SPACE, texts_of
+from matchlake.llm.tokens import ENCODED, ID_TYPE, Step, encoding_step
 
 # Vocabulary files spell the printable Latin-1 bytes as themselves, and the others as the characters from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -216,12 +216,16 @@ class _SpeculativeEncoder:
         return tokens[tokens >= 0], arrays.bounds_of(tokens >= 0)[bounds[word_bounds]]
 
 
+def _encoding_step(spark: SparkSession, tokenizer_path: str) -> Step:
+    return encoding_step(spark, _read_definition(tokenizer_path), _SpeculativeEncoder)
+
+
 def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id, ids`` for each row, as the tokenizers library gives them when it adds and cuts off nothing.
 
     A special token that a text spells out becomes its id. Null and empty texts have no ids.
     """
-    return encode_by_word(documents, _read_definition(tokenizer_path), _SpeculativeEncoder)
+    return texts_of(documents).mapInArrow(_encoding_step(documents.sparkSession, tokenizer_path), ENCODED)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm import arrays
-from matchlake.llm.columns import write_step
-from matchlake.llm.tokens import ID_TYPE, token_count
+from matchlake.llm.columns import texts_of, write_step
+from matchlake.llm.tokens import ID_TYPE, Step, token_count, word_tokenizing_step
 from matchlake.operators.joins import skew_join
 
 SEQUENCE_LENGTH = 2048
@@ -29,18 +29,19 @@ def _as_ids(*ids: int) -> bytes:
 
 
 def _offsets_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place each row's ids, and one more for its end, after those of the rows before it."""
     part, so_far = TaskContext.get().partitionId(), 0
     for batch in batches:
-        bounds = so_far + arrays.bounds_of(arrays.as_numpy(pc.binary_length(batch["ids"])) // ID_TYPE.itemsize)
+        bounds = so_far + arrays.bounds_of(arrays.as_numpy(pc.binary_length(batch["ids"])) // ID_TYPE.itemsize + 1)
         so_far = bounds[-1]
         placed = {"part": np.full(len(batch), part), "in_part": bounds[:-1], "doc_tokens": np.diff(bounds)}
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], **placed})
 
 
-def _with_stream_offsets(encoded: DataFrame) -> DataFrame:
+def _with_stream_offsets(rows: DataFrame, first_pass: Step) -> DataFrame:
     """Add ``doc_tokens`` and ``begin``, the tokens before a row. The first pass is written, so no retry moves a row."""
     schema = "doc_id long, ids binary, part long, in_part long, doc_tokens long"
-    placed = write_step(encoded.mapInArrow(_offsets_in_partition, schema))
+    placed = write_step(rows.mapInArrow(first_pass, schema))
     totals = placed.groupBy("part").agg(F.sum("doc_tokens").alias("tokens"))
     before = F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")
     parts = write_step(totals.select("part", before.alias("before")))
@@ -49,17 +50,10 @@ def _with_stream_offsets(encoded: DataFrame) -> DataFrame:
     return joined.select("doc_id", "ids", "doc_tokens", (F.col("before") + F.col("in_part")).alias("begin"))
 
 
-def cut_pieces(encoded: DataFrame, end_id: int, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """One row for each stretch of a document within a sequence, from the rows ``doc_id, ids``.
-
-    Every row, also a repeated one, is packed with ``end_id`` after its ids; with null or no ids that is its only token.
-    A piece has ``doc_id``, its ``start`` in the document, its ``length`` and ``ids``, the document's ``doc_tokens``,
-    and the ``sequence_id`` and ``offset`` where it lies. Sequences are numbered from 0, and all but the last are full.
-    """
+def _cut(rows: DataFrame, first_pass: Step, end_id: int, length: int) -> DataFrame:
     if length < 1:
         raise ValueError("sequences must hold at least one token")
-    closed = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(_as_ids(end_id)))
-    stream = _with_stream_offsets(encoded.select(F.col("doc_id").cast("long").alias("doc_id"), closed.alias("ids")))
+    stream = _with_stream_offsets(rows, first_pass).withColumn("ids", F.concat("ids", F.lit(_as_ids(end_id))))
     touched = F.sequence(F.expr(f"begin div {length}"), F.expr(f"(begin + doc_tokens - 1) div {length}"))
     opening = F.col("sequence_id") * length - F.col("begin")
     start = F.greatest(opening, F.lit(0))
@@ -76,6 +70,23 @@ def cut_pieces(encoded: DataFrame, end_id: int, length: int = SEQUENCE_LENGTH) -
     )
 
 
+def cut_pieces(encoded: DataFrame, end_id: int, length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """One row for each stretch of a document within a sequence, from the rows ``doc_id, ids``.
+
+    Every row, also a repeated one, is packed with ``end_id`` after its ids; with null or no ids that is its only token.
+    A piece has ``doc_id``, its ``start`` in the document, its ``length`` and ``ids``, the document's ``doc_tokens``,
+    and the ``sequence_id`` and ``offset`` where it lies. Sequences are numbered from 0, and all but the last are full.
+    """
+    rows = encoded.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("ids", F.lit(b"")).alias("ids"))
+    return _cut(rows, _offsets_in_partition, end_id, length)
+
+
+def pack_texts(documents: DataFrame, tokenizer_path: str, end_id: int, length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """``cut_pieces`` of what ``tokenize_words`` gives, with the tokenizing done in the first pass."""
+    tokenize = word_tokenizing_step(documents.sparkSession, tokenizer_path)
+    return _cut(texts_of(documents), lambda batches: _offsets_in_partition(tokenize(batches)), end_id, length)
+
+
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """``sequence_id, n_tokens, ids, boundaries`` from the pieces, with a ``doc_id, start, offset, length`` per piece.
 

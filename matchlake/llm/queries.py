@@ -10,12 +10,12 @@ from matchlake.llm import bpe, urls
 from matchlake.llm.exact_copies import find_exact_copies
 from matchlake.llm.language_model import score_texts, train_language_model
 from matchlake.llm.near_copies import find_near_copies
-from matchlake.llm.packing import cut_pieces
+from matchlake.llm.packing import pack_texts
 from matchlake.llm.quality import judge_quality
 from matchlake.llm.repeated_bytes import remove_repeated_bytes
 from matchlake.llm.repeated_words import remove_repeated_words
 from matchlake.llm.secret_scan import SHAPES, scan_secrets
-from matchlake.llm.tokens import token_count, tokenize_words, tokenizer_file
+from matchlake.llm.tokens import token_count, tokenizer_file
 from matchlake.sources.scratch import fresh_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -56,7 +56,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as pieces of training sequences, each with its ``ids`` and their checksum."""
-    pieces = cut_pieces(tokenize_words(documents, tokenizer_file(WORD_TOKENIZER, tokenizer_dir)), END_OF_DOCUMENT)
+    pieces = pack_texts(documents, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 

@@ -1,6 +1,7 @@
 """Turning texts into token ids word by word, so that a word which comes again is not encoded again.
 
 Ids travel as binary values of little-endian unsigned 32-bit integers, which Spark moves far faster than arrays.
+Encoding is also offered as a *step* on batches. Steps chained within one task share a Python worker, and its memory.
 """
 
 import os
@@ -11,7 +12,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -19,11 +20,14 @@ from matchlake.llm import arrays
 from matchlake.llm.columns import WHITE_SPACE, texts_of
 
 ID_TYPE = np.dtype("<u4")
+ENCODED = "doc_id long, ids binary"
 
 _REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 256
 _SEPARATOR = " ^ "
 
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 class WordEncoder(Protocol):
     """A tokenizer whose ids for a text are those of its words, end to end."""
@@ -57,13 +61,13 @@ def _ids_of(words: pa.Array, encoder: WordEncoder, known: dict[str, bytes]) -> p
     return pa.array(encoded, pa.binary()).take(distinct.indices)
 
 
-def encode_by_word(documents: DataFrame, definition: str, build: Callable[[str], WordEncoder]) -> DataFrame:
-    """``doc_id, ids`` for each row, by the encoder that ``build`` makes from a tokenizer's JSON definition.
+def encoding_step(spark: SparkSession, definition: str, build: Callable[[str], WordEncoder]) -> Step:
+    """From ``doc_id, text`` to ``doc_id, ids``, by the encoder that ``build`` makes of a tokenizer's JSON definition.
 
     A worker keeps its copy of a broadcast value from task to task. So that is where it leaves the encoder and the first
     words it has met, which include the frequent ones.
     """
-    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition, "known": {}})
+    shared = spark.sparkContext.broadcast({"definition": definition, "known": {}})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = shared.value
@@ -74,7 +78,7 @@ def encode_by_word(documents: DataFrame, definition: str, build: Callable[[str],
             ids = arrays.join_groups(_ids_of(words, kept["encoder"], kept["known"]), bounds)
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids})
 
-    return texts_of(documents).mapInArrow(encode, "doc_id long, ids binary")
+    return encode
 
 
 class _LibraryEncoder:
@@ -116,12 +120,17 @@ class _LibraryEncoder:
         return np.array_equal(self.encode(probe.split())[0], *self._encode_each([probe]))
 
 
+def word_tokenizing_step(spark: SparkSession, tokenizer_path: str) -> Step:
+    """The step behind ``tokenize_words``."""
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    if not _LibraryEncoder(definition).drops_white_space():
+        raise ValueError(f"{tokenizer_path} encodes white space, so it cannot be applied word by word")
+    return encoding_step(spark, definition, _LibraryEncoder)
+
+
 def tokenize_words(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id, ids`` for each row, by a tokenizer that drops white space; for byte-level ones see ``bpe.encode``.
 
     Nothing is added or cut off. Null, empty and blank texts have no ids.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    if not _LibraryEncoder(definition).drops_white_space():
-        raise ValueError(f"{tokenizer_path} encodes white space, so it cannot be applied word by word")
-    return encode_by_word(documents, definition, _LibraryEncoder)
+    return texts_of(documents).mapInArrow(word_tokenizing_step(documents.sparkSession, tokenizer_path), ENCODED)
