@@ -22,6 +22,8 @@ from matchlake.operators.joins import skew_join
 SEQUENCE_LENGTH = 2048
 
 _MOST_PARTS_TO_BROADCAST = 2_000_000
+# The second pass runs under the caller's settings. Small row groups keep its reader's batches small all the same.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(2 << 20), "parquet.page.size": str(256 << 10)}
 
 
 def _as_ids(*ids: int) -> bytes:
@@ -41,7 +43,7 @@ def _offsets_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 def _with_stream_offsets(rows: DataFrame, first_pass: Step) -> DataFrame:
     """Add ``doc_tokens`` and ``begin``, the tokens before a row. The first pass is written, so no retry moves a row."""
     schema = "doc_id long, ids binary, part long, in_part long, doc_tokens long"
-    placed = write_step(rows.mapInArrow(first_pass, schema))
+    placed = write_step(rows.mapInArrow(first_pass, schema), _SMALL_ROW_GROUPS)
     totals = placed.groupBy("part").agg(F.sum("doc_tokens").alias("tokens"))
     before = F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")
     parts = write_step(totals.select("part", before.alias("before")))

@@ -4,7 +4,9 @@ Ids travel as binary values of little-endian unsigned 32-bit integers, which Spa
 Encoding is also offered as a *step* on batches. Steps chained within one task share a Python worker, and its memory.
 """
 
+import ctypes
 import os
+import platform
 from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, islice
 from pathlib import Path
@@ -61,6 +63,13 @@ def _ids_of(words: pa.Array, encoder: WordEncoder, known: dict[str, bytes]) -> p
     return pa.array(encoded, pa.binary()).take(distinct.indices)
 
 
+def _release_spare_memory() -> None:
+    """Hand back what a worker's allocators have kept from earlier work, to make room for the remembered words."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def encoding_step(spark: SparkSession, definition: str, build: Callable[[str], WordEncoder]) -> Step:
     """From ``doc_id, text`` to ``doc_id, ids``, by the encoder that ``build`` makes of a tokenizer's JSON definition.
 
@@ -70,6 +79,7 @@ def encoding_step(spark: SparkSession, definition: str, build: Callable[[str], W
     shared = spark.sparkContext.broadcast({"definition": definition, "known": {}})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_spare_memory()
         kept = shared.value
         if "encoder" not in kept:
             kept["encoder"] = build(kept["definition"])
@@ -77,6 +87,7 @@ def encoding_step(spark: SparkSession, definition: str, build: Callable[[str], W
             words, bounds = kept["encoder"].split(chunk["text"])
             ids = arrays.join_groups(_ids_of(words, kept["encoder"], kept["known"]), bounds)
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids})
+        _release_spare_memory()
 
     return encode
 
