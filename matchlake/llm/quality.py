@@ -136,7 +136,9 @@ def _measured(documents: DataFrame, carried: Column) -> DataFrame:
 
     lang, source = (F.col(name).cast("string") for name in ("lang", "source"))
     groups = F.array(F.to_json(F.array(lang, source)), F.to_json(F.array(lang)), F.lit("[]"))
-    counted = documents.select(carried, groups.alias("groups"), count(whole_text()).alias("counts"))
+    # Spark would copy a deterministic function into every filter on its result, and run each copy in a further worker.
+    counts = count.asNondeterministic()(whole_text())
+    counted = documents.select(carried, groups.alias("groups"), counts.alias("counts"))
     return counted.select("*", "counts.*").drop("counts")
 
 

@@ -53,6 +53,11 @@ def test_the_same_text_passes_where_it_is_normal_and_fails_elsewhere(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [row.doc_id for row in judged if row.kept]
 
 
+def test_the_filter_counts_each_text_once_for_its_verdict(spark, capsys):
+    drop_low_quality(table(spark, odd_documents()[:8])).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_verdicts_agree_with_the_labels_of_the_sample(spark, samples):
     documents, labels = (spark.read.parquet(f"{samples}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     judged = judge_quality(documents).where("NOT base_failed").join(labels, "doc_id")
