@@ -228,18 +228,14 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     return texts_of(documents).mapInArrow(_encoding_step(documents.sparkSession, tokenizer_path), ENCODED)
 
 
-def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id, ids, text`` for each row ``doc_id, ids``, with special tokens spelt out.
-
-    Null ids give an empty text, ids outside the vocabulary nothing, and bytes that are no valid UTF-8 give U+FFFD.
-    """
+def _decoding_step(spark: SparkSession, tokenizer_path: str) -> Step:
     tokenizer = json.loads(_read_definition(tokenizer_path))
     vocabulary = tokenizer["model"]["vocab"]
     data, bounds = _spelt_bytes(list(vocabulary))
     spelt = dict(zip(vocabulary.values(), arrays.excerpts(data, bounds[:-1], bounds[1:]), strict=True))
     spelt |= {added["id"]: added["content"].encode() for added in tokenizer["added_tokens"]}
     unknown = max(spelt) + 1
-    spellings = encoded.sparkSession.sparkContext.broadcast(pa.array([spelt.get(i, b"") for i in range(unknown + 1)]))
+    spellings = spark.sparkContext.broadcast(pa.array([spelt.get(i, b"") for i in range(unknown + 1)]))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,6 +243,24 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
             tokens = spellings.value.take(np.minimum(ids.view(ID_TYPE), unknown))
             yield batch.append_column("text", arrays.join_groups(tokens, byte_bounds // ID_TYPE.itemsize))
 
+    return spell
+
+
+def _decoded(rows: DataFrame, step: Step) -> DataFrame:
+    spelt = rows.mapInArrow(step, f"{ENCODED}, text binary")
+    return spelt.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+
+
+def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``doc_id, ids, text`` for each row ``doc_id, ids``, with special tokens spelt out.
+
+    Null ids give an empty text, ids outside the vocabulary nothing, and bytes that are no valid UTF-8 give U+FFFD.
+    """
     rows = encoded.select(F.col("doc_id").cast("long").alias("doc_id"), "ids")
-    decoded = rows.mapInArrow(spell, "doc_id long, ids binary, text binary")
-    return decoded.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+    return _decoded(rows, _decoding_step(encoded.sparkSession, tokenizer_path))
+
+
+def encode_and_decode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``decode`` of what ``encode`` gives, in one worker per task."""
+    to_ids, to_text = (step(documents.sparkSession, tokenizer_path) for step in (_encoding_step, _decoding_step))
+    return _decoded(texts_of(documents), lambda batches: to_text(to_ids(batches)))

@@ -121,7 +121,7 @@ def language_model_scores(spark: SparkSession, data_dir: str, model_dir: str | N
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, the number and a digest of its byte-level tokens, and a digest of the text they decode to."""
     path = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), path), path).select(
+    return bpe.encode_and_decode(read_documents(spark, data_dir), path).select(
         "doc_id",
         token_count().alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
