@@ -10,7 +10,19 @@ from pyspark.sql import functions as F
 
 from matchlake.extraction.pages import MALFORMED, NOT_MATCH_PAGE, any_null, read_layout, with_verdict
 from matchlake.functions.dates import seconds_of_millis
-from matchlake.functions.html import Tag, attribute, by_class, each, first, first_class, holds, parent, record, text
+from matchlake.functions.html import (
+    Tag,
+    attribute,
+    by_class,
+    each,
+    first,
+    first_class,
+    holds,
+    parent,
+    places,
+    record,
+    text,
+)
 from matchlake.functions.scores import OVERTIME
 from matchlake.functions.text import long_integer, segment, without_last
 from matchlake.operators.rows import keep_first
@@ -33,9 +45,11 @@ _TEAMS_BOX = record(
     millis=first(Tag("div", "time"), attribute("data-unix")),
     event=first(Tag("a", inside=Tag("div", "event")), _LINK),
 )
+_MAP_BOX = Tag("div", "mapholder")
+_SCORE_SPAN = Tag("span", inside=_MAP_BOX)
 _HOLDER = record(
     map=first(Tag(classes="mapname"), text()),
-    spans=each(Tag("span"), _LABELLED),
+    spans=places(_SCORE_SPAN),
     results=first(Tag("div", "results"), text()),
 )
 _HEADER_ROW = Tag("tr", "header-row")
@@ -56,12 +70,14 @@ _CONTENT = record(
     demo=first(Tag("a", "flexbox"), _LINK),
     notes=each(Tag("div", "veto-box"), text(), most=2),
     detailed_stats=first(Tag("div", "matchstats"), holds(Tag(classes="stats-detailed-stats"))),
-    holders=each(Tag("div", "mapholder"), _HOLDER),
+    holders=each(_MAP_BOX, _HOLDER),
     tabs=each(
         Tag("div", "dynamic-map-name-full", inside=Tag(classes="matchstats")), record(map=text(), id=attribute("id"))
     ),
     blocks=each(Tag(id_suffix=_BLOCK_SUFFIX), _BLOCK),
 )
+# A map box left open holds the spans of all later ones. So spans are read once per page, and boxes point to them.
+_PAGE = {"content": first(Tag("div", "contentCol"), _CONTENT), "spans": each(_SCORE_SPAN, _LABELLED)}
 
 
 def _series(content: Column) -> Column:
@@ -86,18 +102,16 @@ def _series(content: Column) -> Column:
     )
 
 
-def _holder(raw: Column) -> Column:
-    """A map box with its scores packed. Apart from punctuation, its spans alternate between the two teams."""
-    scores = F.filter(raw["spans"], lambda span: span["text"].rlike(r"\A[^():;]+\z"))
-    tokens = F.transform(
-        scores, lambda span: F.concat(F.coalesce(span["label"], F.lit(OVERTIME)), F.lit(":"), span["text"])
-    )
-    return F.struct(
-        raw["map"].alias("map"),
-        F.array_join(F.filter(tokens, lambda _, index: index % 2 == 0), ";").alias("t1"),
-        F.array_join(F.filter(tokens, lambda _, index: index % 2 == 1), ";").alias("t2"),
-        F.coalesce(raw["results"], F.lit("")).alias("results"),
-    )
+def _score_token(span: Column) -> Column:
+    """A span as ``label:value``, or null if it is empty or punctuation."""
+    token = F.concat(F.coalesce(span["label"], F.lit(OVERTIME)), F.lit(":"), span["text"])
+    return F.when(span["text"].rlike(r"\A[^():;]+\z"), token)
+
+
+def _packed_score(holder: Column, side: int) -> Column:
+    """One team's score in a map box, from its page's ``score_tokens``. A box's tokens alternate between the teams."""
+    tokens = F.array_compact(F.slice("score_tokens", holder["spans"]["before"] + 1, holder["spans"]["count"]))
+    return F.array_join(F.filter(tokens, lambda _, index: index % 2 == side - 1), ";")
 
 
 def _block_id(tab_id: Column) -> Column:
@@ -186,7 +200,8 @@ def _readings() -> dict[str, Column]:
     content = F.col("page.content")
     return {
         "series": _series(content),
-        "holders": F.transform(content["holders"], _holder),
+        "holders": content["holders"],
+        "score_tokens": F.transform("page.spans", _score_token),
         "played": _played_maps(F.col("holders"), content),
         "scoreboards": _scoreboards(F.col("played"), content),
         "fault": _fault(content),
@@ -197,13 +212,13 @@ def parse_match_pages(pages: DataFrame) -> DataFrame:
     """One row per page, with ``html`` replaced by what the page says.
 
     ``reason`` is null for a good page. Only good pages have a ``series`` header, all their map
-    ``holders``, the ``played`` maps among those, and ``scoreboards`` by block id. A fault anywhere voids
-    the whole page.
+    ``holders``, the ``played`` maps among those, the ``score_tokens`` that both point to, and ``scoreboards``
+    by block id. A fault anywhere voids the whole page.
     """
-    raw = read_layout(pages, content=first(Tag("div", "contentCol"), _CONTENT))
+    raw = read_layout(pages, **_PAGE)
     for name, reading in _readings().items():
         raw = raw.withColumn(name, reading)
-    data = {name: F.col(name) for name in ("series", "holders", "played", "scoreboards")}
+    data = {name: F.col(name) for name in ("series", "holders", "played", "score_tokens", "scoreboards")}
     return with_verdict(raw, keep=pages.drop("html").columns, fault=F.col("fault"), **data)
 
 
@@ -227,8 +242,13 @@ def match_rows(parsed: DataFrame, *keep: str) -> DataFrame:
 
     ``keep`` may name ``pos``, which is 0 for the series row and counts the maps from 1.
     """
+
+    def scored(holder: Column) -> Column:
+        scores = (_packed_score(holder, side).alias(f"t{side}") for side in (1, 2))
+        return F.struct(holder["map"].alias("map"), *scores, holder["sid"].alias("sid"))
+
     series = F.struct(F.lit(SERIES).alias("map"), "series.t1", "series.t2", F.lit(None).cast("string").alias("sid"))
-    parts = F.array_prepend(F.transform("played", lambda holder: holder.dropFields("results")), series)
+    parts = F.array_prepend(F.transform("played", scored), series)
     stats = F.try_element_at("scoreboards", _block_id(F.coalesce("part.sid", F.lit(SERIES))))
     own = {
         "mid": F.col("mid"),
@@ -251,8 +271,10 @@ def extract_series(pages: DataFrame) -> DataFrame:
 
 def extract_map_scores(pages: DataFrame) -> DataFrame:
     """Every map box of every good page with its packed scores, unplayed and forfeited maps included."""
-    holders = _parse_by_fetch(pages).select("fetch_id", "mid", F.posexplode("holders").alias("pos", "holder"))
-    return holders.select("fetch_id", "mid", "pos", "holder.*")
+    holders = _parse_by_fetch(pages).select("*", F.posexplode("holders").alias("pos", "holder"))
+    scores = (_packed_score(F.col("holder"), side).alias(f"t{side}") for side in (1, 2))
+    results = F.coalesce("holder.results", F.lit("")).alias("results")
+    return holders.select("fetch_id", "mid", "pos", "holder.map", *scores, results)
 
 
 def extract_scoreboards(pages: DataFrame) -> DataFrame:

@@ -18,7 +18,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    IntegerType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from matchlake.functions.text import WHITE_SPACE
 
@@ -273,6 +282,17 @@ def each(tag: Tag, field: Field, most: int | None = None) -> Field:
     return Field(ArrayType(field.type), read)
 
 
+def places(tag: Tag) -> Field:
+    """Which of the page's elements that fit are descendants: how many come ``before`` those, and their ``count``."""
+
+    def read(pages: _Pages, elements: np.ndarray) -> pa.Array:
+        hits, starts, stops = pages.within(elements, tag)
+        before = starts - np.searchsorted(hits, pages.roots[pages.page_of(elements)], "right")
+        return pa.StructArray.from_arrays(np.array([before, stops - starts], np.int32), ["before", "count"])
+
+    return Field(StructType([StructField(name, IntegerType()) for name in ("before", "count")]), read)
+
+
 def by_class(field: Field, named_by: Tag = Tag()) -> Field:
     """A map from classes to a field of the first descendant that has each.
 
