@@ -1,7 +1,9 @@
 """The reports on a sample corpus, digests and all, against the plain versions of the operators."""
 
 import hashlib
+import re
 import zlib
+from collections import defaultdict
 
 import pytest
 
@@ -82,6 +84,14 @@ def test_token_round_trip(spark, folder, documents, byte_tokenizer):
     check(queries.token_round_trip(spark, folder), expected)
 
 
+def test_exact_copy_report(spark, folder, documents):
+    groups = defaultdict(list)
+    for doc_id, text in sorted(documents, key=lambda document: (-len(document[1]), document[0])):
+        groups[sha256("".join(words_of(text)))].append(doc_id)
+    expected = [(i, ids[0], len(ids), i == ids[0], digest) for digest, ids in groups.items() for i in ids]
+    check(queries.exact_copy_report(spark, folder), expected)
+
+
 def test_near_copy_report(spark, folder, documents):
     fingerprints = {doc_id: plain_fingerprint(text) for doc_id, text in sorted(documents, reverse=True)}
     groups = components(set(fingerprints.values()), close_pairs(set(fingerprints.values())))
@@ -90,6 +100,19 @@ def test_near_copy_report(spark, folder, documents):
     check(queries.near_copy_report(spark, folder), expected)
 
 
+def test_url_verdicts(spark, folder):
+    def row(page_id: int, url: str) -> tuple:
+        host, slash, rest = re.split("[?#]", url.partition("://")[2])[0].partition("/")
+        host, path = host.encode().lower().decode(), slash + rest
+        domains = [host.split(".", n)[-1] for n in range(host.count(".") + 1)]
+        fitting = [rule for rule in queries.URL_RULES if rule.host in domains and path.startswith(rule.path)]
+        rule = max(fitting, key=lambda rule: len(rule.name), default=None)
+        return page_id, host, path, rule and rule.name, rule and rule.verdict
+
+    ruled = queries.url_verdicts(spark, folder).selectExpr("* EXCEPT (verdict, score)", "nvl2(rule, verdict, NULL)")
+    check(ruled, [row(page["page_id"], page["url"] or "") for page in stored(folder, "pages")])
+
+
 def test_without_a_rule_only_hosts_with_unwanted_words_are_blocked(spark, samples):
     verdicts = queries.url_verdicts(spark, str(samples / "sf0.1")).where("rule IS NULL")
     # In the sample, just the names of unwanted hosts have a hyphen.
