@@ -7,8 +7,9 @@ Encoding is also offered as a *step* on batches. Steps chained within one task s
 import ctypes
 import os
 import platform
-from collections.abc import Callable, Iterator, Sequence
-from itertools import batched, islice
+import re
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, filterfalse, islice
 from pathlib import Path
 from typing import Protocol
 
@@ -26,7 +27,9 @@ ENCODED = "doc_id long, ids binary"
 
 _REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 256
-_SEPARATOR = " ^ "
+# Plain words are made of the letters of the Latin, Greek and Cyrillic blocks, and may end in these marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+_MARKS = "!#$%&*,.:;?"
 
 Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -93,7 +96,11 @@ def encoding_step(spark: SparkSession, definition: str, build: Callable[[str], W
 
 
 class _LibraryEncoder:
-    """A tokenizer of the tokenizers library that drops white space."""
+    """A tokenizer of the tokenizers library that drops white space.
+
+    The library spends most of its time on normalizing and cutting. What it makes of a plain word follows from what it
+    makes of each character, so those words go straight to its model. All others take the whole way.
+    """
 
     def __init__(self, definition: str):
         # Spark gives each task one core, so the library's own threads would only compete for it.
@@ -101,30 +108,44 @@ class _LibraryEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        (self._separator_ids,) = self._encode_each([_SEPARATOR])
-
-    def _encode_each(self, texts: Sequence[str]) -> list[np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
-
-    def _encode_together(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words and how many each has.
-
-        The library takes half the time for one text with a separator after each word, if no word can be taken for that.
-        """
-        (ids,) = self._encode_each([_SEPARATOR.join([*words, ""])])
-        ends = np.flatnonzero(ids == self._separator_ids) if len(self._separator_ids) == 1 else ()
-        if len(ends) == len(words):
-            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-        apart = self._encode_each(words)
-        return np.concatenate(apart), np.fromiter(map(len, apart), np.int64)
+        self._spellings = {ord(each): cut[0] for each in _LETTERS + _MARKS if len(cut := self._pieces(each)) == 1}
+        self._plain_word = re.compile(self._plain_pattern())
+
+    def _pieces(self, word: str) -> list[str]:
+        """What the library hands to its model for a word."""
+        normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        word = word if normalizer is None else normalizer.normalize_str(word)
+        return [word] if cutter is None else [piece for piece, _ in cutter.pre_tokenize_str(word)]
+
+    def _plain_pattern(self) -> str:
+        """Matches a plain word's two pieces; or nothing, if the tokenizer might cut or spell such words otherwise."""
+        runs = ["".join(each for each in kind if ord(each) in self._spellings) for kind in (_LETTERS, _MARKS)]
+        pattern = "".join(f"([{run}]*+)" for run in runs)
+        agrees = all(
+            self._pieces("".join(probe)) == [run.translate(self._spellings) for run in probe]
+            for probe in (runs, [run[::-1] for run in runs], [run[:1] * 9 for run in runs])
+        )
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        return pattern if agrees and not any(re.fullmatch(pattern, token) for token in added) else "(?!)"
+
+    def _encode_each(self, texts: Iterable[str]) -> Iterator[list[int]]:
+        for some in batched(texts, _WORDS_PER_CALL):
+            yield from (each.ids for each in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False))
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         return arrays.split_words(texts)
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = zip(*map(self._encode_together, batched(words, _WORDS_PER_CALL)), strict=True)
-        return np.concatenate(ids), arrays.bounds_of(np.concatenate(counts))
+        tokenize, spellings, as_plain = self._tokenizer.model.tokenize, self._spellings, self._plain_word.fullmatch
+        others = self._encode_each(filterfalse(as_plain, words))
+        ids, bounds = [], [0]
+        for plain in map(as_plain, words):
+            if plain:
+                ids += [token.id for run in plain.groups() if run for token in tokenize(run.translate(spellings))]
+            else:
+                ids += next(others)
+            bounds.append(len(ids))
+        return np.array(ids, ID_TYPE), np.array(bounds)
 
     def drops_white_space(self) -> bool:
         probe = f" It's{WHITE_SPACE}2  words, or more.\n"

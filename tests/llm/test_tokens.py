@@ -9,11 +9,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from matchlake.llm import arrays, bpe
 from matchlake.llm.packing import assemble_sequences, cut_pieces
-from matchlake.llm.tokens import ID_TYPE, tokenize_words
+from matchlake.llm.tokens import ID_TYPE, _LibraryEncoder, tokenize_words
 from tests.llm.corpus import odd_documents, table
 from tests.support.compare import rows_of, values_of
 
@@ -76,6 +76,34 @@ def test_word_by_word_tokenizing_equals_the_library(spark, word_tokenizer):
     assert values_of(tokenize_words(table(spark, documents), word_tokenizer)) == expected
 
 
+def assert_words_equal_the_library(tokenizer: Tokenizer, words: list[str]) -> None:
+    ids, bounds = _LibraryEncoder(tokenizer.to_str()).encode(words)
+    expected = [encoding.ids for encoding in tokenizer.encode_batch(words, add_special_tokens=False)]
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
+
+
+def test_every_character_encodes_as_in_the_library_wherever_it_stands(word_tokenizer):
+    shapes = ("{0}", "{0}{0}", "{0}bc,", "Ab{0}", "Α{0}Σ?!", "é.{0}")
+    words = [shape.format(chr(code)) for code in range(0x21, 0x600) for shape in shapes]
+    assert_words_equal_the_library(Tokenizer.from_file(word_tokenizer), words)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: tokenizer.add_tokens(["ell"]),
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.Prepend("x")),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.BertPreTokenizer()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.Split(Regex("[A-Z]"), "merged_with_next")),
+    ],
+)
+def test_tokenizers_that_cut_plain_words_otherwise_are_followed(word_tokenizer, change):
+    tokenizer = Tokenizer.from_file(word_tokenizer)
+    change(tokenizer)
+    assert_words_equal_the_library(tokenizer, ["hello", "helloWorld", "Well...", "?!", "a"])
+
+
 def test_a_tokenizer_of_the_wrong_kind_is_refused(spark, byte_tokenizer, word_tokenizer):
     with pytest.raises(ValueError, match="white space"):
         tokenize_words(table(spark, []), byte_tokenizer)
