@@ -1,12 +1,12 @@
 """Tables from 64-bit hashes to rows of numbers, as files that tasks write and that workers map into memory.
 
-A table is a folder with a file for each box of hashes that has any. A file holds the sorted hashes, the distinct rows,
-and for each hash the number of its row. Workers on one machine share the mapped pages, and none of it is on a heap.
+A table is a folder with a file for each box of hashes, even an empty one, so that a lost file is an error and cannot
+pass for unknown hashes. A file holds the sorted hashes, the distinct rows, and for each hash the number of its row.
+Workers on one machine share the mapped pages, and none of it is on a heap.
 """
 
 import os
 import uuid
-from contextlib import suppress
 from functools import lru_cache
 from itertools import pairwise
 from urllib.parse import urlparse
@@ -53,22 +53,21 @@ class HashArrays:
         self._path, self._boxes, self._width = path, boxes, width
         self._mapped = lru_cache(_MOST_MAPPED_FILES)(self._map)
 
-    def _map(self, box: int) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-        with suppress(FileNotFoundError), pa.memory_map(f"{self._path}/{box}") as file:
+    def _map(self, box: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        with pa.memory_map(f"{self._path}/{box}") as file:
             n_hashes, n_rows = np.frombuffer(file.read_buffer(_HEADER.itemsize), _HEADER)[0].tolist()
             hashes = np.frombuffer(file.read_buffer(8 * n_hashes), "<u8")
             rows = np.frombuffer(file.read_buffer(8 * n_rows * self._width), "<f8").reshape(n_rows, self._width)
             row_type = np.min_scalar_type(n_rows)
             return hashes, rows, np.frombuffer(file.read_buffer(row_type.itemsize * n_hashes), row_type)
-        return None
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash, or zeros. Distinct hashes are searched in order, which reads each file in one sweep."""
         wanted, places = np.unique(hashes, return_inverse=True)
         found, boxes = np.zeros((len(wanted), self._width)), self._boxes.of(wanted)
         for start, end in pairwise([*np.flatnonzero(arrays.changes(boxes)).tolist(), len(wanted)]):
-            if mapped := self._mapped(int(boxes[start])):
-                stored, rows, row_numbers = mapped
+            stored, rows, row_numbers = self._mapped(int(boxes[start]))
+            if len(stored):
                 nearest = np.searchsorted(stored[:-1], wanted[start:end])
                 found[start:end] = rows[row_numbers[nearest]] * (stored[nearest] == wanted[start:end])[:, None]
         return found.take(places, axis=0)

@@ -116,15 +116,23 @@ def _count(source: DataFrame, extract: Callable, boxes: Boxes) -> tuple[DataFram
     return counted.select("box", "parcel"), totals
 
 
-def _store(counted: DataFrame, folder: str, columns: Callable[[int, pa.RecordBatch], list[np.ndarray]]) -> None:
-    """Have the executors write each box of counts as a file of hash arrays."""
+def _store(counted: DataFrame, folder: str, boxes: Boxes, columns: Callable[[int, pa.RecordBatch], list]) -> None:
+    """Have the executors write each box as a file of hash arrays, also those that got no counts."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for box, records in each_parcel(batches):
             write_file(folder, box, arrays.hash_rows(_keys(records)), columns(box, records))
             yield pa.record_batch({"box": [box]})
 
-    counted.mapInArrow(write, "box long").count()
+    def write_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for box in batch["box"].to_pylist():
+                write_file(folder, box, np.zeros(0, np.uint64), [np.zeros(0)])
+            yield batch
+
+    if counted.mapInArrow(write, "box long").count() < boxes.count:
+        unused = counted.sparkSession.range(boxes.count).toDF("box").join(counted, "box", "anti")
+        unused.mapInArrow(write_empty, "box long").count()
 
 
 def _store_vocabulary(texts: DataFrame, folder: str, boxes: Boxes) -> dict[str, int]:
@@ -141,7 +149,7 @@ def _store_vocabulary(texts: DataFrame, folder: str, boxes: Boxes) -> dict[str,
 
     with temporary_steps(texts.sparkSession):
         counted, totals = _count(texts, tokens, boxes)
-        _store(counted, folder, id_and_count)
+        _store(counted, folder, boxes, id_and_count)
     return totals
 
 
@@ -192,7 +200,7 @@ def _store_ngrams(
         else:
             followers = [totals["n1"], totals["n2"], totals["types"] - totals["n1"] - totals["n2"]]
             root = totals["tokens"], float(np.dot(own, followers))
-        _store(counted, folders[-1], entries)
+        _store(counted, folders[-1], boxes[-1], entries)
     return root
 
 
@@ -234,7 +242,7 @@ def train_language_model(
             hashes, places, _ = _tokens(chunk["text"], order - 1)
             ids = _ids_and_counts(vocabulary, hashes)[0].astype(id_type)[places]
             if (ids == _UNKNOWN_ID).any():
-                raise RuntimeError(f"words are missing from {folder}; all executors must share that folder")
+                raise RuntimeError("the documents have changed since their words were counted")
             ends = np.flatnonzero(places)
             yield _records((ids[ends - back] for back in reversed(range(order))), count=np.ones(len(ends), np.int8))
 
@@ -291,7 +299,7 @@ def score_texts(documents: DataFrame, folder: str) -> DataFrame:
 
     ``score`` is the text's log10 probability, and ``base_score`` that under add-one unigram counts, for comparison.
     Words that training never saw share one place in the vocabulary. A null or empty text is its end token alone. A
-    model trained on no rows gives every text the score 0.
+    model trained on no rows gives every text the score 0. Scoring fails if a file that it needs is missing.
     """
     model_path = _on_workers(documents, Files(documents.sparkSession, folder).absolute(folder))
 

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.errors import PythonException
 
 from matchlake.llm import language_model
 from matchlake.llm.language_model import discounts, score_texts, train_language_model
@@ -89,6 +90,16 @@ def test_word_order_is_learnt_also_from_a_folder_that_is_not_mounted(spark, tmp_
     assert 10 * fluent.perplexity < shuffled.perplexity
 
 
+def test_a_lost_file_is_not_taken_for_an_empty_box(spark, tmp_path):
+    training, probes, folder = ["la " * 30], [(1, f"la la {prose(1, 200)} la")], tmp_path / "model"
+    train_language_model(table(spark, enumerate(training)), str(folder), order=2, box_bytes=8)
+    scores = score_texts(table(spark, probes), str(folder))
+    assert_same_rows(scores, [PlainModel(training, 2).row(*probes[0])])
+    max((folder / "model-2").iterdir(), key=lambda file: file.stat().st_size).unlink()
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        score_texts(table(spark, probes), str(folder)).collect()
+
+
 def test_a_model_of_no_rows_scores_zero(spark, tmp_path):
     train_language_model(table(spark, []), str(tmp_path / "model"))
     assert values_of(score_texts(table(spark, [(1, "a b")]), str(tmp_path / "model"))) == [(1, 3, 0, 0, 0.0, 0.0, 1.0)]
