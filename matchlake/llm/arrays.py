@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 
 CHUNK_BYTES = 4 << 20
+CACHE_BLOCK = 1 << 15
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -74,6 +75,16 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     return (tagged & (1 << bits) - 1).view(np.int64)
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable ``argsort`` of 64-bit hashes, and the hashes in that order. Their leading bits settle nearly all."""
+    order = stable_order(hashes >> len(hashes).bit_length())
+    hashes = hashes[order]
+    if (hashes[1:] < hashes[:-1]).any():
+        mended = np.argsort(hashes, kind="stable")
+        return order[mended], hashes[mended]
+    return order, hashes
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one."""
     values = values * _GOLDEN_RATIO
@@ -82,11 +93,14 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def hash_rows(columns: Sequence[np.ndarray], seed: int = 0) -> np.ndarray:
-    """A 64-bit hash of each row of integer columns."""
-    hashes = np.full(len(columns[0]), seed + 1, np.uint64)
-    for column in columns:
-        hashes = mix(hashes) + column.astype(np.uint64)
-    return mix(mix(hashes))
+    """A 64-bit hash of each row of integer columns, worked out in blocks that fit the CPU's cache."""
+    hashes = np.empty(len(columns[0]), np.uint64)
+    for start in range(0, len(hashes), CACHE_BLOCK):
+        rows, block = slice(start, start + CACHE_BLOCK), np.array([seed + 1], np.uint64)
+        for column in columns:
+            block = mix(block) + column[rows].astype(np.uint64)
+        hashes[rows] = mix(mix(block))
+    return hashes
 
 
 def hash_each(strings: pa.Array) -> np.ndarray:
@@ -107,9 +121,8 @@ def sort_equal_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarr
     again by another hash, so the groups are exact.
     """
     for seed in count():
-        hashes = hash_rows(columns, seed)
-        order = np.argsort(hashes)
-        starts = changes(hashes[order])
+        order, hashes = sort_hashes(hash_rows(columns, seed))
+        starts = changes(hashes)
         repeats = np.flatnonzero(~starts)
         rows, neighbours = order[repeats], order[repeats - 1]
         if all(np.array_equal(column[rows], column[neighbours]) for column in columns):
@@ -151,8 +164,9 @@ def excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[byt
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The runs of characters between ASCII white space, and each text's bounds among them."""
     pieces = pc.ascii_split_whitespace(texts.cast(pa.string()))
-    is_word = as_numpy(pc.binary_length(pieces.flatten())) > 0
-    return pieces.flatten().filter(is_word), bounds_of(is_word)[as_numpy(pieces.offsets)]
+    words, bounds = pieces.flatten(), as_numpy(pieces.offsets).astype(np.int64)
+    is_word = as_numpy(pc.binary_length(words)) > 0
+    return words.filter(is_word), bounds - np.searchsorted(np.flatnonzero(~is_word), bounds)
 
 
 def spaced(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

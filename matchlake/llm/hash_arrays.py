@@ -30,7 +30,7 @@ def mounted_path(folder: str) -> str | None:
 
 def write_file(folder: str, box: int, hashes: np.ndarray, columns: list[np.ndarray]) -> None:
     """Write the entries of one box. The file appears whole, and a repeated task writes the same again."""
-    by_hash = np.argsort(hashes)
+    by_hash, hashes = arrays.sort_hashes(hashes)
     rows = np.column_stack(columns).astype("<f8")[by_hash]
     order, is_new = arrays.sort_equal_rows(list(rows.view(np.uint64).T))
     row_numbers = np.empty(len(hashes), np.min_scalar_type(is_new.sum()))
@@ -41,7 +41,7 @@ def write_file(folder: str, box: int, hashes: np.ndarray, columns: list[np.ndarr
     system.create_dir(path)
     draft = f"{path}/{box}.{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft) as file:
-        for part in np.array([(len(hashes), is_new.sum())], _HEADER), hashes[by_hash], rows[order[is_new]], row_numbers:
+        for part in np.array([(len(hashes), is_new.sum())], _HEADER), hashes, rows[order[is_new]], row_numbers:
             file.write(part.tobytes())
     system.move(draft, f"{path}/{box}")
 
@@ -63,7 +63,9 @@ class HashArrays:
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash, or zeros. Distinct hashes are searched in order, which reads each file in one sweep."""
-        wanted, places = np.unique(hashes, return_inverse=True)
+        order, hashes = arrays.sort_hashes(hashes)
+        is_new, places = arrays.changes(hashes), np.empty(len(hashes), np.int64)
+        wanted, places[order] = hashes[is_new], np.cumsum(is_new) - 1
         found, boxes = np.zeros((len(wanted), self._width)), self._boxes.of(wanted)
         for start, end in pairwise([*np.flatnonzero(arrays.changes(boxes)).tolist(), len(wanted)]):
             stored, rows, row_numbers = self._mapped(int(boxes[start]))

@@ -36,7 +36,6 @@ _MOST_SPLIT_SLOTS = 500_000
 _LEAST_SHRINKAGE = 3
 _WINDOWS_PER_PARCEL = 50_000
 _BYTES_PER_ROW = 24
-_CACHE_BLOCK = 1 << 15
 
 Cutter = Callable[[int, pa.RecordBatch], pa.RecordBatch]
 
@@ -99,8 +98,8 @@ def minimiser_runs(symbols: np.ndarray, bounds: np.ndarray, window: int, span: i
     A window's minimiser is the least hash of any ``span`` symbols in a row within it, so equal windows have the same.
     """
     least = np.zeros(len(symbols), np.uint64)
-    for start in range(0, len(symbols) - window + 1, _CACHE_BLOCK):
-        block = symbols[start : start + _CACHE_BLOCK + window - 1].astype(np.uint64) + 1
+    for start in range(0, len(symbols) - window + 1, arrays.CACHE_BLOCK):
+        block = symbols[start : start + arrays.CACHE_BLOCK + window - 1].astype(np.uint64) + 1
         hashes = arrays.mix(_slide(block, span, lambda left, right: arrays.mix(arrays.mix(left) + right)))
         block = _slide(hashes, window - span + 1, np.minimum)
         least[start : start + len(block)] = block

@@ -29,6 +29,12 @@ def test_every_record_reaches_its_box_in_one_shuffle_or_several(spark, fan_out):
     assert dict(received.collect()) == {box: list(range(box, 1000, 20)) for box in range(20)}
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1) | st.integers(2**64 - 9, 2**64 - 1)))
+def test_hashes_are_sorted_stably_even_if_only_their_last_bits_differ(values):
+    order, in_order = arrays.sort_hashes(np.array(values, np.uint64))
+    assert (order.tolist(), in_order.tolist()) == (sorted(range(len(values)), key=values.__getitem__), sorted(values))
+
+
 def test_rows_are_grouped_exactly_even_if_their_hashes_collide(monkeypatch):
     honest = arrays.hash_rows
     monkeypatch.setattr(arrays, "hash_rows", lambda columns, seed: honest(columns, seed) * np.uint64(seed > 0))
