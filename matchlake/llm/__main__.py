@@ -1,4 +1,4 @@
-"""Run a text operator over the documents or pages of a folder."""
+"""Run a text operator over the documents, pages or conversations of a folder."""
 
 import argparse
 
@@ -16,6 +16,9 @@ JOBS = (
     queries.token_round_trip,
     queries.packed_pieces,
     queries.url_verdicts,
+    queries.shard_report,
+    queries.spelling_groups,
+    queries.conversation_prefixes,
 )
 
 if __name__ == "__main__":

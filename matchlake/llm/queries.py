@@ -1,4 +1,4 @@
-"""The text operators with their usual settings, applied to the ``documents`` and ``pages`` of a folder.
+"""The text operators with their usual settings, applied to a folder's ``documents``, ``pages`` or ``conversations``.
 
 Results carry digests in place of texts and ids, so they are small enough to keep and to compare between runs.
 """
@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm import bpe, urls
+from matchlake.llm.columns import texts_of, write_step
+from matchlake.llm.conversations import Trie, build_trie, with_end_digests
 from matchlake.llm.exact_copies import find_exact_copies
 from matchlake.llm.language_model import score_texts, train_language_model
 from matchlake.llm.near_copies import find_near_copies
@@ -15,12 +17,15 @@ from matchlake.llm.quality import judge_quality
 from matchlake.llm.repeated_bytes import remove_repeated_bytes
 from matchlake.llm.repeated_words import remove_repeated_words
 from matchlake.llm.secret_scan import SHAPES, scan_secrets
+from matchlake.llm.sharding import assign_shards, choose_shard, regular_tree
+from matchlake.llm.spellings import group_spellings, word_occurrences
 from matchlake.llm.tokens import token_count, tokenizer_file
 from matchlake.sources.scratch import fresh_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
+N_SHARDS = 16
 URL_RULES = (
     urls.Rule("allow", "org"),
     urls.Rule("block", "example.org", "/es/"),
@@ -35,6 +40,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``conversations`` of a folder, with a row per turn."""
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
@@ -163,3 +173,32 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     segmented = urls.segment_hosts(pages.select(urls.host_and_path()), lexicon)
     classifier = urls.train_classifier(urls.label_by_words(pages, segmented), segmented)
     return urls.judge_urls(pages, segmented, classifier, URL_RULES)
+
+
+def shard_report(spark: SparkSession, data_dir: str, n_shards: int = N_SHARDS) -> DataFrame:
+    """Each document's shard and slot, and the shard it would be on if there were one more. Its id alone decides."""
+    size, checksum = F.octet_length("text").cast("long") + 1, F.crc32(F.col("text").cast("binary"))
+    digests = texts_of(read_documents(spark, data_dir)).select("doc_id", size, checksum)
+    return assign_shards(write_step(digests.toDF("doc_id", "size", "text_crc32")), regular_tree(n_shards)).select(
+        "row.*",
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        choose_shard(F.col("row.doc_id"), regular_tree(n_shards + 1)).alias("grown_shard"),
+    )
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each longer word of the documents, with the far more common word that it may be a misspelling of."""
+    return group_spellings(word_occurrences(read_documents(spark, data_dir)))
+
+
+def describe_nodes(trie: Trie) -> DataFrame:
+    """A row per node, which its least ``conv_id`` and its ``depth`` tell from all others."""
+    counts = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
+    return with_end_digests(trie).select("conv_id", "depth", "parent_conv_id", *counts, "ends_sha256")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct beginning of the conversations, with how many share it and how many tokens that could save."""
+    return describe_nodes(build_trie(read_conversations(spark, data_dir)))

@@ -27,13 +27,17 @@ PER_ROW = [
     queries.exact_copy_report,
     queries.near_copy_report,
     queries.url_verdicts,
+    queries.shard_report,
 ]
+OTHERS = [queries.packed_pieces, queries.spelling_groups, queries.conversation_prefixes, corpus_pipeline.run]
 
 
 def write_folder(documents, folder: Path) -> str:
     documents.withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
     pages = {"page_id": F.col("doc_id"), "url": F.expr("'http://' || left(text, 99)"), "html": F.col("text")}
     documents.withColumns(pages).write.parquet(f"{folder}/pages.parquet")
+    turns = {"conv_id": F.col("doc_id") % 3, "turn": F.col("doc_id"), "role": F.col("source")}
+    documents.withColumns(turns).write.parquet(f"{folder}/conversations.parquet")
     return str(folder)
 
 
@@ -69,7 +73,7 @@ def workers_without_the_package(monkeypatch) -> None:
     monkeypatch.setattr(CloudPickleSerializer, "dumps", checked_dumps)
 
 
-@pytest.mark.parametrize("query", [*PER_ROW, queries.packed_pieces, corpus_pipeline.run])
+@pytest.mark.parametrize("query", PER_ROW + OTHERS)
 def test_broken_rows_are_answered_and_empty_tables_keep_the_columns(
     spark, tokenizers, workers_without_the_package, broken_folder, empty_folder, query
 ):
