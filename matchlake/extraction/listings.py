@@ -4,16 +4,18 @@ A *listing* is the pages that one query gave in one crawl run. Its entries can b
 *whole*: every page is there, is good, and states the same total.
 """
 
-from functools import cache
+from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.extraction.pages import MALFORMED, any_null, read_layout, with_verdict
 from matchlake.functions.dates import seconds_of_millis
-from matchlake.functions.html import Tag, attribute, each, first, record, text
+from matchlake.functions.html import PAGE_TEXT, Tag, attribute, each, first, quoted, record, spelled, text
 from matchlake.functions.text import long_integer, segment, without_last
 from matchlake.operators.joins import skew_join
+from matchlake.operators.rows import let
 from matchlake.website import LISTING_KINDS, RESULTS, TOURNAMENTS, ListingKind, by_kind
 
 LISTING_KEY = ["kind", "batch", "listing_id"]
@@ -27,63 +29,57 @@ _NO_LOGO = "noLogo"
 _NO_CASH = "Other"
 
 _IMAGE = Tag("img")
-_TEAM = record(name=text(), logo=first(_IMAGE, attribute("src")))
+_SOURCE, _TITLE = quoted(attribute("src")), quoted(attribute("title"))
+_TEAM = record(name=text(), logo=first(_IMAGE, _SOURCE))
 _RESULT = record(
     millis=attribute("data-zonedgrouping-entry-unix"),
-    link=first(Tag("a"), attribute("href")),
+    link=first(Tag("a"), quoted(attribute("href"))),
     team1=first(Tag("div", "line-align team1"), _TEAM),
     team2=first(Tag("div", "line-align team2"), _TEAM),
     score=first(Tag("td", "result-score"), text(strip=False)),
-    event=first(Tag("img", inside=Tag("td", "event")), record(name=attribute("title"), logo=attribute("src"))),
+    event=first(Tag("img", inside=Tag("td", "event")), record(name=_TITLE, logo=_SOURCE)),
     extra=first(Tag("td", "star-cell"), text()),
 )
 _CELL, _SPAN = Tag("td"), Tag("span")
 _VENUE = record(
-    flag=first(_SPAN, first(_IMAGE, attribute("title"))),
+    flag=first(_SPAN, first(_IMAGE, _TITLE)),
     place=first(_SPAN, text(), skip=1),
-    millis=first(_SPAN, attribute("data-unix"), skip=4),
+    millis=first(_SPAN, quoted(attribute("data-unix")), skip=4),
 )
 _TOURNAMENT = record(link=attribute("href"), cells=each(_CELL, text(), most=4), venue=first(_CELL, _VENUE, skip=4))
 
 
-def _entry(fields: dict[str, Column], required: list[Column]) -> Column:
-    return F.when(~any_null(*required), F.struct(*(value.alias(name) for name, value in fields.items())))
-
-
-def _result(raw: Column) -> Column:
-    """A typed result, or null if the entry lacks anything."""
-    event_logo = raw["event"]["logo"]
-    fields = {
-        "matchid": segment(raw["link"], 2),
+def _result(raw: Column, spell: Callable[[Column], Column]) -> dict[str, Column]:
+    """The fields of a result. Those that the entry lacks are null."""
+    return {
+        "matchid": segment(spell(raw["link"]), 2),
         "timestamp": seconds_of_millis(long_integer(raw["millis"])),
-        "id1": segment(raw["team1"]["logo"], -1),
-        "name1": raw["team1"]["name"],
-        "id2": segment(raw["team2"]["logo"], -1),
-        "name2": raw["team2"]["name"],
-        "score": raw["score"],
-        "eventid": F.nullif(without_last(segment(event_logo, -1), len(".png")), F.lit(_NO_LOGO)),
-        "eventname": raw["event"]["name"],
-        "extra": raw["extra"],
+        "id1": segment(spell(raw["team1"]["logo"]), -1),
+        "name1": spell(raw["team1"]["name"]),
+        "id2": segment(spell(raw["team2"]["logo"]), -1),
+        "name2": spell(raw["team2"]["name"]),
+        "score": spell(raw["score"]),
+        "eventid": without_last(segment(spell(raw["event"]["logo"]), -1), len(".png")),
+        "eventname": spell(raw["event"]["name"]),
+        "extra": spell(raw["extra"]),
     }
-    return _entry(fields, required=list({**fields, "eventid": event_logo}.values()))
 
 
-def _tournament(raw: Column) -> Column:
-    """A typed tournament, or null if the entry lacks anything."""
-    name, teams, prize, event_type = (F.get(raw["cells"], index) for index in range(4))
+def _tournament(raw: Column, spell: Callable[[Column], Column]) -> dict[str, Column]:
+    """The fields of a tournament. Those that the entry lacks are null."""
+    name, teams, prize, event_type = (spell(F.get(raw["cells"], index)) for index in range(4))
     venue = raw["venue"]
-    amount = F.translate(prize, "$,", "")
-    fields = {
+    amount = F.replace(F.replace(prize, F.lit("$")), F.lit(","))
+    return {
         "id": segment(raw["link"], -2),
         "name": name,
         "teams": teams,
         "prize": F.when(amount == _NO_CASH, -1).otherwise(long_integer(amount)),
         "type": event_type,
-        "flag": venue["flag"],
-        "loc": without_last(venue["place"], len(" |")),
-        "timestamp": seconds_of_millis(long_integer(venue["millis"])),
+        "flag": spell(venue["flag"]),
+        "loc": without_last(spell(venue["place"]), len(" |")),
+        "timestamp": seconds_of_millis(long_integer(spell(venue["millis"]))),
     }
-    return _entry(fields, required=list(fields.values()))
 
 
 _ENTRY_LAYOUTS = {
@@ -94,8 +90,22 @@ _ENTRY_READERS = {RESULTS: _result, TOURNAMENTS: _tournament}
 
 
 @cache
-def _typed_entries(kind: ListingKind) -> Column:
-    return F.when(F.col("kind") == kind.name, F.transform(f"page.{kind.name}", _ENTRY_READERS[kind]))
+def _has_faulty_entry(kind: ListingKind) -> Column:
+    """Entries are read one at a time and forgotten, as those that are left open each hold the texts of the rest."""
+
+    def on_page(page_text: Column) -> Column:
+        fields = partial(_ENTRY_READERS[kind], spell=partial(spelled, page_text))
+        return F.exists(f"page.{kind.name}", lambda raw: any_null(*fields(raw).values()))
+
+    return let(F.col(PAGE_TEXT), on_page)
+
+
+@cache
+def _entry_columns(kind: ListingKind) -> list[Column]:
+    fields = _ENTRY_READERS[kind](F.col("entry"), partial(spelled, F.col(PAGE_TEXT)))
+    if kind == RESULTS:
+        fields["eventid"] = F.nullif(fields["eventid"], F.lit(_NO_LOGO))
+    return [value.alias(name) for name, value in fields.items()]
 
 
 def of_kinds(rows: DataFrame, kinds: tuple[ListingKind, ...] = LISTING_KINDS) -> DataFrame:
@@ -107,33 +117,33 @@ def parse_listing_pages(pages: DataFrame, kinds: tuple[ListingKind, ...] = LISTI
     """One row per page of the given kinds, with ``html`` replaced by what the page says.
 
     ``reason`` is null for a good page. Only good pages have ``numbers`` (1, 100, 250 for the counter
-    ``1 - 100 of 250``), ``total``, ``n_entries``, and their entries in the column named after their kind.
-    One unreadable entry voids the whole page.
+    ``1 - 100 of 250``), ``total``, ``n_entries``, and what ``page_entries`` needs: their ``page_text``, and their raw
+    entries in the column named after their kind. One unreadable entry voids the whole page.
     """
     raw = read_layout(
         of_kinds(pages, kinds),
         counter=first(Tag("div", "pagination-top"), text()),
         **{kind.name: _ENTRY_LAYOUTS[kind] for kind in kinds},
     )
-    numbers = F.transform(F.filter(F.split("page.counter", " "), lambda _, index: index % 2 == 0), long_integer)
-    entries = {kind.name: _typed_entries(kind) for kind in kinds}
-    unreadable = (
-        F.isnull("numbers") | F.exists("numbers", F.isnull) | by_kind(lambda kind: F.exists(kind.name, F.isnull), kinds)
-    )
+    tokens = F.split(spelled(F.col(PAGE_TEXT), F.col("page.counter")), " ")
+    numbers = F.transform(F.filter(tokens, lambda _, index: index % 2 == 0), long_integer)
+    unreadable = F.isnull("numbers") | F.exists("numbers", F.isnull) | by_kind(_has_faulty_entry, kinds)
     return with_verdict(
-        raw.withColumns({"numbers": numbers, **entries}),
+        raw.withColumn("numbers", numbers),
         keep=pages.drop("html").columns,
         fault=F.when(unreadable, MALFORMED),
         numbers=F.col("numbers"),
         total=F.try_element_at("numbers", F.lit(-1)),
-        n_entries=by_kind(lambda kind: F.array_size(kind.name), kinds),
-        **{kind.name: F.col(kind.name) for kind in kinds},
+        n_entries=by_kind(lambda kind: F.array_size(f"page.{kind.name}"), kinds),
+        page_text=F.col(PAGE_TEXT),
+        **{kind.name: F.when(F.col("kind") == kind.name, F.col(f"page.{kind.name}")) for kind in kinds},
     )
 
 
 def page_entries(parsed: DataFrame, kind: ListingKind, *keep: str) -> DataFrame:
     """One row per entry of the good pages of a kind: the ``keep`` columns, ``pos`` in the page, and its fields."""
-    return parsed.select(*keep, F.posexplode(kind.name).alias("pos", "entry")).select(*keep, "pos", "entry.*")
+    entries = parsed.select(*keep, PAGE_TEXT, F.posexplode(kind.name).alias("pos", "entry"))
+    return entries.select(*keep, "pos", *_entry_columns(kind))
 
 
 def _extract_entries(pages: DataFrame, kind: ListingKind) -> DataFrame:

@@ -1,17 +1,23 @@
 """Match pages: a header for the series, a box per map, and scoreboards for the series and each map.
 
 Everything here works inside one page's row, so extraction needs no shuffle.
+
+A parsed page holds offsets and places rather than scores and lines, and is judged by those. It therefore stays in
+proportion to its html, however many elements are left open. Texts are spelled out only for the rows that a job returns.
 """
 
-from functools import cache
+from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.extraction.pages import MALFORMED, NOT_MATCH_PAGE, any_null, read_layout, with_verdict
+from matchlake.extraction.pages import MALFORMED, NOT_MATCH_PAGE, OVERSIZED, any_null, read_layout, with_verdict
 from matchlake.functions.dates import seconds_of_millis
 from matchlake.functions.html import (
+    PAGE_TEXT,
     Tag,
+    among,
     attribute,
     by_class,
     each,
@@ -20,14 +26,20 @@ from matchlake.functions.html import (
     holds,
     parent,
     places,
+    quoted,
     record,
+    spelled,
     text,
 )
 from matchlake.functions.scores import OVERTIME
 from matchlake.functions.text import long_integer, segment, without_last
-from matchlake.operators.rows import keep_first
+from matchlake.operators.rows import keep_first, let
 from matchlake.schemas import DETAIL_COLUMNS, NAMED_CELLS, SERIES
 
+# No Spark row or Parquet page can hold 2 GiB, and a row is copied into a larger one on its way to a table.
+LARGEST_ROW_BYTES = 1 << 30
+
+_BYTES_PER_CELL = 48
 # A scoreboard block's id is its tab's id with this ending.
 _BLOCK_SUFFIX = "-content"
 _REQUIRED_HEADER_FIELDS = ("id1", "name1", "id2", "name2", "t1", "t2", "time", "eventid")
@@ -53,15 +65,20 @@ _HOLDER = record(
     results=first(Tag("div", "results"), text()),
 )
 _HEADER_ROW = Tag("tr", "header-row")
+_HEADING = Tag("td", inside=_HEADER_ROW)
+_LINE_ROW = Tag("tr", after=Tag("tr"))
+_CELL = Tag(inside=_LINE_ROW)
 _ROW = record(
-    player=first(Tag("a", inside=Tag("td", "players")), _LINK),
-    cells=by_class(text(), named_by=Tag("td", inside=_HEADER_ROW)),
+    player=first(Tag("a", inside=Tag("td", "players")), quoted(_LINK)),
+    text=text(strip=False),
+    cells=places(_CELL),
+    has_rows=holds(_LINE_ROW),
 )
 _TABLE = record(
-    parent_id=parent(attribute("id")),
-    team=first(Tag("a", "team", inside=_HEADER_ROW), _LINK),
-    header=first(_HEADER_ROW, each(Tag("td"), first_class())),
-    rows=each(Tag("tr", after=Tag("tr")), _ROW),
+    parent_id=parent(quoted(attribute("id"))),
+    team=first(Tag("a", "team", inside=_HEADER_ROW), quoted(_LINK)),
+    header=first(_HEADER_ROW, places(_HEADING)),
+    rows=places(_LINE_ROW),
 )
 _BLOCK = record(id=attribute("id"), tables=each(Tag("table"), _TABLE, most=2))
 _CONTENT = record(
@@ -76,11 +93,22 @@ _CONTENT = record(
     ),
     blocks=each(Tag(id_suffix=_BLOCK_SUFFIX), _BLOCK),
 )
-# A map box left open holds the spans of all later ones. So spans are read once per page, and boxes point to them.
-_PAGE = {"content": first(Tag("div", "contentCol"), _CONTENT), "spans": each(_SCORE_SPAN, _LABELLED)}
+# A box, table or row that is left open holds the contents of all later ones. So a page lists those once, as ``lists``.
+_LISTS = record(
+    spans=each(_SCORE_SPAN, _LABELLED),
+    headings=each(_HEADING, first_class()),
+    rows=each(_LINE_ROW, _ROW),
+    cells=each(_CELL, by_class(text())),
+)
+_PAGE = {"content": first(Tag("div", "contentCol"), _CONTENT), "lists": _LISTS}
+
 
+def _with_text(body: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """An expression that is built from a function which spells out the page's excerpts."""
+    return let(F.col(PAGE_TEXT), lambda page_text: body(partial(spelled, page_text)))
 
-def _series(content: Column) -> Column:
+
+def _series(content: Column, spell: Callable[[Column], Column]) -> Column:
     """The header of the match."""
     box = content["box"]
     teams = {side: box[f"team{side}"] for side in (1, 2)}
@@ -89,137 +117,229 @@ def _series(content: Column) -> Column:
         fields += [segment(team["link"], -2).alias(f"id{side}"), team["name"].alias(f"name{side}")]
     for side, team in teams.items():
         outcome = team["outcome"]
-        fields.append(F.concat(outcome["label"], F.lit(":"), outcome["text"]).alias(f"t{side}"))
+        fields.append(F.concat(outcome["label"], F.lit(":"), spell(outcome["text"])).alias(f"t{side}"))
     detailed = content["detailed_stats"]
     return F.struct(
         *fields,
         seconds_of_millis(long_integer(box["millis"])).alias("time"),
         segment(box["event"], -2).alias("eventid"),
         segment(content["demo"], -1).alias("demoid"),
-        F.get(content["notes"], 0).alias("mapinfo"),
-        F.get(content["notes"], 1).alias("veto"),
+        spell(F.get(content["notes"], 0)).alias("mapinfo"),
+        spell(F.get(content["notes"], 1)).alias("veto"),
         F.when(F.isnull(detailed), False).when(detailed, True).alias("advstats"),
     )
 
 
-def _score_token(span: Column) -> Column:
-    """A span as ``label:value``, or null if it is empty or punctuation."""
-    token = F.concat(F.coalesce(span["label"], F.lit(OVERTIME)), F.lit(":"), span["text"])
-    return F.when(span["text"].rlike(r"\A[^():;]+\z"), token)
+def _spans(holder: Column) -> Column:
+    return among(F.col("lists.spans"), holder["spans"])
+
+
+def _header(table: Column) -> Column:
+    return among(F.col("lists.headings"), table["header"])
+
+
+def _rows(table: Column) -> Column:
+    return among(F.col("lists.rows"), table["rows"])
+
+
+def _cells(row: Column) -> Column:
+    """``name, value`` for each class of each element in a row, in document order."""
+    return F.flatten(among(F.col("lists.cells"), row["cells"]))
+
+
+def _place_of(values: Column, value: Column) -> Column:
+    """Where a value first stands in an array, counted from 0, or else -1, at which ``get`` finds nothing."""
+    return (F.array_position(values, value) - 1).cast("int")
+
+
+def _total(items: Column, size: Callable[[Column], Column]) -> Column:
+    return F.aggregate(items, F.lit(0.0), lambda total, item: total + size(item))
 
 
-def _packed_score(holder: Column, side: int) -> Column:
-    """One team's score in a map box, from its page's ``score_tokens``. A box's tokens alternate between the teams."""
-    tokens = F.array_compact(F.slice("score_tokens", holder["spans"]["before"] + 1, holder["spans"]["count"]))
-    return F.array_join(F.filter(tokens, lambda _, index: index % 2 == side - 1), ";")
+def _packed_scores(holder: Column, spell: Callable[[Column], Column]) -> Column:
+    """``t1, t2`` of a map box. Its spans, less empty ones and punctuation, alternate between the teams."""
 
+    def token(span: Column) -> Column:
+        labelled = F.concat(F.coalesce(span["label"], F.lit(OVERTIME)), F.lit(":"), spell(span["text"]))
+        return F.when(spell(span["text"]).rlike(r"\A[^():;]+\z"), labelled)
 
-def _block_id(tab_id: Column) -> Column:
-    return F.concat(tab_id, F.lit(_BLOCK_SUFFIX))
+    def of_side(tokens: Column, side: int) -> Column:
+        return F.array_join(F.filter(tokens, lambda _, index: index % 2 == side - 1), ";").alias(f"t{side}")
 
+    tokens = F.array_compact(F.transform(_spans(holder), token))
+    return let(tokens, lambda tokens: F.struct(of_side(tokens, 1), of_side(tokens, 2)))
 
-def _played_maps(holders: Column, content: Column) -> Column:
-    """The map boxes that have a result, a tab and a scoreboard, each with its tab's id as ``sid``."""
 
-    def with_tab(holder: Column) -> Column:
-        namesakes = F.filter(content["tabs"], lambda tab: tab["map"] == holder["map"])
-        return holder.withField("sid", F.try_element_at(namesakes, F.lit(-1))["id"])
+def _played_maps(content: Column) -> Column:
+    """The map boxes that have a result, a tab and a scoreboard, each with the place of that scoreboard's ``block``."""
+
+    def digest(excerpt: Column) -> Column:
+        # Names that are left open can each be as long as the page.
+        return F.sha2(spelled(F.col(PAGE_TEXT), excerpt), 256)
+
+    def block_of(tab: Column) -> Column:
+        return _place_of(content["blocks"]["id"], F.concat(tab["id"], F.lit(_BLOCK_SUFFIX)))
+
+    def with_blocks(tabs: Column) -> Column:
+        def with_block(holder: Column) -> Column:
+            return holder.withField("block", F.get(tabs["blocks"], _place_of(tabs["names"], digest(holder["map"]))))
+
+        return F.transform(content["holders"], with_block)
 
     def played(holder: Column) -> Column:
-        has_block = F.array_contains(content["blocks"]["id"], _block_id(holder["sid"]))
-        return F.isnotnull(content["detailed_stats"]) & (holder["results"] != "") & has_block
+        return F.isnotnull(content["detailed_stats"]) & (holder["results"]["length"] > 0) & (holder["block"] >= 0)
 
-    return F.filter(F.transform(holders, with_tab), played)
+    names = F.reverse(F.transform(content["tabs"], lambda tab: digest(tab["map"]))).alias("names")
+    last_first = F.struct(names, F.reverse(F.transform(content["tabs"], block_of)).alias("blocks"))
+    return F.filter(let(last_first, with_blocks), played)
 
 
-def _table(raw: Column) -> Column:
-    """A team's rows, beside what they all share: their ids, and the names under which their cells are found."""
-    header = raw["header"]
-    named = [F.when(F.array_contains(header, name), name).alias(field) for field, name in NAMED_CELLS.items()]
-    return F.struct(
-        without_last(raw["parent_id"], len(_BLOCK_SUFFIX)).alias("sid"),
-        segment(raw["team"], -2).alias("tid"),
-        header.alias("header"),
-        F.struct(*named).alias("named"),
-        F.filter(header, lambda name: ~name.isin(*NAMED_CELLS.values())).alias("unnamed"),
-        raw["rows"].alias("rows"),
-    )
+def _used_blocks() -> Column:
+    """The places of the blocks of the series and the played maps; null if the page has no scoreboards."""
+    series = F.col("series_block")
+    return F.when(F.isnotnull(series), F.array_distinct(F.array_prepend("played.block", series)))
+
+
+def _tables(block: Column) -> Column:
+    return F.get("blocks", block)["tables"]
 
 
-def _lines(table: Column) -> Column:
-    """A team's scoreboard lines, or null if its table lacks anything. Cells go by class, not by position."""
-    sid, tid, header, rows = table["sid"], table["tid"], table["header"], table["rows"]
+def _is_complete(table: Column, spell: Callable[[Column], Column]) -> Column:
+    """Whether a table has all that its lines need. A row that holds others has every cell that those have."""
 
-    def line(row: Column) -> Column:
-        cells = row["cells"]
-        other = F.transform(table["unnamed"], lambda name: F.struct(name.alias("name"), cells[name].alias("value")))
+    def rows_fit(names: Column) -> Column:
+        def fits(row: Column) -> Column:
+            has_cells = row["has_rows"] | (F.array_size(F.array_except(names, _cells(row)["name"])) == 0)
+            return F.isnotnull(segment(spell(row["player"]), -2)) & has_cells
+
+        return F.forall(names, F.isnotnull) & F.forall(_rows(table), fits)
+
+    shared = table["parent_id"], table["header"], segment(spell(table["team"]), -2)
+    return ~any_null(*shared) & let(F.array_distinct(_header(table)), rows_fit)
+
+
+def _lines(table: Column, spell: Callable[[Column], Column]) -> Column:
+    """The scoreboard lines of a complete table. Cells go by class, not by position."""
+
+    def line(shared: Column, row: Column, cells: Column, names: Column) -> Column:
+        def value(name: Column) -> Column:
+            return spell(F.get(cells, _place_of(names, name))["value"])
+
+        other = F.transform(shared["unnamed"], lambda name: F.struct(name.alias("name"), value(name).alias("value")))
         return F.struct(
-            sid.alias("sid"),
-            tid.alias("tid"),
-            segment(row["player"], -2).alias("pid"),
-            *(cells[table["named"][field]].alias(field) for field in NAMED_CELLS),
+            *(shared[name].alias(name) for name in ("sid", "tid")),
+            segment(spell(row["player"]), -2).alias("pid"),
+            *(value(shared[field]).alias(field) for field in NAMED_CELLS),
             other.alias("other"),
         )
 
-    def complete(row: Column) -> Column:
-        has_cells = F.forall(header, lambda name: F.isnotnull(row["cells"][name]))
-        return F.isnotnull(segment(row["player"], -2)) & has_cells
+    def lines(shared: Column) -> Column:
+        def of_row(row: Column) -> Column:
+            return let(_cells(row), lambda cells: let(cells["name"], lambda names: line(shared, row, cells, names)))
+
+        return F.transform(_rows(table), of_row)
+
+    def what_lines_share(header: Column) -> Column:
+        return F.struct(
+            without_last(spell(table["parent_id"]), len(_BLOCK_SUFFIX)).alias("sid"),
+            segment(spell(table["team"]), -2).alias("tid"),
+            *(F.when(F.array_contains(header, name), name).alias(field) for field, name in NAMED_CELLS.items()),
+            F.filter(header, lambda name: ~name.isin(*NAMED_CELLS.values())).alias("unnamed"),
+        )
+
+    return let(let(_header(table), what_lines_share), lines)
 
-    usable = ~any_null(sid, tid) & F.forall(header, F.isnotnull) & F.forall(rows, complete)
-    return F.when(usable, F.transform(rows, line))
+
+@cache
+def _block_lines() -> Column:
+    """The lines of the ``block`` at a place, or null for none."""
+    tables = _tables(F.col("block"))
+    return _with_text(lambda spell: F.flatten(F.transform(tables, lambda table: _lines(table, spell))))
 
 
-def _scoreboards(played: Column, content: Column) -> Column:
-    """Block id -> lines, for the series and each played map. A block that lacks anything maps to null."""
-    blocks = content["blocks"]
-    used = F.transform(F.array_distinct(F.array_prepend(played["sid"], SERIES)), _block_id)
+@cache
+def _holder_scores() -> Column:
+    """The packed scores of a ``holder``."""
+    return _with_text(partial(_packed_scores, F.col("holder")))
 
-    def entry(block_id: Column) -> Column:
-        tables = F.get(blocks, (F.array_position(blocks["id"], block_id) - 1).cast("int"))["tables"]
-        both_teams = F.array(F.get(tables, 0), F.get(tables, 1))
-        return F.struct(block_id, F.flatten(F.transform(F.transform(both_teams, _table), _lines)))
 
-    return F.when(F.isnotnull(content["detailed_stats"]), F.map_from_entries(F.transform(used, entry)))
+def _fault(content: Column, spell: Callable[[Column], Column]) -> Column:
+    """Why a delivered page is not good. A page without scoreboards needs only its header."""
 
+    def is_sound(block: Column) -> Column:
+        has_both_teams = F.array_size(_tables(block)).eqNullSafe(2)
+        return has_both_teams & F.forall(_tables(block), lambda table: _is_complete(table, spell))
 
-def _fault(content: Column) -> Column:
-    """Why a delivered page gives no data. A page without scoreboards needs only its header."""
     foreign = F.isnotnull(content["lead"]) & ~content["lead"]["label"].eqNullSafe("match-page")
     gap_in_header = any_null(*(F.col(f"series.{name}") for name in _REQUIRED_HEADER_FIELDS))
-    gap_in_stats = F.isnotnull("scoreboards") & (
+    gap_in_stats = F.isnotnull("series_block") & (
         F.exists("holders.map", F.isnull)
         | F.exists(content["tabs"]["id"], F.isnull)
-        | F.exists(F.map_values("scoreboards"), F.isnull)
+        | ~F.forall(_used_blocks(), is_sound)
     )
     return F.when(foreign, NOT_MATCH_PAGE).when(gap_in_header | gap_in_stats, MALFORMED)
 
 
+def _score_bytes(holder: Column) -> Column:
+    return _total(_spans(holder), lambda span: span["text"]["length"])
+
+
+def _block_bytes(block: Column) -> Column:
+    """The most that a block's lines can take, which they do if each cell holds all the text of its row."""
+
+    def of_table(table: Column) -> Column:
+        def of_row(row: Column) -> Column:
+            return row["text"]["length"].cast("double") * table["header"]["count"] + row["player"]["length"]
+
+        names = _total(_header(table), lambda name: F.octet_length(name) + _BYTES_PER_CELL)
+        per_line = names + table["parent_id"]["length"] + table["team"]["length"]
+        return per_line * table["rows"]["count"] + _total(_rows(table), of_row)
+
+    return _total(_tables(block), of_table)
+
+
 @cache
 def _readings() -> dict[str, Column]:
     """What is read off a raw page, each step building on those before. Built once: the expressions are large."""
     content = F.col("page.content")
+    series_block = _place_of(content["blocks"]["id"], F.lit(SERIES + _BLOCK_SUFFIX))
+    map_row_bytes = F.transform("played", lambda holder: _score_bytes(holder) + _block_bytes(holder["block"]))
     return {
-        "series": _series(content),
+        "series": _with_text(partial(_series, content)),
         "holders": content["holders"],
-        "score_tokens": F.transform("page.spans", _score_token),
-        "played": _played_maps(F.col("holders"), content),
-        "scoreboards": _scoreboards(F.col("played"), content),
-        "fault": _fault(content),
+        "blocks": content["blocks"],
+        "lists": F.col("page.lists"),
+        "series_block": F.when(F.isnotnull(content["detailed_stats"]), series_block),
+        "played": _played_maps(content),
+        "fault": _with_text(partial(_fault, content)),
+        "row_bytes": F.greatest(_block_bytes(F.col("series_block")), F.array_max(map_row_bytes)),
     }
 
 
-def parse_match_pages(pages: DataFrame) -> DataFrame:
-    """One row per page, with ``html`` replaced by what the page says.
-
-    ``reason`` is null for a good page. Only good pages have a ``series`` header, all their map
-    ``holders``, the ``played`` maps among those, the ``score_tokens`` that both point to, and ``scoreboards``
-    by block id. A fault anywhere voids the whole page.
-    """
+def _parse(pages: DataFrame, fault: Column) -> DataFrame:
     raw = read_layout(pages, **_PAGE)
     for name, reading in _readings().items():
         raw = raw.withColumn(name, reading)
-    data = {name: F.col(name) for name in ("series", "holders", "played", "score_tokens", "scoreboards")}
-    return with_verdict(raw, keep=pages.drop("html").columns, fault=F.col("fault"), **data)
+    data = ("series", "holders", "played", "series_block", "blocks", "lists", PAGE_TEXT)
+    return with_verdict(raw, pages.drop("html").columns, fault, **{name: F.col(name) for name in data})
+
+
+def judge_match_pages(pages: DataFrame) -> DataFrame:
+    """One row per page of any size, with ``html`` replaced by what the page says.
+
+    ``reason`` is null for a good page. Only good pages have a ``series`` header, all their map ``holders``, the
+    ``played`` maps among those, and what these point to. A fault anywhere voids the whole page.
+    """
+    return _parse(pages, F.col("fault"))
+
+
+def parse_match_pages(pages: DataFrame) -> DataFrame:
+    """``judge_match_pages`` for jobs that go on to make table rows.
+
+    Thousands of cells that are left open can describe a single row of many gigabytes. Such a page has the ``reason``
+    ``oversized``, under which it is set aside rather than stopping the job.
+    """
+    return _parse(pages, F.coalesce("fault", F.when(F.col("row_bytes") > LARGEST_ROW_BYTES, OVERSIZED)))
 
 
 def chosen_pages(parsed: DataFrame) -> DataFrame:
@@ -227,9 +347,9 @@ def chosen_pages(parsed: DataFrame) -> DataFrame:
     return keep_first(parsed.where(F.isnull("reason")).drop("holders"), ["mid"], ["batch", F.bitwise_not("fetch_id")])
 
 
-def series_lines() -> Column:
-    """The lines of a parsed page's series scoreboard; null if it has none."""
-    return F.try_element_at("scoreboards", F.lit(SERIES + _BLOCK_SUFFIX))
+def has_series_lines() -> Column:
+    """Whether a parsed page has a series scoreboard with any line; null if it has none at all."""
+    return F.exists(_tables(F.col("series_block")), lambda table: table["rows"]["count"] > 0)
 
 
 def n_match_rows() -> Column:
@@ -242,48 +362,51 @@ def match_rows(parsed: DataFrame, *keep: str) -> DataFrame:
 
     ``keep`` may name ``pos``, which is 0 for the series row and counts the maps from 1.
     """
-
-    def scored(holder: Column) -> Column:
-        scores = (_packed_score(holder, side).alias(f"t{side}") for side in (1, 2))
-        return F.struct(holder["map"].alias("map"), *scores, holder["sid"].alias("sid"))
-
-    series = F.struct(F.lit(SERIES).alias("map"), "series.t1", "series.t2", F.lit(None).cast("string").alias("sid"))
-    parts = F.array_prepend(F.transform("played", scored), series)
-    stats = F.try_element_at("scoreboards", _block_id(F.coalesce("part.sid", F.lit(SERIES))))
+    is_map = F.col("pos") > 0
+    parts = parsed.select("*", F.posexplode(F.array_prepend("played", F.lit(None))).alias("pos", "holder"))
+    parts = parts.withColumns(
+        {
+            "block": F.coalesce("holder.block", "series_block"),
+            "scores": F.when(is_map, _holder_scores()).otherwise(F.struct("series.t1", "series.t2")),
+        }
+    )
     own = {
         "mid": F.col("mid"),
-        **{name: F.col(f"part.{name}") for name in ("map", "t1", "t2", "sid")},
-        "stats": F.coalesce(stats, F.array()).alias("stats"),
+        "map": F.when(is_map, spelled(F.col(PAGE_TEXT), F.col("holder.map"))).otherwise(SERIES),
+        "t1": F.col("scores.t1"),
+        "t2": F.col("scores.t2"),
+        "sid": without_last(F.get("blocks", "holder.block")["id"], len(_BLOCK_SUFFIX)),
+        "stats": F.coalesce(_block_lines(), F.array()),
     }
-    return parsed.select("*", F.posexplode(parts).alias("pos", "part")).select(
-        *keep, *(own.get(name, f"series.{name}") for name in DETAIL_COLUMNS)
-    )
+    return parts.select(*keep, *(own.get(name, F.col(f"series.{name}")).alias(name) for name in DETAIL_COLUMNS))
 
 
-def _parse_by_fetch(pages: DataFrame) -> DataFrame:
-    return parse_match_pages(pages.select("fetch_id", "mid", "html"))
+def _fetches(pages: DataFrame) -> DataFrame:
+    return pages.select("fetch_id", "mid", "html")
 
 
 def extract_series(pages: DataFrame) -> DataFrame:
     """The header of every good page: teams, outcome, time, tournament, recording and veto."""
-    return _parse_by_fetch(pages).where(F.isnull("reason")).select("fetch_id", "mid", "series.*")
+    return judge_match_pages(_fetches(pages)).where(F.isnull("reason")).select("fetch_id", "mid", "series.*")
 
 
 def extract_map_scores(pages: DataFrame) -> DataFrame:
-    """Every map box of every good page with its packed scores, unplayed and forfeited maps included."""
-    holders = _parse_by_fetch(pages).select("*", F.posexplode("holders").alias("pos", "holder"))
-    scores = (_packed_score(F.col("holder"), side).alias(f"t{side}") for side in (1, 2))
-    results = F.coalesce("holder.results", F.lit("")).alias("results")
-    return holders.select("fetch_id", "mid", "pos", "holder.map", *scores, results)
+    """Every map box of every good page, unplayed and forfeited maps included. Scores that no row can hold are null."""
+    holder, spell = F.col("holder"), partial(spelled, F.col(PAGE_TEXT))
+    holders = judge_match_pages(_fetches(pages)).select("*", F.posexplode("holders").alias("pos", "holder"))
+    scored = holders.withColumn("scores", F.when(_score_bytes(holder) <= LARGEST_ROW_BYTES, _holder_scores()))
+    results = F.coalesce(spell(holder["results"]), F.lit("")).alias("results")
+    return scored.select("fetch_id", "mid", "pos", spell(holder["map"]).alias("map"), "scores.*", results)
 
 
 def extract_scoreboards(pages: DataFrame) -> DataFrame:
     """Every scoreboard line of every good page, by block and position, with its cells still as text."""
     keys = ["fetch_id", "mid", "block_id"]
-    blocks = _parse_by_fetch(pages).select("fetch_id", "mid", F.explode("scoreboards").alias("block_id", "lines"))
-    return blocks.select(*keys, F.posexplode("lines").alias("pos", "line")).select(*keys, "pos", "line.*")
+    blocks = parse_match_pages(_fetches(pages)).withColumn("block", F.explode(_used_blocks()))
+    blocks = blocks.withColumn("block_id", F.get("blocks", "block")["id"])
+    return blocks.select(*keys, F.posexplode(_block_lines()).alias("pos", "line")).select(*keys, "pos", "line.*")
 
 
 def extract_matches(pages: DataFrame) -> DataFrame:
     """The series row and the map rows of every good page, by ``fetch_id`` and ``pos``."""
-    return match_rows(_parse_by_fetch(pages), "fetch_id", "pos")
+    return match_rows(parse_match_pages(_fetches(pages)), "fetch_id", "pos")

@@ -10,6 +10,8 @@ DOWNLOAD = "download"
 SERVER_ERROR = "server_error"
 NOT_MATCH_PAGE = "not_match_page"
 MALFORMED = "malformed"
+# A page that is good, but describes a table row which is too large to exist.
+OVERSIZED = "oversized"
 
 FETCH_KEY = ["kind", "fetch_id"]
 
@@ -18,7 +20,7 @@ MATCH = "match"
 
 
 def read_layout(pages: DataFrame, **fields: Field) -> DataFrame:
-    """Replace ``html`` by the raw ``page``, and by the ``failure`` of a fetch that brought no page at all."""
+    """Replace ``html`` by the raw ``page``, its ``page_text``, and the ``failure`` of a fetch that brought no page."""
     layout = record(error=holds(Tag("div", "error-500")), **fields)
     raw = from_html(pages.withColumn("failure", F.when(F.isnull("html"), DOWNLOAD)), layout)
     return raw.withColumn("failure", F.coalesce("failure", F.when(F.col("page.error"), SERVER_ERROR)))

@@ -5,9 +5,15 @@ site: a *layout*, built from the field functions below, says which elements to v
 there. All typing and validation is left to Spark expressions on the result.
 
 Each field is read for a whole batch of pages at once, on arrays of element positions.
+
+Elements that are left open enclose all that follows, so thousands of them can share the same descendants.
+What is read of a page stays in proportion to its size, as nothing is copied per element that shares it:
+texts are *excerpts*, offsets into the page's one text; ``quoted`` makes excerpts of other strings; and
+with ``places``, elements point into a list that the page has once.
 """
 
 import html
+import logging
 import re
 from collections.abc import Callable, Iterator
 from functools import cached_property
@@ -17,13 +23,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     IntegerType,
-    MapType,
     StringType,
     StructField,
     StructType,
@@ -31,7 +38,11 @@ from pyspark.sql.types import (
 
 from matchlake.functions.text import WHITE_SPACE
 
+PAGE_TEXT = "page_text"
+
 _BYTES_AT_ONCE = 2 << 20
+_EXCERPT = StructType([StructField(name, IntegerType()) for name in ("start", "length")])
+_PLACES = StructType([StructField(name, IntegerType()) for name in ("before", "count")])
 # Each page is read as the content of a root element. Roots are known by their places, so a page may hold such tags.
 _PAGE_START, _PAGE_END = b"<whole-page>", b"</whole-page>"
 # HTML's elements that take no end tag.
@@ -50,6 +61,9 @@ _ANY_MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/>]+|/>)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 
 
+log = logging.getLogger(__name__)
+
+
 class Tag(NamedTuple):
     """Which elements to visit: those that meet every condition given. ``after`` names the previous sibling."""
 
@@ -74,6 +88,15 @@ def _slices(data: bytes, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
     return with_gaps.take(np.arange(0, len(with_gaps), 2))
 
 
+def _joined(strings: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """The strings between each pair of offsets as one."""
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, strings), "")
+
+
+def _pairs(kind: StructType, first: np.ndarray, second: np.ndarray, mask: pa.Array | None = None) -> pa.Array:
+    return pa.StructArray.from_arrays(np.array([first, second], np.int32), kind.names, mask=mask)
+
+
 def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and the values of a list array that holds the given ranges."""
     offsets = np.concatenate([[0], np.cumsum(stops - starts)])
@@ -146,7 +169,14 @@ class _Pages:
         data, bounds = b"".join(wrapped), np.cumsum([0, *map(len, wrapped)])
         starts, stops = _locate_tags(data, bounds[1:] - len(_PAGE_END))
         self.roots = np.searchsorted(starts, bounds[:-1])
-        self.text_after = _slices(data, stops, np.append(starts[1:], len(data)))
+
+        text_after = _slices(data, stops, np.append(starts[1:], len(data)))
+        escaped = pc.match_substring(text_after, "&")
+        decoded = pa.array(map(_unescape, text_after.filter(escaped).to_pylist()), pa.string())
+        self._text_after = pc.replace_with_mask(text_after, escaped, decoded)
+        self.bytes_before = np.append(0, np.cumsum(pc.binary_length(self._text_after)))
+        # Each page's text with entities decoded. Quoted strings are appended as they are read.
+        self.texts = _joined(self._text_after, np.append(self.roots, len(starts)))
 
         # Most tags recur letter for letter, so each spelling is read only once.
         tags = _slices(data, starts, stops).dictionary_encode()
@@ -163,13 +193,13 @@ class _Pages:
         self.element_spelling = self.spelling[self.elements]
 
     @cached_property
-    def text(self) -> tuple[bytes, np.ndarray]:
-        """All text with entities decoded, and how many of its bytes come before each tag."""
-        escaped = pc.match_substring(self.text_after, "&")
-        decoded = pa.array(map(_unescape, self.text_after.filter(escaped).to_pylist()), pa.string())
-        pieces = pc.replace_with_mask(self.text_after, escaped, decoded)
-        whole = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), "")[0].as_buffer().to_pybytes()
-        return whole, np.append(0, np.cumsum(pc.binary_length(pieces)))
+    def stripped(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each tag, leaving out white space: where the text after it starts, and where the text before it stops."""
+        starts, stops = self.bytes_before[:-1], self.bytes_before[1:]
+        trimmed = (trim(self._text_after, WHITE_SPACE) for trim in (pc.utf8_ltrim, pc.utf8_rtrim))
+        tails, heads = (pc.binary_length(pieces).to_numpy() for pieces in trimmed)
+        firsts, lasts = np.where(tails, stops - tails, stops[-1]), np.where(heads, starts + heads, 0)
+        return np.minimum.accumulate(firsts[::-1])[::-1], np.append(0, np.maximum.accumulate(lasts))
 
     def page_of(self, elements: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.roots, elements, "right") - 1
@@ -215,15 +245,29 @@ class Field(NamedTuple):
 
 
 def text(strip: bool = True) -> Field:
-    """All text inside the element, with entities decoded."""
+    """An excerpt with all text inside the element."""
 
     def read(pages: _Pages, elements: np.ndarray) -> pa.Array:
-        whole, before = pages.text
-        spans = zip(before[elements].tolist(), before[pages.ends[elements]].tolist())
-        joined = pa.array([whole[start:stop] for start, stop in spans], pa.string())
-        return pc.utf8_trim(joined, WHITE_SPACE) if strip else joined
+        starts, stops = pages.stripped if strip else (pages.bytes_before,) * 2
+        lengths = np.maximum(stops[pages.ends[elements]] - starts[elements], 0)
+        on_page = starts[elements] - pages.bytes_before[pages.roots[pages.page_of(elements)]]
+        return _pairs(_EXCERPT, np.where(lengths, on_page, 0), lengths)
 
-    return Field(StringType(), read)
+    return Field(_EXCERPT, read)
+
+
+def quoted(field: Field) -> Field:
+    """An excerpt with the string that a field reads, or null. It is for descendants of repeated elements."""
+
+    def read(pages: _Pages, elements: np.ndarray) -> pa.Array:
+        strings, page = field.read(pages, elements), pages.page_of(elements)
+        lengths = pc.binary_length(strings).fill_null(0).to_numpy()
+        before, offsets = np.cumsum(lengths) - lengths, np.searchsorted(page, np.arange(len(pages.roots) + 1))
+        starts = pc.binary_length(pages.texts).to_numpy()[page] + before - before[offsets[page]]
+        pages.texts = pc.binary_join_element_wise(pages.texts, _joined(strings.fill_null(""), offsets), "")
+        return _pairs(_EXCERPT, starts, lengths, strings.is_null())
+
+    return Field(_EXCERPT, read)
 
 
 def attribute(name: str) -> Field:
@@ -247,7 +291,7 @@ def first_class() -> Field:
 
 def parent(field: Field) -> Field:
     """A field of the enclosing element."""
-    return Field(field.type, lambda pages, elements: field.read(pages, _enclosing(pages.ends, elements)))
+    return Field(field.type, lambda pages, elements: field.read_once(pages, _enclosing(pages.ends, elements)))
 
 
 def holds(tag: Tag) -> Field:
@@ -288,39 +332,20 @@ def places(tag: Tag) -> Field:
     def read(pages: _Pages, elements: np.ndarray) -> pa.Array:
         hits, starts, stops = pages.within(elements, tag)
         before = starts - np.searchsorted(hits, pages.roots[pages.page_of(elements)], "right")
-        return pa.StructArray.from_arrays(np.array([before, stops - starts], np.int32), ["before", "count"])
-
-    return Field(StructType([StructField(name, IntegerType()) for name in ("before", "count")]), read)
+        return _pairs(_PLACES, before, stops - starts)
 
+    return Field(_PLACES, read)
 
-def by_class(field: Field, named_by: Tag = Tag()) -> Field:
-    """A map from classes to a field of the first descendant that has each.
 
-    Only those classes are looked for that an element of the same page has which fits ``named_by``.
-    """
+def by_class(field: Field) -> Field:
+    """For each class of the element, its ``name`` and the element's field as ``value``."""
 
     def read(pages: _Pages, elements: np.ndarray) -> pa.Array:
-        classes = pages.classes.flatten().dictionary_encode()
-        numbered, size = pa.ListArray.from_arrays(pages.classes.offsets, classes.indices), len(pages.ends)
-
-        def classes_of(bearers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            listed = numbered.take(pages.spelling[bearers])
-            return np.array(listed.flatten(), int), bearers[np.array(pc.list_parent_indices(listed), int)]
+        classes = pages.classes.take(pages.spelling[elements])
+        pairs = [classes.flatten(), field.read(pages, elements).take(pc.list_parent_indices(classes))]
+        return pa.ListArray.from_arrays(classes.offsets, pa.StructArray.from_arrays(pairs, ["name", "value"]))
 
-        names, namers = classes_of(pages.find(named_by))
-        on_page, names = np.divmod(np.unique(pages.page_of(namers) * len(classes) + names), len(classes) or 1)
-        page = pages.page_of(elements)
-        offsets, asked = _ranges(np.searchsorted(on_page, page), np.searchsorted(on_page, page, "right"))
-        names, owners = names[asked], np.repeat(elements, np.diff(offsets))
-
-        borne, bearers = classes_of(pages.elements)
-        by_name = np.append(np.sort(borne * size + bearers), len(classes) * size)
-        nearest = by_name[np.searchsorted(by_name, names * size + owners, "right")] - names * size
-        found = nearest <= pages.ends[owners]
-        keys, values = classes.dictionary.take(names[found]), field.read_once(pages, nearest[found])
-        return pa.MapArray.from_arrays(np.append(0, np.cumsum(found))[offsets], keys, values)
-
-    return Field(MapType(StringType(), field.type), read)
+    return Field(ArrayType(StructType([StructField("name", StringType()), StructField("value", field.type)])), read)
 
 
 def record(**fields: Field) -> Field:
@@ -332,20 +357,45 @@ def record(**fields: Field) -> Field:
     return Field(StructType([StructField(name, field.type) for name, field in fields.items()]), read)
 
 
+def _read(layout: Field, pages: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The layout as read from each page, and each page's text. An error is narrowed down to the pages that cause it."""
+    try:
+        parsed = _Pages(pages)
+        return layout.read(parsed, parsed.roots), parsed.texts.cast(pa.binary())
+    except (ArithmeticError, LookupError, ValueError, pa.ArrowCapacityError):
+        if len(pages) > 1:
+            halves = _read(layout, pages[: len(pages) // 2]), _read(layout, pages[len(pages) // 2 :])
+            return tuple(map(pa.concat_arrays, zip(*halves)))
+        if pages.null_count:
+            raise
+        log.exception("a page could not be read")
+        return _read(layout, pa.nulls(1, pa.string()))
+
+
 def from_html(pages: DataFrame, layout: Field, source: str = "html", target: str = "page") -> DataFrame:
-    """Replace the ``source`` column by a ``target`` column holding the layout as read from each page.
+    """Replace the ``source`` column by the layout as read from each page, as ``target``, and by the ``page_text``.
 
-    A null page reads like an empty one. Spark can neither prune columns nor push filters through this
-    step, so select and filter before it.
+    A null page reads like an empty one, and so does one on which reading fails. Spark can neither prune
+    columns nor push filters through this step, so select and filter before it.
     """
     kept = [field for field in pages.schema if field.name != source]
+    schema = StructType([*kept, StructField(target, layout.type), StructField(PAGE_TEXT, BinaryType())])
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lots = np.cumsum(pc.binary_length(batch[source]).fill_null(0)) // _BYTES_AT_ONCE
             for start, stop in pairwise([*np.flatnonzero(np.diff(lots, prepend=-1)), len(lots)]):
                 some = batch[start:stop]
-                parsed = _Pages(some[source])
-                yield some.drop_columns(source).append_column(target, layout.read(parsed, parsed.roots))
+                yield pa.record_batch([*some.drop_columns(source).columns, *_read(layout, some[source])], schema.names)
+
+    return pages.mapInArrow(read_batches, schema)
+
+
+def spelled(page_text: Column, excerpt: Column) -> Column:
+    """The string that an excerpt stands for. Spark copies a binary column on each use, so lambdas should ``let`` it."""
+    return F.substring(page_text, excerpt["start"] + 1, excerpt["length"]).cast("string")
+
 
-    return pages.mapInArrow(read_batches, StructType([*kept, StructField(target, layout.type)]))
+def among(listed: Column, chosen: Column) -> Column:
+    """Of a page's list of ``each`` element, those at the given ``places``. Unlike ``slice``, this visits no others."""
+    return F.transform(F.array_repeat(chosen["before"], chosen["count"]), lambda before, place: listed[before + place])

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.extraction.matches import chosen_pages, match_rows, parse_match_pages, series_lines
+from matchlake.extraction.matches import chosen_pages, has_series_lines, match_rows, parse_match_pages
 from matchlake.operators.joins import skew_join, with_keys, without_keys
 from matchlake.operators.rows import keep_last
 from matchlake.plans.crawl import missing_matches
@@ -99,7 +99,7 @@ def fill_missing_scoreboards(store: Store, pages: DataFrame) -> DataFrame:
     stored = store.read(DETAILS)
     bare = materialize(bare_matches(stored))
     parsed = parse_match_pages(with_keys(pages, bare, "mid"))
-    latest = keep_last(parsed.where(F.array_size(series_lines()) > 0), ["mid"], ["batch", "fetch_id"])
+    latest = keep_last(parsed.where(has_series_lines()), ["mid"], ["batch", "fetch_id"])
     fuller, found = materialize_measured(latest, matches=F.count("*"))
     if found["matches"]:
         store.replace(DETAILS, without_keys(stored, fuller, "mid").unionByName(match_rows(fuller)))

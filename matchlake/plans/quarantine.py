@@ -6,7 +6,7 @@ Setting the same thing aside again adds nothing, so a job may do it before it co
 from pyspark.sql import DataFrame
 
 from matchlake.extraction.listings import LISTING_KEY, broken_listings, listing_states, parse_listing_pages
-from matchlake.extraction.matches import parse_match_pages
+from matchlake.extraction.matches import judge_match_pages
 from matchlake.extraction.pages import FETCH_KEY, rejections, with_kind
 from matchlake.operators.joins import without_keys
 from matchlake.operators.rows import union_all
@@ -41,7 +41,7 @@ def quarantine_pages(store: Store, listing_pages: DataFrame, match_pages: DataFr
 
     The html of the few rejected pages is looked up afterwards, rather than carried through the parser for all.
     """
-    parsed = [parse_listing_pages(listing_pages), parse_match_pages(match_pages)]
+    parsed = [parse_listing_pages(listing_pages), judge_match_pages(match_pages)]
     rejected = materialize(union_all(map(rejections, parsed)).distinct())
     fetched = union_all(with_kind(pages).select(*FETCH_KEY, "html") for pages in (listing_pages, match_pages))
     return store.append_new(QUARANTINE, rejected.join(fetched, FETCH_KEY), FETCH_KEY)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchlake.extraction.listings import LISTING_KEY, listing_states, page_counters, parse_listing_pages
-from matchlake.extraction.matches import parse_match_pages
+from matchlake.extraction.listings import LISTING_KEY, listing_states, page_counters, page_entries, parse_listing_pages
+from matchlake.extraction.matches import judge_match_pages
 from matchlake.extraction.pages import DOWNLOAD, MATCH, SERVER_ERROR
 from matchlake.functions.dates import SECONDS_PER_HOUR, floor_div
 from matchlake.operators.joins import tiled_join, with_keys
@@ -29,7 +29,7 @@ def start_crawl_health(
     columns = ["fetched_at", F.coalesce(F.octet_length("html"), F.lit(0)).alias("bytes"), "html"]
     parsed = [
         parse_listing_pages(listing_pages.select("kind", *columns)),
-        parse_match_pages(match_pages.select(F.lit(MATCH).alias("kind"), *columns)),
+        judge_match_pages(match_pages.select(F.lit(MATCH).alias("kind"), *columns)),
     ]
     reason = F.col("reason")
     figures = {
@@ -80,7 +80,7 @@ def start_fetch_delays(
     longest = within_hours * SECONDS_PER_HOUR * 1_000_000
     listed = parse_listing_pages(listing_pages.select("fetch_id", "kind", "fetched_at", "html"), (RESULTS,))
     sorts = {
-        False: listed.withColumn("mid", F.explode("results.matchid")),
+        False: page_entries(listed, RESULTS, "fetch_id", "fetched_at").withColumnRenamed(RESULTS.key, "mid"),
         True: match_pages.where(F.isnotnull("html")),
     }
     micros, period, is_download = F.unix_micros("fetched_at"), F.col("period"), F.col("is_download")
