@@ -15,7 +15,7 @@ from matchlake.operators.sequences import numbered
 from matchlake.plans.quarantine import check_listings, set_aside_pages
 from matchlake.plans.refresh import SEEN_FETCHES, batches_of, fetches_of
 from matchlake.plans.steps import concurrently
-from matchlake.plans.updates import drop_blocked, mark_changed
+from matchlake.plans.updates import drop_blocked, mark_changed, origins_table
 from matchlake.schemas import DETAIL_COLUMNS
 from matchlake.sources.archive import read_archive
 from matchlake.sources.records import read_records
@@ -35,6 +35,7 @@ def _build_list(store: Store, kind: ListingKind, entries: DataFrame, blocked: Da
     latest = drop_blocked(keep_last(entries, [kind.key], ARRIVAL_ORDER), kind, blocked)
     in_order = numbered(latest.withColumn("kind", F.lit(kind.name)), ["kind"], ARRIVAL_ORDER, "row_no")
     store.replace(kind.table, in_order.select("row_no", *kind.fields))
+    store.replace(origins_table(kind), in_order.select(kind.key, *ARRIVAL_ORDER))
 
 
 def bootstrap(store: Store, listing_pages: DataFrame, match_pages: DataFrame, blocked: DataFrame) -> None:

@@ -4,7 +4,8 @@ All waiting pages are parsed in one pass. Each batch is then one commit that hol
 rows in ``run_log`` and its fetches in ``seen_fetches``, so a restart goes on after the last finished batch.
 
 A refresh may run while a crawl is still writing. When more pages of a batch turn up, the batch is applied again with
-them. Only if a later batch has changed the list by then could they undo a correction; they are set aside as ``late``.
+them. If a later batch has changed the list by then, the listings with those pages are *late*, and make an update of
+their own. It brings its new keys, and its corrections to all rows but those from further on in the crawl.
 """
 
 import logging
@@ -16,22 +17,24 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.extraction.listings import of_kinds, parse_listing_pages, whole_entries
+from matchlake.extraction.listings import LISTING_KEY, of_kinds, parse_listing_pages, whole_entries
 from matchlake.extraction.matches import parse_match_pages
 from matchlake.extraction.pages import FETCH_KEY, with_kind
+from matchlake.operators.joins import with_keys, without_keys
 from matchlake.operators.rows import union_all
 from matchlake.plans.quarantine import check_listings, set_aside_pages
 from matchlake.plans.steps import concurrently
-from matchlake.plans.updates import DetailsUpdate, ListUpdate, last_batch
+from matchlake.plans.updates import DetailsUpdate, ListUpdate, last_batch, traced_rows
 from matchlake.sources.scratch import materialize, materialize_measured, small_table
 from matchlake.sources.store import Store
 from matchlake.sources.tables import blocked_ids, read_pages
-from matchlake.website import LISTING_KINDS, RESULTS, ListingKind, by_kind
+from matchlake.website import DETAILS, LISTING_KINDS, RESULTS, ListingKind, by_kind
 
 RUN_LOG = "run_log"
 SEEN_FETCHES = "seen_fetches"
-LATE = "late"
-_RUN_LOG_SCHEMA = "batch long, table_name string, new_rows long, n_rows long, n_ids long, store_version long"
+_RUN_LOG_SCHEMA = (
+    "batch long, table_name string, new_rows long, n_rows long, n_ids long, late boolean, store_version long"
+)
 
 log = logging.getLogger(__name__)
 
@@ -52,36 +55,51 @@ def _is_late(store: Store) -> Column:
     return (F.col("batch") < newest).eqNullSafe(True)
 
 
-def due_pages(store: Store, *pages: DataFrame) -> list[DataFrame]:
+def _due_listing_pages(store: Store, pages: DataFrame, late: Column) -> tuple[DataFrame, list[int], int | None]:
+    """The pages to look at, the batches with unseen pages, and the first of those in which some are ``late``."""
+    unseen, found = materialize_measured(
+        pages.select("fetch_id", *LISTING_KEY).join(store.read(SEEN_FETCHES), FETCH_KEY, "anti"),
+        batches=F.collect_set("batch"),
+        first_late=F.min(F.when(late, F.col("batch"))),
+    )
+    due = touched = pages.where(F.col("batch").isin(found["batches"]))
+    if found["first_late"] is not None:
+        due = touched.where(~late).unionByName(with_keys(touched.where(late), unseen, LISTING_KEY))
+    return due, found["batches"], found["first_late"]
+
+
+def _due_match_pages(store: Store, pages: DataFrame, listed_in: list[int], first_late: int | None) -> DataFrame:
+    unseen = fetches_of(pages).join(store.read(SEEN_FETCHES), FETCH_KEY, "anti")
+    touched = F.col("batch").isin(listed_in + batches_of(unseen))
+    if first_late is None:
+        return pages.where(touched)
+    since = pages.where(~touched & (F.col("batch") > first_late))
+    passed_over = materialize(without_keys(since.select("mid").distinct(), store.read(DETAILS), "mid"))
+    return pages.where(touched).unionByName(with_keys(since, passed_over, "mid"))
+
+
+def due_pages(store: Store, listing_pages: DataFrame, *match_pages: DataFrame) -> list[DataFrame]:
     """What a refresh must look at of some listing pages and, if given after them, match pages.
 
     That is every batch with a page that no refresh has seen, whole, because more pages can complete a listing and so
-    list a match. Of a batch that is late it is the unseen pages alone.
+    list a match. Of a batch that is late it is just the listings with such a page. As those may list a match whose
+    pages were passed over since, the later pages of all matches without details are looked at again.
     """
     if not store.has(SEEN_FETCHES):
-        return list(pages)
-    due, batches, late = [], [], _is_late(store)
-    for some in map(with_kind, pages):
-        unseen, found = materialize_measured(
-            fetches_of(some).join(store.read(SEEN_FETCHES), FETCH_KEY, "anti"),
-            batches=F.collect_set("batch"),
-            late=F.count_if(late),
-        )
-        batches += found["batches"]
-        touched = some.where(F.col("batch").isin(batches))
-        stragglers = touched.where(late & F.lit(found["late"] > 0)).join(unseen, FETCH_KEY, "semi")
-        due.append(touched.where(~late).unionByName(stragglers))
-    return due
+        return [listing_pages, *match_pages]
+    listed, *found = _due_listing_pages(store, listing_pages, _is_late(store))
+    return [listed, *(_due_match_pages(store, pages, *found) for pages in match_pages)]
 
 
 def _apply_batches(
     store: Store, updates: Sequence[ListUpdate | DetailsUpdate], fetches: DataFrame, batches: list[int]
 ) -> None:
-    entries = [
-        (batch, update.table, update.new_rows.get(batch, 0), *update.size_after(batch), store.version)
-        for batch in batches
-        for update in updates
-    ]
+    def entry(batch: int, update: ListUpdate | DetailsUpdate) -> tuple:
+        newest = last_batch(store, update.table)
+        late = newest is not None and batch < newest
+        return batch, update.table, update.new_rows.get(batch, 0), *update.size_after(batch), late, store.version
+
+    entries = [entry(batch, update) for batch in batches for update in updates]
     records = {RUN_LOG: small_table(store.spark, entries, _RUN_LOG_SCHEMA), SEEN_FETCHES: fetches.hint("rebalance")}
     writes = [partial(store.stage, name, rows.withColumn("of", F.col("batch")), "of") for name, rows in records.items()]
     add_log, add_fetches, *_ = concurrently(store.spark, [*writes, *(update.stage for update in updates)])
@@ -90,8 +108,8 @@ def _apply_batches(
             concurrently(store.spark, [partial(update.write, batch) for update in updates if batch in update.new_rows])
             add_log(batch)
             add_fetches(batch)
-        for entry in logged:
-            log.info("batch %d: %s has %d new rows, and now %d rows with %d keys", *entry[:-1])
+        for figures in logged:
+            log.info("batch %d: %s has %d new rows, and now %d rows with %d keys", *figures[:5])
 
 
 def apply_pages(
@@ -100,35 +118,44 @@ def apply_pages(
     listing_pages: DataFrame,
     match_pages: DataFrame | None,
     kinds: tuple[ListingKind, ...] = LISTING_KINDS,
+    continuing: bool = True,
 ) -> None:
-    """Apply ``due_pages``, parsed and materialised: to the lists of the given kinds, then to the details."""
-    late = _is_late(store)
-    in_time = listing_pages.where(~late)
-    pages = [listing_pages.withColumn("reason", F.coalesce("reason", F.when(late, LATE)))]
-    pages += [] if match_pages is None else [match_pages]
+    """Apply ``due_pages``, parsed and materialised: to the lists of the given kinds, then to the details.
+
+    If ``continuing``, the newest batch that has changed a list may still be growing, and needs no further new key.
+    """
+    pages = [listing_pages] if match_pages is None else [listing_pages, match_pages]
     if not (batches := batches_of(*pages)):
         return
     with store.transaction():
-        checks = [partial(check_listings, store, in_time), partial(set_aside_pages, store, *pages)]
+        checks = [partial(check_listings, store, listing_pages), partial(set_aside_pages, store, *pages)]
         states, _ = concurrently(store.spark, checks)
 
     def plan(kind: ListingKind) -> ListUpdate:
-        return ListUpdate(store, kind, whole_entries(in_time, states, kind), blocked)
+        continued = last_batch(store, kind.table) if continuing else None
+        return ListUpdate(store, kind, whole_entries(listing_pages, states, kind), blocked, continued)
 
     lists = dict(zip(kinds, concurrently(store.spark, [partial(plan, kind) for kind in kinds])))
     details = [] if match_pages is None else [DetailsUpdate(store, match_pages, lists[RESULTS])]
     _apply_batches(store, [*lists.values(), *details], fetches_of(*pages), batches)
 
 
+def update_log(store: Store) -> DataFrame:
+    """A row per run, batch and table, with the figures of ``run_log``. Runs are in the order of ``store_version``.
+
+    ``late`` marks the updates to a list that a later batch had changed before.
+    """
+    return store.read(RUN_LOG) if store.has(RUN_LOG) else small_table(store.spark, [], _RUN_LOG_SCHEMA)
+
+
 def run_log(store: Store) -> DataFrame:
     """Per applied batch and table: its ``new_rows``, and the table's rows and distinct keys afterwards.
 
     For a batch that came in parts, the sizes are those after the last part with new rows, or else after the first.
     """
-    parts = store.read(RUN_LOG) if store.has(RUN_LOG) else small_table(store.spark, [], _RUN_LOG_SCHEMA)
     weight = F.when(F.col("new_rows") > 0, 1).otherwise(-1) * F.col("store_version")
     sizes = [F.max_by(size, weight).alias(size) for size in ("n_rows", "n_ids")]
-    return parts.groupBy("batch", "table_name").agg(F.sum("new_rows").alias("new_rows"), *sizes)
+    return update_log(store).groupBy("batch", "table_name").agg(F.sum("new_rows").alias("new_rows"), *sizes)
 
 
 def refresh_list(store: Store, kind: ListingKind, pages: DataFrame, blocked: DataFrame) -> None:
@@ -140,6 +167,40 @@ def refresh_list(store: Store, kind: ListingKind, pages: DataFrame, blocked: Dat
     apply_pages(store, blocked, materialize(parse_listing_pages(due, (kind,))), match_pages=None, kinds=(kind,))
 
 
+def merge_late_listings(store: Store, pages: DataFrame, blocked: DataFrame) -> None:
+    """Apply a delivery of listings from crawl runs that are over to the results and the tournaments.
+
+    In each batch, the whole listings that have an unseen page make one update. If it names a key that the table lacks,
+    it is merged, with crawl order deciding between versions; otherwise it is dropped. Pages that come again change
+    nothing.
+    """
+    due = of_kinds(pages)
+    if store.has(SEEN_FETCHES):
+        due, *_ = _due_listing_pages(store, due, late=F.lit(True))
+    apply_pages(store, blocked, materialize(parse_listing_pages(due)), match_pages=None, continuing=False)
+
+
+def catch_up(spark: SparkSession, listing_pages: str, store_folder: str) -> DataFrame:
+    """Apply a folder of listing pages from past crawl runs to a store, and tell each update's new rows."""
+    store = Store(spark, store_folder)
+    start = store.version
+    merge_late_listings(store, read_pages(spark, listing_pages, "listing_pages"), blocked_ids(store))
+    return update_log(store).where(F.col("store_version") >= start).drop("store_version")
+
+
+def listed_entries(store: Store) -> DataFrame:
+    """Both lists in one table: ``kind, id``, the ``fetch_id`` that the current row is from, if any, and its fields."""
+    return union_all(
+        traced_rows(store, kind).select(
+            F.lit(kind.name).alias("kind"),
+            F.col(kind.key).alias("id"),
+            "fetch_id",
+            *(name for name in kind.fields if name != kind.key),
+        )
+        for kind in LISTING_KINDS
+    )
+
+
 def refresh_all(spark: SparkSession, listing_pages: str, match_pages: str, store_folder: str) -> DataFrame:
     """Bring all three tables of a store up to date from two folders of pages, and return the run log."""
     store = Store(spark, store_folder)

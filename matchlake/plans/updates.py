@@ -3,6 +3,9 @@
 Whether a batch changes a table depends on the batches before it, but only through which keys they bring. So the
 effect of all waiting batches is worked out in one pass over the stored keys, and their rows are written in one job.
 Applying a batch then only takes listing its files in a commit.
+
+Which version of a result or tournament stands is decided by the order of the crawl, not by the order of applying. So
+beside each list, a table of *origins* records where in the crawl each merged entry stood.
 """
 
 from collections.abc import Callable
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from matchlake.extraction.listings import ARRIVAL_ORDER
 from matchlake.extraction.matches import chosen_pages, match_rows, n_match_rows
-from matchlake.operators.joins import skew_join, without_keys
+from matchlake.operators.joins import skew_join, with_keys, without_keys
 from matchlake.operators.rows import keep_last, union_all
 from matchlake.operators.sequences import in_sequence
 from matchlake.plans.steps import concurrently
@@ -26,15 +29,29 @@ RESULT_LIFETIMES = "result_lifetimes"
 
 
 def last_batch(store: Store, table: str) -> int | None:
-    """The last batch that has changed the results or tournaments."""
+    """The newest batch that has changed the results or tournaments."""
     return store.note(f"{table}.last_batch")
 
 
 def mark_changed(store: Store, table: str, batch: int | None) -> None:
-    """Note the last batch that has changed the results or tournaments."""
+    """Note the newest batch that has changed the results or tournaments."""
     store.set_note(f"{table}.last_batch", batch)
 
 
+def origins_table(kind: ListingKind) -> str:
+    """The name of the table with the key and the ``ARRIVAL_ORDER`` of each entry that was merged into a list."""
+    return f"{kind.table}_origins"
+
+
+def traced_rows(store: Store, kind: ListingKind) -> DataFrame:
+    """The current row of each key, with the ``ARRIVAL_ORDER`` of its entry, or nulls if no page gave it."""
+    rows = keep_last(store.read(kind.table), [kind.key], ["row_no"])
+    if not store.has(origins_table(kind)):
+        return rows.withColumns(dict.fromkeys(ARRIVAL_ORDER, F.lit(None).cast("long")))
+    origins = keep_last(store.read(origins_table(kind)), [kind.key], ARRIVAL_ORDER)
+    return rows.join(origins.withColumns({name: F.col(name).cast("long") for name in ARRIVAL_ORDER}), kind.key, "left")
+
+
 def blocked_keys(blocked: DataFrame, kind: ListingKind) -> DataFrame:
     """The ids that are blocked for a kind, under the name of its key."""
     return blocked.where(F.col("kind") == kind.name).select(F.col("id").alias(kind.key))
@@ -59,10 +76,15 @@ class ListUpdate:
     """The entries of whole listings, waiting to be applied to the stored results or tournaments.
 
     ``new_rows`` counts, for each batch that is to be written, the entries whose key the table will lack when its turn
-    comes. A batch is written if it has some, or if an earlier part of it has been.
+    comes. A batch is written if it has some, or if it is ``continued``: an earlier part of it was written.
+
+    Batches may be older than those already applied. Of such a batch, the entries are left out whose key the table has
+    from further on in the crawl.
     """
 
-    def __init__(self, store: Store, kind: ListingKind, entries: DataFrame, blocked: DataFrame):
+    def __init__(
+        self, store: Store, kind: ListingKind, entries: DataFrame, blocked: DataFrame, continued: int | None = None
+    ):
         self.table = kind.table
         self._store, self._kind, self._blocked = store, kind, blocked
         entries = in_sequence(entries, ARRIVAL_ORDER, "arrival")
@@ -87,14 +109,15 @@ class ListUpdate:
         )
         self._entries = entries.withColumn("row_no", F.col("arrival") + (stored["last_row"] or 0) + 1)
         self._stored_size = stored["rows"] or 0, stored["ids"]
-        self.new_rows, self._sizes = self._count(stored["allowed"])
+        self.new_rows, self._sizes = self._count(stored["allowed"], continued)
         self._first_written = min(self.new_rows, default=None)
+        self._newest = last_batch(store, kind.table)
         # Only the first write can be a rewrite: to drop repeated and blocked keys, or to merge earlier updates.
         crowded = store.additions(kind.table) + len(self.new_rows) > MOST_ADDITIONS
         self._rewritten_in = self._first_written if crowded or self._stored_size[0] > stored["allowed"] else None
         self._staged: list[Callable[[int], None]] = []
 
-    def _count(self, size: int) -> tuple[dict[int, int], dict[int, int]]:
+    def _count(self, size: int, continued: int | None) -> tuple[dict[int, int], dict[int, int]]:
         """Per batch to be written, its new rows and the table's size afterwards, given the stored keys that stay.
 
         A key that is not stored is new in the first batch that has it, or in every batch if it is blocked. A blocked
@@ -110,10 +133,21 @@ class ListUpdate:
         new_rows, sizes = {}, {}
         for batch, new, purged, added in sorted(counts.collect()):
             count, size = new + purged if new_rows else new, size + added
-            if count or batch == last_batch(self._store, self.table):
+            if count or batch == continued:
                 new_rows[batch], sizes[batch] = count, size
         return new_rows, sizes
 
+    def _drop_outdated(self) -> None:
+        """Leave out the entries that stand no further on in the crawl than the stored row of their key."""
+        key, origins = self._kind.key, origins_table(self._kind)
+        if not self._store.has(origins) or self._newest is None or self._newest < self._first_written:
+            return
+        origin = F.struct(*ARRIVAL_ORDER)
+        rivals = self._store.read(origins).where(F.col("batch") >= self._first_written)
+        rivals = with_keys(rivals.groupBy(key).agg(F.max(origin).alias("rival")), self._keys.where("stored"), key)
+        entries = skew_join(self._entries, rivals, key, "left")
+        self._entries = materialize(entries.where(F.isnull("rival") | (origin > F.col("rival"))).drop("rival"))
+
     def _lifetimes(self) -> DataFrame:
         """Per key that is stored or will be: the batch that is to add it, and the one that is to purge it, or null."""
         stored, blocked = F.col("stored"), F.col("blocked")
@@ -133,9 +167,14 @@ class ListUpdate:
         if not self.new_rows:
             return
         kind, store = self._kind, self._store
-        added_on = self._entries.where(F.col("batch").isin(list(self.new_rows.keys() - {self._rewritten_in})))
-        added_on = drop_blocked(added_on, kind, self._blocked).select("batch", "row_no", *kind.fields)
-        writes = [partial(store.stage, self.table, added_on, "batch", kind.key)]
+        self._drop_outdated()
+        merged = drop_blocked(self._entries.where(F.col("batch").isin(list(self.new_rows))), kind, self._blocked)
+        added_on = merged.where(~F.col("batch").eqNullSafe(self._rewritten_in)).select("batch", "row_no", *kind.fields)
+        origins = merged.select(kind.key, *ARRIVAL_ORDER, F.col("batch").alias("of"))
+        writes = [
+            partial(store.stage, self.table, added_on, "batch", kind.key),
+            partial(store.stage, origins_table(kind), origins, "of"),
+        ]
         if kind == RESULTS:
             changes = self._lifetimes().withColumn("batch", F.coalesce("added_in", "purged_in")).dropna(subset="batch")
             writes.append(partial(store.stage, RESULT_LIFETIMES, changes, "batch"))
@@ -153,13 +192,14 @@ class ListUpdate:
         return dated.where(~absent.eqNullSafe(True)).select(rows.columns)
 
     def write(self, batch: int) -> None:
-        """Put all of a batch's entries into force, corrections included."""
+        """Put a staged batch's entries into force, corrections included."""
         if batch == self._rewritten_in:
             update = self._entries.where(F.col("batch") == batch)
             self._store.replace(self.table, upsert(self._store.read(self.table), update, self._kind, self._blocked))
         for add in self._staged:
             add(batch)
-        mark_changed(self._store, self.table, batch)
+        if self._newest is None or self._newest < batch:
+            mark_changed(self._store, self.table, batch)
 
 
 class DetailsUpdate:

@@ -1,10 +1,11 @@
 """A folder's crawl, and its effect on the stored tables, worked out with lists and dictionaries."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, date, datetime
 from operator import itemgetter
 
+from matchlake.schemas import SCHEMAS
 from tests.support.compare import stored
 from tests.support.plain_pages import read_page
 
@@ -99,6 +100,27 @@ class Crawl:
         ]
         return [pick(page, "mid", *keep) | row for page in chosen for row in page["rows"]]
 
+    def merged(self, delivery_of: Callable[[dict], int]) -> tuple[list[dict], list[tuple]]:
+        """Both lists after the listings have come in numbered deliveries, and the new rows of each merged update."""
+        rows, log = [], []
+        for kind, name in TABLES.items():
+            key, updates = KEYS[name], defaultdict(list)
+            for place, page in enumerate(self.good(kind)):
+                if self.listings[kind, page["batch"], page["listing_id"]]["state"] == "whole":
+                    versions = [(place, pos, page["fetch_id"], entry) for pos, entry in enumerate(page["entries"])]
+                    updates[delivery_of(page), page["batch"]] += versions
+            table = {row[key]: (-1, 0, None, row) for row in self.table(name)}
+            for (_, batch), versions in sorted(updates.items()):
+                if new_rows := sum(entry[key] not in table for *_, entry in versions):
+                    in_order = sorted([*table.values(), *versions], key=itemgetter(0, 1))
+                    blocked = self.blocked(kind)
+                    table = {version[-1][key]: version for version in in_order if version[-1][key] not in blocked}
+                    log.append((name, batch, new_rows))
+            rows += [row | {"kind": kind, "id": id, "fetch_id": fetch} for id, (*_, fetch, row) in table.items()]
+        columns = {column for name in TABLES.values() for column in SCHEMAS[name].names} - {"row_no", "matchid"}
+        filled = [{column: row.get(column) for column in (*columns, "kind", "fetch_id")} for row in rows]
+        return filled, sorted(log, key=repr)
+
     def refreshed(self) -> tuple[dict[str, list[dict]], list[dict]]:
         """The three tables after all batches, and the log of the batches."""
         tables, log = {name: self.table(name) for name in KEYS}, []

@@ -101,15 +101,24 @@ def test_corrections_count_if_an_earlier_part_of_their_batch_had_a_new_key(store
     assert values_of(store.read("match_results"), "extra") == [("A",)]
 
 
-def test_a_listing_that_could_undo_a_later_batch_is_set_aside_as_late(store_of):
+def test_a_late_listing_brings_its_new_keys_and_undoes_no_later_batch(store_of):
     straggler, newer = batches("1:a 2:b", "1:A 3:c")
     refresh_everything(store_of(listing_pages=[newer]))
     store = refresh_everything(store_of(listing_pages=[straggler, newer]))
-    assert dict(values_of(store.read("match_results"), "matchid", "extra")) == {"1": "A", "3": "c"}
-    assert values_of(store.read("rejected_pages"), "fetch_id", "reason") == [(1, "late")]
+    assert dict(values_of(store.read("match_results"), "matchid", "extra")) == {"1": "A", "2": "b", "3": "c"}
+    assert store.read("rejected_pages").isEmpty()
     assert refresh_everything(store).version == store.version
 
 
+def test_a_match_page_that_was_passed_over_counts_once_a_late_listing_names_its_match(store_of):
+    straggler, newer = batches("1:a", "2:b")
+    pages = [match_fetch(int(mid), GOOD_PAGE, mid=mid, batch=2) for mid in "123"]
+    store = refresh_everything(store_of(listing_pages=[newer], match_pages=pages))
+    assert values_of(store.read("match_details"), "mid") == [("2",)] * 2
+    store = refresh_everything(store_of(listing_pages=[straggler, newer], match_pages=pages))
+    assert values_of(store.read("match_details"), "mid") == [("1",)] * 2 + [("2",)] * 2
+
+
 def test_a_failed_batch_changes_nothing_and_a_restart_goes_on_with_it(store_of, monkeypatch):
     pages = [match_fetch(batch, GOOD_PAGE, mid=str(batch), batch=batch) for batch in (1, 2)]
     store = store_of(listing_pages=batches("1:a", "2:b"), match_pages=[*pages, match_fetch(9, None, batch=2)])
