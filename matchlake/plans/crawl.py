@@ -1,6 +1,7 @@
 """Work lists for the crawler: which addresses to fetch, and what to fetch again. Nothing here sends a request."""
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +24,10 @@ from matchlake.operators.rows import union_all
 from matchlake.sources.scratch import materialize
 from matchlake.website import DEMO_PATH, MATCH_PATH, RESULTS, TOURNAMENTS, by_kind
 
-# Page offsets are 32-bit integers. A page that states a greater total is not believed.
-GREATEST_TOTAL = 2**31 - 1
-_PAGES_PER_BLOCK = 10_000
+# The greatest offset that ``listing_pages`` can hold.
+GREATEST_OFFSET = 2**31 - 1
+# The pages in each size of block. Ten thousand of the largest cover any 64-bit total.
+_BLOCK_PAGES = (10**16, 10**12, 10**8, 10**4)
 
 
 def _listing_url(base_url: str, offset: Column, *filters: Column) -> Column:
@@ -45,18 +47,31 @@ def _site_filters() -> Column:
     return F.transform("params", lambda param: F.concat(F.lit("&"), param["name"], F.lit("="), param["value"]))
 
 
+def _page_size() -> Column:
+    return by_kind(lambda kind: kind.page_size)
+
+
+def _last_page() -> Column:
+    """The number, from 0, of the last page of a listing with a ``total``; without one, of its first."""
+    return F.call_function("div", F.greatest("total", F.lit(1)) - 1, _page_size())
+
+
+def _cut_blocks(blocks: DataFrame, size: int) -> DataFrame:
+    """Cut blocks of pages, each from its ``first`` to its ``last``, into blocks of the given size."""
+    smaller = blocks.withColumn("first", F.explode(F.sequence("first", "last", F.lit(size))))
+    return smaller.withColumn("last", F.least("last", F.col("first") + size - 1))
+
+
 def _all_pages(listings: DataFrame, base_url: str) -> DataFrame:
-    """Add ``page_offset, url`` for every page of listings with a ``total``; without a credible one, for the first.
+    """Add ``page_offset, url`` for every page of listings with a ``total``.
 
-    A listing is expanded into blocks of pages, and those are dealt out before they are expanded in turn.
+    A listing is cut into ever smaller blocks, so that no array grows with it, and the smallest are dealt out to all
+    tasks before they are cut into pages.
     """
-    page_size, offset = by_kind(lambda kind: kind.page_size), F.col("page_offset")
-    last = F.when(F.col("total").between(1, GREATEST_TOTAL), F.col("total") - 1).otherwise(0)
-    blocks = F.sequence(F.lit(0), last, page_size * _PAGES_PER_BLOCK)
-    offsets = F.sequence("block", F.least(last, F.col("block") + page_size * _PAGES_PER_BLOCK - 1), page_size)
-    dealt = shuffle_widely(listings.withColumn("block", F.explode(blocks)), "listing_id", "block")
-    pages = dealt.withColumn("page_offset", F.explode(offsets.cast("array<int>"))).drop("block")
-    return pages.withColumn("url", _listing_url(base_url, offset, _site_filters()))
+    whole = listings.withColumns({"first": F.lit(0).cast("long"), "last": _last_page()})
+    blocks = shuffle_widely(reduce(_cut_blocks, _BLOCK_PAGES, whole), "listing_id", "first")
+    pages = _cut_blocks(blocks, 1).withColumn("page_offset", F.col("first") * _page_size())
+    return pages.withColumn("url", _listing_url(base_url, F.col("page_offset"), _site_filters()))
 
 
 def _page_url(base_url: str, path: str, id_column: str) -> Column:
@@ -84,35 +99,51 @@ def plan_next_crawl(results: DataFrame, tournaments: DataFrame, today: date, bas
     return windows.withColumn("url", _listing_url(base_url, F.lit(0)))
 
 
-def listing_requests(listings: DataFrame, pages: DataFrame, base_url: str) -> DataFrame:
-    """The ``url`` of every page of each planned listing, going by the total on its last good first page.
-
-    A listing whose ``total`` is above ``GREATEST_TOTAL`` gets only its first page, which will state the total anew.
-    """
+def with_totals(listings: DataFrame, pages: DataFrame) -> DataFrame:
+    """The planned listings, each with the ``total`` on its last good first page, or null."""
     first_pages = parse_listing_pages(pages.where(F.col("page_offset") == 0).select(*LISTING_KEY, "fetch_id", "html"))
     totals = (
         first_pages.where(F.isnull("reason"))
         .groupBy(LISTING_KEY)
         .agg(F.max_by("total", "fetch_id").alias("total"))
     )
-    planned = _all_pages(listings.join(totals, LISTING_KEY, "left"), base_url)
-    return planned.select("listing_id", "page_offset", "total", "url")
+    return listings.join(totals, LISTING_KEY, "left")
+
+
+def listing_requests(listings: DataFrame, base_url: str) -> DataFrame:
+    """The ``url`` of every page of listings ``with_totals``, however many there are."""
+    return _all_pages(listings, base_url).select("listing_id", "page_offset", "total", "url")
+
+
+def is_overlong() -> Column:
+    """Whether a listing with a ``total`` has pages whose offsets ``listing_pages`` cannot hold."""
+    return _last_page() * _page_size() > GREATEST_OFFSET
+
+
+def overlong_listings(listings: DataFrame) -> DataFrame:
+    """The listings ``with_totals`` that can never be stored whole, and should be split into shorter ranges of dates."""
+    last_offset, reason = (_last_page() * _page_size()).alias("last_offset"), F.lit("offset_too_large").alias("reason")
+    return listings.where(is_overlong()).select(*LISTING_KEY, "total", last_offset, reason)
 
 
 def refetch_requests(listings: DataFrame, states: DataFrame, base_url: str) -> DataFrame:
     """``listing_id, page_offset, kind, batch, reason, url`` for all pages of the planned listings that left a gap.
 
     Those are the ones that ``listing_states`` does not know as whole, unless a later run has got the same address
-    whole. Pages that were good are asked for again too, since the entries will have moved between them.
+    whole. Pages that were good are asked for again too, since the entries will have moved between them. Where a broken
+    listing's total is above ``GREATEST_OFFSET``, its first page is to state the total anew; see
+    ``unreachable_listings``.
     """
-    judged = states.select(*LISTING_KEY, "state", F.col("max_total").alias("total"))
+    believed = F.when(F.col("max_total") <= GREATEST_OFFSET, F.col("max_total"))
+    judged = states.select(*LISTING_KEY, "state", believed.alias("total"))
     planned = of_kinds(listings).withColumn("address", _listing_url(base_url, F.lit(0), _site_filters()))
     planned = planned.join(judged, LISTING_KEY, "left").fillna({"state": "unfetched"})
     is_whole = F.col("state") == WHOLE
     made_good = planned.where(is_whole).groupBy("address").agg(F.max("batch").alias("whole_in"))
     due = skew_join(planned.where(~is_whole), made_good, "address", "left")
     due = due.where(F.isnull("whole_in") | (F.col("whole_in") <= F.col("batch")))
-    return _all_pages(due, base_url).select("listing_id", "page_offset", "kind", "batch", listing_fault(), "url")
+    offset = F.col("page_offset").cast("int")
+    return _all_pages(due, base_url).select("listing_id", offset, "kind", "batch", listing_fault(), "url")
 
 
 def unreachable_listings(listings: DataFrame, states: DataFrame) -> DataFrame:
@@ -120,7 +151,7 @@ def unreachable_listings(listings: DataFrame, states: DataFrame) -> DataFrame:
     broken = states.where(F.col("state") != WHOLE).select(*LISTING_KEY, "max_total")
     obstacles = {
         "no_address": without_keys(broken, listings, LISTING_KEY),
-        "absurd_total": broken.where(F.col("max_total") > GREATEST_TOTAL),
+        "absurd_total": broken.where(F.col("max_total") > GREATEST_OFFSET),
     }
     return union_all(rows.withColumn("obstacle", F.lit(name)) for name, rows in obstacles.items())
 

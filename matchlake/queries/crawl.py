@@ -4,12 +4,13 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.extraction.listings import listing_states, page_counters
 from matchlake.plans import crawl
 from matchlake.queries.inputs import BASE_URL, CRAWL_DAY, output_store, table, tables
 from matchlake.queries.terms import instant
-from matchlake.sources.scratch import materialize
+from matchlake.sources.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -26,9 +27,17 @@ def plan_next_crawl(spark: SparkSession, data_dir: str, today: date = CRAWL_DAY,
     return crawl.plan_next_crawl(*tables(spark, data_dir, "match_results", "tournaments"), today, base_url)
 
 
-def listing_requests(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:
-    """The addresses of all pages of the planned listings."""
-    return crawl.listing_requests(*tables(spark, data_dir, "listings", "listing_pages"), base_url)
+def listing_requests(
+    spark: SparkSession, data_dir: str, base_url: str = BASE_URL, out_dir: str | None = None
+) -> DataFrame:
+    """The addresses of all pages of the planned listings; those too long to store also go to ``overlong_listings``."""
+    planned = crawl.with_totals(*tables(spark, data_dir, "listings", "listing_pages"))
+    planned, found = materialize_measured(planned, overlong=F.count_if(crawl.is_overlong()))
+    store = output_store(spark, out_dir)
+    if found["overlong"] or store.has("overlong_listings"):
+        store.replace("overlong_listings", crawl.overlong_listings(planned))
+        log.warning("%d listings are too long to be stored; see overlong_listings in %s", found["overlong"], store.root)
+    return crawl.listing_requests(planned, base_url)
 
 
 MATCH_REQUESTS_SQL = f"""

@@ -155,9 +155,10 @@ def test_a_huge_listing_is_spread_over_tasks_and_an_absurd_one_stops_nothing(spa
         listings=[{"listing_id": id, "kind": "results", "batch": batches[id]} for id in range(1, 6)],
         listing_pages=[listing_fetch(id, listing_page([], total), batch=batches[id]) for id, total in totals.items()],
     )
-    requests = crawl_queries.listing_requests(spark, folder).withColumn("task", F.spark_partition_id())
-    spread = requests.groupBy("listing_id").agg(F.count("*"), F.max("page_offset"), F.count_distinct("task"))
-    assert values_of(spread)[:3] == [(1, 2_000_001, 200_000_000, 4), (2, 1, 0, 1), (3, 2, 100, 1)]
+    requests = crawl_queries.listing_requests(spark, folder).where("listing_id != 2")
+    tasks = requests.withColumn("task", F.spark_partition_id())
+    spread = tasks.groupBy("listing_id").agg(F.count("*"), F.max("page_offset"), F.count_distinct("task"))
+    assert values_of(spread)[:2] == [(1, 2_000_001, 200_000_000, 4), (3, 2, 100, 1)]
 
     again = crawl_queries.refetch_requests(spark, folder, out_dir=store.root)
     assert dict(values_of(again.groupBy("listing_id").count())) == {1: 2_000_001, 2: 1, 3: 2}
@@ -165,6 +166,26 @@ def test_a_huge_listing_is_spread_over_tasks_and_an_absurd_one_stops_nothing(spa
     assert values_of(unreachable, "listing_id", "obstacle") == [(2, "absurd_total"), (6, "no_address")]
 
 
+def test_a_listing_beyond_32_bits_is_requested_whole_and_reported(spark, tmp_path, store):
+    totals = {1: 2_147_483_700, 2: 2_147_483_701, 3: 2**63 - 1}
+    folder = write_tables(
+        tmp_path / "tables",
+        listings=[{"listing_id": id, "kind": "results", "batch": 1} for id in totals],
+        listing_pages=[listing_fetch(id, listing_page([], total)) for id, total in totals.items()],
+    )
+    requests = crawl_queries.listing_requests(spark, folder, out_dir=store.root).where("listing_id = 2")
+    n_pages = 21_474_838
+    assert values_of(requests.agg(F.count("*"), F.sum("page_offset"))) == [(n_pages, 50 * n_pages * (n_pages - 1))]
+    assert values_of(requests.where("page_offset > 2147483647")) == [
+        (2, 2_147_483_700, totals[2], "https://arena.example/results?offset=2147483700")
+    ]
+    reported = Store(spark, store.root).read("overlong_listings")
+    assert values_of(reported, "listing_id", "total", "last_offset", "reason") == [
+        (2, totals[2], 2_147_483_700, "offset_too_large"),
+        (3, totals[3], totals[3] - 7, "offset_too_large"),
+    ]
+
+
 def test_account_for_fetches(spark, data_dir, crawl):
     known = {kind: {row[KEYS[name]] for row in crawl.table(name)} for kind, name in TABLES.items()}
     stored, expected = {row["mid"] for row in crawl.table("match_details")}, []
