@@ -14,10 +14,11 @@ import copy
 import json
 import math
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from functools import reduce
-from itertools import groupby
+from itertools import count, groupby
 from posixpath import basename, dirname
 from typing import Any
 
@@ -35,6 +36,10 @@ FILE_BYTES = 128 << 20
 
 # A table that has been added to this often is consolidated, which keeps commits small and scans short.
 MOST_ADDITIONS = 32
+# In a table that grows slice by slice, so many of a slice's folders of one tier are merged into one of the next.
+FOLDERS_PER_TIER = 8
+
+COMMITS = "_commits"
 
 
 class Store:
@@ -47,8 +52,8 @@ class Store:
         self._in_transaction = False
         self._written: list[tuple[str, str]] = []
         self._state: dict[str, Any] = {"version": 0, "tables": {}, "notes": {}}
-        if newest := self._files.last_name(f"{self.root}/_commits/*.json"):
-            self._state = json.loads(self._files.read_text(f"{self.root}/_commits/{newest}"))
+        if newest := self._files.last_name(f"{self.root}/{COMMITS}/*.json"):
+            self._state = json.loads(self._files.read_text(f"{self.root}/{COMMITS}/{newest}"))
 
     @property
     def version(self) -> int:
@@ -112,7 +117,7 @@ class Store:
             yield
             if self._state != before:
                 self._state["version"] += 1
-                self._files.create_text(f"{self.root}/_commits/{self.version:012d}.json", json.dumps(self._state))
+                self._files.create_text(f"{self.root}/{COMMITS}/{self.version:012d}.json", json.dumps(self._state))
         except BaseException:
             self._state = before
             raise
@@ -191,6 +196,24 @@ class Store:
         kept = [] if values is None else [part for part in self._parts(name) if basename(part) not in replaced]
         self._list(name, rows.schema, kept + [f"{write}/{folder}" for folder in written], sliced=True)
 
+    def append_slices(self, name: str, rows: DataFrame, column: str) -> None:
+        """Add rows in a folder per value of a column, so that ``read`` can open some values alone.
+
+        Folders are merged in tiers. Both their number and how often a row is written follow the logarithm of the number
+        of additions to a value.
+        """
+        schema, tiers = rows.schema, dict(zip(self._parts(name), self._entry(name).get("tiers", ()), strict=True))
+        for tier in count():
+            write = self._write(name, rows.withColumn("slice", F.col(column)).hint("rebalance", "slice"), "slice")
+            tiers |= {f"{write}/{folder}": tier for folder in self._files.names(f"{self.root}/{write}/slice=*")}
+            peers = Counter((basename(part), level) for part, level in tiers.items())
+            full = [part for part, level in tiers.items() if peers[basename(part), level] >= FOLDERS_PER_TIER]
+            if not full:
+                break
+            rows = self._reader(name).parquet(*map(self._path, full))
+            tiers = {part: level for part, level in tiers.items() if part not in full}
+        self._list(name, schema, list(tiers), tiers=list(tiers.values()))
+
     def start_from(self, other: "Store", *names: str) -> "Store":
         """Copy the named tables from another store, unless they are here already.
 

@@ -80,10 +80,10 @@ class LiveTotals(LiveTable):
 
 @dataclass(frozen=True)
 class History:
-    """All that a stream has delivered, as a table with a folder per value of the integer column ``period``.
+    """All that a stream has delivered, as a table with folders for each value of the integer column ``period``.
 
     No row is ever too late, so none may be forgotten, and Spark's state store would grow without end. Of this table a
-    delivery reads and rewrites only the periods that it touches.
+    delivery reads only the periods that it touches, and writes only its new rows.
     """
 
     name: str
@@ -91,13 +91,10 @@ class History:
     def add(self, store: Store, delivery: DataFrame) -> tuple[DataFrame, list[int]]:
         """Store the distinct rows that have not come before. Returns those, and the periods of the delivery."""
         new, touched = materialize_measured(delivery.distinct(), periods=F.collect_set("period"))
-        merged, periods = new, touched["periods"]
         if store.has(self.name):
-            known = self.read(store, periods).select(new.columns)
-            new = materialize(new.subtract(known))
-            merged = known.union(new)
-        store.replace_slices(self.name, merged.hint("rebalance", "period"), "period", periods)
-        return new, periods
+            new = materialize(new.subtract(self.read(store, touched["periods"])))
+        store.append_slices(self.name, new, "period")
+        return new, touched["periods"]
 
     def read(self, store: Store, periods: Collection[int]) -> DataFrame:
         return store.read(self.name, periods)

@@ -12,7 +12,7 @@ from matchlake.plans.refresh import run_log
 from matchlake.sources.store import Store
 from matchlake.sources.tables import stream_table
 from matchlake.streaming import ingest, monitoring, play
-from matchlake.streaming.sinks import LiveTable
+from matchlake.streaming.sinks import History, LiveTable
 from tests.support.compare import values_of
 from tests.support.made_up import (
     CRAWL_START,
@@ -153,7 +153,24 @@ def test_a_late_delivery_reads_only_the_periods_it_touches(deliver, start, histo
         file.write_bytes(b"deliberately corrupted, so that reading it would fail")
     deliver(start, **rows_of_day(0))
     folders = deliver(start, **rows_of_day(1)).folders(history)
-    assert len(folders) == 2 and recent in folders
+    assert len({Path(folder).name for folder in folders}) == 2 and recent in folders
+
+
+def test_a_delivery_of_one_row_writes_one_row_of_history(spark, store, monkeypatch):
+    def rows_written() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in Path(store.root).glob("seen/**/*.parquet"))
+
+    monkeypatch.setattr("matchlake.sources.store.FOLDERS_PER_TIER", 3)
+    history, rows = History("seen"), spark.range(1_000).selectExpr("id", "id % 2 AS period")
+    history.add(store, rows.where("id < 900"))
+    new, periods = history.add(store, rows.where("id IN (0, 900)"))
+    assert (values_of(new), periods, rows_written()) == ([(900, 0)], [0], 901)
+
+    for id in range(902, 916, 2):
+        store.append_slices("seen", rows.where(f"id = {id}"), "period")
+    assert sorted(values_of(history.read(store, [0]))) == [(id, 0) for id in range(0, 916, 2)]
+    # Nine additions to a period make two full tiers, so each of its 458 rows has been written three times.
+    assert (len(store.folders("seen")), rows_written()) == (2, 450 + 3 * 458)
 
 
 def test_a_late_page_never_replaces_a_later_version(spark, deliver):
