@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.plans.bootstrap import bootstrap
 from matchlake.plans.consolidation import consolidate_store
 from matchlake.plans.inventory import monthly_inventory
-from matchlake.plans.refresh import refresh_all, run_log
+from matchlake.plans.refresh import catch_up, refresh_all, run_log
+from matchlake.plans.storage import dead_folders, storage_summary
 from matchlake.queries.catalog import QUERIES
 from matchlake.session import build_session
 from matchlake.sources.scratch import temporary_steps
@@ -62,8 +63,11 @@ def _follow(
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "bootstrap": _bootstrap,
     "refresh": refresh_all,
+    "catch_up": catch_up,
     "follow": _follow,
     "consolidate": consolidate_store,
+    "storage": storage_summary,
+    "dead_folders": dead_folders,
     **QUERIES,
 }
 

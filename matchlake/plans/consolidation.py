@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matchlake.operators.rows import total
+from matchlake.plans.storage import dead_folders
 from matchlake.sources.scratch import small_table
 from matchlake.sources.store import FILE_BYTES, Store
 from matchlake.website import STORED_TABLES
@@ -41,7 +44,9 @@ def consolidate_table(store: Store, name: str, file_bytes: int = FILE_BYTES) ->
 
 
 def consolidate_store(spark: SparkSession, store_folder: str, tables: Sequence[str] = STORED_TABLES) -> DataFrame:
-    """Merge the small files of a store's tables, and tell their files and rows before and after."""
+    """Merge the small files of a store's tables; tell files and rows before and after, and what may be expired."""
     store = Store(spark, store_folder)
     schema = "table_name string, files_before long, rows_before long, files_after long, rows_after long"
-    return small_table(spark, [consolidate_table(store, name) for name in tables], schema)
+    report = small_table(spark, [consolidate_table(store, name) for name in tables], schema)
+    dead = report.join(dead_folders(spark, store_folder), "table_name", "left").groupBy(report.columns)
+    return dead.agg(total("n_bytes").alias("dead_bytes"), F.sort_array(F.collect_list("path")).alias("dead_folders"))

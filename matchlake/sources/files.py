@@ -15,6 +15,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def any_match(self, pattern: str) -> bool:
+        return bool(self._system.globStatus(self._path(pattern)))
+
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 

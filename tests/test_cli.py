@@ -39,4 +39,6 @@ def test_follow_can_finish_a_batch_without_listings_and_the_store_can_be_consoli
     frame(spark, "match_pages", [match_fetch(1, match_page(detail()))]).write.parquet(folders[1])
     main(["follow", *folders, store, "--finish"])
     main(["consolidate", store, "--tables", "match_details", "--save", str(tmp_path / "report")])
-    assert values_of(spark.read.parquet(str(tmp_path / "report"))) == [("match_details", 2, 1, 1, 1)]
+    ((*counts, dead_bytes, dead_folders),) = values_of(spark.read.parquet(str(tmp_path / "report")))
+    assert counts == ["match_details", 2, 1, 1, 1]
+    assert dead_bytes > 0 and len(dead_folders) == 2 and f"{store}/match_details.parquet" in dead_folders
