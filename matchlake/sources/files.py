@@ -35,6 +35,10 @@ class Files:
         found = self._system.listStatus(self._path(path))
         return [status.getLen() for status in found if not status.getPath().getName().startswith(("_", "."))]
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
