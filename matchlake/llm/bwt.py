@@ -1,20 +1,28 @@
 """Burrows-Wheeler transforms of collections of strings, and their merging.
 
-A *part* is a collection with a transform of its own. It has a *row* for each suffix of its strings, in sorted order,
-which holds the symbol before that suffix. Symbols are the bytes of UTF-8 plus one, and 0 ends each string.
+A transform has a *row* for each suffix of its strings, in sorted order, which holds the symbol before that suffix.
+Symbols are the bytes of UTF-8 plus one, and 0 ends each string.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from matchlake.llm import arrays
 
+_WORD = 8
+
+
+def _words(symbols: np.ndarray, beyond: int = 0) -> np.ndarray:
+    """The eight symbols from each position on as one number, also for some positions beyond the end."""
+    padded = np.pad(symbols, (0, _WORD + beyond))
+    return np.ndarray(len(symbols) + beyond, ">u8", padded, strides=(1,)).astype(np.uint64)
+
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of the suffixes in sorted order, by doubling the compared length of those that still tie."""
-    size, depth = len(symbols), 8
-    keys = np.ndarray(size, ">u8", np.pad(symbols, (0, depth)), strides=(1,)).astype(np.uint64)
+    size, depth, keys = len(symbols), _WORD, _words(symbols)
     order, rank = np.empty(size, np.int64), np.zeros(size + 1, np.int64)
     slots = suffixes = np.arange(size)
     while len(slots):
@@ -27,88 +35,86 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return order
 
 
+def _common_prefixes(symbols: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    """How many symbols each suffix shares with the one before: ``depth``, or else rounded down to a multiple of 8."""
+    words, common = _words(symbols, depth), np.zeros(len(starts), np.min_scalar_type(depth))
+    rows = np.arange(1, len(starts))
+    for done in range(0, depth, _WORD):
+        size = min(_WORD, depth - done)
+        rows = rows[(words[starts[rows] + done] ^ words[starts[rows - 1] + done]) >> 8 * (_WORD - size) == 0]
+        common[rows] = done + size
+    return common
+
+
 @dataclass(frozen=True)
-class Transforms:
-    """The ``rows`` of several parts end to end. Per string: its part, its length, and its end's row in the part."""
+class Transform:
+    """Per row: its symbol, where its suffix ``starts``, and the prefix that this has in ``common`` with the last."""
 
-    rows: np.ndarray
-    parts: np.ndarray
-    lengths: np.ndarray
-    end_rows: np.ndarray
+    symbols: np.ndarray
+    starts: np.ndarray
+    common: np.ndarray
 
     @staticmethod
-    def of(data: np.ndarray, bounds: np.ndarray, parts: np.ndarray) -> "Transforms":
-        """Transform strings, none of them empty, whose part numbers count up from 0."""
-        symbols, lengths = np.insert(data + 1, bounds[1:], 0), np.diff(bounds)
-        order, string = suffix_array(symbols), arrays.owners(arrays.bounds_of(lengths + 1))
-        order = order[arrays.stable_order(parts[string][order])]
-        end_rows = np.empty(len(lengths), np.int32)
-        end_rows[string[order[symbols[order] == 0]]] = np.arange(len(parts)) - np.searchsorted(parts, parts)
-        return Transforms(symbols[order - 1], parts, lengths, end_rows)
-
-
-class Merger:
-    """Reads what the transforms of several parts say together, without their texts."""
-
-    def __init__(self, transforms: Transforms):
-        self._rows, self._lengths = transforms.rows, transforms.lengths
-        first_rows = arrays.bounds_of(self._lengths + 1)[np.searchsorted(transforms.parts, transforms.parts)]
-        self._end_rows = first_rows + transforms.end_rows
-        # Within a part, the n-th suffix that starts with a symbol goes on with the n-th that follows that symbol.
-        self._next = arrays.stable_order(np.repeat(transforms.parts, self._lengths + 1) << 8 | self._rows)
-        self._previous = np.empty(len(self._rows), np.int32)
-        self._previous[self._next] = np.arange(len(self._rows))
-
-    def _look_back(self, steps: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each row, the symbols before its suffix as one number, and the row of the suffix they start."""
-        symbols, rows = self._rows.astype(np.int64), self._previous
-        for step in range(1, steps):
-            symbols, rows = symbols | self._rows.take(rows).astype(np.int64) << 8 * step, self._previous.take(rows)
-        return symbols, rows
-
-    def interleave(self, depth: int, stride: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of all parts in the order of their first ``depth`` symbols, and what each shares with the last.
-
-        This refines an interleaving of the parts (Holt and McMillan, "Merging of multi-string BWTs with applications",
-        2014). A pass deals the rows out by the symbols before them, which turns an order by h symbols into one by more
-        and keeps each part's own order. The pass in which two neighbours fall into different blocks gives their common
-        prefix (Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap algorithm", 2017). A pass takes
-        ``stride`` symbols, by default all that fit in a word, so lengths below ``depth`` are rounded down to that.
-        """
-        size, bits = len(self._rows), len(self._rows).bit_length()
-        stride = stride or (63 - bits) // 8
-        order = places = np.arange(size)
-        block, common = np.zeros(size, np.int32), np.zeros(size, np.min_scalar_type(depth))
-        for steps, passes in (stride, depth // stride), (depth % stride, 1):
-            if not steps:
-                continue
-            symbols, longer = self._look_back(steps)
-            symbols <<= bits
-            for _ in range(passes):
-                # Each row's present place rides in the low bits, which makes the sort stable and tells where it was.
-                dealt = symbols.take(order)
-                dealt |= places
-                dealt.sort()
-                before = dealt >> bits
-                dealt &= (1 << bits) - 1
-                opens_block = arrays.changes(before, block.take(dealt))
-                order, block = longer.take(order).take(dealt).astype(np.int64), np.cumsum(opens_block, dtype=np.int32)
-                common += common.dtype.type(steps) * ~opens_block
-        return order, common
-
-    def locate(self) -> tuple[np.ndarray, np.ndarray]:
-        """The string that each row's suffix lies in and its offset there, by jumps to the end that double in length."""
-        reached, distance = self._next.astype(np.int32), np.ones(len(self._rows), np.int32)
-        reached[self._end_rows], distance[self._end_rows] = self._end_rows, 0
-        for _ in range(int(self._lengths.max()).bit_length()):
-            distance, reached = distance + distance.take(reached), reached.take(reached)
-        ending = np.empty(len(self._rows), np.int32)
-        ending[self._end_rows] = np.arange(len(self._lengths))
-        return ending[reached], self._lengths[ending[reached]] - distance
-
-    def invert(self, strings: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all strings and their bounds, given what ``locate`` says."""
-        bounds, inner = arrays.bounds_of(self._lengths), offsets > 0
-        data = np.empty(bounds[-1], np.uint8)
-        data[bounds[strings[inner]] + offsets[inner] - 1] = self._rows[inner] - 1
-        return data, bounds
+    def of(data: np.ndarray, bounds: np.ndarray, depth: int) -> "Transform":
+        """Transform some strings. Positions count the end of each, and common prefixes are followed up to ``depth``."""
+        symbols = np.insert(data + 1, bounds[1:], 0)
+        starts = suffix_array(symbols)
+        return Transform(symbols[starts - 1], starts, _common_prefixes(symbols, starts, depth))
+
+
+def _look_back(symbols: np.ndarray, previous: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the symbols before its suffix as one number, and the row of the suffix they start."""
+    before, rows = symbols.astype(np.int64), previous
+    for step in range(1, steps):
+        before, rows = before | symbols.take(rows).astype(np.int64) << 8 * step, previous.take(rows)
+    return before, rows
+
+
+def merge(transforms: Sequence[Transform], depth: int, stride: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """All rows, numbered through, in the order of their first ``depth`` symbols, and what each shares with the last.
+
+    No text is needed and no suffix is sorted again. Instead an interleaving of the transforms is refined (Holt and
+    McMillan, "Merging of multi-string BWTs with applications", 2014). A *block* is the rows that agree so far. A pass
+    deals rows out by the symbols before them, which turns an order by h symbols into one by more and keeps each
+    transform's own order. The pass in which two neighbours part gives their common prefix.
+
+    A block whose rows are all from one transform is *settled*: that transform knows their order and common prefixes.
+    It is dealt out once more and then skipped (Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap
+    algorithm", 2017). A pass takes ``stride`` symbols, by default all that fit in a word, so common prefixes below
+    ``depth`` may come out up to seven too short.
+    """
+    symbols, own_common = (np.concatenate([getattr(it, name) for it in transforms]) for name in ("symbols", "common"))
+    source = np.repeat(np.arange(len(transforms), dtype=np.int32), [len(it.symbols) for it in transforms])
+    size, bits = len(symbols), len(symbols).bit_length()
+    stride = stride or (63 - bits) // 8
+    # Within a transform, the n-th suffix that starts with a symbol goes on with the n-th that follows that symbol.
+    previous = np.empty(size, np.int32)
+    previous[arrays.stable_order(source << 8 | symbols)] = np.arange(size)
+    strides = [steps for steps in [depth % stride, *[stride] * (depth // stride)] if steps]
+    looks = {steps: _look_back(symbols, previous, steps) for steps in set(strides)}
+
+    order, parted_at = np.arange(size), np.full(size, -1, np.int32)
+    slots, is_open, reached = order.copy(), np.ones(size, bool), 0
+    rows, blocks = slots, np.zeros(size, np.int32)
+    for steps in strides:
+        before, longer = looks[steps]
+        # Each row's present place rides in the low bits, which makes the dealing stable and tells where it was.
+        places = np.flatnonzero(is_open.take(extended := longer.take(rows)))
+        dealt = before.take(rows.take(places)) << bits | places
+        dealt.sort()
+        places = dealt & (1 << bits) - 1
+        opens_block = arrays.changes(dealt >> bits, blocks.take(places))
+        rows, blocks = extended.take(places), np.cumsum(opens_block, dtype=np.int32)
+        order[slots], cuts = rows, slots[opens_block]
+        parted_at[cuts[parted_at.take(cuts) < 0]], reached = reached, reached + steps
+
+        is_mixed = np.zeros(len(rows) + 1, bool)
+        is_mixed[blocks[arrays.changes(source.take(rows)) & ~opens_block]] = True
+        stays_open = is_mixed.take(blocks)
+        is_open[rows[~stays_open]], slots = False, slots[stays_open]
+        if not len(slots):
+            break
+
+    common = np.where(parted_at >= 0, parted_at, own_common.take(order))
+    common[slots[parted_at.take(slots) < 0]] = depth
+    return order, common

@@ -13,13 +13,15 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from matchlake.llm.arrays import as_numpy, changes, stable_order
-from matchlake.llm.columns import write_step
+from matchlake.llm.arrays import as_numpy, changes, hash_rows, stable_order, text_chunks
+from matchlake.llm.columns import texts_of, write_step
 from matchlake.sources.scratch import observed
 
 PARCELS = "box long, parcel binary"
 FAN_OUT = 1024
+BOXES_PER_TASK = 32
 
 # Parquet's defaults suit small cells. Parcels are large and already compressed.
 _LARGE_CELLS = {
@@ -60,6 +62,18 @@ def write_parcels(parcels: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
     return write_step(parcels, _LARGE_CELLS), {name: value or 0 for name, value in observation.get.items()}
 
 
+def write_shards(documents: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The documents as parcels of ``doc_id, text``, with the shard's number as ``box``, and the bytes of all texts."""
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, shard_bytes):
+            yield pa.record_batch({"parcel": [pack(chunk)], "n_bytes": [chunk["text"].nbytes]})
+
+    shards = texts_of(documents).mapInArrow(bundle, "parcel binary, n_bytes long")
+    shards, totals = write_parcels(shards.withColumn("box", F.monotonically_increasing_id()), n_bytes=F.sum("n_bytes"))
+    return shards.select("box", "parcel"), totals["n_bytes"]
+
+
 def _wrap(records: pa.RecordBatch, boxes: np.ndarray, sender: int, span: int) -> pa.RecordBatch:
     """Parcels to a stop among the ``span`` boxes around each record's own; the sender's number picks the stop."""
     stops = boxes - boxes % span + sender % span
@@ -70,7 +84,7 @@ def _wrap(records: pa.RecordBatch, boxes: np.ndarray, sender: int, span: int) ->
     return pa.record_batch({"box": stops[order[starts]], "parcel": pa.array(parcels, pa.binary())})
 
 
-def _forward(parcels: DataFrame, span: int, combine: Combiner | None) -> DataFrame:
+def _forward(stops: GroupedData, span: int, combine: Combiner | None) -> DataFrame:
     def rewrap(stop: pa.Table) -> pa.Table:
         records = unpack(stop)
         records, boxes = records.drop_columns("final_box"), as_numpy(records["final_box"])
@@ -78,7 +92,7 @@ def _forward(parcels: DataFrame, span: int, combine: Combiner | None) -> DataFra
             records, boxes = combine(records)
         return pa.table(_wrap(records, boxes, stop["box"][0].as_py(), span))
 
-    return parcels.groupBy("box").applyInArrow(rewrap, PARCELS)
+    return stops.applyInArrow(rewrap, PARCELS)
 
 
 @dataclass(frozen=True)
@@ -112,6 +126,13 @@ class Boxes:
         """Within a task: the parcels that start each record on the way to its box."""
         return _wrap(records, boxes, int(boxes.sum()), self._spans[0])
 
+    def _grouped(self, parcels: DataFrame) -> GroupedData:
+        """The parcels by box, in more partitions than the session's if those would each get too many boxes."""
+        n_tasks = self.count // BOXES_PER_TASK
+        if n_tasks > int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            parcels = parcels.repartition(n_tasks, "box")
+        return parcels.groupBy("box")
+
     def deliver(self, parcels: DataFrame, combine: Combiner | None = None) -> GroupedData:
         """Posted parcels, grouped by the box that their records are meant for.
 
@@ -119,5 +140,20 @@ class Boxes:
         that every task has sent then arrives at most ``fan_out`` times.
         """
         for span in self._spans[1:]:
-            parcels = _forward(parcels, span, combine)
-        return parcels.groupBy("box")
+            parcels = _forward(self._grouped(parcels), span, combine)
+        return self._grouped(parcels)
+
+    def reply(self, answers: pa.RecordBatch) -> pa.Table:
+        """Within a task: ``post`` records that go back to the ``shard`` which they name."""
+        return pa.table(self.post(answers, self.of(hash_rows([as_numpy(answers["shard"])]))))
+
+    def replies(self, parcels: DataFrame) -> DataFrame:
+        """What ``reply`` has posted, as one parcel for each shard that gets any, with its number as ``box``."""
+
+        def sort_out(box: pa.Table) -> pa.Table:
+            answers = unpack(box)
+            numbers = as_numpy(answers["shard"])
+            sorted_out = {int(number): pack(answers.filter(numbers == number)) for number in np.unique(numbers)}
+            return pa.table({"box": list(sorted_out), "parcel": list(sorted_out.values())})
+
+        return self.deliver(parcels).applyInArrow(sort_out, PARCELS)

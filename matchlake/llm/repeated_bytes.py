@@ -1,10 +1,10 @@
 """Removing the stretches of bytes that an earlier document already has, by merging Burrows-Wheeler transforms.
 
-Each shard sorts its own suffixes, once, and ships the transform. Merging the transforms of all shards puts equal
-windows into intervals of rows with a long common prefix, without sorting suffixes again.
+One merge over a whole corpus would shuffle all of it in every pass. So the text is first dealt to independent boxes.
+A box cuts what it gets into shards of a fixed size, whatever the size of the corpus, and sorts the suffixes of each
+once. Merging their transforms puts equal windows into intervals of rows with a long common prefix.
 
-One merge over a whole corpus would shuffle all of it in every pass. So the merge is cut into independent boxes that a
-task refines in memory. Equal windows share their minimiser, or *anchor*, and with it the anchor's *home*: the first
+Equal windows share their minimiser, or *anchor*, and with it the anchor's *home*: the first
 section of the least document that has it. A passage whose anchors have one home goes whole to that home's box, and so
 every two equal windows meet. A window whose anchor no other document has cannot be a repeat, and need not travel.
 Anchors only route text; what goes is decided by the merged transforms.
@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from matchlake.llm import arrays
 from matchlake.llm.arrays import as_numpy
-from matchlake.llm.bwt import Merger, Transforms
-from matchlake.llm.parcels import PARCELS, Boxes, each_parcel, pack, unpack, write_parcels
+from matchlake.llm.bwt import Transform, merge
+from matchlake.llm.parcels import PARCELS, Boxes, each_parcel, pack, unpack, write_parcels, write_shards
 from matchlake.llm.repeats import (
     SIZED_PARCELS,
     SPANS,
+    Excerpter,
     Windows,
     already_cut,
     documents_at,
@@ -35,60 +36,42 @@ from matchlake.llm.repeats import (
     repeated_windows,
     rewrite_shards,
     spans_by_text,
-    write_shards,
 )
 
 # Anchors that collide send a little more text to the merge and change no result, so 48 bits are enough.
 _ANCHOR_MASK = np.uint64((1 << 48) - 1)
-_BYTES_PER_SECTION = _BYTES_PER_SORT = 64 << 10
-
-
-def _transformed(texts: pa.Array, opens_part: np.ndarray) -> pa.Array:
-    """The transform of each part. A passage carries as many of its rows as it has added."""
-    made = Transforms.of(*arrays.flat_bytes(texts), np.cumsum(opens_part) - 1)
-    rows = arrays.binary_array(made.rows, arrays.bounds_of(made.lengths + 1))
-    return pa.StructArray.from_arrays([rows, opens_part, made.end_rows], ["rows", "opens_part", "end_row"])
+_BYTES_PER_SECTION = 64 << 10
+_TRANSFORMS_PER_BOX = 8
 
 
 @dataclass(frozen=True)
 class _MergedTransforms:
     window: int
+    minimiser: int
     box_bytes: int
     part_bytes: int
+    lanes: int = 2
 
-    def take_apart(self, texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Excerpter]:
         data, bounds = arrays.flat_bytes(texts)
+        return data, bounds, lambda starts, counts: arrays.excerpts(data, starts, starts + counts + self.window - 1)
+
+    def compare(self, texts: pa.Array) -> Windows:
+        _, bounds, excerpts = self.read(texts)
+        shards = list(arrays.blocks(np.diff(bounds), self.box_bytes // _TRANSFORMS_PER_BOX))
+        transforms = [Transform.of(*arrays.flat_bytes(texts[shard]), self.window) for shard in shards]
+        order, common = merge(transforms, self.window)
+
+        firsts = bounds[:-1] + np.arange(len(texts))
+        suffixes = np.concatenate([firsts[shard.start] + it.starts for shard, it in zip(shards, transforms)])
+        intervals = np.empty(len(order), np.int64)
+        intervals[suffixes[order]] = np.cumsum(common < self.window)
         counts = arrays.window_counts(bounds, self.window)
-        starts = arrays.ranges(bounds[:-1], counts)
-        return counts, arrays.excerpts(data, starts, starts + self.window)
-
-    def prepare(self, texts: pa.Array, lanes: np.ndarray) -> pa.Array:
-        """One transform per lane. Suffixes are sorted for as many lanes at once as suits the CPU's cache."""
-        opens_part = arrays.changes(lanes)
-        bounds = np.append(np.flatnonzero(opens_part), len(texts))
-        lots = arrays.blocks(arrays.sums(as_numpy(pc.binary_length(texts)), bounds), _BYTES_PER_SORT)
-        lots = (slice(bounds[lot.start], bounds[lot.stop]) for lot in lots)
-        return pa.concat_arrays([_transformed(texts[lot], opens_part[lot]) for lot in lots])
-
-    def compare(self, contents: pa.Array) -> Windows:
-        rows, bounds = arrays.flat_bytes(contents.field("rows"))
-        parts, lengths = np.cumsum(as_numpy(contents.field("opens_part"))) - 1, np.diff(bounds) - 1
-        merger = Merger(Transforms(rows, parts, lengths, as_numpy(contents.field("end_row"))))
-        order, common = merger.interleave(self.window)
-        intervals = np.empty(len(rows), np.int64)
-        intervals[order] = np.cumsum(common < self.window)
-
-        passages, offsets = merger.locate()
-        counts = lengths - self.window + 1
-        is_window, groups = offsets < counts[passages], np.empty(counts.sum(), np.int64)
-        groups[(arrays.bounds_of(counts)[passages] + offsets)[is_window]] = intervals[is_window]
-
-        def texts(firsts: np.ndarray, run_lengths: np.ndarray) -> list[bytes]:
-            data, text_bounds = merger.invert(passages, offsets)
-            starts = arrays.ranges(text_bounds[:-1], counts)[firsts]
-            return arrays.excerpts(data, starts, starts + run_lengths + self.window - 1)
-
-        return Windows(counts, groups, texts)
+
+        def texts_of(windows: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+            return excerpts(arrays.ranges(bounds[:-1], counts)[windows], lengths)
+
+        return Windows(counts, intervals[arrays.ranges(firsts, counts)], texts_of)
 
 
 @dataclass(frozen=True)
@@ -151,14 +134,7 @@ def _shared_passages(shards: DataFrame, n_bytes: int, shard_bytes: int, anchors:
 
     def answer(box: pa.Table) -> pa.Table:
         pooled, _ = _pooled(unpack(box))
-        answers = pooled.filter(pooled["shared"]).drop_columns("shared")
-        return pa.table(by_shard.post(answers, by_shard.of(arrays.hash_rows([as_numpy(answers["shard"])]))))
-
-    def sort_out(box: pa.Table) -> pa.Table:
-        answers = unpack(box)
-        numbers = as_numpy(answers["shard"])
-        parcels = {int(number): pack(answers.filter(numbers == number)) for number in np.unique(numbers)}
-        return pa.table({"box": list(parcels), "parcel": list(parcels.values())})
+        return by_shard.reply(pooled.filter(pooled["shared"]).drop_columns("shared"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,7 +144,7 @@ def _shared_passages(shards: DataFrame, n_bytes: int, shard_bytes: int, anchors:
                 yield pa.record_batch({"box": [number], "parcel": [pack(found)], "n_bytes": [found.nbytes]})
 
     posted = by_anchor.deliver(shards.mapInArrow(report, PARCELS)).applyInArrow(answer, PARCELS)
-    answered = by_shard.deliver(posted).applyInArrow(sort_out, PARCELS).toDF("box", "answers")
+    answered = by_shard.replies(posted).toDF("box", "answers")
     passages = shards.join(answered.hint("merge"), "box").mapInArrow(cut, SIZED_PARCELS)
     passages, totals = write_parcels(passages, n_bytes=F.sum("n_bytes"))
     return passages.select("box", "parcel"), totals["n_bytes"]
@@ -201,7 +177,7 @@ def remove_repeated_bytes(
         raise ValueError("an anchor must have at least one byte, and fewer than the window")
     shards, n_bytes = write_shards(documents, shard_bytes)
     passages, passage_bytes = _shared_passages(shards, n_bytes, shard_bytes, _Anchors(window, anchor))
-    method = _MergedTransforms(window, box_bytes=shard_bytes // 8, part_bytes=shard_bytes // 2)
+    method = _MergedTransforms(window, anchor, box_bytes=shard_bytes // 8, part_bytes=shard_bytes // 2)
     repeated = repeated_windows(passages, already_cut, passage_bytes, method)
     schema = f"doc_id long, n_bytes long, n_removed long, spans {SPANS}, kept binary"
     return rewrite_shards(shards, repeated, window, _without_bytes, schema)

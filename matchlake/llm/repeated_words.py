@@ -7,6 +7,7 @@ compares them word by word, so no hash decides what goes.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +15,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from matchlake.llm import arrays
+from matchlake.llm.parcels import write_shards
 from matchlake.llm.repeats import (
     SPANS,
+    Excerpter,
     Windows,
+    copies,
     documents_at,
     minimiser_runs,
     pieces,
     repeated_windows,
     rewrite_shards,
     spans_by_text,
-    write_shards,
 )
 
 
@@ -33,31 +36,23 @@ class _SuperKmers:
     minimiser: int
     box_bytes: int
     part_bytes: int
-
-    @property
-    def copies(self) -> float:
-        """How often a word is expected to travel, given the mean number of windows that share a minimiser."""
-        return 1 + (self.window - 1) / ((self.window - self.minimiser + 2) / 2)
+    lanes: int = 8
 
     def cut(self, number: int, shard: pa.RecordBatch) -> pa.RecordBatch:
-        words, bounds = arrays.split_words(shard["text"])
-        starts, counts, keys = minimiser_runs(arrays.hash_strings(words), bounds, self.window, self.minimiser)
-        return pieces(number, starts, documents_at(shard, bounds, starts), keys, self._texts(words, starts, counts))
+        hashes, bounds, excerpts = self.read(shard["text"])
+        starts, counts, keys = minimiser_runs(hashes, bounds, self.window, self.minimiser)
+        return pieces(number, starts, documents_at(shard, bounds, starts), keys, excerpts(starts, counts))
 
-    def _texts(self, words: pa.Array, starts: np.ndarray, counts: np.ndarray | int) -> list[bytes]:
+    def _texts(self, words: pa.Array, starts: np.ndarray, counts: np.ndarray) -> list[bytes]:
         data, places = arrays.spaced(words)
         return arrays.excerpts(data, places[starts], places[starts + counts + self.window - 1] - 1)
 
-    def take_apart(self, texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Excerpter]:
         words, bounds = arrays.split_words(texts)
-        counts = arrays.window_counts(bounds, self.window)
-        return counts, self._texts(words, arrays.ranges(bounds[:-1], counts), 1)
-
-    def prepare(self, texts: pa.Array, lanes: np.ndarray) -> pa.Array:
-        return texts
+        return arrays.hash_strings(words), bounds, partial(self._texts, words)
 
-    def compare(self, contents: pa.Array) -> Windows:
-        words, bounds = arrays.split_words(contents)
+    def compare(self, texts: pa.Array) -> Windows:
+        words, bounds = arrays.split_words(texts)
         word_ids, counts = arrays.as_numpy(words.dictionary_encode().indices), arrays.window_counts(bounds, self.window)
         starts = arrays.ranges(bounds[:-1], counts)
         order, opens_group = arrays.sort_equal_rows([word_ids[i:][starts] for i in range(self.window)])
@@ -92,6 +87,6 @@ def remove_repeated_words(
         raise ValueError("the minimiser must have at least one word, and fewer than the window")
     method = _SuperKmers(window, minimiser, box_bytes=2 * shard_bytes, part_bytes=2 * shard_bytes)
     shards, n_bytes = write_shards(documents, shard_bytes)
-    repeated = repeated_windows(shards, method.cut, n_bytes * method.copies, method)
+    repeated = repeated_windows(shards, method.cut, n_bytes * copies(window, minimiser), method)
     schema = f"doc_id long, n_words long, n_removed long, spans {SPANS}, text string"
     return rewrite_shards(shards, repeated, window, _without_words, schema)

@@ -5,15 +5,16 @@
 2. A method cuts *pieces* from them: stretches of consecutive windows, with a key that equal windows share.
 3. Pieces travel to the box of their key, where the method tells which windows are equal. A shard sends the text of
    equal pieces once. The keys of a box are judged in a few *lanes*, in turn, to stay within the CPU's cache.
-4. The pieces of a key that would swamp its box are split. The parts settle what they can, and the windows that remain
-   the earliest in their part are compared again. For copies that is far less each time. What will not shrink, like the
-   many contexts of a common phrase, meets window by window under keys of its own. So nothing frequent fills one task.
+4. The pieces of every key that would swamp its box are split. The parts settle what they can, and the windows that
+   remain the earliest in their part go round again: first as they are, which settles copies, and then under a longer
+   minimiser, which parts the many contexts of a common phrase. Whatever is heavy even then, like one window that a
+   single document repeats without end, is reduced by an aggregate. So nothing frequent fills one task.
 5. The verdicts return to the shards.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -23,21 +24,22 @@ from pyspark.sql import functions as F
 
 from matchlake.llm import arrays
 from matchlake.llm.arrays import as_numpy
-from matchlake.llm.columns import texts_of
+from matchlake.llm.columns import write_step
 from matchlake.llm.parcels import PARCELS, Boxes, each_parcel, pack, unpack, write_parcels
+from matchlake.operators.joins import skew_join
+from matchlake.operators.rows import union_all
 
 SIZED_PARCELS = f"{PARCELS}, n_bytes long"
 SPANS = "array<struct<start: long, end: long>>"
 
-_LANES_PER_BOX = 8
 _SLOTS_PER_BOX = 16
 _UNITS_PER_PART = 256
-_MOST_SPLIT_SLOTS = 500_000
-_LEAST_SHRINKAGE = 3
+_HEAVY_SLOTS_PER_PASS = 500_000
 _WINDOWS_PER_PARCEL = 50_000
 _BYTES_PER_ROW = 24
 
 Cutter = Callable[[int, pa.RecordBatch], pa.RecordBatch]
+Excerpter = Callable[[np.ndarray, np.ndarray], list[bytes]]
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ class Windows:
 
     counts: np.ndarray
     groups: np.ndarray
-    texts: Callable[[np.ndarray, np.ndarray], list[bytes]]
+    texts: Excerpter
 
 
 class Method(Protocol):
@@ -59,29 +61,21 @@ class Method(Protocol):
     """
 
     window: int
+    minimiser: int
+    lanes: int
     box_bytes: int
     part_bytes: int
 
-    def take_apart(self, texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
-        """How many windows each text has, and the texts of all those."""
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Excerpter]:
+        """The texts as symbols, their bounds, and the text of runs of windows by first symbol and number."""
 
-    def prepare(self, texts: pa.Array, lanes: np.ndarray) -> pa.Array:
-        """What a sender ships for each of its distinct pieces, which come ordered by the lanes of all boxes."""
+    def compare(self, texts: pa.Array) -> Windows:
+        """The windows of the distinct pieces that each sender has shipped to one lane."""
 
-    def compare(self, contents: pa.Array) -> Windows:
-        """The windows of what the senders have shipped to one lane."""
 
-
-def write_shards(documents: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """The documents as parcels of ``doc_id, text``, with the shard's number as ``box``, and the bytes of all texts."""
-
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in arrays.text_chunks(batches, shard_bytes):
-            yield pa.record_batch({"parcel": [pack(chunk)], "n_bytes": [chunk["text"].nbytes]})
-
-    shards = texts_of(documents).mapInArrow(bundle, "parcel binary, n_bytes long")
-    shards, totals = write_parcels(shards.withColumn("box", F.monotonically_increasing_id()), n_bytes=F.sum("n_bytes"))
-    return shards.select("box", "parcel"), totals["n_bytes"]
+def copies(window: int, minimiser: int) -> float:
+    """How often a symbol is expected to travel, given the mean number of windows that share a minimiser."""
+    return 1 + (window - 1) / ((window - minimiser + 2) / 2)
 
 
 def _slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -125,26 +119,47 @@ def already_cut(_: int, records: pa.RecordBatch) -> pa.RecordBatch:
     return records
 
 
-@dataclass(frozen=True)
-class _Splits:
+def _recut(method: Method, minimiser: int) -> Cutter:
+    """The cutter that cuts pieces into the runs of their windows that share a minimiser of the given length."""
+
+    def cut(_: int, runs: pa.RecordBatch) -> pa.RecordBatch:
+        symbols, bounds, excerpts = method.read(runs["text"])
+        starts, counts, keys = minimiser_runs(symbols, bounds, method.window, minimiser)
+        run = np.searchsorted(bounds, starts, side="right") - 1
+        shards, firsts, docs = (as_numpy(runs[name])[run] for name in ("shard", "start", "doc"))
+        return pieces(shards, firsts + starts - bounds[run], docs, keys, excerpts(starts, counts))
+
+    return cut
+
+
+class _Splits(NamedTuple):
     """Where pieces go. Keys are weighed in *slots*, several to a box, so that few others share a heavy key's fate.
 
-    The ``heavy`` slots are listed in order, with the ``bounds`` of the further boxes that share the pieces of each.
+    One pass takes the pieces of a range of ``slots``. The ``heavy`` ones are listed in order, with the ``bounds`` of
+    the further boxes that share the pieces of each.
     """
 
+    slots: range
     heavy: np.ndarray
     bounds: np.ndarray
 
-    def boxes_of(self, keys: np.ndarray, salts: np.ndarray) -> np.ndarray:
-        slots = Boxes(int(self.bounds[0]) * _SLOTS_PER_BOX).of(keys)
+    def _slots_of(self, found: pa.RecordBatch) -> np.ndarray:
+        return Boxes(int(self.bounds[0]) * _SLOTS_PER_BOX).of(as_numpy(found["key"]))
+
+    def taken(self, found: pa.RecordBatch) -> pa.RecordBatch:
+        slots = self._slots_of(found)
+        return found.filter((slots >= self.slots.start) & (slots < self.slots.stop))
+
+    def boxes_of(self, found: pa.RecordBatch, salts: np.ndarray) -> np.ndarray:
+        slots = self._slots_of(found)
         boxes, moved = slots // _SLOTS_PER_BOX, np.isin(slots, self.heavy)
         split = np.searchsorted(self.heavy, slots[moved])
         boxes[moved] = self.bounds[split] + salts[moved].view(np.int64) % np.diff(self.bounds)[split]
         return boxes
 
 
-def _plan_splits(sources: DataFrame, cut: Cutter, boxes: Boxes, part_bytes: int) -> _Splits:
-    """Weigh what each slot would get. Only the heaviest are listed; any other is still compared, but in one part.
+def _plan_splits(sources: DataFrame, cut: Cutter, boxes: Boxes, part_bytes: int) -> Iterator[_Splits]:
+    """Weigh what each slot would get, and split every heavy one, in as many passes as keep each plan's size bounded.
 
     Loads are rounded at random to whole units. Their sums stay right on average, and most are not reported at all.
     """
@@ -162,8 +177,13 @@ def _plan_splits(sources: DataFrame, cut: Cutter, boxes: Boxes, part_bytes: int)
 
     loads = sources.mapInArrow(weigh, "slot long, units long").groupBy("slot")
     parts = loads.agg(F.ceil(F.sum("units") / _UNITS_PER_PART).alias("parts")).where(F.col("parts") > 1)
-    heaviest = parts.orderBy(F.desc("parts"), "slot").limit(_MOST_SPLIT_SLOTS).toArrow().sort_by("slot")
-    return _Splits(as_numpy(heaviest["slot"]), boxes.count + arrays.bounds_of(as_numpy(heaviest["parts"])))
+    parts, first = write_step(parts), 0
+    while first < slots.count:
+        page = parts.where(F.col("slot") >= first).orderBy("slot").limit(_HEAVY_SLOTS_PER_PASS).toArrow()
+        heavy = as_numpy(page["slot"])
+        beyond = int(heavy[-1]) + 1 if len(heavy) == _HEAVY_SLOTS_PER_PASS else slots.count
+        yield _Splits(range(first, beyond), heavy, boxes.count + arrays.bounds_of(as_numpy(page["parts"])))
+        first = beyond
 
 
 def earliest(groups: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -173,16 +193,11 @@ def earliest(groups: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return least[groups]
 
 
-def _doubts(runs: pa.RecordBatch, counts: np.ndarray, window: int) -> pa.Table:
-    """Parcels of pieces with these numbers of windows, with their bytes as they are and if taken apart."""
-    sizes = as_numpy(pc.binary_length(runs["text"]))
-    loose = counts * (sizes.astype(np.int64) * window // (counts + window - 1) + _BYTES_PER_ROW)
-    rows = [
-        {"parcel": pack(runs[some]), "n_bytes": runs[some].nbytes, "loose_bytes": loose[some].sum()}
-        for some in arrays.blocks(counts, _WINDOWS_PER_PARCEL)
-    ]
-    schema = pa.schema({"parcel": pa.binary(), "n_bytes": pa.int64(), "loose_bytes": pa.int64()})
-    return pa.Table.from_pylist(rows, schema)
+def _doubts(runs: pa.RecordBatch, counts: np.ndarray) -> pa.Table:
+    """Parcels of pieces with these numbers of windows, and their bytes."""
+    lots = [runs[some] for some in arrays.blocks(counts, _WINDOWS_PER_PARCEL)]
+    schema = pa.schema({"parcel": pa.binary(), "n_bytes": pa.int64()})
+    return pa.table([list(map(pack, lots)), [lot.nbytes for lot in lots]], schema=schema)
 
 
 def _judge(arrived: pa.RecordBatch, method: Method, split: int) -> pa.Table:
@@ -206,57 +221,56 @@ def _judge(arrived: pa.RecordBatch, method: Method, split: int) -> pa.Table:
     firsts, lengths = arrays.runs(~repeated & (split > 0), row, position // _WINDOWS_PER_PARCEL)
     texts, row = windows.texts(window[firsts], lengths) if split else [], row[firsts]
     in_doubt = pieces(shards[row], position[firsts], docs[row], np.full(len(row), split), texts)
-    return pa.concat_tables([pa.table(runs), _doubts(in_doubt, lengths, method.window)], promote_options="default")
+    return pa.concat_tables([pa.table(runs), _doubts(in_doubt, lengths)], promote_options="default")
 
 
-def _compare(sources: DataFrame, cut: Cutter, method: Method, splits: _Splits) -> tuple[DataFrame, dict[str, int]]:
-    """Send the pieces to their boxes and write what ``_judge`` says. Also gives the size of what is left in doubt."""
+def _compare(sources: DataFrame, cut: Cutter, method: Method, splits: _Splits) -> tuple[DataFrame, int]:
+    """Send the pieces to their boxes and write what ``_judge`` says. Also gives the bytes that are left in doubt."""
     all_boxes = Boxes(int(splits.bounds[-1]))
-    shared_splits = sources.sparkSession.sparkContext.broadcast((splits.heavy, splits.bounds))
+    shared_splits = sources.sparkSession.sparkContext.broadcast(tuple(splits))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plan = _Splits(*shared_splits.value)
         for sender, records in each_parcel(batches):
-            found = cut(sender, records)
+            found = plan.taken(cut(sender, records))
             if not len(found):
                 continue
             text_ids = as_numpy(found["text"].dictionary_encode().indices)
             salts = arrays.hash_rows([text_ids, as_numpy(found["shard"])])
-            targets = _Splits(*shared_splits.value).boxes_of(as_numpy(found["key"]), salts)
-            lane = (as_numpy(found["key"]) % _LANES_PER_BOX).astype(np.int8)
-            lanes = targets * _LANES_PER_BOX + lane
+            targets, lane = plan.boxes_of(found, salts), (as_numpy(found["key"]) % method.lanes).astype(np.int8)
+            lanes = targets * method.lanes + lane
             order = np.lexsort([as_numpy(found["doc"]), text_ids, lanes])
-            is_original = arrays.changes(lanes[order], text_ids[order])
-            contents = method.prepare(found["text"].take(order[is_original]), lanes[order[is_original]])
-            contents = contents.take(pa.array(np.cumsum(is_original) - 1, mask=~is_original))
+            contents = found["text"].take(pa.array(order, mask=~arrays.changes(lanes[order], text_ids[order])))
             rows = found.select(["shard", "start", "doc"]).append_column("lane", pa.array(lane)).take(order)
             yield all_boxes.post(rows.append_column("content", contents), targets[order])
 
     def judge(box: pa.Table) -> pa.Table:
-        split = np.searchsorted(shared_splits.value[1], box["box"][0].as_py(), side="right")
+        split = np.searchsorted(_Splits(*shared_splits.value).bounds, box["box"][0].as_py(), side="right")
         arrived = unpack(box)
         lanes = (arrived.filter(pc.equal(arrived["lane"], lane)) for lane in arrived["lane"].unique())
         return pa.concat_tables(_judge(lane, method, split) for lane in lanes).combine_chunks()
 
-    schema = "box long, start long, n_windows long, parcel binary, n_bytes long, loose_bytes long"
+    schema = "box long, start long, n_windows long, parcel binary, n_bytes long"
     judged = all_boxes.deliver(sources.mapInArrow(send, PARCELS)).applyInArrow(judge, schema)
-    return write_parcels(judged, n_bytes=F.sum("n_bytes"), loose_bytes=F.sum("loose_bytes"))
+    judged, in_doubt = write_parcels(judged, n_bytes=F.sum("n_bytes"))
+    return judged, in_doubt["n_bytes"]
 
 
-def _compare_singly(sources: DataFrame, n_bytes: int, method: Method) -> DataFrame:
-    """Compare the windows of pieces one by one, each under a hash of its own text. That leaves no doubt."""
-
-    def cut(_: int, runs: pa.RecordBatch) -> pa.RecordBatch:
-        counts, texts = method.take_apart(runs["text"])
-        shards, docs = (np.repeat(as_numpy(runs[name]), counts) for name in ("shard", "doc"))
-        starts = arrays.ranges(as_numpy(runs["start"]), counts)
-        return pieces(shards, starts, docs, arrays.hash_strings(pa.array(texts)), texts)
-
-    no_splits = _Splits(np.zeros(0, np.int64), np.array([Boxes.holding(n_bytes, method.box_bytes).count]))
-    return _compare(sources, cut, method, no_splits)[0]
+def _reduce_singly(sources: DataFrame, method: Method) -> DataFrame:
+    """The verdicts on pieces, from the least document of each window's text. Tasks reduce equal windows to one."""
 
+    def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in each_parcel(batches):
+            _, bounds, excerpts = method.read(runs["text"])
+            counts = arrays.window_counts(bounds, method.window)
+            shards, docs = (np.repeat(as_numpy(runs[name]), counts) for name in ("shard", "doc"))
+            starts = arrays.ranges(as_numpy(runs["start"]), counts)
+            texts = excerpts(arrays.ranges(bounds[:-1], counts), np.ones(len(starts), int))
+            yield pa.record_batch({"box": shards, "start": starts, "doc": docs, "text": texts})
 
-def _verdicts(judged: DataFrame) -> DataFrame:
-    return judged.where(F.isnotnull("start")).select("box", "start", "n_windows")
+    windows = sources.mapInArrow(take_apart, "box long, start long, doc long, text binary")
+    dated = skew_join(windows, windows.groupBy("text").agg(F.min("doc").alias("earliest")), "text")
+    return dated.where(F.col("doc") > F.col("earliest")).select("box", "start", F.lit(1).alias("n_windows"))
 
 
 def repeated_windows(sources: DataFrame, cut: Cutter, n_bytes: float, method: Method) -> DataFrame:
@@ -264,14 +278,16 @@ def repeated_windows(sources: DataFrame, cut: Cutter, n_bytes: float, method: Me
 
     ``cut`` makes pieces from each parcel of ``sources``, with about ``n_bytes`` of text in all.
     """
-    splits = _plan_splits(sources, cut, Boxes.holding(n_bytes, method.box_bytes), method.part_bytes)
-    judged, in_doubt = _compare(sources, cut, method, splits)
-    if not in_doubt["n_bytes"]:
-        return _verdicts(judged)
-    doubts = judged.where(F.isnotnull("n_bytes")).select("box", "parcel")
-    if in_doubt["n_bytes"] < (splits.bounds[-1] - splits.bounds[0]) * method.part_bytes / _LEAST_SHRINKAGE:
-        return _verdicts(judged).union(repeated_windows(doubts, already_cut, in_doubt["n_bytes"], method))
-    return _verdicts(judged).union(_verdicts(_compare_singly(doubts, in_doubt["loose_bytes"], method)))
+    longer, verdicts = (method.minimiser + 2 * method.window) // 3, []
+    for cutter, growth in (cut, 1), (already_cut, 1), (_recut(method, longer), copies(method.window, longer)):
+        plans = _plan_splits(sources, cutter, Boxes.holding(n_bytes * growth, method.box_bytes), method.part_bytes)
+        passes, in_doubt = zip(*(_compare(sources, cutter, method, splits) for splits in plans), strict=True)
+        judged, n_bytes = union_all(passes), sum(in_doubt)
+        verdicts.append(judged.where(F.isnotnull("start")).select("box", "start", "n_windows"))
+        if not n_bytes:
+            return union_all(verdicts)
+        sources = judged.where(F.isnotnull("n_bytes")).select("box", "parcel")
+    return union_all([*verdicts, _reduce_singly(sources, method)])
 
 
 def rewrite_shards(

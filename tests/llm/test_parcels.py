@@ -1,5 +1,7 @@
 """Records reach their boxes, and the array helpers agree with plain Python."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from matchlake.llm import arrays
-from matchlake.llm.parcels import PARCELS, Boxes, unpack
+from matchlake.llm.parcels import BOXES_PER_TASK, PARCELS, Boxes, unpack
 from tests.llm.corpus import words_of
 
 
@@ -29,6 +31,12 @@ def test_every_record_reaches_its_box_in_one_shuffle_or_several(spark, fan_out):
     assert dict(received.collect()) == {box: list(range(box, 1000, 20)) for box in range(20)}
 
 
+def test_the_number_of_tasks_follows_the_number_of_boxes(spark, capsys):
+    delivered = Boxes(30 * BOXES_PER_TASK).deliver(spark.createDataFrame([], PARCELS))
+    delivered.applyInArrow(lambda box: box, PARCELS).explain()
+    assert re.findall(r"hashpartitioning\(box#\w+, (\d+)", capsys.readouterr().out) == ["30"]
+
+
 @given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1) | st.integers(2**64 - 9, 2**64 - 1)))
 def test_hashes_are_sorted_stably_even_if_only_their_last_bits_differ(values):
     order, in_order = arrays.sort_hashes(np.array(values, np.uint64))

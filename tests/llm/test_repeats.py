@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matchlake.llm import arrays, repeats
-from matchlake.llm.bwt import Merger, Transforms
+from matchlake.llm.bwt import Transform, merge
 from matchlake.llm.repeated_bytes import remove_repeated_bytes
 from matchlake.llm.repeated_words import remove_repeated_words
 from tests.llm.corpus import age, odd_documents, prose, table, words_of
@@ -58,24 +58,32 @@ def test_documents_with_nothing_to_compare(spark, check):
     check(spark, [(1, prose(1, 50)), (2, prose(2, 50))])
 
 
-def watch(monkeypatch, name: str) -> list:
-    """The results of a step of the job, as they come."""
-    results, step = [], getattr(repeats, name)
-    monkeypatch.setattr(repeats, name, lambda *given: results.append(step(*given)) or results[-1])
-    return results
+def watch(monkeypatch, name: str) -> list[tuple]:
+    """The arguments of a step of the job, as it is taken."""
+    calls, step = [], getattr(repeats, name)
+    monkeypatch.setattr(repeats, name, lambda *given: calls.append(given) or step(*given))
+    return calls
 
 
 @pytest.mark.parametrize("check", [check_words, check_bytes])
 def test_heavy_keys_are_split_without_losing_a_repeat(spark, monkeypatch, check):
-    plans, taken_apart = watch(monkeypatch, "_plan_splits"), watch(monkeypatch, "_compare_singly")
+    passes, taken_apart = watch(monkeypatch, "_compare"), watch(monkeypatch, "_reduce_singly")
     words = words_of(prose(1, 20))
     variants = [" ".join([*words[: i % 20], f"edit{i % 173}", *words[i % 20 :]]) for i in range(300)]
     check(spark, list(enumerate(variants + variants[::-3])), shard_bytes=2_000)
-    assert len(plans[0].heavy) > 0 and taken_apart
+    assert len(passes[0][-1].heavy) > 0 and taken_apart
+
+
+def test_more_heavy_keys_than_one_plan_holds_are_all_split_in_further_passes(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_HEAVY_SLOTS_PER_PASS", 3)
+    passes = watch(monkeypatch, "_compare")
+    check_words(spark, [(i, f"{prose(1, 45)} {prose(i, 5)}") for i in range(300)], shard_bytes=2_000)
+    plans = [splits for sources, *_, splits in passes if sources is passes[0][0]]
+    assert sum(len(plan.heavy) for plan in plans) > 3 == max(len(plan.heavy) for plan in plans)
 
 
 def test_a_large_group_of_near_copies_shrinks_until_it_fits_one_box(spark, monkeypatch):
-    plans, taken_apart = watch(monkeypatch, "_plan_splits"), watch(monkeypatch, "_compare_singly")
+    plans, taken_apart = watch(monkeypatch, "_plan_splits"), watch(monkeypatch, "_reduce_singly")
     text = prose(1, 400)
     check_bytes(spark, [(-i, f"{text[: 40 * i]}edit{text[40 * i :]}") for i in range(60)], shard_bytes=60_000)
     assert len(plans) > 1 and not taken_apart
@@ -93,23 +101,31 @@ def test_a_window_counts_only_whole_and_within_one_document(spark):
     check_bytes(spark, documents, 5, anchor=2)
 
 
-@settings(deadline=None)
+@settings(deadline=None, max_examples=500)
 @given(
     st.lists(st.lists(st.text("ab\0", min_size=1, max_size=25), min_size=1, max_size=3), min_size=1, max_size=4),
     st.integers(1, 12),
     st.integers(1, 5),
 )
 def test_merged_transforms_sort_the_suffixes_and_tell_their_common_prefixes(parts, depth, stride):
-    texts = [text.encode() for part in parts for text in part]
-    numbers = np.repeat(np.arange(len(parts)), list(map(len, parts)))
-    merger = Merger(Transforms.of(*arrays.flat_bytes(pa.array(texts)), numbers))
-    strings, offsets = merger.locate()
-    assert arrays.binary_array(*merger.invert(strings, offsets)).to_pylist() == texts
-
-    order, common = merger.interleave(depth, stride)
-    heads = [texts[strings[row]][offsets[row] :][:depth] for row in order]
-    assert heads == sorted(heads)
+    transforms = [Transform.of(*arrays.flat_bytes(pa.array(part)), depth) for part in parts]
+    suffixes = [[text[offset:] for text in part for offset in range(len(text) + 1)] for part in parts]
+    rows = [own[start] for own, transform in zip(suffixes, transforms) for start in transform.starts]
+
+    order, common = merge(transforms, depth, stride)
+    heads = [rows[row][:depth] for row in order]
+    assert sorted(order) == list(range(len(rows))) and heads == sorted(heads)
     for before, head, shared in zip(heads, heads[1:], common[1:]):
-        if len(before) == len(head) == depth:
+        if depth in (len(before), len(head)):
             exact = len(commonprefix([before, head]))
-            assert shared == (depth if exact == depth else exact - exact % stride)
+            assert shared == depth if exact == depth else exact - 8 < shared <= exact
+
+
+def test_a_merge_deals_only_the_rows_of_blocks_that_are_not_settled(monkeypatch):
+    texts = [[f"{prose(seed, 3_000)} {prose(0, 20)}"] for seed in (1, 2)]
+    transforms = [Transform.of(*arrays.flat_bytes(pa.array(part)), 50) for part in texts]
+    dealt, changes = [], arrays.changes
+    monkeypatch.setattr(arrays, "changes", lambda *columns: dealt.append(len(columns[0])) or changes(*columns))
+    order, common = merge(transforms, 50, stride=5)
+    assert np.count_nonzero(common == 50) >= len(prose(0, 20).encode()) - 49
+    assert dealt[0] == len(order) and dealt[-1] < len(order) / 100
