@@ -20,30 +20,39 @@ def _words(symbols: np.ndarray, beyond: int = 0) -> np.ndarray:
     return np.ndarray(len(symbols) + beyond, ">u8", padded, strides=(1,)).astype(np.uint64)
 
 
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of keys that are not negative, and whether each key in that order differs from the one before."""
+    has_room = int(keys.max()).bit_length() + len(keys).bit_length() <= 64
+    order = arrays.stable_order(keys) if has_room else np.argsort(keys)
+    return order, arrays.changes(keys.take(order))
+
+
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of the suffixes in sorted order, by doubling the compared length of those that still tie."""
-    size, depth, keys = len(symbols), _WORD, _words(symbols)
+    size, bits = len(symbols), len(symbols).bit_length()
+    depth = (64 - bits) // 8
+    keys = _words(symbols) >> 8 * (_WORD - depth)
     order, rank = np.empty(size, np.int64), np.zeros(size + 1, np.int64)
     slots = suffixes = np.arange(size)
     while len(slots):
-        by_key = np.argsort(keys)
-        suffixes, opens_tie = suffixes[by_key], arrays.changes(keys[by_key])
-        order[slots], rank[suffixes] = suffixes, np.maximum.accumulate(slots * opens_tie) + 1
-        tied = ~(opens_tie & np.roll(opens_tie, -1))
-        slots, suffixes = slots[tied], suffixes[tied]
-        keys, depth = rank[suffixes] << 32 | rank[np.minimum(suffixes + depth, size)], 2 * depth
+        by_key, opens_tie = _sorted(keys)
+        suffixes, ranks = suffixes.take(by_key), np.maximum.accumulate(slots * opens_tie) + 1
+        order[slots], rank[suffixes] = suffixes, ranks
+        tied = np.flatnonzero(~(opens_tie & np.append(opens_tie[1:], True)))
+        slots, suffixes = slots.take(tied), suffixes.take(tied)
+        keys, depth = ranks.take(tied) << bits | rank.take(suffixes + depth, mode="clip"), 2 * depth
     return order
 
 
 def _common_prefixes(symbols: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
-    """How many symbols each suffix shares with the one before: ``depth``, or else rounded down to a multiple of 8."""
-    words, common = _words(symbols, depth), np.zeros(len(starts), np.min_scalar_type(depth))
-    rows = np.arange(1, len(starts))
+    """How many symbols, up to ``depth``, each suffix shares with the one before."""
+    words, common, rows = _words(symbols, depth), np.zeros(len(starts), np.int32), np.arange(1, len(starts))
     for done in range(0, depth, _WORD):
-        size = min(_WORD, depth - done)
-        rows = rows[(words[starts[rows] + done] ^ words[starts[rows - 1] + done]) >> 8 * (_WORD - size) == 0]
-        common[rows] = done + size
-    return common
+        differing = words[done:].take(starts.take(rows)) ^ words[done:].take(starts.take(rows - 1))
+        differing.byteswap(inplace=True)
+        common[rows] = done + (np.bitwise_count(~differing & differing - 1) >> 3).astype(np.int32)
+        rows = rows[differing == 0]
+    return np.minimum(common, depth)
 
 
 @dataclass(frozen=True)
@@ -62,12 +71,21 @@ class Transform:
         return Transform(symbols[starts - 1], starts, _common_prefixes(symbols, starts, depth))
 
 
-def _look_back(symbols: np.ndarray, previous: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each row, the symbols before its suffix as one number, and the row of the suffix they start."""
-    before, rows = symbols.astype(np.int64), previous
-    for step in range(1, steps):
-        before, rows = before | symbols.take(rows).astype(np.int64) << 8 * step, previous.take(rows)
-    return before, rows
+class _Steps:
+    """The way back through the strings of some transforms, whose rows are numbered through."""
+
+    def __init__(self, transforms: Sequence[Transform]):
+        # Within a transform, the n-th suffix that starts with a symbol goes on with the n-th that follows that symbol.
+        firsts = arrays.bounds_of([len(it.symbols) for it in transforms])
+        following = [first + np.argsort(it.symbols, kind="stable") for first, it in zip(firsts, transforms)]
+        self._known = {1: np.empty(firsts[-1], np.int64)}
+        self._known[1][np.concatenate(following)] = np.arange(firsts[-1])
+
+    def back(self, steps: int) -> np.ndarray:
+        """For each row, the row of the suffix that starts so many symbols earlier."""
+        if steps not in self._known:
+            self._known[steps] = self.back(steps // 2).take(self.back(steps - steps // 2))
+        return self._known[steps]
 
 
 def merge(transforms: Sequence[Transform], depth: int, stride: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -79,42 +97,39 @@ def merge(transforms: Sequence[Transform], depth: int, stride: int | None = None
     transform's own order. The pass in which two neighbours part gives their common prefix.
 
     A block whose rows are all from one transform is *settled*: that transform knows their order and common prefixes.
-    It is dealt out once more and then skipped (Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap
-    algorithm", 2017). A pass takes ``stride`` symbols, by default all that fit in a word, so common prefixes below
-    ``depth`` may come out up to seven too short.
+    Its rows are never dealt again (Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap algorithm", 2017).
+    As a block stands for all the symbols that its rows agree in, a pass can take as many symbols as all before it, or
+    else ``stride``. A common prefix that ends within a pass is rounded down to the start of that pass.
     """
     symbols, own_common = (np.concatenate([getattr(it, name) for it in transforms]) for name in ("symbols", "common"))
     source = np.repeat(np.arange(len(transforms), dtype=np.int32), [len(it.symbols) for it in transforms])
-    size, bits = len(symbols), len(symbols).bit_length()
-    stride = stride or (63 - bits) // 8
-    # Within a transform, the n-th suffix that starts with a symbol goes on with the n-th that follows that symbol.
-    previous = np.empty(size, np.int32)
-    previous[arrays.stable_order(source << 8 | symbols)] = np.arange(size)
-    strides = [steps for steps in [depth % stride, *[stride] * (depth // stride)] if steps]
-    looks = {steps: _look_back(symbols, previous, steps) for steps in set(strides)}
-
-    order, parted_at = np.arange(size), np.full(size, -1, np.int32)
-    slots, is_open, reached = order.copy(), np.ones(size, bool), 0
-    rows, blocks = slots, np.zeros(size, np.int32)
-    for steps in strides:
-        before, longer = looks[steps]
+    size, bits, way = len(symbols), len(symbols).bit_length(), _Steps(transforms)
+    stride = stride or depth
+    steps = min((63 - bits) // 8, stride, depth)
+
+    # The pile that each row is dealt to: at first by its leading symbols, then by its block, and -1 once it is settled.
+    piles, leading = np.empty(size, np.int64), symbols.astype(np.int64)
+    for step in range(1, steps):
+        leading |= symbols.take(way.back(step)).astype(np.int64) << 8 * step
+    piles[way.back(steps)] = leading
+
+    order, common, slots, reached = np.arange(size), np.full(size, depth, np.int32), np.arange(size), 0
+    while steps and len(slots):
+        longer = way.back(steps).take(order)
+        dealt = piles.take(longer)
         # Each row's present place rides in the low bits, which makes the dealing stable and tells where it was.
-        places = np.flatnonzero(is_open.take(extended := longer.take(rows)))
-        dealt = before.take(rows.take(places)) << bits | places
+        places = np.flatnonzero(dealt >= 0)
+        dealt = dealt.take(places) << bits | places
         dealt.sort()
         places = dealt & (1 << bits) - 1
-        opens_block = arrays.changes(dealt >> bits, blocks.take(places))
-        rows, blocks = extended.take(places), np.cumsum(opens_block, dtype=np.int32)
-        order[slots], cuts = rows, slots[opens_block]
-        parted_at[cuts[parted_at.take(cuts) < 0]], reached = reached, reached + steps
+        opens_block = arrays.changes(dealt >> bits, np.cumsum(common < reached, dtype=np.int32).take(places))
+        order[slots] = rows = longer.take(places)
 
-        is_mixed = np.zeros(len(rows) + 1, bool)
+        blocks, is_mixed = np.cumsum(opens_block), np.zeros(len(rows) + 1, bool)
         is_mixed[blocks[arrays.changes(source.take(rows)) & ~opens_block]] = True
         stays_open = is_mixed.take(blocks)
-        is_open[rows[~stays_open]], slots = False, slots[stays_open]
-        if not len(slots):
-            break
-
-    common = np.where(parted_at >= 0, parted_at, own_common.take(order))
-    common[slots[parted_at.take(slots) < 0]] = depth
+        within_block = np.where(stays_open, depth, own_common.take(rows))
+        common[slots] = np.where(opens_block, np.minimum(common.take(slots), reached), within_block)
+        piles[rows], slots, reached = np.where(stays_open, blocks, -1), slots[stays_open], reached + steps
+        steps = min(reached, stride, depth - reached)
     return order, common

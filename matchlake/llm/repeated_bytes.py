@@ -57,6 +57,9 @@ class _MergedTransforms:
         return data, bounds, lambda starts, counts: arrays.excerpts(data, starts, starts + counts + self.window - 1)
 
     def compare(self, texts: pa.Array) -> Windows:
+        """Passages that several senders have shipped alike are transformed once."""
+        encoded = texts.dictionary_encode()
+        texts, passage = encoded.dictionary, as_numpy(encoded.indices)
         _, bounds, excerpts = self.read(texts)
         shards = list(arrays.blocks(np.diff(bounds), self.box_bytes // _TRANSFORMS_PER_BOX))
         transforms = [Transform.of(*arrays.flat_bytes(texts[shard]), self.window) for shard in shards]
@@ -66,12 +69,12 @@ class _MergedTransforms:
         suffixes = np.concatenate([firsts[shard.start] + it.starts for shard, it in zip(shards, transforms)])
         intervals = np.empty(len(order), np.int64)
         intervals[suffixes[order]] = np.cumsum(common < self.window)
-        counts = arrays.window_counts(bounds, self.window)
+        counts = arrays.window_counts(bounds, self.window)[passage]
 
         def texts_of(windows: np.ndarray, lengths: np.ndarray) -> list[bytes]:
-            return excerpts(arrays.ranges(bounds[:-1], counts)[windows], lengths)
+            return excerpts(arrays.ranges(bounds[passage], counts)[windows], lengths)
 
-        return Windows(counts, intervals[arrays.ranges(firsts, counts)], texts_of)
+        return Windows(counts, intervals[arrays.ranges(firsts[passage], counts)], texts_of)
 
 
 @dataclass(frozen=True)

@@ -104,8 +104,8 @@ def test_a_window_counts_only_whole_and_within_one_document(spark):
 @settings(deadline=None, max_examples=500)
 @given(
     st.lists(st.lists(st.text("ab\0", min_size=1, max_size=25), min_size=1, max_size=3), min_size=1, max_size=4),
-    st.integers(1, 12),
-    st.integers(1, 5),
+    st.integers(1, 22),
+    st.integers(1, 22),
 )
 def test_merged_transforms_sort_the_suffixes_and_tell_their_common_prefixes(parts, depth, stride):
     transforms = [Transform.of(*arrays.flat_bytes(pa.array(part)), depth) for part in parts]
@@ -118,7 +118,7 @@ def test_merged_transforms_sort_the_suffixes_and_tell_their_common_prefixes(part
     for before, head, shared in zip(heads, heads[1:], common[1:]):
         if depth in (len(before), len(head)):
             exact = len(commonprefix([before, head]))
-            assert shared == depth if exact == depth else exact - 8 < shared <= exact
+            assert shared == depth if exact == depth else exact - stride < shared <= exact
 
 
 def test_a_merge_deals_only_the_rows_of_blocks_that_are_not_settled(monkeypatch):
