@@ -12,7 +12,6 @@ from itertools import pairwise
 from urllib.parse import urlparse
 
 import numpy as np
-import pyarrow as pa
 from pyarrow import fs
 
 from matchlake.llm import arrays
@@ -28,6 +27,11 @@ def mounted_path(folder: str) -> str | None:
     return {"": os.path.abspath(folder), "file": address.path}.get(address.scheme)
 
 
+def _located(folder: str) -> tuple[fs.FileSystem, str]:
+    local = mounted_path(folder)
+    return (fs.LocalFileSystem(use_mmap=True), local) if local else fs.FileSystem.from_uri(folder)
+
+
 def write_file(folder: str, box: int, hashes: np.ndarray, columns: list[np.ndarray]) -> None:
     """Write the entries of one box. The file appears whole, and a repeated task writes the same again."""
     by_hash, hashes = arrays.sort_hashes(hashes)
@@ -36,8 +40,7 @@ def write_file(folder: str, box: int, hashes: np.ndarray, columns: list[np.ndarr
     row_numbers = np.empty(len(hashes), np.min_scalar_type(is_new.sum()))
     row_numbers[order] = np.cumsum(is_new) - 1
 
-    local = mounted_path(folder)
-    system, path = (fs.LocalFileSystem(), local) if local else fs.FileSystem.from_uri(folder)
+    system, path = _located(folder)
     system.create_dir(path)
     draft = f"{path}/{box}.{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft) as file:
@@ -47,14 +50,14 @@ def write_file(folder: str, box: int, hashes: np.ndarray, columns: list[np.ndarr
 
 
 class HashArrays:
-    """A table in a mounted folder, whose rows have ``width`` numbers."""
+    """A table whose rows have ``width`` numbers. A file is mapped, or read if it is not mounted, when first needed."""
 
-    def __init__(self, path: str, boxes: Boxes, width: int):
-        self._path, self._boxes, self._width = path, boxes, width
+    def __init__(self, folder: str, boxes: Boxes, width: int):
+        (self._system, self._path), self._boxes, self._width = _located(folder), boxes, width
         self._mapped = lru_cache(_MOST_MAPPED_FILES)(self._map)
 
     def _map(self, box: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        with pa.memory_map(f"{self._path}/{box}") as file:
+        with self._system.open_input_file(f"{self._path}/{box}") as file:
             n_hashes, n_rows = np.frombuffer(file.read_buffer(_HEADER.itemsize), _HEADER)[0].tolist()
             hashes = np.frombuffer(file.read_buffer(8 * n_hashes), "<u8")
             rows = np.frombuffer(file.read_buffer(8 * n_rows * self._width), "<f8").reshape(n_rows, self._width)

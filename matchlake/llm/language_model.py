@@ -3,25 +3,27 @@
 Tokens are a text's words with A-Z in lower case, and one end token. Spark counts the longest n-grams, and derives each
 shorter length from the one above. Every count is a sum grouped by the hash of a whole n-gram and added up before it is
 shuffled, so no frequent word or context makes a hot key. The model is a folder of sorted hash arrays that workers map
-into memory; scoring needs no shuffle, and only a few numbers per length ever leave the executors.
+into memory, whole if it fits a machine and else by ranges of hashes. Only a few numbers per length ever leave the
+executors.
 """
 
 import json
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm import arrays
 from matchlake.llm.arrays import as_numpy
 from matchlake.llm.columns import texts_of
-from matchlake.llm.hash_arrays import HashArrays, mounted_path, write_file
+from matchlake.llm.hash_arrays import write_file
+from matchlake.llm.lookups import MOST_MAPPED_BYTES, Lookup, Table, beside_tables
 from matchlake.llm.parcels import PARCELS, Boxes, each_parcel, pack, unpack, write_parcels
 from matchlake.operators.rows import total
 from matchlake.sources.files import Files
@@ -67,8 +69,12 @@ def _tokens(texts: pa.Array, lead: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return arrays.hash_each(pa.concat_arrays([marks, words.dictionary])), places, bounds
 
 
-def _ids_and_counts(vocabulary: HashArrays, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    ids, counts = vocabulary.get(arrays.hash_rows([hashes])).T
+def _vocabulary(folder: str, boxes: Boxes) -> Table:
+    return Table(folder, boxes, 2, lambda chunk, _: arrays.hash_rows([_tokens(chunk["text"], 0)[0]]))
+
+
+def _ids_and_counts(vocabulary: Lookup, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    ids, counts = vocabulary(arrays.hash_rows([hashes])).T
     return np.append(_START_ID, ids[1:]).astype(np.uint64), counts
 
 
@@ -204,21 +210,18 @@ def _store_ngrams(
     return root
 
 
-def _on_workers(rows: DataFrame, folder: str) -> Callable[[], str]:
-    """A function by which a task finds the folder. Unless it is mounted, Spark gives each executor a copy."""
-    if path := mounted_path(folder):
-        return lambda: path
-    rows.sparkSession.sparkContext.addFile(folder, recursive=True)
-    return lambda: SparkFiles.get(Path(folder).name)
-
-
 def train_language_model(
-    documents: DataFrame, folder: str, order: int = 3, box_bytes: int = arrays.CHUNK_BYTES * 3 // 4
+    documents: DataFrame,
+    folder: str,
+    order: int = 3,
+    box_bytes: int = arrays.CHUNK_BYTES * 3 // 4,
+    most_mapped_bytes: int = MOST_MAPPED_BYTES,
 ) -> None:
     """Count all n-grams of up to ``order`` tokens and store the model in a new folder that all executors can reach.
 
     Every row counts, repeated or not; a null or empty text is its end token alone. Nothing is pruned. Words and
-    n-grams are looked up by 64-bit hashes. A task adds up the n-grams of about ``box_bytes`` of text at a time.
+    n-grams are looked up by 64-bit hashes. A task adds up the n-grams of about ``box_bytes`` of text at a time. No
+    executor gets the whole vocabulary if that is larger than ``most_mapped_bytes``.
     """
     files, texts = Files(documents.sparkSession, folder), texts_of(documents).select("text")
     if order < 1:
@@ -234,11 +237,10 @@ def train_language_model(
     files.make_folder(folders[0])
     words = _store_vocabulary(texts, folders[0], word_boxes)
     id_type = np.min_scalar_type(_FIRST_WORD_ID + words["fullest"] * word_boxes.count)
-    vocabulary_path = _on_workers(texts, folders[0])
+    source, read = beside_tables(documents, [_vocabulary(folders[0], word_boxes)], most_mapped_bytes)
 
     def longest_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = HashArrays(vocabulary_path(), word_boxes, 2)
-        for chunk in arrays.text_chunks(batches):
+        for chunk, (vocabulary,) in read(batches):
             hashes, places, _ = _tokens(chunk["text"], order - 1)
             ids = _ids_and_counts(vocabulary, hashes)[0].astype(id_type)[places]
             if (ids == _UNKNOWN_ID).any():
@@ -246,66 +248,78 @@ def train_language_model(
             ends = np.flatnonzero(places)
             yield _records((ids[ends - back] for back in reversed(range(order))), count=np.ones(len(ends), np.int8))
 
-    root = _store_ngrams(texts, longest_ngrams, folders[1:], boxes[1:])
+    root = _store_ngrams(source, longest_ngrams, folders[1:], boxes[1:])
     summary = _Summary(words["tokens"], words["types"], [box.count for box in boxes], *root)
     files.create_text(f"{folder}/summary.json", json.dumps({"name": Path(folder).name, "summary": asdict(summary)}))
 
 
-class _MappedModel:
-    """A stored model as a worker sees it."""
+def _ngram_hashes(text: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the n-gram that ends at each of a text's ids."""
+    return arrays.hash_rows([np.roll(text, back) for back in reversed(range(length))])
 
-    def __init__(self, path: str):
-        stored = json.loads(Path(path, "summary.json").read_text())
-        self._summary = _Summary(**stored["summary"])
-        self._vocabulary, *self._ngrams = (
-            HashArrays(f"{path}/{stored['name']}-{length}", Boxes(count), 3 if length else 2)
-            for length, count in enumerate(self._summary.boxes)
-        )
 
-    def _probabilities(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Each token's probability, built up from an even one over the vocabulary and the unknown word."""
-        text, probability = ids[places], np.full(len(places), 1 / (self._summary.n_words + 1))
-        context_total, freed = self._summary.root_total, self._summary.root_freed
-        for length, table in enumerate(self._ngrams, 1):
-            if length == 1:
-                entries = table.get(arrays.hash_rows([ids])).take(places, axis=0)
-            else:
-                entries = table.get(arrays.hash_rows([np.roll(text, back) for back in reversed(range(length))]))
-            np.divide(entries[:, 0] + freed * probability, context_total, out=probability, where=context_total > 0)
-            context_total, freed = np.roll(entries[:, 1], 1), np.roll(entries[:, 2], 1)
-        return probability
-
-    def score(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, places, bounds = _tokens(chunk["text"], len(self._ngrams) - 1)
-        ids, counts = _ids_and_counts(self._vocabulary, hashes)
-        is_token, summary = places > 0, self._summary
-        scores = {
-            "base_score": np.log10((counts + 1) / (summary.n_tokens + summary.n_words + 1))[places],
-            "score": np.log10(self._probabilities(ids, places)),
+def _probabilities(summary: _Summary, ngrams: list[Lookup], ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Each token's probability, built up from an even one over the vocabulary and the unknown word."""
+    text, probability = ids[places], np.full(len(places), 1 / (summary.n_words + 1))
+    context_total, freed = summary.root_total, summary.root_freed
+    for length, look_up in enumerate(ngrams, 1):
+        if length == 1:
+            entries = look_up(_ngram_hashes(ids, 1)).take(places, axis=0)
+        else:
+            entries = look_up(_ngram_hashes(text, length))
+        np.divide(entries[:, 0] + freed * probability, context_total, out=probability, where=context_total > 0)
+        context_total, freed = np.roll(entries[:, 1], 1), np.roll(entries[:, 2], 1)
+    return probability
+
+
+def _score(summary: _Summary, chunk: pa.RecordBatch, vocabulary: Lookup, *ngrams: Lookup) -> pa.RecordBatch:
+    hashes, places, bounds = _tokens(chunk["text"], len(ngrams) - 1)
+    ids, counts = _ids_and_counts(vocabulary, hashes)
+    is_token = places > 0
+    scores = {
+        "base_score": np.log10((counts + 1) / (summary.n_tokens + summary.n_words + 1))[places],
+        "score": np.log10(_probabilities(summary, list(ngrams), ids, places)),
+    }
+    return pa.record_batch(
+        {
+            "doc_id": chunk["doc_id"],
+            "n_tokens": arrays.sums(is_token, bounds),
+            "n_known": arrays.sums((counts > 0)[places], bounds),
+            "train_tokens": np.full(len(chunk), summary.n_tokens),
+            **{name: np.add.reduceat(each * is_token, bounds[:-1]) for name, each in scores.items()},
         }
-        return pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "n_tokens": arrays.sums(is_token, bounds),
-                "n_known": arrays.sums((counts > 0)[places], bounds),
-                "train_tokens": np.full(len(chunk), summary.n_tokens),
-                **{name: np.add.reduceat(each * is_token, bounds[:-1]) for name, each in scores.items()},
-            }
-        )
+    )
+
+
+def _stored_model(files: Files, folder: str) -> tuple[_Summary, list[Table]]:
+    """A model's summary, and its tables: the vocabulary, and then the n-grams by length."""
+    stored = json.loads(files.read_text(f"{folder}/summary.json"))
+    summary, stem = _Summary(**stored["summary"]), f"{files.absolute(folder)}/{stored['name']}"
+    word_boxes, *ngram_boxes = map(Boxes, summary.boxes)
+
+    def wanted(length: int, chunk: pa.RecordBatch, lookups: list[Lookup]) -> np.ndarray:
+        hashes, places, _ = _tokens(chunk["text"], len(ngram_boxes) - 1)
+        ids, _ = _ids_and_counts(lookups[0], hashes)
+        return _ngram_hashes(ids if length == 1 else ids[places], length)
+
+    ngrams = [Table(f"{stem}-{n}", boxes, 3, partial(wanted, n)) for n, boxes in enumerate(ngram_boxes, 1)]
+    return summary, [_vocabulary(f"{stem}-0", word_boxes), *ngrams]
 
 
-def score_texts(documents: DataFrame, folder: str) -> DataFrame:
+def score_texts(documents: DataFrame, folder: str, most_mapped_bytes: int = MOST_MAPPED_BYTES) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score, perplexity`` for each row, by a stored model.
 
     ``score`` is the text's log10 probability, and ``base_score`` that under add-one unigram counts, for comparison.
     Words that training never saw share one place in the vocabulary. A null or empty text is its end token alone. A
     model trained on no rows gives every text the score 0. Scoring fails if a file that it needs is missing.
+    Of a model that is larger than ``most_mapped_bytes``, each task maps only its own ranges of hashes.
     """
-    model_path = _on_workers(documents, Files(documents.sparkSession, folder).absolute(folder))
+    summary, tables = _stored_model(Files(documents.sparkSession, folder), folder)
+    source, read = beside_tables(documents, tables, most_mapped_bytes)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from map(_MappedModel(model_path()).score, arrays.text_chunks(batches))
+        return (_score(summary, chunk, *lookups) for chunk, lookups in read(batches))
 
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    scored = texts_of(documents).mapInArrow(score, schema)
+    scored = source.mapInArrow(score, schema)
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))

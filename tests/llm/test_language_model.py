@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.errors import PythonException
 
-from matchlake.llm import language_model
+from matchlake.llm import lookups
 from matchlake.llm.language_model import discounts, score_texts, train_language_model
 from tests.llm.corpus import lower_words, odd_documents, prose, table
 from tests.support.compare import assert_same_rows, values_of
@@ -78,8 +78,18 @@ def test_scores_equal_the_plain_model(spark, tmp_path, several_shuffles, order,
         train_language_model(table(spark, training), folder)
 
 
+def test_a_model_too_large_to_map_gives_the_same_scores_by_ranges_of_hashes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "SHARD_BYTES", 100_000)
+    monkeypatch.delattr(lookups, "_mapped_whole")
+    documents = odd_documents() + [(99, "Words NEVER met")]
+    training, folder = documents[2:-1], str(tmp_path / "model")
+    train_language_model(table(spark, training), folder, box_bytes=100_000, most_mapped_bytes=1_000)
+    model, scores = PlainModel([text for _, text in training], 3), score_texts(table(spark, documents), folder, 1_000)
+    assert_same_rows(scores, [model.row(*row) for row in documents])
+
+
 def test_word_order_is_learnt_also_from_a_folder_that_is_not_mounted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(language_model, "mounted_path", lambda folder: None)
+    monkeypatch.setattr(lookups, "mounted_path", lambda folder: None)
     dice, phrases, folder = random.Random(4), [prose(i, 6) for i in range(30)], str(tmp_path / "distributed-model")
     texts = [" ".join(dice.choices(phrases, k=20)) for _ in range(41)]
     held_out = lower_words(texts.pop())
