@@ -29,7 +29,7 @@ def owners(bounds: np.ndarray) -> np.ndarray:
 
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Each item's sum of whole numbers or flags."""
-    return np.diff(bounds_of(values)[bounds])
+    return np.diff(bounds_of(values).take(bounds))
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -69,16 +69,21 @@ def blocks(weights: np.ndarray, size: int) -> Iterator[slice]:
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """A stable ``argsort``, several times as fast, for unsigned keys that leave room for a position in 64 bits."""
+    if (keys[1:] >= keys[:-1]).all():
+        return np.arange(len(keys))
     bits = len(keys).bit_length()
-    tagged = keys.astype(np.uint64) << bits | np.arange(len(keys), dtype=np.uint64)
+    tagged = keys.astype(np.uint64)
+    tagged <<= bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
     tagged.sort()
-    return (tagged & (1 << bits) - 1).view(np.int64)
+    tagged &= (1 << bits) - 1
+    return tagged.view(np.int64)
 
 
 def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A stable ``argsort`` of 64-bit hashes, and the hashes in that order. Their leading bits settle nearly all."""
     order = stable_order(hashes >> len(hashes).bit_length())
-    hashes = hashes[order]
+    hashes = hashes.take(order)
     if (hashes[1:] < hashes[:-1]).any():
         mended = np.argsort(hashes, kind="stable")
         return order[mended], hashes[mended]
@@ -124,8 +129,8 @@ def sort_equal_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarr
         order, hashes = sort_hashes(hash_rows(columns, seed))
         starts = changes(hashes)
         repeats = np.flatnonzero(~starts)
-        rows, neighbours = order[repeats], order[repeats - 1]
-        if all(np.array_equal(column[rows], column[neighbours]) for column in columns):
+        rows, neighbours = order.take(repeats), order.take(repeats - 1)
+        if all(np.array_equal(column.take(rows), column.take(neighbours)) for column in columns):
             return order, starts
 
 

@@ -12,6 +12,7 @@ from itertools import pairwise
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 
 from matchlake.llm import arrays
@@ -35,16 +36,18 @@ def _located(folder: str) -> tuple[fs.FileSystem, str]:
 def write_file(folder: str, box: int, hashes: np.ndarray, columns: list[np.ndarray]) -> None:
     """Write the entries of one box. The file appears whole, and a repeated task writes the same again."""
     by_hash, hashes = arrays.sort_hashes(hashes)
-    rows = np.column_stack(columns).astype("<f8")[by_hash]
-    order, is_new = arrays.sort_equal_rows(list(rows.view(np.uint64).T))
-    row_numbers = np.empty(len(hashes), np.min_scalar_type(is_new.sum()))
-    row_numbers[order] = np.cumsum(is_new) - 1
+    rows = np.column_stack(columns).astype("<f8", order="C", copy=False)
+    rows = pa.Array.from_buffers(pa.binary(8 * len(columns)), len(rows), [None, pa.py_buffer(rows.ravel())])
+    encoded = rows.dictionary_encode()
+    n_rows = len(encoded.dictionary)
+    row_numbers = arrays.as_numpy(encoded.indices).astype(np.min_scalar_type(n_rows)).take(by_hash)
+    parts = np.array([(len(hashes), n_rows)], _HEADER), hashes, arrays.flat_bytes(encoded.dictionary)[0], row_numbers
 
     system, path = _located(folder)
     system.create_dir(path)
     draft = f"{path}/{box}.{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft) as file:
-        for part in np.array([(len(hashes), is_new.sum())], _HEADER), hashes, rows[order[is_new]], row_numbers:
+        for part in parts:
             file.write(part.tobytes())
     system.move(draft, f"{path}/{box}")
 
@@ -74,5 +77,6 @@ class HashArrays:
             stored, rows, row_numbers = self._mapped(int(boxes[start]))
             if len(stored):
                 nearest = np.searchsorted(stored[:-1], wanted[start:end])
-                found[start:end] = rows[row_numbers[nearest]] * (stored[nearest] == wanted[start:end])[:, None]
+                rows.take(row_numbers.take(nearest), axis=0, out=found[start:end], mode="clip")
+                found[start + np.flatnonzero(stored.take(nearest) != wanted[start:end])] = 0
         return found.take(places, axis=0)

@@ -86,12 +86,20 @@ def _records(keys: Iterable[np.ndarray], **amounts: np.ndarray) -> pa.RecordBatc
     return pa.record_batch({f"word{i}": key for i, key in enumerate(keys)} | amounts)
 
 
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(~counts.max(initial=0)))
+
+
 def _add_up(records: pa.RecordBatch) -> pa.RecordBatch:
     keys = _keys(records)
     order, opens_group = arrays.sort_equal_rows(keys)
     bounds = np.append(np.flatnonzero(opens_group), len(order))
-    amounts = {name: arrays.sums(as_numpy(records[name])[order], bounds) for name in records.column_names[len(keys) :]}
-    return _records((key[order[opens_group]] for key in keys), **amounts)
+    amounts = {
+        name: _narrowed(arrays.sums(as_numpy(records[name]).take(order), bounds))
+        for name in records.column_names[len(keys) :]
+    }
+    firsts = order.take(bounds[:-1])
+    return _records((key.take(firsts) for key in keys), **amounts)
 
 
 def _count(source: DataFrame, extract: Callable, boxes: Boxes) -> tuple[DataFrame, dict[str, int]]:

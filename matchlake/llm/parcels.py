@@ -43,10 +43,16 @@ def pack(records: pa.Table | pa.RecordBatch) -> bytes:
 
 
 def unpack(parcels: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
-    """The records of one or more parcels. Each keeps its order, and the order of their arrival does not matter."""
+    """The records of one or more parcels. Each keeps its order, and the order of their arrival does not matter.
+
+    A sender may use the narrowest integers that hold its numbers; the widest of them is taken for all.
+    """
     options = pa.ipc.IpcReadOptions(use_threads=False)
     streams = (pa.ipc.open_stream(parcel, options=options) for parcel in sorted(parcels["parcel"].to_pylist()))
-    return pa.concat_batches([batch for stream in streams for batch in stream])
+    batches = [batch for stream in streams for batch in stream]
+    if all(batch.schema == batches[0].schema for batch in batches):
+        return pa.concat_batches(batches)
+    return pa.concat_batches(pa.concat_tables(map(pa.table, batches), promote_options="permissive").to_batches())
 
 
 def each_parcel(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
