@@ -1,8 +1,9 @@
 """Finding and masking credentials, with Spark's own functions and no shuffle.
 
-Patterns find secrets of known shapes. Those of unknown shapes show by their randomness: a window slides over every
-long run of a character class, and the run is reported if any window's Shannon entropy reaches the class's threshold
-and no entry of the allow-list explains it.
+Patterns find secrets of known shapes. Those of unknown shapes show by their randomness. In every long run of a
+character class, the stretches that the allow-list explains are blanked out. A window then slides over the rest, and the
+windows whose Shannon entropy reaches the class's threshold are merged into spans. So a key inside an address is found,
+and the words around it stay.
 """
 
 import codecs
@@ -10,12 +11,14 @@ import math
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from matchlake.llm.columns import let, texts_of, whole_text
-from matchlake.operators.rows import evaluated_once
+from matchlake.llm.columns import texts_of, whole_row, whole_text
+from matchlake.operators.rows import evaluated_once, let
 
 
 @dataclass(frozen=True)
@@ -30,7 +33,7 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An alphabet that keys are written in, and the bits per character that mark a window of it as random."""
+    """An alphabet of keys, without white space, and the bits per character that mark a window of it as random."""
 
     kind: str
     alphabet: str
@@ -56,17 +59,26 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 3.7),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 4.0),
 )
-# Strings that look random but are no secret: words in lower or camel case, upper-case constants, UUIDs, checksums
-# that name their algorithm, spelt-out alphabets and placeholders.
+# The start and the end of a segment, which is what stands between the separators of a path or a name.
+_START, _END = r"(?<![^/_-])", r"(?![^/_-])"
+# Stretches of a run that can look random but are no secret.
 ALLOW_LIST = (
-    r"^[a-z/_-]*+(?:[A-Z][a-z]{2,}+[/_-]*+)*+$",
-    r"^[A-Z/_-]+$",
-    r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
-    r"^(?:md5|sha\d+)-",
-    r"(?i)abcdefgh|01234567|example|placeholder|xxxxxx",
+    # Checksums that name their algorithm, and UUIDs.
+    rf"{_START}(?:md5|sha\d+)-.*",
+    rf"{_START}\p{{XDigit}}{{8}}(?:-\p{{XDigit}}{{4}}){{3}}-\p{{XDigit}}{{12}}{_END}",
+    # Three or more plain segments in a row, as in paths, dates and titles.
+    rf"[/_-]?{_START}(?:(?:[A-Z]?[a-z]++\d*+|[A-Z]++|\d++){_END}[/_-]*+){{3,}}+",
+    # A word in lower, upper or camel case.
+    rf"[/_-]?{_START}(?:[a-z]*+(?:[A-Z][a-z]{{2,}}+)++|[a-z]{{4,}}+|[A-Z]{{5,}}+{_END})\d{{0,4}}{_END}[/_-]?",
+    # A segment with a spelt-out alphabet or a placeholder.
+    rf"{_START}(?=[^/_-]*?(?i:abcdefgh|01234567|example|placeholder|xxxxxx))[^/_-]++",
 )
 
+_BLANK = " "
 _SUMS_PER_BLOCK = 256
+_WINDOWS_PER_BLOCK = 1024
+# Weights are kept as whole multiples of this, so that adding and taking away their terms loses nothing.
+_WEIGHT_UNIT = 2.0**-40
 
 
 def _running_totals(amounts: Column) -> Column:
@@ -91,49 +103,115 @@ def _running_totals(amounts: Column) -> Column:
     return let(let(amounts, cut), over_blocks)
 
 
-def _find(text: Column, shape: Shape, rank: int, accept: Callable[[Column], Column] | None = None) -> Column:
-    """The spans of a shape. Spark tells no positions of matches, so they are summed up from the gaps between them."""
+def _stretch(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
 
-    def span(match: Column, end: Column) -> Column:
+
+def _whole(secret: Column) -> Column:
+    return F.array(_stretch(F.lit(0), F.length(secret)))
+
+
+def _find(text: Column, shape: Shape, rank: int, stretches_of: Callable[[Column], Column]) -> Column:
+    """The spans within a shape's matches. Spark tells no positions of those, so they are summed up from the gaps."""
+
+    def spans(match: Column, end: Column) -> Column:
         secret = F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
-        found = F.struct((end - F.length(secret)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
-        return F.when((F.length(secret) >= shape.least) & (accept(secret) if accept else True), found)
+
+        def placed(offset: Column) -> Column:
+            def span(stretch: Column) -> Column:
+                first, beyond = ((offset + stretch[name]).alias(name) for name in ("start", "end"))
+                return F.struct(first, F.lit(rank).alias("rank"), beyond)
+
+            return F.transform(stretches_of(secret), span)
+
+        return F.when(F.length(secret) >= shape.least, let(end - F.length(secret), placed)).otherwise(F.array())
 
     def locate(matches: Column) -> Column:
         steps = F.zip_with(F.split(text, shape.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.filter(F.zip_with(matches, _running_totals(steps), span), lambda found: found.isNotNull())
-        return F.when(F.size(matches) > 0, spans).otherwise(F.array())
+        found = F.flatten(F.zip_with(matches, _running_totals(steps), spans))
+        return F.when(F.size(matches) > 0, found).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(shape.pattern), 0), locate)
 
 
-def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
-    """The greatest entropy, in bits per character, of any window in a string of the alphabet; null if it has none.
+def _blanked(run: Column, pattern: str) -> Column:
+    """The run with as many blanks in place of each match."""
+
+    def with_blanks(gap: Column, match: Column) -> Column:
+        return F.concat_ws("", gap, F.repeat(F.lit(_BLANK), F.length(match)))
+
+    matches = F.regexp_extract_all(run, F.lit(pattern), 0)
+    return F.array_join(F.zip_with(F.split(run, pattern), matches, with_blanks), "")
+
+
+def _slide(block: Column, kind: CharacterClass) -> Column:
+    """Where the merged random windows of a short string start and end, in turns.
 
     A window's entropy is ``log2(window) - weight / window``, where ``weight`` sums ``c * log2(c)`` over its character
-    counts. One step changes at most two counts, and the weight by their two terms.
+    counts. A step changes two counts, and the weight by their two terms. The counts are bit fields in a few 64-bit
+    words, and a character stands for the place of its field. The window starts out full of blanks.
     """
-    gains = F.lit([(c + 1) * math.log2(c + 1) - c * math.log2(c or 1) for c in range(window)])
+    window, bits = kind.window, kind.window.bit_length()
+    per_word = 63 // bits
+    places = {ord(each): 64 * (n // per_word) + bits * (n % per_word) for n, each in enumerate(_BLANK + kind.alphabet)}
+    terms = [round(count * math.log2(count or 1) / _WEIGHT_UNIT) for count in range(window + 1)]
+    gains = F.lit([more - less for less, more in pairwise(terms)])
+    heaviest = round(window * (math.log2(window) - kind.bits + 1e-9) / _WEIGHT_UNIT)
 
-    def state(counts: Column, weight: Column, least: Column) -> Column:
-        return F.struct(counts.alias("counts"), weight.alias("weight"), least.alias("least"))
+    def state(counts: Column, weight: Column, bounds: Column, reach: Column) -> Column:
+        return F.struct(counts.alias("counts"), weight.alias("weight"), bounds.alias("bounds"), reach.alias("reach"))
 
     def slide(symbols: Column) -> Column:
-        def step(before: Column, i: Column) -> Column:
-            counts, entering, leaving = before["counts"], symbols[i], F.get(symbols, i - window)
-            change = gains[counts[entering]] - F.when(i >= window, gains[counts[leaving] - 1]).otherwise(0.0)
-            weight = before["weight"] + F.when(entering == leaving, 0.0).otherwise(change)
+        def step(before: Column, end: Column) -> Column:
+            """Judge the window that stops at ``end``, and move it on by one."""
+            counts, leaving, entering, start = before["counts"], symbols[end], symbols[end + window], end - window
+
+            def count(place: Column) -> Column:
+                field = F.call_function("shiftright", counts[F.shiftright(place, 6)], place)
+                return field.bitwiseAND((1 << bits) - 1).cast("int")
+
+            def one(place: Column, word: Column) -> Column:
+                unit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+                return F.when(F.shiftright(place, 6) == word, unit).otherwise(0)
+
+            is_random = (before["weight"] <= heaviest) & (count(F.lit(0)) == 0)
+            reopened = F.concat(before["bounds"], F.array(before["reach"], start))
+            change = F.when(entering == leaving, 0).otherwise(gains[count(entering)] - gains[count(leaving) - 1])
             return state(
-                F.transform(counts, lambda c, s: c + (s == entering).cast("int") - s.eqNullSafe(leaving).cast("int")),
-                weight,
-                F.when(i >= window - 1, F.least(before["least"], weight)),
+                F.transform(counts, lambda fields, word: fields + one(entering, word) - one(leaving, word)),
+                before["weight"] + change,
+                F.when(is_random & (start > before["reach"]), reopened).otherwise(before["bounds"]),
+                F.when(is_random, end).otherwise(before["reach"]),
             )
 
-        empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(None).cast("double"))
-        return F.aggregate(F.transform(symbols, lambda _, i: i), empty, step)["least"]
+        def closed(last: Column) -> Column:
+            return F.slice(F.array_append(last["bounds"], last["reach"]), 2, F.size(last["bounds"]))
+
+        blanks = F.lit([window] + [0] * (len(kind.alphabet) // per_word)).cast("array<long>")
+        first = state(blanks, F.lit(terms[window]).cast("long"), F.array().cast("array<int>"), F.lit(-1))
+        return F.aggregate(F.sequence(F.lit(0), F.length(block)), first, step, closed)
+
+    place_of = F.from_json(F.lit(str([places.get(code, 0) for code in range(max(places) + 1)])), "array<int>")
+    padded = F.concat(F.lit(_BLANK * window), block, F.lit(_BLANK))
+    return let(F.transform(F.split(padded, ""), lambda character: place_of[F.ascii(character)]), slide)
+
+
+def random_stretches(run: Column, kind: CharacterClass) -> Column:
+    """``start, end`` of the merged windows that reach the threshold and hold no blank, in a string of the alphabet.
 
-    symbols = F.transform(F.split(candidate, ""), lambda character: F.position(character, F.lit(alphabet)) - 1)
-    return math.log2(window) - let(symbols, slide) / window
+    A long string is scanned in overlapping blocks, so time and memory stay in proportion to it.
+    """
+
+    def of_block(block: Column, number: Column) -> Column:
+        return F.transform(_slide(block, kind), lambda bound: bound + number * _WINDOWS_PER_BLOCK)
+
+    def merged(bounds: Column) -> Column:
+        starts = F.filter(bounds, lambda bound, i: (i % 2 == 0) & ((i == 0) | (bound > F.get(bounds, i - 1))))
+        ends = F.filter(bounds, lambda bound, i: (i % 2 == 1) & F.coalesce(bound < F.get(bounds, i + 1), F.lit(True)))
+        return F.zip_with(starts, ends, _stretch)
+
+    overlapping = f"(?=(.{{1,{_WINDOWS_PER_BLOCK + kind.window - 1}}})).{{1,{_WINDOWS_PER_BLOCK}}}"
+    return let(F.flatten(F.transform(F.regexp_extract_all(run, F.lit(overlapping), 1), of_block)), merged)
 
 
 def secret_spans(
@@ -144,17 +222,17 @@ def secret_spans(
 ) -> Column:
     """An array of ``kind, start, end`` in code points, end excluded, ordered by start and then by kind as given.
 
-    Matches of one kind do not overlap; those of different kinds may. The allow-list holds regular expressions. It
-    clears strings that only their entropy speaks against, never a match of a shape.
+    Matches of one kind do not overlap; those of different kinds may. The allow-list holds regular expressions that
+    are applied to each run of a class. It clears the stretches that they match, and never a match of a shape.
     """
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
 
     def random_in(kind: CharacterClass) -> Callable[[Column], Column]:
-        return lambda run: ~run.rlike(allowed) & (peak_entropy(run, kind.alphabet, kind.window) >= kind.bits - 1e-9)
+        return lambda run: random_stretches(_blanked(run, allowed), kind)
 
     def all_kinds(text: Column) -> Column:
-        searches = [(shape, None) for shape in shapes] + [(kind.shape, random_in(kind)) for kind in classes]
-        return F.concat(*(_find(text, shape, rank, accept) for rank, (shape, accept) in enumerate(searches)))
+        searches = [(shape, _whole) for shape in shapes] + [(kind.shape, random_in(kind)) for kind in classes]
+        return F.concat(*(_find(text, shape, rank, within) for rank, (shape, within) in enumerate(searches)))
 
     kinds = F.lit([search.kind for search in (*shapes, *classes)])
     return F.transform(
@@ -186,8 +264,18 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
     return F.array_join(kept, mask)
 
 
-def mask_secrets(documents: DataFrame, mask: str = "[SECRET]", **search: Sequence) -> DataFrame:
-    """All rows and columns, with the mask in place of each secret. Texts without one, and null ones, are untouched."""
-    text = whole_text()
+def mask_secrets(
+    documents: DataFrame, mask: str = "[SECRET]", length_column: str | None = None, **search: Sequence
+) -> DataFrame:
+    """All rows and columns, with the mask in place of each secret. Texts without one, and null ones, are untouched.
+
+    If the documents have an integer ``length_column``, it follows the text in the rows where it gave its length.
+    """
+    text, row = whole_text(), F.col("row")
     masked = let(secret_spans(text, **search), lambda spans: F.when(F.size(spans) > 0, _masked(text, spans, mask)))
-    return documents.withColumn("text", F.coalesce(masked, "text"))
+    changed = row.withField("text", F.coalesce("masked", row["text"]))
+    kind = documents.schema[length_column].dataType if length_column in documents.columns else None
+    if isinstance(kind, IntegralType):
+        length = F.when(row[length_column] == F.length(row["text"]), F.length("masked").try_cast(kind))
+        changed = changed.withField(length_column, F.coalesce(length, row[length_column]))
+    return documents.select(whole_row(), evaluated_once(masked.alias("masked"))).select(F.inline(F.array(changed)))

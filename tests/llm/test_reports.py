@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from matchlake.llm import queries
+from matchlake.llm.secret_scan import CHARACTER_CLASSES
 from tests.llm.corpus import words_of
 from tests.llm.test_copies import close_pairs, components, plain_fingerprint
 from tests.llm.test_language_model import PlainModel
@@ -37,11 +38,15 @@ def check(report, expected) -> None:
 
 
 def test_secret_report(spark, folder, documents):
-    def row(doc_id: int, spans: list[dict]) -> tuple:
-        counts = [sum(span["kind"] == kind for span in spans) for kind in ("assign", "access", "hex")]
-        return doc_id, *counts, sha256(",".join("{kind}:{start}:{end}".format(**span) for span in spans))
+    def listed(spans: list[dict]) -> str:
+        return ",".join("{kind}:{start}:{end}".format(**span) for span in spans)
 
-    check(queries.secret_report(spark, folder).drop("spans"), [row(i, plain_spans(text)) for i, text in documents])
+    def row(doc_id: int, text: str) -> tuple:
+        known = plain_spans(text)
+        counts = [sum(span["kind"] == kind for span in known) for kind in ("assign", "access", "hex")]
+        return doc_id, *counts, sha256(listed(known)), listed(plain_spans(text, CHARACTER_CLASSES))
+
+    check(queries.secret_report(spark, folder), [row(*document) for document in documents])
 
 
 def test_packed_pieces(spark, folder, documents, word_tokenizer):
