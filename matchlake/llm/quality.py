@@ -1,9 +1,13 @@
 """Rejecting documents that stand out from others of their language and source.
 
-What is normal differs: German words are longer than Spanish ones, and a forum on programming is full of symbols. So
-the limits on each signal are fences around the quartiles of a document's own group. The quartiles come from DDSketches
-(Masson, Rim and Lee, 2019): counts of values in buckets of equal relative width. Those merge by addition, across tasks
-and from sources to languages, so no group is ever gathered and the fences do not depend on how rows are partitioned.
+What is normal differs: German words are longer than Spanish ones, and a forum on programming is full of symbols. So the
+limits on each signal are Tukey's fences around the quartiles of a document's own group, on a logarithmic scale. Both
+where a fence lies and how wide it is come from the group's values alone.
+
+The quartiles come from DDSketches (Masson, Rim and Lee, 2019): counts of values in buckets of equal relative width.
+Those merge by addition, so no group is ever gathered and the fences do not depend on how rows are partitioned. To every
+group's sketch, its language's is added with the weight of a few documents, and to every language's that of the corpus.
+A small group thus leans on its language and a large one on itself, by the same rule.
 """
 
 import math
@@ -13,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm import arrays
@@ -25,26 +29,29 @@ from matchlake.operators.rows import stacked
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two counts. Its fences lie at least ``margin`` outside the quartiles, which may well coincide."""
+    """A ratio of two counts, taken as if the text had one more of what is counted.
+
+    Most texts have no symbol or repeated line at all. That way they still tell how rare those must be.
+    """
 
     name: str
     count: str
     per: str
-    margin: float
     two_sided: bool = False
 
-    @property
-    def value(self) -> Column:
-        return F.try_divide(self.count, self.per)
+    def value(self, deviations: float = 0.0) -> Column:
+        """The ratio, were the count greater by so many of its standard deviations as a Poisson count."""
+        count = F.col(self.count) + 1
+        return F.try_divide(count + deviations * F.sqrt(count), self.per)
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", 2.0, two_sided=True),
-    Signal("symbols", "n_symbols", "word_chars", 0.03),
-    Signal("capitals", "n_capital_words", "n_words", 0.2),
-    Signal("letterless_words", "n_letterless_words", "n_words", 0.2),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.4),
-    Signal("repeated_words", "n_repeat_words", "n_words", 0.4),
+    Signal("word_length", "word_chars", "n_words", two_sided=True),
+    Signal("symbols", "n_symbols", "word_chars"),
+    Signal("capitals", "n_capital_words", "n_words"),
+    Signal("letterless_words", "n_letterless_words", "n_words"),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines"),
+    Signal("repeated_words", "n_repeat_words", "n_words"),
 )
 
 
@@ -53,17 +60,20 @@ class Policy:
     """How documents are judged.
 
     Whatever its group, a text fails with fewer than ``least_words`` words or with more than ``most_repeated_percent``
-    of them in repeated windows. The others set the fences, ``spreads`` interquartile ranges outside the quartiles. A
-    group with fewer than ``least_group`` of them takes its language's fences, and failing that the corpus's.
-    Quartiles are off by at most ``relative_error``.
+    of them in repeated windows. The others set the fences. A signal's *spread* is the ratio of its quartiles or, where
+    those coincide, of its outer deciles, and the fences lie ``spreads`` such factors outside the quartiles. A text
+    breaches one if it is beyond it by more than ``deviations`` of its own count, as short texts vary more by chance.
+
+    A wider sketch weighs as much as ``borrowed`` documents. Quantiles are off by at most ``relative_error``.
     """
 
     least_words: int = 50
     most_repeated_percent: int = 50
     signals: Sequence[Signal] = SIGNALS
     spreads: float = 3.0
-    least_group: int = 200
-    relative_error: float = 0.005
+    deviations: float = 2.0
+    borrowed: float = 50.0
+    relative_error: float = 0.002
 
     @property
     def base_failed(self) -> Column:
@@ -127,7 +137,7 @@ def _count(texts: pa.Array) -> pa.StructArray:
 
 
 def _measured(documents: DataFrame, carried: Column) -> DataFrame:
-    """The carried column, each text's counts, and its ``groups`` from the narrowest to the whole corpus."""
+    """The carried column, each text's counts, and its ``group`` and ``language`` as keys that are never null."""
 
     @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS))
     def count(texts: pa.Array) -> pa.Array:
@@ -135,53 +145,77 @@ def _measured(documents: DataFrame, carried: Column) -> DataFrame:
         return pa.concat_arrays([_count(chunk["text"]) for chunk in chunks])
 
     lang, source = (F.col(name).cast("string") for name in ("lang", "source"))
-    groups = F.array(F.to_json(F.array(lang, source)), F.to_json(F.array(lang)), F.lit("[]"))
+    keys = F.to_json(F.array(lang, source)).alias("group"), F.to_json(F.array(lang)).alias("language")
     # Spark would copy a deterministic function into every filter on its result, and run each copy in a further worker.
     counts = count.asNondeterministic()(whole_text())
-    counted = documents.select(carried, groups.alias("groups"), counts.alias("counts"))
+    counted = documents.select(carried, *keys, counts.alias("counts"))
     return counted.select("*", "counts.*").drop("counts")
 
 
-def _sketches(measured: DataFrame, policy: Policy) -> DataFrame:
-    """``groups, signal, bucket, n`` per language and source. A bucket goes by the value that stands for it."""
+def _bucket_counts(measured: DataFrame, policy: Policy) -> DataFrame:
+    """``group, language, signal, bucket, count``. A bucket goes by the value that stands for it."""
     ratio = (1 + policy.relative_error) / (1 - policy.relative_error)
-    middle = 2 * F.pow(ratio, F.ceil(F.log("value") / math.log(ratio))) / (ratio + 1)
-    values = stacked(*({"signal": F.lit(signal.name), "value": signal.value} for signal in policy.signals))
-    members = measured.where(~policy.base_failed).select("groups", values).dropna(subset="value")
-    bucket = F.when(F.col("value") > 0, middle).otherwise(0.0).alias("bucket")
-    return write_step(members.groupBy("groups", "signal", bucket).agg(F.count("*").alias("n")))
+    bucket = 2 * F.pow(ratio, F.ceil(F.log("value") / math.log(ratio))) / (ratio + 1)
+    values = stacked(*({"signal": F.lit(signal.name), "value": signal.value()} for signal in policy.signals))
+    members = measured.where(~policy.base_failed).select("group", "language", values).dropna(subset="value")
+    return write_step(members.groupBy("group", "language", "signal", bucket.alias("bucket")).count())
+
+
+def _sketches(counts: DataFrame, *keys: str) -> DataFrame:
+    """Per signal and keys, the ``size`` and the sorted ``sketch``. The range of values bounds the number of buckets."""
+    merged = counts.groupBy("signal", *keys, "bucket").agg(F.sum("count").cast("double").alias("n"))
+    sketch = F.sort_array(F.collect_list(F.struct("bucket", "n")))
+    return merged.groupBy("signal", *keys).agg(F.sum("n").alias("size"), sketch.alias("sketch"))
+
+
+def _borrowing(own: DataFrame, wider: DataFrame, weight: float) -> DataFrame:
+    """Each sketch merged with the wider one that it is part of, scaled to the given weight."""
+    keys = wider.drop("size", "sketch").columns
+    lent = F.transform("sketch", lambda bucket: bucket.withField("n", bucket["n"] * weight / F.col("size")))
+    both = skew_join(own, wider.select(*keys, lent.alias("lent")), keys)
+    merged = {"size": F.col("size") + weight, "sketch": F.sort_array(F.concat("sketch", "lent"))}
+    return both.withColumns(merged).drop("lent")
+
+
+def _quantile(share: float) -> Column:
+    def step(before: Column, bucket: Column) -> Column:
+        reached = before["n"] >= share * F.col("size")
+        return F.when(reached, before).otherwise(bucket.withField("n", before["n"] + bucket["n"]))
+
+    return F.aggregate("sketch", F.struct(F.lit(0.0).alias("bucket"), F.lit(0.0).alias("n")), step)["bucket"]
 
 
 def _fences(measured: DataFrame, policy: Policy) -> DataFrame:
-    """``group, fences`` for each language and source that has a text to judge, with ``low, high`` per signal."""
-
-    def fence(signal: Signal) -> Column:
-        reached = (F.col("through") >= share * F.col("size") for share in (0.25, 0.75))
-        lower, upper = (F.min(F.when((F.col("signal") == signal.name) & each, F.col("bucket"))) for each in reached)
-        reach = F.greatest(policy.spreads * (upper - lower), F.lit(signal.margin))
-        low = lower - reach if signal.two_sided else F.lit(0.0)
-        return F.struct(low.alias("low"), (upper + reach).alias("high")).alias(signal.name)
-
-    sketches, sketch = _sketches(measured, policy), Window.partitionBy("group", "signal")
-    merged = sketches.withColumn("group", F.explode("groups")).groupBy("group", "signal", "bucket")
-    ranked = merged.agg(F.sum("n").alias("n")).withColumns(
-        {"through": F.sum("n").over(sketch.orderBy("bucket")), "size": F.sum("n").over(sketch)}
-    )
-    fences = F.struct(*map(fence, policy.signals)).alias("fences")
-    sketched = ranked.groupBy("group").agg(F.max("size").alias("size"), fences)
-    choices = sketches.select("groups").distinct()
-    choices = choices.select(F.col("groups")[0].alias("own"), F.posexplode("groups").alias("level", "group"))
-    trusted = sketched.where((F.col("size") >= policy.least_group) | (F.col("group") == "[]"))
-    chosen = skew_join(choices, trusted, "group").groupBy("own").agg(F.min_by("fences", "level"))
-    return write_step(chosen.toDF("group", "fences").hint("rebalance"))
+    """``group, fences`` for each language and source that has a text to judge, with ``low, high`` by signal."""
+    counts = _bucket_counts(measured, policy)
+    sketches = _sketches(counts)
+    for keys in ["language"], ["language", "group"]:
+        sketches = _borrowing(_sketches(counts, *keys), sketches, policy.borrowed)
+    lower, upper = F.col("lower"), F.col("upper")
+    spread = F.when(upper > lower, upper / lower).otherwise(_quantile(0.9) / _quantile(0.1))
+    quartiles = sketches.withColumns({"lower": _quantile(0.25), "upper": _quantile(0.75)})
+    reaching = quartiles.withColumn("reach", F.pow(spread, policy.spreads))
+    fence = F.struct((lower / F.col("reach")).alias("low"), (upper * F.col("reach")).alias("high"))
+    fences = F.map_from_entries(F.collect_list(F.struct("signal", fence)))
+    return write_step(reaching.groupBy("group").agg(fences.alias("fences")))
+
+
+def quality_fences(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """``lang, source, signal, low, high``: the limits that ``judge_quality`` applies; ``low`` only if two-sided."""
+    names = F.from_json("group", "array<string>")
+    fences = _fences(_measured(documents, F.col("doc_id")), policy).select(names[0], names[1], F.explode("fences"))
+    return fences.toDF("lang", "source", "signal", "fence").select("lang", "source", "signal", "fence.*")
 
 
 def _judged(measured: DataFrame, policy: Policy) -> DataFrame:
     def breach(signal: Signal) -> Column:
-        fence = F.col("fences")[signal.name]
-        return F.when(~signal.value.between(fence["low"], fence["high"]), signal.name)
+        # A fence is known only up to the sketch's error, and so is whether a value lies on it.
+        fence, error = F.col("fences")[signal.name], policy.relative_error
+        above = signal.value(-policy.deviations) * (1 - error) > fence["high"] * (1 + error)
+        below = signal.value(policy.deviations) * (1 + error) < fence["low"] * (1 - error)
+        return F.when(above | below if signal.two_sided else above, signal.name)
 
-    fenced = skew_join(measured.withColumn("group", F.col("groups")[0]), _fences(measured, policy), "group", "left")
+    fenced = skew_join(measured, _fences(measured, policy), "group", "left")
     breaches = F.array_compact(F.array(*map(breach, policy.signals)))
     judged = fenced.withColumns({"base_failed": policy.base_failed, "breaches": breaches})
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("breaches") == 0))

@@ -1,10 +1,15 @@
 """Counts equal plain ones, and fences follow each language and source."""
 
+import math
+import random
 from collections import Counter
+from itertools import accumulate
 
-from matchlake.llm.quality import Policy, drop_low_quality, judge_quality
+import pytest
+
+from matchlake.llm.quality import SIGNALS, Policy, Signal, drop_low_quality, judge_quality, quality_fences
 from tests.llm.corpus import odd_documents, prose, table, words_of
-from tests.support.compare import values_of
+from tests.support.compare import rows_of, values_of
 
 COLUMNS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -35,7 +40,7 @@ def test_the_same_text_passes_where_it_is_normal_and_fails_elsewhere(spark):
     rows = [(prose(i, 80), "xx", "news", True) for i in range(90)]
     rows += [(marked_up(i), "xx", "forum", True) for i in range(20)]
     rows += [(marked_up(i), None, None, True) for i in range(20)]
-    rows += [(prose(i, 80), "yy", "news", True) for i in range(60)]
+    rows += [(prose(i, 80), "yy", "news", True) for i in range(160)]
     rows += [
         (marked_up(0), "xx", "news", False),
         (prose(0, 80).upper(), "xx", "news", False),
@@ -44,7 +49,7 @@ def test_the_same_text_passes_where_it_is_normal_and_fails_elsewhere(spark):
         (marked_up(0), "rare language", "forum", False),
     ]
     texts, langs, sources, verdicts = zip(*rows)
-    documents, policy = table(spark, enumerate(texts), lang=langs, source=sources), Policy(least_group=20)
+    documents, policy = table(spark, enumerate(texts), lang=langs, source=sources), Policy(borrowed=20)
     judged = judge_quality(documents, policy).orderBy("doc_id").collect()
     assert tuple(row.kept for row in judged) == verdicts
     assert [row.breaches for row in judged[-5:-3]] == [["symbols"], ["capitals"]]
@@ -53,6 +58,63 @@ def test_the_same_text_passes_where_it_is_normal_and_fails_elsewhere(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [row.doc_id for row in judged if row.kept]
 
 
+def ratio(row: dict, signal: Signal, deviations: float = 0.0) -> float:
+    return (row[signal.count] + 1 + deviations * math.sqrt(row[signal.count] + 1)) / row[signal.per]
+
+
+def exact_fence(rows: list[dict], lang: str, source: str, signal: Signal, policy: Policy) -> tuple[float, float]:
+    """From the values themselves, each weighed by how much of it reaches the group."""
+    weights = Counter()
+    for wanted in {}, {"lang": lang}, {"lang": lang, "source": source}:
+        weights = Counter({value: n * policy.borrowed / weights.total() for value, n in weights.items()})
+        weights.update(ratio(row, signal) for row in rows if wanted.items() <= row.items())
+    through = list(zip(sorted(weights), accumulate(weights[value] for value in sorted(weights))))
+    first, lower, upper, ninth = (
+        next(value for value, n in through if n >= share * through[-1][1]) for share in (0.1, 0.25, 0.75, 0.9)
+    )
+    reach = (upper / lower if upper > lower else ninth / first) ** policy.spreads
+    return lower / reach, upper * reach
+
+
+def test_fences_and_verdicts_equal_those_from_exact_quantiles_at_every_group_size(spark):
+    dice, policy = random.Random(7), Policy(spreads=1.0, deviations=0.5, borrowed=7.3)
+    sizes = {("xx", "news"): 210, ("xx", "forum"): 90, ("xx", None): 3, ("yy", "news"): 30, (None, "lone"): 1}
+    groups = [group for group, size in sizes.items() for _ in range(size)]
+    marks = [int(dice.lognormvariate(3 if source == "forum" else 0, 1)) for _, source in groups]
+    texts = [prose(i, dice.randint(50, 300)).replace(" ", " # ", n) for i, n in enumerate(marks)]
+    documents = table(spark, enumerate(texts), **dict(zip(("lang", "source"), zip(*groups))))
+    judged = rows_of(judge_quality(documents, policy))
+    rows = [row | dict(zip(("lang", "source"), groups[row["doc_id"]])) for row in judged if not row["base_failed"]]
+
+    error = (3 + 2 * policy.spreads) * policy.relative_error
+    exact = {(*group, it.name): exact_fence(rows, *group, it, policy) for group in sizes for it in SIGNALS}
+    fences = {row[:3]: row[3:] for row in values_of(quality_fences(documents, policy))}
+    assert fences == {key: pytest.approx(fence, rel=error) for key, fence in exact.items()}
+    assert fences["xx", "forum", "symbols"][1] > 5 * fences["xx", "news", "symbols"][1]
+
+    def is_within(row: dict, slack: float) -> bool:
+        limits = [(signal, *exact[row["lang"], row["source"], signal.name]) for signal in SIGNALS]
+        return all(
+            ratio(row, it, -policy.deviations) <= high * slack
+            and ratio(row, it, policy.deviations) >= it.two_sided * low / slack
+            for it, low, high in limits
+        )
+
+    clear = [row for row in rows if is_within(row, 1 - error) == is_within(row, 1 + error)]
+    assert [row["kept"] for row in clear] == [is_within(row, 1) for row in clear]
+    assert len(clear) > 0.95 * len(rows) and sum(not row["kept"] for row in clear) > 3
+
+
+def test_a_value_on_its_fence_is_kept_and_deciles_stand_in_for_equal_quartiles(spark):
+    capitals = {"alike": [3] * 19 + [4], "tailed": [3] * 16 + [7] * 2 + [8, 30]}
+    rows = [(source, n) for source, counts in capitals.items() for n in counts]
+    texts = ["".join(f"W{word} " for word in range(n)) + prose(0, 80 - n) for _, n in rows]
+    documents = table(spark, enumerate(texts), source=[source for source, _ in rows])
+    policy = Policy(signals=[Signal("capitals", "n_capital_words", "n_words")], spreads=1, deviations=0, borrowed=0)
+    rejected = judge_quality(documents, policy).where("NOT kept")
+    assert sorted(rows[row.doc_id] for row in rejected.collect()) == [("alike", 4), ("tailed", 8), ("tailed", 30)]
+
+
 def test_the_filter_counts_each_text_once_for_its_verdict(spark, capsys):
     drop_low_quality(table(spark, odd_documents()[:8])).explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
