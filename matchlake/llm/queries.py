@@ -166,12 +166,12 @@ def near_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by rule or else by a classifier that the crawl itself has taught.
 
-    The pages' own text gives the word counts, and hosts that spell an unwanted word are the examples to block.
+    The pages' own text gives the word counts, and tells which sites are examples to block and which to allow.
     """
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    lexicon = urls.count_words(pages.select(urls.visible_text().alias("text")), urls.UNWANTED_WORDS)
+    lexicon = urls.count_words(pages.select(urls.visible_text().alias("text")))
     segmented = urls.segment_hosts(pages.select(urls.host_and_path()), lexicon)
-    classifier = urls.train_classifier(urls.label_by_words(pages, segmented), segmented)
+    classifier = urls.train_classifier(urls.label_by_text(pages), segmented)
     return urls.judge_urls(pages, segmented, classifier, URL_RULES)
 
 

@@ -3,10 +3,15 @@
 Hand-written rules come first. Other addresses are scored by multinomial naive Bayes over the words of host and path.
 Host names run words together, so they are first split into the likeliest words under a unigram model. Word counts and
 the classifier's weights are tables that are joined, never collected, and each distinct name is handled once.
+
+The classifier learns from any table of labelled addresses. Where there is none, the fetched pages give one: a site is
+labelled by what it says, not by what it is called. Which names go with such sites is then learnt, and carries over to
+addresses that have not been fetched.
 """
 
 import math
 import string
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -16,10 +21,10 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.columns import whole_row, whole_text, write_step
 from matchlake.operators.joins import skew_join
-from matchlake.operators.rows import total
-from matchlake.sources.scratch import materialize_measured, small_table
+from matchlake.operators.rows import let, total
+from matchlake.sources.scratch import materialize_measured
 
-# Words that mark a host as one for adult content, gambling, drugs or spam.
+# Words whose frequent use marks a site as one for adult content, gambling, drugs or spam.
 UNWANTED_WORDS = (
     "adult",
     "escort",
@@ -39,7 +44,11 @@ UNWANTED_WORDS = (
     "warez",
 )
 
-_LONGEST_WORD = 24
+UNWANTED_SHARE = 0.001
+
+# Words are looked up by their first letters, so that a name need not list its longer substrings.
+_STEM_LETTERS = 12
+_EXACT = "decimal(18, 12)"
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
 
 
@@ -96,28 +105,30 @@ def visible_text(html: str = "html") -> Column:
     return F.regexp_replace(whole_text(html), _MARKUP, " ")
 
 
-def count_words(texts: DataFrame, known_words: Sequence[str] = ()) -> Lexicon:
-    """The runs of letters in every ``text``, in lower case. Each of the ``known_words`` counts once more."""
-    known = small_table(texts.sparkSession, [(word,) for word in known_words], "word string")
-    words = texts.select(F.explode(_letter_runs(whole_text())).alias("word")).unionByName(known)
+def count_words(texts: DataFrame) -> Lexicon:
+    """The runs of letters in every ``text``, in lower case."""
+    words = texts.select(F.explode(_letter_runs(whole_text())).alias("word"))
     counts, sums = materialize_measured(words.groupBy("word").agg(F.count("*").alias("n")), n_words=total("n"))
     return Lexicon(counts, sums["n_words"])
 
 
 def likeliest_words(name: str, counts: dict[str, int], n_words: int) -> list[str]:
-    """Split a name by Viterbi's algorithm into words of at most 24 letters; of equal splits the longer last word wins.
+    """Split a name by Viterbi's algorithm, given the counts of the words in it. In a tie, the longer last word wins.
 
     An unknown word is as likely as one seen once, and ten times less so for each letter (Norvig, "Natural language
-    corpus data", 2009).
+    corpus data", 2009). The best start for one is thus the same for all ends, and is carried along.
     """
-    per_word = math.log10(n_words + 1)
-    best = [(0.0, 0)]
+    per_word, known = math.log10(n_words + 1), defaultdict(list)
+    for word, count in counts.items():
+        start = name.find(word)
+        while start >= 0:
+            known[start + len(word)].append((start, per_word - math.log10(count)))
+            start = name.find(word, start + 1)
+    best, unknown = [(0.0, 0)], (per_word, 0)
     for end in range(1, len(name) + 1):
-        options = []
-        for start in range(max(0, end - _LONGEST_WORD), end):
-            count = counts.get(name[start:end])
-            options.append((best[start][0] + per_word + (-math.log10(count) if count else end - start), start))
-        best.append(min(options))
+        unknown = (unknown[0] + 1, unknown[1])
+        best.append(min([unknown, *((best[start][0] + cost, start) for start, cost in known[end])]))
+        unknown = min(unknown, (best[end][0] + per_word, end))
     words, end = [], len(name)
     while end:
         words.append(name[best[end][1] : end])
@@ -125,17 +136,26 @@ def likeliest_words(name: str, counts: dict[str, int], n_words: int) -> list[str
     return words[::-1]
 
 
+def _words_within(names: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``name_id, known``: the ``word, n`` of all words, however long, that a name holds."""
+    tails = F.regexp_extract_all("name", F.lit(rf"(?=(.{{1,{_STEM_LETTERS}}}))."), 1)
+    tails = names.select("name_id", F.explode(F.array_distinct(tails)).alias("tail"))
+    sized = tails.withColumn("size", F.explode(F.sequence(F.lit(1), F.length("tail"))))
+    stems = sized.select("name_id", F.left("tail", "size").alias("stem"))
+    by_stem = lexicon.counts.withColumn("stem", F.left("word", F.lit(_STEM_LETTERS)))
+    is_whole = F.col("stem") == F.col("word")
+    short = skew_join(stems, by_stem.where(is_whole), "stem")
+    long = skew_join(stems.where(F.length("stem") == _STEM_LETTERS), by_stem.where(~is_whole), "stem")
+    long = skew_join(long, names, "name_id").where(F.contains("name", "word")).drop("name")
+    return short.unionByName(long).groupBy("name_id").agg(F.collect_set(F.struct("word", "n")).alias("known"))
+
+
 def segment_hosts(hosts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``host, words`` for each distinct ``host`` that has a letter. A run of letters meets only its own substrings."""
+    """``host, words`` for each distinct ``host`` that has a letter. A run of letters meets only the words in it."""
     hosts = write_step(hosts.select("host").distinct().withColumn("host_id", _id_of("host")))
     runs = hosts.select("host_id", F.posexplode(_letter_runs("host")).alias("place", "name"))
     names = runs.select("name", _id_of("name").alias("name_id")).distinct()
-    tails = F.regexp_extract_all("name", F.lit(rf"(?=(.{{1,{_LONGEST_WORD}}}))."), 1)
-    tails = names.select("name_id", F.explode(tails).alias("tail"))
-    sized = tails.withColumn("size", F.explode(F.sequence(F.lit(1), F.length("tail"))))
-    substrings = sized.select("name_id", F.left("tail", "size").alias("word"))
-    found = skew_join(substrings, lexicon.counts, "word").groupBy("name_id")
-    found = found.agg(F.collect_set(F.struct("word", "n")).alias("known"))
+    found = _words_within(names, lexicon)
     n_words = lexicon.n_words
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,11 +172,22 @@ def segment_hosts(hosts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return write_step(hosts.join(worded, "host_id").select("host", "words"))
 
 
-def label_by_words(pages: DataFrame, segmented: DataFrame, unwanted: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
-    """``url, blocked`` to learn from where no labels exist: blocked if a whole word of the host is an unwanted one."""
-    marked = segmented.where(F.arrays_overlap("words", F.lit(list(unwanted)).cast("array<string>")))
-    labelled = skew_join(pages.select("url", *host_and_path()), marked, "host", "left")
-    return labelled.select("url", F.isnotnull("words").alias("blocked"))
+def label_by_text(
+    pages: DataFrame, unwanted: Sequence[str] = UNWANTED_WORDS, share: float = UNWANTED_SHARE
+) -> DataFrame:
+    """``url, blocked`` for each row ``url, html``, by the visible text of all pages of its host.
+
+    A host is blocked if the ``unwanted`` words make up at least that share of its pages' words on average. The label of
+    one whose pages have no words, as when they were never fetched, is null.
+    """
+
+    def unwanted_share(words: Column) -> Column:
+        return F.try_divide(F.size(F.filter(words, lambda word: word.isin(list(unwanted)))), F.size(words))
+
+    read = pages.select(*host_and_path(), let(_letter_runs(visible_text()), unwanted_share).alias("share"))
+    # Shares are added as decimals, so in any order alike.
+    sites = write_step(read.groupBy("host").agg((F.avg(F.col("share").cast(_EXACT)) >= share).alias("blocked")))
+    return skew_join(pages.select("url", *host_and_path()), sites, "host").select("url", "blocked")
 
 
 def train_classifier(examples: DataFrame, segmented: DataFrame, smoothing: float = 0.1) -> Classifier:
@@ -192,7 +223,7 @@ def _evidence(worded: DataFrame, key: str, field: str, classifier: Classifier) -
     """For each row's key, the summed weights of its ``words``. They are added as decimals, so in any order alike."""
     weights = classifier.weights.where(F.col("field") == field)
     weighed = skew_join(worded.select(key, F.explode("words").alias("word")), weights, "word")
-    return weighed.groupBy(key).agg(F.sum(F.col("weight").cast("decimal(18, 12)")).alias(f"{field}_evidence"))
+    return weighed.groupBy(key).agg(F.sum(F.col("weight").cast(_EXACT)).alias(f"{field}_evidence"))
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:

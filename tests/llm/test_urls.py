@@ -2,6 +2,9 @@
 
 import math
 import random
+import re
+from collections import Counter
+from functools import cache
 from itertools import combinations, pairwise
 
 import pytest
@@ -9,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from matchlake.llm import urls
-from matchlake.llm.queries import URL_RULES
+from matchlake.llm.queries import URL_RULES, url_verdicts
 from tests.llm.corpus import table
 from tests.support.compare import values_of
 
@@ -17,6 +20,7 @@ from tests.support.compare import values_of
 HARMLESS = "garden river school library recipe museum weather history essex".split()
 SHADY = "casino poker bonus lucky spins cheap pills".split()
 NEUTRAL = "online best world daily the".split()
+LONG_WORD = "gardenriverlandschaftsschutzgebietsverordnung"
 
 
 def pages_of(spark, addresses):
@@ -24,8 +28,8 @@ def pages_of(spark, addresses):
 
 
 def segment(pages):
-    texts = table(pages.sparkSession, [(0, " ".join(HARMLESS + SHADY + NEUTRAL * 9)), (1, None)])
-    return urls.segment_hosts(pages.select(urls.host_and_path()), urls.count_words(texts, ["sex"]))
+    texts = table(pages.sparkSession, [(0, " ".join(HARMLESS + SHADY + NEUTRAL * 9 + ["sex", LONG_WORD])), (1, None)])
+    return urls.segment_hosts(pages.select(urls.host_and_path()), urls.count_words(texts))
 
 
 @given(st.text("ab", min_size=1, max_size=8), st.dictionaries(st.text("ab", min_size=1), st.integers(1, 99)))
@@ -39,14 +43,82 @@ def test_viterbi_finds_the_best_of_all_splits(name, counts):
     assert "".join(found) == name and math.isclose(likelihood(found), best)
 
 
-def test_only_whole_words_of_a_host_label_it(spark):
-    pages = pages_of(spark, ["http://TheEssexLibrary.test/", "http://bestsex24-onlinezq.test"])
-    segmented = segment(pages)
-    assert values_of(segmented, "words") == [
+def test_hosts_are_split_into_words_of_any_length(spark):
+    hosts = ["TheEssexLibrary.test/", "bestsex24-onlinezq.test", f"daily{LONG_WORD}world", LONG_WORD[:-1]]
+    assert values_of(segment(pages_of(spark, [f"http://{host}" for host in hosts])), "words") == [
         (["best", "sex", "online", "zq", "test"],),
+        (["daily", LONG_WORD, "world"],),
+        (["garden", "river", LONG_WORD[11:-1]],),
         (["the", "essex", "library", "test"],),
     ]
-    assert [blocked for _, blocked in values_of(urls.label_by_words(pages, segmented, ["sex"]))] == [False, True]
+
+
+def test_a_host_is_labelled_by_what_its_pages_say_and_not_by_its_name(spark):
+    pages = {
+        "x://garden/1": ("<p>Poker and more</p>", True),
+        "x://garden/2": (None, True),
+        "x://casino/": ("<a href=casino>threads of oilspills</a><script>poker</script>", False),
+        "x://news/": ("casino " + "word " * 2_000, False),
+        "x://poker/": ("<br>", None),
+    }
+    fetched = table(spark, enumerate(pages), url=list(pages), html=[html for html, _ in pages.values()])
+    assert dict(values_of(urls.label_by_text(fetched))) == {url: label for url, (_, label) in pages.items()}
+
+
+def plain_scores(pages: list[tuple[str, str | None]]) -> list[float]:
+    """Every step of the query, for pages with one host each, a path of one word, and html without markup."""
+    counts = Counter(word for _, html in pages for word in (html or "").split())
+
+    @cache
+    def split(name: str) -> tuple[float, tuple[str, ...]]:
+        options = [(split(name[:cut]), name[cut:]) for cut in range(len(name))]
+        likelihoods = [
+            (before * counts.get(word, 10.0 ** -len(word)) / (n_words + 1), (*words, word))
+            for (before, words), word in options
+        ]
+        return max(likelihoods, default=(1.0, ()))
+
+    def features(url: str) -> list[tuple[str, str]]:
+        *names, path = re.findall("[a-z]+", url.partition("://")[2])
+        return [("host", word) for name in names for word in split(name)[1]] + [("path", path)]
+
+    n_words, sites, seen = counts.total(), Counter(), {True: Counter(), False: Counter()}
+    for url, html in pages:
+        if html:
+            blocked = not set(html.split()).isdisjoint(urls.UNWANTED_WORDS)
+            sites[blocked] += 1
+            seen[blocked].update(features(url))
+    known = seen[True] | seen[False]
+
+    def log_chance(url: str, label: bool) -> float:
+        total = seen[label].total() + 0.1 * len(known)
+        likelihoods = [(seen[label][feature] + 0.1) / total for feature in features(url) if feature in known]
+        return math.log(sites[label] * math.prod(likelihoods))
+
+    return [log_chance(url, True) - log_chance(url, False) for url, _ in pages]
+
+
+def test_the_query_learns_names_that_no_word_list_has(spark, tmp_path):
+    dice, truth = random.Random(8), {}
+    shady = "bonus lucky spins roulette gambling wager".split()
+    harmless = [*HARMLESS, "threads", "oilspills"]
+    while len(truth) < 600:
+        blocked = dice.random() < 0.3
+        words = [*dice.sample(shady if blocked else harmless, 2), dice.choice([*NEUTRAL, "qzx"])]
+        name = "".join(dice.sample(words, 3))
+        truth[f"https://{name}.test/{('home', 'news')[len(name) % 2]}"] = blocked
+    everyday = shady + harmless + NEUTRAL
+    texts = [" ".join(dice.choices(everyday + ["casino", "poker"] * 5 * bad, k=40)) for bad in truth.values()]
+    pages = list(zip(truth, texts[:300] + [None] * 300))
+    rows = [(number, *page) for number, page in enumerate(pages)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+
+    judged = url_verdicts(spark, str(tmp_path)).orderBy("page_id").collect()
+    assert [row.score for row in judged] == pytest.approx(plain_scores(pages))
+    unfetched = list(zip(judged, truth.values()))[300:]
+    assert sum((row.verdict == "block") == blocked for row, blocked in unfetched) >= 297
+    by_word_list = [any(word in row.host for word in urls.UNWANTED_WORDS) == blocked for row, blocked in unfetched]
+    assert sum(by_word_list) < 210
 
 
 def test_scores_are_the_log_odds_of_naive_bayes(spark):
@@ -92,6 +164,6 @@ def test_the_longest_fitting_rule_decides(spark):
     pages = pages_of(spark, expected)
     pages = pages.union(pages)
     segmented = segment(pages)
-    classifier = urls.train_classifier(urls.label_by_words(pages, segmented), segmented)
+    classifier = urls.train_classifier(urls.label_by_text(pages.withColumnRenamed("lang", "html")), segmented)
     judged = urls.judge_urls(pages, segmented, classifier, URL_RULES).drop("score")
     assert values_of(judged) == sorted([(i, *row) for i, row in enumerate(expected.values())] * 2, key=repr)
