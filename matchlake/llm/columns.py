@@ -1,12 +1,13 @@
 """Column expressions and intermediate tables that the text operators share."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.sources.scratch import materialize
+from matchlake.operators.joins import skew_join
+from matchlake.sources.scratch import materialize, observed
 
 WHITE_SPACE = " \t\n\v\f\r"
 
@@ -29,9 +30,10 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
-def id_order() -> list[Column]:
-    """Fields for a struct that sorts by ``doc_id``, with null last."""
-    return [F.isnull("doc_id").alias("no_id"), F.col("doc_id").cast("long").alias("doc_id")]
+def identity() -> Column:
+    """Tells rows apart, and ranks them, by ``doc_id`` with null last, and then by text."""
+    doc_id, text_hash = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")
+    return F.struct(F.isnull("doc_id").alias("no_id"), doc_id, text_hash).alias("identity")
 
 
 def whole_row() -> Column:
@@ -39,20 +41,6 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def first_rows(rows: DataFrame, key: str, *order: str) -> DataFrame:
-    """The first of the rows with each key; the document's columns other than its text settle ties.
-
-    Spark keeps one row per key and task before it shuffles, so a hot key does not swamp a task.
-    """
-    ranking = Window.partitionBy(key).orderBy(*order, F.to_json(F.col("row").dropFields("text")))
-    return rows.withColumn("place", F.row_number().over(ranking)).where(F.col("place") == 1).drop("place")
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Spark would compute it anew wherever a lambda mentions it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def write_step(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write the rows to the shared folder under the ``STEP_SETTINGS``, and leave the session's own as they were."""
     settings = rows.sparkSession.conf
@@ -61,3 +49,22 @@ def write_step(rows: DataFrame, options: Mapping[str, str] | None = None) -> Dat
             restore.callback(settings.set, key, settings.get(key))
             settings.set(key, value)
         return materialize(rows, options=options)
+
+
+def drop_losers(documents: DataFrame, losers: DataFrame) -> DataFrame:
+    """The documents without those whose ``identity`` the losers list. Where it is listed as ``tied``, one row stays.
+
+    The list is written first, so Spark broadcasts it if it is small enough, and no text moves. Otherwise the texts are
+    shuffled once. Ties are settled by the columns other than the text, with one row per identity leaving each task.
+    """
+    key = ["no_id", "doc_id", "text_hash"]
+    losers = losers.select("identity.*", "tied").fillna({"doc_id": 0}).groupBy(key).agg(F.max("tied").alias("tied"))
+    losers, found = observed(losers, ties=F.count_if("tied"))
+    losers = write_step(losers)
+    rows = documents.select(whole_row(), identity()).select("row", "identity.*").fillna({"doc_id": 0})
+    kept = skew_join(rows, losers, key, "anti")
+    if found.get["ties"]:
+        place = F.row_number().over(Window.partitionBy(key).orderBy(F.to_json(F.col("row").dropFields("text"))))
+        contenders = skew_join(rows, write_step(losers.where("tied")), key, "semi").withColumn("place", place)
+        kept = kept.unionByName(contenders.where(F.col("place") == 1).drop("place"))
+    return kept.select("row.*")

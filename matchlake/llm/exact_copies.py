@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.llm.columns import WHITE_SPACE, first_rows, id_order, whole_row, whole_text, write_step
+from matchlake.llm.columns import WHITE_SPACE, drop_losers, identity, whole_text, write_step
 from matchlake.operators.joins import skew_join
 
 COUNTERS = 4096
@@ -22,14 +22,13 @@ def _digest() -> Column:
     return F.unhex(F.sha2(squeezed, 256)).alias("digest")
 
 
-def _claim(*tie_breakers: Column) -> Column:
-    """Of equal texts the least claim wins: most code points, then smallest id."""
-    return F.struct((-F.length(whole_text())).alias("shortness"), *id_order(), *tie_breakers).alias("claim")
-
-
 def _claims(documents: DataFrame) -> DataFrame:
-    """``digest, claim`` per row. A serial number tells repeated rows apart; once written, no retry changes it."""
-    return write_step(documents.select(_digest(), _claim(F.monotonically_increasing_id().alias("serial"))))
+    """``digest, claim`` per row. Of equal texts the least claim wins: most code points, then smallest id.
+
+    A serial number tells repeated rows apart; once written, no retry changes it.
+    """
+    shortness, serial = (-F.length(whole_text())).alias("shortness"), F.monotonically_increasing_id().alias("serial")
+    return write_step(documents.select(_digest(), F.struct(shortness, identity(), serial).alias("claim")))
 
 
 def frequent_candidates(items: DataFrame, n_rows: int, counters: int) -> DataFrame:
@@ -64,25 +63,26 @@ def _frequent_winners(claims: DataFrame, counters: int) -> DataFrame:
     return F.broadcast(write_step(counted.where(F.col("group_size") > max(1, n_rows // (counters + 1)))))
 
 
+def _judged(documents: DataFrame, counters: int) -> DataFrame:
+    """Each row's ``digest, claim``, its group's ``winner, group_size``, and whether it is ``kept``."""
+    claims = _claims(documents)
+    frequent = _frequent_winners(claims, counters)
+    rare = claims.join(frequent, "digest", "anti")
+    judged = claims.join(frequent, "digest").unionByName(skew_join(rare, _winners(rare), "digest"))
+    return judged.withColumn("kept", F.col("claim.serial") == F.col("winner.serial"))
+
+
 def find_exact_copies(documents: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, digest`` for each row; ``digest`` is that of the text without white space.
 
     Of equal texts exactly one row is kept: the one with the most code points, then the smallest id, and any one of
     rows that agree in both. Null, empty and blank texts are all equal.
     """
-    claims = _claims(documents)
-    frequent = _frequent_winners(claims, counters)
-    rare = claims.join(frequent, "digest", "anti")
-    judged = claims.join(frequent, "digest").unionByName(skew_join(rare, _winners(rare), "digest"))
-    kept = F.col("claim.serial") == F.col("winner.serial")
-    return judged.select(
-        "claim.doc_id", F.col("winner.doc_id").alias("keep_id"), "group_size", kept.alias("kept"), "digest"
-    )
+    keep_id = F.col("winner.identity.doc_id").alias("keep_id")
+    return _judged(documents, counters).select("claim.identity.doc_id", keep_id, "group_size", "kept", "digest")
 
 
 def drop_exact_copies(documents: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """One row of each group of equal texts, chosen as by ``find_exact_copies``, with all its columns."""
-    frequent = _frequent_winners(_claims(documents), counters)
-    rows = documents.select(whole_row(), _digest(), _claim()).join(frequent, "digest", "left")
-    contenders = rows.where(F.isnull("winner") | (F.col("claim") == F.col("winner").dropFields("serial")))
-    return first_rows(contenders, "digest", "claim").select("row.*")
+    tied = (F.col("claim.identity") == F.col("winner.identity")).alias("tied")
+    return drop_losers(documents, _judged(documents, counters).where(~F.col("kept")).select("claim.identity", tied))

@@ -12,12 +12,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm import arrays, golay
 from matchlake.llm.arrays import as_numpy
-from matchlake.llm.columns import first_rows, id_order, whole_row, whole_text, write_step
+from matchlake.llm.columns import drop_losers, identity, whole_text, write_step
 from matchlake.operators.graphs import connected_components, merge_sets
 from matchlake.operators.joins import shuffle_widely, skew_join
 
@@ -46,18 +46,13 @@ def simhashes(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return np.packbits(2 * np.hstack(votes) > counts[:, None], axis=1, bitorder="little").view("<i8").ravel()
 
 
-def _identity() -> Column:
-    """Tells rows apart, and ranks them, by id and then by text."""
-    return F.struct(*id_order(), F.xxhash64(whole_text()).alias("text_hash")).alias("identity")
-
-
 def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.text_chunks(batches, arrays.CHUNK_BYTES // 8):
             fingerprints = simhashes(chunk["text"], shingle_words)
             yield pa.record_batch({"identity": chunk["identity"], "fingerprint": fingerprints})
 
-    texts = documents.select(_identity(), whole_text().alias("text"))
+    texts = documents.select(identity(), whole_text().alias("text"))
     return write_step(texts.mapInArrow(fingerprint, texts.select("identity").schema.add("fingerprint", "long")))
 
 
@@ -152,6 +147,7 @@ def drop_near_copies(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = golay.MOST_BITS
 ) -> DataFrame:
     """Exactly one row of each group that ``find_near_copies`` finds, one with the smallest id, with all its columns."""
-    leaders = _leaders(_fingerprinted(documents, shingle_words), most_bits).select(F.col("leader").alias("identity"))
-    rows = first_rows(documents.select(whole_row(), _identity()), "identity")
-    return rows.join(leaders.distinct(), "identity", "semi").select("row.*")
+    fingerprinted = _fingerprinted(documents, shingle_words)
+    grouped = skew_join(fingerprinted, _leaders(fingerprinted, most_bits), "fingerprint")
+    alike = grouped.groupBy("identity", (F.col("identity") == F.col("leader")).alias("tied")).count()
+    return drop_losers(documents, alike.where(~F.col("tied") | (F.col("count") > 1)))

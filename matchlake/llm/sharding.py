@@ -19,7 +19,8 @@ from math import inf
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlake.llm.columns import let, whole_row
+from matchlake.llm.columns import whole_row
+from matchlake.operators.rows import let
 
 STRETCH_ROWS = 50_000
 

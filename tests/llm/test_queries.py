@@ -13,6 +13,7 @@ import corpus_pipeline
 from matchlake.llm import queries
 from matchlake.llm.columns import write_step
 from matchlake.llm.exact_copies import drop_exact_copies
+from matchlake.llm.near_copies import drop_near_copies
 from matchlake.llm.secret_scan import mask_secrets
 from tests.llm.corpus import odd_documents, prose, table
 from tests.support.compare import assert_same_rows, values_of
@@ -108,6 +109,20 @@ def test_secret_scans_and_exact_copies_need_no_python(spark, odd_folder, capsys)
     assert not re.search("Python|Arrow", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize("drop_copies", [drop_exact_copies, drop_near_copies])
+def test_dropping_copies_shuffles_the_texts_once_at_most(spark, tmp_path, configure, capsys, drop_copies):
+    def shuffles_of_text() -> int:
+        kept.select("*").explain("formatted")
+        return len(re.findall(r"\) Exchange\nInput \[\d+\]: \[.*\b(?:row|text)#", capsys.readouterr().out))
+
+    folder = write_folder(table(spark, [(i, prose(i % 5, 60)) for i in range(9)]), tmp_path)
+    kept = drop_copies(queries.read_documents(spark, folder))
+    assert shuffles_of_text() == 0
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert shuffles_of_text() == 1
+    assert values_of(kept, "doc_id") == [(i,) for i in range(5)]
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tokenizers, tmp_path):
     # The password is made up for the test.
     leaky, long = prose(30, 90) + " password=hunter2hunter2", prose(31, 4000)
