@@ -6,7 +6,6 @@ of ``matchlake.llm`` describe; null and empty texts go in the first stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchlake.llm.columns import write_step
 from matchlake.llm.exact_copies import drop_exact_copies
@@ -32,8 +31,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, and keep ``n_chars`` true to the text."""
-    return mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask credentials. Where ``n_chars`` gave the length of a text, it still does."""
+    return mask_secrets(docs, length_column="n_chars")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
