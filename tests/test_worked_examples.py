@@ -1,6 +1,6 @@
 """Queries on a few made-up rows at the edges of their definitions, with the answers worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -334,3 +334,145 @@ def test_a_squad_is_followed_from_id_to_id_but_not_away_from_a_team_that_plays_o
         ("too few", 7, 7, None, None, "too few", 1),
     ]
     expect("team_successions", "id first_time last_time predecessor shared club_id generation", rows)
+
+
+def test_teams_are_searched_by_one_name_and_remember_all(given):
+    expect = given(
+        match_results=[
+            result("a", row_no=1, id1="1", name1="ØRVEXA", id2="2", name2="Red Fox", timestamp=NEW_YEAR + DAY),
+            result("b", row_no=2, id1="2", name1="Foxes", id2="3", name2="Quill", timestamp=NEW_YEAR + DAY),
+            result("c", row_no=3, id1="1", name1="Quill", id2="4", name2="Orvexa", timestamp=NEW_YEAR),
+            result("c", row_no=4, id1="1", name1="Quill", id2="4", name2="Orvexa", timestamp=NEW_YEAR),
+        ]
+    )
+    first, second = datetime(2017, 1, 1), datetime(2017, 1, 2)
+    found = [("1", "ØRVEXA", first, second), ("3", "Quill", second, second)]
+    expect("search_teams", "id name first_seen last_seen", found)
+    expect(
+        "team_name_history",
+        "id name n_matches last_seen is_latest n_teams",
+        [
+            ("1", "ØRVEXA", 1, second, True, 1),
+            ("1", "Quill", 1, first, False, 2),
+            ("2", "Foxes", 1, second, True, 1),
+            ("2", "Red Fox", 1, second, False, 1),
+            ("3", "Quill", 1, second, True, 2),
+            ("4", "Orvexa", 1, first, True, 1),
+        ],
+    )
+
+
+def test_what_the_crawler_is_asked_for(given):
+    expect = given(
+        match_results=[result("7", timestamp=NEW_YEAR - 1), *(result("07", row_no=n, timestamp=0) for n in (1, 2))],
+        match_details=[*[detail("7", demoid="a b")] * 2, detail("7", "Mill", demoid="9"), detail("8")],
+    )
+    site, tomorrow = "https://arena.example", date(2020, 2, 29)
+    expect(
+        "plan_next_crawl",
+        "kind newest date_to url",
+        [
+            ("results", NEW_YEAR - 1, tomorrow, f"{site}/results?&startDate=2016-12-31&endDate=2020-02-29"),
+            ("tournaments", None, tomorrow, f"{site}/events/archive?&endDate=2020-02-29"),
+        ],
+        today=date(2020, 2, 28),
+    )
+    expect("match_requests", "matchid url", [("07", f"{site}/matches/07/aaaa")])
+    expect("demo_requests", "mid demoid url", [("7", "a b", f"{site}/download/demo/a b")])
+
+
+def test_a_team_is_turned_to_side_one(given):
+    sides = {"a": ("1", "2"), "b": ("2", "1"), "c": ("1", "1"), "d": ("01", "2")}
+    expect = given(match_details=[detail(mid, id1=one, id2=two) for mid, (one, two) in sides.items()])
+    kept, turned = ("Alpha", "won:2", "lost:1"), ("Bravo", "lost:1", "won:2")
+    rows = [("a", "1", "2", *kept), ("b", "1", "2", *turned), ("c", "1", "1", *kept), ("c", "1", "1", *turned)]
+    expect("team_perspective", "mid id1 id2 name1 t1 t2", rows, team="1")
+
+
+def test_vetoes_and_the_map_pool_by_month(given):
+    february, april = NEW_YEAR + 31 * DAY, NEW_YEAR + 90 * DAY
+    expect = given(
+        match_details=[
+            detail(veto="1. Alpha removed Weir\n4. Alpha removed Weir\nx alpha picked Mill\n3. Red Fox picked Weir"),
+            detail(map="Mill", veto="9. Alpha removed Weir"),
+            *(detail(map=name, time=february) for name in ("Mill", "Weir", "Weir", "Weir")),
+            detail(map="Mill", time=april),
+        ]
+    )
+    vetoes = [("Alpha", "Weir", "removed", 2, 2.5), ("alpha", "Mill", "picked", 0, None)]
+    expect("veto_stats", "team map action pos_count pos_mean", vetoes)
+    expect(
+        "map_pool_trends",
+        "month map played picked removed share prev_share",
+        [
+            (date(2017, 1, 1), "Mill", 1, 1, 0, 1.0, None),
+            (date(2017, 1, 1), "Weir", 0, 0, 2, 0.0, None),
+            (date(2017, 2, 1), "Mill", 1, 0, 0, 0.25, 1.0),
+            (date(2017, 2, 1), "Weir", 3, 0, 0, 0.75, 0.0),
+            (date(2017, 4, 1), "Mill", 1, 0, 0, 1.0, None),
+        ],
+    )
+
+
+def test_points_by_role(given):
+    scores = [
+        ("won:16;ct:10;t:6", "lost:9;t:5;ct:4"),
+        ("lost:17;ct:8;t:7;ot:2", "won:19;t:7;ct:8;ot:4"),
+        ("won:1;ct:1", "lost:0"),
+    ]
+    expect = given(match_details=[detail(), *(detail(map="Mill", t1=one, t2=two) for one, two in scores)])
+    expect(
+        "map_side_balance",
+        "map quarter played overtimes ct_rounds t_rounds ct_share ct_starts ct_start_wins",
+        [("Mill", date(2017, 1, 1), 3, 1, 30, 25, 30 / 55, 3, 2)],
+    )
+    expect(
+        "team_role_strengths",
+        "id map played ct_share t_share overtimes overtime_wins",
+        [("1", "Mill", 3, 18 / 30, 13 / 25, 1, 0), ("2", "Mill", 3, 12 / 25, 12 / 30, 1, 1)],
+    )
+
+
+def test_a_player_by_day_online_and_in_the_coverage(given):
+    def played(day: int, eventid: str, *lines: dict) -> dict:
+        return detail(map="Mill", time=NEW_YEAR + day * DAY, eventid=eventid, stats=list(lines))
+
+    expect = given(
+        match_details=[
+            played(0, "11", line(rating="1", adr="80"), line(rating="2", adr="-")),
+            played(89, "12", line(rating="3", adr="60"), line(rating="-", other=[{"name": "hs", "value": "4"}])),
+            played(90, "unknown", line(rating="5", adr="31.5")),
+        ],
+        tournaments=[*EVENTS, tournament("11", type="Online", row_no=3)],
+    )
+    days = [(date(2017, 1, 1), 2, 1.5, 2, 1.5), (date(2017, 3, 31), 1, 3.0, 3, 2.0), (date(2017, 4, 1), 1, 5.0, 2, 4.0)]
+    expect("player_form", "day maps day_rating maps_90 rating_90", days)
+    expect(
+        "player_online_split",
+        "pid online_maps offline_maps online_rating offline_rating online_adr offline_adr",
+        [("11", 2, 3, 1.5, 4.0, 80.0, 60.0)],
+    )
+    gaps = [(date(2017, 1, 1), "adr", 1, 0.5), (date(2017, 3, 1), "rating", 1, 0.5), (date(2017, 3, 1), "hs", 1, 0.5)]
+    expect("scoreboard_coverage", "month cell n share", gaps, where="share < 1")
+
+
+def test_a_player_who_stands_in_and_returns(given):
+    appearances = [("a", 10, "1", "Sam\nace"), ("a", 10, "1", "Sam\nace"), ("10", 20, "1", "Sam\nzed")]
+    appearances += [("9", 20, "2", "Sam\nbee"), ("b", 30, "1", "Sam Lee")]
+    series = [detail(mid, time=time, stats=[line(tid=tid, players=name)]) for mid, time, tid, name in appearances]
+    expect = given(match_details=[*series, detail(map="Mill", time=40, stats=[line(tid="3")])])
+    expect(
+        "player_stints",
+        "stint tid first_time last_time appearances prev_tid",
+        [(1, "1", 10, 20, 2, None), (2, "2", 20, 20, 1, "1"), (3, "1", 30, 30, 1, "2")],
+    )
+    seen = [datetime(1970, 1, 1, second=second) for second in (10, 30)]
+    expect("player_directory", "pid name nick tid first_seen last_seen", [("11", "Sam Lee", "zed", "1", *seen)])
+
+
+def test_the_top_five_need_three_maps_and_tie_exactly(given):
+    ratings = {"9": "0.1 0.2 0.3", "10": "0.3 0.2 0.1", "1": "9 9 -", "2": "1 1 1 5", "3": "0 0 0", "4": "1 1 1"}
+    lines = [line(pid, rating=rating, kd="2-x") for pid, each in ratings.items() for rating in each.split()]
+    expect = given(match_details=[detail(map="Mill", stats=lines + [line("30", rating="0")] * 3), detail(stats=lines)])
+    top = [(1, "2", 4, 2.0, 8), (2, "4", 3, 1.0, 6), (3, "10", 3, 0.2, 6), (4, "9", 3, 0.2, 6), (5, "3", 3, 0.0, 6)]
+    expect("tournament_top_players", "rank pid maps mean_rating kills deaths", [(*row, 0) for row in top])
