@@ -24,7 +24,7 @@ from matchlake.llm import arrays
 from matchlake.llm.arrays import as_numpy, sums
 from matchlake.llm.columns import whole_row, whole_text, write_step
 from matchlake.operators.joins import skew_join
-from matchlake.operators.rows import stacked
+from matchlake.operators.rows import let, stacked
 
 
 @dataclass(frozen=True)
@@ -60,9 +60,10 @@ class Policy:
     """How documents are judged.
 
     Whatever its group, a text fails with fewer than ``least_words`` words or with more than ``most_repeated_percent``
-    of them in repeated windows. The others set the fences. A signal's *spread* is the ratio of its quartiles or, where
-    those coincide, of its outer deciles, and the fences lie ``spreads`` such factors outside the quartiles. A text
-    breaches one if it is beyond it by more than ``deviations`` of its own count, as short texts vary more by chance.
+    of them in repeated windows. The others set the fences. On each side of the median, a signal's *spread* is the
+    squared ratio of the quartile to the median or, where those coincide, the ratio of the outer decile. The fence lies
+    ``spreads`` such factors beyond the quartile. A text breaches it if it is further out by more than ``deviations`` of
+    its own count, as short texts vary more by chance.
 
     A wider sketch weighs as much as ``borrowed`` documents. Quantiles are off by at most ``relative_error``.
     """
@@ -73,7 +74,7 @@ class Policy:
     spreads: float = 3.0
     deviations: float = 2.0
     borrowed: float = 50.0
-    relative_error: float = 0.002
+    relative_error: float = 0.001
 
     @property
     def base_failed(self) -> Column:
@@ -185,23 +186,30 @@ def _quantile(share: float) -> Column:
     return F.aggregate("sketch", F.struct(F.lit(0.0).alias("bucket"), F.lit(0.0).alias("n")), step)["bucket"]
 
 
+def _fence(quartile: float, decile: float, spreads: float) -> Column:
+    """The fence on one side of the ``median``. A long tail on the other side does not widen it."""
+
+    def beyond(edge: Column) -> Column:
+        spread = F.when(edge == median, _quantile(decile) / median).otherwise(F.pow(edge / median, 2))
+        return edge * F.pow(spread, spreads)
+
+    median = F.col("median")
+    return let(_quantile(quartile), beyond)
+
+
 def _fences(measured: DataFrame, policy: Policy) -> DataFrame:
     """``group, fences`` for each language and source that has a text to judge, with ``low, high`` by signal."""
     counts = _bucket_counts(measured, policy)
     sketches = _sketches(counts)
     for keys in ["language"], ["language", "group"]:
         sketches = _borrowing(_sketches(counts, *keys), sketches, policy.borrowed)
-    lower, upper = F.col("lower"), F.col("upper")
-    spread = F.when(upper > lower, upper / lower).otherwise(_quantile(0.9) / _quantile(0.1))
-    quartiles = sketches.withColumns({"lower": _quantile(0.25), "upper": _quantile(0.75)})
-    reaching = quartiles.withColumn("reach", F.pow(spread, policy.spreads))
-    fence = F.struct((lower / F.col("reach")).alias("low"), (upper * F.col("reach")).alias("high"))
+    fence = F.struct(_fence(0.25, 0.1, policy.spreads).alias("low"), _fence(0.75, 0.9, policy.spreads).alias("high"))
     fences = F.map_from_entries(F.collect_list(F.struct("signal", fence)))
-    return write_step(reaching.groupBy("group").agg(fences.alias("fences")))
+    return write_step(sketches.withColumn("median", _quantile(0.5)).groupBy("group").agg(fences.alias("fences")))
 
 
 def quality_fences(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """``lang, source, signal, low, high``: the limits that ``judge_quality`` applies; ``low`` only if two-sided."""
+    """``lang, source, signal, low, high``: the limits of ``judge_quality``. Only two-sided signals use ``low``."""
     names = F.from_json("group", "array<string>")
     fences = _fences(_measured(documents, F.col("doc_id")), policy).select(names[0], names[1], F.explode("fences"))
     return fences.toDF("lang", "source", "signal", "fence").select("lang", "source", "signal", "fence.*")

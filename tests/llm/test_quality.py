@@ -69,11 +69,13 @@ def exact_fence(rows: list[dict], lang: str, source: str, signal: Signal, policy
         weights = Counter({value: n * policy.borrowed / weights.total() for value, n in weights.items()})
         weights.update(ratio(row, signal) for row in rows if wanted.items() <= row.items())
     through = list(zip(sorted(weights), accumulate(weights[value] for value in sorted(weights))))
-    first, lower, upper, ninth = (
-        next(value for value, n in through if n >= share * through[-1][1]) for share in (0.1, 0.25, 0.75, 0.9)
+    first, lower, median, upper, ninth = (
+        next(value for value, n in through if n >= share * through[-1][1]) for share in (0.1, 0.25, 0.5, 0.75, 0.9)
+    )
+    return tuple(
+        quartile * (decile / median if quartile == median else (quartile / median) ** 2) ** policy.spreads
+        for quartile, decile in ((lower, first), (upper, ninth))
     )
-    reach = (upper / lower if upper > lower else ninth / first) ** policy.spreads
-    return lower / reach, upper * reach
 
 
 def test_fences_and_verdicts_equal_those_from_exact_quantiles_at_every_group_size(spark):
@@ -86,7 +88,7 @@ def test_fences_and_verdicts_equal_those_from_exact_quantiles_at_every_group_siz
     judged = rows_of(judge_quality(documents, policy))
     rows = [row | dict(zip(("lang", "source"), groups[row["doc_id"]])) for row in judged if not row["base_failed"]]
 
-    error = (3 + 2 * policy.spreads) * policy.relative_error
+    error = (3 + 4 * policy.spreads) * policy.relative_error
     exact = {(*group, it.name): exact_fence(rows, *group, it, policy) for group in sizes for it in SIGNALS}
     fences = {row[:3]: row[3:] for row in values_of(quality_fences(documents, policy))}
     assert fences == {key: pytest.approx(fence, rel=error) for key, fence in exact.items()}
