@@ -8,4 +8,6 @@ They take a table of documents with an integer ``doc_id`` and a ``text``, and ag
   null id comes after all others.
 - Reports leave further columns out, and filters pass them through, whatever they are called.
 - An empty table gives an empty result with the usual columns.
+
+``conversations`` takes a table of turns instead, and ``spellings`` reports on words rather than on documents.
 """

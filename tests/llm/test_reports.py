@@ -1,15 +1,18 @@
-"""The reports on a sample corpus, digests and all, against the plain versions of the operators."""
+"""The reports on a sample corpus and on a huge text, digests and all, against the plain versions of the operators."""
 
 import hashlib
 import re
 import zlib
 from collections import defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from matchlake.llm import queries
+from matchlake.llm.arrays import CHUNK_BYTES
 from matchlake.llm.secret_scan import CHARACTER_CLASSES
-from tests.llm.corpus import words_of
+from tests.llm.corpus import prose, words_of
 from tests.llm.test_copies import close_pairs, components, plain_fingerprint
 from tests.llm.test_language_model import PlainModel
 from tests.llm.test_quality import COLUMNS, plain_counts
@@ -19,9 +22,18 @@ from tests.llm.test_tokens import as_bytes, library_ids
 from tests.support.compare import assert_same_rows, stored, values_of
 
 
-@pytest.fixture(scope="module")
-def folder(samples) -> str:
-    return str(samples / "sf0.01")
+@pytest.fixture(scope="module", params=["sample", "huge"])
+def folder(request, tmp_path_factory) -> str:
+    if request.param == "sample":
+        return str(request.getfixturevalue("samples") / "sf0.01")
+    # The text and its password are made up for the test. Other documents share passages from its far end.
+    long_words = re.sub(r"\w+", lambda word: "'".join([word[0]] * 7), prose(1, 100_000))
+    huge = f"{long_words} {prose(2, 80)} password=hunter2hunter2"
+    assert len(huge.encode()) > CHUNK_BYTES
+    texts, made = [prose(2, 80), huge, huge[-3_000:]], tmp_path_factory.mktemp("huge")
+    rows = [{"doc_id": i, "text": text, "lang": "xx", "source": "any"} for i, text in enumerate(texts, 2)]
+    pq.write_table(pa.Table.from_pylist(rows), made / "documents.parquet")
+    return str(made)
 
 
 @pytest.fixture(scope="module")
@@ -105,7 +117,7 @@ def test_near_copy_report(spark, folder, documents):
     check(queries.near_copy_report(spark, folder), expected)
 
 
-def test_url_verdicts(spark, folder):
+def test_url_verdicts(spark, samples):
     def row(page_id: int, url: str) -> tuple:
         host, slash, rest = re.split("[?#]", url.partition("://")[2])[0].partition("/")
         host, path = host.encode().lower().decode(), slash + rest
@@ -114,6 +126,7 @@ def test_url_verdicts(spark, folder):
         rule = max(fitting, key=lambda rule: len(rule.name), default=None)
         return page_id, host, path, rule and rule.name, rule and rule.verdict
 
+    folder = str(samples / "sf0.01")
     ruled = queries.url_verdicts(spark, folder).selectExpr("* EXCEPT (verdict, score)", "nvl2(rule, verdict, NULL)")
     check(ruled, [row(page["page_id"], page["url"] or "") for page in stored(folder, "pages")])
 
