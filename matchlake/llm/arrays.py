@@ -90,6 +90,14 @@ def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, hashes
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes in ascending order, and each hash's place among them."""
+    order, hashes = sort_hashes(hashes)
+    is_new, places = changes(hashes), np.empty(len(hashes), np.int64)
+    places[order] = np.cumsum(is_new) - 1
+    return hashes.compress(is_new), places
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one."""
     values = values * _GOLDEN_RATIO
@@ -179,6 +187,29 @@ def spaced(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat_bytes(pc.binary_join_element_wise(words, "", " "))
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word that ``split_words`` gives, and each text's bounds among them.
+
+    No string is made. A word is read where it lies, in *limbs* of eight bytes. Its hash is the sum of those of its
+    limbs, each scrambled together with the number of bytes from there to the word's end.
+    """
+    data, text_bounds = spaced(texts.cast(pa.string()))
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
+    limbs = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+
+    def hash_limbs(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        own_bytes = limbs[places] << (64 - 8 * np.minimum(left, 8)).view(np.uint64)
+        return hash_rows([left, own_bytes, left])
+
+    hashes, longer = hash_limbs(starts, ends - starts), np.flatnonzero(ends - starts > 8)
+    n_further = (ends[longer] - starts[longer] - 1) // 8
+    words = np.repeat(longer, n_further)
+    places = starts[words] + 8 * ranges(np.ones_like(longer), n_further)
+    np.add.at(hashes, words, hash_limbs(places, ends[words] - places))
+    return hashes, np.searchsorted(starts, text_bounds)
+
+
 def window_counts(bounds: np.ndarray, width: int) -> np.ndarray:
     """How many windows of ``width`` positions fit in each item."""
     return np.maximum(np.diff(bounds) - width + 1, 0)

@@ -29,8 +29,11 @@ from matchlake.operators.rows import total
 from matchlake.sources.files import Files
 from matchlake.sources.scratch import temporary_steps
 
-# Words hold no white space, so none can be taken for these.
-_START, _END = "\t", "\n"
+# Stands for how words are hashed and files are laid out. A model of another format must be trained again.
+_FORMAT = 2
+
+# The hashes of the start mark and the end token.
+_MARKS = np.array([0, 1], np.uint64)
 _UNKNOWN_ID, _START_ID, _FIRST_WORD_ID = 0, 1, 2
 
 # As a context, an n-gram has the sum of its followers' counts, and how many of those are 1, 2, and 3 or more.
@@ -60,13 +63,13 @@ def _tokens(texts: pa.Array, lead: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
     The start mark, which is no token, has place 0.
     """
-    words, word_bounds = arrays.split_words(pc.ascii_lower(texts))
-    words, marks = words.dictionary_encode(), pa.array([_START, _END])
+    hashes, word_bounds = arrays.hash_words(pc.ascii_lower(texts))
+    distinct, words = arrays.distinct_hashes(hashes)
     bounds = arrays.bounds_of(np.diff(word_bounds) + lead + 1)
     places = np.zeros(bounds[-1], np.int64)
-    places[arrays.ranges(bounds[:-1] + lead, np.diff(word_bounds))] = as_numpy(words.indices) + len(marks)
+    places[arrays.ranges(bounds[:-1] + lead, np.diff(word_bounds))] = words + len(_MARKS)
     places[bounds[1:] - 1] = 1
-    return arrays.hash_each(pa.concat_arrays([marks, words.dictionary])), places, bounds
+    return np.append(_MARKS, distinct), places, bounds
 
 
 def _vocabulary(folder: str, boxes: Boxes) -> Table:
@@ -258,7 +261,8 @@ def train_language_model(
 
     root = _store_ngrams(source, longest_ngrams, folders[1:], boxes[1:])
     summary = _Summary(words["tokens"], words["types"], [box.count for box in boxes], *root)
-    files.create_text(f"{folder}/summary.json", json.dumps({"name": Path(folder).name, "summary": asdict(summary)}))
+    stored = {"format": _FORMAT, "name": Path(folder).name, "summary": asdict(summary)}
+    files.create_text(f"{folder}/summary.json", json.dumps(stored))
 
 
 def _ngram_hashes(text: np.ndarray, length: int) -> np.ndarray:
@@ -302,6 +306,8 @@ def _score(summary: _Summary, chunk: pa.RecordBatch, vocabulary: Lookup, *ngrams
 def _stored_model(files: Files, folder: str) -> tuple[_Summary, list[Table]]:
     """A model's summary, and its tables: the vocabulary, and then the n-grams by length."""
     stored = json.loads(files.read_text(f"{folder}/summary.json"))
+    if stored.get("format") != _FORMAT:
+        raise ValueError(f"the model in {folder} has another format; train it again")
     summary, stem = _Summary(**stored["summary"]), f"{files.absolute(folder)}/{stored['name']}"
     word_boxes, *ngram_boxes = map(Boxes, summary.boxes)
 

@@ -113,3 +113,9 @@ def test_a_lost_file_is_not_taken_for_an_empty_box(spark, tmp_path):
 def test_a_model_of_no_rows_scores_zero(spark, tmp_path):
     train_language_model(table(spark, []), str(tmp_path / "model"))
     assert values_of(score_texts(table(spark, [(1, "a b")]), str(tmp_path / "model"))) == [(1, 3, 0, 0, 0.0, 0.0, 1.0)]
+
+
+def test_a_model_of_another_format_is_refused(spark, tmp_path):
+    (tmp_path / "summary.json").write_text('{"name": "model", "summary": {}}')
+    with pytest.raises(ValueError, match="train it again"):
+        score_texts(table(spark, [(1, "a b")]), str(tmp_path))
