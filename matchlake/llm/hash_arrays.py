@@ -3,12 +3,16 @@
 A table is a folder with a file for each box of hashes, even an empty one, so that a lost file is an error and cannot
 pass for unknown hashes. A file holds the sorted hashes, the distinct rows, and for each hash the number of its row.
 Workers on one machine share the mapped pages, and none of it is on a heap.
+
+Bisecting a whole file would miss the CPU's cache at nearly every step. So the range of a file's hashes is cut into
+*slots* of equal width, and the file tells where each begins. That leaves a few neighbouring hashes to search.
 """
 
 import os
 import uuid
 from functools import lru_cache
 from itertools import pairwise
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 import numpy as np
@@ -19,7 +23,35 @@ from matchlake.llm import arrays
 from matchlake.llm.parcels import Boxes
 
 _MOST_MAPPED_FILES = 8192
-_HEADER = np.dtype([("n_hashes", "<i8"), ("n_rows", "<i8")])
+_HASHES_PER_SLOT = 8
+_HEADER = np.dtype([("n_hashes", "<i8"), ("n_rows", "<i8"), ("slot_width", "<u8"), ("fullest", "<i8")])
+
+
+class _File(NamedTuple):
+    """The arrays of one box. No slot has more than ``fullest`` hashes."""
+
+    hashes: np.ndarray
+    rows: np.ndarray
+    row_numbers: np.ndarray
+    slots: np.ndarray
+    slot_width: int
+    fullest: int
+
+    def search(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each hash that the file has, and any place for the others."""
+        places = self.slots.take(_slot_of(wanted, self.hashes, self.slot_width), mode="clip").astype(np.int64)
+        for bit in reversed(range((self.fullest - 1).bit_length())):
+            places += (self.hashes[1 << bit :].take(places, mode="clip") <= wanted) * (1 << bit)
+        return np.minimum(places, len(self.hashes) - 1)
+
+
+def _n_slots(n_hashes: int) -> int:
+    """At least two, so that a slot's width fits 64 bits."""
+    return n_hashes // _HASHES_PER_SLOT + 2
+
+
+def _slot_of(hashes: np.ndarray, stored: np.ndarray, slot_width: int) -> np.ndarray:
+    return ((hashes - stored[:1]) // np.uint64(slot_width)).view(np.int64)
 
 
 def mounted_path(folder: str) -> str | None:
@@ -41,7 +73,12 @@ def write_file(folder: str, box: int, hashes: np.ndarray, columns: list[np.ndarr
     encoded = rows.dictionary_encode()
     n_rows = len(encoded.dictionary)
     row_numbers = arrays.as_numpy(encoded.indices).astype(np.min_scalar_type(n_rows)).take(by_hash)
-    parts = np.array([(len(hashes), n_rows)], _HEADER), hashes, arrays.flat_bytes(encoded.dictionary)[0], row_numbers
+    n_slots = _n_slots(len(hashes))
+    slot_width = (int(hashes[-1] - hashes[0]) if len(hashes) else 0) // n_slots + 1
+    sizes = np.bincount(_slot_of(hashes, hashes, slot_width), minlength=n_slots)
+    header = np.array([(len(hashes), n_rows, slot_width, sizes.max())], _HEADER)
+    slots = arrays.bounds_of(sizes)[:-1].astype("<u4")
+    parts = header, hashes, arrays.flat_bytes(encoded.dictionary)[0], slots, row_numbers
 
     system, path = _located(folder)
     system.create_dir(path)
@@ -59,24 +96,25 @@ class HashArrays:
         (self._system, self._path), self._boxes, self._width = _located(folder), boxes, width
         self._mapped = lru_cache(_MOST_MAPPED_FILES)(self._map)
 
-    def _map(self, box: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _map(self, box: int) -> _File:
         with self._system.open_input_file(f"{self._path}/{box}") as file:
-            n_hashes, n_rows = np.frombuffer(file.read_buffer(_HEADER.itemsize), _HEADER)[0].tolist()
-            hashes = np.frombuffer(file.read_buffer(8 * n_hashes), "<u8")
-            rows = np.frombuffer(file.read_buffer(8 * n_rows * self._width), "<f8").reshape(n_rows, self._width)
-            row_type = np.min_scalar_type(n_rows)
-            return hashes, rows, np.frombuffer(file.read_buffer(row_type.itemsize * n_hashes), row_type)
+
+            def read(dtype: np.dtype | str, count: int) -> np.ndarray:
+                return np.frombuffer(file.read_buffer(np.dtype(dtype).itemsize * count), dtype)
+
+            n_hashes, n_rows, slot_width, fullest = read(_HEADER, 1)[0].tolist()
+            hashes, rows = read("<u8", n_hashes), read("<f8", n_rows * self._width).reshape(n_rows, self._width)
+            slots, row_numbers = read("<u4", _n_slots(n_hashes)), read(np.min_scalar_type(n_rows), n_hashes)
+        return _File(hashes, rows, row_numbers, slots, slot_width, fullest)
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash, or zeros. Distinct hashes are searched in order, which reads each file in one sweep."""
-        order, hashes = arrays.sort_hashes(hashes)
-        is_new, places = arrays.changes(hashes), np.empty(len(hashes), np.int64)
-        wanted, places[order] = hashes[is_new], np.cumsum(is_new) - 1
+        wanted, places = arrays.distinct_hashes(hashes)
         found, boxes = np.zeros((len(wanted), self._width)), self._boxes.of(wanted)
         for start, end in pairwise([*np.flatnonzero(arrays.changes(boxes)).tolist(), len(wanted)]):
-            stored, rows, row_numbers = self._mapped(int(boxes[start]))
-            if len(stored):
-                nearest = np.searchsorted(stored[:-1], wanted[start:end])
-                rows.take(row_numbers.take(nearest), axis=0, out=found[start:end], mode="clip")
-                found[start + np.flatnonzero(stored.take(nearest) != wanted[start:end])] = 0
+            file = self._mapped(int(boxes[start]))
+            if len(file.hashes):
+                nearest = file.search(wanted[start:end])
+                file.rows.take(file.row_numbers.take(nearest), axis=0, out=found[start:end], mode="clip")
+                found[start + np.flatnonzero(file.hashes.take(nearest) != wanted[start:end])] = 0
         return found.take(places, axis=0)
