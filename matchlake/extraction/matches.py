@@ -299,29 +299,30 @@ def _block_bytes(block: Column) -> Column:
 
 
 @cache
-def _readings() -> dict[str, Column]:
-    """What is read off a raw page, each step building on those before. Built once: the expressions are large."""
+def _readings() -> tuple[dict[str, Column], dict[str, Column]]:
+    """The parts of a raw page, and what follows from those. Built once: the expressions are large."""
     content = F.col("page.content")
     series_block = _place_of(content["blocks"]["id"], F.lit(SERIES + _BLOCK_SUFFIX))
     map_row_bytes = F.transform("played", lambda holder: _score_bytes(holder) + _block_bytes(holder["block"]))
-    return {
+    parts = {
         "series": _with_text(partial(_series, content)),
         "holders": content["holders"],
         "blocks": content["blocks"],
         "lists": F.col("page.lists"),
         "series_block": F.when(F.isnotnull(content["detailed_stats"]), series_block),
         "played": _played_maps(content),
+    }
+    findings = {
         "fault": _with_text(partial(_fault, content)),
         "row_bytes": F.greatest(_block_bytes(F.col("series_block")), F.array_max(map_row_bytes)),
     }
+    return parts, findings
 
 
 def _parse(pages: DataFrame, fault: Column) -> DataFrame:
-    raw = read_layout(pages, **_PAGE)
-    for name, reading in _readings().items():
-        raw = raw.withColumn(name, reading)
-    data = ("series", "holders", "played", "series_block", "blocks", "lists", PAGE_TEXT)
-    return with_verdict(raw, pages.drop("html").columns, fault, **{name: F.col(name) for name in data})
+    parts, findings = _readings()
+    raw = read_layout(pages, **_PAGE).withColumns(parts).withColumns(findings)
+    return with_verdict(raw, pages.drop("html").columns, fault, **{name: F.col(name) for name in (*parts, PAGE_TEXT)})
 
 
 def judge_match_pages(pages: DataFrame) -> DataFrame:

@@ -135,13 +135,13 @@ def _read_tag(markup: str) -> tuple[str, int, dict[str, str]]:
     return name, int(name not in _VOID and "/>" not in attributes), attributes
 
 
-def _enclosing(ends: np.ndarray, tags: np.ndarray) -> np.ndarray:
-    """The innermost element around each tag: the last one before it to open at its depth."""
+def _nesting(ends: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A lookup of the innermost element around each tag: the last one before it to open at its depth."""
     size = len(ends)
     opens = ends > np.arange(size)
     depth = np.cumsum(opens - np.bincount(ends[opens], minlength=size))
     by_depth = np.sort(depth[opens] * size + np.flatnonzero(opens))
-    return by_depth[np.searchsorted(by_depth, depth[tags - 1] * size + tags) - 1] % size
+    return lambda tags: by_depth[np.searchsorted(by_depth, depth[tags - 1] * size + tags) - 1] % size
 
 
 def _find_ends(names: np.ndarray, effects: np.ndarray, page_of: np.ndarray) -> np.ndarray:
@@ -156,7 +156,8 @@ def _find_ends(names: np.ndarray, effects: np.ndarray, page_of: np.ndarray) -> n
     ends = np.arange(len(names))
     ends[start[paired]] = end[paired]
     left_open = np.flatnonzero((effects > 0) & (ends == np.arange(len(names))))
-    ends[left_open] = np.maximum(ends[_enclosing(ends, left_open)], left_open)
+    if len(left_open):
+        ends[left_open] = np.maximum(ends[_nesting(ends)(left_open)], left_open)
     return ends
 
 
@@ -191,6 +192,11 @@ class _Pages:
         self.ends = _find_ends(numbered, effects, np.repeat(self.roots, np.diff(self.roots, append=len(starts))))
         self.elements = np.flatnonzero((effects >= 0) & np.array(names, bool)[self.spelling])
         self.element_spelling = self.spelling[self.elements]
+        self._found: dict[Tag, np.ndarray] = {}
+
+    @cached_property
+    def enclosing(self) -> Callable[[np.ndarray], np.ndarray]:
+        return _nesting(self.ends)
 
     @cached_property
     def stripped(self) -> tuple[np.ndarray, np.ndarray]:
@@ -205,7 +211,12 @@ class _Pages:
         return np.searchsorted(self.roots, elements, "right") - 1
 
     def find(self, tag: Tag) -> np.ndarray:
-        """All elements that fit, in document order."""
+        """All elements that fit, in document order. Many fields of a layout ask for the same."""
+        if tag not in self._found:
+            self._found[tag] = self._search(tag)
+        return self._found[tag]
+
+    def _search(self, tag: Tag) -> np.ndarray:
         fits = np.array(pc.equal(self.names, tag.name)) if tag.name else np.ones(len(self.names), bool)
         for name in tag.classes.split():
             bearers = pc.list_parent_indices(self.classes).filter(pc.equal(self.classes.flatten(), name))
@@ -221,7 +232,7 @@ class _Pages:
             before = self.find(tag.after)
             next_element = np.searchsorted(self.elements, self.ends[before], "right")
             following = np.append(self.elements, len(self.ends))[next_element]
-            hits = hits[np.isin(hits, following[following < self.ends[_enclosing(self.ends, before)]])]
+            hits = hits[np.isin(hits, following[following < self.ends[self.enclosing(before)]], kind="table")]
         return hits
 
     def within(self, elements: np.ndarray, tag: Tag) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -291,7 +302,7 @@ def first_class() -> Field:
 
 def parent(field: Field) -> Field:
     """A field of the enclosing element."""
-    return Field(field.type, lambda pages, elements: field.read_once(pages, _enclosing(pages.ends, elements)))
+    return Field(field.type, lambda pages, elements: field.read_once(pages, pages.enclosing(elements)))
 
 
 def holds(tag: Tag) -> Field:
