@@ -6,6 +6,7 @@ read. Only the other digests are shuffled. Texts count as equal if their SHA-256
 """
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from matchlake.llm.columns import WHITE_SPACE, drop_losers, identity, whole_text
 from matchlake.operators.joins import skew_join
 
 COUNTERS = 4096
+# A summary reports only counts above its own error. With this much room, that is below half of a frequent count.
+_TRACKED_PER_COUNTER = 6
+_ROWS_PER_SUMMARY = 1_000_000
 _SUMMARIES_PER_MERGE = 32
 
 
@@ -34,21 +38,21 @@ def _claims(documents: DataFrame) -> DataFrame:
 def frequent_candidates(items: DataFrame, n_rows: int, counters: int) -> DataFrame:
     """At most ``counters`` values of ``digest``, among them all that fill more than ``1 / (counters + 1)`` of the rows.
 
-    Blocks of rows are summarised, and the summaries merged in a tree. Both do the same: add up equal digests, take the
-    count that is next after the ``counters`` greatest from all, and keep what stays positive (Agarwal et al.,
-    "Mergeable summaries", 2012). Blocks are dealt by ``serial``, so they are even however often a digest comes.
+    Each task keeps a Misra-Gries summary of the rows it reads, and only the summaries are shuffled, to be merged in a
+    tree. Spark's ``approx_top_k`` is such a summary: when it is full, it takes the median count from all and keeps what
+    stays positive (Anderson et al., "A high-performance algorithm for identifying frequent items in data streams",
+    2017). It takes numbers or strings.
     """
-    by_count = Window.partitionBy("block").orderBy(F.desc("n"))
-    whole_block = by_count.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    toll = F.coalesce(F.nth_value("n", counters + 1).over(whole_block), F.lit(0))
-    summaries, blocks = items.select(F.col("serial").alias("block"), "digest", F.lit(1).alias("n")), n_rows // counters
+    tracked = F.lit(_TRACKED_PER_COUNTER * (counters + 1))
+    summaries, blocks = items.select(F.spark_partition_id().alias("block"), "digest"), n_rows // _ROWS_PER_SUMMARY
+    summary = F.call_function("approx_top_k_accumulate", F.col("digest"), tracked)
     while True:
-        blocks = blocks // _SUMMARIES_PER_MERGE + 1
-        dealt = summaries.withColumn("block", F.pmod(F.xxhash64("block"), F.lit(blocks)))
-        added = dealt.groupBy("block", "digest").agg(F.sum("n").alias("n"))
-        summaries = added.withColumn("n", F.col("n") - toll).where(F.col("n") > 0)
+        blocks = max(ceil(blocks / _SUMMARIES_PER_MERGE), 1)
+        summaries = summaries.groupBy((F.col("block") % blocks).alias("block")).agg(summary.alias("summary"))
         if blocks == 1:
-            return summaries.select("digest")
+            greatest = F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(counters))
+            return summaries.select(F.explode(greatest["item"]).alias("digest"))
+        summary = F.call_function("approx_top_k_combine", F.col("summary"), tracked)
 
 
 def _winners(claims: DataFrame) -> DataFrame:
@@ -57,9 +61,9 @@ def _winners(claims: DataFrame) -> DataFrame:
 
 def _frequent_winners(claims: DataFrame, counters: int) -> DataFrame:
     """``digest, winner, group_size`` of the truly frequent digests, broadcast: there are at most ``counters``."""
-    n_rows = claims.count()
-    candidates = frequent_candidates(claims.select("digest", "claim.serial"), n_rows, counters)
-    counted = _winners(claims.join(F.broadcast(candidates), "digest", "semi"))
+    n_rows, shortened = claims.count(), F.xxhash64("digest")
+    candidates = frequent_candidates(claims.select(shortened.alias("digest")), n_rows, counters).toDF("candidate")
+    counted = _winners(claims.join(F.broadcast(candidates), shortened == F.col("candidate"), "semi"))
     return F.broadcast(write_step(counted.where(F.col("group_size") > max(1, n_rows // (counters + 1)))))
 
 

@@ -3,7 +3,7 @@
 import hashlib
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -11,7 +11,7 @@ import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
-from matchlake.llm import golay
+from matchlake.llm import exact_copies, golay
 from matchlake.llm.exact_copies import drop_exact_copies, find_exact_copies, frequent_candidates
 from matchlake.llm.near_copies import drop_near_copies, find_near_copies, link_fingerprints
 from tests.llm.corpus import age, lower_words, odd_documents, prose, table, words_of
@@ -47,6 +47,21 @@ def test_merged_summaries_miss_no_frequent_item(spark):
     assert {-1, -2} <= found and len(found) <= 8
 
 
+@pytest.mark.parametrize(("rows_per_summary", "n_shuffles"), [(1_000_000, 1), (5_000, 3)])
+def test_barely_frequent_items_are_found_by_shuffling_only_summaries(spark, monkeypatch, rows_per_summary, n_shuffles):
+    monkeypatch.setattr(exact_copies, "_ROWS_PER_SUMMARY", rows_per_summary)
+    monkeypatch.setattr(exact_copies, "_SUMMARIES_PER_MERGE", 3)
+    in_bursts, spread_out = "WHEN id < 30030 THEN -1 - id div 1001", "WHEN id % 69 < 30 THEN -31 - id % 69"
+    items = spark.range(0, 100_000, 1, 20).selectExpr(f"CASE {in_bursts} {spread_out} ELSE id END AS digest")
+    frequent = {row.digest for row in items.groupBy("digest").count().where("count > 1000").collect()}
+    candidates = frequent_candidates(items, 100_000, counters=99)
+    plan = candidates._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffled = [below for step, below in pairwise(plan) if "Exchange" in step]
+    assert len(shuffled) == n_shuffles and all("partial_approx_top_k" in step for step in shuffled)
+    found = {row.digest for row in candidates.collect()}
+    assert len(frequent) == 60 and frequent <= found and len(found) <= 99
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = lower_words(text)
     shingles = [" ".join(words[i : i + 4]) for i in range(max(len(words) - 3, bool(words)))]
