@@ -40,6 +40,7 @@ from matchlake.schemas import DETAIL_COLUMNS, NAMED_CELLS, SERIES
 LARGEST_ROW_BYTES = 1 << 30
 
 _BYTES_PER_CELL = 48
+_IDS_PER_LINE = 3
 # A scoreboard block's id is its tab's id with this ending.
 _BLOCK_SUFFIX = "-content"
 _REQUIRED_HEADER_FIELDS = ("id1", "name1", "id2", "name2", "t1", "t2", "time", "eventid")
@@ -138,6 +139,11 @@ def _header(table: Column) -> Column:
     return among(F.col("lists.headings"), table["header"])
 
 
+def _unnamed(header: Column) -> Column:
+    """The cells of a header that have no field of their own, and go to ``other``."""
+    return F.filter(header, lambda name: ~name.isin(*NAMED_CELLS.values()))
+
+
 def _rows(table: Column) -> Column:
     return among(F.col("lists.rows"), table["rows"])
 
@@ -200,6 +206,11 @@ def _used_blocks() -> Column:
     return F.when(F.isnotnull(series), F.array_distinct(F.array_prepend("played.block", series)))
 
 
+def _row_holders() -> Column:
+    """The map box of each of a page's rows; the series comes first, and has none."""
+    return F.array_prepend("played", F.lit(None))
+
+
 def _tables(block: Column) -> Column:
     return F.get("blocks", block)["tables"]
 
@@ -244,7 +255,7 @@ def _lines(table: Column, spell: Callable[[Column], Column]) -> Column:
             without_last(spell(table["parent_id"]), len(_BLOCK_SUFFIX)).alias("sid"),
             segment(spell(table["team"]), -2).alias("tid"),
             *(F.when(F.array_contains(header, name), name).alias(field) for field, name in NAMED_CELLS.items()),
-            F.filter(header, lambda name: ~name.isin(*NAMED_CELLS.values())).alias("unnamed"),
+            _unnamed(header).alias("unnamed"),
         )
 
     return let(let(_header(table), what_lines_share), lines)
@@ -284,18 +295,46 @@ def _score_bytes(holder: Column) -> Column:
     return _total(_spans(holder), lambda span: span["text"]["length"])
 
 
-def _block_bytes(block: Column) -> Column:
-    """The most that a block's lines can take, which they do if each cell holds all the text of its row."""
+def _table_bytes(table: Column, exactly: Column) -> Column:
+    """What a table's lines take: ``exactly``, by their excerpts, or at most, if each cell held all text of its row."""
+
+    def of_lines(header: Column) -> Column:
+        def of_cells(cells: Column, names: Column) -> Column:
+            return _total(header, lambda name: F.get(cells, _place_of(names, name))["value"]["length"])
 
-    def of_table(table: Column) -> Column:
         def of_row(row: Column) -> Column:
-            return row["text"]["length"].cast("double") * table["header"]["count"] + row["player"]["length"]
+            values = let(_cells(row), lambda cells: let(cells["name"], lambda names: of_cells(cells, names)))
+            at_most = row["text"]["length"].cast("double") * F.array_size(header)
+            return F.when(exactly, values).otherwise(at_most) + row["player"]["length"]
 
-        names = _total(_header(table), lambda name: F.octet_length(name) + _BYTES_PER_CELL)
-        per_line = names + table["parent_id"]["length"] + table["team"]["length"]
+        labels = _total(header, lambda name: F.octet_length(name) + _BYTES_PER_CELL)
+        per_line = labels + table["parent_id"]["length"] + table["team"]["length"]
         return per_line * table["rows"]["count"] + _total(_rows(table), of_row)
 
-    return _total(_tables(block), of_table)
+    def stored_cells(header: Column) -> Column:
+        return F.concat(F.array_intersect(header, F.lit(list(NAMED_CELLS.values()))), _unnamed(header))
+
+    return let(let(_header(table), stored_cells), of_lines)
+
+
+def _is_oversized() -> Column:
+    """Whether a good page has a row that is too large to exist.
+
+    Most pages would fit even if each value were as long as all their text. Of the others, cells are looked up only for
+    the rows that a quick bound does not clear.
+    """
+
+    def row_bytes(holder: Column, exactly: Column) -> Column:
+        tables = _tables(F.coalesce(holder["block"], "series_block"))
+        return F.coalesce(_score_bytes(holder), F.lit(0)) + _total(tables, lambda table: _table_bytes(table, exactly))
+
+    def is_too_large(holder: Column) -> Column:
+        return F.forall(F.lit([False, True]), lambda exactly: row_bytes(holder, exactly) > LARGEST_ROW_BYTES)
+
+    n_spans, n_headings, n_rows = (F.array_size(f"lists.{name}") for name in ("spans", "headings", "rows"))
+    most_values = n_spans + 2.0 * n_rows * (n_headings + _IDS_PER_LINE)
+    longest = F.octet_length(PAGE_TEXT) + F.octet_length(F.array_join("lists.headings", "")) + _BYTES_PER_CELL
+    return F.when(most_values * longest > LARGEST_ROW_BYTES, F.exists(_row_holders(), is_too_large))
 
 
 @cache
@@ -303,7 +342,6 @@ def _readings() -> tuple[dict[str, Column], dict[str, Column]]:
     """The parts of a raw page, and what follows from those. Built once: the expressions are large."""
     content = F.col("page.content")
     series_block = _place_of(content["blocks"]["id"], F.lit(SERIES + _BLOCK_SUFFIX))
-    map_row_bytes = F.transform("played", lambda holder: _score_bytes(holder) + _block_bytes(holder["block"]))
     parts = {
         "series": _with_text(partial(_series, content)),
         "holders": content["holders"],
@@ -312,11 +350,7 @@ def _readings() -> tuple[dict[str, Column], dict[str, Column]]:
         "series_block": F.when(F.isnotnull(content["detailed_stats"]), series_block),
         "played": _played_maps(content),
     }
-    findings = {
-        "fault": _with_text(partial(_fault, content)),
-        "row_bytes": F.greatest(_block_bytes(F.col("series_block")), F.array_max(map_row_bytes)),
-    }
-    return parts, findings
+    return parts, {"fault": _with_text(partial(_fault, content)), "oversized": _is_oversized()}
 
 
 def _parse(pages: DataFrame, fault: Column) -> DataFrame:
@@ -340,7 +374,7 @@ def parse_match_pages(pages: DataFrame) -> DataFrame:
     Thousands of cells that are left open can describe a single row of many gigabytes. Such a page has the ``reason``
     ``oversized``, under which it is set aside rather than stopping the job.
     """
-    return _parse(pages, F.coalesce("fault", F.when(F.col("row_bytes") > LARGEST_ROW_BYTES, OVERSIZED)))
+    return _parse(pages, F.coalesce("fault", F.when(F.col("oversized"), OVERSIZED)))
 
 
 def chosen_pages(parsed: DataFrame) -> DataFrame:
@@ -364,7 +398,7 @@ def match_rows(parsed: DataFrame, *keep: str) -> DataFrame:
     ``keep`` may name ``pos``, which is 0 for the series row and counts the maps from 1.
     """
     is_map = F.col("pos") > 0
-    parts = parsed.select("*", F.posexplode(F.array_prepend("played", F.lit(None))).alias("pos", "holder"))
+    parts = parsed.select("*", F.posexplode(_row_holders()).alias("pos", "holder"))
     parts = parts.withColumns(
         {
             "block": F.coalesce("holder.block", "series_block"),

@@ -158,3 +158,15 @@ def test_a_row_that_cannot_exist_is_set_aside_and_its_neighbours_are_stored(spar
     rejected = Store(spark, store.root).read("rejected_pages")
     assert values_of(rejected, "mid", "reason") == [("complete blocks", "oversized")]
     assert values_of(pages.extract_map_scores(spark, crawl).where("mid = 'spans'"), "t1", "t2") == [(None, None)]
+
+
+def test_long_text_that_no_cell_repeats_does_not_make_a_page_oversized(spark, tmp_path):
+    def page(headings: str, cells: str) -> str:
+        header = f'<tr class="header-row"><a class="team" href="/team/1/a"></a>{headings}</tr>'
+        return f'{_STATS}<p id="all-content">' + f"<table>{header}<tr>{_PLAYER}{cells}</tr></table>" * 2
+
+    columns, remark = "".join(f"<td class=c{number}>{number}</td>" for number in range(MANY)), FILLER * 6_000
+    fetched = [page(columns, columns + remark), page("<td class=kd></td>" * MANY, f"<td class=kd>{remark}</td>")]
+    folder = write_tables(tmp_path, match_pages=[match_fetch(*numbered) for numbered in enumerate(fetched)])
+    rows = [read_page("match", html)["rows"][0] | {"fetch_id": number} for number, html in enumerate(fetched)]
+    assert_same_rows(pages.extract_matches(spark, folder).drop("mid", "pos"), rows)
