@@ -7,16 +7,17 @@ halves of a word. The stretch of a list that is too long for a task is halved ag
 exactly one list, where it is counted and never emitted.
 """
 
+import re
 import string
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import as_numpy, changes
-from matchlake.llm.columns import texts_of, whole_text, write_step
+from matchlake.llm.columns import texts_of, whole_row, whole_text, write_step
 from matchlake.llm.sorted_scan import SortedLists
 from matchlake.operators.joins import skew_join, with_keys, without_keys
 from matchlake.operators.rows import stacked, union_all
@@ -31,13 +32,21 @@ TASK_WORDS = 100_000
 # ``width`` is the length of a list's stretch. The middles of its longer words have one letter more.
 _LIST = ["head", "tail", "width"]
 _TALLIES = "word string, n_near long, best string, best_n long"
+_LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _runs(letters: str, least_letters: int) -> str:
+    return f"{letters}{{{least_letters},}}+"
+
+
+def _lowered(word: str) -> Column:
+    return F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def word_occurrences(documents: DataFrame, letters: str = LETTERS, least_letters: int = LEAST_LETTERS) -> DataFrame:
     """``doc_id, word`` for each whole run of ``least_letters`` letters or more, with A to Z in lower case."""
-    runs = F.explode(F.regexp_extract_all("text", F.lit(f"{letters}{{{least_letters},}}+"), 0))
-    lowered = F.translate("word", string.ascii_uppercase, string.ascii_lowercase)
-    return texts_of(documents).select("doc_id", runs.alias("word")).withColumn("word", lowered)
+    runs = F.explode(F.regexp_extract_all("text", F.lit(_runs(letters, least_letters)), 0))
+    return texts_of(documents).select("doc_id", runs.alias("word")).withColumn("word", _lowered("word"))
 
 
 def _halved(entries: DataFrame) -> DataFrame:
@@ -157,3 +166,41 @@ def group_spellings(
     return union_all([variants, forms.where(F.isnull("form"))]).select(
         "word", "form", F.coalesce("root", "form", "word").alias("root"), "n", "n_near", "form_n"
     )
+
+
+def _respelt(text: str, runs: re.Pattern, roots: dict[str, str]) -> str:
+    def replace(match: re.Match) -> str:
+        run = match[0]
+        if (root := roots.get(run.translate(_LOWER_CASE))) is None:
+            return run
+        capitals = len(root) if run.isupper() else int(run[0].isupper())
+        return root[:capitals].upper() + root[capitals:]
+
+    return runs.sub(replace, text)
+
+
+def unify_spellings(
+    documents: DataFrame, groups: DataFrame, letters: str = LETTERS, least_letters: int = LEAST_LETTERS
+) -> DataFrame:
+    """All rows and columns, with the ``root`` in place of each word that has another in the ``groups``.
+
+    A root is written in capitals, or begins with one, if the word that it replaces does. Texts without a variant, and
+    null ones, are untouched. Each text gets only its own variants, so no task needs all the groups. The documents are
+    read twice and shuffled once at most. ``letters`` must mean the same to Java and to Python.
+    """
+    runs = re.compile(_runs(letters, least_letters))
+
+    @F.arrow_udf("string")
+    def respell(texts: pa.Array, variants: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), variants.to_pylist(), strict=True)
+        return pa.array([text and _respelt(text, runs, dict(roots)) for text, roots in pairs], pa.string())
+
+    digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+    spelt = F.array_distinct(F.regexp_extract_all(whole_text(), F.lit(runs.pattern), 0)).alias("word")
+    words = documents.select(digest, spelt).withColumn("word", F.explode("word")).withColumn("word", _lowered("word"))
+    variants = skew_join(words, groups.where("word != root").select("word", "root"), "word").distinct()
+    per_text = write_step(variants.groupBy("digest").agg(F.collect_list(F.array("word", "root")).alias("variants")))
+
+    rows = skew_join(documents.select(whole_row(), digest), per_text, "digest", "left")
+    respelt = respell(F.when(F.isnotnull("variants"), whole_text("row.text")), "variants")
+    return rows.select(F.col("row").withField("text", F.coalesce(respelt, "row.text")).alias("row")).select("row.*")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchlake.llm import spellings
 from matchlake.llm.sorted_scan import SortedLists
-from matchlake.llm.spellings import group_spellings, word_occurrences
+from matchlake.llm.spellings import group_spellings, unify_spellings, word_occurrences
 from tests.llm.corpus import table
 from tests.support.compare import values_of
 
@@ -120,3 +120,22 @@ def test_whole_runs_of_letters_are_words_however_long(spark):
         (long[1:], 2, 1),
         ("Éclairs", 2, 0),
     ]
+
+
+def test_unifying_replaces_whole_variants_in_their_case_and_nothing_else(spark):
+    changes = [
+        (1, "tournament " * 2_000 + "événement " * 20, None),
+        (2, "Tornament, TORNAMENT!\n🙂tornament9 tornaments", "Tournament, TOURNAMENT!\n🙂tournament9 tornaments"),
+        *[(3, "un évènement", "un événement")] * 2,
+        (3, "x " * 200_000 + "tornament", "x " * 200_000 + "tournament"),
+        (None, "tornament", "tournament"),
+        *[(4, None, None), (5, "", None), (6, "nothing misspelt", None)],
+    ]
+    documents = table(spark, [(doc_id, text) for doc_id, text, _ in changes])
+    groups = group_spellings(word_occurrences(documents))
+    unified = unify_spellings(documents, groups)
+    expected = [(doc_id, changed or text) for doc_id, text, changed in changes]
+    assert values_of(unified, "doc_id", "text") == sorted(expected, key=repr)
+    assert unified.dtypes == documents.dtypes and values_of(unified.drop("text")) == values_of(documents.drop("text"))
+    assert unify_spellings(documents.limit(0), groups).isEmpty()
+    assert values_of(unify_spellings(documents, groups.limit(0))) == values_of(documents)
