@@ -5,7 +5,8 @@ pass for unknown hashes. A file holds the sorted hashes, the distinct rows, and
 Workers on one machine share the mapped pages, and none of it is on a heap.
 
 Bisecting a whole file would miss the CPU's cache at nearly every step. So the range of a file's hashes is cut into
-*slots* of equal width, and the file tells where each begins. That leaves a few neighbouring hashes to search.
+*slots* of equal width, and the file tells where each begins. That leaves a few neighbouring hashes to search. It also
+saves room and loses nothing to store of each hash just its *offset* in the slot, in as few bytes as that needs.
 """
 
 import os
@@ -24,25 +25,34 @@ from matchlake.llm.parcels import Boxes
 
 _MOST_MAPPED_FILES = 8192
 _HASHES_PER_SLOT = 8
-_HEADER = np.dtype([("n_hashes", "<i8"), ("n_rows", "<i8"), ("slot_width", "<u8"), ("fullest", "<i8")])
+_HEADER = np.dtype([("n_hashes", "<i8"), ("n_rows", "<i8"), ("first", "<u8"), ("slot_width", "<u8"), ("fullest", "<i8")])
 
 
 class _File(NamedTuple):
-    """The arrays of one box. No slot has more than ``fullest`` hashes."""
+    """The arrays of one box. No slot has more than ``fullest`` hashes.
 
-    hashes: np.ndarray
+    ``offsets`` are read as eight bytes each, which overlap: the high ones belong to what follows.
+    """
+
+    offsets: np.ndarray
     rows: np.ndarray
     row_numbers: np.ndarray
-    slots: np.ndarray
+    slot_bounds: np.ndarray
+    first: int
     slot_width: int
     fullest: int
 
-    def search(self, wanted: np.ndarray) -> np.ndarray:
-        """The place of each hash that the file has, and any place for the others."""
-        places = self.slots.take(_slot_of(wanted, self.hashes, self.slot_width), mode="clip").astype(np.int64)
+    def search(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each hash that the file has, any place for the others, and which of the two each is."""
+        slots, offsets = _slots_and_offsets(wanted, self.first, self.slot_width)
+        slots = np.minimum(slots, len(self.slot_bounds) - 1).view(np.int64)
+        starts = self.slot_bounds.take(slots)
+        lasts = self.slot_bounds[1:].take(slots, mode="clip").astype(np.int64) - 1
+        places, own_bytes = np.minimum(starts, lasts), np.uint64(256 ** _offset_bytes(self.slot_width) - 1)
         for bit in reversed(range((self.fullest - 1).bit_length())):
-            places += (self.hashes[1 << bit :].take(places, mode="clip") <= wanted) * (1 << bit)
-        return np.minimum(places, len(self.hashes) - 1)
+            ahead = np.minimum(places + (1 << bit), lasts)
+            places = np.where(self.offsets[ahead] & own_bytes <= offsets, ahead, places)
+        return places, (starts <= lasts) & (self.offsets[places] & own_bytes == offsets)
 
 
 def _n_slots(n_hashes: int) -> int:
@@ -50,8 +60,14 @@ def _n_slots(n_hashes: int) -> int:
     return n_hashes // _HASHES_PER_SLOT + 2
 
 
-def _slot_of(hashes: np.ndarray, stored: np.ndarray, slot_width: int) -> np.ndarray:
-    return ((hashes - stored[:1]) // np.uint64(slot_width)).view(np.int64)
+def _offset_bytes(slot_width: int) -> int:
+    return (slot_width.bit_length() + 7) // 8
+
+
+def _slots_and_offsets(hashes: np.ndarray, first: int, slot_width: int) -> tuple[np.ndarray, np.ndarray]:
+    distances = hashes - np.uint64(first)
+    slots = distances // np.uint64(slot_width)
+    return slots, distances - slots * np.uint64(slot_width)
 
 
 def mounted_path(folder: str) -> str | None:
@@ -74,11 +90,14 @@ def write_file(folder: str, box: int, hashes: np.ndarray, columns: list[np.ndarr
     n_rows = len(encoded.dictionary)
     row_numbers = arrays.as_numpy(encoded.indices).astype(np.min_scalar_type(n_rows)).take(by_hash)
     n_slots = _n_slots(len(hashes))
-    slot_width = (int(hashes[-1] - hashes[0]) if len(hashes) else 0) // n_slots + 1
-    sizes = np.bincount(_slot_of(hashes, hashes, slot_width), minlength=n_slots)
-    header = np.array([(len(hashes), n_rows, slot_width, sizes.max())], _HEADER)
-    slots = arrays.bounds_of(sizes)[:-1].astype("<u4")
-    parts = header, hashes, arrays.flat_bytes(encoded.dictionary)[0], slots, row_numbers
+    first, last = hashes[[0, -1]].tolist() if len(hashes) else (0, 0)
+    slot_width = (last - first) // n_slots + 1
+    slots, offsets = _slots_and_offsets(hashes, first, slot_width)
+    sizes = np.bincount(slots.view(np.int64), minlength=n_slots)
+    header = np.array([(len(hashes), n_rows, first, slot_width, sizes.max())], _HEADER)
+    bounds = arrays.bounds_of(sizes).astype("<u4")
+    offsets = offsets.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, : _offset_bytes(slot_width)]
+    parts = header, arrays.flat_bytes(encoded.dictionary)[0], bounds, row_numbers, offsets, np.zeros(8, np.uint8)
 
     system, path = _located(folder)
     system.create_dir(path)
@@ -102,10 +121,11 @@ class HashArrays:
             def read(dtype: np.dtype | str, count: int) -> np.ndarray:
                 return np.frombuffer(file.read_buffer(np.dtype(dtype).itemsize * count), dtype)
 
-            n_hashes, n_rows, slot_width, fullest = read(_HEADER, 1)[0].tolist()
-            hashes, rows = read("<u8", n_hashes), read("<f8", n_rows * self._width).reshape(n_rows, self._width)
-            slots, row_numbers = read("<u4", _n_slots(n_hashes)), read(np.min_scalar_type(n_rows), n_hashes)
-        return _File(hashes, rows, row_numbers, slots, slot_width, fullest)
+            n_hashes, n_rows, first, slot_width, fullest = read(_HEADER, 1)[0].tolist()
+            rows, step = read("<f8", n_rows * self._width).reshape(n_rows, self._width), _offset_bytes(slot_width)
+            bounds, row_numbers = read("<u4", _n_slots(n_hashes) + 1), read(np.min_scalar_type(n_rows), n_hashes)
+            offsets = np.ndarray(n_hashes, "<u8", read(np.uint8, n_hashes * step + 8), strides=(step,))
+        return _File(offsets, rows, row_numbers, bounds, first, slot_width, fullest)
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash, or zeros. Distinct hashes are searched in order, which reads each file in one sweep."""
@@ -113,8 +133,8 @@ class HashArrays:
         found, boxes = np.zeros((len(wanted), self._width)), self._boxes.of(wanted)
         for start, end in pairwise([*np.flatnonzero(arrays.changes(boxes)).tolist(), len(wanted)]):
             file = self._mapped(int(boxes[start]))
-            if len(file.hashes):
-                nearest = file.search(wanted[start:end])
+            if len(file.offsets):
+                nearest, is_stored = file.search(wanted[start:end])
                 file.rows.take(file.row_numbers.take(nearest), axis=0, out=found[start:end], mode="clip")
-                found[start + np.flatnonzero(file.hashes.take(nearest) != wanted[start:end])] = 0
+                found[start + np.flatnonzero(~is_stored)] = 0
         return found.take(places, axis=0)

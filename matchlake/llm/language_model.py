@@ -5,12 +5,17 @@ shorter length from the one above. Every count is a sum grouped by the hash of a
 shuffled, so no frequent word or context makes a hot key. The model is a folder of sorted hash arrays that workers map
 into memory, whole if it fits a machine and else by ranges of hashes. Only a few numbers per length ever leave the
 executors.
+
+N-grams take more room than their text. A large corpus is therefore counted in passes over ranges of hashes, so that
+only one pass's shuffle is on disk at a time, and each pass's counts are removed as soon as the model holds them.
 """
 
 import json
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,14 +28,14 @@ from matchlake.llm import arrays
 from matchlake.llm.arrays import as_numpy
 from matchlake.llm.columns import texts_of
 from matchlake.llm.hash_arrays import write_file
-from matchlake.llm.lookups import MOST_MAPPED_BYTES, Lookup, Table, beside_tables
-from matchlake.llm.parcels import PARCELS, Boxes, each_parcel, pack, unpack, write_parcels
-from matchlake.operators.rows import total
+from matchlake.llm.lookups import MOST_MAPPED_BYTES, Lookup, Table, beside_tables, map_beside_tables
+from matchlake.llm.parcels import PARCELS, Boxes, each_parcel, pack, pooled, unpack, write_parcels
+from matchlake.operators.rows import total, union_all
 from matchlake.sources.files import Files
 from matchlake.sources.scratch import temporary_steps
 
 # Stands for how words are hashed and files are laid out. A model of another format must be trained again.
-_FORMAT = 2
+_FORMAT = 3
 
 # The hashes of the start mark and the end token.
 _MARKS = np.array([0, 1], np.uint64)
@@ -41,6 +46,13 @@ _FOLLOWERS = ("once", "twice", "more")
 _COUNTS_OF_COUNTS = ("n1", "n2", "n3", "n4")
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 _NGRAMS_PER_WORD = 8
+_FIGURES = ("tokens", "types", *_COUNTS_OF_COUNTS)
+
+# Every pass reads all its input, so their number is bounded and they grow with the corpus instead.
+_MOST_PASSES = 4
+_BOXES_PER_PASS = 128
+
+_Columns = Callable[[int, pa.RecordBatch], list[np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -105,35 +117,43 @@ def _add_up(records: pa.RecordBatch) -> pa.RecordBatch:
     return _records((key.take(firsts) for key in keys), **amounts)
 
 
-def _count(source: DataFrame, extract: Callable, boxes: Boxes) -> tuple[DataFrame, dict[str, int]]:
-    """Sum the records that ``extract`` yields from a task's batches, into a written parcel per box.
+def _count(source: DataFrame, extract: Callable, boxes: Boxes, part: range) -> tuple[DataFrame, dict[str, int]]:
+    """Sum the records that ``extract`` yields from a task's batches, into a written parcel per box of a ``part``.
 
     Also gives the sum of the counts, ``tokens``, the number of positive ones, ``types``, and how many are 1 to 4.
     """
-    figures = ("tokens", "types", *_COUNTS_OF_COUNTS)
+    own = Boxes(len(part))
+
+    def own_box(records: pa.RecordBatch) -> np.ndarray:
+        return boxes.of(arrays.hash_rows(_keys(records))) - part.start
+
+    def of_part(records: pa.RecordBatch) -> pa.RecordBatch:
+        box = own_box(records)
+        return records.filter((box >= 0) & (box < own.count))
 
     def combine(records: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
         records = _add_up(records)
-        return records, boxes.of(arrays.hash_rows(_keys(records)))
+        return records, own_box(records)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in extract(batches):
-            yield boxes.post(*combine(records))
+        extracted = map(of_part, extract(batches)) if own.count < boxes.count else extract(batches)
+        for some in batched(filter(len, extracted), round(boxes.count / own.count)):
+            yield own.post(*combine(pooled(some)))
 
     def receive(box: pa.Table) -> pa.Table:
         records = _add_up(unpack(box))
         counts = as_numpy(records["count"])
         values = [counts.sum(), np.count_nonzero(counts), *np.bincount(np.minimum(counts, 5), minlength=5)[1:5]]
-        row = {"box": box["box"][0].as_py(), "parcel": pack(records), **dict(zip(figures, values, strict=True))}
+        row = {"box": part[box["box"][0].as_py()], "parcel": pack(records), **dict(zip(_FIGURES, values, strict=True))}
         return pa.Table.from_pylist([row])
 
-    schema = ", ".join([PARCELS, *(f"{name} long" for name in figures)])
-    summed = boxes.deliver(source.mapInArrow(send, PARCELS), combine).applyInArrow(receive, schema)
-    counted, totals = write_parcels(summed, fullest=F.max("types"), **{name: F.sum(name) for name in figures})
+    schema = ", ".join([PARCELS, *(f"{name} long" for name in _FIGURES)])
+    summed = own.deliver(source.mapInArrow(send, PARCELS), combine).applyInArrow(receive, schema)
+    counted, totals = write_parcels(summed, fullest=F.max("types"), **{name: F.sum(name) for name in _FIGURES})
     return counted.select("box", "parcel"), totals
 
 
-def _store(counted: DataFrame, folder: str, boxes: Boxes, columns: Callable[[int, pa.RecordBatch], list]) -> None:
+def _store(counted: DataFrame, folder: str, part: range, columns: _Columns) -> None:
     """Have the executors write each box as a file of hash arrays, also those that got no counts."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,11 +167,35 @@ def _store(counted: DataFrame, folder: str, boxes: Boxes, columns: Callable[[int
                 write_file(folder, box, np.zeros(0, np.uint64), [np.zeros(0)])
             yield batch
 
-    if counted.mapInArrow(write, "box long").count() < boxes.count:
-        unused = counted.sparkSession.range(boxes.count).toDF("box").join(counted, "box", "anti")
+    if counted.mapInArrow(write, "box long").count() < len(part):
+        unused = counted.sparkSession.range(part.start, part.stop).toDF("box").join(counted, "box", "anti")
         unused.mapInArrow(write_empty, "box long").count()
 
 
+@contextmanager
+def _counted(
+    source: DataFrame, extract: Callable, boxes: Boxes, n_passes: int
+) -> Iterator[tuple[DataFrame, dict[str, int], Callable[[str, _Columns], None]]]:
+    """``_count`` for all boxes, and a function that turns the counts into a folder of hash arrays, using them up."""
+    with ExitStack() as all_steps:
+        passes, found = [], []
+        for ends in pairwise(boxes.count * number // n_passes for number in range(n_passes + 1)):
+            steps = all_steps.enter_context(ExitStack())
+            steps.enter_context(temporary_steps(source.sparkSession))
+            counted, figures = _count(source, extract, boxes, range(*ends))
+            passes.append((counted, range(*ends), steps))
+            found.append(figures)
+
+        def store(folder: str, columns: _Columns) -> None:
+            for counted, part, steps in reversed(passes):
+                with steps:
+                    _store(counted, folder, part, columns)
+
+        totals = {name: sum(figures[name] for figures in found) for name in _FIGURES}
+        totals["fullest"] = max(figures["fullest"] for figures in found)
+        yield union_all(counted for counted, *_ in passes), totals, store
+
+
 def _store_vocabulary(texts: DataFrame, folder: str, boxes: Boxes) -> dict[str, int]:
     """Store each token's id and count. Frequent tokens get small ids, which lets n-grams compress well."""
 
@@ -164,9 +208,8 @@ def _store_vocabulary(texts: DataFrame, folder: str, boxes: Boxes) -> dict[str,
         counts = as_numpy(records["count"])
         return [_FIRST_WORD_ID + np.argsort(np.argsort(-counts, kind="stable")) * boxes.count + box, counts]
 
-    with temporary_steps(texts.sparkSession):
-        counted, totals = _count(texts, tokens, boxes)
-        _store(counted, folder, boxes, id_and_count)
+    with _counted(texts, tokens, boxes, n_passes=1) as (_, totals, store):
+        store(folder, id_and_count)
     return totals
 
 
@@ -200,8 +243,8 @@ def _store_ngrams(
     An entry has the n-gram's discounted count and, as a context, its followers' total and what the discounts
     ``longer`` free of that.
     """
-    with temporary_steps(source.sparkSession):
-        counted, totals = _count(source, extract, boxes[-1])
+    n_passes = min(_MOST_PASSES, Boxes.holding(boxes[-1].count, _BOXES_PER_PASS).count)
+    with _counted(source, extract, boxes[-1], n_passes) as (counted, totals, store):
         own = discounts([totals[name] for name in _COUNTS_OF_COUNTS])
 
         def entries(_: int, records: pa.RecordBatch) -> list[np.ndarray]:
@@ -217,7 +260,7 @@ def _store_ngrams(
         else:
             followers = [totals["n1"], totals["n2"], totals["types"] - totals["n1"] - totals["n2"]]
             root = totals["tokens"], float(np.dot(own, followers))
-        _store(counted, folders[-1], boxes[-1], entries)
+        store(folders[-1], entries)
     return root
 
 
@@ -326,14 +369,10 @@ def score_texts(documents: DataFrame, folder: str, most_mapped_bytes: int = MOST
     ``score`` is the text's log10 probability, and ``base_score`` that under add-one unigram counts, for comparison.
     Words that training never saw share one place in the vocabulary. A null or empty text is its end token alone. A
     model trained on no rows gives every text the score 0. Scoring fails if a file that it needs is missing.
-    Of a model that is larger than ``most_mapped_bytes``, each task maps only its own ranges of hashes.
+    Of the part of a model that goes beyond ``most_mapped_bytes``, each task maps only its own ranges of hashes. The
+    scores are then worked out at once, a portion of the documents at a time, and written to the shared folder.
     """
     summary, tables = _stored_model(Files(documents.sparkSession, folder), folder)
-    source, read = beside_tables(documents, tables, most_mapped_bytes)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_score(summary, chunk, *lookups) for chunk, lookups in read(batches))
-
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    scored = source.mapInArrow(score, schema)
+    scored = map_beside_tables(documents, tables, most_mapped_bytes, partial(_score, summary), schema)
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))

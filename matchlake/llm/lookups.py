@@ -1,32 +1,38 @@
 """Bringing texts together with the stored hash arrays that they are looked up in.
 
 Tables that fit a machine are mapped whole by every worker, and no text moves. Larger ones never meet in one place. Each
-shard of text then sends its distinct hashes to the boxes that hold them, where a task maps just that box's file, and
-gets back the *excerpt* of the table that it needs. Both ways give the same rows.
+shard of text then sends its distinct hashes to the servers of their ranges, where a task maps just that range's files,
+and gets back the *excerpt* of the table that it needs. Both ways give the same rows.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm import arrays
 from matchlake.llm.arrays import as_numpy
-from matchlake.llm.columns import texts_of
+from matchlake.llm.columns import texts_of, write_step
 from matchlake.llm.hash_arrays import HashArrays, mounted_path
 from matchlake.llm.parcels import PARCELS, Boxes, each_parcel, unpack, write_parcels, write_shards
+from matchlake.operators.rows import total, union_all
 from matchlake.sources.files import Files
+from matchlake.sources.scratch import temporary_steps
 
 MOST_MAPPED_BYTES = 4 << 30
 SHARD_BYTES = arrays.CHUNK_BYTES
 
 _MOST_SHARDS_PER_SERVER = 4096
+_MOST_FILES_PER_SERVER = 32
+# Every portion scans the documents and the tables, so their number is bounded and they grow with the corpus instead.
+_MOST_PORTIONS = 12
+_SHARDS_PER_PORTION = 32
 
 Lookup = Callable[[np.ndarray], np.ndarray]
 Reader = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, list[Lookup]]]]
@@ -34,7 +40,10 @@ Reader = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, lis
 
 @dataclass(frozen=True)
 class Table:
-    """Stored hash arrays. ``wanted`` gives the hashes that some texts need, with the help of the tables before it."""
+    """Stored hash arrays. ``wanted`` gives the hashes that some texts need, with the help of the tables before it.
+
+    The texts' lookup must be given just those hashes, all in one call.
+    """
 
     folder: str
     boxes: Boxes
@@ -42,26 +51,25 @@ class Table:
     wanted: Callable[[pa.RecordBatch, list[Lookup]], np.ndarray]
 
 
-def _mapped_whole(documents: DataFrame, tables: Sequence[Table]) -> tuple[DataFrame, Reader]:
-    """Unless the tables are mounted, Spark gives each executor a copy."""
-    paths = [mounted_path(table.folder) for table in tables]
-    for table, path in zip(tables, paths, strict=True):
-        if not path:
-            documents.sparkSession.sparkContext.addFile(table.folder, recursive=True)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[Lookup]]]:
-        lookups = [
-            HashArrays(path or SparkFiles.get(Path(table.folder).name), table.boxes, table.width).get
-            for table, path in zip(tables, paths, strict=True)
-        ]
-        return ((chunk, lookups) for chunk in arrays.text_chunks(batches))
-
-    return texts_of(documents), read
+def _mapped_whole(documents: DataFrame, table: Table) -> Callable[[], Lookup]:
+    """How a task opens a table. Unless that is mounted, Spark gives each executor a copy."""
+    if not (path := mounted_path(table.folder)):
+        documents.sparkSession.sparkContext.addFile(table.folder, recursive=True)
+    return lambda: HashArrays(path or SparkFiles.get(Path(table.folder).name), table.boxes, table.width).get
 
 
 def _excerpt(answers: pa.RecordBatch) -> Lookup:
+    """Answers need not repeat their hashes: a shard asks in ascending order, and each range answers in that order."""
     rows = as_numpy(answers["row"].flatten()).reshape(len(answers), -1)
-    return lambda hashes: rows[pc.index_in(hashes, answers["hash"]).to_numpy()]
+    by_hash = arrays.stable_order(as_numpy(answers["range"]))
+
+    def look_up(hashes: np.ndarray) -> np.ndarray:
+        asked, places = arrays.distinct_hashes(hashes)
+        if len(asked) != len(rows):
+            raise RuntimeError(f"{len(asked)} hashes are looked up, but {len(rows)} were answered")
+        return rows.take(by_hash.take(places), axis=0)
+
+    return look_up
 
 
 def _with_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[Lookup]]]:
@@ -71,39 +79,83 @@ def _with_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Recor
             yield shard, [_excerpt(records) for _, records in answers]
 
 
-def _fetch_excerpts(shards: DataFrame, by_shard: Boxes, table: Table) -> DataFrame:
+def _fetch_excerpts(shards: DataFrame, read: Reader, by_shard: Boxes, table: Table) -> DataFrame:
     """The shards with one more column of parcels: their excerpts of the table.
 
-    A file has as many servers as keep each to about the questions of one shard, and to a bounded number of shards,
+    A range has as many servers as keep each to about the questions of one shard, and to a bounded number of shards,
     since all of them ask for the commonest hashes.
     """
-    per_file = by_shard.count // min(table.boxes.count, _MOST_SHARDS_PER_SERVER) + 1
-    servers = Boxes(table.boxes.count * per_file)
+    ranges = Boxes(min(table.boxes.count, max(by_shard.count, table.boxes.count // _MOST_FILES_PER_SERVER) + 1))
+    per_range = by_shard.count // min(ranges.count, _MOST_SHARDS_PER_SERVER) + 1
+    servers = Boxes(ranges.count * per_range)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, known in zip(batch["box"].to_pylist(), _with_excerpts(iter([batch])), strict=True):
-                hashes = np.unique(table.wanted(*known))
+            for number, known in zip(batch["box"].to_pylist(), read(iter([batch])), strict=True):
+                hashes, _ = arrays.distinct_hashes(table.wanted(*known))
                 asker = np.full(len(hashes), number)
-                server = table.boxes.of(hashes) * per_file + Boxes(per_file).of(arrays.hash_rows([asker[:1]]))
+                server = ranges.of(hashes) * per_range + Boxes(per_range).of(arrays.hash_rows([asker[:1]]))
                 yield servers.post(pa.record_batch({"shard": asker, "hash": hashes}), server)
 
     def serve(box: pa.Table) -> pa.Table:
         asked = unpack(box)
-        rows = HashArrays(table.folder, table.boxes, table.width).get(as_numpy(asked["hash"]))
-        return by_shard.reply(asked.append_column("row", pa.FixedSizeListArray.from_arrays(rows.ravel(), table.width)))
+        hashes = as_numpy(asked["hash"])
+        rows = HashArrays(table.folder, table.boxes, table.width).get(hashes)
+        rows = pa.FixedSizeListArray.from_arrays(rows.ravel(), table.width)
+        return by_shard.reply(pa.record_batch({"shard": asked["shard"], "range": ranges.of(hashes), "row": rows}))
 
     served = servers.deliver(shards.mapInArrow(ask, PARCELS)).applyInArrow(serve, PARCELS)
     excerpts = by_shard.replies(served).toDF("box", f"excerpt{len(shards.columns)}")
     return shards.join(write_parcels(excerpts, n=F.count("*"))[0].hint("merge"), "box")
 
 
-def beside_tables(documents: DataFrame, tables: Sequence[Table], most_mapped_bytes: int) -> tuple[DataFrame, Reader]:
-    """Rows, and how a task turns them into chunks of ``doc_id, text``, each with a lookup for every table."""
+def _divide(documents: DataFrame, tables: Sequence[Table], most_mapped_bytes: int) -> tuple[list, Sequence[Table]]:
+    """How a task opens each of the leading tables that fit a machine together, and the other tables."""
     files = Files(documents.sparkSession, tables[0].folder)
-    if sum(files.size(table.folder) for table in tables) <= most_mapped_bytes:
-        return _mapped_whole(documents, tables)
+    n_whole = sum(size <= most_mapped_bytes for size in accumulate(files.size(table.folder) for table in tables))
+    return [_mapped_whole(documents, table) for table in tables[:n_whole]], tables[n_whole:]
+
+
+def _beside(documents: DataFrame, whole: list, by_ranges: Sequence[Table]) -> tuple[DataFrame, Reader]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[Lookup]]]:
+        lookups = [open_table() for open_table in whole]
+        if by_ranges:
+            return ((shard, lookups + excerpts) for shard, excerpts in _with_excerpts(batches))
+        return ((chunk, lookups) for chunk in arrays.text_chunks(batches))
+
+    if not by_ranges:
+        return texts_of(documents), read
     shards, n_bytes = write_shards(documents, SHARD_BYTES)
-    for table in tables:
-        shards = _fetch_excerpts(shards, Boxes.holding(n_bytes, SHARD_BYTES), table)
-    return shards, _with_excerpts
+    for table in by_ranges:
+        shards = _fetch_excerpts(shards, read, Boxes.holding(n_bytes, SHARD_BYTES), table)
+    return shards, read
+
+
+def beside_tables(documents: DataFrame, tables: Sequence[Table], most_mapped_bytes: int) -> tuple[DataFrame, Reader]:
+    """Rows, and how a task turns them into chunks of ``doc_id, text``, each with a lookup for every table."""
+    return _beside(documents, *_divide(documents, tables, most_mapped_bytes))
+
+
+def map_beside_tables(
+    documents: DataFrame, tables: Sequence[Table], most_mapped_bytes: int, work: Callable, schema: str
+) -> DataFrame:
+    """The rows that ``work(chunk, *lookups)`` makes of all chunks; see ``beside_tables``.
+
+    Questions and excerpts take several times the room of their texts. So where there are any, the documents take turns
+    in portions, and of each only the result is kept. They must be the same each time they are read.
+    """
+
+    def worked(some: DataFrame) -> DataFrame:
+        source, read = _beside(some, whole, by_ranges)
+        return source.mapInArrow(lambda batches: (work(chunk, *lookups) for chunk, lookups in read(batches)), schema)
+
+    whole, by_ranges = _divide(documents, tables, most_mapped_bytes)
+    if not by_ranges:
+        return worked(documents)
+    n_bytes = texts_of(documents).agg(total(F.octet_length("text") + 1)).first()[0]
+    n_portions = min(_MOST_PORTIONS, Boxes.holding(n_bytes, SHARD_BYTES * _SHARDS_PER_PORTION).count)
+    portion, results = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_portions)), []
+    for number in range(n_portions):
+        with temporary_steps(documents.sparkSession, keep_last=True):
+            results.append(write_step(worked(documents.where(portion == number))))
+    return union_all(results)

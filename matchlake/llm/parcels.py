@@ -5,7 +5,7 @@ each small enough for one task's memory, and emits one compressed Arrow table, a
 parcels by box.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import Any
@@ -42,6 +42,13 @@ def pack(records: pa.Table | pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def pooled(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    """The records of several batches as one, with the widest integers that any of them has."""
+    if all(batch.schema == batches[0].schema for batch in batches):
+        return pa.concat_batches(batches)
+    return pa.concat_batches(pa.concat_tables(map(pa.table, batches), promote_options="permissive").to_batches())
+
+
 def unpack(parcels: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
     """The records of one or more parcels. Each keeps its order, and the order of their arrival does not matter.
 
@@ -49,10 +56,7 @@ def unpack(parcels: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
     """
     options = pa.ipc.IpcReadOptions(use_threads=False)
     streams = (pa.ipc.open_stream(parcel, options=options) for parcel in sorted(parcels["parcel"].to_pylist()))
-    batches = [batch for stream in streams for batch in stream]
-    if all(batch.schema == batches[0].schema for batch in batches):
-        return pa.concat_batches(batches)
-    return pa.concat_batches(pa.concat_tables(map(pa.table, batches), promote_options="permissive").to_batches())
+    return pooled([batch for stream in streams for batch in stream])
 
 
 def each_parcel(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:

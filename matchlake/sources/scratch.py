@@ -53,15 +53,18 @@ def materialize(rows: DataFrame, sliced_by: str | None = None, options: Mapping[
 
 
 @contextmanager
-def temporary_steps(spark: SparkSession) -> Iterator[None]:
+def temporary_steps(spark: SparkSession, keep_last: bool = False) -> Iterator[None]:
     """Remove, at the end of a block, the folders that ``materialize`` made inside it.
 
-    Outside such a block they stay, because a DataFrame that the caller holds may still read them.
+    Outside such a block they stay, because a DataFrame that the caller holds may still read them. With
+    ``keep_last``, the last one is the block's result, and counts as made outside it.
     """
     made: list[str] = []
-    outer = _steps_to_remove.set(made)
+    made_outside, outer = _steps_to_remove.get([]), _steps_to_remove.set(made)
     try:
         yield
+        if keep_last and made:
+            made_outside.append(made.pop())
     finally:
         _steps_to_remove.reset(outer)
         for folder in made:

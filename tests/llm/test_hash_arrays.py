@@ -51,3 +51,12 @@ def test_stored_hashes_are_found_and_their_neighbours_are_not(tmp_path, stored,
     wanted = [(each + shift) % 2**64 for each in [*stored, 0, 2**63] for shift in (1, 0, -1, 0)]
     found = HashArrays(str(tmp_path), boxes, 1).get(np.array(wanted, np.uint64))
     assert found[:, 0].tolist() == [known.get(each, 0) for each in wanted]
+
+
+def test_an_entry_takes_less_room_than_its_hash_and_every_bit_still_counts(tmp_path):
+    hashes = np.unique(np.random.default_rng(5).integers(0, 1 << 54, 200_000, np.uint64))
+    write_file(str(tmp_path), 0, hashes, [hashes % 7 + 1])
+    assert (tmp_path / "0").stat().st_size < 7 * len(hashes)
+    stored = HashArrays(str(tmp_path), Boxes(1), 1)
+    assert np.array_equal(stored.get(hashes)[:, 0], hashes % 7 + 1)
+    assert not any(stored.get(hashes[::100] ^ np.uint64(1 << bit)).any() for bit in range(64))

@@ -3,12 +3,14 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
 
-from matchlake.llm import lookups
+from matchlake.llm import language_model, lookups
 from matchlake.llm.language_model import discounts, score_texts, train_language_model
+from matchlake.sources.scratch import shared_folder
 from tests.llm.corpus import lower_words, odd_documents, prose, table
 from tests.support.compare import assert_same_rows, values_of
 
@@ -88,6 +90,38 @@ def test_a_model_too_large_to_map_gives_the_same_scores_by_ranges_of_hashes(spar
     assert_same_rows(scores, [model.row(*row) for row in documents])
 
 
+@pytest.fixture
+def new_steps(spark):
+    """Tells how many of the intermediate tables made during the test are on disk."""
+    folder = Path(shared_folder(spark))
+    before = set(folder.glob("step-*"))
+    return lambda: len(set(folder.glob("step-*")) - before)
+
+
+def test_counts_are_made_in_passes_and_removed_as_the_model_takes_them(spark, tmp_path, monkeypatch, new_steps):
+    store, on_disk = language_model._store, []
+    monkeypatch.setattr(language_model, "_BOXES_PER_PASS", 4, raising=False)
+    monkeypatch.setattr(language_model, "_store", lambda *given: (on_disk.append(new_steps()), store(*given)))
+    texts, folder = [*(prose(i, 200) for i in range(8)), "la " * 300, None], str(tmp_path / "model")
+    train_language_model(table(spark, enumerate(texts)), folder, box_bytes=len("".join(texts[:-1]).encode()) // 5)
+    assert on_disk == [1, 5, 4, 3, 2, 1] and not new_steps()
+    model, scores = PlainModel(texts, 3), score_texts(table(spark, enumerate(texts)), folder)
+    assert_same_rows(scores, [model.row(*row) for row in enumerate(texts)])
+
+
+def test_scoring_by_ranges_keeps_only_the_scores_of_each_portion(spark, tmp_path, monkeypatch, new_steps):
+    documents = [*((i, prose(i, 200)) for i in range(12)), (3, prose(3, 200)), (None, "Words NEVER met"), (20, None)]
+    training, folder = documents[2:-2], tmp_path / "model"
+    train_language_model(table(spark, training), str(folder), order=2, box_bytes=2_000)
+    monkeypatch.setattr(lookups, "SHARD_BYTES", sum(len((text or "").encode()) for _, text in documents) // 40)
+    monkeypatch.setattr("matchlake.llm.parcels.FAN_OUT", 8)
+    words_only = sum(file.stat().st_size for file in folder.glob("model-[01]/*"))
+    model = PlainModel([text for _, text in training], 2)
+    scores = score_texts(table(spark, documents), str(folder), words_only)
+    assert new_steps() == len({Path(file).parent for file in scores.inputFiles()}) == 2
+    assert_same_rows(scores, [model.row(*row) for row in documents])
+
+
 def test_word_order_is_learnt_also_from_a_folder_that_is_not_mounted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(lookups, "mounted_path", lambda folder: None)
     dice, phrases, folder = random.Random(4), [prose(i, 6) for i in range(30)], str(tmp_path / "distributed-model")
