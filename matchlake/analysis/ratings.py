@@ -1,7 +1,8 @@
 """Team ratings that allow for the strength of opponents. All of them count decided meetings only.
 
 Meetings are summed per pair of teams once. The iterations then join those sums to the current ratings, so
-neither the meetings nor the teams ever have to fit on one machine.
+neither the meetings nor the teams ever have to fit on one machine. Those joins are merges: left to itself, Spark would
+gather all ratings in one place for a broadcast, several times in every iteration.
 """
 
 from itertools import combinations_with_replacement
@@ -41,7 +42,7 @@ def _records(victories: DataFrame) -> DataFrame:
 
 def _with_ratings(victories: DataFrame, ratings: DataFrame) -> DataFrame:
     """Add ``of_winner`` and ``of_loser`` from a table of ``id, rating``."""
-    ratings = ratings.select("id", "rating")
+    ratings = ratings.select("id", "rating").hint("merge")
     for team in ("winner", "loser"):
         victories = skew_join(victories, ratings.toDF(team, f"of_{team}"), team, "left")
     return victories
@@ -95,7 +96,7 @@ def bradley_terry(
     state = _records(victories).select("id", F.lit(0.0).alias("rating"), nothing.alias("steps"), nothing.alias("goals"))
     for _ in range(max_iterations):
         sums = _with_ratings(victories, state).select(evidence).groupBy("id").sum().toDF("id", "surplus", "slope")
-        state, measured = materialize_measured(sums.join(state, "id").withColumns(history), **metrics)
+        state, measured = materialize_measured(sums.join(state.hint("merge"), "id").withColumns(history), **metrics)
         if (measured["error"] or 0) <= tolerance:
             return state.select("id", F.exp(rating).alias("strength"))
         weights = _mixing_weights(measured["products"]).tolist()
@@ -113,7 +114,7 @@ def bradley_terry(
 def team_strengths(matches: DataFrame) -> DataFrame:
     """Each team's record and its Bradley-Terry ``strength``."""
     victories = materialize(_victories(matches))
-    rated = _records(victories).join(bradley_terry(victories), "id")
+    rated = _records(victories).join(bradley_terry(victories).hint("merge"), "id")
     return rated.select("id", (F.col("won") + F.col("lost")).alias("played"), "won", "strength")
 
 

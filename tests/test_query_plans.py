@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.analysis import ratings
 from matchlake.operators.joins import skew_join
 from matchlake.queries.catalog import QUERIES
 from tests.support.made_up import dirty_tables, write_tables
@@ -100,3 +101,17 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, configure, plan_o
     configure(tiny_limits)
     assert splits_hot_key(skew_join)
     assert not splits_hot_key(lambda left, right, on: left.join(right, on))
+
+
+@pytest.mark.parametrize("rate", [ratings.team_strengths, ratings.monthly_team_ratings])
+def test_ratings_are_never_gathered_for_a_broadcast(spark, plan_of, monkeypatch, rate):
+    def recorded(write):
+        return lambda rows, **metrics: (plans.append(plan_of(rows)), write(rows, **metrics))[1]
+
+    plans, games = [], [("a", "b", 0), ("a", "b", 1), ("b", "a", 5_000_000)]
+    monkeypatch.setattr(ratings, "decided_meetings", lambda meetings: meetings)
+    for name in ("materialize", "materialize_measured"):
+        monkeypatch.setattr(ratings, name, recorded(getattr(ratings, name)))
+    plans.append(plan_of(rate(spark.createDataFrame(games, "winner string, loser string, time long"))))
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
