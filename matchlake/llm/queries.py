@@ -3,6 +3,8 @@
 Results carry digests in place of texts and ids, so they are small enough to keep and to compare between runs.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,13 +52,17 @@ def _listed(spans: Column) -> Column:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many secrets of each known shape it has, a digest of their spans, and all spans found."""
+    """Per document, how many secrets of each known shape it has, a digest of their spans, and all spans found.
+
+    The span of a known shape is its whole match, so that of an assignment starts at the name.
+    """
 
     def spans_of(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     known = [shape.kind for shape in SHAPES]
-    return scan_secrets(read_documents(spark, data_dir)).select(
+    shapes = [replace(shape, whole_match=True) for shape in SHAPES]
+    return scan_secrets(read_documents(spark, data_dir), shapes=shapes).select(
         "doc_id",
         *(F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in known),
         F.sha2(_listed(spans_of(*known)), 256).alias("base_sha256"),

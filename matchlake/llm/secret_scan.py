@@ -23,12 +23,16 @@ from matchlake.operators.rows import evaluated_once, let
 
 @dataclass(frozen=True)
 class Shape:
-    """A kind of secret: ``group`` of the pattern, which must end the match, if it has ``least`` characters or more."""
+    """A kind of secret: ``group`` of the pattern, which must end the match, if it has ``least`` characters or more.
+
+    With ``whole_match``, its span also takes in what the pattern matches before the group, such as a setting's name.
+    """
 
     kind: str
     pattern: str
     least: int
     group: int = 0
+    whole_match: bool = False
 
 
 @dataclass(frozen=True)
@@ -116,15 +120,16 @@ def _find(text: Column, shape: Shape, rank: int, stretches_of: Callable[[Column]
 
     def spans(match: Column, end: Column) -> Column:
         secret = F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
+        covered = match if shape.whole_match else secret
 
         def placed(offset: Column) -> Column:
             def span(stretch: Column) -> Column:
                 first, beyond = ((offset + stretch[name]).alias(name) for name in ("start", "end"))
                 return F.struct(first, F.lit(rank).alias("rank"), beyond)
 
-            return F.transform(stretches_of(secret), span)
+            return F.transform(stretches_of(covered), span)
 
-        return F.when(F.length(secret) >= shape.least, let(end - F.length(secret), placed)).otherwise(F.array())
+        return F.when(F.length(secret) >= shape.least, let(end - F.length(covered), placed)).otherwise(F.array())
 
     def locate(matches: Column) -> Column:
         steps = F.zip_with(F.split(text, shape.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))

@@ -54,9 +54,9 @@ def test_secret_report(spark, folder, documents):
         return ",".join("{kind}:{start}:{end}".format(**span) for span in spans)
 
     def row(doc_id: int, text: str) -> tuple:
-        known = plain_spans(text)
+        known = plain_spans(text, whole_match=True)
         counts = [sum(span["kind"] == kind for span in known) for kind in ("assign", "access", "hex")]
-        return doc_id, *counts, sha256(listed(known)), listed(plain_spans(text, CHARACTER_CLASSES))
+        return doc_id, *counts, sha256(listed(known)), listed(plain_spans(text, CHARACTER_CLASSES, whole_match=True))
 
     check(queries.secret_report(spark, folder), [row(*document) for document in documents])
 
