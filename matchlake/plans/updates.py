@@ -205,7 +205,8 @@ class ListUpdate:
 class DetailsUpdate:
     """Parsed match pages, waiting to be appended to the match table; used like a ``ListUpdate``.
 
-    A match that is not stored is appended by the first batch that has a good page of it once it is listed.
+    A match that is not stored is appended by the first batch that has a good page of it once it is listed. Parsed
+    pages are large, so that choice is made on their keys, and they are read whole just once, to make the rows.
     """
 
     table = DETAILS
@@ -216,8 +217,16 @@ class DetailsUpdate:
             store.read(DETAILS).groupBy("mid").count(), rows=F.sum("count"), ids=F.count("*")
         )
         self._stored_size = stored["rows"] or 0, stored["ids"]
-        self._chosen = materialize(without_keys(chosen_pages(results.listed_by_then(parsed, "mid")), mids, "mid"))
-        counts = self._chosen.groupBy("batch").agg(F.sum(n_match_rows()), F.count("*")).collect()
+        self._good = parsed.where(F.isnull("reason"))
+        fetches = self._good.groupBy("mid", "batch", "fetch_id", "reason").agg(
+            F.max(n_match_rows()).alias("n_rows"), (F.count("*") > 1).alias("repeated")
+        )
+        self._chosen, found = materialize_measured(
+            without_keys(chosen_pages(results.listed_by_then(fetches, "mid")), mids, "mid"),
+            repeats=F.count_if("repeated"),
+        )
+        self._has_repeats = found["repeats"] > 0
+        counts = self._chosen.groupBy("batch").agg(F.sum("n_rows"), F.count("*")).collect()
         self._new_ids = {batch: matches for batch, _, matches in counts}
         self.new_rows = {batch: rows for batch, rows, _ in counts}
         self._staged: list[Callable[[int], None]] = []
@@ -227,10 +236,22 @@ class DetailsUpdate:
         rows, ids = (sum(n for other, n in new.items() if other <= batch) for new in (self.new_rows, self._new_ids))
         return self._stored_size[0] + rows, self._stored_size[1] + ids
 
+    def _pages(self) -> DataFrame:
+        """The chosen pages, one for each match even if its fetch was delivered more than once."""
+        fetch = F.struct("mid", "batch", "fetch_id").alias("fetch")
+
+        def of_fetches(chosen: DataFrame) -> DataFrame:
+            return skew_join(self._good.select("*", fetch), chosen.select(fetch), "fetch", "semi").drop("fetch")
+
+        pages = of_fetches(self._chosen.where(~F.col("repeated")))
+        if not self._has_repeats:
+            return pages
+        return pages.unionByName(keep_last(of_fetches(self._chosen.where("repeated")), ["mid"], [n_match_rows()]))
+
     def stage(self) -> None:
         """Write the rows of all batches, without putting any into force."""
         if self.new_rows:
-            self._staged = [self._store.stage(DETAILS, match_rows(self._chosen, "batch"), "batch")]
+            self._staged = [self._store.stage(DETAILS, match_rows(self._pages(), "batch"), "batch")]
 
     def write(self, batch: int) -> None:
         """Append a batch's matches."""

@@ -8,6 +8,7 @@ from posixpath import basename
 
 import pytest
 
+from matchlake.extraction.matches import chosen_pages
 from matchlake.plans import backfill
 from matchlake.plans.bootstrap import backfill_from_archive, bootstrap, import_records
 from matchlake.plans.publish import publish_flat_tables
@@ -119,6 +120,24 @@ def test_a_match_page_that_was_passed_over_counts_once_a_late_listing_names_its_
     assert values_of(store.read("match_details"), "mid") == [("1",)] * 2 + [("2",)] * 2
 
 
+def test_match_pages_are_chosen_by_their_keys_and_a_repeated_fetch_counts_once(store_of, monkeypatch):
+    def recorded(pages):
+        compared.extend(pages.columns)
+        return chosen_pages(pages)
+
+    compared, bare = [], match_page(detail())
+    monkeypatch.setattr("matchlake.plans.updates.chosen_pages", recorded)
+    pages = [
+        *(match_fetch(fetch_id, html, mid="1") for fetch_id, html in enumerate([bare, GOOD_PAGE, ERROR_PAGE], 1)),
+        match_fetch(4, bare, mid="1", batch=2),
+        *[match_fetch(5, GOOD_PAGE, mid="2")] * 2,
+    ]
+    store = refresh_everything(store_of(listing_pages=batches("1:a 2:b"), match_pages=pages))
+    assert values_of(store.read("match_details"), "mid") == [("1",)] * 2 + [("2",)] * 2
+    assert values_of(run_log(store).where("table_name = 'match_details'"), "batch", "new_rows") == [(1, 4), (2, 0)]
+    assert "fetch_id" in compared and "page_text" not in compared
+
+
 def test_a_failed_batch_changes_nothing_and_a_restart_goes_on_with_it(store_of, monkeypatch):
     pages = [match_fetch(batch, GOOD_PAGE, mid=str(batch), batch=batch) for batch in (1, 2)]
     store = store_of(listing_pages=batches("1:a", "2:b"), match_pages=[*pages, match_fetch(9, None, batch=2)])
