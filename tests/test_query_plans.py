@@ -115,3 +115,9 @@ def test_ratings_are_never_gathered_for_a_broadcast(spark, plan_of, monkeypatch,
     plans.append(plan_of(rate(spark.createDataFrame(games, "winner string, loser string, time long"))))
     assert any("Join" in plan for plan in plans)
     assert not any("Broadcast" in plan for plan in plans)
+
+
+def test_scoreboards_are_read_from_small_batches_of_pages(spark, configure, query_plan):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "64MB"})
+    query_plan("extract_scoreboards")
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == str(8 << 20)
