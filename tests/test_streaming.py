@@ -270,3 +270,16 @@ def test_a_download_is_paired_with_a_sighting_that_arrives_after_it(deliver):
         monitoring.start_fetch_delays, listing_pages=[listing_fetch(7, listing_page([result()] * 2))], match_pages=[]
     )
     assert values_of(store.read(monitoring.FETCH_DELAYS)) == [(7, 1, "100", 0), (7, 2, "100", 43_200_000)]
+
+
+def test_deliveries_of_pages_are_read_in_small_batches(deliver, configure, monkeypatch):
+    def recorded(table, store, changed):
+        limits.append(changed.sparkSession.conf.get(setting))
+        merge(table, store, changed)
+
+    setting, merge, limits = "spark.sql.execution.arrow.maxBytesPerBatch", LiveTable.merge, []
+    configure({setting: "64MB"})
+    monkeypatch.setattr(LiveTable, "merge", recorded)
+    store = deliver(monitoring.start_crawl_health, listing_pages=[], match_pages=[match_fetch(1, ERROR_PAGE)])
+    assert limits == [str(8 << 20)]
+    assert values_of(monitoring.CRAWL_HEALTH.read(store), "pages", "server_errors") == [(1, 1)]
