@@ -26,10 +26,13 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return store.read(name)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan whose rows are costly to process. A large scan is left alone."""
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a scan whose rows are costly to process. A large scan is left alone.
+
+    Rows are dealt by a hash of the ``keys``. Without any they go in turn, for which each task first sorts all its rows.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def read_pages(spark: SparkSession, path: str, name: str) -> DataFrame:
